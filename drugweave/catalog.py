@@ -1,0 +1,51 @@
+"""The jobs that run on a folder of tables, and the plain SQL that states what they return."""
+
+import pkgutil
+from collections.abc import Callable
+from functools import cache
+from importlib import import_module
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+_PACKAGE = Path(__file__).parent
+_USES = "-- uses:"
+_jobs: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function of `(spark, folder)` on the command line under its own name."""
+    _jobs[function.__name__] = function
+    return function
+
+
+def jobs() -> dict[str, Job]:
+    """Every job by name."""
+    for module in pkgutil.walk_packages([str(_PACKAGE / "plans")], "drugweave.plans."):
+        import_module(module.name)
+    return dict(sorted(_jobs.items()))
+
+
+@cache
+def statements() -> dict[str, str]:
+    """The text of every `.sql` file in the package, by file name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in _PACKAGE.rglob("*.sql")}
+
+
+def plain_sql(name: str) -> str:
+    """One self-contained DuckDB query for `name`, with the statements on its `-- uses:` line as common tables."""
+    parts: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        text = statements()[part]
+        for line in text.splitlines():
+            if line.startswith(_USES):
+                for used in line.removeprefix(_USES).split(","):
+                    include(used.strip())
+        parts.setdefault(part, text)
+
+    include(name)
+    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

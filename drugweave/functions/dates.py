@@ -1,0 +1,82 @@
+"""Reading and writing of dates. Nothing here depends on the session's time zone, locale or ANSI mode."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MONTH_NAMES = (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+)
+
+# What follows the day in JSON exports.
+MIDNIGHT_UTC = "T00:00:00.000Z"
+
+MICROS_PER_DAY = 86_400_000_000
+
+_YEAR = r"((?!0000)[0-9]{4})"
+_ISO = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
+_MONTH_FIRST = rf"\A(0?[1-9]|1[0-2])/([0-9]{{1,2}})/{_YEAR}\z"
+_DAY_FIRST = rf"\A([0-9]{{1,2}})/(0?[1-9]|1[0-2])/{_YEAR}\z"
+_NAMED_MONTH = rf"(?i)\A([0-9]{{1,2}}) ({'|'.join(MONTH_NAMES)}) {_YEAR}\z"
+
+
+def parse_date(raw: Column) -> Column:
+    """Read `2020-01-03`, `1/3/2020` (month first), `25/05/2020` (day first) or `3 January 2020`; else null.
+
+    The shape alone picks the reading: a text that fits both orders has two numbers up to 12, and is then always a
+    real day when read month first.
+    """
+    text = F.trim(raw)
+    day, month_name, year = (F.split_part(text, F.lit(" "), F.lit(part)) for part in (1, 2, 3))
+    month = F.find_in_set(F.lower(month_name), F.lit(",".join(MONTH_NAMES)))
+    return (
+        F.when(text.rlike(_ISO), text)
+        .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
+        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
+        .when(text.rlike(_NAMED_MONTH), F.concat_ws("-", year, month, day))
+        .try_cast("date")
+    )
+
+
+def date_reading(raw: Column, parsed: Column) -> Column:
+    """Name the reading by which `parse_date` turned `raw` into `parsed`."""
+    text = F.trim(raw)
+    return (
+        F.when(parsed.isNull(), "none")
+        .when(text.contains("-"), "iso")
+        .when(text.rlike(_MONTH_FIRST), "month_first")
+        .when(text.contains("/"), "day_first")
+        .otherwise("named_month")
+    )
+
+
+def is_ambiguous_date(raw: Column, parsed: Column) -> Column:
+    """Whether `raw` names one day when read month first and another when read day first."""
+    swappable = raw.contains("/") & (F.day(parsed) <= 12) & (F.day(parsed) != F.month(parsed))
+    return F.coalesce(swappable, F.lit(False))
+
+
+def to_iso(date: Column) -> Column:
+    """Render a date like `2020-01-03T00:00:00.000Z`."""
+    return F.concat(date.cast("string"), F.lit(MIDNIGHT_UTC))
+
+
+def from_iso(text: Column) -> Column:
+    """The inverse of `to_iso`."""
+    return F.substring_index(text, "T", 1).cast("date")
+
+
+def whole_days(micros: Column, days: int = 1) -> Column:
+    """How many whole spans of `days` days fit into a number of microseconds, rounded down without floating point."""
+    span = F.lit(days * MICROS_PER_DAY)
+    return F.call_function("div", micros - F.pmod(micros, span), span).cast("int")
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC day of a timestamp."""
+    return F.date_from_unix_date(whole_days(F.unix_micros(instant)))
+
+
+def utc_week(instant: Column) -> Column:
+    """The Monday that starts the UTC week of a timestamp."""
+    return F.trunc(utc_date(instant), "week")

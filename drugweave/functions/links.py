@@ -1,0 +1,36 @@
+"""The rules that links of the mention graph follow."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from drugweave import model
+
+
+def link_id(node_a_id: Column | str = "node_a_id", node_b_id: Column | str = "node_b_id") -> Column:
+    """A link's id: the ids of its start and its end, like `2_3`."""
+    return F.concat_ws("_", node_a_id, node_b_id)
+
+
+def mention_type(link_type: Column, end_type: Column) -> Column:
+    """What a mention link leads to; null for other links."""
+    kind = (
+        F.when(end_type == model.PUBLICATION_NODE, model.PUBLICATION)
+        .when(end_type == model.TRIAL_NODE, model.TRIAL)
+        .when(end_type == model.JOURNAL_NODE, model.JOURNAL)
+    )
+    return F.when(link_type == model.MENTION_LINK, kind)
+
+
+def link_fault(link_type: Column, start_type: Column, end_type: Column) -> Column:
+    """The first rule that a link breaks, or null for a legal link. An end that is no node has a null type.
+
+    Published links lead from a journal to a document, mention links from a drug to a document or a journal.
+    """
+    is_mention = link_type == model.MENTION_LINK
+    legal_end = end_type.isin(*model.DOCUMENT_NODES) | (is_mention & (end_type == model.JOURNAL_NODE))
+    return (
+        F.when(link_type.isNull() | ~link_type.isin(model.PUBLISHED_LINK, model.MENTION_LINK), "unknown_type")
+        .when(start_type.isNull() | end_type.isNull(), "missing_node")
+        .when(start_type != F.when(is_mention, model.DRUG_NODE).otherwise(model.JOURNAL_NODE), "bad_node_a")
+        .when(~legal_end, "bad_node_b")
+    )

@@ -1,0 +1,61 @@
+"""Cleaning and splitting of text columns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# What CSV exports write in place of a value that they lack.
+MISSING_MARKERS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
+# Unicode White_Space and the separators U+001C to U+001F.
+WHITE_SPACE = (
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+# A byte escape that an earlier tool left in the text as four literal characters, such as `\xc3`.
+ESCAPE_RESIDUE = r"\\x[\p{L}\p{N}_]{2}"
+
+WORD = r"[\p{L}\p{N}]+"
+
+
+def strip(text: Column) -> Column:
+    """Remove white space of any script from both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def unless_missing(field: Column) -> Column:
+    """A CSV field as it is, or null if it is empty or a missing marker."""
+    return F.when(~field.isin(*MISSING_MARKERS), field)
+
+
+def clean_text(text: Column) -> Column:
+    r"""Lower-case, strip, delete escape residue, and give null if only white space is left.
+
+    The order is part of the result: nothing is stripped after the deletion, so `Bar \xC3` becomes `bar ` with its
+    blank. Only the few texts with a backslash pay for a regular expression.
+    """
+    stripped = strip(F.lower(text))
+    mended = F.regexp_replace(stripped, ESCAPE_RESIDUE, "")
+    return F.when(text.contains("\\"), F.when(_has_ink(mended), mended)).when(_has_ink(text), stripped)
+
+
+def clean_field(field: Column) -> Column:
+    """Clean a CSV field, in which missing markers stand for null."""
+    return F.when(~field.isin(*MISSING_MARKERS), clean_text(field))
+
+
+def words(text: Column) -> Column:
+    """The longest runs of letters and numbers, in order."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def digest(text: Column) -> Column:
+    """A 32-byte stand-in for a text of any length, for state that only has to recognise it again."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def _has_ink(text: Column) -> Column:
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""

@@ -1,0 +1,62 @@
+"""Counting the combinations of items that occur together. A basket is a sorted array of distinct items."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup, union_all
+from drugweave.scratch import materialize
+
+# A basket with more items is expanded by several tasks, each taking this many first items.
+_STRIPE = 64
+
+
+def item_pairs(baskets: DataFrame, items: str, **weights: Column) -> DataFrame:
+    """One row per `item_a` < `item_b` that share a basket, with each of `weights` summed over those baskets.
+
+    Every pair that is formed belongs to the result. Equal baskets are merged first, so a basket that a third of all
+    rows share is still expanded only once.
+    """
+    size, stripe = F.size(items), F.col("_stripe")
+    return (
+        baskets.where(size > 1)
+        .withColumn("_stripe", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_STRIPE))))
+        .groupBy(items, stripe)
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        .select("*", F.posexplode(F.slice(items, stripe, _STRIPE)).alias("_offset", "item_a"))
+        .withColumn("item_b", F.explode(F.slice(items, stripe + F.col("_offset") + 1, size)))
+        .groupBy("item_a", "item_b")
+        .agg(*(F.sum(name).alias(name) for name in weights))
+    )
+
+
+def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFrame:
+    """The sets of 2 to `max_size` items whose baskets weigh at least `min_weight`, as `items` and `weight`.
+
+    `baskets` has the same two columns. Sets grow level by level, and only from two frequent sets of one basket that
+    differ in their last item. MLlib's FP-growth has no size limit, so one recurring basket of fifty items would make
+    it list 2^50 sets.
+    """
+    stem, siblings = F.col("stem"), F.col("siblings")
+    families = baskets.select(
+        F.monotonically_increasing_id().alias("basket"),
+        "weight",
+        F.slice("items", 1, 0).alias("stem"),
+        F.col("items").alias("siblings"),
+    )
+    levels = []
+    for _ in range(2, max_size + 1):
+        candidates = (
+            materialize(families.where(F.size(siblings) > 1))
+            .select("*", F.posexplode(siblings).alias("index", "elder"))
+            .withColumn("last", F.explode(F.slice(siblings, F.col("index") + 2, F.size(siblings))))
+            .select("basket", "weight", F.array_append(stem, F.col("elder")).alias("stem"), "last")
+        )
+        totals = candidates.groupBy("stem", "last").agg(F.sum("weight").alias("weight"))
+        frequent = materialize(totals.where(F.col("weight") >= min_weight))
+        levels.append(frequent.select(F.array_append(stem, F.col("last")).alias("items"), "weight"))
+        families = (
+            lookup(candidates, frequent.drop("weight"), ["stem", "last"], "left_semi")
+            .groupBy("basket", "weight", "stem")
+            .agg(F.sort_array(F.collect_list("last")).alias("siblings"))
+        )
+    return union_all(levels)

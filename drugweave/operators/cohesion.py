@@ -1,0 +1,83 @@
+"""How tightly nodes hang together: triangles, cores and communities."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup
+from drugweave.operators.messages import STEPS_PER_PLAN, is_own, repeat, send, with_loops
+from drugweave.scratch import scratch_table
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    """The `degree` of each `id` that has an edge."""
+    return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
+
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """`n_triangles` for each `id` that is in one.
+
+    Each link is kept only from its end of lower degree. A node then has at most sqrt(2m) of the m links left, a hub
+    almost none, and each triangle is found once, by intersecting the remaining neighbours of a link's two ends.
+    """
+    sized = lookup(edges.select("src", "dst"), degrees(edges).toDF("src", "src_degree"), "src")
+    sized = lookup(sized, degrees(edges).toDF("dst", "dst_degree"), "dst")
+    gap = F.col("dst_degree") - F.col("src_degree")
+    upward = scratch_table(sized.where((gap > 0) | ((gap == 0) & (F.col("src") < F.col("dst")))).select("src", "dst"))
+    above = upward.groupBy("src").agg(F.collect_list("dst"))
+    closed = (
+        lookup(lookup(upward, above.toDF("src", "above_src"), "src"), above.toDF("dst", "above_dst"), "dst")
+        .select("src", "dst", F.array_intersect("above_src", "above_dst").alias("tips"))
+    )
+
+    def credit(node, n_triangles):
+        return F.struct(node.alias("id"), n_triangles.alias("n_triangles"))
+
+    ends = F.array(credit(closed.src, F.size("tips")), credit(closed.dst, F.size("tips")))
+    return (
+        closed.select(F.inline(F.concat(ends, F.transform("tips", lambda tip: credit(tip, F.lit(1))))))
+        .where(F.col("n_triangles") > 0)
+        .groupBy("id")
+        .agg(F.sum("n_triangles").alias("n_triangles"))
+    )
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """The exact `core` number of each `id` that has an edge.
+
+    Starting from its degree, each node lowers its bound to the largest k such that k neighbours have a bound of at
+    least k, until none changes (Montresor et al., 2013). A hub only sees how many neighbours have each bound.
+    """
+    loops = with_loops(edges)
+    highest_first = Window.partitionBy("id").orderBy(F.desc("core"))
+
+    def step(state: DataFrame) -> DataFrame:
+        return (
+            send(loops, state.select("id", "core"))
+            .groupBy("id", "core")
+            .agg(F.count_if(~is_own()).alias("n_neighbours"), F.bool_or(is_own()).alias("was_own"))
+            .withColumn("supported", F.least("core", F.sum("n_neighbours").over(highest_first)))
+            .groupBy("id")
+            .agg(F.max("supported").alias("core"), F.max(F.when(F.col("was_own"), F.col("core"))).alias("before"))
+        )
+
+    state = degrees(edges).withColumnRenamed("degree", "core")
+    while True:
+        state = repeat(state, step, STEPS_PER_PLAN)
+        if state.where(F.col("core") != F.col("before")).isEmpty():
+            return state.select("id", F.col("core").cast("int"))
+
+
+def propagate_labels(edges: DataFrame, passes: int) -> DataFrame:
+    """The `label` of each `id` that has an edge, after all nodes have adopted their heaviest label `passes` times.
+
+    Neighbours vote with the `weight` of their edge, and a node for its own label with its heaviest edge, which keeps
+    two nodes from swapping labels forever. Ties go to the lowest label.
+    """
+    voters = with_loops(edges, weight=F.max("weight"))
+
+    def step(labels: DataFrame) -> DataFrame:
+        votes = send(voters, labels).groupBy("id", "label").agg(F.sum("weight").alias("votes"))
+        return votes.groupBy("id").agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"))
+
+    own_ids = voters.where(F.col("src") == F.col("dst")).select("src", "dst").toDF("id", "label")
+    return repeat(own_ids, step, passes)

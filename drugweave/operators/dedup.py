@@ -1,0 +1,20 @@
+"""Dropping duplicates with a defined survivor."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """For each key, null included, the one row that comes first by the `order` columns, which must not tie.
+
+    `totals` are aggregates over all copies of the key; each adds or replaces the column of its name. This is a plain
+    aggregation, so every task reduces its own copies of a key to one row before the shuffle.
+    """
+    first = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    values = {name: F.min_by(name, first) for name in rows.columns if name not in keys} | totals
+    # Text values force a sort-based aggregation, which is fastest when the leading key differs in its first bytes.
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    kept = grouped.agg(*(value.alias(name) for name, value in values.items()))
+    return kept.select(*dict.fromkeys([*rows.columns, *totals]))

@@ -1,0 +1,57 @@
+"""Joins that stay balanced when one key dominates."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.scratch import materialize
+
+# The most rows of a few fixed-width columns that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, where one key may be very common, with a `table` that has few rows per key. Null matches null.
+
+    Spark broadcasts `table` if it proves small, and otherwise splits the hot partitions of `rows` over many tasks.
+    But it only splits a join that has a shuffle of its own on both sides and whose layout no later step relies on,
+    which a plain join next to a `groupBy` on the same key does not have. A null-safe join always does.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], share: int = 1000) -> DataFrame:
+    """An inner join on fixed-width keys that may have many rows on both sides. `right` is read twice.
+
+    Such a key yields far more rows than it reads, which Spark's skew handling cannot see. So the rows of `right` are
+    dealt into hands of about `share` per key, and the key's rows in `left` meet each hand separately.
+    """
+    n_hands = F.ceil(F.count("*") / share).cast("int").alias("_hands")
+    hot = materialize(right.groupBy(*on).agg(n_hands).where(F.col("_hands") > 1))
+    if hot.isEmpty():
+        return left.join(right, list(on))
+    hot, hands = broadcast_if_small(hot), F.coalesce("_hands", F.lit(1))
+    copied = lookup(left, hot, on, "left").withColumn("_hand", F.explode(F.sequence(F.lit(0), hands - 1)))
+    dealt = lookup(right, hot, on, "left").withColumn("_hand", F.pmod(F.hash(*right.columns), hands))
+    keys = [*on, "_hand"]
+    return spread(copied.drop("_hands"), *keys).join(spread(dealt.drop("_hands"), *keys), keys).drop("_hand")
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width columns, and mark it for broadcast only if it is within the bound."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` and keep all partitions apart, for rows that are few in bytes but cause much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

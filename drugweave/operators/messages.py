@@ -1,0 +1,48 @@
+"""The building blocks of the iterative graph operators.
+
+An edge table has `src` and `dst` and holds both directions of every link. In one step, each node's row travels along
+its edges and is aggregated where it arrives: a hub's edges are split on the way out by `lookup`, and its messages are
+combined in every task on the way in.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup
+from drugweave.scratch import scratch_table
+
+# Steps that share one plan also share one shuffle or broadcast of the edges.
+STEPS_PER_PLAN = 5
+
+
+def both_ways(links: DataFrame, a: str, b: str, *kept: str) -> DataFrame:
+    """The edge table of links between columns `a` and `b`."""
+    directions = (F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")) for src, dst in ((a, b), (b, a)))
+    return links.select(F.inline(F.array(*directions)), *kept)
+
+
+def with_loops(edges: DataFrame, **values: Column) -> DataFrame:
+    """Add an edge from each node to itself, over which it keeps its own state. `values` aggregate its other edges."""
+    nodes = edges.groupBy("src").agg(F.col("src").alias("dst"), *(value.alias(name) for name, value in values.items()))
+    return scratch_table(edges.select(nodes.columns).union(nodes))
+
+
+def send(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """A copy of each node's row of `state` at each neighbour, which becomes its `id`."""
+    return lookup(edges, state.withColumnRenamed("id", "src"), "src").withColumnRenamed("dst", "id")
+
+
+def is_own() -> Column:
+    """Whether a row of `send` came over a loop."""
+    return F.col("src") == F.col("id")
+
+
+def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply `step` several times, storing the state regularly and at the end so that no failure starts it over."""
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % STEPS_PER_PLAN == 0 or done == times:
+            state = scratch_table(state)
+    return state

@@ -1,0 +1,67 @@
+"""Gapless positions and ranks without sending a table through one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup
+from drugweave.scratch import materialize
+
+# `monotonically_increasing_id` keeps a row's place in its partition in this many low bits, and the partition above.
+_ROW_BITS = 33
+
+
+class Numbered(NamedTuple):
+    """Numbered rows, and the first number that none of them has."""
+
+    rows: DataFrame
+    end: int
+
+
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str = "position", start: int = 0) -> Numbered:
+    """Number the rows from `start` without gaps, by an `order` that has no ties.
+
+    The rows are range-sorted and checkpointed with their place in their partition, so a retried task cannot change a
+    number. Only one count per partition is collected, to turn those places into global ones.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    offsets = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=start))
+    offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[partition]
+    return Numbered(placed.withColumn(name, offset + F.col(name) % (1 << _ROW_BITS)), offsets[-1])
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add `position` from 0 within each group, and `group_size`. Unlike a window, this splits a huge group."""
+    numbered = number_rows(rows, [*keys, *order]).rows
+    groups = numbered.groupBy(*keys).agg(F.min("position").alias("_first"), F.count("*").alias("group_size"))
+    return lookup(numbered, groups, keys).withColumn("position", F.col("position") - F.col("_first")).drop("_first")
+
+
+def with_rank(rows: DataFrame, count: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add `rank`: 1 plus the number of rows of the same `within` group with a larger `count`.
+
+    The window runs over the distinct counts, not the rows. Counts that add up to n take fewer than sqrt(2n) + 1
+    different values, so it stays small for any table.
+    """
+    rows = materialize(rows)
+    larger = Window.partitionBy(*within).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        rows.groupBy(*within, count)
+        .agg(F.count("*").alias("n_tied"))
+        .select(*within, count, (F.coalesce(F.sum("n_tied").over(larger), F.lit(0)) + 1).alias("rank"))
+    )
+    return lookup(rows, ranks, [*within, count])
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
+    """The first `k` rows of each group, with their `place` from 1.
+
+    Spark applies the limit in every task before the shuffle, so a huge group arrives as a few rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -1,0 +1,103 @@
+"""For each item, the items with which it shares the most groups, without listing the pairs inside any group.
+
+The counts are the product of the item-by-group matrix with its own transpose. The items are cut into tiles, and each
+task multiplies two tiles over a share of the groups. A group with every item in it thus costs the same as any other,
+where a self-join would emit the square of its size. The method suits a list of up to some tens of thousands of items
+and any number of groups.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import spread
+from drugweave.operators.numbering import top_per_group
+from drugweave.scratch import materialize
+
+TILE_SIZE = 1024
+LISTS_PER_TASK = 100_000
+
+# Sums of this many zeros and ones are exact in single precision.
+_ROWS_PER_PRODUCT = 4096
+
+
+def top_overlaps(
+    members: DataFrame,
+    k: int,
+    min_shared: int = 1,
+    barred: DataFrame | None = None,
+    tile_size: int = TILE_SIZE,
+    lists_per_task: int = LISTS_PER_TASK,
+) -> DataFrame:
+    """Each `item` with the `k` `other` items that share the most groups with it: `n_shared` and `place` from 1.
+
+    `members` holds distinct rows of `item` and `group`. Items are numbered from 0, and ties go to the lower number.
+    Pairs of `item` and `other` in `barred` are left out before the best are chosen.
+    """
+    partial_counts = _tile_products(members, tile_size, lists_per_task)
+    if barred is None:
+        partial_counts = partial_counts.withColumn("barred", F.lit(None).cast("array<int>"))
+    else:
+        bars = _offsets_by_tile(barred.select("item", "other"), "item", "other", tile_size)
+        partial_counts = partial_counts.unionByName(bars.toDF("item", "tile", "barred"), allowMissingColumns=True)
+    stripe_size = max(tile_size // 8, 1)
+
+    def best_in_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = key[0].as_py() * stripe_size + np.arange(stripe_size)
+        others = key[1].as_py() * tile_size + np.arange(tile_size)
+        counts = np.zeros((stripe_size, tile_size), np.int64)
+        allowed = items[:, None] != others
+        for batch in batches:
+            row = batch["item"].to_numpy() - items[0]
+            counted = batch["counts"].is_valid().to_numpy(zero_copy_only=False)
+            np.add.at(counts, row[counted], batch["counts"].flatten().to_numpy().reshape(-1, tile_size))
+            allowed[row[batch["barred"].value_parent_indices()], batch["barred"].flatten()] = False
+        counts *= allowed
+        best = np.argsort(-counts, axis=1, kind="stable")[:, :k]
+        n_shared = np.take_along_axis(counts, best, axis=1)
+        row, place = np.nonzero(n_shared >= max(min_shared, 1))
+        yield pa.record_batch({"item": items[row], "other": others[best[row, place]], "n_shared": n_shared[row, place]})
+
+    stripes = partial_counts.withColumn("stripe", F.floor(F.col("item") / stripe_size))
+    finalists = spread(stripes, "stripe", "tile").groupBy("stripe", "tile").applyInArrow(
+        best_in_tile, "item bigint, other bigint, n_shared bigint"
+    )
+    return top_per_group(finalists, ["item"], [F.desc("n_shared"), "other"], k)
+
+
+def _tile_products(members: DataFrame, tile_size: int, lists_per_task: int) -> DataFrame:
+    """Rows of `item, tile, counts`: for a share of the groups, how many the item has with each item of the tile."""
+
+    def incidence(offsets: pa.ListArray) -> np.ndarray:
+        matrix = np.zeros((len(offsets), tile_size), np.float32)
+        matrix[np.repeat(np.arange(len(offsets)), offsets.value_lengths()), offsets.flatten()] = 1
+        return matrix
+
+    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((tile_size, tile_size), np.int32)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
+                groups = batch.slice(start, _ROWS_PER_PRODUCT)
+                counts += (incidence(groups["rows"]).T @ incidence(groups["columns"])).astype(np.int32)
+        used = np.flatnonzero(counts.any(axis=1))
+        yield pa.record_batch({
+            "item": key[0].as_py() * tile_size + used,
+            "tile": np.full(len(used), key[1].as_py()),
+            "counts": pa.FixedSizeListArray.from_arrays(counts[used].ravel(), tile_size).cast(pa.list_(pa.int32())),
+        })
+
+    lists = materialize(_offsets_by_tile(members, "group", "item", tile_size))
+    share = F.pmod(F.xxhash64("group"), F.lit(lists.count() // lists_per_task + 1))
+    task = ["row_tile", "column_tile", "share"]
+    paired = lists.toDF("group", "row_tile", "rows").join(lists.toDF("group", "column_tile", "columns"), "group")
+    return spread(paired.withColumn("share", share).drop("group"), *task).groupBy(task).applyInArrow(
+        multiply, "item bigint, tile bigint, counts array<int>"
+    )
+
+
+def _offsets_by_tile(rows: DataFrame, key: str, number: str, tile_size: int) -> DataFrame:
+    tile = F.floor(F.col(number) / tile_size).alias("tile")
+    return rows.groupBy(key, tile).agg(F.collect_list((F.col(number) % tile_size).cast("int")).alias("offsets"))

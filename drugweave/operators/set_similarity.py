@@ -1,0 +1,131 @@
+"""Exact Jaccard joins by prefix filtering (Bayardo et al., WWW 2007; Xiao et al., WWW 2008).
+
+With all items ordered from rare to common, two similar sets must agree within their first few items. Only those are
+joined on, so the items that nearly every set has never pair anything up, though they count in the result.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup, salted_join, spread
+from drugweave.operators.numbering import number_within
+from drugweave.scratch import materialize
+
+# Sets are compared in slices of the item ids, so that no array grows with a set.
+_IDS_PER_SLICE = 8192
+
+# Up to this size a set is indexed by pairs of items, which are far more selective; beyond it they would be too many.
+_PAIRED_UP_TO = 40
+
+
+def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+    """All pairs `set_a` < `set_b` with a Jaccard index of at least `threshold`, with `n_shared` and `n_either`.
+
+    `members` holds distinct rows of integer `set` and `item`. A set may be of any size.
+    """
+    members = materialize(members)
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    size, left = F.col("size"), F.col("left")
+    ordered = (
+        number_within(lookup(members, frequencies, "item"), ["set"], ["frequency", "item"])
+        .select("item", "set", F.col("group_size").alias("size"), (F.col("group_size") - F.col("position")).alias("left"))
+        .where(size >= min_size)
+    )
+    ordered = materialize(spread(ordered, "set", "item"))
+
+    # `left` counts a set's items from this one on. The first shared item must leave room for all the others needed.
+    smaller = ordered.where(left >= _overlap_needed(size + size, threshold)).toDF("item", "a", "size_a", "left_a")
+    larger = ordered.where(left >= _ceil(size, threshold)).toDF("item", "b", "size_b", "left_b")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    needed, room = _overlap_needed(size_a + size_b, threshold), F.least("left_a", "left_b")
+    candidates = (
+        salted_join(smaller, larger, ["item"])
+        .where(((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))) & (room >= needed))
+        .groupBy("a", "b", size_a, size_b)
+        .agg((F.count("*") + F.min(room) - 1).alias("at_most"))
+        .where(F.col("at_most") >= needed)
+    )
+
+    slices = ordered.groupBy("set", F.floor(F.col("item") / _IDS_PER_SLICE)).agg(F.collect_list("item"))
+    compared = lookup(candidates, slices.toDF("a", "slice", "items_a"), "a")
+    return (
+        lookup(compared, slices.toDF("b", "slice", "items_b"), ["b", "slice"])
+        .groupBy("a", "b", size_a, size_b)
+        .agg(F.sum(F.size(F.array_intersect("items_b", "items_a"))).alias("n_shared"))
+        .where(F.col("n_shared") >= needed)
+        .select(
+            F.least("a", "b").alias("set_a"),
+            F.greatest("a", "b").alias("set_b"),
+            "n_shared",
+            (size_a + size_b - F.col("n_shared")).alias("n_either"),
+        )
+    )
+
+
+def similar_arrays(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs of `left_id` and `right_id` whose `jaccard` index is at least `threshold`.
+
+    Both sides have an `id` and `items`, a non-empty array of distinct values, and are read more than once.
+    """
+    sides = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    signatures = materialize(_signatures(sides, threshold))
+    of_left = signatures.where("is_left").select("signature", "id", "size").toDF("signature", "left_id", "left_size")
+    of_right = signatures.where("not is_left").select("signature", "id", "size").toDF("signature", "right_id", "size")
+    candidates = (
+        salted_join(of_left, of_right, ["signature"])
+        .where(F.least("left_size", "size") >= _ceil(F.greatest("left_size", "size"), threshold))
+        .select("left_id", "right_id")
+        .distinct()
+    )
+    compared = lookup(candidates, left.select("id", "items").toDF("left_id", "left_items"), "left_id")
+    n_shared = F.col("n_shared")
+    n_either = F.size("left_items") + F.size("right_items") - n_shared
+    return (
+        lookup(compared, right.select("id", "items").toDF("right_id", "right_items"), "right_id")
+        .withColumn("n_shared", F.size(F.array_intersect("left_items", "right_items")))
+        .where(n_shared >= _ceil(n_either, threshold))
+        .select("left_id", "right_id", (n_shared / n_either).alias("jaccard"))
+    )
+
+
+def _signatures(sides: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hashes of which any two similar arrays have one in common.
+
+    An array of n items shares at least ceil(t * n) with a similar one, so their two rarest shared items are among its
+    first n - ceil(t * n) + 2. Items that only one side has take up places there, but need no signature.
+    """
+    occurrences = sides.select("is_left", "id", F.explode("items").alias("item"))
+    frequencies = occurrences.groupBy("item").agg(
+        F.count("*").alias("frequency"), (F.min("is_left") != F.max("is_left")).alias("on_both_sides")
+    )
+    entry = F.struct("frequency", F.xxhash64("item").alias("hash"), "on_both_sides")
+    size, prefix = F.col("size"), F.col("prefix")
+    rarest = F.slice("ordered", 1, size - _ceil(size, threshold) + 2)
+    pairs = F.flatten(F.transform(prefix, lambda first, index: (
+        F.transform(F.slice(prefix, index + 2, size), lambda second: F.xxhash64(first, second))
+    )))
+    may_meet_small = _ceil(size, threshold) <= _PAIRED_UP_TO
+    may_share_one_or_meet_large = (_ceil(size, threshold) < 2) | (size > _PAIRED_UP_TO)
+    signatures = F.concat(
+        F.when(may_meet_small, pairs).otherwise(F.array()),
+        F.when(may_share_one_or_meet_large, prefix).otherwise(F.array()),
+    )
+    return (
+        lookup(occurrences, frequencies, "item")
+        .groupBy("id", "is_left")
+        .agg(F.count("*").cast("int").alias("size"), F.sort_array(F.collect_list(entry)).alias("ordered"))
+        .withColumn("prefix", F.filter(rarest, lambda item: item["on_both_sides"])["hash"])
+        .select("is_left", "id", size, F.explode(signatures).alias("signature"))
+    )
+
+
+def _overlap_needed(both_sizes: Column, threshold: Fraction) -> Column:
+    return _ceil(both_sizes, threshold / (1 + threshold))
+
+
+def _ceil(count: Column, factor: Fraction) -> Column:
+    """`count` times `factor`, rounded up in whole-number arithmetic."""
+    scaled = count.cast("bigint") * factor.numerator + factor.denominator - 1
+    return F.call_function("div", scaled, F.lit(factor.denominator))

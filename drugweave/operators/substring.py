@@ -1,0 +1,104 @@
+"""The substring join: which terms of a list occur in each text, without comparing every term with every text."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup
+from drugweave.scratch import materialize
+
+# A term list travels to every task only while it is within all of these bounds.
+MAX_TERMS = 250_000
+MAX_TERM_BYTES = 512
+MAX_LIST_BYTES = 8 << 20
+
+# Widths in bytes of the leading pieces by which longer lists are joined.
+_ANCHOR_WIDTHS = (1, 3, 6, 12)
+
+
+class TermMatcher:
+    """Finds the terms of a one-column table in texts, as literal substrings. Null and empty terms match nothing.
+
+    A list that is checked to be small becomes an Aho-Corasick automaton in every task: one pass over each text,
+    whatever the number of terms, and no shuffle. Any other list stays distributed and is matched by equi-joins.
+    """
+
+    def __init__(self, terms: DataFrame, max_terms: int = MAX_TERMS):
+        self._terms = terms.toDF("_term").where(F.col("_term") != "")
+        self._small_list = _collect_if_small(self._terms, max_terms)
+
+    def tag(self, rows: DataFrame, text: str, keys: Sequence[str], output: str) -> DataFrame:
+        """Add `output`: the distinct terms in `text`, sorted, possibly none. `keys` must identify a row."""
+        if self._small_list is not None:
+            return rows.withColumn(output, _scan(F.col(text), self._small_list))
+        return _tag_by_joins(materialize(rows), text, keys, materialize(self._terms.distinct()), output)
+
+
+def _collect_if_small(terms: DataFrame, max_terms: int) -> list[str] | None:
+    """The whole list if it is within bounds, else None. No more than the bounds allow is ever fetched."""
+    short = F.when(F.octet_length("_term") <= MAX_TERM_BYTES, F.col("_term"))
+    fetched = [term for (term,) in terms.select(short).limit(max_terms + 1).collect()]
+    if len(fetched) > max_terms or None in fetched or sum(len(term.encode()) for term in fetched) > MAX_LIST_BYTES:
+        return None
+    return fetched
+
+
+def _scan(text: Column, terms: list[str]) -> Column:
+    if not terms:
+        return F.array().cast("array<string>")
+
+    @F.arrow_udf("array<string>")
+    def contained_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for term in terms:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        for batch in batches:
+            texts = batch.fill_null("").to_numpy(zero_copy_only=False)
+            found = [sorted({term for _, term in automaton.iter(value)}) for value in texts]
+            yield pa.array(found, pa.list_(pa.string()))
+
+    # The result is deterministic. The mark only stops the optimizer from copying the scan into later filters.
+    return contained_terms.asNondeterministic()(text)
+
+
+def _tag_by_joins(rows: DataFrame, text: str, keys: Sequence[str], terms: DataFrame, output: str) -> DataFrame:
+    """Match in two many-to-few joins, so that terms with a common beginning are never paired with a text one by one.
+
+    The first finds the places where some term could start, and the lengths that it could have. The second looks up
+    the pieces of exactly those lengths. Both work on UTF-8 bytes, which can be cut at any place in constant time.
+    """
+    term = F.col("_term").cast("binary")
+    width = F.greatest(*(F.when(F.length(term) >= width, width) for width in _ANCHOR_WIDTHS))
+    widths = sorted(width for (width,) in terms.select(width).distinct().collect())
+    anchors = terms.select(F.xxhash64(F.substring(term, 1, width)).alias("_anchor"), F.length(term).alias("_length"))
+
+    data = F.col("_data")
+    windows = (
+        rows.where(F.col(text) != "")
+        .select(*keys, F.col(text).cast("binary").alias("_data"))
+        .withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
+        .where(F.length(data) >= F.col("_width"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(data) - F.col("_width") + 1)))
+        .select(*keys, "_start", F.xxhash64(F.substring(data, F.col("_start"), F.col("_width"))).alias("_anchor"))
+    )
+    places = (
+        lookup(windows, anchors.distinct(), "_anchor")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("_start", "_length")).alias("_places"))
+    )
+    pieces = (
+        lookup(rows.select(*keys, F.col(text).cast("binary").alias("_data")), places, keys)
+        .select(*keys, data, F.inline("_places"))
+        .select(*keys, F.substring(data, F.col("_start"), F.col("_length")).alias("_piece"))
+    )
+    found = (
+        lookup(pieces, terms.select(term.alias("_piece")), "_piece", "left_semi")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set(F.col("_piece").cast("string"))).alias(output))
+    )
+    return lookup(rows, found, keys, "left").withColumn(output, F.coalesce(output, F.array()))

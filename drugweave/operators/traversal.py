@@ -1,0 +1,55 @@
+"""How far nodes are from each other: exact distances from given starts, and estimated reach for many nodes at once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup, union_all
+from drugweave.operators.messages import is_own, send, with_loops
+from drugweave.scratch import scratch_table
+
+# Sketches of 2^10 registers take about half a kilobyte and have a standard error of about 3%.
+_SKETCH_BITS = 10
+
+
+def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `id` that `starts` can reach, its least number of `hops`, and `via_id`, its lowest neighbour one hop nearer.
+
+    The search goes breadth first. All edges run both ways, so a neighbour of the frontier that is not new lies in one
+    of the last two levels, and the nodes found before them are never read again.
+    """
+    nobody = F.lit(None).cast("bigint")
+    levels = [scratch_table(starts.select("id", nobody.alias("via_id"), F.lit(0).alias("hops")))]
+    while not levels[-1].isEmpty():
+        reached = send(edges, levels[-1].select("id")).groupBy("id").agg(F.min("src").alias("via_id"))
+        new = reached.join(union_all(levels[-2:]), "id", "left_anti")
+        levels.append(scratch_table(new.withColumn("hops", F.lit(len(levels)))))
+    return union_all(levels)
+
+
+def estimate_reach(nodes: DataFrame, edges: DataFrame, hops: Sequence[int]) -> DataFrame:
+    """For each `id` of `nodes` and each of `hops`, `est_nodes`: about how many nodes are that near, itself included.
+
+    Every node keeps a HyperLogLog sketch of its surroundings and merges its neighbours' sketches once per hop
+    (HyperANF; Boldi et al., WWW 2011), so no neighbourhood is ever listed. Estimates never fall as `hops` rises.
+    """
+    edges = with_loops(edges)
+    into_nodes = lookup(edges, nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
+    estimate = F.greatest(F.hll_sketch_estimate("sketch"), F.array_max("estimates"))
+    state = edges.groupBy(F.col("dst").alias("id")).agg(
+        F.hll_sketch_agg("src", _SKETCH_BITS).alias("sketch"), F.array(F.lit(1).cast("bigint"), F.count("*")).alias("estimates")
+    )
+    for hop in range(2, max(hops) + 1):
+        state = (
+            send(into_nodes if hop == max(hops) else edges, state)
+            .groupBy("id")
+            .agg(F.hll_union_agg("sketch").alias("sketch"), F.max(F.when(is_own(), F.col("estimates"))).alias("estimates"))
+            .withColumn("estimates", F.array_append("estimates", estimate))
+        )
+    return (
+        nodes.select("id")
+        .join(state, "id", "left")
+        .withColumn("hops", F.explode(F.lit(list(hops))))
+        .select("id", "hops", F.coalesce(F.get("estimates", F.col("hops")), F.lit(1)).alias("est_nodes"))
+    )

@@ -1,0 +1,29 @@
+"""Joining words with terms that are exactly one typing error away."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup
+
+
+def one_edit_pairs(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """Pairs of a distinct `word` and `term` where one inserted, deleted or replaced character makes them equal.
+
+    Two such texts become equal after deleting at most one character from each, so they meet in an equi-join on their
+    deletion variants. Words of a length that no term comes near are dropped before any variant is made.
+    """
+    lengths = terms.select(F.explode(F.sequence(F.length("term") - 1, F.length("term") + 1)).alias("length"))
+    plausible = lookup(words.withColumn("length", F.length("word")), lengths.distinct(), "length", "left_semi")
+    return (
+        plausible.select("word", F.explode(_deletion_variants(F.col("word"))).alias("variant"))
+        .join(terms.select("term", F.explode(_deletion_variants(F.col("term"))).alias("variant")), "variant")
+        .where(F.levenshtein("word", "term") == 1)
+        .select("word", "term")
+        .distinct()
+    )
+
+
+def _deletion_variants(text: Column) -> Column:
+    """The text without each of its characters in turn; the place after the last one gives the text itself."""
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.array_distinct(F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1)))

@@ -1,0 +1,46 @@
+"""Upserts whose cost follows the size of the batch, not of the stored table."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from drugweave.sources.store import Store
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A stored table with one row per key, where `combine` reduces any rows to one per key, in any order.
+
+    A batch is written beside the stored rows and combined with them on reading. Once `max_folders` have piled up, the
+    next batch rewrites the table as one.
+    """
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame]
+    max_folders: int = 16
+
+    def read(self, store: Store) -> DataFrame:
+        rows = store.read(self.name)
+        return self.combine(rows) if len(store.folders(self.name)) > 1 else rows
+
+    def with_batch(self, store: Store, batch: DataFrame) -> DataFrame:
+        """The table as it will be once `batch` is merged."""
+        return self.combine(store.read(self.name).unionByName(batch) if store.has(self.name) else batch)
+
+    def merge(
+        self,
+        store: Store,
+        batch: DataFrame,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        facts: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Merge `batch`, in one commit with any other changes to the store."""
+        replace, append = dict(replace or {}), dict(append or {})
+        if len(store.folders(self.name)) >= self.max_folders:
+            replace[self.name] = self.with_batch(store, batch)
+        else:
+            append[self.name] = self.combine(batch)
+        store.commit(replace, append, facts)

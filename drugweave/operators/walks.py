@@ -1,0 +1,94 @@
+"""Scores from walks over a graph: PageRank, walks with restart, and mutual reinforcement."""
+
+from collections.abc import Iterator
+from itertools import islice
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup
+from drugweave.operators.messages import STEPS_PER_PLAN, is_own, repeat, send, with_loops
+from drugweave.scratch import scratch_table
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Add to `nodes` their PageRank `score`, each proven to be within `tolerance` of the true one, relative to it.
+
+    Up to a common factor the scores solve x = 1 + damping * P x, and a node without edges has x = 1. All edges run
+    both ways, so P has real eigenvalues and Chebyshev extrapolation (Golub and Varga, 1961) applies; it needs under a
+    third of the steps of power iteration. Per unit of degree a plain step shrinks every error by the factor `damping`,
+    which turns the largest residual into the bound that ends the loop.
+    """
+    edges = with_loops(edges)
+    guess = F.lit(1 / (1 - damping))
+    degrees = edges.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("degree"))
+    state = degrees.withColumns({"x": guess, "before": guess})
+    plain, degree = F.col("plain"), F.col("degree")
+    weights = _chebyshev_weights(damping)
+    while True:
+        for weight in islice(weights, STEPS_PER_PLAN):
+            state = (
+                send(edges, state.select("id", "degree", "x", "before"))
+                .groupBy("id")
+                .agg(
+                    (F.count("*") - 1).alias("degree"),
+                    (1 + damping * F.sum(F.when(~is_own(), F.col("x") / degree))).alias("plain"),
+                    F.max(F.when(is_own(), F.col("before"))).alias("earlier"),
+                    F.max(F.when(is_own(), F.col("x"))).alias("before"),
+                )
+                .withColumn("x", weight * plain + (1 - weight) * F.col("earlier"))
+            )
+        state = scratch_table(state)
+        residual, lowest = state.agg(F.max(F.abs(plain - F.col("before")) / degree), F.min(plain / degree)).first()
+        if residual is None or residual * damping / (1 - damping) <= lowest * tolerance / (1 + tolerance):
+            break
+
+    scores = scratch_table(nodes.join(state.select("id", "plain"), "id", "left"))
+    total = scores.agg(F.count("plain") / (1 - damping) + F.count_if(plain.isNull())).scalar()
+    return scores.select(*nodes.columns, (F.coalesce(plain, F.lit(1.0)) / total).alias("score"))
+
+
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - radius**2 * weight / 4)
+        yield weight
+
+
+def walk_with_restart(starts: DataFrame, edges: DataFrame, steps: int, restart: float) -> DataFrame:
+    """For each `start_id`, the chance (`score`) that its walker is at `id` after `steps` steps, where it is not 0.
+
+    At each step the walker returns to its start with the chance `restart`, and otherwise moves to a random neighbour.
+    A start without neighbours keeps its walker.
+    """
+    walkers = scratch_table(starts.select(F.col("id").alias("start_id"), "id", F.lit(1.0).alias("score")))
+    stranded = walkers.select("id", "id").toDF("src", "dst").join(edges.select("src").distinct(), "src", "left_anti")
+    moves = lookup(edges, edges.groupBy("src").agg(F.count("*").alias("degree")), "src")
+    moves = scratch_table(moves.unionByName(stranded.withColumn("degree", F.lit(1))))
+    returned = walkers.withColumn("score", F.lit(restart))
+
+    def step(state: DataFrame) -> DataFrame:
+        moved = send(moves, state).select("start_id", "id", (1 - restart) * F.col("score") / F.col("degree"))
+        return returned.union(moved).groupBy("start_id", "id").agg(F.sum("score").alias("score"))
+
+    return repeat(walkers, step, steps)
+
+
+def mutual_scores(links: DataFrame, passes: int) -> tuple[DataFrame, DataFrame]:
+    """The `id` and `score` of the `src` and of the `dst` nodes of a bipartite graph (HITS; Kleinberg, 1999).
+
+    Sources start at 1. In each pass a target gets the sum of its sources, then a source the sum of its targets. Each
+    side adds up to 1. Scaling is linear, so it is done once at the end, which saves a global sum in every pass.
+    """
+    backwards = links.select("dst", "src").toDF("src", "dst")
+
+    def gather(edges: DataFrame, state: DataFrame) -> DataFrame:
+        return send(edges, state).groupBy("id").agg(F.sum("score").alias("score"))
+
+    def scaled(state: DataFrame) -> DataFrame:
+        return state.withColumn("score", F.col("score") / state.agg(F.sum("score")).scalar())
+
+    first = links.groupBy(F.col("dst").alias("id")).agg(F.count("*").cast("double").alias("score"))
+    targets = repeat(first, lambda state: gather(links, gather(backwards, state)), passes - 1)
+    return scaled(scratch_table(gather(backwards, targets))), scaled(targets)

@@ -1,0 +1,41 @@
+"""Intermediate results that outlive any executor, kept in the shared folder named by `spark.checkpoint.dir`."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`; only a local session may do without the setting."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="drugweave-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A shared path that nothing has used yet."""
+    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint, for results that several later steps read."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet and read them back.
+
+    A checkpoint inherits the size estimate of its plan, which compounds with every pass of a loop. A table has its
+    true size, so loops that join their own results cut their lineage here.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

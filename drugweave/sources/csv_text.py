@@ -1,0 +1,76 @@
+"""Strict reading of CSV text that is held in a column.
+
+Spark's CSV reader quietly accepts a file that stops inside a quoted field, and cannot read files with different
+column orders in one scan. Deliveries need both, so their text is cut up by regular expressions in the JVM. Every
+quantifier is possessive, which keeps matching linear and off the stack however long a field is.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_LINE_ENDS = r"(?:\r?\n)*+"
+
+# Matches one record after another. Where none fits, the rest of the text matches with an empty first group.
+_NEXT_RECORD = rf"(?s)\G{_LINE_ENDS}(?!\z)(?:({_RECORD})(?:\r?\n|\z)|.++)"
+_NEXT_FIELD = rf"\G({_FIELD}),"
+_OPEN_QUOTE_AT_END = rf'\A(?:{_FIELD}(?:,|\r?\n))*+"{_QUOTED_TEXT}\z'
+
+
+def parse_csv(text: Column, columns: Sequence[str]) -> Column:
+    """Read CSV text with a header into `struct<status, records>`.
+
+    The status is `malformed` (broken quoting, or a record with more fields than the header), `missing_column` or
+    `ok`. Only `ok` text has records: one struct of `columns` each, null where the record is too short.
+    """
+
+    def judge(lines: Column, rows: Column) -> Column:
+        header = F.get(rows, 0)
+        malformed = F.array_contains(lines, "") | F.exists(rows, lambda row: F.size(row) > F.size(header))
+        places = F.array(*(F.array_position(F.transform(header, _unquote), name).cast("int") for name in columns))
+        return _let(places, lambda found: (
+            F.when(malformed, _outcome("malformed"))
+            .when(header.isNull() | F.array_contains(found, 0), _outcome("missing_column"))
+            .otherwise(_outcome("ok", F.transform(F.slice(rows, 2, F.size(rows)), lambda row: pick(row, found))))
+        ))
+
+    def pick(row: Column, places: Column) -> Column:
+        return F.struct(*(_unquote(F.get(row, places[i] - 1)).alias(name) for i, name in enumerate(columns)))
+
+    return _let(
+        F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1),
+        lambda lines: _let(F.transform(lines, _fields), lambda rows: judge(lines, rows)),
+    )
+
+
+def first_record(text: Column) -> Column:
+    """The first record as it is written, or null if there is no well-formed one."""
+    return F.nullif(F.regexp_extract(text, _NEXT_RECORD, 1), F.lit(""))
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts with a record stops in the middle of a quoted field."""
+    return text.rlike(_OPEN_QUOTE_AT_END)
+
+
+def _fields(record: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _outcome(status: str, records: Column | None = None) -> Column:
+    return F.struct(F.lit(status).alias("status"), F.lit(records).alias("records"))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once per row, however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]

@@ -1,0 +1,119 @@
+"""Delivered CSV and JSON files: which of them can be read, and what records they hold.
+
+Files come either as rows of a table (`parse_files`) or as paths (`read_files`). Both give *parsed files*: rows of
+`file_no, file_name, format, status, records_before, records`, one for each file, or for each part of a large one.
+A file is accepted or refused as a whole, and a refused one never stops the others.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.functions.text import unless_missing
+from drugweave.model import PUBLICATION_FIELDS
+from drugweave.sources.csv_text import parse_csv
+from drugweave.sources.json_text import parse_json
+from drugweave.sources.large_csv import parse_large_csv
+from drugweave.sources.listing import list_files, scan_files, scanned_uri
+
+CSV = "csv"
+JSON = "json"
+OK = "ok"
+
+# CSV files beyond this size are read in parts by many tasks.
+WHOLE_FILE_BYTES = 32 << 20
+
+_PARSERS = {CSV: parse_csv, JSON: parse_json}
+_BYTE_ORDER_MARK = "﻿"
+
+
+def file_format(file_name: Column, formats: Sequence[str] = (CSV, JSON)) -> Column:
+    """The one of `formats` that is exactly the name's extension, else null."""
+    return F.coalesce(*(F.when(file_name.endswith(f".{name}"), name) for name in formats))
+
+
+def parse_files(
+    files: DataFrame, fields: Sequence[str] = PUBLICATION_FIELDS, formats: Sequence[str] = (CSV, JSON)
+) -> DataFrame:
+    """Parse rows of `file_no, file_name, content` in one pass, without a shuffle.
+
+    The status is the first that applies of `unknown_extension`, `empty`, `malformed`, `missing_column` and `ok`.
+    """
+    content, text, kind = F.col("content"), F.col("text"), F.col("format")
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    refusal = (
+        F.when(kind.isNull(), "unknown_extension")
+        .when(text.isNull() | (F.ltrim(text, F.lit(" \t\r\n")) == ""), "empty")
+        .when(~F.is_valid_utf8(text), "malformed")
+    )
+    outcomes = []
+    for name in formats:
+        chosen = F.col("refusal").isNull() & (kind == name)
+        outcomes.append(F.when(chosen, _PARSERS[name](F.when(chosen, text), fields)))
+    return (
+        files.withColumns({"format": file_format(F.col("file_name"), formats), "text": unmarked})
+        .withColumn("refusal", refusal)
+        # As a generator the parser runs once per file; as a column the optimizer would copy it into every filter.
+        .select("file_no", "file_name", "format", "refusal", F.inline(F.array(F.coalesce(*outcomes))))
+        .select(
+            "file_no",
+            "file_name",
+            "format",
+            F.coalesce("refusal", "status").alias("status"),
+            F.lit(0).cast("bigint").alias("records_before"),
+            "records",
+        )
+    )
+
+
+def read_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    fields: Sequence[str] = PUBLICATION_FIELDS,
+    formats: Sequence[str] = (CSV, JSON),
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Parse the files under an ordered list of paths, each by its extension. `file_no` is a file's place from 1."""
+    listing = list_files(spark, paths)
+    scan = scan_files(spark, paths).select(scanned_uri(), "length", F.col("content").cast("string"))
+    is_small = F.col("length") <= whole_file_bytes
+    unusual = listing.join(scan.where(is_small), "uri", "left_anti").join(scan.select("uri", "length"), "uri", "left")
+    kinds = unusual.withColumn("kind", F.when(F.col("length") > 0, file_format(F.col("file_name"), formats)))
+    present = {kind for (kind,) in kinds.select("kind").distinct().collect()}
+
+    files = listing.join(scan.where(is_small), "uri")
+    if None in present:
+        # Files without a byte, and large ones of no known format, are refused without being opened.
+        files = files.unionByName(kinds.where(F.col("kind").isNull()), allowMissingColumns=True)
+    if JSON in present:
+        large_json = scan.where(~is_small & F.col("uri").endswith(f".{JSON}"))
+        files = files.unionByName(listing.join(large_json, "uri"), allowMissingColumns=True)
+    parsed = parse_files(files, fields, formats)
+    if CSV in present:
+        large_csv = kinds.where(F.col("kind") == CSV)
+        names = listing.select("file_no", "file_name", F.lit(CSV).alias("format"))
+        parsed = parsed.unionByName(parse_large_csv(large_csv.select("file_no", "uri"), fields).join(names, "file_no"))
+    return parsed
+
+
+def file_records(parsed: DataFrame) -> DataFrame:
+    """The records of the accepted files, with `file_no` and `record_no` from 1. In CSV, missing markers are null."""
+    fields = parsed.schema["records"].dataType.elementType.names
+    record = F.col("record")
+    return (
+        parsed.select("file_no", "format", "records_before", F.posexplode("records").alias("index", "record"))
+        .select(
+            "file_no",
+            (F.col("records_before") + F.col("index") + 1).alias("record_no"),
+            *(
+                F.when(F.col("format") == CSV, unless_missing(record[name])).otherwise(record[name]).alias(name)
+                for name in fields
+            ),
+        )
+    )
+
+
+def refused_files(parsed: DataFrame) -> DataFrame:
+    """The files to set aside, each with the status that says why."""
+    return parsed.where(F.col("status") != OK).select("file_no", "file_name", "status")

@@ -1,0 +1,59 @@
+"""CSV exports with one known layout, such as the drug list and the trial register."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from drugweave.sources.deliveries import CSV, file_records, read_files, refused_files
+from drugweave.sources.listing import list_files, scan_files, scanned_uri
+
+# Quotes are doubled inside quoted fields, which may span lines; backslashes are ordinary characters.
+CSV_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+
+# Spark's reader gives each multi-line file to one task. Beyond this size the splitting reader takes over.
+ONE_TASK_BYTES = 1 << 30
+
+_ROWS_PER_FILE = 1 << 40
+
+
+def read_export(
+    spark: SparkSession, path: str, fields: Sequence[str], one_task_bytes: int = ONE_TASK_BYTES
+) -> DataFrame:
+    """Read `fields` as text from a CSV file, or from a folder of files with the same header, taken in name order.
+
+    `row_no` rises in reading order and may have gaps. Fails if the header lacks one of `fields`.
+    """
+    if not scan_files(spark, [path]).where(F.col("length") > one_task_bytes).isEmpty():
+        return _read_in_parts(spark, path, fields)
+    row_in_task = F.monotonically_increasing_id() % (1 << 33) + 1
+    return (
+        read_csv(spark, path, fields)
+        .select(scanned_uri(), row_in_task.alias("record_no"), *fields)
+        .join(list_files(spark, [path]), "uri")
+        .select(_row_no(), *fields)
+    )
+
+
+def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """Read the named columns with a declared all-text schema, wherever the header has them."""
+    reader = spark.read.options(**CSV_DIALECT)
+    header = reader.csv(path).columns
+    absent = [field for field in fields if field not in header]
+    if absent:
+        raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
+    schema = StructType([StructField(name, StringType()) for name in header])
+    return reader.csv(path, schema=schema, enforceSchema=False).select(*fields)
+
+
+def _read_in_parts(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    parsed = read_files(spark, [path], fields, formats=[CSV])
+    refused = refused_files(parsed).first()
+    if refused:
+        raise ValueError(f"Cannot read {refused.file_name} in {path}: {refused.status}")
+    return file_records(parsed).select(_row_no(), *fields)
+
+
+def _row_no():
+    return ((F.col("file_no") - 1) * _ROWS_PER_FILE + F.col("record_no")).alias("row_no")

@@ -1,0 +1,48 @@
+"""Small metadata operations on whatever file system a path belongs to."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if there is no such folder."""
+        if not self._fs.isDirectory(self._path):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Make this file appear with all of its text at once; raise `FileExistsError` if it is already there."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(self._path.toString())

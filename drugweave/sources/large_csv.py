@@ -1,0 +1,107 @@
+"""Parallel reading of CSV files that are too large for one row or one task.
+
+A line break may lie inside a quoted field, so a task that starts in mid-file cannot tell where records begin. Each
+piece of lines is therefore tried both ways, and a window over the pieces' answers settles which cuts fall between
+records. The file is parted only there.
+"""
+
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup
+from drugweave.scratch import scratch_table
+from drugweave.sources.csv_text import ends_inside_quotes, first_record, parse_csv
+from drugweave.sources.listing import scanned_uri
+
+LINES_PER_PIECE = 20_000
+
+
+def parse_large_csv(listing: DataFrame, columns: Sequence[str], lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """Read the listed files by the rules of `parse_csv`, as rows of `file_no, status, records_before, records`.
+
+    A readable file gives one row per part. A fault in any part refuses the whole file, which then gives one row.
+    """
+    parts = _parts(_pieces(listing, lines_per_piece))
+    header = F.when(F.col("header").isNotNull(), F.struct("part", "header"))
+    headers = parts.groupBy("file_no").agg(F.min(header).alias("head"))
+    text = F.when(F.col("part") != F.col("head.part"), F.concat_ws("\n", "head.header", "text")).otherwise(F.col("text"))
+    parsed = scratch_table(
+        lookup(parts, headers, "file_no")
+        .select("file_no", "part", "text", parse_csv(text, columns).alias("parsed"))
+        .select(
+            "file_no",
+            "part",
+            "parsed.records",
+            F.array_size("parsed.records").alias("n_records"),
+            F.col("text").rlike(r"[^ \t\r\n]").alias("has_text"),
+            F.when(F.is_valid_utf8("text"), F.col("parsed.status")).otherwise("malformed").alias("part_status"),
+        )
+    )
+
+    whole_file = Window.partitionBy("file_no")
+    earlier_parts = whole_file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # The statuses sort from worst to best: malformed, missing_column, ok.
+    status = F.when(F.max("has_text").over(whole_file), F.min("part_status").over(whole_file)).otherwise("empty")
+    records_before = F.coalesce(F.sum("n_records").over(earlier_parts), F.lit(0))
+    verdicts = parsed.select("file_no", "part", status.alias("status"), records_before.alias("records_before"))
+    readable = F.col("status") == "ok"
+    return (
+        parsed.join(verdicts.where(readable | (F.col("part") == 1)), ["file_no", "part"])
+        .select("file_no", "status", "records_before", F.when(readable, F.col("records")).alias("records"))
+    )
+
+
+def _pieces(listing: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Runs of whole lines, and whether each ends inside quotes if it starts outside them, or inside them."""
+    paths = [_literal_path(uri) for (uri,) in listing.select("uri").collect()]
+    line_no = F.col("line_no")
+    lines = (
+        listing.sparkSession.read.text(paths, lineSep="\n")
+        .select(scanned_uri(), "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"), "value")
+        .join(listing, "uri")
+        .withColumn("piece", F.struct("file_block_start", (line_no - line_no % lines_per_piece).alias("run")))
+    )
+    return scratch_table(
+        lines.groupBy("file_no", "piece")
+        .agg(_joined(F.concat("value", F.lit("\n")), "line_no").alias("text"))
+        .withColumn("open_if_outside", ends_inside_quotes(F.col("text")))
+        .withColumn("open_if_inside", ends_inside_quotes(F.concat(F.lit('"'), "text")))
+    )
+
+
+def _parts(pieces: DataFrame) -> DataFrame:
+    """Glue each piece that starts inside quotes to the one before it.
+
+    A piece either decides the state at its end whatever it was at its start, or keeps it, or flips it. So the state
+    is the last one decided, flipped once for each flipping piece since.
+    """
+    so_far = Window.partitionBy("file_no").orderBy("piece")
+    if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
+    flips = F.count_if(if_outside & ~if_inside).over(so_far)
+    decided = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("flips"))
+    is_open = (F.coalesce(F.last(decided, ignorenulls=True).over(so_far), F.lit(0)) + F.col("flips")) % 2 == 1
+    part = F.count_if(~F.col("starts_inside")).over(so_far)
+    numbers = (
+        pieces.withColumn("flips", flips)
+        .withColumn("ends_inside", is_open)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(so_far))
+        .select("file_no", "piece", part.alias("part"))
+    )
+    return scratch_table(
+        pieces.join(numbers, ["file_no", "piece"])
+        .groupBy("file_no", "part")
+        .agg(_joined(F.col("text"), "piece").alias("text"))
+        .withColumn("header", first_record(F.col("text")))
+    )
+
+
+def _joined(text: Column, order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+
+
+def _literal_path(uri: str) -> str:
+    """A path that names this one file, whatever glob characters it has."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in unquote(uri))

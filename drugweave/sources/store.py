@@ -1,0 +1,125 @@
+"""An output folder whose tables change together or not at all.
+
+Spark writes each table into a new subfolder; then one small JSON file under `_commits/` names the subfolders that
+are current. A job that dies before that leaves the earlier state readable, and nothing is ever overwritten or
+deleted. One job at a time may write to a store.
+"""
+
+import copy
+import json
+import uuid
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from drugweave.scratch import scratch_folder
+from drugweave.session import in_parallel
+from drugweave.sources.filesystem import Location
+
+PARQUET = "parquet"
+JSON = "json"
+RENDERED_JSON = "text"
+
+_COMMITS = "_commits"
+
+
+class Store:
+    """The tables and facts of the latest commit under `root`, which defaults to a new shared scratch folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or scratch_folder(spark, "store")
+        self._state: dict[str, Any] = {"version": 0, "id": None, "tables": {}, "facts": {}}
+        commits = [name for name in self._at(_COMMITS).names() if name.endswith(".json")]
+        if commits:
+            self._state = json.loads(self._at(f"{_COMMITS}/{commits[-1]}").read_text())
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"]
+
+    @property
+    def commit_id(self) -> str | None:
+        """Names the current state uniquely; None until something is committed."""
+        return self._state["id"]
+
+    @property
+    def facts(self) -> Mapping[str, Any]:
+        """Small values committed with the tables, such as counts or the next free id."""
+        return self._state["facts"]
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's rows, oldest first; none if there is no such table."""
+        return [f"{self.root}/{folder}" for folder in self._state["tables"].get(name, {}).get("folders", [])]
+
+    def has(self, name: str) -> bool:
+        return name in self._state["tables"]
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """Read a table as written, or with a declared `schema`; fail if the table or a declared field is absent."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.root} holds no finished table '{name}'")
+        table = self._state["tables"][name]
+        written = StructType.fromJson(table["schema"])
+        declared = StructType.fromDDL(schema) if schema else written
+        absent = [field for field in declared.names if field not in written.names]
+        if absent and table["format"] != RENDERED_JSON:
+            raise ValueError(f"Table '{name}' in {self.root} lacks {', '.join(absent)}")
+        reader = self.spark.read.schema(declared)
+        if table["format"] == PARQUET:
+            return reader.parquet(*self.folders(name))
+        return reader.json(self.folders(name), mode="FAILFAST", lineSep="\n")
+
+    def commit(
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        facts: Mapping[str, Any] | None = None,
+        file_format: str = PARQUET,
+        check: Callable[["Store"], None] | None = None,
+    ) -> None:
+        """Replace some tables, append to others and update facts, all in one step.
+
+        `JSON` writes JSON Lines with nulls kept. `RENDERED_JSON` takes tables of one column that holds such lines.
+        `check` is shown the store as it would be after the commit, and refuses it by raising.
+        """
+        replace, append = replace or {}, append or {}
+        version = self.version + 1
+        commit_id = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+        tables = dict(self._state["tables"])
+        writes = []
+        for name, rows in {**replace, **append}.items():
+            folder = f"{name}/{commit_id}"
+            earlier = tables[name]["folders"] if name in append and name in tables else []
+            tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [*earlier, folder]}
+            writer = rows.write.format(file_format).option("ignoreNullFields", False)
+            writes.append(partial(writer.save, f"{self.root}/{folder}"))
+        in_parallel(self.spark, *writes)
+
+        state = {"version": version, "id": commit_id, "tables": tables, "facts": {**self.facts, **(facts or {})}}
+        if check:
+            draft = copy.copy(self)
+            draft._state = state
+            check(draft)
+        self._at(f"{_COMMITS}/{version:08d}.json").create_text(json.dumps(state, indent=1))
+        self._state = state
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of replaced or unfinished writes, which the storage's retention policy may expire."""
+        present = [f"{name}/{folder}" for name in self._state["tables"] for folder in self._at(name).names()]
+        current = {folder for table in self._state["tables"].values() for folder in table["folders"]}
+        return [f"{self.root}/{folder}" for folder in present if folder not in current]
+
+    def _at(self, relative: str) -> Location:
+        return Location(self.spark, f"{self.root}/{relative}")
+
+
+def publish(rows: DataFrame, name: str, output: str | None = None, **facts: Any) -> DataFrame:
+    """Replace the table `name` in the store at `output`, and return it as read back."""
+    store = Store(rows.sparkSession, output)
+    store.commit(replace={name: rows}, facts=facts)
+    return store.read(name)

@@ -1,0 +1,52 @@
+"""The landed Parquet tables and their declared schemas."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from drugweave import model
+from drugweave.sources.filesystem import Location
+
+_DRUG_LIST = "row_no bigint, atccode string, drug string"
+
+# The first column of each table is its reading order or its key.
+SCHEMAS = {
+    "raw_drugs": _DRUG_LIST,
+    "raw_drugs_next": _DRUG_LIST,
+    "raw_publications": (
+        "row_no bigint, id string, title string, date string, journal string, source_file string, fetched_at timestamp"
+    ),
+    "raw_trials": (
+        "row_no bigint, id string, scientific_title string, date string, journal string, fetched_at timestamp"
+    ),
+    "publication_files": "file_no bigint, file_name string, content string, fetched_at timestamp",
+    "saved_nodes": model.NODE_SCHEMA,
+    "saved_links": model.LINK_SCHEMA,
+    "mention_requests": "request_id bigint, drug_names array<string>, requested_at timestamp",
+}
+
+_WORTH_SPREADING_BYTES = 512 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read `<folder>/<name>.parquet`, a file or a folder of files, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table whose rows take much longer to process than to scan.
+
+    One task reads a whole row group, so a table of a few files would leave most cores idle and is dealt out over
+    them first. A table that is large enough to fill the cluster is never shuffled here.
+    """
+    table = read_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    few = cores // 2
+    if len(table.inputFiles()) <= few:
+        size = Location(spark, table_path(folder, name)).size()
+        if _WORTH_SPREADING_BYTES <= size <= few * _ROW_GROUP_BYTES:
+            return table.repartition(cores, table.columns[0])
+    return table
