@@ -1,0 +1 @@
+"""Which drugs go together, and which journals resemble each other."""

@@ -1,0 +1,59 @@
+"""Drugs that are named in the same titles."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.baskets import frequent_sets, item_pairs
+from drugweave.operators.joins import lookup
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+# A set of drugs is frequent if one document in this many names it, and no fewer than `MIN_DOCUMENTS` do.
+ONE_DOCUMENT_IN = 10_000
+MIN_DOCUMENTS = 5
+MAX_SET_SIZE = 4
+
+
+def drug_baskets(tagged: DataFrame) -> DataFrame:
+    """Each different set of `drugs` that some title names, with its numbers of documents and of trials."""
+    return materialize(
+        tagged.where(F.size("drugs") > 0)
+        .groupBy("drugs")
+        .agg(F.count("*").alias("n_documents"), F.count_if(F.col("source") == model.TRIAL).alias("n_trials"))
+    )
+
+
+def co_mentions(baskets: DataFrame) -> DataFrame:
+    """Each two drugs that share documents, with `lift`: how many times more they share than chance would give."""
+    pairs = item_pairs(baskets, "drugs", n_documents=F.col("n_documents"), n_trials=F.col("n_trials"))
+    singles = baskets.withColumn("drug", F.explode("drugs")).groupBy("drug").agg(F.sum("n_documents").cast("double"))
+    pairs = lookup(lookup(pairs, singles.toDF("item_a", "n_a"), "item_a"), singles.toDF("item_b", "n_b"), "item_b")
+    total = baskets.agg(F.sum("n_documents").cast("double")).scalar()
+    lift = F.col("n_documents") * total / (F.col("n_a") * F.col("n_b"))
+    return pairs.select("item_a", "item_b", "n_documents", "n_trials", lift).toDF(
+        "drug_a", "drug_b", "n_documents", "n_trials", "lift"
+    )
+
+
+def recurring_sets(baskets: DataFrame) -> DataFrame:
+    """The frequent sets of two to four drugs, with `support`: their share of the documents that name any drug."""
+    total = baskets.agg(F.sum("n_documents")).first()[0] or 0
+    threshold = max(-(-total // ONE_DOCUMENT_IN), MIN_DOCUMENTS)
+    sets = frequent_sets(baskets.select("drugs", "n_documents").toDF("items", "weight"), threshold, MAX_SET_SIZE)
+    return sets.select("items", F.size("items"), "weight", F.col("weight") / total).toDF(
+        "drugs", "size", "n_documents", "support"
+    )
+
+
+@job
+def drug_co_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of drugs that are named together, and how much more often than by chance."""
+    return co_mentions(drug_baskets(Corpus(spark, folder).tagged))
+
+
+@job
+def frequent_drug_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of two to four drugs that recur across titles."""
+    return recurring_sets(drug_baskets(Corpus(spark, folder).tagged))

@@ -1,0 +1,10 @@
+-- uses: document_mentions
+WITH RECURSIVE sets AS (
+    SELECT source, row_no, [drug] AS drugs FROM document_mentions
+    UNION ALL
+    SELECT source, row_no, list_append(drugs, drug) FROM sets JOIN document_mentions USING (source, row_no)
+    WHERE drug > drugs[-1] AND len(drugs) < 4
+), total AS (SELECT count(DISTINCT source || row_no) FROM document_mentions)
+SELECT drugs, len(drugs)::INT AS size, count(*) AS n_documents, count(*) / (FROM total) AS support
+FROM sets WHERE len(drugs) > 1
+GROUP BY drugs HAVING count(*) >= greatest(ceil((FROM total) / 10000), 5)

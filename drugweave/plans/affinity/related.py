@@ -1,0 +1,82 @@
+"""Drugs that are related without having to share a title, and journals that cover the same drugs."""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.baskets import item_pairs
+from drugweave.operators.joins import lookup
+from drugweave.operators.messages import both_ways
+from drugweave.operators.numbering import number_rows
+from drugweave.operators.overlap import top_overlaps
+from drugweave.operators.set_similarity import similar_sets
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.graph.graph import ENDS
+from drugweave.plans.graph.storage import open_graph
+from drugweave.scratch import materialize
+
+N_RELATED = 10
+
+N_CANDIDATES = 5
+MIN_PARTNER_DOCUMENTS = 2
+MIN_COMMON_PARTNERS = 2
+
+MIN_JOURNAL_DRUGS = 5
+MIN_JOURNAL_SIMILARITY = Fraction(3, 10)
+
+
+def related_by_journal(mentions: DataFrame, k: int = N_RELATED) -> DataFrame:
+    """For each drug, the `k` drugs with which it shares the most journals; ties go by name."""
+    pairs = materialize(mentions.select("drug", "journal").dropna().distinct())
+    drugs = number_rows(pairs.groupBy("drug").agg(F.count("*").alias("n_journals")), ["drug"], "item").rows
+    best = top_overlaps(lookup(pairs, drugs, "drug").select("item", F.col("journal").alias("group")), k)
+    named = lookup(lookup(best, drugs, "item"), drugs.toDF("related_drug", "n_related", "other"), "other")
+    jaccard = F.col("n_shared") / (F.col("n_journals") + F.col("n_related") - F.col("n_shared"))
+    return named.select("drug", "related_drug", "place", "n_shared", jaccard.alias("jaccard"))
+
+
+def unstudied_pairs(tagged: DataFrame, k: int = N_CANDIDATES) -> DataFrame:
+    """For each drug, the `k` drugs that it is never named with but has the most partners in common with.
+
+    Partners are named together repeatedly. `via` is the first common partner by name; it is only looked up for the
+    pairs that are returned.
+    """
+    together = materialize(both_ways(item_pairs(tagged, "drugs", n_documents=F.lit(1)), "item_a", "item_b", "n_documents"))
+    are_partners = F.col("n_documents") >= MIN_PARTNER_DOCUMENTS
+    drugs = number_rows(together.where(are_partners).select("src").distinct(), ["src"], "item").rows
+    numbered = materialize(lookup(lookup(together, drugs, "src"), drugs.toDF("dst", "other"), "dst"))
+    partners = numbered.where(are_partners).select("item", F.col("dst").alias("group"))
+    best = top_overlaps(partners, k, MIN_COMMON_PARTNERS, barred=numbered)
+    explained = (
+        lookup(lookup(partners, best, "item"), partners.toDF("other", "group"), ["other", "group"], "left_semi")
+        .groupBy("item", "other", "place", F.col("n_shared").alias("n_common"))
+        .agg(F.min("group").alias("via"))
+    )
+    named = lookup(lookup(explained, drugs.toDF("drug", "item"), "item"), drugs.toDF("candidate", "other"), "other")
+    return named.select("drug", "candidate", "place", "n_common", "via")
+
+
+@job
+def related_drugs_by_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """For each drug, the ten drugs that the same journals most often cover too."""
+    return related_by_journal(Corpus(spark, folder).mentions)
+
+
+@job
+def indirect_drug_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unstudied combinations: drugs that are never named together but share many partners."""
+    return unstudied_pairs(Corpus(spark, folder).tagged)
+
+
+@job
+def similar_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of journals in a stored graph that have at least 30% of their drugs in common."""
+    coverage = open_graph(spark, folder).mention_links(model.JOURNAL_NODE).select(ENDS).toDF("item", "set")
+    return (
+        similar_sets(coverage, MIN_JOURNAL_SIMILARITY, MIN_JOURNAL_DRUGS)
+        .withColumnsRenamed({"set_a": "journal_a_id", "set_b": "journal_b_id"})
+        .withColumn("jaccard", F.col("n_shared") / F.col("n_either"))
+    )

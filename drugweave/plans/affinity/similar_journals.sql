@@ -1,0 +1,9 @@
+-- uses: load_saved_links
+WITH covered AS (
+    SELECT node_a_id AS drug, node_b_id AS journal, count(*) OVER (PARTITION BY node_b_id) AS size
+    FROM load_saved_links WHERE mention_type = 'journal' QUALIFY size >= 5
+)
+SELECT a.journal AS journal_a_id, b.journal AS journal_b_id, count(*) AS n_shared,
+    a.size + b.size - count(*) AS n_either, n_shared / n_either AS jaccard
+FROM covered a JOIN covered b USING (drug) WHERE a.journal < b.journal
+GROUP BY a.journal, b.journal, a.size, b.size HAVING 10 * n_shared >= 3 * n_either

@@ -1,0 +1 @@
+"""From raw files and rows to the curated drug, publication, trial and journal tables."""

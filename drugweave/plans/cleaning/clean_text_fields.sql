@@ -1,0 +1,10 @@
+-- uses: cleaned_texts
+SELECT r.source, r.row_no, if(r.source = 'publication', i.cleaned, i.raw) AS base_id,
+    t.cleaned AS title, j.cleaned AS journal
+FROM (
+    SELECT 'publication' AS source, row_no, id, title, journal FROM raw_publications
+    UNION ALL SELECT 'clinical_trial', row_no, id, scientific_title, journal FROM raw_trials
+) r
+LEFT JOIN cleaned_texts i ON i.raw = r.id
+LEFT JOIN cleaned_texts t ON t.raw = r.title
+LEFT JOIN cleaned_texts j ON j.raw = r.journal

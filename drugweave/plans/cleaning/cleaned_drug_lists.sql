@@ -1,0 +1,7 @@
+-- Every row of both editions of the drug list, cleaned.
+-- uses: missing_markers
+SELECT edition, row_no, CASE WHEN atccode NOT IN (FROM missing_markers) THEN atccode END AS atccode,
+    CASE WHEN drug NOT IN (FROM missing_markers) THEN nullif(regexp_replace(
+        regexp_replace(lower(drug), '\\x[\pL\pN_]{2}', '', 'g'),
+        '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'), '') END AS name
+FROM (SELECT 'current' AS edition, * FROM raw_drugs UNION ALL SELECT 'next', * FROM raw_drugs_next)

@@ -1,0 +1,3 @@
+-- uses: clean_text_fields, parse_document_dates
+SELECT source, row_no, base_id, title, date, journal
+FROM clean_text_fields JOIN parse_document_dates USING (source, row_no)

@@ -1,0 +1,13 @@
+-- Every raw text of the document tables that is not missing, with its cleaned form.
+-- uses: missing_markers
+SELECT raw, CASE WHEN regexp_matches(mended, '[^\t-\r\x1c-\x1f\x85\pZ]') THEN mended END AS cleaned
+FROM (
+    SELECT raw, regexp_replace(
+        regexp_replace(lower(raw), '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'),
+        '\\x[\pL\pN_]{2}', '', 'g') AS mended
+    FROM (
+        SELECT unnest([id, title, journal]) AS raw FROM raw_publications
+        UNION SELECT unnest([id, scientific_title, journal]) FROM raw_trials
+    )
+    WHERE raw NOT IN (FROM missing_markers)
+)

@@ -1,0 +1,8 @@
+-- uses: cleaned_records
+SELECT source, title, min(row_no) AS first_row_no, count(*) AS n_rows,
+    first(r.base_id ORDER BY row_no) FILTER (r.base_id NOTNULL) AS base_id,
+    first(r.date ORDER BY row_no) FILTER (r.date NOTNULL) AS date,
+    first(r.journal ORDER BY row_no) FILTER (r.journal NOTNULL) AS journal,
+    count(DISTINCT r.base_id) AS n_ids, count(DISTINCT r.date) AS n_dates, count(DISTINCT r.journal) AS n_journals
+FROM cleaned_records r WHERE title NOTNULL
+GROUP BY source, title HAVING count(*) > 1

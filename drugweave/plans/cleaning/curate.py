@@ -1,0 +1,77 @@
+"""The curated tables, one at a time."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.model import DOCUMENT_KEY
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import number_rows
+from drugweave.plans.cleaning import rules
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+from drugweave.sources.store import Store, publish
+
+
+def store_drugs(raw: DataFrame, output: str | None = None) -> DataFrame:
+    """Store the distinct cleaned drug names with their class code and their position in the list."""
+    return publish(number_rows(rules.distinct_drugs(rules.clean_drugs(raw)), ["row_no"]).rows, "drugs", output)
+
+
+def store_publications(raw: DataFrame, output: str | None = None) -> DataFrame:
+    """Store the first cleaned publication of each title."""
+    publications = rules.distinct_publications(rules.clean_publications(raw))
+    return publish(publications.select("row_no", *rules.DOCUMENT_FIELDS), "publications", output)
+
+
+def store_trials(raw: DataFrame, output: str | None = None) -> DataFrame:
+    """Store the first cleaned trial of each title."""
+    trials = rules.distinct_trials(rules.clean_trials(raw))
+    return publish(trials.select("row_no", *rules.DOCUMENT_FIELDS), "clinical_trials", output)
+
+
+def store_relational(documents: DataFrame, store: Store) -> None:
+    """Store `documents` that refer by `journal_id` to a `journals` table; refuse both if an id points nowhere."""
+    documents = materialize(documents.select(*DOCUMENT_KEY, *rules.DOCUMENT_FIELDS))
+    journals = rules.distinct_journals(documents).rows.withColumnRenamed("position", "journal_id")
+    keyed = lookup(documents, journals.withColumnRenamed("name", "journal"), "journal", "left").drop("journal")
+    store.commit(replace={"documents": keyed, "journals": journals}, check=require_known_journals)
+
+
+def require_known_journals(store: Store) -> None:
+    used = store.read("documents").select("journal_id").where(F.col("journal_id").isNotNull()).distinct()
+    dangling = used.join(store.read("journals"), "journal_id", "left_anti").first()
+    if dangling:
+        raise ValueError(f"Documents refer to journal {dangling.journal_id}, which does not exist")
+
+
+@job
+def curate_drugs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The distinct cleaned drug names with their class codes."""
+    return store_drugs(Corpus(spark, folder).raw_drugs, output)
+
+
+@job
+def curate_publications(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The first cleaned publication of each title."""
+    return store_publications(Corpus(spark, folder).raw_publications, output)
+
+
+@job
+def curate_trials(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The first cleaned trial of each title."""
+    return store_trials(Corpus(spark, folder).raw_trials, output)
+
+
+@job
+def journal_dimension(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The sorted journals of the curated documents. A journal seen only on dropped rows is not among them."""
+    return publish(rules.distinct_journals(Corpus(spark, folder).documents).rows, "journals", output)
+
+
+@job
+def documents_with_journal_id(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publications and trials as one relational table that refers to journals by id."""
+    store = Store(spark, output)
+    store_relational(Corpus(spark, folder).documents, store)
+    return store.read("documents")

@@ -1,0 +1,6 @@
+-- uses: cleaned_drug_lists
+SELECT name, atccode, row_no, row_number() OVER (ORDER BY row_no) - 1 AS position
+FROM (
+    FROM cleaned_drug_lists WHERE edition = 'current' AND name NOTNULL
+    QUALIFY row_no = min(row_no) OVER (PARTITION BY name)
+)

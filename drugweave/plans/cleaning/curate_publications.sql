@@ -1,0 +1,3 @@
+-- uses: cleaned_records
+SELECT row_no, base_id, title, date, journal FROM cleaned_records WHERE source = 'publication'
+QUALIFY row_no = min(row_no) OVER (PARTITION BY title)

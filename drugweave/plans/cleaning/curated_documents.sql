@@ -1,0 +1,2 @@
+-- uses: curate_publications, curate_trials
+SELECT 'publication' AS source, * FROM curate_publications UNION ALL SELECT 'clinical_trial', * FROM curate_trials

@@ -1,0 +1,13 @@
+-- The day that each of the four readings gives for each raw date, if any.
+SELECT source, row_no,
+    CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') THEN try_strptime(text, '%Y-%m-%d')::DATE END AS iso,
+    CASE WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(text, '%m/%d/%Y')::DATE END AS month_first,
+    CASE WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(text, '%d/%m/%Y')::DATE END AS day_first,
+    CASE WHEN regexp_full_match(text, '\d\d? [A-Za-z]+ \d{4}') THEN try_strptime(text, '%d %B %Y')::DATE END AS named
+FROM (
+    SELECT source, row_no, CASE WHEN NOT contains(date, '0000') THEN trim(date, ' ') END AS text
+    FROM (
+        SELECT 'publication' AS source, row_no, date FROM raw_publications
+        UNION ALL SELECT 'clinical_trial', row_no, date FROM raw_trials
+    )
+)

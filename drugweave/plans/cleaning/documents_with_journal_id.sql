@@ -1,0 +1,3 @@
+-- uses: curated_documents, journal_dimension
+SELECT source, row_no, base_id, title, date, position AS journal_id
+FROM curated_documents LEFT JOIN journal_dimension ON name = journal

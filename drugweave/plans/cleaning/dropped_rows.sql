@@ -1,0 +1,13 @@
+-- uses: clean_text_fields, cleaned_drug_lists
+SELECT source, row_no,
+    CASE WHEN label ISNULL AND source = 'drug' THEN 'no_name'
+        WHEN label ISNULL AND source = 'clinical_trial' THEN 'no_title' ELSE 'duplicate' END AS reason,
+    CASE WHEN reason = 'duplicate' THEN first_row_no END AS kept_row_no
+FROM (
+    SELECT *, min(row_no) OVER (PARTITION BY source, label) AS first_row_no
+    FROM (
+        SELECT source, row_no, title AS label FROM clean_text_fields
+        UNION ALL SELECT 'drug', row_no, name FROM cleaned_drug_lists WHERE edition = 'current'
+    )
+)
+WHERE row_no > first_row_no OR reason <> 'duplicate'

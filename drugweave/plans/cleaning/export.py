@@ -1,0 +1,152 @@
+"""The cleaning stage: from raw drugs, publications and trials to the four JSON tables that a graph is built from."""
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.functions.dates import from_iso, to_iso
+from drugweave.operators.dedup import keep_first
+from drugweave.operators.joins import union_all
+from drugweave.operators.numbering import number_rows
+from drugweave.plans.cleaning import rules
+from drugweave.plans.cleaning.ingest import QUARANTINE
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+from drugweave.session import in_parallel
+from drugweave.sources.deliveries import file_records, parse_files, read_files, refused_files
+from drugweave.sources.exports import read_export
+from drugweave.sources.store import JSON, Store
+
+log = logging.getLogger(__name__)
+
+_DOCUMENT_SCHEMA = "position bigint, base_id string, title string, date string, journal string"
+
+# The written tables. `position` counts from 0, so the order of records survives any number of output files.
+CLEANED_SCHEMAS = {
+    "drugs": "position bigint, name string, atccode string",
+    "journals": "position bigint, name string",
+    "publications": _DOCUMENT_SCHEMA,
+    "clinical_trials": _DOCUMENT_SCHEMA,
+}
+
+
+@dataclass(frozen=True)
+class RawInput:
+    """What the stage reads. `publication_rows`, if there are any, count as coming after all `publication_files`."""
+
+    drugs: DataFrame
+    trials: DataFrame
+    publication_files: DataFrame
+    publication_rows: DataFrame | None = None
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, publications: Sequence[str], trials: str, drugs: str) -> "RawInput":
+        """An ordered list of CSV and JSON publication files, a trial CSV and a drug CSV. Any may be a folder."""
+        return cls(*in_parallel(
+            spark,
+            lambda: read_export(spark, drugs, model.DRUG_FIELDS),
+            lambda: read_export(spark, trials, model.TRIAL_FIELDS),
+            lambda: read_files(spark, publications),
+        ))
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str) -> "RawInput":
+        corpus = Corpus(spark, folder)
+        return cls(corpus.raw_drugs, corpus.raw_trials, parse_files(corpus.publication_files), corpus.raw_publications)
+
+
+def clean(raw: RawInput, store: Store, **facts: Any) -> None:
+    """Replace the four cleaned tables and the list of refused files in `store`.
+
+    The fact `report` tells for each table how many rows were read and kept, and how many were duplicates or had an
+    unreadable date.
+    """
+
+    def publications() -> tuple[DataFrame, dict, DataFrame]:
+        parsed = materialize(raw.publication_files)
+        records = _publication_records(parsed, raw.publication_rows)
+        return *_curate(records, "title", ["from_rows", *rules.FILE_ORDER], keep_null=True), refused_files(parsed)
+
+    (articles, article_report, refused), (trials, trial_report), (drugs, drug_report) = in_parallel(
+        store.spark,
+        publications,
+        lambda: _curate(rules.clean_trials(raw.trials), "title", ["row_no"]),
+        lambda: _curate(rules.clean_drugs(raw.drugs).withColumn("unreadable_date", F.lit(False)), "name", ["row_no"]),
+    )
+    journals = rules.distinct_journals(articles.select("journal").union(trials.select("journal"))).rows
+    report = {"publications": article_report, "clinical_trials": trial_report, "drugs": drug_report}
+    document_columns = ["position", "base_id", "title", to_iso(F.col("date")).alias("date"), "journal"]
+    store.commit(
+        replace={
+            "publications": articles.select(document_columns),
+            "clinical_trials": trials.select(document_columns),
+            "drugs": drugs.select("position", "name", "atccode"),
+            "journals": journals.select("position", "name"),
+            QUARANTINE: refused,
+        },
+        facts={"report": report, **facts},
+        file_format=JSON,
+    )
+    log.info("Cleaned into %s: %s", store.root, report)
+
+
+def _publication_records(parsed_files: DataFrame, rows: DataFrame | None) -> DataFrame:
+    records = rules.clean_file_records(file_records(parsed_files)).withColumn("from_rows", F.lit(False))
+    if rows is not None:
+        order = {"from_rows": F.lit(True), "file_no": F.lit(0), "record_no": F.col("row_no")}
+        records = records.union(rules.clean_publications(rows).withColumns(order).select(records.columns))
+    return records
+
+
+def _curate(cleaned: DataFrame, key: str, order: list[str], keep_null: bool = False) -> tuple[DataFrame, dict]:
+    """Keep and number the first row of each key. The counts ride on the survivors, so the input is read only once."""
+    survivors = keep_first(cleaned, [key], order, n_rows=F.count("*"), n_unreadable=F.count_if("unreadable_date"))
+    kept = F.lit(keep_null) | F.col(key).isNotNull()
+    numbered = number_rows(survivors, order if keep_null else [~kept, *order]).rows
+    report = numbered.agg(
+        F.sum("n_rows").alias("read"),
+        F.count_if(kept).alias("kept"),
+        F.sum(F.when(kept, F.col("n_rows") - 1)).alias("duplicates"),
+        F.sum("n_unreadable").alias("unreadable_dates"),
+    )
+    return numbered.where(kept), report.fillna(0).first().asDict()
+
+
+def read_cleaned(store: Store) -> dict[str, DataFrame]:
+    """The four cleaned tables by name, with dates as dates again. Fails if a table or one of its fields is absent."""
+    tables = {name: store.read(name, schema) for name, schema in CLEANED_SCHEMAS.items()}
+    return {
+        name: table.withColumn("date", from_iso(table.date)) if "date" in table.columns else table
+        for name, table in tables.items()
+    }
+
+
+def cleaned_records(store: Store) -> DataFrame:
+    """The records of all four cleaned tables as one table."""
+    return union_all(table.select(F.lit(name).alias("table_name"), "*") for name, table in read_cleaned(store).items())
+
+
+def clean_files(spark: SparkSession, publications: Sequence[str], trials: str, drugs: str, output: str) -> Store:
+    """Run the stage from raw files into the folder `output`."""
+    store = Store(spark, output)
+    clean(RawInput.from_files(spark, publications, trials, drugs), store)
+    return store
+
+
+def clean_tables(spark: SparkSession, folder: str, output: str | None = None) -> Store:
+    """Run the stage from landed tables into the folder `output`."""
+    store = Store(spark, output)
+    clean(RawInput.from_tables(spark, folder), store)
+    return store
+
+
+@job
+def clean_and_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the cleaning stage and return its four tables as read back."""
+    return cleaned_records(clean_tables(spark, folder, output))

@@ -1,0 +1,35 @@
+"""Row-by-row views of what cleaning does to texts and dates."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.dates import date_reading, parse_date, to_iso
+from drugweave.model import DOCUMENT_KEY
+from drugweave.plans.cleaning.rules import both_sources
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+
+@job
+def clean_text_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned id, title and journal of every raw publication and trial."""
+    return Corpus(spark, folder).records.select(*DOCUMENT_KEY, "base_id", "title", "journal")
+
+
+@job
+def parse_document_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The date of every raw publication and trial, with the reading that gave it and its ISO form."""
+    corpus = Corpus(spark, folder)
+    raw, date = F.col("raw_date"), F.col("date")
+    dates = materialize(
+        both_sources(corpus.raw_publications, corpus.raw_trials)
+        .select(*DOCUMENT_KEY, date.alias("raw_date"), parse_date(date).alias("date"))
+        .select(*DOCUMENT_KEY, date_reading(raw, date).alias("reading"), date)
+    )
+    log.info("%d dates are missing or unreadable", dates.where(date.isNull()).count())
+    return dates.withColumn("iso_date", to_iso(date))

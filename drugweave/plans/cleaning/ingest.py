@@ -1,0 +1,77 @@
+"""Publications that are delivered as whole CSV and JSON files."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.operators.dedup import keep_first
+from drugweave.plans.cleaning.rules import DOCUMENT_FIELDS, FILE_ORDER, clean_file_records
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+from drugweave.sources.deliveries import CSV, JSON, file_records, parse_files, read_files, refused_files
+from drugweave.sources.store import Store, publish
+
+log = logging.getLogger(__name__)
+
+QUARANTINE = "refused_files"
+
+
+def file_publications(parsed: DataFrame) -> DataFrame:
+    """The cleaned records of parsed files, copies included."""
+    return clean_file_records(file_records(parsed)).select(*FILE_ORDER, *DOCUMENT_FIELDS)
+
+
+def first_in_files(publications: DataFrame) -> DataFrame:
+    """The record of each title that comes first by file, then by its place in the file."""
+    return keep_first(publications, ["title"], FILE_ORDER)
+
+
+def ingest(parsed: DataFrame, output: str | None = None) -> DataFrame:
+    """Store the distinct cleaned publications of parsed files, and the refused files beside them."""
+    parsed = materialize(parsed)
+    store = Store(parsed.sparkSession, output)
+    store.commit(replace={"publications": first_in_files(file_publications(parsed)), QUARANTINE: refused_files(parsed)})
+    return store.read("publications")
+
+
+def ingest_paths(spark: SparkSession, paths: Sequence[str], output: str | None = None) -> DataFrame:
+    """`ingest` for an ordered list of files, folders or globs of mixed formats."""
+    return ingest(read_files(spark, paths), output)
+
+
+def records_with_report(parsed: DataFrame) -> DataFrame:
+    """The records of parsed files, after logging how many files of a known format stay unreadable."""
+    parsed = materialize(parsed)
+    log.info("%d files are unreadable", refused_files(parsed.where(F.col("format").isNotNull())).count())
+    return file_records(parsed)
+
+
+@job
+def check_publication_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The format, status and record count of each delivered file. Refused files go to a quarantine, text and all."""
+    files = Corpus(spark, folder).publication_files
+    n_records = F.array_size("records").cast("bigint").alias("n_records")
+    verdicts = materialize(parse_files(files).select("file_no", "file_name", "format", "status", n_records))
+    publish(refused_files(verdicts).join(files.select("file_no", "content"), "file_no"), QUARANTINE, output)
+    return verdicts.drop("file_name")
+
+
+@job
+def read_publication_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records of the readable CSV files, each with its place in its file."""
+    return file_records(parse_files(Corpus(spark, folder).publication_files, formats=[CSV]))
+
+
+@job
+def read_publication_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records of the JSON files that are readable once their trailing commas are repaired."""
+    return records_with_report(parse_files(Corpus(spark, folder).publication_files, formats=[JSON]))
+
+
+@job
+def ingest_publication_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One cleaned publication table from all delivered files, without repeated titles."""
+    return ingest(parse_files(Corpus(spark, folder).publication_files), output)

@@ -1,0 +1,14 @@
+-- uses: cleaned_records, date_readings
+SELECT source_file, count(*) AS n_rows, count(*) - count(base_id) AS n_no_id, count(*) - count(title) AS n_no_title,
+    count(*) - count(journal) AS n_no_journal, count(*) - count(date) AS n_no_date,
+    count(*) FILTER (month_first <> day_first) AS n_ambiguous_dates,
+    count(*) FILTER (row_no = first_row_no) AS n_kept,
+    count(*) FILTER (row_no > first_in_file) AS n_repeats_in_file,
+    count(*) FILTER (row_no = first_in_file AND row_no > first_row_no) AS n_repeats_elsewhere
+FROM (
+    SELECT c.*, month_first, day_first, source_file, min(c.row_no) OVER (PARTITION BY c.title) AS first_row_no,
+        min(c.row_no) OVER (PARTITION BY c.title, source_file) AS first_in_file
+    FROM cleaned_records c JOIN date_readings USING (source, row_no) JOIN raw_publications r ON r.row_no = c.row_no
+    WHERE c.source = 'publication'
+)
+GROUP BY source_file

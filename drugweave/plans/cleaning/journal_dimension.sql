@@ -1,0 +1,3 @@
+-- uses: curated_documents
+SELECT journal AS name, row_number() OVER (ORDER BY journal) - 1 AS position
+FROM (SELECT DISTINCT journal FROM curated_documents WHERE journal NOTNULL)

@@ -1,0 +1,11 @@
+-- uses: curated_documents
+WITH journals AS (
+    SELECT journal, count(*) AS n_documents, regexp_extract_all(replace(journal, '&', ' and '), '[\pL\pN]+') AS words
+    FROM curated_documents WHERE journal NOTNULL GROUP BY journal
+), spellings AS (
+    SELECT *, if(words[1] = 'the', words[2:], words) AS spelling FROM journals
+)
+SELECT journal, n_documents, first_value(journal) OVER (variants ORDER BY n_documents DESC, journal) AS preferred,
+    count(*) OVER variants AS n_variants
+FROM spellings
+WINDOW variants AS (PARTITION BY spelling, if(len(spelling) = 0, journal, ''))

@@ -1,0 +1,5 @@
+-- What CSV exports write in place of a value that they lack.
+SELECT unnest([
+    '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', '<NA>',
+    '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+]) AS marker

@@ -1,0 +1,7 @@
+-- uses: date_readings
+SELECT source, row_no,
+    CASE WHEN iso NOTNULL THEN 'iso' WHEN month_first NOTNULL THEN 'month_first' WHEN day_first NOTNULL THEN 'day_first'
+        WHEN named NOTNULL THEN 'named_month' ELSE 'none' END AS reading,
+    coalesce(iso, month_first, day_first, named) AS date,
+    date::VARCHAR || 'T00:00:00.000Z' AS iso_date
+FROM date_readings

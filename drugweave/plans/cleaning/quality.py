@@ -1,0 +1,140 @@
+"""What cleaning drops or leaves doubtful, so that nothing disappears unseen."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.functions.dates import is_ambiguous_date
+from drugweave.functions.text import clean_field, words
+from drugweave.operators.joins import lookup, union_all
+from drugweave.plans.cleaning import rules
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+from drugweave.sources.store import publish
+
+
+def find_dropped(raw_drugs: DataFrame, raw_publications: DataFrame, raw_trials: DataFrame) -> DataFrame:
+    """The raw rows that curation drops, with their raw fields, a `reason` and the row kept in their place."""
+
+    def keyed(raw: DataFrame, source: str, key: Column) -> DataFrame:
+        return raw.select(F.lit(source).alias("source"), key.alias("key"), "*")
+
+    rows = materialize(union_all([
+        keyed(raw_drugs, model.DRUG, rules.drug_name(raw_drugs.drug)),
+        keyed(raw_publications, model.PUBLICATION, clean_field(raw_publications.title)),
+        keyed(raw_trials, model.TRIAL, clean_field(raw_trials.scientific_title)),
+    ]))
+    source, keyless = F.col("source"), F.col("key").isNull()
+    reason = (
+        F.when(keyless & (source == model.DRUG), "no_name")
+        .when(keyless & (source == model.TRIAL), "no_title")
+        .otherwise("duplicate")
+    )
+    losing_keys = (
+        rows.groupBy("source", "key")
+        .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no"))
+        .where(keyless | (F.col("n_rows") > 1))
+        .withColumns({"reason": reason, "kept_row_no": F.when(reason == "duplicate", F.col("first_row_no"))})
+        .drop("n_rows", "first_row_no")
+    )
+    return lookup(rows, losing_keys, ["source", "key"]).where(~F.equal_null("row_no", "kept_row_no")).drop("key")
+
+
+def report_exports(raw_publications: DataFrame) -> DataFrame:
+    """Count gaps, doubtful dates and repeated titles for each `source_file`.
+
+    Rows are first reduced to one per file and title. The first row of such a pair is either kept or repeats another
+    file, and all its other rows repeat it within the file.
+    """
+    gaps = {"n_no_id": "base_id", "n_no_title": "title", "n_no_journal": "journal", "n_no_date": "date"}
+    counts = {
+        "n_rows": F.count("*"),
+        **{name: F.count_if(F.col(field).isNull()) for name, field in gaps.items()},
+        "n_ambiguous_dates": F.count_if(is_ambiguous_date(F.col("raw_date"), F.col("date"))),
+    }
+    file_titles = materialize(
+        rules.clean_publications(raw_publications.withColumn("raw_date", F.col("date")))
+        .groupBy("source_file", "title")
+        .agg(F.min("row_no").alias("row_no"), *(count.alias(name) for name, count in counts.items()))
+    )
+    kept = (
+        file_titles.groupBy("title")
+        .agg(F.min_by("source_file", "row_no").alias("source_file"))
+        .groupBy("source_file")
+        .agg(F.count("*").alias("n_kept"))
+    )
+    return (
+        file_titles.groupBy("source_file")
+        .agg(F.count("*").alias("n_titles"), *(F.sum(name).alias(name) for name in counts))
+        .join(kept, "source_file", "left")
+        .fillna(0, "n_kept")
+        .withColumn("n_repeats_in_file", F.col("n_rows") - F.col("n_titles"))
+        .withColumn("n_repeats_elsewhere", F.col("n_titles") - F.col("n_kept"))
+        .drop("n_titles")
+    )
+
+
+def consolidate(records: DataFrame) -> DataFrame:
+    """For each repeated title, the first non-null value of each field and the number of different values."""
+    key = ["source", "title"]
+    records = materialize(records.select("source", "row_no", *rules.DOCUMENT_FIELDS)).dropna(subset="title")
+    # Distinct counts multiply their input, so the many titles without a copy are left out first.
+    repeated = records.groupBy(key).count().where(F.col("count") > 1)
+    fields = {"base_id": "n_ids", "date": "n_dates", "journal": "n_journals"}
+    return (
+        lookup(records, repeated, key, "left_semi")
+        .groupBy(key)
+        .agg(
+            F.min("row_no").alias("first_row_no"),
+            F.count("*").alias("n_rows"),
+            *(F.min_by(field, F.when(F.col(field).isNotNull(), F.col("row_no"))).alias(field) for field in fields),
+            *(F.count_distinct(field).alias(name) for field, name in fields.items()),
+        )
+    )
+
+
+def group_spellings(documents: DataFrame) -> DataFrame:
+    """Map each journal to the most used name with the same words, ignoring a leading `the` and reading `&` as `and`."""
+    journal = F.col("journal")
+    all_words = F.array_join(words(F.replace(journal, F.lit("&"), F.lit(" and "))), " ")
+    spelling = F.regexp_replace(all_words, r"\Athe( |\z)", "")
+    journals = materialize(
+        documents.where(journal.isNotNull())
+        .groupBy(journal)
+        .agg(F.count("*").alias("n_documents"))
+        .withColumn("spelling", spelling)
+        .withColumn("wordless_name", F.when(F.col("spelling") == "", journal))
+    )
+    key = ["spelling", "wordless_name"]
+    groups = journals.groupBy(key).agg(
+        F.min_by(journal, F.struct(-F.col("n_documents"), journal)).alias("preferred"),
+        F.count("*").alias("n_variants"),
+    )
+    return lookup(journals, groups, key).drop(*key)
+
+
+@job
+def dropped_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every raw row that curation drops, and why. The stored quarantine has the raw fields too."""
+    corpus = Corpus(spark, folder)
+    dropped = find_dropped(corpus.raw_drugs, corpus.raw_publications, corpus.raw_trials)
+    return publish(dropped, "dropped_rows", output).select("source", "row_no", "reason", "kept_row_no")
+
+
+@job
+def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each publication export, how many records lack fields, have doubtful dates or repeat earlier titles."""
+    return report_exports(Corpus(spark, folder).raw_publications)
+
+
+@job
+def consolidate_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated titles, with their gaps filled from the copies and the copies' disagreements counted."""
+    return consolidate(Corpus(spark, folder).records)
+
+
+@job
+def journal_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The preferred name for each spelling of a journal, since spellings split a journal's counts."""
+    return group_spellings(Corpus(spark, folder).documents)

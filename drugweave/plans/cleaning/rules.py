@@ -1,0 +1,81 @@
+"""How each kind of raw record is cleaned, and which of several copies survives."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.functions.dates import parse_date
+from drugweave.functions.text import clean_field, clean_text, strip, unless_missing
+from drugweave.operators.dedup import keep_first
+from drugweave.operators.numbering import Numbered, number_rows
+
+DOCUMENT_FIELDS = ("base_id", "title", "date", "journal")
+FILE_ORDER = ("file_no", "record_no")
+
+
+def drug_name(drug: Column) -> Column:
+    """Unlike a title, a name is stripped again after cleaning: a blank left at its end would stop it from matching."""
+    return strip(clean_field(drug))
+
+
+def clean_drugs(raw: DataFrame) -> DataFrame:
+    """Clean the name. The class code keeps its case and padding."""
+    return raw.select(drug_name(raw.drug).alias("name"), unless_missing(raw.atccode).alias("atccode"), "row_no")
+
+
+def clean_publications(raw: DataFrame) -> DataFrame:
+    """Turn the raw CSV fields into `DOCUMENT_FIELDS` and `unreadable_date`; other columns stay."""
+    return _cleaned(raw, clean_field(raw.id), clean_field(raw.title), clean_field(raw.journal))
+
+
+def clean_trials(raw: DataFrame) -> DataFrame:
+    """Like `clean_publications`, but a register id keeps its case and padding."""
+    return _cleaned(raw, unless_missing(raw.id), clean_field(raw.scientific_title), clean_field(raw.journal))
+
+
+def clean_file_records(records: DataFrame) -> DataFrame:
+    """Like `clean_publications`, for records whose reader has dealt with missing values: in JSON, `NA` is text."""
+    return _cleaned(records, clean_text(records.id), clean_text(records.title), clean_text(records.journal))
+
+
+def _cleaned(raw: DataFrame, base_id: Column, title: Column, journal: Column) -> DataFrame:
+    fields = {"base_id": base_id, "title": title, "date": parse_date(raw.date), "journal": journal}
+    return (
+        raw.withColumns({**fields, "unreadable_date": unless_missing(raw.date).isNotNull()})
+        .withColumn("unreadable_date", F.col("unreadable_date") & F.col("date").isNull())
+        .drop("id", "scientific_title")
+    )
+
+
+def both_sources(publications: DataFrame, trials: DataFrame) -> DataFrame:
+    """The rows of both tables, with their common columns and a `source` to tell them apart."""
+    common = [name for name in publications.columns if name in trials.columns]
+    return publications.select(F.lit(model.PUBLICATION).alias("source"), *common).union(
+        trials.select(F.lit(model.TRIAL).alias("source"), *common)
+    )
+
+
+def distinct_drugs(cleaned: DataFrame, **totals: Column) -> DataFrame:
+    """The first row of each name. Rows without a name are dropped."""
+    return keep_first(cleaned.where(F.col("name").isNotNull()), ["name"], ["row_no"], **totals)
+
+
+def distinct_publications(cleaned: DataFrame, **totals: Column) -> DataFrame:
+    """The first row of each title. Null counts as one title, so one untitled publication survives."""
+    return keep_first(cleaned, ["title"], ["row_no"], **totals)
+
+
+def distinct_trials(cleaned: DataFrame, **totals: Column) -> DataFrame:
+    """The first row of each title. Untitled trials are dropped."""
+    return keep_first(cleaned.where(F.col("title").isNotNull()), ["title"], ["row_no"], **totals)
+
+
+def distinct_documents(records: DataFrame) -> DataFrame:
+    """`distinct_publications` and `distinct_trials` in one shuffle, for the rows of `both_sources`."""
+    eligible = (F.col("source") == model.PUBLICATION) | F.col("title").isNotNull()
+    return keep_first(records.where(eligible), ["source", "title"], ["row_no"])
+
+
+def distinct_journals(documents: DataFrame) -> Numbered:
+    """The journals that the documents name, as `name` and `position` in code point order."""
+    return number_rows(documents.select(F.col("journal").alias("name")).dropna().distinct(), ["name"])

@@ -1,0 +1,74 @@
+"""The raw tables of one folder and what most jobs derive from them."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.model import DOCUMENT_KEY
+from drugweave.operators.substring import TermMatcher
+from drugweave.plans.cleaning import rules
+from drugweave.sources.tables import read_table, read_text_table
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Each property is a lazy plan over only the tables that it needs; no rows are cached."""
+
+    spark: SparkSession
+    folder: str
+
+    @cached_property
+    def raw_drugs(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "raw_drugs")
+
+    @cached_property
+    def raw_publications(self) -> DataFrame:
+        return read_text_table(self.spark, self.folder, "raw_publications")
+
+    @cached_property
+    def raw_trials(self) -> DataFrame:
+        return read_text_table(self.spark, self.folder, "raw_trials")
+
+    @cached_property
+    def publication_files(self) -> DataFrame:
+        return read_text_table(self.spark, self.folder, "publication_files")
+
+    @cached_property
+    def drugs(self) -> DataFrame:
+        """The curated drugs: `name, atccode, row_no`."""
+        return rules.distinct_drugs(rules.clean_drugs(self.raw_drugs))
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Every cleaned publication and trial, copies included: `source, row_no, base_id, title, date, journal`."""
+        return rules.both_sources(rules.clean_publications(self.raw_publications), rules.clean_trials(self.raw_trials))
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The curated documents: of `records`, the first of each title in each source."""
+        return rules.distinct_documents(self.records)
+
+    @cached_property
+    def matcher(self) -> TermMatcher:
+        return drug_matcher(self.raw_drugs)
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        """`documents` with `drugs`, the sorted names that each title mentions."""
+        return self.matcher.tag(self.documents, "title", DOCUMENT_KEY, "drugs")
+
+    @cached_property
+    def mentions(self) -> DataFrame:
+        """One row per drug and document that mentions it: `drug, source, row_no, date, journal`."""
+        return mentions_of(self.tagged)
+
+
+def drug_matcher(raw_drugs: DataFrame) -> TermMatcher:
+    """A matcher for the cleaned names of a raw drug list."""
+    return TermMatcher(rules.clean_drugs(raw_drugs).select("name"))
+
+
+def mentions_of(tagged: DataFrame) -> DataFrame:
+    return tagged.select(F.explode("drugs").alias("drug"), *DOCUMENT_KEY, "date", "journal")

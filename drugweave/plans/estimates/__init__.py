@@ -1,0 +1 @@
+"""Estimates from mergeable sketches, for when exact distinct counts and quantiles cost too much."""

@@ -1,0 +1,109 @@
+"""Each task reduces its rows to one sketch of bounded size per group, and only the sketches are shuffled."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.dates import utc_date
+from drugweave.operators.numbering import with_rank
+from drugweave.plans.cleaning import rules
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+from drugweave.sources.store import publish
+
+# HyperLogLog with 2^13 registers: at most 8 kB, close to exact up to some hundred values, about 1% off beyond.
+HLL_BITS = 13
+
+# A pair is reported from this share of all mentions on. With this many counters, a frequent-items sketch is off by
+# under 0.003% of the total, so no pair above 0.02% is missed and none below 0.01% is reported.
+FREQUENT_SHARE = 0.00015
+FREQUENT_COUNTERS = 60_000
+FREQUENT_SHARDS = 16
+
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 2000
+
+
+def estimate_ranking(mentions: DataFrame) -> DataFrame:
+    """Each journal's exact number of mentions, estimated number of different drugs, and rank by that estimate."""
+    journals = mentions.dropna(subset="journal").groupBy("journal").agg(
+        F.count("*").alias("n_mentions"), F.hll_sketch_estimate(F.hll_sketch_agg("drug", HLL_BITS)).alias("est_drugs")
+    )
+    return with_rank(journals, "est_drugs")
+
+
+def monthly_summaries(mentions: DataFrame) -> DataFrame:
+    """Per drug and month, the number of documents and a sketch of their journals."""
+    return (
+        mentions.dropna(subset=["journal", "date"])
+        .groupBy("drug", F.trunc("date", "month").alias("month"))
+        .agg(F.count("*").alias("n_documents"), F.hll_sketch_agg("journal", HLL_BITS).alias("journals"))
+    )
+
+
+def reach_by_period(summaries: DataFrame) -> DataFrame:
+    """Merge `monthly_summaries` into each drug's documents and estimated journals per year and for `all` time."""
+    period = F.explode(F.array(F.lpad(F.year("month").cast("string"), 4, "0"), F.lit("all")))
+    return summaries.withColumn("period", period).groupBy("drug", "period").agg(
+        F.sum("n_documents").alias("n_documents"),
+        F.hll_sketch_estimate(F.hll_union_agg("journals")).alias("est_journals"),
+    )
+
+
+def frequent_pairs(mentions: DataFrame) -> DataFrame:
+    """The most frequent pairs of drug and journal, with estimated counts and the exact total.
+
+    The pairs are hashed into shards with a sketch each, so that merging the sketches is parallel too.
+    """
+    most_reportable = int(1 / FREQUENT_SHARE) * 2
+    top = F.call_function("approx_top_k", F.col("pair"), F.lit(most_reportable), F.lit(FREQUENT_COUNTERS))
+    shards = materialize(
+        mentions.dropna(subset="journal")
+        .select(F.to_json(F.array("drug", "journal")).alias("pair"))
+        .groupBy(F.pmod(F.xxhash64("pair"), F.lit(FREQUENT_SHARDS)))
+        .agg(top.alias("top"), F.count("*").alias("n_mentions"))
+    )
+    pair = F.from_json("item", "array<string>")
+    return (
+        shards.select(F.inline("top"), shards.agg(F.sum("n_mentions")).scalar().alias("n_total"))
+        .where(F.col("count") >= FREQUENT_SHARE * F.col("n_total"))
+        .select(pair[0], pair[1], "count", "n_total")
+        .toDF("drug", "journal", "est_documents", "n_total")
+    )
+
+
+def delay_quantiles(publications: DataFrame) -> DataFrame:
+    """Per journal, estimated quantiles of the days from a publication's date to the UTC day it was fetched."""
+    estimates = F.percentile_approx("delay", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        publications.select("journal", F.datediff(utc_date(F.col("fetched_at")), "date").alias("delay"))
+        .dropna()
+        .groupBy("journal")
+        .agg(F.count("*").alias("n_publications"), *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)))
+    )
+
+
+@job
+def approx_journal_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals ranked by an estimate of their different drugs, in small memory per journal."""
+    return estimate_ranking(Corpus(spark, folder).mentions)
+
+
+@job
+def approx_drug_reach_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """About how many journals each drug reaches per year and overall, answered from stored monthly summaries."""
+    return reach_by_period(publish(monthly_summaries(Corpus(spark, folder).mentions), "monthly_reach", output))
+
+
+@job
+def approx_frequent_drug_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent pairs of drug and journal, found without keeping a count for every pair."""
+    return frequent_pairs(Corpus(spark, folder).mentions)
+
+
+@job
+def approx_fetch_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """About how late each journal's publications are fetched, to decide how long reports must stay open."""
+    return delay_quantiles(rules.distinct_publications(rules.clean_publications(Corpus(spark, folder).raw_publications)))

@@ -1,0 +1 @@
+"""Building, storing, checking, exporting and querying the mention graph."""

@@ -1,0 +1,11 @@
+-- uses: load_saved_links
+SELECT request_id, drug_name, count(d.id) > 0 AS found,
+    count(DISTINCT node_b_id) FILTER (mention_type = 'publication') AS n_publications,
+    count(DISTINCT node_b_id) FILTER (mention_type = 'clinical_trial') AS n_trials,
+    count(DISTINCT node_b_id) FILTER (mention_type = 'journal') AS n_journals,
+    max(l.date) AS latest_date
+FROM (SELECT request_id, unnest(drug_names) AS drug_name FROM mention_requests)
+LEFT JOIN saved_nodes d ON d.type = 4 AND d.name = drug_name
+LEFT JOIN load_saved_links l ON node_a_id = d.id
+WHERE drug_name NOTNULL
+GROUP BY request_id, drug_name

@@ -1,0 +1,95 @@
+"""The build stage: from the four cleaned tables to stored nodes and links."""
+
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.functions.text import strip
+from drugweave.operators.joins import union_all
+from drugweave.operators.numbering import Numbered
+from drugweave.plans.cleaning.export import clean_tables, read_cleaned
+from drugweave.plans.graph import derive
+from drugweave.plans.graph.graph import ENDS, NODE_COLUMNS
+from drugweave.plans.graph.nested import ID_STATE
+from drugweave.plans.graph.storage import FIRST_UNLINKED_ID, LINKS, NODES, stored_graph
+from drugweave.scratch import materialize
+from drugweave.sources.store import Store, publish
+
+# The cleaned tables in the order in which their records get node ids.
+NODE_TYPES = {
+    "drugs": model.DRUG_NODE,
+    "journals": model.JOURNAL_NODE,
+    "publications": model.PUBLICATION_NODE,
+    "clinical_trials": model.TRIAL_NODE,
+}
+
+
+def number_nodes(tables: Mapping[str, DataFrame]) -> Numbered:
+    """A typed node for every cleaned record, with ids from 0 without gaps. Documents keep their `journal`.
+
+    The tables are already numbered, so an id is a position plus the size of the tables before, and nothing is sorted.
+    Fails if positions have gaps or if a drug or journal has no name.
+    """
+    node_type, name = F.col("type"), F.col("name")
+    typed = (tables[table].withColumn("type", F.lit(code)) for table, code in NODE_TYPES.items())
+    records = materialize(union_all(typed))
+    complete = F.col("position").isNotNull() & (name.isNotNull() | node_type.isin(*model.DOCUMENT_NODES))
+    intact = F.every(complete) & (F.min("position") == 0) & (F.max("position") == F.count("*") - 1)
+    summary = {code: (size, ok) for code, size, ok in records.groupBy(node_type).agg(F.count("*"), intact).collect()}
+
+    first_id, end = F.lit(None), 0
+    for table, code in NODE_TYPES.items():
+        size, ok = summary.get(code, (0, True))
+        if not ok:
+            raise ValueError(f"The cleaned table '{table}' lacks records or required fields")
+        first_id = F.when(node_type == code, end).otherwise(first_id)
+        end += size
+    drug_name = F.when(node_type == model.DRUG_NODE, strip(F.lower(name))).otherwise(name)
+    nodes = records.withColumns({"id": first_id + F.col("position"), "name": drug_name})
+    return Numbered(nodes.select(*NODE_COLUMNS, "journal"), end)
+
+
+def link_nodes(nodes: DataFrame) -> DataFrame:
+    """All links between the nodes of `number_nodes`, numbered from 0."""
+    documents = nodes.where(nodes.type.isin(*model.DOCUMENT_NODES))
+    published = derive.published_links(nodes.where(nodes.type == model.JOURNAL_NODE), documents)
+    mentions = materialize(derive.document_links(nodes.where(nodes.type == model.DRUG_NODE), documents))
+    return derive.in_build_order(published, mentions, derive.journal_links(mentions, published)).rows
+
+
+def build(tables: Mapping[str, DataFrame], store: Store, **facts: Any) -> None:
+    """Replace the graph in `store` with that of the cleaned tables, unless one of its links is illegal.
+
+    Nodes are written by type and links by kind and drug, so Parquet statistics let a lookup skip most files.
+    """
+    nodes, next_id = number_nodes(tables)
+    store.commit(
+        replace={NODES: nodes.select(NODE_COLUMNS), LINKS: link_nodes(nodes)},
+        facts={ID_STATE: next_id, FIRST_UNLINKED_ID: None, **facts},
+        check=lambda draft: stored_graph(draft).require_legal_links(),
+    )
+
+
+def build_from_folder(spark: SparkSession, cleaned: str, graph: str | None = None) -> Store:
+    """Run the stage from the output folder of the cleaning stage into the location `graph`."""
+    store = Store(spark, graph)
+    build(read_cleaned(Store(spark, cleaned)), store)
+    return store
+
+
+@job
+def graph_nodes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A typed node with a gapless id for every cleaned drug, journal, publication and trial, in that order."""
+    nodes, next_id = number_nodes(read_cleaned(clean_tables(spark, folder)))
+    return publish(nodes.select(NODE_COLUMNS), NODES, output, **{ID_STATE: next_id})
+
+
+@job
+def build_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Clean the landed tables, build and store their graph, and return its links as read back."""
+    links = build_from_folder(spark, clean_tables(spark, folder).root, output).read(LINKS)
+    return links.select("id", links.link_no.alias("position"), "type", "mention_type", *ENDS, "date")

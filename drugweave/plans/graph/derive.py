@@ -1,0 +1,58 @@
+"""How links follow from nodes. Building, merging and auditing a graph all go through these rules."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.functions.links import link_id, mention_type
+from drugweave.operators.joins import lookup, union_all
+from drugweave.operators.numbering import Numbered, number_rows
+from drugweave.operators.substring import TermMatcher
+from drugweave.plans.graph.graph import LINK_COLUMNS
+
+
+def published_links(journals: DataFrame, documents: DataFrame) -> DataFrame:
+    """From each journal node to the document nodes whose `journal` is its name, with the document's date."""
+    named = documents.where(F.col("journal").isNotNull())
+    joined = lookup(named, journals.select("name", "id").toDF("journal", "node_a_id"), "journal")
+    return _to_documents(joined, model.PUBLISHED_LINK)
+
+
+def document_links(drugs: DataFrame, documents: DataFrame) -> DataFrame:
+    """From each drug node to the document nodes whose title contains its name, with the document's date."""
+    documents = documents.select("id", "type", "title", "date")
+    tagged = TermMatcher(drugs.select("name")).tag(documents, "title", ["id"], "names")
+    names = tagged.select("id", "type", "date", F.explode("names").alias("name"))
+    joined = lookup(names, drugs.select("name", F.col("id").alias("node_a_id")), "name")
+    return _to_documents(joined, model.MENTION_LINK)
+
+
+def journal_links(to_documents: DataFrame, published: DataFrame) -> DataFrame:
+    """From each drug to the journals of its documents, with the date and id of the lowest-numbered such document."""
+    journals = published.select("node_b_id", F.col("node_a_id").alias("journal_id"))
+    return (
+        lookup(to_documents, journals, "node_b_id")
+        .groupBy("node_a_id", "journal_id")
+        .agg(F.min_by("date", "node_b_id").alias("date"), F.min("node_b_id").alias("first_document_id"))
+        .withColumnRenamed("journal_id", "node_b_id")
+        .withColumns({"type": F.lit(model.MENTION_LINK), "node_b_type": F.lit(model.JOURNAL_NODE)})
+    )
+
+
+def in_build_order(published: DataFrame, to_documents: DataFrame, to_journals: DataFrame, start: int = 0) -> Numbered:
+    """Number links: published ones by document, then mentions of documents, then of journals, by drug and document."""
+    is_mention = F.col("type") == model.MENTION_LINK
+    order = [
+        F.col("type") + (F.col("node_b_type") == model.JOURNAL_NODE).cast("int"),
+        F.when(is_mention, F.col("node_a_id")),
+        F.coalesce("first_document_id", "node_b_id"),
+        "node_b_id",
+    ]
+    links, end = number_rows(union_all([published, to_documents, to_journals]), order, "link_no", start)
+    described = links.withColumns({"id": link_id(), "mention_type": mention_type(links.type, links.node_b_type)})
+    return Numbered(described.select(LINK_COLUMNS), end)
+
+
+def _to_documents(joined: DataFrame, link_type: int) -> DataFrame:
+    document = (F.col("id").alias("node_b_id"), F.col("type").alias("node_b_type"), "date")
+    return joined.select(F.lit(link_type).alias("type"), "node_a_id", *document)

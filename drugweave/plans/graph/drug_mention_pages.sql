@@ -1,0 +1,3 @@
+-- uses: drug_mention_lists
+SELECT drug_id, drug, skipped // 500 + 1 AS page, n_mentions, mentions[skipped + 1:skipped + 500] AS mentions
+FROM (SELECT *, unnest(range(0, n_mentions, 500)) AS skipped FROM drug_mention_lists)

@@ -1,0 +1,4 @@
+-- uses: load_saved_links
+SELECT link_no, a.id AS drug_id, a.name AS drug, b.id, b.type, b.name, b.title, b.base_id, l.date
+FROM load_saved_links l JOIN saved_nodes a ON a.id = node_a_id JOIN saved_nodes b ON b.id = node_b_id
+WHERE l.type = 2 AND a.name IN ('orquenol', 'thuzamel', 'Velquorin', 'nosuchdrug')

@@ -1,0 +1,22 @@
+"""Handing the stored graph to consumers as JSON."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from drugweave.catalog import job
+from drugweave.plans.graph.nested import flatten_mentions, nested_links, write_nested
+from drugweave.plans.graph.storage import open_graph
+from drugweave.sources.store import Store, publish
+
+
+@job
+def export_nested_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the graph as JSON in which each link carries both its nodes, and return the links as read back."""
+    store = Store(spark, output)
+    write_nested(open_graph(spark, folder), store)
+    return nested_links(store)
+
+
+@job
+def flatten_nested_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the graph as nested JSON, then store the mention links of those files as a plain table."""
+    return publish(flatten_mentions(export_nested_graph(spark, folder, output)), "flat_mentions", output)

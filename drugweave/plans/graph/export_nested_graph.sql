@@ -1,0 +1,12 @@
+-- uses: load_saved_links
+WITH written AS (
+    SELECT id, {
+        'id': id, 'type': type, 'name': CASE WHEN type IN (3, 4) THEN name END,
+        'atccode': CASE WHEN type = 4 THEN atccode END, 'title': CASE WHEN type IN (1, 2) THEN title END,
+        'date': CASE WHEN type IN (1, 2) THEN date::VARCHAR || 'T00:00:00.000Z' END,
+        'base_id': CASE WHEN type IN (1, 2) THEN base_id END
+    } AS node
+    FROM saved_nodes
+)
+SELECT link_no, l.id, l.type, a.node AS node_a, b.node AS node_b, l.date::VARCHAR || 'T00:00:00.000Z' AS date
+FROM load_saved_links l JOIN written a ON a.id = node_a_id JOIN written b ON b.id = node_b_id

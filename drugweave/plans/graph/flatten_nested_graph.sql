@@ -1,0 +1,5 @@
+-- uses: export_nested_graph
+SELECT l.id, mention_type, l.date, node_a_id, node_a.name AS node_a_name, node_a.atccode AS node_a_atccode,
+    node_b_id, node_b.type AS node_b_type, node_b.name AS node_b_name, node_b.title AS node_b_title,
+    left(node_b.date, 10)::DATE AS node_b_date, node_b.base_id AS node_b_base_id
+FROM load_saved_links l JOIN export_nested_graph USING (link_no) WHERE l.type = 2

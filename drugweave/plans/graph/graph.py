@@ -1,0 +1,74 @@
+"""A mention graph as a pair of DataFrames."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.functions.links import link_fault, link_id, mention_type
+from drugweave.operators.joins import lookup
+
+ENDS = ["node_a_id", "node_b_id"]
+LINK_COLUMNS = ["link_no", "id", "type", "mention_type", *ENDS, "date"]
+NODE_COLUMNS = ["id", "type", "name", "atccode", "title", "date", "base_id"]
+
+
+@dataclass(frozen=True)
+class Graph:
+    """`nodes` follow `NODE_SCHEMA`. `links` follow `LINK_SCHEMA` and are as stored, so some may be faulty."""
+
+    nodes: DataFrame
+    links: DataFrame
+
+    def nodes_of(self, *types: int) -> DataFrame:
+        return self.nodes.where(F.col("type").isin(*types))
+
+    def with_links(self, links: DataFrame) -> "Graph":
+        return replace(self, links=links)
+
+    def starting_at(self, nodes: DataFrame) -> "Graph":
+        """Only the links that start at `nodes`. A link is sound or not by its own ends, so this may come first."""
+        starts = nodes.select(F.col("id").alias("node_a_id"))
+        return self.with_links(lookup(self.links, starts, "node_a_id", "left_semi"))
+
+    def judged_links(self) -> DataFrame:
+        """Every link with the `fault` that its type or the types of its ends show, or null."""
+        return self._with_end_types(self.nodes, "left")
+
+    def legal_links(self) -> DataFrame:
+        """The links without a fault, repeats included."""
+        starts = self.nodes_of(model.JOURNAL_NODE, model.DRUG_NODE)
+        return self._with_end_types(starts, "inner").where(F.col("fault").isNull())
+
+    def sound_links(self) -> DataFrame:
+        """The first legal link between each two nodes, as `LINK_COLUMNS` and `node_b_type`.
+
+        A published link always has the date of its document, whatever was stored with it.
+        """
+        link_type = F.col("type")
+        date = F.when(link_type == model.PUBLISHED_LINK, F.col("node_b_date")).otherwise(F.col("date"))
+        return (
+            self.legal_links()
+            .groupBy(*ENDS, "type", "node_b_type")
+            .agg(F.min("link_no").alias("link_no"), F.min_by(date, "link_no").alias("date"))
+            .withColumns({"id": link_id(), "mention_type": mention_type(link_type, F.col("node_b_type"))})
+            .select(*LINK_COLUMNS, "node_b_type")
+        )
+
+    def mention_links(self, *end_types: int) -> DataFrame:
+        """The sound links from drugs, to nodes of `end_types` if any are given."""
+        mentions = self.sound_links().where(F.col("type") == model.MENTION_LINK)
+        return mentions.where(F.col("node_b_type").isin(*end_types)) if end_types else mentions
+
+    def require_legal_links(self) -> None:
+        """Raise `TypeError` if any link has an end of the wrong type, or none."""
+        faulty = self.judged_links().where(F.col("fault").isNotNull()).select(link_id(), "fault").first()
+        if faulty:
+            raise TypeError("Link {} is illegal: {}".format(*faulty))
+
+    def _with_end_types(self, starts: DataFrame, how: str) -> DataFrame:
+        starts = starts.select("id", "type").toDF("node_a_id", "node_a_type")
+        ends = self.nodes.select("id", "type", "date").toDF("node_b_id", "node_b_type", "node_b_date")
+        typed = lookup(lookup(self.links, starts, "node_a_id", how), ends, "node_b_id", how)
+        return typed.withColumn("fault", link_fault(F.col("type"), F.col("node_a_type"), F.col("node_b_type")))

@@ -1,0 +1,5 @@
+-- uses: load_saved_links
+WITH wanted AS (SELECT id FROM saved_nodes WHERE name IN ('velquorin', 'kivrastam', 'quellhaven clinical letters'))
+SELECT link_filter, link_no, id, type, node_a_id, node_b_id, date
+FROM load_saved_links JOIN (VALUES (0), (1), (2)) filters(link_filter) ON link_filter IN (0, type)
+WHERE node_a_id IN (FROM wanted) OR node_b_id IN (FROM wanted)

@@ -1,0 +1,78 @@
+"""Checks of a stored graph against the rules for links and against its own titles."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup, union_all
+from drugweave.plans.graph import derive
+from drugweave.plans.graph.graph import ENDS, LINK_COLUMNS, Graph
+from drugweave.plans.graph.storage import open_graph
+from drugweave.scratch import materialize
+from drugweave.session import in_parallel
+from drugweave.sources.store import publish
+
+log = logging.getLogger(__name__)
+
+
+def faulty_links(graph: Graph) -> DataFrame:
+    """The stored links that are illegal or repeat an earlier legal one, with a `reason` and the link that is kept."""
+    links = materialize(graph.judged_links().select(*graph.links.columns, F.col("fault").alias("reason")))
+    legal = links.where(F.col("reason").isNull())
+    stored_twice = (
+        legal.groupBy(ENDS)
+        .agg(F.min("link_no").alias("kept_link_no"), F.count("*").alias("n_links"))
+        .where(F.col("n_links") > 1)
+        .drop("n_links")
+    )
+    repeats = lookup(legal, stored_twice, ENDS).where(F.col("link_no") != F.col("kept_link_no"))
+    return union_all([repeats.withColumn("reason", F.lit("repeated")), links.where(F.col("reason").isNotNull())])
+
+
+def mention_differences(graph: Graph) -> DataFrame:
+    """Where the stored mentions differ from those that the graph's own drug names, titles and journals imply."""
+    drugs, documents = graph.nodes_of(model.DRUG_NODE), graph.nodes_of(*model.DOCUMENT_NODES)
+    links, in_documents = in_parallel(
+        graph.nodes.sparkSession,
+        lambda: materialize(graph.sound_links().select("type", *ENDS, "date")),
+        lambda: materialize(derive.document_links(drugs, documents)),
+    )
+    in_journals = derive.journal_links(in_documents, links.where(F.col("type") == model.PUBLISHED_LINK))
+
+    def side(mentions: DataFrame, name: str) -> DataFrame:
+        return mentions.select(*ENDS, F.lit(True).alias(name), F.col("date").alias(f"{name}_date"))
+
+    finding = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("expected").isNull(), "unsupported")
+        .when(~F.equal_null("expected_date", "stored_date"), "wrong_date")
+    )
+    return (
+        side(union_all([in_documents, in_journals]), "expected")
+        .join(side(links.where(F.col("type") == model.MENTION_LINK), "stored"), ENDS, "full")
+        .select(*ENDS, finding.alias("finding"), "expected_date", "stored_date")
+        .dropna(subset="finding")
+    )
+
+
+@job
+def validate_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every faulty link of a stored graph and what is wrong with it. The stored quarantine has the whole links."""
+    quarantine = publish(faulty_links(open_graph(spark, folder)), "faulty_links", output)
+    log.info("Faulty links by reason: %s", dict(quarantine.groupBy("reason").count().collect()))
+    return quarantine.select("link_no", "reason", "kept_link_no")
+
+
+@job
+def load_saved_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The legal links of a stored graph without repeats, with their ids, mention types and dates."""
+    return publish(open_graph(spark, folder).sound_links().select(LINK_COLUMNS), "sound_links", output)
+
+
+@job
+def audit_saved_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """The mentions of a stored graph that are missing, not borne out by a title, or wrongly dated."""
+    return mention_differences(open_graph(spark, folder))

@@ -1,0 +1,6 @@
+-- uses: load_saved_links
+SELECT b.id AS journal_id, b.name AS journal, count(DISTINCT a.name) AS n_drugs,
+    rank() OVER (ORDER BY count(DISTINCT a.name) DESC) AS rank
+FROM load_saved_links JOIN saved_nodes a ON a.id = node_a_id JOIN saved_nodes b ON b.id = node_b_id
+WHERE mention_type = 'journal' AND b.name NOTNULL
+GROUP BY b.id, b.name

@@ -1,0 +1,6 @@
+SELECT link_no, node_a_id || '_' || node_b_id AS id, l.type,
+    CASE WHEN l.type = 2 THEN ['publication', 'clinical_trial', 'journal'][b.type] END AS mention_type,
+    node_a_id, node_b_id, if(l.type = 1, b.date, l.date) AS date
+FROM saved_links l JOIN saved_nodes a ON a.id = node_a_id JOIN saved_nodes b ON b.id = node_b_id
+WHERE (l.type = 1 AND a.type = 3 AND b.type IN (1, 2)) OR (l.type = 2 AND a.type = 4 AND b.type IN (1, 2, 3))
+QUALIFY link_no = min(link_no) OVER (PARTITION BY node_a_id, node_b_id)

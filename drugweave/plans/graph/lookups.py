@@ -1,0 +1,151 @@
+"""Looking up the links of given drugs and other nodes in a stored graph."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.functions.dates import from_iso, to_iso
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import number_within
+from drugweave.plans.graph.graph import ENDS, Graph
+from drugweave.plans.graph.storage import open_graph
+from drugweave.sources.store import JSON, Store, publish
+from drugweave.sources.tables import read_table
+
+# What the lookup jobs ask for when they are given no names.
+WATCHED_DRUGS = ("orquenol", "thuzamel", "Velquorin", "nosuchdrug")
+WATCHED_NODES = ("velquorin", "kivrastam", "quellhaven clinical letters")
+
+ANY_LINK = 0
+PAGE_SIZE = 500
+
+_LINKS_PER_RUN = 1 << 16
+
+
+def mentions_of_drugs(graph: Graph, names: Sequence[str]) -> DataFrame:
+    """Each publication, trial and journal that mentions a drug of exactly one of these names, with the link's date."""
+    drugs = graph.nodes_of(model.DRUG_NODE).where(F.col("name").isin(*names))
+    links = graph.starting_at(drugs).mention_links().select("link_no", *ENDS, "date")
+    named = lookup(links, drugs.select("id", "name").toDF("node_a_id", "drug"), "node_a_id")
+    mentions = named.withColumnsRenamed({"node_a_id": "drug_id", "node_b_id": "id"})
+    return lookup(mentions, graph.nodes.drop("date"), "id").select(
+        "link_no", "drug_id", "drug", "id", "type", "name", "title", "base_id", "date"
+    )
+
+
+def links_touching(graph: Graph, nodes: DataFrame, link_type: int | None = ANY_LINK) -> DataFrame:
+    """The sound links with either end among `nodes`, of one type or of any.
+
+    A join on "either end" would be a nested loop, so each end has its own. A link found by both is a repeat, which
+    loading drops anyway.
+    """
+    links = graph.links.where(F.col("type") == link_type) if link_type else graph.links
+    outgoing, incoming = (lookup(links, nodes.select(F.col("id").alias(end)), end, "left_semi") for end in ENDS)
+    return graph.with_links(outgoing.union(incoming)).sound_links()
+
+
+def mention_lists(graph: Graph) -> DataFrame:
+    """Every drug node with all of its mentions as one list, in link order.
+
+    A list is one value, so a drug's mentions do meet in one task in the end. They are sorted and packed in runs by
+    many tasks first, and that task only strings the runs together. `mention_pages` has no such limit.
+    """
+    runs = (
+        _entries(graph)
+        .groupBy("drug_id", (F.col("link_no") - F.pmod("link_no", F.lit(_LINKS_PER_RUN))).alias("link_no"))
+        .agg(_in_link_order().alias("entry"))
+    )
+    lists = runs.groupBy("drug_id").agg(F.flatten(_in_link_order()).alias("mentions"))
+    mentions = F.coalesce("mentions", F.array())
+    return _drugs(graph).join(lists, "drug_id", "left").select(
+        "drug_id", "drug", F.size(mentions).cast("bigint").alias("n_mentions"), mentions.alias("mentions")
+    )
+
+
+def mention_pages(graph: Graph, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The lists of `mention_lists` cut into pages from 1, so that no row grows with a drug's popularity."""
+    entries = number_within(_entries(graph), ["drug_id"], ["link_no"])
+    pages = (
+        entries.groupBy("drug_id", (F.floor(F.col("position") / page_size) + 1).alias("page"))
+        .agg(F.max("group_size").alias("n_mentions"), _in_link_order().alias("mentions"))
+    )
+    return lookup(pages, _drugs(graph), "drug_id").select("drug_id", "drug", "page", "n_mentions", "mentions")
+
+
+def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
+    """Count the mentions of each name in each request. A name is worked out once, however often it is asked for."""
+    asked = requests.select("request_id", F.explode("drug_names").alias("drug_name")).dropna().distinct()
+    drugs = graph.nodes_of(model.DRUG_NODE).select("id", F.col("name").alias("drug_name"))
+    drugs = lookup(drugs, asked.select("drug_name").distinct(), "drug_name", "left_semi")
+    links = graph.starting_at(drugs).mention_links().select(F.col("node_a_id").alias("id"), "node_b_id", "node_b_type", "date")
+    counts = {"n_publications": model.PUBLICATION_NODE, "n_trials": model.TRIAL_NODE, "n_journals": model.JOURNAL_NODE}
+    answers = (
+        lookup(links, drugs, "id")
+        .unionByName(drugs, allowMissingColumns=True)
+        .groupBy("drug_name", "node_b_id", "node_b_type")
+        .agg(F.max("date").alias("date"))
+        .groupBy("drug_name")
+        .agg(
+            F.lit(True).alias("found"),
+            *(F.count_if(F.col("node_b_type") == code).alias(name) for name, code in counts.items()),
+            F.max("date").alias("latest_date"),
+        )
+    )
+    return lookup(asked, answers, "drug_name", "left").fillna({"found": False, **dict.fromkeys(counts, 0)})
+
+
+def _drugs(graph: Graph) -> DataFrame:
+    return graph.nodes_of(model.DRUG_NODE).select("id", "name").toDF("drug_id", "drug")
+
+
+def _entries(graph: Graph) -> DataFrame:
+    entry = F.struct(F.col("node_b_id").alias("id"), F.col("node_b_type").alias("type"), "date")
+    return graph.mention_links().select(F.col("node_a_id").alias("drug_id"), "link_no", entry.alias("entry"))
+
+
+def _in_link_order():
+    return F.sort_array(F.collect_list(F.struct("link_no", "entry")))["entry"]
+
+
+@job
+def drug_mentions(spark: SparkSession, folder: str, names: Sequence[str] = WATCHED_DRUGS) -> DataFrame:
+    """Every publication, trial and journal that mentions the named drugs. Names must match exactly."""
+    return mentions_of_drugs(open_graph(spark, folder), names)
+
+
+@job
+def incident_links(spark: SparkSession, folder: str, names: Sequence[str] = WATCHED_NODES) -> DataFrame:
+    """The links that touch the named nodes, under `link_filter` 0 (any type) and again under their own type."""
+    graph = open_graph(spark, folder)
+    links = links_touching(graph, graph.nodes.where(F.col("name").isin(*names)))
+    link_filter = F.explode(F.array(F.lit(ANY_LINK), "type")).alias("link_filter")
+    return links.select(link_filter, "link_no", "id", "type", *ENDS, "date")
+
+
+@job
+def drug_mention_lists(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store one JSON record per drug with all of its mentions in order, and return the records as read back."""
+
+    def with_dates(lists: DataFrame, convert) -> DataFrame:
+        converted = F.transform("mentions", lambda entry: entry.withField("date", convert(entry["date"])))
+        return lists.withColumn("mentions", converted)
+
+    store = Store(spark, output)
+    lists = mention_lists(open_graph(spark, folder))
+    store.commit(replace={"mention_lists": with_dates(lists, to_iso)}, file_format=JSON)
+    return with_dates(store.read("mention_lists"), from_iso)
+
+
+@job
+def drug_mention_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each drug's mentions in order, in pages of bounded size, for drugs whose list is too long for one record."""
+    return publish(mention_pages(open_graph(spark, folder)), "mention_pages", output)
+
+
+@job
+def answer_mention_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer all drug lookups of the table `mention_requests` in one run."""
+    return answer_requests(open_graph(spark, folder), read_table(spark, folder, "mention_requests"))

@@ -1,0 +1,99 @@
+"""The JSON form of a graph, in which every link carries full copies of both its nodes."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.functions.dates import from_iso, to_iso
+from drugweave.functions.links import mention_type
+from drugweave.operators.joins import lookup
+from drugweave.plans.graph.graph import Graph
+from drugweave.sources.store import RENDERED_JSON, Store
+
+NESTED_NODES = "json_nodes"
+NESTED_LINKS = "json_links"
+
+# The fact that holds the next free node id.
+ID_STATE = "id_state"
+
+# The keys that a node has in JSON besides `id` and `type`.
+NODE_KEYS = {
+    model.PUBLICATION_NODE: ("title", "date", "base_id"),
+    model.TRIAL_NODE: ("title", "date", "base_id"),
+    model.JOURNAL_NODE: ("name",),
+    model.DRUG_NODE: ("name", "atccode"),
+}
+
+_NODE = "id bigint, type int, name string, atccode string, title string, date string, base_id string"
+_LINK = f"id string, type int, node_a struct<{_NODE}>, node_b struct<{_NODE}>, date string"
+
+
+def next_node_id(nodes: DataFrame) -> int:
+    return nodes.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
+
+
+def write_nested(graph: Graph, store: Store) -> None:
+    """Replace the export in `store` with all nodes and the sound links, as JSON Lines.
+
+    Nodes of different types have different keys, which one struct column cannot express. So each node is rendered
+    once, and its text is set into the links that touch it.
+    """
+    nodes = graph.nodes.withColumn("date", to_iso(F.col("date")))
+    by_type = [F.when(F.col("type") == code, _json("id", "type", *keys)) for code, keys in NODE_KEYS.items()]
+    rendered = nodes.select("id", F.coalesce(*by_type, _json("id", "type")).alias("json"))
+
+    links = lookup(graph.sound_links(), rendered.toDF("node_a_id", "node_a"), "node_a_id")
+    links = lookup(links, rendered.toDF("node_b_id", "node_b"), "node_b_id")
+    own_keys = F.rtrim(_json("link_no", "id", "type", to_iso(F.col("date")).alias("date")), F.lit("}"))
+    line = F.concat(own_keys, F.lit(',"node_a":'), "node_a", F.lit(',"node_b":'), "node_b", F.lit("}"))
+    store.commit(
+        replace={NESTED_NODES: rendered.select("json"), NESTED_LINKS: links.select(line.alias("json"))},
+        facts={ID_STATE: next_node_id(graph.nodes)},
+        file_format=RENDERED_JSON,
+    )
+
+
+def nested_links(store: Store) -> DataFrame:
+    """The links of an export as written, with dates as text."""
+    return store.read(NESTED_LINKS, f"link_no bigint, {_LINK}")
+
+
+def read_nested(store: Store) -> Graph:
+    """The graph of an export."""
+    return _as_graph(store.read(NESTED_NODES, _NODE), nested_links(store))
+
+
+def read_document(spark: SparkSession, path: str) -> Graph:
+    """Import a graph from one JSON file of the form `{"nodes": [...], "links": [...]}`.
+
+    Such a file cannot be split and comes from a single machine, so this form is only read, never written.
+    """
+    schema = f"nodes array<struct<{_NODE}>>, links array<struct<{_LINK}>>"
+    document = spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
+    if document.dropna().isEmpty():
+        raise ValueError(f"{path} is no graph: it needs the lists 'nodes' and 'links'")
+    links = document.select(F.posexplode("links").alias("link_no", "link"))
+    return _as_graph(document.select(F.inline("nodes")), links.select(links.link_no.cast("bigint"), "link.*"))
+
+
+def flatten_mentions(links: DataFrame) -> DataFrame:
+    """The mention links of `nested_links` as a plain table. The mention type follows the end's type code."""
+    return links.where(links.type == model.MENTION_LINK).select(
+        "id",
+        mention_type(links.type, links.node_b["type"]).alias("mention_type"),
+        from_iso(links.date).alias("date"),
+        *(links.node_a[key].alias(f"node_a_{key}") for key in ("id", "name", "atccode")),
+        *(links.node_b[key].alias(f"node_b_{key}") for key in ("id", "type", "name", "title")),
+        from_iso(links.node_b["date"]).alias("node_b_date"),
+        links.node_b["base_id"].alias("node_b_base_id"),
+    )
+
+
+def _as_graph(nodes: DataFrame, links: DataFrame) -> Graph:
+    date = from_iso(F.col("date")).alias("date")
+    ends = (F.col(f"{end}.id").alias(f"{end}_id") for end in ("node_a", "node_b"))
+    return Graph(nodes.withColumn("date", date), links.select("link_no", "type", *ends, date))
+
+
+def _json(*columns: str | Column) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -1,0 +1,7 @@
+-- uses: load_saved_links
+SELECT n.id, n.type, count(*) FILTER (l.type = 1) AS n_published,
+    count(*) FILTER (mention_type IN ('publication', 'clinical_trial')) AS n_document_mentions,
+    count(*) FILTER (mention_type = 'journal') AS n_journal_mentions, count(l.type) AS degree
+FROM saved_nodes n
+LEFT JOIN (SELECT unnest([node_a_id, node_b_id]) AS id, type, mention_type FROM load_saved_links) l ON l.id = n.id
+GROUP BY n.id, n.type

@@ -1,0 +1,56 @@
+"""The ranking stage, and other counts of links per node."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import with_rank
+from drugweave.plans.graph.graph import ENDS, Graph
+from drugweave.plans.graph.storage import open_graph
+
+
+def rank_journals(graph: Graph) -> DataFrame:
+    """The named journals by the number of different drug names that they mention, highest first; ties share a rank.
+
+    Joining both ends to nodes of the right type is all the validation needed, since repeats change no distinct count.
+    """
+    journals = graph.nodes_of(model.JOURNAL_NODE).select("id", "name").toDF("node_b_id", "journal").dropna()
+    drugs = graph.nodes_of(model.DRUG_NODE).select("id", "name").toDF("node_a_id", "drug")
+    mentions = graph.links.where(F.col("type") == model.MENTION_LINK)
+    counts = (
+        lookup(lookup(mentions, journals, "node_b_id"), drugs, "node_a_id")
+        .groupBy(F.col("node_b_id").alias("journal_id"), "journal")
+        .agg(F.count_distinct("drug").alias("n_drugs"))
+    )
+    return with_rank(counts, "n_drugs").orderBy("rank", "journal", "journal_id")
+
+
+def count_links(graph: Graph) -> DataFrame:
+    """For every node, how many sound links of each kind touch it."""
+    kind = F.col("mention_type")
+    kinds = {
+        "n_published": kind.isNull(),
+        "n_document_mentions": kind != model.JOURNAL,
+        "n_journal_mentions": kind == model.JOURNAL,
+    }
+    counts = (
+        graph.sound_links()
+        .select(F.explode(F.array(*ENDS)).alias("id"), kind)
+        .groupBy("id")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in kinds.items()), F.count("*").alias("degree"))
+    )
+    return graph.nodes.select("id", "type").join(counts, "id", "left").fillna(0, [*kinds, "degree"])
+
+
+@job
+def journal_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The journals of a stored graph, ranked by the number of different drugs that they mention."""
+    return rank_journals(open_graph(spark, folder))
+
+
+@job
+def node_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Each node's number of links by kind, to find hubs, documents without a journal and unlinked nodes."""
+    return count_links(open_graph(spark, folder))

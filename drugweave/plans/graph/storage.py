@@ -1,0 +1,35 @@
+"""Opening a stored graph, in whichever of its forms a location holds."""
+
+from pyspark.sql import SparkSession
+
+from drugweave import model
+from drugweave.plans.graph.graph import Graph
+from drugweave.plans.graph.nested import NESTED_LINKS, read_document, read_nested
+from drugweave.sources.filesystem import Location
+from drugweave.sources.store import Store
+from drugweave.sources.tables import read_table, table_path
+
+NODES = "nodes"
+LINKS = "links"
+
+# The fact that holds the lowest id of the nodes whose links are still to be merged, or null.
+FIRST_UNLINKED_ID = "first_unlinked_id"
+
+
+def stored_graph(store: Store) -> Graph:
+    """The graph that the build stage or a merge committed. Nodes and links always come from the same commit."""
+    return Graph(store.read(NODES, model.NODE_SCHEMA), store.read(LINKS, model.LINK_SCHEMA))
+
+
+def open_graph(spark: SparkSession, location: str) -> Graph:
+    """Open a built graph, a nested JSON export, the tables `saved_nodes` and `saved_links`, or one JSON document."""
+    if Location(spark, location).is_file():
+        return read_document(spark, location)
+    store = Store(spark, location)
+    if store.has(NODES):
+        return stored_graph(store)
+    if store.has(NESTED_LINKS):
+        return read_nested(store)
+    if Location(spark, table_path(location, "saved_nodes")).exists():
+        return Graph(read_table(spark, location, "saved_nodes"), read_table(spark, location, "saved_links"))
+    raise FileNotFoundError(f"There is no finished graph at {location}")

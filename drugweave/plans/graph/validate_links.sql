@@ -1,0 +1,13 @@
+-- uses: load_saved_links
+SELECT l.link_no,
+    CASE WHEN l.type NOT IN (1, 2) THEN 'unknown_type'
+        WHEN a.id ISNULL OR b.id ISNULL THEN 'missing_node'
+        WHEN a.type <> if(l.type = 1, 3, 4) THEN 'bad_node_a'
+        WHEN b.type NOT BETWEEN 1 AND if(l.type = 1, 2, 3) THEN 'bad_node_b'
+        ELSE 'repeated' END AS reason,
+    CASE WHEN reason = 'repeated' THEN kept.link_no END AS kept_link_no
+FROM saved_links l
+LEFT JOIN saved_nodes a ON a.id = l.node_a_id
+LEFT JOIN saved_nodes b ON b.id = l.node_b_id
+LEFT JOIN load_saved_links kept ON kept.node_a_id = l.node_a_id AND kept.node_b_id = l.node_b_id
+WHERE kept.link_no IS DISTINCT FROM l.link_no

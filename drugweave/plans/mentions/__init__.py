@@ -1,0 +1 @@
+"""Which documents and journals mention which drugs."""

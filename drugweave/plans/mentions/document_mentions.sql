@@ -1,0 +1,2 @@
+-- uses: curate_drugs, curated_documents
+SELECT name AS drug, source, d.row_no, date, journal FROM curated_documents d JOIN curate_drugs ON contains(title, name)

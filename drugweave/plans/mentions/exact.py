@@ -1,0 +1,91 @@
+"""Mentions by literal substring, in documents and through them in journals."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup
+from drugweave.operators.substring import TermMatcher
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+
+def by_journal(mentions: DataFrame) -> DataFrame:
+    """One row per drug and journal, dated by its first document: publications before trials, then by `row_no`.
+
+    The first document of each source is tracked apart. That keeps every aggregate a fixed-width value, which lets
+    Spark use a hash aggregation.
+    """
+    row_no = {source: F.when(F.col("source") == source, F.col("row_no")) for source in (model.PUBLICATION, model.TRIAL)}
+    publication, trial = row_no[model.PUBLICATION], row_no[model.TRIAL]
+    published = F.min(publication).isNotNull()
+    return (
+        mentions.where(F.col("journal").isNotNull())
+        .groupBy("drug", "journal")
+        .agg(
+            F.when(published, F.min_by("date", publication)).otherwise(F.min_by("date", trial)).alias("date"),
+            F.when(published, model.PUBLICATION).otherwise(model.TRIAL).alias("first_source"),
+            F.coalesce(F.min(publication), F.min(trial)).alias("first_row_no"),
+            F.count("*").alias("n_documents"),
+            F.min("date").alias("earliest_date"),
+            F.max("date").alias("latest_date"),
+        )
+    )
+
+
+def drugs_per_journal(journal_pairs: DataFrame) -> DataFrame:
+    """`n_drugs` for each journal, from distinct pairs of drug and journal."""
+    return journal_pairs.groupBy("journal").agg(F.count("*").alias("n_drugs"))
+
+
+def broadest_journals(mentions: DataFrame) -> DataFrame:
+    """The journals that mention the most different drugs, ties included."""
+    journals = materialize(drugs_per_journal(by_journal(mentions)))
+    return journals.where(F.col("n_drugs") == journals.agg(F.max("n_drugs")).scalar())
+
+
+def lost_to_dedup(records: DataFrame, matcher: TermMatcher) -> DataFrame:
+    """The pairs of drug and journal that only dropped copies of titles bear out."""
+    title, copy_key = ["source", "title"], ["source", "title", "journal"]
+    copies = materialize(records.groupBy(copy_key).agg(F.min("row_no").alias("row_no"), F.count("*").alias("n_rows")))
+    firsts = copies.groupBy(title).agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("n_journals"))
+    contested = firsts.where(F.col("n_journals") > 1)
+    is_first = F.col("row_no") == F.coalesce("first_row_no", "row_no")
+    eligible = F.col("title").isNotNull() | (F.col("source") == model.PUBLICATION)
+    copies = lookup(copies.dropna(subset="journal"), contested, title, "left").withColumn("kept", is_first & eligible)
+
+    # The rows with a null drug stand for titles that mention nothing; they only show that their journal survives.
+    pairs = materialize(
+        matcher.tag(copies, "title", model.DOCUMENT_KEY, "drugs")
+        .withColumn("drug", F.explode_outer("drugs"))
+        .groupBy("drug", "journal")
+        .agg(F.sum("n_rows").alias("n_rows"), F.bool_or("kept").alias("kept"))
+    )
+    journals = pairs.groupBy("journal").agg((~F.bool_or("kept")).alias("journal_lost"))
+    return lookup(pairs.where(F.col("drug").isNotNull() & ~F.col("kept")).drop("kept"), journals, "journal")
+
+
+@job
+def document_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every drug name inside every curated title. There are no word boundaries: `methanol` mentions `ethanol`."""
+    return Corpus(spark, folder).mentions
+
+
+@job
+def journal_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drug with each journal that mentions it, dated by the first mentioning document."""
+    return by_journal(Corpus(spark, folder).mentions)
+
+
+@job
+def top_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """The journal that mentions the most different drugs, straight from the raw tables; all of them on a tie."""
+    return broadest_journals(Corpus(spark, folder).mentions)
+
+
+@job
+def journal_mentions_lost_to_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The mentions that journals lose because their copy of a title is dropped as a duplicate."""
+    corpus = Corpus(spark, folder)
+    return lost_to_dedup(corpus.records, corpus.matcher)

@@ -1,0 +1,6 @@
+-- uses: document_mentions
+SELECT drug, journal, date, source AS first_source, row_no AS first_row_no, count(*) OVER pair AS n_documents,
+    min(date) OVER pair AS earliest_date, max(date) OVER pair AS latest_date
+FROM document_mentions WHERE journal NOTNULL
+WINDOW pair AS (PARTITION BY drug, journal)
+QUALIFY row_number() OVER (pair ORDER BY source <> 'publication', row_no) = 1

@@ -1,0 +1,8 @@
+-- uses: clean_text_fields, journal_mentions, journal_dimension
+SELECT drug, journal, count(*) AS n_rows, journal NOT IN (SELECT name FROM journal_dimension) AS journal_lost
+FROM (
+    SELECT name AS drug, journal
+    FROM (FROM clean_text_fields ANTI JOIN curated_documents USING (source, row_no))
+    JOIN curate_drugs ON contains(title, name) WHERE journal NOTNULL
+) ANTI JOIN journal_mentions USING (drug, journal)
+GROUP BY drug, journal

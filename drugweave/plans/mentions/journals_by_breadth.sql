@@ -1,0 +1,2 @@
+-- uses: journal_mentions
+SELECT journal, count(*) AS n_drugs, rank() OVER (ORDER BY count(*) DESC) AS rank FROM journal_mentions GROUP BY journal

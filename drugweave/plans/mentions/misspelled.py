@@ -1,0 +1,40 @@
+"""Mentions that exact matching misses because of one typing error."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.text import words
+from drugweave.model import DOCUMENT_KEY
+from drugweave.operators.joins import lookup
+from drugweave.operators.typos import one_edit_pairs
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+# Shorter names are one edit away from too many ordinary words.
+MIN_NAME_LENGTH = 7
+
+
+def near_mentions(tagged: DataFrame, drugs: DataFrame, min_name_length: int = MIN_NAME_LENGTH) -> DataFrame:
+    """Title words that are one edit from a drug's name, unless they name a drug or the title also has it right.
+
+    Each distinct word is compared with the names once, however many titles have it.
+    """
+    long_words = F.filter(words(F.col("title")), lambda word: F.length(word) >= min_name_length - 1)
+    documents = materialize(tagged.select(*DOCUMENT_KEY, "drugs", F.array_distinct(long_words).alias("words")))
+    occurrences = documents.withColumn("word", F.explode("words"))
+    names = drugs.select(F.col("name").alias("term"))
+    vocabulary = occurrences.select("word").distinct().join(names, F.col("word") == F.col("term"), "left_anti")
+    typos = materialize(one_edit_pairs(vocabulary, names.where(F.length("term") >= min_name_length)))
+    return (
+        lookup(occurrences, typos, "word")
+        .where(~F.array_contains("drugs", F.col("term")))
+        .select(F.col("term").alias("drug"), *DOCUMENT_KEY, "word")
+    )
+
+
+@job
+def misspelled_drug_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose title has a drug's name with exactly one character inserted, deleted or replaced."""
+    corpus = Corpus(spark, folder)
+    return near_mentions(corpus.tagged, corpus.drugs)

@@ -1,0 +1,14 @@
+-- DuckDB's levenshtein counts bytes, so it only narrows the search; the edit itself is checked by character.
+-- uses: title_word_index, document_mentions
+WITH near AS (
+    SELECT word, name AS drug
+    FROM (SELECT word FROM title_word_index EXCEPT SELECT name FROM curate_drugs)
+    JOIN curate_drugs ON left(word, 3) = left(name, 3) OR right(word, 3) = right(name, 3)
+    WHERE length(name) >= 7 AND abs(length(word) - length(name)) <= 1 AND levenshtein(word, name) <= 4
+), typos AS (
+    SELECT DISTINCT word, drug FROM (SELECT *, unnest(range(length(drug) + 1)) AS i FROM near)
+    WHERE left(word, i) = left(drug, i)
+        AND (substr(word, i + 2) IN (substr(drug, i + 1), substr(drug, i + 2)) OR substr(word, i + 1) = substr(drug, i + 2))
+)
+SELECT drug, source, row_no, word
+FROM title_word_index JOIN typos USING (word) ANTI JOIN document_mentions USING (drug, source, row_no)

@@ -1,0 +1,51 @@
+"""Where in a title each mention stands, and whether it is likely to be a false one."""
+
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.model import DOCUMENT_KEY
+from drugweave.plans.corpus import Corpus
+
+
+def locate(tagged: DataFrame) -> DataFrame:
+    """One row for each place where one of a document's `drugs` occurs in its title, overlapping places included."""
+
+    @F.arrow_udf("array<struct<drug: string, start: int, whole_word: boolean, inside_longer_name: boolean>>")
+    def spans(titles: pa.Array, drugs: pa.Array) -> pa.Array:
+        span = {"drug": pa.string(), "start": pa.int32(), "whole_word": pa.bool_(), "inside_longer_name": pa.bool_()}
+        found = [list(_spans(title, names)) for title, names in zip(titles.to_pylist(), drugs.to_pylist())]
+        return pa.array(found, pa.list_(pa.struct(span)))
+
+    return (
+        tagged.where(F.size("drugs") > 0)
+        .select(*DOCUMENT_KEY, F.inline(spans("title", "drugs")))
+        .select("drug", *DOCUMENT_KEY, "start", "whole_word", "inside_longer_name")
+    )
+
+
+def _spans(title: str, names: list[str]) -> Iterator[tuple[str, int, bool, bool]]:
+    """Go through the occurrences by start, longest first: one is covered if an earlier one reaches as far."""
+    occurrences = [(start, start + len(name), name) for name in names for start in _starts(title, name)]
+    reach = 0
+    for start, end, name in sorted(occurrences, key=lambda span: (span[0], -span[1])):
+        neighbours = title[max(start - 1, 0):start] + title[end:end + 1]
+        whole_word = not any(unicodedata.category(char)[0] in "LN" for char in neighbours)
+        yield name, start + 1, whole_word, end <= reach
+        reach = max(reach, end)
+
+
+def _starts(title: str, name: str) -> Iterator[int]:
+    start = -1
+    while (start := title.find(name, start + 1)) >= 0:
+        yield start
+
+
+@job
+def mention_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every occurrence of a drug name in a title, flagged if it lies inside a longer word or a longer drug name."""
+    return locate(Corpus(spark, folder).tagged)

@@ -1,0 +1,2 @@
+-- uses: journals_by_breadth
+SELECT journal, n_drugs FROM journals_by_breadth WHERE rank = 1

@@ -1,0 +1 @@
+"""Bringing stored tables up to date without rebuilding them. Repeating a merge changes nothing."""

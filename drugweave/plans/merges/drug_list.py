@@ -1,0 +1,110 @@
+"""Taking in a new edition of the drug list, and what follows from it for the stored mentions."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.model import DOCUMENT_KEY
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import number_rows
+from drugweave.operators.substring import TermMatcher
+from drugweave.plans.cleaning import rules
+from drugweave.plans.corpus import Corpus, mentions_of
+from drugweave.plans.mentions.exact import by_journal
+from drugweave.scratch import materialize
+from drugweave.sources.store import Store
+from drugweave.sources.tables import read_table
+
+DRUGS = "drugs"
+MATCHED_DRUGS = "matched_drugs"
+MENTIONS = "mentions"
+JOURNAL_MENTIONS = "journal_mentions"
+
+
+def start_drug_list(store: Store, drugs: DataFrame) -> None:
+    """Store a first curated edition, with each drug's position as its id."""
+    numbered = number_rows(drugs, ["row_no"], "drug_id").rows
+    store.commit(replace={DRUGS: numbered.select("name", "drug_id", "atccode", F.lit(False).alias("withdrawn"))})
+
+
+def merge_edition(store: Store, edition: DataFrame) -> DataFrame:
+    """Upsert a complete curated edition, and return every drug's `status` against the list stored before.
+
+    Ids never change: a drug that is gone is marked as withdrawn, and gets its old id back if it returns.
+    """
+    stored = store.read(DRUGS).withColumnsRenamed({"atccode": "old_atccode", "withdrawn": "was_withdrawn"})
+    withdrawn, known = F.col("row_no").isNull(), F.col("drug_id").isNotNull()
+    status = (
+        F.when(withdrawn, "withdrawn")
+        .when(~known | F.col("was_withdrawn"), "added")
+        .when(F.equal_null("atccode", "old_atccode"), "unchanged")
+        .otherwise("recoded")
+    )
+    atccode = F.when(withdrawn, F.col("old_atccode")).otherwise(F.col("atccode"))
+    compared = materialize(
+        stored.join(edition, "name", "full").withColumns({"status": status, "atccode": atccode, "withdrawn": withdrawn})
+    )
+    is_change = (F.col("status") == "recoded") | ~F.equal_null("withdrawn", "was_withdrawn")
+    next_id, changed = compared.agg(F.coalesce(F.max("drug_id") + 1, F.lit(0)), F.bool_or(is_change)).first()
+    if changed:
+        added = number_rows(compared.where(~known), ["row_no"], "drug_id", next_id).rows
+        compared = compared.where(known).unionByName(added)
+        store.commit(replace={DRUGS: compared.select("name", "drug_id", "atccode", "withdrawn")})
+    return compared.select("name", "drug_id", "status", "atccode", "old_atccode")
+
+
+def start_mentions(store: Store, drugs: DataFrame, documents: DataFrame) -> None:
+    """Store the mentions of a first drug list in documents and journals, and the names that they cover."""
+    names = materialize(drugs.select(F.col("name").alias("drug")))
+    mentions = _find_mentions(names, documents)
+    store.commit(replace={MATCHED_DRUGS: names, MENTIONS: mentions, JOURNAL_MENTIONS: by_journal(mentions)})
+
+
+def backfill(store: Store, drugs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Make the stored mentions those of `drugs`, and return the mentions that this adds or removes.
+
+    Titles are searched for the added names only. Stored rows are rewritten only if some name is gone.
+    """
+    names, matched = materialize(drugs.select(F.col("name").alias("drug"))), store.read(MATCHED_DRUGS)
+    new_names, gone_names = names.subtract(matched), materialize(matched.subtract(names))
+    added = _find_mentions(new_names, documents)
+    removed = lookup(store.read(MENTIONS), gone_names, "drug", "left_semi")
+    additions = {MENTIONS: added, JOURNAL_MENTIONS: by_journal(added)}
+    if not gone_names.isEmpty():
+        rewritten = {
+            table: lookup(store.read(table), gone_names, "drug", "left_anti").unionByName(rows)
+            for table, rows in additions.items()
+        }
+        store.commit(replace={MATCHED_DRUGS: names, **rewritten})
+    elif not new_names.isEmpty():
+        store.commit(replace={MATCHED_DRUGS: names}, append=additions)
+    changes = added.withColumn("change", F.lit("add")).unionByName(removed.withColumn("change", F.lit("remove")))
+    return changes.select("drug", *DOCUMENT_KEY, "change", "date", "journal")
+
+
+def _find_mentions(names: DataFrame, documents: DataFrame) -> DataFrame:
+    return materialize(mentions_of(TermMatcher(names).tag(documents, "title", DOCUMENT_KEY, "drugs")))
+
+
+def _next_edition(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.distinct_drugs(rules.clean_drugs(read_table(spark, folder, "raw_drugs_next")))
+
+
+@job
+def merge_drug_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Upsert `raw_drugs_next` into the stored drug list, which starts out as `raw_drugs`, keeping ids stable."""
+    store = Store(spark, output)
+    if not store.has(DRUGS):
+        start_drug_list(store, Corpus(spark, folder).drugs)
+    return merge_edition(store, _next_edition(spark, folder))
+
+
+@job
+def backfill_mentions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bring the stored mentions, which start out as those of `raw_drugs`, in line with `raw_drugs_next`."""
+    corpus, store = Corpus(spark, folder), Store(spark, output)
+    documents = corpus.documents.select(*DOCUMENT_KEY, "title", "date", "journal")
+    if not store.has(MENTIONS):
+        documents = materialize(documents)
+        start_mentions(store, corpus.drugs, documents)
+    return backfill(store, _next_edition(spark, folder), documents)

@@ -1,0 +1,119 @@
+"""Growing a stored graph by appending to it.
+
+Nodes are committed first and their links after them, so a reader never sees a link without its nodes. The store notes
+from which id on nodes still wait for links, which lets a run that stopped in between finish later.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup, union_all
+from drugweave.operators.numbering import number_rows
+from drugweave.plans.cleaning.rules import DOCUMENT_FIELDS
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.graph import derive
+from drugweave.plans.graph.build import NODE_TYPES
+from drugweave.plans.graph.graph import ENDS, LINK_COLUMNS, NODE_COLUMNS, Graph
+from drugweave.plans.graph.nested import ID_STATE, next_node_id
+from drugweave.plans.graph.storage import FIRST_UNLINKED_ID, LINKS, NODES, open_graph, stored_graph
+from drugweave.scratch import materialize
+from drugweave.session import in_parallel
+from drugweave.sources.store import Store
+
+
+def import_graph(graph: Graph, store: Store) -> None:
+    """Copy a graph into `store`. Only sound links come along: a dangling one could fit a later node by accident."""
+    tables = {NODES: graph.nodes, LINKS: graph.sound_links().select(LINK_COLUMNS)}
+    store.commit(replace=tables, facts={ID_STATE: next_node_id(graph.nodes), FIRST_UNLINKED_ID: None})
+
+
+def incoming_records(drugs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Curated drugs and documents, and the documents' journals, as would-be nodes with a `type`."""
+    is_trial = F.col("source") == model.TRIAL
+    node_type = F.when(is_trial, model.TRIAL_NODE).otherwise(model.PUBLICATION_NODE).alias("type")
+    documents = materialize(documents.select(node_type, "row_no", *DOCUMENT_FIELDS))
+    journals = documents.select(F.lit(model.JOURNAL_NODE), "journal").toDF("type", "name").dropna().distinct()
+    return union_all([materialize(union_all([drugs.withColumn("type", F.lit(model.DRUG_NODE)), journals])), documents])
+
+
+def merge_nodes(store: Store, records: DataFrame) -> DataFrame:
+    """Append a node for each record that matches none by type and name or title; return all nodes with a `status`."""
+    key = ["type", "label"]
+    saved, records = stored_graph(store).nodes, records.withColumn("label", _label())
+    known = saved.groupBy("type", _label().alias("label")).agg(F.min("id").alias("id"))
+    records = materialize(lookup(records, known, key, "left"))
+
+    first_id = store.facts[ID_STATE]
+    order = [F.array_position(F.lit(list(NODE_TYPES.values())), F.col("type")), "row_no", "name"]
+    new, next_id = number_rows(records.where(F.col("id").isNull()), order, "id", first_id)
+    if next_id > first_id:
+        waiting = store.facts.get(FIRST_UNLINKED_ID)
+        store.commit(
+            append={NODES: new.select(*NODE_COLUMNS, "journal")},
+            facts={ID_STATE: next_id, FIRST_UNLINKED_ID: first_id if waiting is None else waiting},
+        )
+    matched = records.select("id", F.lit("matched").alias("status")).dropna()
+    kept = saved.join(matched, "id", "left").fillna({"status": "saved"})
+    return kept.union(new.select(*NODE_COLUMNS, F.lit("new")))
+
+
+def merge_links(store: Store) -> DataFrame:
+    """Append the links that the waiting nodes bring, and return all links with `is_new`."""
+    first_link_no = stored_graph(store).links.agg(F.coalesce(F.max("link_no") + 1, F.lit(0))).first()[0]
+    is_new = F.col("link_no") >= first_link_no
+
+    def check(draft: Store) -> None:
+        graph = stored_graph(draft)
+        graph.with_links(graph.links.where(is_new)).require_legal_links()
+
+    if store.facts.get(FIRST_UNLINKED_ID) is not None:
+        added = _links_of_waiting_nodes(store, first_link_no)
+        store.commit(append={LINKS: added}, facts={FIRST_UNLINKED_ID: None}, check=check)
+    return store.read(LINKS).select(*ENDS, "type", "mention_type", "date", is_new.alias("is_new"))
+
+
+def _links_of_waiting_nodes(store: Store, first_link_no: int) -> DataFrame:
+    """New titles are searched for all drugs, and old titles for the new drugs only."""
+    nodes, kept = store.read(NODES, f"{model.NODE_SCHEMA}, journal string"), stored_graph(store).links
+    node_type, is_new = F.col("type"), F.col("id") >= store.facts[FIRST_UNLINKED_ID]
+    drugs, documents = nodes.where(node_type == model.DRUG_NODE), nodes.where(node_type.isin(*model.DOCUMENT_NODES))
+    journals = nodes.where(node_type == model.JOURNAL_NODE).groupBy("name").agg(F.min("id").alias("id"))
+
+    published, in_new_titles, in_old_titles = in_parallel(
+        store.spark,
+        lambda: materialize(derive.published_links(journals, documents.where(is_new))),
+        lambda: materialize(derive.document_links(drugs, documents.where(is_new))),
+        lambda: materialize(derive.document_links(drugs.where(is_new), documents.where(~is_new))),
+    )
+    in_documents = in_new_titles.union(in_old_titles)
+    all_published = kept.where(kept.type == model.PUBLISHED_LINK).select(ENDS).union(published.select(ENDS))
+    in_journals = derive.journal_links(in_documents, all_published).join(kept, ENDS, "left_anti")
+    return derive.in_build_order(published, in_documents, in_journals, first_link_no).rows
+
+
+def _label() -> Column:
+    return F.when(F.col("type").isin(*model.DOCUMENT_NODES), F.col("title")).otherwise(F.col("name"))
+
+
+def _store_and_records(spark: SparkSession, folder: str, output: str | None) -> tuple[Store, DataFrame]:
+    corpus, store = Corpus(spark, folder), Store(spark, output)
+    steps = [lambda: incoming_records(corpus.drugs, corpus.documents)]
+    if not store.has(NODES):
+        steps.append(lambda: import_graph(open_graph(spark, folder), store))
+    return store, in_parallel(spark, *steps)[0]
+
+
+@job
+def merge_graph_nodes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Upsert the curated records into the graph at `output`, which starts as the saved one; no node id changes."""
+    return merge_nodes(*_store_and_records(spark, folder, output))
+
+
+@job
+def merge_graph_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the curated records as nodes, then extend the graph with the links they bring instead of rebuilding it."""
+    store, records = _store_and_records(spark, folder, output)
+    merge_nodes(store, records)
+    return merge_links(store)

@@ -1,0 +1,15 @@
+-- The curated records with the id of the saved node that they match, or else their new id.
+-- uses: curate_drugs, journal_dimension
+WITH records AS (
+    SELECT 1 AS turn, 4 AS type, name, atccode, row_no FROM curate_drugs
+    UNION ALL BY NAME SELECT 2 AS turn, 3 AS type, name, position AS row_no FROM journal_dimension
+    UNION ALL BY NAME SELECT 3 AS turn, 1 AS type, * FROM curate_publications
+    UNION ALL BY NAME SELECT 4 AS turn, 2 AS type, * FROM curate_trials
+), known AS (
+    SELECT type, if(type IN (1, 2), title, name) AS label, min(id) AS saved_id FROM saved_nodes GROUP BY ALL
+)
+SELECT r.*, saved_id ISNULL AS is_new, coalesce(
+    saved_id,
+    (SELECT coalesce(max(id), -1) FROM saved_nodes) + row_number() OVER (PARTITION BY saved_id ORDER BY turn, row_no)
+) AS id
+FROM records r LEFT JOIN known k ON k.type = r.type AND k.label IS NOT DISTINCT FROM coalesce(r.name, r.title)

@@ -1,0 +1,6 @@
+-- uses: curate_drugs, next_drugs
+SELECT name, row_number() OVER (ORDER BY o.position NULLS LAST, n.row_no) - 1 AS drug_id,
+    CASE WHEN o.name ISNULL THEN 'added' WHEN n.name ISNULL THEN 'withdrawn'
+        WHEN o.atccode IS DISTINCT FROM n.atccode THEN 'recoded' ELSE 'unchanged' END AS status,
+    if(n.name ISNULL, o.atccode, n.atccode) AS atccode, o.atccode AS old_atccode
+FROM curate_drugs o FULL JOIN next_drugs n USING (name)

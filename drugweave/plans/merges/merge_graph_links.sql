@@ -1,0 +1,18 @@
+-- uses: merge_graph_nodes, load_saved_links
+WITH earlier AS (
+    SELECT node_a_id, node_b_id, type, mention_type, date, false AS is_new FROM load_saved_links
+    UNION ALL
+    SELECT j.id, d.id, 1, NULL, d.date, true
+    FROM incoming_nodes d JOIN incoming_nodes j ON j.type = 3 AND j.name = d.journal WHERE d.is_new
+), mentions AS (
+    SELECT a.id AS drug_id, b.id AS document_id, 2, if(b.type = 1, 'publication', 'clinical_trial'), b.date, true
+    FROM (FROM merge_graph_nodes WHERE type = 4 AND name <> '') a
+    JOIN (FROM merge_graph_nodes WHERE type IN (1, 2)) b ON contains(b.title, a.name) AND 'new' IN (a.status, b.status)
+)
+FROM earlier
+UNION ALL FROM mentions
+UNION ALL
+SELECT drug_id, p.node_a_id, 2, 'journal', first(m.date ORDER BY document_id), true
+FROM mentions m JOIN earlier p ON p.type = 1 AND p.node_b_id = document_id
+ANTI JOIN load_saved_links kept ON kept.node_a_id = drug_id AND kept.node_b_id = p.node_a_id
+GROUP BY drug_id, p.node_a_id

@@ -1,0 +1,3 @@
+-- uses: incoming_nodes
+SELECT *, if(id IN (SELECT id FROM incoming_nodes), 'matched', 'saved') AS status FROM saved_nodes
+UNION ALL SELECT id, type, name, atccode, title, date, base_id, 'new' FROM incoming_nodes WHERE is_new

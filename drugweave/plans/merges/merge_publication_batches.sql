@@ -1,0 +1,6 @@
+-- uses: curate_publications
+SELECT p.*, n_copies, last_fetched_at
+FROM curate_publications p JOIN (
+    SELECT min(row_no) AS row_no, count(*) AS n_copies, max(fetched_at) AT TIME ZONE 'UTC' AS last_fetched_at
+    FROM cleaned_records c JOIN raw_publications USING (row_no) WHERE source = 'publication' GROUP BY c.title
+) USING (row_no)

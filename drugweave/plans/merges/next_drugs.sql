@@ -1,0 +1,2 @@
+-- uses: cleaned_drug_lists
+FROM cleaned_drug_lists WHERE edition = 'next' AND name NOTNULL QUALIFY row_no = min(row_no) OVER (PARTITION BY name)

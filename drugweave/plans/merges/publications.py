@@ -1,0 +1,59 @@
+"""Merging successive raw deliveries into one stored publication table."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.dates import utc_date
+from drugweave.operators.upsert import MergedTable
+from drugweave.plans.cleaning import rules
+from drugweave.sources.store import Store
+from drugweave.sources.tables import read_table
+
+APPLIED = "applied_batches"
+
+
+def _first_of_each_title(rows: DataFrame) -> DataFrame:
+    return rules.distinct_publications(rows, n_copies=F.sum("n_copies"), last_fetched_at=F.max("last_fetched_at"))
+
+
+PUBLICATIONS = MergedTable("publications", _first_of_each_title)
+
+
+def merge_batch(store: Store, name: str, raw: DataFrame) -> bool:
+    """Merge raw publications unless a batch of this `name` is already in; tell whether anything was done.
+
+    The lowest `row_no` of a title wins whichever batch brings it, so batches may come in any order.
+    """
+    applied = store.facts.get(APPLIED, [])
+    if name in applied:
+        return False
+    batch = rules.clean_publications(raw).select(
+        "row_no",
+        *rules.DOCUMENT_FIELDS,
+        F.lit(1).cast("bigint").alias("n_copies"),
+        F.col("fetched_at").alias("last_fetched_at"),
+    )
+    PUBLICATIONS.merge(store, batch, facts={APPLIED: [*applied, name]})
+    return True
+
+
+def yearly_batches(raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """One named batch per UTC year of `fetched_at`, oldest first, then one of the rows without it."""
+    fetched_at = F.col("fetched_at")
+    micros = F.unix_micros(fetched_at)
+    years = raw.dropna(subset="fetched_at").groupBy(F.year(utc_date(fetched_at))).agg(F.min(micros), F.max(micros))
+    for year, first, last in sorted(years.collect()):
+        yield str(year), raw.where(fetched_at.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    yield "undated", raw.where(fetched_at.isNull())
+
+
+@job
+def merge_publication_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Upsert the raw publications year by year into a stored table that keeps the first record of each title."""
+    store = Store(spark, output)
+    for name, batch in yearly_batches(read_table(spark, folder, "raw_publications")):
+        merge_batch(store, name, batch)
+    return PUBLICATIONS.read(store)

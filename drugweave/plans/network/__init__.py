@@ -1,0 +1 @@
+"""Network analysis of a stored graph."""

@@ -1,0 +1,46 @@
+"""Which drugs, journals and documents matter most, overall or as seen from one drug."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup
+from drugweave.operators.walks import mutual_scores, pagerank, walk_with_restart
+from drugweave.plans.graph.storage import open_graph
+from drugweave.plans.network.edges import coverage_links, link_edges
+
+# Where walks start when no names are given.
+START_DRUGS = ("thuzamel", "pelzuvine")
+
+WALK_STEPS = 10
+RESTART_CHANCE = 0.15
+AUTHORITY_PASSES = 10
+
+
+@job
+def graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each node is: PageRank over all links, taken both ways, to within 0.1% for every node."""
+    graph = open_graph(spark, folder)
+    return pagerank(graph.nodes.select("id", "type"), link_edges(graph))
+
+
+@job
+def related_nodes_by_walk(spark: SparkSession, folder: str, names: Sequence[str] = START_DRUGS) -> DataFrame:
+    """How close drugs and journals are to each named drug over all paths, by a random walk that keeps returning."""
+    graph = open_graph(spark, folder)
+    starts = graph.nodes_of(model.DRUG_NODE).where(F.col("name").isin(*names))
+    scores = walk_with_restart(starts, link_edges(graph), WALK_STEPS, RESTART_CHANCE)
+    named = graph.nodes_of(model.DRUG_NODE, model.JOURNAL_NODE)
+    return lookup(scores, named, "id").select("start_id", "id", "type", "score")
+
+
+@job
+def journal_drug_authority(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals and drugs scored by each other: journals gain from widely covered drugs, drugs from broad journals."""
+    drugs, journals = mutual_scores(coverage_links(open_graph(spark, folder)), AUTHORITY_PASSES)
+    return drugs.select("id", F.lit(model.DRUG_NODE).alias("type"), "score").union(
+        journals.select("id", F.lit(model.JOURNAL_NODE), "score")
+    )

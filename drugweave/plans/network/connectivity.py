@@ -1,0 +1,47 @@
+"""What is connected with what in the whole graph, and how closely."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.components import connected_components
+from drugweave.operators.joins import lookup
+from drugweave.operators.traversal import estimate_reach, hop_distances
+from drugweave.plans.graph.graph import ENDS
+from drugweave.plans.graph.storage import open_graph
+from drugweave.plans.network.edges import link_edges
+from drugweave.scratch import materialize
+
+# Where distances are measured from when no names are given.
+START_DRUGS = ("velquorin",)
+
+
+@job
+def graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The connected piece of the graph that each node is in, and its size, to find literature that stands apart."""
+    graph = open_graph(spark, folder)
+    linked = connected_components(graph.legal_links().select(ENDS))
+    members = graph.nodes.select("id", "type").join(linked, "id", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "id")))
+    sizes = members.groupBy("component").agg(
+        F.count("*").alias("n_nodes"), F.count_if(F.col("type") == model.DRUG_NODE).alias("n_drugs")
+    )
+    return lookup(members.drop("type"), sizes, "component")
+
+
+@job
+def drug_hop_distances(spark: SparkSession, folder: str, names: Sequence[str] = START_DRUGS) -> DataFrame:
+    """The shortest chain of links from the named drugs to everything connected with them; `via_id` leads back."""
+    graph = open_graph(spark, folder)
+    starts = graph.nodes_of(model.DRUG_NODE).where(F.col("name").isin(*names))
+    return hop_distances(starts, link_edges(graph)).join(graph.nodes, "id").select("id", "type", "hops", "via_id")
+
+
+@job
+def approx_drug_neighbourhoods(spark: SparkSession, folder: str, hops: Sequence[int] = (2, 3, 4)) -> DataFrame:
+    """For every drug, about how many nodes lie within two, three and four links of it."""
+    graph = open_graph(spark, folder)
+    return estimate_reach(graph.nodes_of(model.DRUG_NODE), link_edges(graph), hops).withColumnRenamed("id", "drug_id")

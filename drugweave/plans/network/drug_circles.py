@@ -1,0 +1,48 @@
+"""The network of drugs that are named together. Two drugs are neighbours if they share a document."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.cohesion import core_numbers, degrees, propagate_labels, triangle_counts
+from drugweave.operators.joins import lookup
+from drugweave.plans.graph.graph import Graph
+from drugweave.plans.graph.storage import open_graph
+from drugweave.plans.network.edges import co_mention_edges
+
+COMMUNITY_PASSES = 10
+
+
+def _for_every_drug(graph: Graph, *measures: DataFrame) -> DataFrame:
+    drugs = graph.nodes_of(model.DRUG_NODE).select("id")
+    for measure in measures:
+        drugs = drugs.join(measure, "id", "left")
+    return drugs.withColumnsRenamed({"id": "drug_id", "degree": "n_neighbours"})
+
+
+@job
+def drug_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly knit each drug's circle is: the share of pairs of its neighbours that are neighbours too."""
+    graph = open_graph(spark, folder)
+    edges = co_mention_edges(graph)
+    n = F.col("n_neighbours")
+    clustering = F.when(n > 1, F.col("n_triangles") / (n * (n - 1) / 2)).otherwise(0.0)
+    return _for_every_drug(graph, degrees(edges), triangle_counts(edges)).fillna(0).withColumn("clustering", clustering)
+
+
+@job
+def drug_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drug's core number, which separates the dense core of drugs studied together from the fringe."""
+    graph = open_graph(spark, folder)
+    edges = co_mention_edges(graph)
+    return _for_every_drug(graph, degrees(edges), core_numbers(edges)).fillna(0)
+
+
+@job
+def drug_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of drugs that are usually studied together, by weighted label propagation."""
+    graph = open_graph(spark, folder)
+    labels = propagate_labels(co_mention_edges(graph), COMMUNITY_PASSES)
+    members = _for_every_drug(graph, labels).select("drug_id", F.coalesce("label", "drug_id").alias("community"))
+    return lookup(members, members.groupBy("community").agg(F.count("*").alias("n_members")), "community")

@@ -1,0 +1,6 @@
+-- Drugs that share documents, in both directions.
+-- uses: load_saved_links
+SELECT a.node_a_id AS drug_id, b.node_a_id AS neighbour_id, count(*) AS weight
+FROM load_saved_links a JOIN load_saved_links b USING (node_b_id, type, mention_type)
+WHERE mention_type <> 'journal' AND a.node_a_id <> b.node_a_id
+GROUP BY ALL

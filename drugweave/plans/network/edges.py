@@ -1,0 +1,27 @@
+"""The networks that can be read from a stored graph. Each is stored once, as its operators scan it many times."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.operators.baskets import item_pairs
+from drugweave.operators.messages import both_ways
+from drugweave.plans.graph.graph import ENDS, Graph
+from drugweave.scratch import scratch_table
+
+
+def link_edges(graph: Graph) -> DataFrame:
+    """All sound links, in both directions."""
+    return scratch_table(both_ways(graph.sound_links(), *ENDS))
+
+
+def coverage_links(graph: Graph) -> DataFrame:
+    """From each drug (`src`) to each journal that mentions it (`dst`)."""
+    return scratch_table(graph.mention_links(model.JOURNAL_NODE).select(ENDS).toDF("src", "dst"))
+
+
+def co_mention_edges(graph: Graph) -> DataFrame:
+    """Between drugs that share a document, in both directions; `weight` counts the shared documents."""
+    mentions = graph.mention_links(*model.DOCUMENT_NODES)
+    baskets = mentions.groupBy("node_b_id").agg(F.sort_array(F.collect_list("node_a_id")).alias("drugs"))
+    return scratch_table(both_ways(item_pairs(baskets, "drugs", weight=F.lit(1)), "item_a", "item_b", "weight"))

@@ -1,0 +1 @@
+"""Reports on how drugs are covered, by whom and when."""

@@ -1,0 +1,11 @@
+-- uses: document_mentions
+WITH classes AS (
+    SELECT name, level, CASE WHEN level = 0 THEN 'all'
+        WHEN regexp_matches(code, '^[A-Za-z]\d\d[A-Za-z]{2}') THEN upper(left(code, [1, 3, 4, 5][level]))
+        ELSE 'unknown' END AS class_code
+    FROM (SELECT name, trim(atccode, ' ') AS code, unnest([0, 1, 2, 3, 4]) AS level FROM curate_drugs)
+)
+SELECT level, class_code, count(DISTINCT name) AS n_drugs, count(DISTINCT drug) AS n_mentioned_drugs,
+    count(DISTINCT source || row_no) AS n_documents, count(DISTINCT journal) AS n_journals
+FROM classes LEFT JOIN document_mentions ON drug = name
+GROUP BY level, class_code

@@ -1,0 +1,10 @@
+-- uses: document_mentions
+WITH months AS (
+    SELECT drug, date_trunc('month', date)::DATE AS month, count(*) AS n FROM document_mentions WHERE date NOTNULL GROUP BY ALL
+)
+SELECT m.drug, m.month, m.n AS n_documents,
+    sum(if(o.month = m.month - INTERVAL 1 MONTH, o.n, 0))::BIGINT AS n_previous_month,
+    sum(if(o.month >= m.month - INTERVAL 12 MONTH AND o.month < m.month, o.n, 0))::BIGINT AS n_previous_year,
+    sum(o.n)::BIGINT AS n_so_far, m.n >= 5 AND 4 * m.n > n_previous_year AS is_surge
+FROM months m JOIN months o ON o.drug = m.drug AND o.month <= m.month
+GROUP BY m.drug, m.month, m.n

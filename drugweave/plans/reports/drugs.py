@@ -1,0 +1,83 @@
+"""Coverage of each drug and of each class of drugs."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+# How many leading characters of a class code name its class at levels 1 to 4.
+CLASS_WIDTHS = (1, 3, 4, 5)
+
+_WELL_FORMED_CODE = r"\A *([A-Za-z][0-9]{2}[A-Za-z]{2})"
+
+
+def profile_drugs(drugs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Counts, dates and the most active journal for every drug, mentioned or not."""
+    per_journal = mentions.groupBy("drug", "journal").agg(
+        F.count("*").alias("n_documents"),
+        F.count_if(F.col("source") == model.TRIAL).alias("n_trials"),
+        F.min("date").alias("earliest_date"),
+        F.max("date").alias("latest_date"),
+    )
+    most_first = F.when(F.col("journal").isNotNull(), F.struct(-F.col("n_documents"), "journal"))
+    per_drug = per_journal.groupBy("drug").agg(
+        F.sum(F.col("n_documents") - F.col("n_trials")).alias("n_publications"),
+        F.sum("n_trials").alias("n_trials"),
+        F.count("journal").alias("n_journals"),
+        F.min("earliest_date").alias("earliest_date"),
+        F.max("latest_date").alias("latest_date"),
+        F.min_by("journal", most_first).alias("top_journal"),
+    )
+    return drugs.select(F.col("name").alias("drug"), "atccode").join(per_drug, "drug", "left").fillna(0)
+
+
+def roll_up_classes(drugs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Drugs, documents and journals for each class at each level, each counted once per class.
+
+    A document's classes are made distinct within its own row, so documents need no distinct count per class.
+    """
+    code = F.nullif(F.upper(F.regexp_extract("atccode", _WELL_FORMED_CODE, 1)), F.lit(""))
+    coded = materialize(drugs.select(F.col("name").alias("drug"), code.alias("code")))
+    mentions = materialize(mentions.drop("date"))
+    key = ["level", "class_code"]
+    sizes = (
+        coded.join(mentions.groupBy("drug").count(), "drug", "left")
+        .select(F.inline(_classes(F.col("code"))), "count")
+        .groupBy(key)
+        .agg(F.count("*").alias("n_drugs"), F.count("count").alias("n_mentioned_drugs"))
+    )
+    classes = F.array_distinct(F.flatten(F.transform("codes", lambda entry: _classes(entry["code"]))))
+    reach = (
+        lookup(mentions, coded, "drug")
+        .groupBy("row_no", "source", "journal")
+        .agg(F.collect_list(F.struct("code")).alias("codes"))
+        .select(F.inline(classes), "journal")
+        .groupBy(*key, "journal")
+        .count()
+        .groupBy(key)
+        .agg(F.sum("count").alias("n_documents"), F.count("journal").alias("n_journals"))
+    )
+    return sizes.join(reach, key, "left").fillna(0)
+
+
+def _classes(code: Column) -> Column:
+    names = [F.lit("all"), *(F.coalesce(F.substring(code, 1, width), F.lit("unknown")) for width in CLASS_WIDTHS)]
+    return F.array(*(F.struct(F.lit(level).alias("level"), name.alias("class_code")) for level, name in enumerate(names)))
+
+
+@job
+def drug_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drug's coverage in publications, trials and journals, including drugs that nothing mentions."""
+    corpus = Corpus(spark, folder)
+    return profile_drugs(corpus.drugs, corpus.mentions)
+
+
+@job
+def atc_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Drug coverage rolled up the hierarchy of class codes; drugs without a well-formed code are `unknown`."""
+    corpus = Corpus(spark, folder)
+    return roll_up_classes(corpus.drugs, corpus.mentions)

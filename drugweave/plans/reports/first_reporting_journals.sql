@@ -1,0 +1,8 @@
+-- uses: journal_mentions
+SELECT journal, count(*) AS n_drugs, count(*) FILTER (days = 0) AS n_first,
+    avg(days) AS mean_lag_days, median(days) AS median_lag_days
+FROM (
+    SELECT journal, earliest_date - min(earliest_date) OVER (PARTITION BY drug) AS days
+    FROM journal_mentions WHERE earliest_date NOTNULL
+)
+GROUP BY journal

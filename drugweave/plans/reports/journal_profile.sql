@@ -1,0 +1,10 @@
+-- uses: journal_mentions
+WITH exclusive AS (SELECT drug FROM journal_mentions GROUP BY drug HAVING count(*) = 1)
+SELECT d.journal, count(DISTINCT row_no) FILTER (source = 'publication') AS n_publications,
+    count(DISTINCT row_no) FILTER (source = 'clinical_trial') AS n_trials,
+    count(DISTINCT source || row_no) FILTER (drug NOTNULL) AS n_mentioning,
+    n_mentioning / (n_publications + n_trials) AS mention_share, count(DISTINCT drug) AS n_drugs,
+    count(DISTINCT drug) FILTER (drug IN (FROM exclusive)) AS n_exclusive_drugs
+FROM curated_documents d LEFT JOIN document_mentions USING (source, row_no)
+WHERE d.journal NOTNULL
+GROUP BY d.journal

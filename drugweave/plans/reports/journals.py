@@ -1,0 +1,106 @@
+"""What each journal covers. Mentions are reduced to one row per journal and drug before anything else."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import top_per_group, with_rank
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.mentions.exact import by_journal
+from drugweave.scratch import materialize
+
+N_TOP_DRUGS = 5
+
+
+def _journal_drugs(tagged: DataFrame) -> DataFrame:
+    """`n_documents` per journal and drug; the null drug stands for documents that mention none.
+
+    `n_led` and `n_trials_led` count a document only under its first drug, so they add up to distinct documents.
+    """
+    leads = F.coalesce("index", F.lit(0)) == 0
+    return materialize(
+        tagged.where(F.col("journal").isNotNull())
+        .select("journal", "source", F.posexplode_outer("drugs").alias("index", "drug"))
+        .groupBy("journal", "drug")
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.count_if(leads).alias("n_led"),
+            F.count_if(leads & (F.col("source") == model.TRIAL)).alias("n_trials_led"),
+        )
+    )
+
+
+def profile_journals(tagged: DataFrame) -> DataFrame:
+    """Each journal's documents, the share of them that mention a drug, its drugs and those that only it has."""
+    pairs = _journal_drugs(tagged)
+    exclusive = pairs.dropna(subset="drug").groupBy("drug").count().where(F.col("count") == 1)
+    n_mentioning = F.sum(F.when(F.col("drug").isNotNull(), F.col("n_led")).otherwise(0))
+    return lookup(pairs, exclusive, "drug", "left").groupBy("journal").agg(
+        F.sum(F.col("n_led") - F.col("n_trials_led")).alias("n_publications"),
+        F.sum("n_trials_led").alias("n_trials"),
+        n_mentioning.alias("n_mentioning"),
+        (n_mentioning / F.sum("n_led")).alias("mention_share"),
+        F.count("drug").alias("n_drugs"),
+        F.count("count").alias("n_exclusive_drugs"),
+    )
+
+
+def favourite_drugs(tagged: DataFrame, k: int = N_TOP_DRUGS) -> DataFrame:
+    """Each journal's `k` most mentioned drugs, with their share of its documents that mention any drug."""
+    pairs = _journal_drugs(tagged).dropna(subset="drug")
+    totals = pairs.groupBy("journal").agg(F.sum("n_led").alias("n_mentioning"))
+    top = top_per_group(pairs, ["journal"], [F.desc("n_documents"), "drug"], k).join(totals, "journal")
+    return top.select("journal", "drug", "place", "n_documents", (top.n_documents / top.n_mentioning).alias("share"))
+
+
+def rank_by_year(mentions: DataFrame) -> DataFrame:
+    """Per year and journal: its different drugs, those new to it, all so far, and its rank in that year."""
+    yearly = (
+        mentions.dropna(subset=["journal", "date"])
+        .groupBy("drug", "journal")
+        .agg(F.sort_array(F.collect_set(F.year("date"))).alias("years"))
+        .select("journal", F.posexplode("years").alias("index", "year"))
+        .groupBy("year", "journal")
+        .agg(F.count("*").alias("n_drugs"), F.count_if(F.col("index") == 0).alias("n_new_drugs"))
+        .withColumn("n_drugs_so_far", F.sum("n_new_drugs").over(Window.partitionBy("journal").orderBy("year")))
+    )
+    return with_rank(yearly, "n_drugs", within=["year"])
+
+
+def reporting_lags(mentions: DataFrame) -> DataFrame:
+    """How often each journal is first on a drug, and by how many days it trails the first on average."""
+    pairs = materialize(by_journal(mentions).select("drug", "journal", "earliest_date").dropna())
+    firsts = pairs.groupBy("drug").agg(F.min("earliest_date").alias("first_date"))
+    lag = F.datediff("earliest_date", "first_date")
+    return lookup(pairs, firsts, "drug").groupBy("journal").agg(
+        F.count("*").alias("n_drugs"),
+        F.count_if(lag == 0).alias("n_first"),
+        F.avg(lag).alias("mean_lag_days"),
+        F.median(lag).alias("median_lag_days"),
+    )
+
+
+@job
+def journal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each journal's output, how much of it concerns drugs, and how many drugs only it covers."""
+    return profile_journals(Corpus(spark, folder).tagged)
+
+
+@job
+def top_drugs_per_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """The five drugs that each journal writes about most."""
+    return favourite_drugs(Corpus(spark, folder).tagged)
+
+
+@job
+def yearly_journal_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals ranked by different drugs in each year, and how their coverage grows."""
+    return rank_by_year(Corpus(spark, folder).mentions)
+
+
+@job
+def first_reporting_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """Which journals are first to write about drugs, and how far the others lag."""
+    return reporting_lags(Corpus(spark, folder).mentions)

@@ -1,0 +1,6 @@
+-- uses: document_mentions
+SELECT p.drug, p.row_no AS publication_row_no, p.date AS publication_date,
+    t.row_no AS trial_row_no, t.date AS trial_date, (p.date - t.date)::INT AS gap_days
+FROM (FROM document_mentions WHERE source = 'publication') p
+LEFT JOIN (FROM document_mentions WHERE source = 'clinical_trial') t ON t.drug = p.drug AND t.date <= p.date
+QUALIFY row_number() OVER (PARTITION BY p.drug, p.row_no ORDER BY t.date DESC, t.row_no) = 1

@@ -1,0 +1,127 @@
+"""Each drug's mentions over time.
+
+Mentions are first reduced to one row per drug and day or month. Windows run over that calendar, whose length does
+not depend on how popular the drug is, and no trial is ever paired with a publication.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup, union_all
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+FOLLOW_UP_DAYS = 365
+
+# A month is a surge if it has this many documents, and over this many times the mean of the twelve months before.
+SURGE_DOCUMENTS = 5
+SURGE_FACTOR = 3
+
+
+def _sum_between(column: str, order: Column, first: int, last: int) -> Column:
+    frame = Window.partitionBy("drug").orderBy(order).rangeBetween(first, last)
+    return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+
+def monthly_trend(mentions: DataFrame) -> DataFrame:
+    """Documents per drug and month, beside those of the month before, the year before and all time so far."""
+    month_no, n_documents = F.col("month_no"), F.col("n_documents")
+    return (
+        mentions.dropna(subset="date")
+        .groupBy("drug", F.trunc("date", "month").alias("month"))
+        .agg(F.count("*").alias("n_documents"))
+        .withColumn("month_no", F.year("month") * 12 + F.month("month"))
+        .withColumns({
+            "n_previous_month": _sum_between("n_documents", month_no, -1, -1),
+            "n_previous_year": _sum_between("n_documents", month_no, -12, -1),
+            "n_so_far": _sum_between("n_documents", month_no, Window.unboundedPreceding, 0),
+        })
+        .withColumn(
+            "is_surge", (n_documents >= SURGE_DOCUMENTS) & (12 * n_documents > SURGE_FACTOR * F.col("n_previous_year"))
+        )
+        .drop("month_no")
+    )
+
+
+def preceding_trials(mentions: DataFrame) -> DataFrame:
+    """For each mention in a publication, the drug's latest trial on or before its date; ties go to the lowest row."""
+    mentions = materialize(mentions.drop("journal"))
+    is_trial = F.col("source") == model.TRIAL
+    trial = F.when(F.col("trial_row_no").isNotNull(), F.struct("trial_row_no", F.col("date").alias("trial_date")))
+    calendar = (
+        mentions.dropna(subset="date")
+        .groupBy("drug", "date")
+        .agg(F.min(F.when(is_trial, F.col("row_no"))).alias("trial_row_no"))
+        .withColumn("latest", F.last(trial, ignorenulls=True).over(Window.partitionBy("drug").orderBy("date")))
+        .select("drug", "date", "latest.*")
+    )
+    return lookup(mentions.where(~is_trial), calendar, ["drug", "date"], "left").select(
+        "drug",
+        F.col("row_no").alias("publication_row_no"),
+        F.col("date").alias("publication_date"),
+        "trial_row_no",
+        "trial_date",
+        F.datediff("date", "trial_date").alias("gap_days"),
+    )
+
+
+def follow_ups(mentions: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """For each dated mention in a trial, the drug's publications in the `days` before and after, and journals after.
+
+    A journal counts for the days on which its next publication is at most `days` ahead. So each day that it publishes
+    opens a span, no earlier than its previous one, and closes it; a running sum of these changes counts journals.
+    """
+    mentions = materialize(mentions.dropna(subset="date").withColumn("day", F.unix_date("date")))
+    trials = mentions.where(F.col("source") == model.TRIAL)
+    day, named = F.col("day"), F.col("journal").isNotNull().cast("int")
+    previous_day = F.lag(day).over(Window.partitionBy("drug", "journal").orderBy(day))
+
+    def event(on: Column, n_publications: Column, change: Column) -> Column:
+        return F.struct(on.alias("day"), n_publications.alias("n_publications"), change.alias("journal_change"))
+
+    events = (
+        mentions.where(F.col("source") == model.PUBLICATION)
+        .groupBy("drug", "journal", day)
+        .count()
+        .withColumn("opens", F.greatest(day - days, previous_day))
+        .select("drug", F.inline(F.array(event(F.col("opens"), F.lit(0), named), event(day, F.col("count"), -named))))
+    )
+    calendar = (
+        union_all([events, trials.select("drug", day, F.lit(True).alias("has_trial"))])
+        .groupBy("drug", day)
+        .agg(*(F.sum(name).alias(name) for name in ("n_publications", "journal_change")), F.max("has_trial").alias("has_trial"))
+        .withColumns({
+            "n_before": _sum_between("n_publications", day, -days, -1),
+            "n_after": _sum_between("n_publications", day, 1, days),
+            "n_journals_after": _sum_between("journal_change", day, Window.unboundedPreceding, 0),
+        })
+        .where("has_trial")
+    )
+    return lookup(trials, calendar, ["drug", "day"]).select(
+        "drug",
+        F.col("row_no").alias("trial_row_no"),
+        F.col("date").alias("trial_date"),
+        "n_before",
+        "n_after",
+        "n_journals_after",
+    )
+
+
+@job
+def drug_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drug's mentions month by month, with sudden surges flagged."""
+    return monthly_trend(Corpus(spark, folder).mentions)
+
+
+@job
+def latest_trial_before_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """For each publication on a drug, the most recent trial of that drug that was known at the time."""
+    return preceding_trials(Corpus(spark, folder).mentions)
+
+
+@job
+def trial_follow_up_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much is published on a drug in the year before and the year after each of its trials."""
+    return follow_ups(Corpus(spark, folder).mentions)

@@ -1,0 +1,6 @@
+-- uses: journal_mentions
+SELECT journal, drug, row_number() OVER (PARTITION BY journal ORDER BY n_documents DESC, drug)::INT AS place,
+    n_documents, n_documents / total AS share
+FROM journal_mentions
+JOIN (SELECT journal, count(DISTINCT source || row_no) AS total FROM document_mentions GROUP BY journal) USING (journal)
+QUALIFY place <= 5

@@ -1,0 +1,8 @@
+-- uses: document_mentions
+SELECT t.drug, t.row_no AS trial_row_no, t.date AS trial_date,
+    count(*) FILTER (t.date - p.date BETWEEN 1 AND 365) AS n_before,
+    count(*) FILTER (p.date - t.date BETWEEN 1 AND 365) AS n_after,
+    count(DISTINCT p.journal) FILTER (p.date - t.date BETWEEN 1 AND 365) AS n_journals_after
+FROM (FROM document_mentions WHERE source = 'clinical_trial' AND date NOTNULL) t
+LEFT JOIN (FROM document_mentions WHERE source = 'publication') p ON p.drug = t.drug
+GROUP BY t.drug, t.row_no, t.date

@@ -1,0 +1 @@
+"""Work on the words of titles: an index, ranked search, typical words and matching of records."""

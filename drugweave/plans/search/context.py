@@ -1,0 +1,41 @@
+"""The title words that are most typical of each drug."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.text import words
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import top_per_group
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+N_WORDS = 5
+MIN_TOGETHER = 3
+
+
+def typical_words(tagged: DataFrame, drugs: DataFrame, k: int = N_WORDS) -> DataFrame:
+    """For each drug, the `k` words with the largest `share` of their documents mentioning it.
+
+    Drug names are no context, and neither are words that overlap with this drug's name.
+    """
+    titles = materialize(tagged.select("drugs", F.array_distinct(words(F.col("title"))).alias("words")))
+    occurrences = titles.select("drugs", F.explode("words").alias("word"))
+    drug, word = F.col("drug"), F.col("word")
+    vocabulary = occurrences.groupBy(word).count().join(drugs, word == F.col("name"), "left_anti")
+    together = (
+        occurrences.select(F.explode("drugs").alias("drug"), word)
+        .groupBy(drug, word)
+        .agg(F.count("*").alias("n_together"))
+        .where((F.col("n_together") >= MIN_TOGETHER) & ~word.contains(drug) & ~drug.contains(word))
+    )
+    shares = lookup(together, vocabulary, "word").withColumn("share", F.col("n_together") / F.col("count"))
+    top = top_per_group(shares, ["drug"], [F.desc("share"), F.desc("n_together"), word], k)
+    return top.select(drug, word, "place", "n_together", "share")
+
+
+@job
+def drug_context_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The five title words most typical of each drug, such as the conditions that it is studied for."""
+    corpus = Corpus(spark, folder)
+    return typical_words(corpus.tagged, corpus.drugs)

@@ -1,0 +1,8 @@
+-- uses: title_word_index, document_mentions
+SELECT drug, word,
+    row_number() OVER (PARTITION BY drug ORDER BY count(*) / n_documents DESC, count(*) DESC, word)::INT AS place,
+    count(*) AS n_together, count(*) / n_documents AS share
+FROM document_mentions JOIN title_word_index USING (source, row_no)
+WHERE NOT contains(word, drug) AND NOT contains(drug, word) AND word NOT IN (SELECT name FROM curate_drugs)
+GROUP BY drug, word, n_documents HAVING count(*) >= 3
+QUALIFY place <= 5

@@ -1,0 +1,73 @@
+"""Records that describe the same study although their titles differ."""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.functions.text import words
+from drugweave.operators.components import connected_components
+from drugweave.operators.joins import lookup
+from drugweave.operators.set_similarity import similar_arrays
+from drugweave.plans.cleaning.rules import clean_publications
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+MIN_TITLE_SIMILARITY = Fraction(4, 5)
+
+# Titles with fewer different words, such as "Reply to the editor", say nothing about the study.
+MIN_TITLE_WORDS = 5
+
+
+def match_titles(documents: DataFrame, threshold: Fraction = MIN_TITLE_SIMILARITY) -> DataFrame:
+    """Every trial and publication whose sets of title words have a Jaccard index of at least `threshold`."""
+    items = F.array_distinct(words(F.col("title"))).alias("items")
+    titles = materialize(documents.select("source", F.col("row_no").alias("id"), items))
+    trials, publications = (
+        titles.where((titles.source == source) & (F.size("items") >= MIN_TITLE_WORDS)).drop("source")
+        for source in (model.TRIAL, model.PUBLICATION)
+    )
+    return similar_arrays(trials, publications, threshold).toDF("trial_row_no", "publication_row_no", "jaccard")
+
+
+def cluster_records(records: DataFrame) -> DataFrame:
+    """Group rows through chains of equal ids and equal titles, and count each cluster's rows, ids and titles.
+
+    A row is tied only to the first row with its id and the first with its title, never to all copies. Each value
+    belongs to one cluster, so a cluster's distinct values are its rows that are such a first.
+    """
+    counted = {"base_id": "n_ids", "title": "n_titles"}
+    rows = tied = materialize(records.select("row_no", *counted))
+    for field in counted:
+        repeated = (
+            rows.dropna(subset=field)
+            .groupBy(field)
+            .agg(F.min("row_no").alias("first"), F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
+        )
+        first_row = F.when(F.col(field).isNotNull(), F.coalesce("first", "row_no"))
+        tied = lookup(tied, repeated, field, "left").withColumn(field, first_row).select(rows.columns)
+    tied = materialize(tied)
+
+    ties = tied.select("row_no", F.explode(F.array(*counted)).alias("first")).where(F.col("first") != F.col("row_no"))
+    members = tied.join(connected_components(ties).toDF("row_no", "cluster"), "row_no", "left")
+    members = materialize(members.withColumn("cluster", F.coalesce("cluster", "row_no")))
+    sizes = members.groupBy("cluster").agg(
+        F.count("*").alias("n_rows"),
+        *(F.count_if(F.col(field) == F.col("row_no")).alias(name) for field, name in counted.items()),
+    )
+    return lookup(members.select("row_no", "cluster"), sizes, "cluster")
+
+
+@job
+def match_trials_to_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """Trials and the publications that report them, by nearly equal titles. No qualifying pair is missed."""
+    return match_titles(Corpus(spark, folder).documents)
+
+
+@job
+def publication_record_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records of the same publication, found through equal ids and titles, which catches corrected titles."""
+    return cluster_records(clean_publications(Corpus(spark, folder).raw_publications))

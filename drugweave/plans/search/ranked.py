@@ -1,0 +1,61 @@
+"""Free-text search over titles, ranked by BM25 (Robertson and Zaragoza, 2009)."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.functions.text import words
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import top_per_group
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+# What is searched for when no searches are given.
+SAVED_SEARCHES = ("velquorin relapse children", "randomised trial orquenol", "sleep quality night workers")
+
+N_RESULTS = 20
+
+# BM25's saturation of repeated words, and the weight of its correction for title length.
+K1 = 1.2
+B = 0.75
+
+
+def search(documents: DataFrame, searches: Sequence[str], k: int = N_RESULTS) -> DataFrame:
+    """The `k` best documents for each search. Scores equal to six decimals go to publications, then to lower rows.
+
+    One scan serves all searches and keeps of each title only its length and the words that were asked for.
+    """
+    texts = F.array_distinct(F.lit(list(searches)).cast("array<string>"))
+    terms = documents.sparkSession.range(1).select(F.explode(texts).alias("search"))
+    terms = terms.withColumn("word", F.explode(F.array_distinct(words(F.lower("search")))))
+    wanted = words(F.lower(F.lit(" ".join(searches))))
+    titles = materialize(
+        documents.withColumn("words", words(F.col("title"))).select(
+            *model.DOCUMENT_KEY,
+            F.size("words").alias("length"),
+            F.filter("words", lambda word: F.array_contains(wanted, word)).alias("hits"),
+        )
+    )
+    n_titles, mean_length = titles.where(F.col("length") > 0).agg(F.count("*"), F.avg("length")).first()
+
+    hits = titles.withColumn("word", F.explode(F.array_distinct("hits")))
+    n = F.count("*")
+    rarity = hits.groupBy("word").agg(F.log(1 + (n_titles - n + 0.5) / (n + 0.5)).alias("rarity"))
+    repeats = F.size("hits") - F.size(F.array_remove("hits", F.col("word")))
+    damping = K1 * (1 - B + B * F.col("length") / F.lit(mean_length))
+    scores = (
+        lookup(hits, rarity.join(terms, "word"), "word")
+        .groupBy("search", *model.DOCUMENT_KEY)
+        .agg(F.sum(F.col("rarity") * (K1 + 1) * repeats / (repeats + damping)).alias("score"))
+    )
+    order = [F.round("score", 6).desc(), F.col("source") != model.PUBLICATION, "row_no"]
+    return top_per_group(scores, ["search"], order, k).select("search", "place", *model.DOCUMENT_KEY, "score")
+
+
+@job
+def search_titles(spark: SparkSession, folder: str, searches: Sequence[str] = SAVED_SEARCHES) -> DataFrame:
+    """The twenty publications and trials that best match each free-text search."""
+    return search(Corpus(spark, folder).documents, searches)
