@@ -1,0 +1,70 @@
+"""Keep journal mentions and the ranking of journals current while publications and trials stream in."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from drugweave.functions.text import digest
+from drugweave.model import DOCUMENT_KEY
+from drugweave.operators.dedup import keep_first
+from drugweave.operators.numbering import with_rank
+from drugweave.operators.upsert import MergedTable
+from drugweave.plans.cleaning.rules import distinct_documents
+from drugweave.plans.mentions.exact import drugs_per_journal
+from drugweave.scratch import materialize
+from drugweave.sources.store import Store
+from drugweave.streaming.runner import Landing, stored_rows_for
+
+OWNERS = "title_owners"
+RANKING = "ranking"
+
+_OWNER_COLUMNS = ("title_key", "row_no", "journal")
+
+
+def _net_counts(changes: DataFrame) -> DataFrame:
+    totals = changes.groupBy("drug", "journal").agg(F.sum("n_documents").alias("n_documents"))
+    return totals.where(F.col("n_documents") != 0)
+
+
+JOURNAL_MENTIONS = MergedTable("journal_mentions", _net_counts)
+
+
+def start(landing: Landing, output: str) -> StreamingQuery:
+    """Upsert the journal mentions and replace the ranking after each batch.
+
+    A title belongs to its lowest row so far. When a lower one arrives late, the title's drugs are withdrawn from the
+    former row's journal and credited to the new one.
+    """
+    matcher = landing.matcher()
+
+    def update(records: DataFrame, store: Store, facts: dict) -> None:
+        claims = materialize(
+            matcher.tag(distinct_documents(records), "title", DOCUMENT_KEY, "drugs")
+            .where(F.size("drugs") > 0)
+            .select(digest(F.concat_ws(":", "source", "title")).alias("title_key"), "row_no", "journal", "drugs")
+        )
+        owners = keep_first(stored_rows_for(claims, store, OWNERS, _OWNER_COLUMNS), ["title_key"], ["row_no"])
+        won = materialize(
+            claims.join(owners.toDF("title_key", "former_row_no", "former_journal"), "title_key", "left")
+            .where(F.col("former_row_no").isNull() | (F.col("row_no") < F.col("former_row_no")))
+        )
+        changes = (
+            won.select("drugs", F.inline(F.array(_change("journal", 1), _change("former_journal", -1))))
+            .dropna(subset="journal")
+            .select(F.explode("drugs").alias("drug"), "journal", "n_documents")
+        )
+        ranking = with_rank(drugs_per_journal(JOURNAL_MENTIONS.with_batch(store, changes)), "n_drugs")
+        JOURNAL_MENTIONS.merge(
+            store, changes, replace={RANKING: ranking}, append={OWNERS: won.select(*_OWNER_COLUMNS)}, facts=facts
+        )
+
+    return landing.start(landing.records().select(*DOCUMENT_KEY, "title", "journal"), output, update)
+
+
+def _change(journal: str, n_documents: int) -> Column:
+    return F.struct(F.col(journal).alias("journal"), F.lit(n_documents).cast("bigint").alias("n_documents"))
+
+
+def read(store: Store) -> DataFrame:
+    """The current ranking."""
+    return store.read(RANKING)

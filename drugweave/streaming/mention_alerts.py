@@ -1,0 +1,29 @@
+"""Raise one alert when a title that mentions a drug is first seen, and none for its repeats."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from drugweave.model import DOCUMENT_KEY
+from drugweave.sources.store import Store
+from drugweave.streaming.runner import Landing, first_seen
+
+ALERTS = "alerts"
+
+
+def start(landing: Landing, output: str) -> StreamingQuery:
+    """Append an alert for each drug in each title that is new to its source. Repeats are never searched."""
+    matcher = landing.matcher()
+
+    def update(titles: DataFrame, store: Store, facts: dict) -> None:
+        tagged = matcher.tag(titles, "title", DOCUMENT_KEY, "drugs")
+        alerts = tagged.select(F.explode("drugs").alias("drug"), *titles.columns)
+        store.commit(append={ALERTS: alerts}, facts=facts)
+
+    titles = landing.records().select("source", "title", "row_no")
+    return landing.start(first_seen(titles, ["source", "title"]), output, update)
+
+
+def read(store: Store) -> DataFrame:
+    """All alerts so far."""
+    return store.read(ALERTS)

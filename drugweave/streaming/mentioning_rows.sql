@@ -1,0 +1,3 @@
+-- Every row that may raise an alert; each drug, source and title gets one from any of its rows.
+-- uses: clean_text_fields, curate_drugs
+SELECT name AS drug, source, title, c.row_no FROM clean_text_fields c JOIN curate_drugs ON contains(title, name)

@@ -1,0 +1,26 @@
+"""Ingest CSV and JSON files as they land, and keep the cleaned publication table current."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from drugweave.operators.upsert import MergedTable
+from drugweave.plans.cleaning.ingest import QUARANTINE, file_publications, first_in_files
+from drugweave.sources.deliveries import parse_files, refused_files
+from drugweave.sources.store import Store
+from drugweave.streaming.runner import Landing
+
+PUBLICATIONS = MergedTable("publications", first_in_files)
+
+
+def start(landing: Landing, output: str) -> StreamingQuery:
+    """Upsert the records of `publication_files`. A late file with a lower number takes its titles over."""
+
+    def update(parsed: DataFrame, store: Store, facts: dict) -> None:
+        PUBLICATIONS.merge(store, file_publications(parsed), append={QUARANTINE: refused_files(parsed)}, facts=facts)
+
+    return landing.start(parse_files(landing.stream("publication_files")), output, update)
+
+
+def read(store: Store) -> DataFrame:
+    """The first record of each title so far."""
+    return PUBLICATIONS.read(store)

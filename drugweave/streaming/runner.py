@@ -1,0 +1,102 @@
+"""What all streams share: their input, exactly-once output, and recognising repeats."""
+
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from drugweave.functions.text import digest
+from drugweave.operators.joins import broadcast_if_small, lookup
+from drugweave.operators.substring import TermMatcher
+from drugweave.plans.cleaning import rules
+from drugweave.plans.corpus import drug_matcher
+from drugweave.scratch import materialize
+from drugweave.sources.store import Store
+from drugweave.sources.tables import SCHEMAS, read_table, table_path
+
+LAST_BATCH = "last_batch"
+
+# Stores one batch: it gets the rows, the store, and the facts that must go into its one commit.
+Update = Callable[[DataFrame, Store, dict], None]
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder of raw tables, each a folder into which Parquet files keep landing.
+
+    The drug list is read once, from `drug_folder` or else from the same folder. A stream works off what has landed and
+    stops, unless an `interval` such as "1 minute" keeps it running.
+    """
+
+    spark: SparkSession
+    folder: str
+    drug_folder: str | None = None
+    files_per_batch: int = 1000
+    interval: str | None = None
+
+    def stream(self, table: str) -> DataFrame:
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(table_path(self.folder, table))
+
+    def publications(self) -> DataFrame:
+        return rules.clean_publications(self.stream("raw_publications"))
+
+    def records(self) -> DataFrame:
+        """The cleaned publications and trials as one stream."""
+        return rules.both_sources(self.publications(), rules.clean_trials(self.stream("raw_trials")))
+
+    def matcher(self) -> TermMatcher:
+        return drug_matcher(read_table(self.spark, self.drug_folder or self.folder, "raw_drugs"))
+
+    def start(self, rows: DataFrame, output: str, update: Update) -> StreamingQuery:
+        """Apply each batch of `rows` to the store at `output` exactly once, across failures and restarts.
+
+        Spark may deliver a batch again after a failure. Its number is committed with its results, so it is recognised.
+        """
+        store = Store(self.spark, output)
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            # Even a repeated batch is computed in full, as stateful steps save their state on the way.
+            batch = self._in_own_session(materialize(batch))
+            if batch_id > store.facts.get(LAST_BATCH, -1):
+                update(batch, store, {LAST_BATCH: batch_id})
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{output}/_progress")
+        return writer.trigger(**trigger).start()
+
+    def _in_own_session(self, batch: DataFrame) -> DataFrame:
+        """Leave the stream's private session, in which Spark may have turned off adaptive plans and skew joins."""
+        view = f"batch_{uuid.uuid4().hex}"
+        batch.createGlobalTempView(view)
+        try:
+            return self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+
+
+def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of `keys` that the stream has never had before. The state holds 32 bytes for each.
+
+    Streaming deduplication has no map-side step, so each task thins out its own copies first. A very common key then
+    reaches its state partition a few times per task, not once per row.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["_key"].unique(), batch["_key"]))
+
+    keyed = rows.withColumn("_key", digest(F.to_json(F.struct(*keys))))
+    return keyed.mapInArrow(thin, keyed.schema).dropDuplicates(["_key"]).drop("_key")
+
+
+def stored_rows_for(batch: DataFrame, store: Store, table: str, columns: Sequence[str]) -> DataFrame:
+    """The stored rows that have a `title_key` of the batch. For a batch of usual size the history is not shuffled."""
+    if not store.has(table):
+        return batch.select(*columns).limit(0)
+    return lookup(store.read(table), broadcast_if_small(batch.select("title_key")), "title_key", "left_semi")

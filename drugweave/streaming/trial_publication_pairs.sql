@@ -1,0 +1,11 @@
+-- uses: clean_text_fields, curate_drugs
+WITH pairs AS MATERIALIZED (
+    SELECT t.row_no AS trial_row_no, p.row_no AS publication_row_no, t.title,
+        epoch_us(rp.fetched_at) - epoch_us(rt.fetched_at) AS gap
+    FROM clean_text_fields t JOIN clean_text_fields p ON p.title = t.title
+    JOIN raw_trials rt ON rt.row_no = t.row_no JOIN raw_publications rp ON rp.row_no = p.row_no
+    WHERE t.source = 'clinical_trial' AND p.source = 'publication'
+)
+SELECT trial_row_no, publication_row_no, title, (gap // 86400000000)::INT AS delay_days
+FROM pairs SEMI JOIN curate_drugs ON contains(title, name)
+WHERE gap BETWEEN 0 AND 365 * 86400000000

@@ -1,0 +1,78 @@
+"""Notice drug trials that appear as a publication of the same title within a year."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from drugweave import model
+from drugweave.functions.dates import MICROS_PER_DAY, whole_days
+from drugweave.functions.text import digest
+from drugweave.operators.joins import salted_join, union_all
+from drugweave.scratch import materialize
+from drugweave.sources.store import Store
+from drugweave.streaming.runner import Landing, stored_rows_for
+
+SEEN = "seen_rows"
+PAIRS = "pairs"
+
+MAX_DELAY_DAYS = 365
+
+_SEEN_COLUMNS = ("title_key", "source", "row_no", "micros")
+
+
+def start(landing: Landing, output: str) -> StreamingQuery:
+    """Append each pair of a trial and a publication as soon as the second of them arrives.
+
+    Earlier rows are kept in a table, not in the state of a stream join, where all rows of a very common title would be
+    bound to one task.
+    """
+    matcher = landing.matcher()
+
+    def update(records: DataFrame, store: Store, facts: dict) -> None:
+        new = materialize(
+            matcher.tag(records, "title", model.DOCUMENT_KEY, "drugs")
+            .where(F.size("drugs") > 0)
+            .select(digest(F.col("title")).alias("title_key"), *records.columns)
+        )
+        rows = materialize(union_all([new, stored_rows_for(new, store, SEEN, _SEEN_COLUMNS)]))
+        store.commit(append={PAIRS: _new_pairs(rows), SEEN: new.select(*_SEEN_COLUMNS)}, facts=facts)
+
+    timed = landing.records().dropna(subset="fetched_at")
+    records = timed.select(*model.DOCUMENT_KEY, "title", F.unix_micros("fetched_at").alias("micros"))
+    return landing.start(records, output, update)
+
+
+def _new_pairs(rows: DataFrame) -> DataFrame:
+    """The pairs with at least one new row. Only new rows have their `title`.
+
+    A trial only meets publications of its own or the next period of time, and an old trial only the new ones of them.
+    """
+    period, is_new = whole_days(F.col("micros"), MAX_DELAY_DAYS), F.col("title").isNotNull()
+    key = ["title_key", "period", "publication_is_new"]
+    publications = rows.where(rows.source == model.PUBLICATION).select("title_key", period, is_new, "row_no", "micros", "title")
+    trials = (
+        rows.where(rows.source == model.TRIAL)
+        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .withColumn("publication_is_new", F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))))
+        .select(*key, "row_no", "micros", "title")
+    )
+    delay = F.col("published") - F.col("registered")
+    return (
+        salted_join(
+            trials.toDF(*key, "trial_row_no", "registered", "trial_title"),
+            publications.toDF(*key, "publication_row_no", "published", "title"),
+            key,
+        )
+        .where(delay.between(0, MAX_DELAY_DAYS * MICROS_PER_DAY))
+        .select(
+            "trial_row_no",
+            "publication_row_no",
+            F.coalesce("title", "trial_title").alias("title"),
+            whole_days(delay).alias("delay_days"),
+        )
+    )
+
+
+def read(store: Store) -> DataFrame:
+    """All pairs so far."""
+    return store.read(PAIRS)

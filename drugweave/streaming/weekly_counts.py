@@ -1,0 +1,40 @@
+"""Count incoming publications per drug and week of event time, however late they come."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from drugweave.functions.dates import utc_week
+from drugweave.operators.upsert import MergedTable
+from drugweave.sources.store import Store
+from drugweave.streaming.runner import Landing, first_seen
+
+
+def _totals(rows: DataFrame, key: str = "drug") -> DataFrame:
+    return rows.groupBy("week_start", key).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_titles").alias("n_titles"))
+
+
+WEEKLY_COUNTS = MergedTable("weekly_counts", _totals)
+
+
+def start(landing: Landing, output: str) -> StreamingQuery:
+    """Upsert the weekly counts. A title adds to `n_titles` only when it is new to its week, so both are plain sums."""
+    matcher = landing.matcher()
+    key = ["week_start", "title"]
+
+    def update(increments: DataFrame, store: Store, facts: dict) -> None:
+        tagged = matcher.tag(_totals(increments, "title"), "title", key, "drugs")
+        per_drug = tagged.select("week_start", F.explode("drugs").alias("drug"), "n_rows", "n_titles")
+        WEEKLY_COUNTS.merge(store, per_drug, facts=facts)
+
+    timed = landing.publications().dropna(subset="fetched_at")
+    rows = timed.select(utc_week(F.col("fetched_at")).alias("week_start"), "title")
+    increments = rows.withColumns({"n_rows": F.lit(1), "n_titles": F.lit(0)}).unionByName(
+        first_seen(rows, key).withColumns({"n_rows": F.lit(0), "n_titles": F.lit(1)})
+    )
+    return landing.start(increments, output, update)
+
+
+def read(store: Store) -> DataFrame:
+    """The mentioning rows and their different titles for each week and drug so far."""
+    return WEEKLY_COUNTS.read(store)

@@ -1,0 +1,6 @@
+-- uses: clean_text_fields, curate_drugs
+SELECT date_trunc('week', fetched_at AT TIME ZONE 'UTC')::DATE AS week_start, name AS drug,
+    count(*) AS n_rows, count(DISTINCT c.title) AS n_titles
+FROM clean_text_fields c JOIN raw_publications USING (row_no) JOIN curate_drugs ON contains(c.title, name)
+WHERE source = 'publication' AND fetched_at NOTNULL
+GROUP BY ALL
