@@ -1,0 +1,65 @@
+"""Telling trial titles from publication titles, to find trial reports that were filed as publications."""
+
+import logging
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.text import WORD
+from drugweave.model import DOCUMENT_KEY, TRIAL
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.learning.holdout import is_history
+from drugweave.scratch import materialize
+from drugweave.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+MODEL = "source_model"
+
+N_FEATURES = 1 << 16
+
+
+def train(documents: DataFrame, store: Store) -> None:
+    """Fit a logistic regression on hashed title words and save it in `store`; with no documents, note that instead."""
+    folder = None
+    if not documents.isEmpty():
+        learner = Pipeline(stages=[
+            RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD, gaps=False, toLowercase=False),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True),
+            LogisticRegression(family="binomial", maxIter=15, regParam=0.05),
+        ])
+        folder = store.unused_folder(MODEL)
+        learner.fit(_labelled(documents)).save(f"{store.root}/{folder}")
+    store.commit(facts={MODEL: folder})
+
+
+def score(documents: DataFrame, store: Store) -> DataFrame:
+    """Each document's `trial_score` from 0 to 1 by the stored model; one half if there was nothing to learn from."""
+    trial_score = F.lit(0.5)
+    if store.facts[MODEL]:
+        documents = PipelineModel.load(f"{store.root}/{store.facts[MODEL]}").transform(documents)
+        trial_score = vector_to_array(F.col("probability"))[1]
+    return documents.select(*DOCUMENT_KEY, trial_score.alias("trial_score"))
+
+
+def _labelled(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("label", (F.col("source") == TRIAL).cast("double"))
+
+
+@job
+def classify_document_source(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn from earlier titles what a trial looks like, and score each recent or undated title."""
+    titled = materialize(Corpus(spark, folder).documents.select(*DOCUMENT_KEY, "title", "date")).dropna(subset="title")
+    store = Store(spark, output)
+    train(titled.where(is_history()), store)
+    scores = materialize(score(titled.where(~is_history()), store))
+    if not scores.isEmpty():
+        quality = BinaryClassificationEvaluator(rawPredictionCol="trial_score").evaluate(_labelled(scores))
+        log.info("Held-out area under the ROC curve: %.3f", quality)
+    return scores

@@ -1,0 +1,92 @@
+"""Inferring a drug's main class from the words and journals that it appears with."""
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.text import words
+from drugweave.operators.joins import lookup
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+MIN_DOCUMENTS = 5
+
+# A clue's vote grows with this power of its purity, so that a few telling clues outweigh many vague ones.
+SHARPNESS = 3
+
+# The clue that every document has. It counts documents, and falls back on the commonest group.
+_ANY_DOCUMENT = ""
+
+# Votes are whole numbers, so their sum does not depend on the order of rows.
+_VOTE_SCALE = 1_000_000
+
+
+def infer_groups(tagged: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Each sufficiently mentioned drug with its `drug_group` and the `predicted_group` that the others suggest.
+
+    Each title word and journal of a drug is a clue, and votes for the group that most other drugs with that clue have.
+    The drug itself is subtracted from every count, so each prediction is exactly that of a model trained without it.
+    """
+    clues = F.concat(F.array_distinct(words(F.col("title"))), F.array(F.lit(_ANY_DOCUMENT), F.concat(F.lit("in "), "journal")))
+    evidence = materialize(
+        tagged.where(F.size("drugs") > 0)
+        .select("drugs", F.explode(clues).alias("clue"))
+        .dropna(subset="clue")
+        .select(F.explode("drugs").alias("drug"), "clue")
+        .groupBy("drug", "clue")
+        .agg(F.count("*").alias("n_documents"))
+    )
+    group = F.nullif(F.upper(F.regexp_extract("atccode", r"\A[A-Za-z]", 0)), F.lit(""))
+    mentioned = evidence.where((F.col("clue") == _ANY_DOCUMENT) & (F.col("n_documents") >= MIN_DOCUMENTS)).drop("clue")
+    known = materialize(mentioned.join(drugs.select("name", group).toDF("drug", "drug_group"), "drug"))
+    evidence = lookup(evidence, known.drop("n_documents"), "drug")
+
+    # Taking one drug away can only let the runner-up win, so two groups per clue are enough.
+    leaders = (
+        evidence.dropna(subset="drug_group")
+        .groupBy("clue", "drug_group")
+        .count()
+        .groupBy("clue")
+        .agg(
+            F.sum("count").alias("n_drugs"),
+            F.slice(F.sort_array(F.collect_list(_standing(F.col("count"), F.col("drug_group")))), 1, 2).alias("leaders"),
+        )
+    )
+    own = F.col("drug_group")
+    without_self = F.transform("leaders", lambda leader: (
+        _standing(-leader["deficit"] - F.equal_null(leader["group"], own).cast("int"), leader["group"])
+    ))
+    support = -F.col("winner.deficit")
+    purity = support / (F.col("n_drugs") - own.isNotNull().cast("int") + 1)
+    predictions = (
+        lookup(evidence, leaders, "clue")
+        .withColumn("winner", F.array_min(without_self))
+        .where(support > 0)
+        .groupBy("drug", F.col("winner.group").alias("group"))
+        .agg(F.sum(F.ceil(purity**SHARPNESS * F.log1p("n_documents") * _VOTE_SCALE)).alias("votes"))
+        .groupBy("drug")
+        .agg(F.min(_standing(F.col("votes"), F.col("group")))["group"].alias("predicted_group"))
+    )
+    return known.join(predictions, "drug", "left")
+
+
+def _standing(count: Column, group: Column) -> Column:
+    """Sorts the highest count first, and equal counts by group."""
+    return F.struct((-count).alias("deficit"), group.alias("group"))
+
+
+@job
+def predict_drug_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drug's main class as inferred from where and how it is mentioned, to fill and check class codes."""
+    corpus = Corpus(spark, folder)
+    predictions = materialize(infer_groups(corpus.tagged, corpus.drugs))
+    per_group = predictions.dropna(subset="drug_group").groupBy("drug_group").agg(
+        F.count("*").alias("n_drugs"), F.count_if(F.col("predicted_group") == F.col("drug_group")).alias("n_right")
+    )
+    rates = per_group.agg(F.sum("n_right") / F.sum("n_drugs"), F.max("n_drugs") / F.sum("n_drugs")).first()
+    log.info("Leave-one-out accuracy %s; always naming the commonest group gives %s", *rates)
+    return predictions

@@ -1,0 +1,35 @@
+"""Short vectors for drugs and journals, whose dot product says how close two nodes are."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.plans.graph.graph import Graph
+from drugweave.plans.graph.storage import open_graph
+from drugweave.plans.learning.factors import factorize
+from drugweave.plans.network.edges import coverage_links
+from drugweave.sources.store import publish
+
+DIMENSIONS = 32
+
+
+def embed(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
+    """A `vector` of length 1 for each drug and journal that is linked to one of the other kind, from the links alone."""
+    pairs = coverage_links(graph).toDF("drug", "journal").withColumn("strength", F.lit(1.0))
+    journals, drugs = factorize(pairs, dimensions, confidence=10.0, penalty=0.1)
+    nodes = drugs.select("drug", F.lit(model.DRUG_NODE), "factors").toDF("id", "type", "factors").union(
+        journals.select("journal", F.lit(model.JOURNAL_NODE), "factors")
+    )
+    length = F.col("length")
+    # Factors that have shrunk to nothing have no direction, and get the diagonal.
+    vector = F.transform("factors", lambda value: F.when(length > 0, value / length).otherwise(dimensions**-0.5))
+    return nodes.withColumn("length", F.aggregate("factors", F.lit(0.0), lambda total, value: F.hypot(total, value))).select(
+        "id", "type", vector.alias("vector")
+    )
+
+
+@job
+def graph_node_embeddings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn and store vectors for the drugs and journals of a stored graph, for similarity search."""
+    return publish(embed(open_graph(spark, folder)), "vectors", output)

@@ -1,0 +1,39 @@
+"""Latent factors of journals and drugs, shared by forecasts and embeddings."""
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import number_rows
+from drugweave.plans.learning.holdout import SEED
+from drugweave.session import in_parallel
+
+_PAIRS_PER_BLOCK = 50_000
+
+
+def factorize(pairs: DataFrame, rank: int, confidence: float, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """Factor a stored table of distinct `journal, drug, strength` by implicit-feedback ALS (Hu et al., 2008).
+
+    Returns the journals and the drugs, each with a gapless `number` and its `factors`. `confidence` is how much more a
+    unit of strength counts than an absent pair, and `penalty` keeps the factors small.
+    """
+    spark = pairs.sparkSession
+    journals, drugs, n_pairs = in_parallel(
+        spark,
+        lambda: number_rows(pairs.select("journal").distinct(), ["journal"], "number").rows,
+        lambda: number_rows(pairs.select("drug").distinct(), ["drug"], "number").rows,
+        pairs.count,
+    )
+    if not n_pairs:
+        no_factors = F.array().cast("array<float>")
+        return journals.withColumn("factors", no_factors), drugs.withColumn("factors", no_factors)
+
+    ratings = lookup(lookup(pairs, journals.toDF("journal", "user"), "journal"), drugs.toDF("drug", "item"), "drug")
+    learner = ALS(rank=rank, maxIter=6, regParam=penalty, implicitPrefs=True, alpha=confidence, ratingCol="strength", seed=SEED)
+    learner.setNumBlocks(min(n_pairs // _PAIRS_PER_BLOCK + 2, spark.sparkContext.defaultParallelism))
+    fitted = learner.fit(ratings)
+    return (
+        journals.join(fitted.userFactors.toDF("number", "factors"), "number"),
+        drugs.join(fitted.itemFactors.toDF("number", "factors"), "number"),
+    )

@@ -1,0 +1,91 @@
+"""Predicting the drugs that each journal will take up next."""
+
+import logging
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup, union_all
+from drugweave.operators.numbering import number_rows, top_per_group
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.learning.factors import factorize
+from drugweave.plans.learning.holdout import is_history
+from drugweave.scratch import materialize
+from drugweave.session import in_parallel
+from drugweave.sources.store import publish
+
+log = logging.getLogger(__name__)
+
+N_SUGGESTIONS = 10
+
+# The factors of at most this many drugs, a few megabytes, travel to the tasks of one scoring pass.
+DRUGS_PER_PASS = 20_000
+
+
+def suggest(history: DataFrame, k: int = N_SUGGESTIONS, drugs_per_pass: int = DRUGS_PER_PASS) -> DataFrame:
+    """For each journal, the `k` drugs new to it that journals with similar interests cover, with `place` from 1.
+
+    `history` is a stored table of distinct `journal, drug, strength`. Every drug is considered for every journal, but
+    within a task's arrays: only the best leave it.
+    """
+    journals, drugs = factorize(history, rank=24, confidence=3.0, penalty=0.3)
+    drugs = materialize(drugs)
+    covered = lookup(history, drugs.select("drug", "number"), "drug")
+    passes = []
+    for first in range(0, max(drugs.count(), 1), drugs_per_pass):
+        in_pass = F.col("number").between(first, first + drugs_per_pass - 1)
+        places = covered.where(in_pass).groupBy("journal").agg(F.collect_list(F.col("number") - first).alias("covered"))
+        best = _best_uncovered(drugs.where(in_pass).toArrow().sort_by("number"), k)
+        passes.append(journals.join(places, "journal", "left").select("journal", F.inline(best)))
+    return top_per_group(union_all(passes), ["journal"], [F.desc("score"), "drug"], k).select("journal", "place", "drug")
+
+
+def _best_uncovered(drugs: pa.Table, k: int) -> Column:
+    names, drug_factors = drugs["drug"].to_pylist(), np.array(drugs["factors"].to_pylist())
+
+    @F.arrow_udf("array<struct<drug: string, score: double>>")
+    def best(factors: pa.Array, covered: pa.Array) -> pa.Array:
+        chosen = []
+        for journal_factors, places in zip(factors.to_pylist(), covered.to_pylist()):
+            scores = drug_factors @ journal_factors
+            scores[places or []] = -np.inf
+            top = np.argpartition(-scores, min(k, len(names)) - 1)[:k]
+            chosen.append([(names[place], scores[place]) for place in top if scores[place] > -np.inf])
+        return pa.array(chosen, pa.list_(pa.struct({"drug": pa.string(), "score": pa.float64()})))
+
+    return best("factors", "covered")
+
+
+def suggest_popular(history: DataFrame, k: int = N_SUGGESTIONS) -> DataFrame:
+    """The baseline: the drugs that most journals cover. With n of its own, a journal finds k among the first n + k."""
+    drugs, n_drugs = number_rows(history.groupBy("drug").count(), [F.desc("count"), "drug"])
+    positions = F.sequence(F.lit(0), F.least(F.col("count") + k, F.lit(n_drugs)) - 1)
+    shortlists = history.groupBy("journal").count().select("journal", F.explode(positions).alias("position"))
+    candidates = lookup(shortlists, drugs, "position").join(history, ["journal", "drug"], "left_anti")
+    return top_per_group(candidates, ["journal"], ["position"], k).select("journal", "place", "drug")
+
+
+@job
+def forecast_journal_mentions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Ten drugs that each journal is expected to take up, and whether it did in the held-out years."""
+    pairs = materialize(
+        Corpus(spark, folder)
+        .mentions.dropna(subset=["journal", "date"])
+        .groupBy("journal", "drug")
+        .agg(F.count_if(is_history()).alias("strength"), F.bool_or(~is_history()).alias("is_hit"))
+    )
+    history = pairs.where(F.col("strength") > 0).drop("is_hit")
+
+    def judged(suggestions: DataFrame) -> DataFrame:
+        return suggestions.join(pairs, ["journal", "drug"], "left").select(*suggestions.columns, "is_hit").fillna(False)
+
+    suggestions, baseline_hits = in_parallel(
+        spark,
+        lambda: publish(judged(suggest(history)), "suggestions", output),
+        lambda: judged(suggest_popular(history)).where("is_hit").count(),
+    )
+    log.info("%d hits; suggesting the most covered drugs gives %d", suggestions.where("is_hit").count(), baseline_hits)
+    return suggestions

@@ -1,0 +1,19 @@
+"""The split by time that models are trained and judged on."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Models learn only from documents dated before this year.
+HELD_OUT_FROM = 2024
+
+SEED = 7
+
+
+def is_history(held_out_from: int = HELD_OUT_FROM) -> Column:
+    """Whether a row's `date` allows it into training; undated rows are held out."""
+    return F.coalesce(F.year("date") < held_out_from, F.lit(False))
+
+
+def hit_rate(predicted: Column, actual: Column) -> Column:
+    """The share of right predictions among the rows whose actual value is known."""
+    return F.try_divide(F.count_if(predicted == actual), F.count(actual))

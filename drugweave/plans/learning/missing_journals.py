@@ -1,0 +1,79 @@
+"""Suggesting a journal from a title.
+
+The model is a decision list (Yarowsky, 1994): each word points to the journal that uses it most, and a title follows
+its most reliable word. It is a table with one row per word, so it grows with neither the documents nor the journals,
+where a multinomial model would need a weight for every word and journal.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.text import words
+from drugweave.model import DOCUMENT_KEY
+from drugweave.operators.joins import lookup
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.learning.holdout import hit_rate, is_history
+from drugweave.scratch import materialize
+from drugweave.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+RULES = "journal_rules"
+COMMONEST = "commonest_journal"
+
+# Imagined counterexamples for every word, so that a word seen once or twice is not trusted fully.
+SMOOTHING = 2
+
+
+def train(documents: DataFrame, store: Store) -> None:
+    """Store the commonest journal of `documents`, and the words that are a better guide than always naming it."""
+    most_first = F.struct(-F.col("count"), "journal")
+    commonest, base_rate = (
+        documents.groupBy("journal").count().agg(F.min_by("journal", most_first), F.max("count") / F.sum("count")).first()
+    )
+    rules = (
+        documents.select("journal", F.explode(F.array_distinct(words(F.col("title")))).alias("word"))
+        .groupBy("word", "journal")
+        .count()
+        .groupBy("word")
+        .agg(
+            F.min_by("journal", most_first).alias("suggestion"),
+            (F.max("count") / (F.sum("count") + SMOOTHING)).alias("reliability"),
+        )
+        .where(F.col("reliability") > F.lit(base_rate))
+    )
+    store.commit(replace={RULES: rules}, facts={COMMONEST: commonest})
+
+
+def predict(documents: DataFrame, store: Store) -> DataFrame:
+    """Each document with its `journal` and the `predicted_journal` that a stored model gives for its title."""
+    title_words = documents.withColumn("word", F.explode_outer(words(F.col("title"))))
+    best_first = F.when(F.col("suggestion").isNotNull(), F.struct(-F.col("reliability"), "suggestion"))
+    predicted = F.coalesce(F.min_by("suggestion", best_first), F.lit(store.facts[COMMONEST]))
+    return (
+        lookup(title_words, store.read(RULES), "word")
+        .select(*DOCUMENT_KEY, "journal", "suggestion", "reliability")
+        .unionByName(documents.select(*DOCUMENT_KEY, "journal"), allowMissingColumns=True)
+        .groupBy("row_no", "source", "journal")
+        .agg(predicted.alias("predicted_journal"))
+        .select(*DOCUMENT_KEY, "journal", "predicted_journal")
+    )
+
+
+@job
+def predict_missing_journal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn journals from earlier titles, and suggest one for each titled document that is recent or lacks one."""
+    titled = materialize(Corpus(spark, folder).documents.drop("base_id")).dropna(subset="title")
+    is_training = is_history() & F.col("journal").isNotNull()
+    trained = Store(spark, output)
+    train(titled.where(is_training), trained)
+
+    reloaded = Store(spark, trained.root)
+    predictions = materialize(predict(titled.where(~is_training), reloaded))
+    guesses = (F.col("predicted_journal"), F.lit(reloaded.facts[COMMONEST]))
+    rates = predictions.agg(*(hit_rate(guess, F.col("journal")) for guess in guesses)).first()
+    log.info("Held-out accuracy %s; always naming the commonest journal gives %s", *rates)
+    return predictions

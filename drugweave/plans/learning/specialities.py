@@ -1,0 +1,72 @@
+"""Sorting journals into specialities by the drugs that they write about."""
+
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.vectors import collect_sparse_vector
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import number_rows
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.learning.holdout import SEED
+from drugweave.plans.mentions.exact import by_journal
+from drugweave.scratch import materialize
+from drugweave.session import in_parallel
+from drugweave.sources.store import publish
+
+N_SPECIALITIES = 20
+MIN_DRUGS = 5
+
+# K-means stops at a local optimum, so it is started several times and the tightest result is kept.
+N_STARTS = 3
+
+
+def journal_profiles(mentions: DataFrame) -> DataFrame:
+    """`journal, n_drugs, drug, weight`: each journal's documents per drug, scaled to Euclidean length 1."""
+    counts = materialize(by_journal(mentions).select("journal", "drug", "n_documents"))
+    journals = counts.groupBy("journal").agg(F.count("*").alias("n_drugs"), F.sum(counts.n_documents**2).alias("squares"))
+    profiles = lookup(counts, journals.where(F.col("n_drugs") >= MIN_DRUGS), "journal")
+    weight = F.col("n_documents") / F.sqrt("squares")
+    return materialize(profiles.select("journal", "n_drugs", "drug", weight.alias("weight")))
+
+
+def assign_clusters(profiles: DataFrame, k: int = N_SPECIALITIES) -> DataFrame:
+    """`profiles` with the `cluster` that k-means gives each journal."""
+    drugs, n_drugs = number_rows(profiles.select("drug").distinct(), ["drug"])
+    if not n_drugs:
+        return profiles.withColumn("cluster", F.lit(0))
+    features = collect_sparse_vector(F.col("position"), F.col("weight"), n_drugs).alias("features")
+    vectors = materialize(lookup(profiles, drugs, "drug").groupBy("journal").agg(features))
+    starts = (partial(KMeans(k=k, seed=SEED + start, maxIter=15).fit, vectors) for start in range(N_STARTS))
+    tightest = min(in_parallel(profiles.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
+    clusters = materialize(tightest.transform(vectors).select("journal", F.col("prediction").alias("cluster")))
+    return lookup(profiles, clusters, "journal")
+
+
+def mean_profiles(clustered: DataFrame) -> DataFrame:
+    """Each cluster's `mean` weight for each drug that one of its journals has."""
+    sizes = clustered.groupBy("cluster").agg(F.count_distinct("journal").alias("n_journals"))
+    totals = lookup(clustered.groupBy("cluster", "drug").agg(F.sum("weight").alias("total")), sizes, "cluster")
+    return totals.select("cluster", "drug", (F.col("total") / F.col("n_journals")).alias("mean"))
+
+
+def distances(clustered: DataFrame, means: DataFrame) -> DataFrame:
+    """Each journal's `distance` to its cluster's mean. For a profile of length 1 its own drugs are enough for that."""
+    lengths = means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("squares"))
+    overlaps = (
+        lookup(clustered, means, ["cluster", "drug"])
+        .groupBy("journal", "n_drugs", "cluster")
+        .agg(F.sum(F.col("weight") * F.col("mean")).alias("overlap"))
+    )
+    distance = F.sqrt(F.greatest(1 - 2 * F.col("overlap") + F.col("squares"), F.lit(0.0)))
+    return lookup(overlaps, lengths, "cluster").select("journal", "n_drugs", "cluster", distance.alias("distance"))
+
+
+@job
+def cluster_journals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Sort journals into twenty specialities, and store each speciality's mean drug profile."""
+    clustered = assign_clusters(journal_profiles(Corpus(spark, folder).mentions))
+    return distances(clustered, publish(mean_profiles(clustered), "mean_profiles", output))

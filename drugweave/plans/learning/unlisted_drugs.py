@@ -1,0 +1,85 @@
+"""Proposing drug names that the list lacks."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.functions.text import words
+from drugweave.operators.joins import lookup
+from drugweave.operators.substring import TermMatcher
+from drugweave.operators.typos import one_edit_pairs
+from drugweave.plans.corpus import Corpus
+from drugweave.scratch import materialize
+
+MIN_WORD_LENGTH = 5
+ENDING_LENGTHS = (2, 3, 4, 5)
+
+# A neighbouring word describes a word if it stands beside at least this share of its occurrences.
+MIN_CONTEXT_SHARE = 0.1
+
+MIN_SCORE = 0.5
+
+_SCHEMA = "word string, score double, n_occurrences bigint, contexts array<string>"
+
+
+def describe_words(documents: DataFrame) -> DataFrame:
+    """Each title `word` with `n_occurrences` and its usual `contexts`, like `of _` and `_ versus`."""
+    title_words, place = F.col("words"), F.col("place")
+    contexts = F.array(
+        F.concat_ws(" ", F.coalesce(F.get(title_words, place - 1), F.lit("^")), F.lit("_")),
+        F.concat_ws(" ", F.lit("_"), F.coalesce(F.get(title_words, place + 1), F.lit("$"))),
+    )
+    counts = materialize(
+        documents.select(words(F.col("title")).alias("words"))
+        .select(title_words, F.posexplode_outer(title_words).alias("place", "word"))
+        .where(F.length("word") >= MIN_WORD_LENGTH)
+        .select("word", F.explode(contexts).alias("context"))
+        .groupBy("word", "context")
+        .count()
+    )
+    totals = counts.groupBy("word").agg(F.shiftright(F.sum("count"), 1).alias("n_occurrences"))
+    usual = F.when(F.col("count") >= MIN_CONTEXT_SHARE * F.col("n_occurrences"), F.col("context"))
+    return lookup(counts, totals, "word").groupBy("word", "n_occurrences").agg(
+        F.sort_array(F.collect_list(usual)).alias("contexts")
+    )
+
+
+def propose_names(documents: DataFrame, drugs: DataFrame) -> DataFrame:
+    """The title words that end like listed drug names and stand where those stand, with a `score` up to 1.
+
+    A classifier learns to tell the words of listed names from all others. It is kept too simple to memorise single
+    words, so the unlisted names are the words that it gets "wrong". Words that contain a listed name, or are one
+    typing error away from a word of one, are no news and are left out.
+    """
+    drugs = materialize(drugs.select("name"))
+    listed = drugs.select(F.explode(words(F.col("name"))).alias("term")).distinct()
+    endings = F.array(*(F.right("word", F.lit(length)) for length in ENDING_LENGTHS))
+    described = (
+        describe_words(documents)
+        .join(listed, F.col("word") == F.col("term"), "left")
+        .withColumns({"label": F.col("term").isNotNull().cast("double"), "traits": F.concat(endings, "contexts")})
+    )
+    examples = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 16).transform(materialize(described))
+    if examples.isEmpty():
+        return documents.sparkSession.createDataFrame([], _SCHEMA)
+
+    fitted = LogisticRegression(family="binomial", maxIter=20, regParam=0.002, elasticNetParam=0.8).fit(examples)
+    score = vector_to_array(F.col("probability"))[1].alias("score")
+    unlisted = fitted.transform(examples.where(F.col("label") == 0)).select("word", score, "n_occurrences", "contexts")
+    likely = materialize(unlisted.where(F.col("score") >= MIN_SCORE))
+    return (
+        TermMatcher(drugs).tag(likely, "word", ["word"], "names")
+        .where(F.size("names") == 0)
+        .join(one_edit_pairs(likely.select("word"), listed), "word", "left_anti")
+        .drop("names")
+    )
+
+
+@job
+def suggest_unlisted_drugs(spark: SparkSession, folder: str) -> DataFrame:
+    """Words in titles that are probably drug names missing from the list, likeliest first."""
+    corpus = Corpus(spark, folder)
+    return propose_names(corpus.documents, corpus.drugs).orderBy(F.desc("score"), "word")

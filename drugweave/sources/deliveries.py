@@ -25,7 +25,7 @@ OK = "ok"
 WHOLE_FILE_BYTES = 32 << 20
 
 _PARSERS = {CSV: parse_csv, JSON: parse_json}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def file_format(file_name: Column, formats: Sequence[str] = (CSV, JSON)) -> Column:

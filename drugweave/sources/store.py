@@ -88,8 +88,7 @@ class Store:
         `check` is shown the store as it would be after the commit, and refuses it by raising.
         """
         replace, append = replace or {}, append or {}
-        version = self.version + 1
-        commit_id = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+        version, commit_id = self.version + 1, self._next_commit_id()
         tables = dict(self._state["tables"])
         writes = []
         for name, rows in {**replace, **append}.items():
@@ -108,12 +107,19 @@ class Store:
         self._at(f"{_COMMITS}/{version:08d}.json").create_text(json.dumps(state, indent=1))
         self._state = state
 
+    def unused_folder(self, name: str) -> str:
+        """A new subfolder for something that is no table, such as a model. It counts once a committed fact names it."""
+        return f"{name}/{self._next_commit_id()}"
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which the storage's retention policy may expire."""
         present = [f"{name}/{folder}" for name in self._state["tables"] for folder in self._at(name).names()]
         current = {folder for table in self._state["tables"].values() for folder in table["folders"]}
         return [f"{self.root}/{folder}" for folder in present if folder not in current]
 
+    def _next_commit_id(self) -> str:
+        return f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
     def _at(self, relative: str) -> Location:
         return Location(self.spark, f"{self.root}/{relative}")
 

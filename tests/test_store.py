@@ -1,0 +1,77 @@
+from pathlib import Path
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from drugweave.operators.upsert import MergedTable
+from drugweave.scratch import scratch_folder
+from drugweave.sources.store import JSON, Store
+from tests.support import assert_rows
+
+
+def test_replace_and_append(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(replace={"a": spark.range(2)}, append={"b": spark.range(1)}, facts={"kept": 1, "changed": 1})
+    before, replaced = store.read("a"), store.folders("a")
+    store.commit(replace={"a": spark.range(5, 6)}, append={"b": spark.range(7, 8)}, facts={"changed": 2})
+
+    reopened = Store(spark, str(tmp_path))
+    assert_rows(reopened.read("a"), [(5,)])
+    assert_rows(reopened.read("b"), [(0,), (7,)])
+    assert reopened.facts == {"kept": 1, "changed": 2}
+    assert reopened.superseded_folders() == replaced
+    assert_rows(before, [(0,), (1,)])
+
+
+def test_a_failed_write_changes_no_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(replace={"a": spark.range(1)})
+    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    with pytest.raises(PySparkException):
+        store.commit(replace={"a": spark.range(5), "b": failing})
+    for reader in (store, Store(spark, str(tmp_path))):
+        assert_rows(reader.read("a"), [(0,)])
+        assert not reader.has("b")
+
+
+def test_a_check_sees_the_draft_and_can_refuse_it(spark, tmp_path):
+    def refuse(draft):
+        raise ValueError(f"{draft.read('a').count()} rows")
+
+    with pytest.raises(ValueError, match="3 rows"):
+        Store(spark, str(tmp_path)).commit(replace={"a": spark.range(3)}, check=refuse)
+    assert Store(spark, str(tmp_path)).commit_id is None
+
+
+def test_a_stale_writer_is_refused(spark, tmp_path):
+    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    first.commit(facts={"by": "first"})
+    with pytest.raises(FileExistsError):
+        second.commit(facts={"by": "second"})
+    assert Store(spark, str(tmp_path)).facts == {"by": "first"}
+
+
+def test_json_keeps_nulls_and_absent_things_fail(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(replace={"a": spark.createDataFrame([(1, None)], "n int, text string")}, file_format=JSON)
+    assert "".join(part.read_text() for part in Path(store.folders("a")[0]).glob("*.json")) == '{"n":1,"text":null}\n'
+    with pytest.raises(FileNotFoundError):
+        store.read("b")
+    with pytest.raises(ValueError, match="lacks other"):
+        store.read("a", "n int, other string")
+
+
+def test_a_merged_table_stays_in_few_folders(spark):
+    table = MergedTable("counts", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_folders=2)
+    store = Store(spark)
+    for size in range(1, 5):
+        table.merge(store, spark.range(size).withColumn("n", F.lit(1)))
+        assert len(store.folders("counts")) <= 2
+        assert_rows(table.read(store), [(i, size - i) for i in range(size)])
+
+
+def test_scratch_folders_lie_in_the_shared_folder(spark):
+    folder = scratch_folder(spark, "test")
+    assert folder.startswith(spark.sparkContext.getCheckpointDir())
+    assert spark.conf.get("spark.checkpoint.dir", "") in folder
