@@ -1,0 +1,11 @@
+"""Local variables for column expressions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once per row, however often `body` uses it, even inside functions over arrays."""
+    return F.transform(F.array(value), body)[0]

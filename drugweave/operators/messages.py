@@ -39,6 +39,11 @@ def is_own() -> Column:
     return F.col("src") == F.col("id")
 
 
+def own_value(column: str) -> Column:
+    """Aggregates the rows of `send` to the value that the node itself had."""
+    return F.first(F.when(is_own(), F.col(column)), ignorenulls=True)
+
+
 def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply `step` several times, storing the state regularly and at the end so that no failure starts it over."""
     for done in range(1, times + 1):

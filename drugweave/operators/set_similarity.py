@@ -6,12 +6,15 @@ joined on, so the items that nearly every set has never pair anything up, though
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drugweave.operators.joins import lookup, salted_join, spread
 from drugweave.operators.numbering import number_within
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_table
 
 # Sets are compared in slices of the item ids, so that no array grows with a set.
 _IDS_PER_SLICE = 8192
@@ -19,6 +22,9 @@ _IDS_PER_SLICE = 8192
 # Up to this size a set is indexed by pairs of items, which are far more selective; beyond it they would be too many.
 _PAIRED_UP_TO = 40
 
+# How many of the commonest items are ranked by frequency; their hashes take 4 MB.
+N_RANKED = 500_000
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs `set_a` < `set_b` with a Jaccard index of at least `threshold`, with `n_shared` and `n_either`.
@@ -64,63 +70,86 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
 
-def similar_arrays(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_arrays(left: DataFrame, right: DataFrame, threshold: Fraction, n_ranked: int = N_RANKED) -> DataFrame:
     """All pairs of `left_id` and `right_id` whose `jaccard` index is at least `threshold`.
 
-    Both sides have an `id` and `items`, a non-empty array of distinct values, and are read more than once.
+    Both sides have an `id` and `items`, a non-empty array of distinct values, and are read more than once. Candidates
+    meet on a signature. Each also carries a bitmap of its items, in which every differing bit proves a differing item
+    (Sandes et al., 2020), so nearly all false candidates are dropped before any array is fetched.
     """
     sides = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    signatures = materialize(_signatures(sides, threshold))
-    of_left = signatures.where("is_left").select("signature", "id", "size").toDF("signature", "left_id", "left_size")
-    of_right = signatures.where("not is_left").select("signature", "id", "size").toDF("signature", "right_id", "size")
+    signatures = materialize(_signatures(sides, threshold, n_ranked))
+
+    def side(name: str, is_left: bool) -> DataFrame:
+        own = (F.col(column).alias(f"{name}_{column}") for column in ("id", "size", "bitmap"))
+        return signatures.where(F.col("is_left") == is_left).select("signature", *own)
+
+    both_sizes = F.col("left_size") + F.col("right_size")
+    needed, n_shared = _overlap_needed(both_sizes, threshold), F.col("n_shared")
+    known_to_differ = F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap")))
     candidates = (
-        salted_join(of_left, of_right, ["signature"])
-        .where(F.least("left_size", "size") >= _ceil(F.greatest("left_size", "size"), threshold))
-        .select("left_id", "right_id")
+        salted_join(side("left", True), side("right", False), ["signature"])
+        .where((known_to_differ <= both_sizes - 2 * needed) & (F.least("left_size", "right_size") >= needed))
+        .select("left_id", "right_id", "left_size", "right_size")
         .distinct()
     )
-    compared = lookup(candidates, left.select("id", "items").toDF("left_id", "left_items"), "left_id")
-    n_shared = F.col("n_shared")
-    n_either = F.size("left_items") + F.size("right_items") - n_shared
+    compared = lookup(scratch_table(candidates), left.select("id", "items").toDF("left_id", "left_items"), "left_id")
     return (
         lookup(compared, right.select("id", "items").toDF("right_id", "right_items"), "right_id")
         .withColumn("n_shared", F.size(F.array_intersect("left_items", "right_items")))
-        .where(n_shared >= _ceil(n_either, threshold))
-        .select("left_id", "right_id", (n_shared / n_either).alias("jaccard"))
+        .where(n_shared >= needed)
+        .select("left_id", "right_id", (n_shared / (both_sizes - n_shared)).alias("jaccard"))
     )
 
 
-def _signatures(sides: DataFrame, threshold: Fraction) -> DataFrame:
-    """Hashes of which any two similar arrays have one in common.
+def _signatures(sides: DataFrame, threshold: Fraction, n_ranked: int) -> DataFrame:
+    """Hashes of which any two similar arrays of different sides have one in common.
 
-    An array of n items shares at least ceil(t * n) with a similar one, so their two rarest shared items are among its
-    first n - ceil(t * n) + 2. Items that only one side has take up places there, but need no signature.
+    If two arrays must share k items, the second rarest of those has at most n - k + 1 items before it in an array of
+    n. An array signs once for being the smaller of two, where k is high and few items qualify, and once for being the
+    larger. It signs with pairs of items, or with single ones where pairs would be too many or need not exist.
     """
-    occurrences = sides.select("is_left", "id", F.explode("items").alias("item"))
-    frequencies = occurrences.groupBy("item").agg(
-        F.count("*").alias("frequency"), (F.min("is_left") != F.max("is_left")).alias("on_both_sides")
-    )
-    entry = F.struct("frequency", F.xxhash64("item").alias("hash"), "on_both_sides")
-    size, prefix = F.col("size"), F.col("prefix")
-    rarest = F.slice("ordered", 1, size - _ceil(size, threshold) + 2)
-    pairs = F.flatten(F.transform(prefix, lambda first, index: (
-        F.transform(F.slice(prefix, index + 2, size), lambda second: F.xxhash64(first, second))
-    )))
-    may_meet_small = _ceil(size, threshold) <= _PAIRED_UP_TO
-    may_share_one_or_meet_large = (_ceil(size, threshold) < 2) | (size > _PAIRED_UP_TO)
-    signatures = F.concat(
-        F.when(may_meet_small, pairs).otherwise(F.array()),
-        F.when(may_share_one_or_meet_large, prefix).otherwise(F.array()),
+    size, place, rarest_first = F.col("size"), F.col("place"), F.col("rarest_first")
+    least_shared = _ceil(size, threshold)
+    spare = size - F.when(F.col("is_smaller"), _overlap_needed(size + size, threshold)).otherwise(least_shared)
+    signs_singly = ((least_shared < 2) | (size > _PAIRED_UP_TO)) & (place <= spare)
+    partners = F.concat(
+        F.slice(rarest_first, 1, F.when(least_shared <= _PAIRED_UP_TO, place).otherwise(0)),
+        F.slice(rarest_first, place + 1, signs_singly.cast("int")),
     )
+    left_is_smaller = F.col("is_left") == F.col("is_smaller")
+    hashed = sides.select("is_left", "id", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
     return (
-        lookup(occurrences, frequencies, "item")
-        .groupBy("id", "is_left")
-        .agg(F.count("*").cast("int").alias("size"), F.sort_array(F.collect_list(entry)).alias("ordered"))
-        .withColumn("prefix", F.filter(rarest, lambda item: item["on_both_sides"])["hash"])
-        .select("is_left", "id", size, F.explode(signatures).alias("signature"))
+        hashed.select("is_left", "id", F.size("items").alias("size"), _by_rarity(hashed, n_ranked).alias("ordered"))
+        .select("is_left", "id", size, "ordered.*", F.explode(F.lit([True, False])).alias("is_smaller"))
+        .select("*", F.posexplode(F.slice(rarest_first, 1, spare + 2)).alias("place", "item"))
+        .withColumn("partner", F.explode(partners))
+        .select("is_left", "id", size, "bitmap", F.xxhash64("item", "partner", left_is_smaller).alias("signature"))
     )
 
 
+def _by_rarity(hashed: DataFrame, n_ranked: int) -> Column:
+    """Each row's hashed `items` as `rarest_first`, and their `bitmap`.
+
+    Any order that all rows share gives the right result. So only the `n_ranked` commonest items are sent to the tasks,
+    all others count as equally rare, and no item has to be shuffled to learn its rank.
+    """
+    counts = hashed.select(F.explode("items").alias("item")).groupBy("item").count()
+    commonest = counts.orderBy(F.desc("count"), "item").limit(n_ranked).toArrow()["item"].combine_chunks()
+
+    @F.arrow_udf("struct<rarest_first: array<bigint>, bitmap: bigint>")
+    def order(arrays: pa.Array) -> pa.Array:
+        sizes, items = arrays.value_lengths().to_numpy(), arrays.flatten().to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        rank = pc.index_in(items, commonest).fill_null(n_ranked).to_numpy()
+        ordered = items[np.lexsort((items, -rank, np.repeat(np.arange(len(sizes)), sizes)))]
+        bitmaps = np.bitwise_xor.reduceat(1 << (items & 63), offsets[:-1])
+        columns = [pa.ListArray.from_arrays(offsets, ordered), pa.array(bitmaps)]
+        return pa.StructArray.from_arrays(columns, ["rarest_first", "bitmap"])
+
+    return order("items")
+
+
 def _overlap_needed(both_sizes: Column, threshold: Fraction) -> Column:
     return _ceil(both_sizes, threshold / (1 + threshold))
 

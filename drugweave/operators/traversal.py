@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drugweave.operators.joins import lookup, union_all
-from drugweave.operators.messages import is_own, send, with_loops
+from drugweave.operators.messages import own_value, send, with_loops
 from drugweave.scratch import scratch_table
 
 # Sketches of 2^10 registers take about half a kilobyte and have a standard error of about 3%.
@@ -44,7 +44,7 @@ def estimate_reach(nodes: DataFrame, edges: DataFrame, hops: Sequence[int]) -> D
         state = (
             send(into_nodes if hop == max(hops) else edges, state)
             .groupBy("id")
-            .agg(F.hll_union_agg("sketch").alias("sketch"), F.max(F.when(is_own(), F.col("estimates"))).alias("estimates"))
+            .agg(F.hll_union_agg("sketch").alias("sketch"), own_value("estimates").alias("estimates"))
             .withColumn("estimates", F.array_append("estimates", estimate))
         )
     return (

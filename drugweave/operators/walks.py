@@ -1,13 +1,10 @@
 """Scores from walks over a graph: PageRank, walks with restart, and mutual reinforcement."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drugweave.operators.joins import lookup
-from drugweave.operators.messages import STEPS_PER_PLAN, is_own, repeat, send, with_loops
+from drugweave.operators.messages import STEPS_PER_PLAN, is_own, own_value, repeat, send, with_loops
 from drugweave.scratch import scratch_table
 
 
@@ -20,25 +17,25 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     which turns the largest residual into the bound that ends the loop.
     """
     edges = with_loops(edges)
+    plain, degree, weight = F.col("plain"), F.col("degree"), F.col("weight")
+    updates = [
+        (F.count("*") - 1).alias("degree"),
+        (1 + damping * F.sum(F.when(~is_own(), F.col("x") / degree))).alias("plain"),
+        own_value("x").alias("before"),
+        own_value("before").alias("earlier"),
+        (1 / (1 - damping**2 / 4 * own_value("weight"))).alias("weight"),
+    ]
+    extrapolated = weight * plain + (1 - weight) * F.col("earlier")
+
+    def step(state: DataFrame) -> DataFrame:
+        return send(edges, state).groupBy("id").agg(*updates).withColumn("x", extrapolated).drop("earlier")
+
+    # The first step from the uniform guess is a plain one, after which the recurrence of the weights starts at 2.
     guess = F.lit(1 / (1 - damping))
-    degrees = edges.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("degree"))
-    state = degrees.withColumns({"x": guess, "before": guess})
-    plain, degree = F.col("plain"), F.col("degree")
-    weights = _chebyshev_weights(damping)
+    degrees = edges.groupBy(F.col("src").alias("id")).agg(updates[0])
+    state = step(degrees.withColumns({"x": guess, "before": guess, "weight": F.lit(0.0)})).withColumn("weight", F.lit(2.0))
     while True:
-        for weight in islice(weights, STEPS_PER_PLAN):
-            state = (
-                send(edges, state.select("id", "degree", "x", "before"))
-                .groupBy("id")
-                .agg(
-                    (F.count("*") - 1).alias("degree"),
-                    (1 + damping * F.sum(F.when(~is_own(), F.col("x") / degree))).alias("plain"),
-                    F.max(F.when(is_own(), F.col("before"))).alias("earlier"),
-                    F.max(F.when(is_own(), F.col("x"))).alias("before"),
-                )
-                .withColumn("x", weight * plain + (1 - weight) * F.col("earlier"))
-            )
-        state = scratch_table(state)
+        state = repeat(state, step, STEPS_PER_PLAN)
         residual, lowest = state.agg(F.max(F.abs(plain - F.col("before")) / degree), F.min(plain / degree)).first()
         if residual is None or residual * damping / (1 - damping) <= lowest * tolerance / (1 + tolerance):
             break
@@ -48,14 +45,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     return scores.select(*nodes.columns, (F.coalesce(plain, F.lit(1.0)) / total).alias("score"))
 
 
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
-
-
 def walk_with_restart(starts: DataFrame, edges: DataFrame, steps: int, restart: float) -> DataFrame:
     """For each `start_id`, the chance (`score`) that its walker is at `id` after `steps` steps, where it is not 0.
 

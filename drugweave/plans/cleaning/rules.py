@@ -1,5 +1,8 @@
 """How each kind of raw record is cleaned, and which of several copies survives."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,33 +23,41 @@ def drug_name(drug: Column) -> Column:
 
 def clean_drugs(raw: DataFrame) -> DataFrame:
     """Clean the name. The class code keeps its case and padding."""
-    return raw.select(drug_name(raw.drug).alias("name"), unless_missing(raw.atccode).alias("atccode"), "row_no")
+    name, atccode = _rule(drug_name, "drug"), _rule(unless_missing, "atccode")
+    return raw.select(name.alias("name"), atccode.alias("atccode"), "row_no")
 
 
 def clean_publications(raw: DataFrame) -> DataFrame:
     """Turn the raw CSV fields into `DOCUMENT_FIELDS` and `unreadable_date`; other columns stay."""
-    return _cleaned(raw, clean_field(raw.id), clean_field(raw.title), clean_field(raw.journal))
+    return _cleaned(raw, _rule(clean_field, "id"), _rule(clean_field, "title"), _rule(clean_field, "journal"))
 
 
 def clean_trials(raw: DataFrame) -> DataFrame:
     """Like `clean_publications`, but a register id keeps its case and padding."""
-    return _cleaned(raw, unless_missing(raw.id), clean_field(raw.scientific_title), clean_field(raw.journal))
+    title = _rule(clean_field, "scientific_title")
+    return _cleaned(raw, _rule(unless_missing, "id"), title, _rule(clean_field, "journal"))
 
 
 def clean_file_records(records: DataFrame) -> DataFrame:
     """Like `clean_publications`, for records whose reader has dealt with missing values: in JSON, `NA` is text."""
-    return _cleaned(records, clean_text(records.id), clean_text(records.title), clean_text(records.journal))
+    return _cleaned(records, _rule(clean_text, "id"), _rule(clean_text, "title"), _rule(clean_text, "journal"))
 
 
 def _cleaned(raw: DataFrame, base_id: Column, title: Column, journal: Column) -> DataFrame:
-    fields = {"base_id": base_id, "title": title, "date": parse_date(raw.date), "journal": journal}
+    fields = {"base_id": base_id, "title": title, "date": _rule(parse_date, "date"), "journal": journal}
     return (
-        raw.withColumns({**fields, "unreadable_date": unless_missing(raw.date).isNotNull()})
-        .withColumn("unreadable_date", F.col("unreadable_date") & F.col("date").isNull())
-        .drop("id", "scientific_title")
+        raw.withColumns({**fields, "written_date": _rule(unless_missing, "date")})
+        .withColumn("unreadable_date", F.col("written_date").isNotNull() & F.col("date").isNull())
+        .drop("id", "scientific_title", "written_date")
     )
 
 
+@cache
+def _rule(function: Callable[[Column], Column], field: str) -> Column:
+    """The expression that applies `function` to a field. Building it takes many calls to the JVM, so it is kept."""
+    return function(F.col(field))
+
+
 def both_sources(publications: DataFrame, trials: DataFrame) -> DataFrame:
     """The rows of both tables, with their common columns and a `source` to tell them apart."""
     common = [name for name in publications.columns if name in trials.columns]

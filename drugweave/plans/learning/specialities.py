@@ -36,11 +36,16 @@ def journal_profiles(mentions: DataFrame) -> DataFrame:
 def assign_clusters(profiles: DataFrame, k: int = N_SPECIALITIES) -> DataFrame:
     """`profiles` with the `cluster` that k-means gives each journal."""
     drugs, n_drugs = number_rows(profiles.select("drug").distinct(), ["drug"])
-    if not n_drugs:
-        return profiles.withColumn("cluster", F.lit(0))
     features = collect_sparse_vector(F.col("position"), F.col("weight"), n_drugs).alias("features")
     vectors = materialize(lookup(profiles, drugs, "drug").groupBy("journal").agg(features))
-    starts = (partial(KMeans(k=k, seed=SEED + start, maxIter=15).fit, vectors) for start in range(N_STARTS))
+    points = materialize(vectors.groupBy("features").count())
+    n_points = points.count()
+    if n_points < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+
+    # MLlib fails if its start has fewer than k different centres, which its sampling can give among few points.
+    options = {"k": min(k, n_points), "initMode": "k-means||" if n_points > 5 * k else "random", "weightCol": "count"}
+    starts = (partial(KMeans(seed=SEED + start, maxIter=15, **options).fit, points) for start in range(N_STARTS))
     tightest = min(in_parallel(profiles.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
     clusters = materialize(tightest.transform(vectors).select("journal", F.col("prediction").alias("cluster")))
     return lookup(profiles, clusters, "journal")

@@ -4,18 +4,18 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.catalog import job
 from drugweave.functions.text import words
 from drugweave.functions.vectors import collect_sparse_vector
-from drugweave.operators.joins import lookup, spread
+from drugweave.operators.joins import lookup
 from drugweave.operators.numbering import Numbered, number_rows
 from drugweave.plans.corpus import Corpus
 from drugweave.plans.learning.holdout import SEED
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_table
 from drugweave.sources.store import Store
 
 N_TOPICS = 20
@@ -31,6 +31,8 @@ MAX_DOCUMENT_SHARE = 0.01
 # Smaller parts of a mix are not listed.
 MIN_WEIGHT = 0.02
 
+_SCHEMAS = ("topic int, top_words array<string>", "kind string, name string, topic int, weight double")
+
 
 class Topics(NamedTuple):
     """`words` has `topic, top_words`. `mixes` has `kind` (drug or journal), `name`, `topic` and `weight`."""
@@ -39,36 +41,21 @@ class Topics(NamedTuple):
     mixes: DataFrame
 
 
-def learn_topics(tagged: DataFrame, k: int = N_TOPICS, max_share: float = MAX_DOCUMENT_SHARE) -> Topics:
+def learn_topics(tagged: DataFrame, drugs: DataFrame, k: int = N_TOPICS) -> Topics:
     """Fit LDA to the titles.
 
     One title has too few words to show which of them go together, so the titles of each drug and of each journal are
-    pooled into one text (Mehrotra et al., 2013). Counts are damped, so that the largest pools do not set all topics.
+    pooled into one text (Mehrotra et al., 2013).
     """
-    spark = tagged.sparkSession
     titles = materialize(tagged.select("drugs", "journal", F.array_distinct(words(F.col("title"))).alias("words")))
-    word = F.col("word")
-    names_a_drug = F.exists("drugs", lambda drug: drug.contains(word) | word.contains(drug))
-    occurrences = titles.withColumn("word", F.explode("words")).where(F.length(word) > 3).where(~names_a_drug)
-    vocabulary, n_words = _vocabulary(occurrences, max(titles.count() * max_share, MIN_DOCUMENTS))
+    vocabulary, n_words = _vocabulary(titles, drugs)
     if not n_words:
-        return Topics(
-            spark.createDataFrame([], "topic int, top_words array<string>"),
-            spark.createDataFrame([], "kind string, name string, topic int, weight double"),
-        )
-
-    def owner(kind, name):
-        return F.struct(F.lit(kind).alias("kind"), name.alias("name"))
-
-    owners = F.array_append(F.transform("drugs", lambda drug: owner(model.DRUG, drug)), owner(model.JOURNAL, F.col("journal")))
-    counts = lookup(occurrences, vocabulary, "word").select(F.inline(owners), "position").dropna()
-    counts = counts.groupBy("name", "kind", "position").count()
-    features = collect_sparse_vector(F.col("position"), 1 + F.log("count"), n_words).alias("features")
-    pools = materialize(spread(counts, "name", "kind").groupBy("name", "kind").agg(features))
+        return Topics(*(tagged.sparkSession.createDataFrame([], schema) for schema in _SCHEMAS))
 
+    pools = _pools(titles, vocabulary, n_words)
     fitted = LDA(k=k, seed=SEED, maxIter=20, subsamplingRate=0.5, learningOffset=1.0).fit(pools)
     leading = fitted.describeTopics(N_TOP_WORDS).select("topic", F.posexplode("termIndices").alias("place", "position"))
-    top_words = F.sort_array(F.collect_list(F.struct("place", word)))["word"].alias("top_words")
+    top_words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words")
     mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
     return Topics(
         leading.join(vocabulary, "position").groupBy("topic").agg(top_words),
@@ -76,15 +63,45 @@ def learn_topics(tagged: DataFrame, k: int = N_TOPICS, max_share: float = MAX_DO
     )
 
 
-def _vocabulary(occurrences: DataFrame, max_documents: float) -> Numbered:
-    counts = occurrences.groupBy("word").count().where(F.col("count").between(MIN_DOCUMENTS, max_documents))
-    ranked, n_words = number_rows(materialize(counts).where(~F.col("word").rlike(r"\p{N}")), [F.desc("count"), "word"])
-    return Numbered(ranked.where(F.col("position") < VOCABULARY_SIZE).drop("count"), min(n_words, VOCABULARY_SIZE))
+def _vocabulary(titles: DataFrame, drugs: DataFrame) -> Numbered:
+    """The commonest words that could name a subject: no stock phrases, codes, short words or drug names."""
+    max_documents = max(titles.count() * MAX_DOCUMENT_SHARE, MIN_DOCUMENTS)
+    counts = materialize(
+        titles.select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count").between(MIN_DOCUMENTS, max_documents))
+    )
+    name_words = drugs.select(F.explode(words(F.col("name"))).alias("word"))
+    subjects = counts.where(F.col("word").rlike(r"\A\p{L}{4,}\z")).join(name_words, "word", "left_anti")
+    ranked, n_words = number_rows(subjects, [F.desc("count"), "word"])
+    vocabulary = ranked.where(F.col("position") < VOCABULARY_SIZE).drop("count")
+    return Numbered(scratch_table(vocabulary), min(n_words, VOCABULARY_SIZE))
+
+
+def _pools(titles: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
+    """Word counts per drug and per journal, damped so that the largest pools do not set all topics."""
+
+    def owner(kind: str, name: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), name.alias("name"))
+
+    drugs = F.transform("drugs", lambda drug: owner(model.DRUG, drug))
+    owned = titles.select(F.array_append(drugs, owner(model.JOURNAL, F.col("journal"))).alias("owners"), "words")
+    return materialize(
+        lookup(owned.withColumn("word", F.explode("words")), vocabulary, "word")
+        .select(F.inline("owners"), "position")
+        .dropna()
+        .groupBy("name", "kind", "position")
+        .count()
+        .groupBy("name", "kind")
+        .agg(collect_sparse_vector(F.col("position"), 1 + F.log("count"), n_words).alias("features"))
+    )
 
 
 @job
 def title_topics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Discover twenty topics, and give each drug and journal its main ones with their weights and leading words."""
-    topics, store = learn_topics(Corpus(spark, folder).tagged), Store(spark, output)
+    corpus, store = Corpus(spark, folder), Store(spark, output)
+    topics = learn_topics(corpus.tagged, corpus.drugs)
     store.commit(replace={"topics": topics.words, "topic_mixes": topics.mixes})
     return lookup(store.read("topic_mixes"), store.read("topics"), "topic")

@@ -66,7 +66,7 @@ def propose_names(documents: DataFrame, drugs: DataFrame) -> DataFrame:
     if examples.isEmpty():
         return documents.sparkSession.createDataFrame([], _SCHEMA)
 
-    fitted = LogisticRegression(family="binomial", maxIter=20, regParam=0.002, elasticNetParam=0.8).fit(examples)
+    fitted = LogisticRegression(family="binomial", maxIter=30, regParam=1e-4, standardization=False).fit(examples)
     score = vector_to_array(F.col("probability"))[1].alias("score")
     unlisted = fitted.transform(examples.where(F.col("label") == 0)).select("word", score, "n_occurrences", "contexts")
     likely = materialize(unlisted.where(F.col("score") >= MIN_SCORE))

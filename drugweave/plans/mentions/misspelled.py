@@ -9,7 +9,7 @@ from drugweave.model import DOCUMENT_KEY
 from drugweave.operators.joins import lookup
 from drugweave.operators.typos import one_edit_pairs
 from drugweave.plans.corpus import Corpus
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_table
 
 # Shorter names are one edit away from too many ordinary words.
 MIN_NAME_LENGTH = 7
@@ -25,7 +25,7 @@ def near_mentions(tagged: DataFrame, drugs: DataFrame, min_name_length: int = MI
     occurrences = documents.withColumn("word", F.explode("words"))
     names = drugs.select(F.col("name").alias("term"))
     vocabulary = occurrences.select("word").distinct().join(names, F.col("word") == F.col("term"), "left_anti")
-    typos = materialize(one_edit_pairs(vocabulary, names.where(F.length("term") >= min_name_length)))
+    typos = scratch_table(one_edit_pairs(vocabulary, names.where(F.length("term") >= min_name_length)))
     return (
         lookup(occurrences, typos, "word")
         .where(~F.array_contains("drugs", F.col("term")))

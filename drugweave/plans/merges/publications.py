@@ -10,7 +10,7 @@ from drugweave.functions.dates import utc_date
 from drugweave.operators.upsert import MergedTable
 from drugweave.plans.cleaning import rules
 from drugweave.sources.store import Store
-from drugweave.sources.tables import read_table
+from drugweave.sources.tables import read_text_table
 
 APPLIED = "applied_batches"
 
@@ -54,6 +54,6 @@ def yearly_batches(raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 def merge_publication_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the raw publications year by year into a stored table that keeps the first record of each title."""
     store = Store(spark, output)
-    for name, batch in yearly_batches(read_table(spark, folder, "raw_publications")):
+    for name, batch in yearly_batches(read_text_table(spark, folder, "raw_publications")):
         merge_batch(store, name, batch)
     return PUBLICATIONS.read(store)

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave.catalog import job
+from drugweave.functions.binding import let
 from drugweave.functions.text import words
 from drugweave.model import DOCUMENT_KEY
 from drugweave.operators.joins import lookup
 from drugweave.plans.corpus import Corpus
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_table
 from drugweave.sources.store import Store, publish
 
 INDEX = "word_index"
@@ -20,33 +21,38 @@ def word_index(documents: DataFrame) -> DataFrame:
     """One row per word and document, with the word's `positions` from 1 and the number of documents that have it."""
     titles = materialize(documents.select(*DOCUMENT_KEY, words(F.col("title")).alias("words")))
     counts = titles.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    return lookup(_postings(titles), counts.withColumnRenamed("count", "n_documents"), "word")
-
-
-def _postings(titles: DataFrame) -> DataFrame:
-    """Sort each title's words within its row and cut the runs of equal words, so that no word has to be shuffled."""
-    places, word, starts = F.sequence(F.lit(1), F.size("words")), F.col("sorted_words"), F.col("starts")
-    end = F.coalesce(F.get(starts, F.col("run") + 1), F.size(word) + 1)
-    return (
-        titles.where(F.size("words") > 0)
-        .withColumn("placed", F.sort_array(F.arrays_zip("words", places.alias("place"))))
-        .withColumns({"sorted_words": F.col("placed.words"), "places": F.col("placed.place")})
-        .withColumn("starts", F.filter(places, lambda i: ~F.equal_null(F.get(word, i - 1), F.get(word, i - 2))))
-        .select("*", F.posexplode_outer(starts).alias("run", "start"))
-        .select(
-            F.get(word, F.col("start") - 1).alias("word"),
-            *DOCUMENT_KEY,
-            F.slice("places", F.col("start"), end - F.col("start")).alias("positions"),
+    postings = titles.where(F.size("words") > 0).select(F.inline(_postings(F.col("words"))), *DOCUMENT_KEY)
+    index = lookup(postings, scratch_table(counts.withColumnRenamed("count", "n_documents")), "word")
+    return index.select("word", *DOCUMENT_KEY, "positions", "n_documents")
+
+
+def _postings(title_words: Column) -> Column:
+    """Sort a title's words within its row and cut the runs of equal words, so that grouping needs no shuffle."""
+    places = F.sequence(F.lit(1), F.size(title_words))
+
+    def cut(placed: Column) -> Column:
+        def word(place: Column) -> Column:
+            return F.get(placed, place - 1)["word"]
+
+        def run(start: Column, next_start: Column) -> Column:
+            positions = F.slice(placed, start, F.coalesce(next_start - start, F.size(placed)))["place"]
+            return F.struct(word(start).alias("word"), positions.alias("positions"))
+
+        return let(
+            F.filter(places, lambda place: ~F.equal_null(word(place), word(place - 1))),
+            lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), run),
         )
-    )
+
+    return let(F.sort_array(F.arrays_zip(title_words.alias("word"), places.alias("place"))), cut)
 
 
 def look_up_words(spark: SparkSession, index_folder: str, wanted: Sequence[str]) -> DataFrame:
-    """The rows of a stored index for some words. The index is sorted by word, so only their row groups are read."""
+    """The rows of a stored index for some words. Each file is sorted by word, so Parquet skips the other pages."""
     return Store(spark, index_folder).read(INDEX).where(F.col("word").isin(*wanted))
 
 
 @job
 def title_word_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store a positional index of all title words. A common word's rows are split over files by document."""
-    return publish(word_index(Corpus(spark, folder).documents).orderBy("word", "row_no"), INDEX, output)
+    """Store a positional index of all title words. A word's rows lie in one file, unless they fill several."""
+    index = word_index(Corpus(spark, folder).documents)
+    return publish(index.hint("rebalance", "word").sortWithinPartitions("word"), INDEX, output)

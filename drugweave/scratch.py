@@ -32,8 +32,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet and read them back.
 
-    A checkpoint inherits the size estimate of its plan, which compounds with every pass of a loop. A table has its
-    true size, so loops that join their own results cut their lineage here.
+    A checkpoint only inherits the size estimate of its plan, which compounds with every pass of a loop. A table has its
+    true size, so if it is small Spark can broadcast it before it shuffles the other side of a join.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")

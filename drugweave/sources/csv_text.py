@@ -5,11 +5,13 @@ column orders in one scan. Deliveries need both, so their text is cut up by regu
 quantifier is possessive, which keeps matching linear and off the stack however long a field is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from drugweave.functions.binding import let
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
@@ -32,7 +34,7 @@ def parse_csv(text: Column, columns: Sequence[str]) -> Column:
         header = F.get(rows, 0)
         malformed = F.array_contains(lines, "") | F.exists(rows, lambda row: F.size(row) > F.size(header))
         places = F.array(*(F.array_position(F.transform(header, _unquote), name).cast("int") for name in columns))
-        return _let(places, lambda found: (
+        return let(places, lambda found: (
             F.when(malformed, _outcome("malformed"))
             .when(header.isNull() | F.array_contains(found, 0), _outcome("missing_column"))
             .otherwise(_outcome("ok", F.transform(F.slice(rows, 2, F.size(rows)), lambda row: pick(row, found))))
@@ -41,9 +43,9 @@ def parse_csv(text: Column, columns: Sequence[str]) -> Column:
     def pick(row: Column, places: Column) -> Column:
         return F.struct(*(_unquote(F.get(row, places[i] - 1)).alias(name) for i, name in enumerate(columns)))
 
-    return _let(
+    return let(
         F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1),
-        lambda lines: _let(F.transform(lines, _fields), lambda rows: judge(lines, rows)),
+        lambda lines: let(F.transform(lines, _fields), lambda rows: judge(lines, rows)),
     )
 
 
@@ -69,8 +71,3 @@ def _unquote(field: Column) -> Column:
 
 def _outcome(status: str, records: Column | None = None) -> Column:
     return F.struct(F.lit(status).alias("status"), F.lit(records).alias("records"))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]

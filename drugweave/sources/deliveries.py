@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from drugweave.functions.text import unless_missing
 from drugweave.model import PUBLICATION_FIELDS
+from drugweave.operators.joins import union_all
 from drugweave.sources.csv_text import parse_csv
 from drugweave.sources.json_text import parse_json
 from drugweave.sources.large_csv import parse_large_csv
 from drugweave.sources.listing import list_files, scan_files, scanned_uri
+from drugweave.sources.tables import deal_out_if_small
 
 CSV = "csv"
 JSON = "json"
@@ -74,29 +76,36 @@ def read_files(
     formats: Sequence[str] = (CSV, JSON),
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Parse the files under an ordered list of paths, each by its extension. `file_no` is a file's place from 1."""
-    listing = list_files(spark, paths)
-    scan = scan_files(spark, paths).select(scanned_uri(), "length", F.col("content").cast("string"))
-    is_small = F.col("length") <= whole_file_bytes
-    unusual = listing.join(scan.where(is_small), "uri", "left_anti").join(scan.select("uri", "length"), "uri", "left")
-    kinds = unusual.withColumn("kind", F.when(F.col("length") > 0, file_format(F.col("file_name"), formats)))
-    present = {kind for (kind,) in kinds.select("kind").distinct().collect()}
-
-    files = listing.join(scan.where(is_small), "uri")
-    if None in present:
-        # Files without a byte, and large ones of no known format, are refused without being opened.
-        files = files.unionByName(kinds.where(F.col("kind").isNull()), allowMissingColumns=True)
-    if JSON in present:
-        large_json = scan.where(~is_small & F.col("uri").endswith(f".{JSON}"))
-        files = files.unionByName(listing.join(large_json, "uri"), allowMissingColumns=True)
+    """Parse the files under an ordered list of paths, each by its extension. `file_no` is a file's place from 1.
+
+    Sizes are looked at first: large CSV files are read in parts, and empty or large foreign ones are never opened.
+    """
+    listing, scan = list_files(spark, paths), _texts(spark, paths)
+    length, kind = F.col("length"), file_format(F.col("file_name"), formats)
+    way = (
+        F.when(length <= whole_file_bytes, "whole")
+        .when(length.isNull() | kind.isNull(), "unopened")
+        .otherwise(F.concat(F.lit("large "), kind))
+    )
+    planned = listing.join(scan.select("uri", length), "uri", "left").withColumn("way", way)
+    bytes_by_way = dict(planned.groupBy("way").agg(F.sum(length)).collect())
+
+    files = deal_out_if_small(listing.join(scan.where(length <= whole_file_bytes), "uri"), bytes_by_way.get("whole", 0))
+    if "unopened" in bytes_by_way:
+        files = union_all([files, planned.where(F.col("way") == "unopened")])
+    if "large json" in bytes_by_way:
+        files = union_all([files, listing.join(_texts(spark, paths, f"*.{JSON}").where(length > whole_file_bytes), "uri")])
     parsed = parse_files(files, fields, formats)
-    if CSV in present:
-        large_csv = kinds.where(F.col("kind") == CSV)
-        names = listing.select("file_no", "file_name", F.lit(CSV).alias("format"))
-        parsed = parsed.unionByName(parse_large_csv(large_csv.select("file_no", "uri"), fields).join(names, "file_no"))
+    if "large csv" in bytes_by_way:
+        parts = parse_large_csv(planned.where(F.col("way") == "large csv").select("file_no", "uri"), fields)
+        parsed = parsed.unionByName(parts.join(listing.select("file_no", "file_name", kind.alias("format")), "file_no"))
     return parsed
 
 
+def _texts(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
+    return scan_files(spark, paths, names).select(scanned_uri(), "length", F.col("content").cast("string"))
+
+
 def file_records(parsed: DataFrame) -> DataFrame:
     """The records of the accepted files, with `file_no` and `record_no` from 1. In CSV, missing markers are null."""
     fields = parsed.schema["records"].dataType.elementType.names

@@ -19,9 +19,12 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def measure(self, up_to: int) -> tuple[int, int]:
+        """The number of files at or below this path and their bytes, looking at no more than `up_to` files."""
+        files, sizes = self._fs.listFiles(self._path, True), []
+        while len(sizes) < up_to and files.hasNext():
+            sizes.append(files.next().getLen())
+        return len(sizes), sum(sizes)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if there is no such folder."""

@@ -22,9 +22,9 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(listing).select("file_no", name.alias("file_name"), _comparable(F.col("uri")))
 
 
-def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per non-empty file. A file is only opened if its `content` is selected."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(dict.fromkeys(paths)))
+def scan_files(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
+    """One row per non-empty file that fits the glob `names`. A file is only opened if its `content` is selected."""
+    return spark.read.load(list(dict.fromkeys(paths)), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def scanned_uri() -> Column:

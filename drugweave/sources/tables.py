@@ -24,7 +24,7 @@ SCHEMAS = {
 }
 
 _WORTH_SPREADING_BYTES = 512 << 10
-_ROW_GROUP_BYTES = 128 << 20
+_SPLIT_BYTES = 128 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,16 +37,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows take much longer to process than to scan.
+    """Read a table whose rows take much longer to process than to scan, using all cores even if it has few files."""
+    table = read_table(spark, folder, name)
+    n_files, n_bytes = Location(spark, table_path(folder, name)).measure(up_to=spark.sparkContext.defaultParallelism)
+    return deal_out_if_small(table, n_bytes) if n_files < spark.sparkContext.defaultParallelism else table
+
 
-    One task reads a whole row group, so a table of a few files would leave most cores idle and is dealt out over
-    them first. A table that is large enough to fill the cluster is never shuffled here.
+def deal_out_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Spread an input of `n_bytes` over all cores by its first column, if its own splits would leave most of them idle.
+
+    An input that is large enough to fill the cluster is never shuffled here, nor is one too small to gain from it.
     """
-    table = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    few = cores // 2
-    if len(table.inputFiles()) <= few:
-        size = Location(spark, table_path(folder, name)).size()
-        if _WORTH_SPREADING_BYTES <= size <= few * _ROW_GROUP_BYTES:
-            return table.repartition(cores, table.columns[0])
-    return table
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = _WORTH_SPREADING_BYTES <= n_bytes <= cores * _SPLIT_BYTES // 2
+    return rows.repartition(cores, rows.columns[0]) if worthwhile else rows

@@ -143,7 +143,8 @@ def test_no_similar_set_is_missed(spark, rng, threshold):
     assert_rows(similar_sets(members, threshold, 3), [row for row in similar if min(len(sets[i]) for i in row[:2]) >= 3])
 
     across = [(*sorted((a, b), key=lambda i: i % 2), both / either) for a, b, both, either in similar if (a + b) % 2]
-    assert_rows(similar_arrays(arrays.where("id % 2 = 0"), arrays.where("id % 2 = 1"), threshold), across)
+    for n_ranked in (10, 1000):
+        assert_rows(similar_arrays(arrays.where("id % 2 = 0"), arrays.where("id % 2 = 1"), threshold, n_ranked), across)
 
 
 def test_components_of_chains_and_hubs(spark, rng):
