@@ -125,8 +125,8 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    clean, build, rank, run = command("clean", _clean), command("build", _build), command("rank", _rank), command("run", _run)
-    mentions, export = command("mentions", _mentions), command("export", _export)
+    clean, build, rank = command("clean", _clean), command("build", _build), command("rank", _rank)
+    run, mentions, export = command("run", _run), command("mentions", _mentions), command("export", _export)
     job, stream = command("job", _job), command("stream", _stream)
     command("jobs", _jobs)
 

@@ -5,6 +5,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SPARSE = 0
+
 
 def collect_sparse_vector(index: Column, value: Column, size: int) -> Column:
     """Aggregate a group's distinct indices and their values into a sparse vector of `size` entries.
@@ -13,6 +15,10 @@ def collect_sparse_vector(index: Column, value: Column, size: int) -> Column:
     """
     entries = F.sort_array(F.collect_list(F.struct(index.cast("int").alias("index"), value.alias("value"))))
     stored_form = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), entries["index"].alias("indices"), entries["value"].alias("values")
+        F.lit(_SPARSE).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
     )
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema)["vector"]

@@ -19,7 +19,7 @@ def item_pairs(baskets: DataFrame, items: str, **weights: Column) -> DataFrame:
     size, stripe = F.size(items), F.col("_stripe")
     return (
         baskets.where(size > 1)
-        .withColumn("_stripe", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_STRIPE))))
+        .withColumn("_stripe", F.explode(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1)), F.lit(_STRIPE))))
         .groupBy(items, stripe)
         .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         .select("*", F.posexplode(F.slice(items, stripe, _STRIPE)).alias("_offset", "item_a"))

@@ -1,6 +1,6 @@
 """How tightly nodes hang together: triangles, cores and communities."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drugweave.operators.joins import lookup
@@ -29,7 +29,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         .select("src", "dst", F.array_intersect("above_src", "above_dst").alias("tips"))
     )
 
-    def credit(node, n_triangles):
+    def credit(node: Column, n_triangles: Column) -> Column:
         return F.struct(node.alias("id"), n_triangles.alias("n_triangles"))
 
     ends = F.array(credit(closed.src, F.size("tips")), credit(closed.dst, F.size("tips")))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drugweave.scratch import materialize
@@ -42,6 +42,19 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], share: int
     return spread(copied.drop("_hands"), *keys).join(spread(dealt.drop("_hands"), *keys), keys).drop("_hand")
 
 
+def prefilter(rows: DataFrame, table: DataFrame, hashed: str) -> DataFrame:
+    """Drop, without a shuffle, most `rows` whose 64-bit hash `hashed` is not in `table`, and none whose hash is.
+
+    This is a Bloom filter held as a table of at most `MAX_BROADCAST_ROWS` words, however large `table` is.
+    """
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(MAX_BROADCAST_ROWS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63) for shift in (0, 6, 12))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a stored table of fixed-width columns, and mark it for broadcast only if it is within the bound."""
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow

@@ -33,19 +33,20 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     """
     members = materialize(members)
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    size, left = F.col("size"), F.col("left")
+    size, rest = F.col("size"), F.col("rest")
     ordered = (
         number_within(lookup(members, frequencies, "item"), ["set"], ["frequency", "item"])
-        .select("item", "set", F.col("group_size").alias("size"), (F.col("group_size") - F.col("position")).alias("left"))
+        .withColumnRenamed("group_size", "size")
+        .select("item", "set", size, (size - F.col("position")).alias("rest"))
         .where(size >= min_size)
     )
     ordered = materialize(spread(ordered, "set", "item"))
 
-    # `left` counts a set's items from this one on. The first shared item must leave room for all the others needed.
-    smaller = ordered.where(left >= _overlap_needed(size + size, threshold)).toDF("item", "a", "size_a", "left_a")
-    larger = ordered.where(left >= _ceil(size, threshold)).toDF("item", "b", "size_b", "left_b")
+    # `rest` counts a set's items from this one on. The first shared item must leave room for all the others needed.
+    smaller = ordered.where(rest >= _overlap_needed(size + size, threshold)).toDF("item", "a", "size_a", "rest_a")
+    larger = ordered.where(rest >= _ceil(size, threshold)).toDF("item", "b", "size_b", "rest_b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    needed, room = _overlap_needed(size_a + size_b, threshold), F.least("left_a", "left_b")
+    needed, room = _overlap_needed(size_a + size_b, threshold), F.least("rest_a", "rest_b")
     candidates = (
         salted_join(smaller, larger, ["item"])
         .where(((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))) & (room >= needed))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drugweave.operators.joins import lookup
+from drugweave.operators.joins import lookup, prefilter
 from drugweave.scratch import materialize
 
 # A term list travels to every task only while it is within all of these bounds.
@@ -69,8 +69,9 @@ def _scan(text: Column, terms: list[str]) -> Column:
 def _tag_by_joins(rows: DataFrame, text: str, keys: Sequence[str], terms: DataFrame, output: str) -> DataFrame:
     """Match in two many-to-few joins, so that terms with a common beginning are never paired with a text one by one.
 
-    The first finds the places where some term could start, and the lengths that it could have. The second looks up
-    the pieces of exactly those lengths. Both work on UTF-8 bytes, which can be cut at any place in constant time.
+    The first finds the places where some term could start, and the lengths that it could have; a Bloom filter keeps
+    nearly all other places out of its shuffle. The second looks up the pieces of exactly those lengths. Both work on
+    UTF-8 bytes, which can be cut at any place in constant time.
     """
     term = F.col("_term").cast("binary")
     width = F.greatest(*(F.when(F.length(term) >= width, width) for width in _ANCHOR_WIDTHS))
@@ -87,7 +88,7 @@ def _tag_by_joins(rows: DataFrame, text: str, keys: Sequence[str], terms: DataFr
         .select(*keys, "_start", F.xxhash64(F.substring(data, F.col("_start"), F.col("_width"))).alias("_anchor"))
     )
     places = (
-        lookup(windows, anchors.distinct(), "_anchor")
+        lookup(prefilter(windows, anchors, "_anchor"), anchors.distinct(), "_anchor")
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("_start", "_length")).alias("_places"))
     )

@@ -12,18 +12,24 @@ from drugweave.scratch import scratch_table
 # Sketches of 2^10 registers take about half a kilobyte and have a standard error of about 3%.
 _SKETCH_BITS = 10
 
+_LEVELS_PER_PRUNING = 10
+
 
 def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `id` that `starts` can reach, its least number of `hops`, and `via_id`, its lowest neighbour one hop nearer.
 
     The search goes breadth first. All edges run both ways, so a neighbour of the frontier that is not new lies in one
-    of the last two levels, and the nodes found before them are never read again.
+    of the last two levels. Now and then the edges already followed are dropped, so that the many levels of a long
+    chain do not each scan the whole graph.
     """
     nobody = F.lit(None).cast("bigint")
     levels = [scratch_table(starts.select("id", nobody.alias("via_id"), F.lit(0).alias("hops")))]
     while not levels[-1].isEmpty():
         reached = send(edges, levels[-1].select("id")).groupBy("id").agg(F.min("src").alias("via_id"))
         new = reached.join(union_all(levels[-2:]), "id", "left_anti")
+        if len(levels) % _LEVELS_PER_PRUNING == 0:
+            left_behind = union_all(levels[-_LEVELS_PER_PRUNING:]).select(F.col("id").alias("src"))
+            edges = scratch_table(lookup(edges, left_behind, "src", "left_anti"))
         levels.append(scratch_table(new.withColumn("hops", F.lit(len(levels)))))
     return union_all(levels)
 
@@ -38,7 +44,8 @@ def estimate_reach(nodes: DataFrame, edges: DataFrame, hops: Sequence[int]) -> D
     into_nodes = lookup(edges, nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
     estimate = F.greatest(F.hll_sketch_estimate("sketch"), F.array_max("estimates"))
     state = edges.groupBy(F.col("dst").alias("id")).agg(
-        F.hll_sketch_agg("src", _SKETCH_BITS).alias("sketch"), F.array(F.lit(1).cast("bigint"), F.count("*")).alias("estimates")
+        F.hll_sketch_agg("src", _SKETCH_BITS).alias("sketch"),
+        F.array(F.lit(1), F.count("*")).alias("estimates"),
     )
     for hop in range(2, max(hops) + 1):
         state = (

@@ -1,4 +1,4 @@
-"""Upserts whose cost follows the size of the batch, not of the stored table."""
+"""Upserts that usually write only the batch, and only now and then the whole table."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -29,18 +29,19 @@ class MergedTable:
         """The table as it will be once `batch` is merged."""
         return self.combine(store.read(self.name).unionByName(batch) if store.has(self.name) else batch)
 
-    def merge(
-        self,
-        store: Store,
-        batch: DataFrame,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
-        facts: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Merge `batch`, in one commit with any other changes to the store."""
-        replace, append = dict(replace or {}), dict(append or {})
-        if len(store.folders(self.name)) >= self.max_folders:
-            replace[self.name] = self.with_batch(store, batch)
+
+def upsert(
+    store: Store,
+    batches: Mapping[MergedTable, DataFrame],
+    replace: Mapping[str, DataFrame] | None = None,
+    append: Mapping[str, DataFrame] | None = None,
+    facts: Mapping[str, Any] | None = None,
+) -> None:
+    """Merge a batch into each of some tables, in one commit with any other changes to the store."""
+    replace, append = dict(replace or {}), dict(append or {})
+    for table, batch in batches.items():
+        if len(store.folders(table.name)) >= table.max_folders:
+            replace[table.name] = table.with_batch(store, batch)
         else:
-            append[self.name] = self.combine(batch)
-        store.commit(replace, append, facts)
+            append[table.name] = table.combine(batch)
+    store.commit(replace, append, facts)

@@ -33,7 +33,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     # The first step from the uniform guess is a plain one, after which the recurrence of the weights starts at 2.
     guess = F.lit(1 / (1 - damping))
     degrees = edges.groupBy(F.col("src").alias("id")).agg(updates[0])
-    state = step(degrees.withColumns({"x": guess, "before": guess, "weight": F.lit(0.0)})).withColumn("weight", F.lit(2.0))
+    state = step(degrees.withColumns({"x": guess, "before": guess, "weight": F.lit(0.0)}))
+    state = state.withColumn("weight", F.lit(2.0))
     while True:
         state = repeat(state, step, STEPS_PER_PLAN)
         residual, lowest = state.agg(F.max(F.abs(plain - F.col("before")) / degree), F.min(plain / degree)).first()

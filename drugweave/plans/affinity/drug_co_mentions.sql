@@ -1,6 +1,7 @@
 -- uses: document_mentions
 WITH counted AS (SELECT *, count(*) OVER (PARTITION BY drug) AS own FROM document_mentions)
-SELECT a.drug AS drug_a, b.drug AS drug_b, count(*) AS n_documents, count(*) FILTER (source = 'clinical_trial') AS n_trials,
+SELECT a.drug AS drug_a, b.drug AS drug_b, count(*) AS n_documents,
+    count(*) FILTER (source = 'clinical_trial') AS n_trials,
     count(*) * (SELECT count(DISTINCT source || row_no) FROM document_mentions) / (a.own * b.own) AS lift
 FROM counted a JOIN counted b USING (source, row_no) WHERE a.drug < b.drug
 GROUP BY a.drug, b.drug, a.own, b.own

@@ -3,7 +3,8 @@ WITH together AS (
     SELECT drug_a AS drug, drug_b AS other, n_documents FROM drug_co_mentions
     UNION ALL SELECT drug_b, drug_a, n_documents FROM drug_co_mentions
 ), partners AS (FROM together WHERE n_documents >= 2)
-SELECT a.drug, b.drug AS candidate, row_number() OVER (PARTITION BY a.drug ORDER BY count(*) DESC, b.drug)::INT AS place,
+SELECT a.drug, b.drug AS candidate,
+    row_number() OVER (PARTITION BY a.drug ORDER BY count(*) DESC, b.drug)::INT AS place,
     count(*) AS n_common, min(a.other) AS via
 FROM partners a JOIN partners b ON a.other = b.other AND a.drug <> b.drug
 ANTI JOIN together t ON t.drug = a.drug AND t.other = b.drug

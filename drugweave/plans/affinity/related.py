@@ -44,7 +44,8 @@ def unstudied_pairs(tagged: DataFrame, k: int = N_CANDIDATES) -> DataFrame:
     Partners are named together repeatedly. `via` is the first common partner by name; it is only looked up for the
     pairs that are returned.
     """
-    together = materialize(both_ways(item_pairs(tagged, "drugs", n_documents=F.lit(1)), "item_a", "item_b", "n_documents"))
+    pairs = item_pairs(tagged, "drugs", n_documents=F.lit(1))
+    together = materialize(both_ways(pairs, "item_a", "item_b", "n_documents"))
     are_partners = F.col("n_documents") >= MIN_PARTNER_DOCUMENTS
     drugs = number_rows(together.where(are_partners).select("src").distinct(), ["src"], "item").rows
     numbered = materialize(lookup(lookup(together, drugs, "src"), drugs.toDF("dst", "other"), "dst"))

@@ -1,6 +1,7 @@
 -- uses: journal_mentions
 WITH counted AS (SELECT drug, journal, count(*) OVER (PARTITION BY drug) AS own FROM journal_mentions)
-SELECT a.drug, b.drug AS related_drug, row_number() OVER (PARTITION BY a.drug ORDER BY count(*) DESC, b.drug)::INT AS place,
+SELECT a.drug, b.drug AS related_drug,
+    row_number() OVER (PARTITION BY a.drug ORDER BY count(*) DESC, b.drug)::INT AS place,
     count(*) AS n_shared, count(*) / (a.own + b.own - count(*)) AS jaccard
 FROM counted a JOIN counted b USING (journal) WHERE a.drug <> b.drug
 GROUP BY a.drug, b.drug, a.own, b.own

@@ -21,6 +21,7 @@ from drugweave.scratch import materialize
 from drugweave.session import in_parallel
 from drugweave.sources.deliveries import file_records, parse_files, read_files, refused_files
 from drugweave.sources.exports import read_export
+from drugweave.sources.filesystem import Location
 from drugweave.sources.store import JSON, Store
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,14 @@ CLEANED_SCHEMAS = {
     "clinical_trials": _DOCUMENT_SCHEMA,
 }
 
+# The same tables as single-machine tools write them: one JSON array of records per file, without `position`.
+ARRAY_FILES = {
+    "drugs": "drugs.json",
+    "journals": "journals.json",
+    "publications": "pubmeds.json",
+    "clinical_trials": "clinical_trials.json",
+}
+
 
 @dataclass(frozen=True)
 class RawInput:
@@ -120,11 +129,26 @@ def _curate(cleaned: DataFrame, key: str, order: list[str], keep_null: bool = Fa
 
 def read_cleaned(store: Store) -> dict[str, DataFrame]:
     """The four cleaned tables by name, with dates as dates again. Fails if a table or one of its fields is absent."""
-    tables = {name: store.read(name, schema) for name, schema in CLEANED_SCHEMAS.items()}
-    return {
-        name: table.withColumn("date", from_iso(table.date)) if "date" in table.columns else table
-        for name, table in tables.items()
-    }
+    return {name: _with_dates(store.read(name, schema)) for name, schema in CLEANED_SCHEMAS.items()}
+
+
+def open_cleaned(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """`read_cleaned` for an output folder of this stage, or for a folder that holds the `ARRAY_FILES`."""
+    store = Store(spark, folder)
+    if store.commit_id or not Location(spark, f"{folder}/{ARRAY_FILES['drugs']}").is_file():
+        return read_cleaned(store)
+
+    def read_array(name: str) -> DataFrame:
+        """One task reads the file from start to end, so the ids that it generates are the positions."""
+        path = f"{folder}/{ARRAY_FILES[name]}"
+        records = spark.read.json(path, CLEANED_SCHEMAS[name], multiLine=True, mode="FAILFAST")
+        return _with_dates(records.withColumn("position", F.monotonically_increasing_id()))
+
+    return {name: read_array(name) for name in CLEANED_SCHEMAS}
+
+
+def _with_dates(table: DataFrame) -> DataFrame:
+    return table.withColumn("date", from_iso(table.date)) if "date" in table.columns else table
 
 
 def cleaned_records(store: Store) -> DataFrame:

@@ -106,4 +106,5 @@ def approx_frequent_drug_journals(spark: SparkSession, folder: str) -> DataFrame
 @job
 def approx_fetch_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """About how late each journal's publications are fetched, to decide how long reports must stay open."""
-    return delay_quantiles(rules.distinct_publications(rules.clean_publications(Corpus(spark, folder).raw_publications)))
+    cleaned = rules.clean_publications(Corpus(spark, folder).raw_publications)
+    return delay_quantiles(rules.distinct_publications(cleaned))

@@ -1,17 +1,7 @@
--- uses: load_saved_links
-WITH in_documents AS (
-    SELECT a.id AS node_a_id, b.id AS node_b_id, b.date
-    FROM (FROM saved_nodes WHERE type = 4 AND name <> '') a
-    JOIN (FROM saved_nodes WHERE type IN (1, 2)) b ON contains(b.title, a.name)
-), expected AS (
-    FROM in_documents
-    UNION ALL
-    SELECT m.node_a_id, p.node_a_id, first(m.date ORDER BY m.node_b_id)
-    FROM in_documents m JOIN load_saved_links p ON p.type = 1 AND p.node_b_id = m.node_b_id
-    GROUP BY m.node_a_id, p.node_a_id
-)
+-- uses: implied_mentions
 SELECT node_a_id, node_b_id,
-    CASE WHEN s.node_a_id ISNULL THEN 'missing' WHEN e.node_a_id ISNULL THEN 'unsupported' ELSE 'wrong_date' END AS finding,
+    CASE WHEN s.node_a_id ISNULL THEN 'missing' WHEN e.node_a_id ISNULL THEN 'unsupported'
+        ELSE 'wrong_date' END AS finding,
     e.date AS expected_date, s.date AS stored_date
-FROM expected e FULL JOIN (FROM load_saved_links WHERE type = 2) s USING (node_a_id, node_b_id)
+FROM implied_mentions e FULL JOIN (FROM load_saved_links WHERE type = 2) s USING (node_a_id, node_b_id)
 WHERE s.node_a_id ISNULL OR e.node_a_id ISNULL OR e.date IS DISTINCT FROM s.date

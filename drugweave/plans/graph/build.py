@@ -11,12 +11,13 @@ from drugweave.catalog import job
 from drugweave.functions.text import strip
 from drugweave.operators.joins import union_all
 from drugweave.operators.numbering import Numbered
-from drugweave.plans.cleaning.export import clean_tables, read_cleaned
+from drugweave.plans.cleaning.export import clean_tables, open_cleaned, read_cleaned
 from drugweave.plans.graph import derive
 from drugweave.plans.graph.graph import ENDS, NODE_COLUMNS
 from drugweave.plans.graph.nested import ID_STATE
 from drugweave.plans.graph.storage import FIRST_UNLINKED_ID, LINKS, NODES, stored_graph
 from drugweave.scratch import materialize
+from drugweave.session import in_parallel
 from drugweave.sources.store import Store, publish
 
 # The cleaned tables in the order in which their records get node ids.
@@ -56,8 +57,11 @@ def number_nodes(tables: Mapping[str, DataFrame]) -> Numbered:
 def link_nodes(nodes: DataFrame) -> DataFrame:
     """All links between the nodes of `number_nodes`, numbered from 0."""
     documents = nodes.where(nodes.type.isin(*model.DOCUMENT_NODES))
-    published = derive.published_links(nodes.where(nodes.type == model.JOURNAL_NODE), documents)
-    mentions = materialize(derive.document_links(nodes.where(nodes.type == model.DRUG_NODE), documents))
+    published, mentions = in_parallel(
+        nodes.sparkSession,
+        lambda: materialize(derive.published_links(nodes.where(nodes.type == model.JOURNAL_NODE), documents)),
+        lambda: materialize(derive.document_links(nodes.where(nodes.type == model.DRUG_NODE), documents)),
+    )
     return derive.in_build_order(published, mentions, derive.journal_links(mentions, published)).rows
 
 
@@ -77,7 +81,7 @@ def build(tables: Mapping[str, DataFrame], store: Store, **facts: Any) -> None:
 def build_from_folder(spark: SparkSession, cleaned: str, graph: str | None = None) -> Store:
     """Run the stage from the output folder of the cleaning stage into the location `graph`."""
     store = Store(spark, graph)
-    build(read_cleaned(Store(spark, cleaned)), store)
+    build(open_cleaned(spark, cleaned), store)
     return store
 
 

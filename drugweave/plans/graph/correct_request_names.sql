@@ -1,0 +1,19 @@
+-- uses: missing_markers
+WITH stored AS (
+    SELECT DISTINCT name FROM saved_nodes WHERE type = 4 AND name NOTNULL
+), unanswered AS (
+    SELECT drug_name, count(DISTINCT request_id) AS n_requests, nullif(regexp_replace(
+        regexp_replace(lower(drug_name), '\\x[\pL\pN_]{2}', '', 'g'),
+        '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'), '') AS word
+    FROM (SELECT request_id, unnest(drug_names) AS drug_name FROM mention_requests)
+    WHERE drug_name NOT IN (FROM stored) AND drug_name NOT IN (FROM missing_markers)
+    GROUP BY drug_name
+), edits AS (
+    SELECT *, unnest(range(length(name) + 1)) AS i
+    FROM unanswered JOIN stored ON abs(length(word) - length(name)) <= 1 WHERE word NOT IN (FROM stored)
+)
+SELECT drug_name, name AS suggestion, 'spelling' AS reason, n_requests FROM unanswered JOIN stored ON word = name
+UNION
+SELECT drug_name, name, 'typo', n_requests FROM edits
+WHERE left(word, i) = left(name, i)
+    AND (substr(word, i + 2) IN (substr(name, i + 1), substr(name, i + 2)) OR substr(word, i + 1) = substr(name, i + 2))

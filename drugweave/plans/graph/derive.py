@@ -8,7 +8,7 @@ from drugweave.functions.links import link_id, mention_type
 from drugweave.operators.joins import lookup, union_all
 from drugweave.operators.numbering import Numbered, number_rows
 from drugweave.operators.substring import TermMatcher
-from drugweave.plans.graph.graph import LINK_COLUMNS
+from drugweave.plans.graph.graph import ENDS, LINK_COLUMNS
 
 
 def published_links(journals: DataFrame, documents: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def in_build_order(published: DataFrame, to_documents: DataFrame, to_journals: D
         F.col("type") + (F.col("node_b_type") == model.JOURNAL_NODE).cast("int"),
         F.when(is_mention, F.col("node_a_id")),
         F.coalesce("first_document_id", "node_b_id"),
-        "node_b_id",
+        *ENDS,
     ]
     links, end = number_rows(union_all([published, to_documents, to_journals]), order, "link_no", start)
     described = links.withColumns({"id": link_id(), "mention_type": mention_type(links.type, links.node_b_type)})

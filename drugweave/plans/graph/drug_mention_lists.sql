@@ -1,6 +1,7 @@
 -- uses: load_saved_links
 SELECT a.id AS drug_id, a.name AS drug, count(link_no) AS n_mentions,
-    coalesce(list({'id': b.id, 'type': b.type, 'date': l.date} ORDER BY link_no) FILTER (link_no NOTNULL), []) AS mentions
+    coalesce(list({'id': b.id, 'type': b.type, 'date': l.date} ORDER BY link_no)
+        FILTER (link_no NOTNULL), []) AS mentions
 FROM saved_nodes a LEFT JOIN load_saved_links l ON node_a_id = a.id LEFT JOIN saved_nodes b ON b.id = node_b_id
 WHERE a.type = 4
 GROUP BY a.id, a.name

@@ -70,5 +70,5 @@ class Graph:
     def _with_end_types(self, starts: DataFrame, how: str) -> DataFrame:
         starts = starts.select("id", "type").toDF("node_a_id", "node_a_type")
         ends = self.nodes.select("id", "type", "date").toDF("node_b_id", "node_b_type", "node_b_date")
-        typed = lookup(lookup(self.links, starts, "node_a_id", how), ends, "node_b_id", how)
+        typed = lookup(lookup(self.links, ends, "node_b_id", how), starts, "node_a_id", how)
         return typed.withColumn("fault", link_fault(F.col("type"), F.col("node_a_type"), F.col("node_b_type")))

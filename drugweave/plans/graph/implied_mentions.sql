@@ -1,0 +1,13 @@
+-- The mentions that a stored graph's names, titles and published links imply, each with its first document.
+-- uses: load_saved_links
+WITH in_documents AS (
+    SELECT a.id AS node_a_id, b.id AS node_b_id, b.date, b.id AS document_id,
+        if(b.type = 1, 'publication', 'clinical_trial') AS mention_type
+    FROM (FROM saved_nodes WHERE type = 4 AND name <> '') a
+    JOIN (FROM saved_nodes WHERE type IN (1, 2)) b ON contains(b.title, a.name)
+)
+FROM in_documents
+UNION ALL
+SELECT m.node_a_id, p.node_a_id, first(m.date ORDER BY document_id), min(document_id), 'journal'
+FROM in_documents m JOIN load_saved_links p ON p.type = 1 AND p.node_b_id = document_id
+GROUP BY m.node_a_id, p.node_a_id

@@ -1,4 +1,4 @@
-"""Checks of a stored graph against the rules for links and against its own titles."""
+"""Checks of a stored graph against the rules for links and against its own titles, and its repair."""
 
 import logging
 
@@ -10,10 +10,11 @@ from drugweave.catalog import job
 from drugweave.operators.joins import lookup, union_all
 from drugweave.plans.graph import derive
 from drugweave.plans.graph.graph import ENDS, LINK_COLUMNS, Graph
-from drugweave.plans.graph.storage import open_graph
+from drugweave.plans.graph.nested import ID_STATE, next_node_id
+from drugweave.plans.graph.storage import FIRST_UNLINKED_ID, LINKS, NODES, open_graph
 from drugweave.scratch import materialize
 from drugweave.session import in_parallel
-from drugweave.sources.store import publish
+from drugweave.sources.store import Store, publish
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +35,7 @@ def faulty_links(graph: Graph) -> DataFrame:
 
 def mention_differences(graph: Graph) -> DataFrame:
     """Where the stored mentions differ from those that the graph's own drug names, titles and journals imply."""
-    drugs, documents = graph.nodes_of(model.DRUG_NODE), graph.nodes_of(*model.DOCUMENT_NODES)
-    links, in_documents = in_parallel(
-        graph.nodes.sparkSession,
-        lambda: materialize(graph.sound_links().select("type", *ENDS, "date")),
-        lambda: materialize(derive.document_links(drugs, documents)),
-    )
-    in_journals = derive.journal_links(in_documents, links.where(F.col("type") == model.PUBLISHED_LINK))
+    links, in_documents, in_journals = _stored_and_implied(graph)
 
     def side(mentions: DataFrame, name: str) -> DataFrame:
         return mentions.select(*ENDS, F.lit(True).alias(name), F.col("date").alias(f"{name}_date"))
@@ -58,6 +53,25 @@ def mention_differences(graph: Graph) -> DataFrame:
     )
 
 
+def repair(graph: Graph, store: Store) -> None:
+    """Store the graph with the same nodes, its sound published links and exactly the mentions that these imply."""
+    links, in_documents, in_journals = _stored_and_implied(graph)
+    rebuilt = derive.in_build_order(links.where(F.col("type") == model.PUBLISHED_LINK), in_documents, in_journals).rows
+    facts = {ID_STATE: next_node_id(graph.nodes), FIRST_UNLINKED_ID: None}
+    store.commit(replace={NODES: graph.nodes, LINKS: rebuilt}, facts=facts)
+
+
+def _stored_and_implied(graph: Graph) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sound links, and the mentions in documents and in journals that should be among them."""
+    drugs, documents = graph.nodes_of(model.DRUG_NODE), graph.nodes_of(*model.DOCUMENT_NODES)
+    links, in_documents = in_parallel(
+        graph.nodes.sparkSession,
+        lambda: materialize(graph.sound_links().select("type", *ENDS, "node_b_type", "date")),
+        lambda: materialize(derive.document_links(drugs, documents)),
+    )
+    return links, in_documents, derive.journal_links(in_documents, links.where(F.col("type") == model.PUBLISHED_LINK))
+
+
 @job
 def validate_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every faulty link of a stored graph and what is wrong with it. The stored quarantine has the whole links."""
@@ -76,3 +90,11 @@ def load_saved_links(spark: SparkSession, folder: str, output: str | None = None
 def audit_saved_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """The mentions of a stored graph that are missing, not borne out by a title, or wrongly dated."""
     return mention_differences(open_graph(spark, folder))
+
+
+@job
+def repair_saved_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store a copy of a graph that passes both validation and audit, with all node ids kept, and return its links."""
+    store = Store(spark, output)
+    repair(open_graph(spark, folder), store)
+    return store.read(LINKS)

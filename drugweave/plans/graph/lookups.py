@@ -1,8 +1,8 @@
 """Looking up the links of given drugs and other nodes in a stored graph."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave import model
@@ -13,7 +13,6 @@ from drugweave.operators.numbering import number_within
 from drugweave.plans.graph.graph import ENDS, Graph
 from drugweave.plans.graph.storage import open_graph
 from drugweave.sources.store import JSON, Store, publish
-from drugweave.sources.tables import read_table
 
 # What the lookup jobs ask for when they are given no names.
 WATCHED_DRUGS = ("orquenol", "thuzamel", "Velquorin", "nosuchdrug")
@@ -75,28 +74,6 @@ def mention_pages(graph: Graph, page_size: int = PAGE_SIZE) -> DataFrame:
     return lookup(pages, _drugs(graph), "drug_id").select("drug_id", "drug", "page", "n_mentions", "mentions")
 
 
-def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
-    """Count the mentions of each name in each request. A name is worked out once, however often it is asked for."""
-    asked = requests.select("request_id", F.explode("drug_names").alias("drug_name")).dropna().distinct()
-    drugs = graph.nodes_of(model.DRUG_NODE).select("id", F.col("name").alias("drug_name"))
-    drugs = lookup(drugs, asked.select("drug_name").distinct(), "drug_name", "left_semi")
-    links = graph.starting_at(drugs).mention_links().select(F.col("node_a_id").alias("id"), "node_b_id", "node_b_type", "date")
-    counts = {"n_publications": model.PUBLICATION_NODE, "n_trials": model.TRIAL_NODE, "n_journals": model.JOURNAL_NODE}
-    answers = (
-        lookup(links, drugs, "id")
-        .unionByName(drugs, allowMissingColumns=True)
-        .groupBy("drug_name", "node_b_id", "node_b_type")
-        .agg(F.max("date").alias("date"))
-        .groupBy("drug_name")
-        .agg(
-            F.lit(True).alias("found"),
-            *(F.count_if(F.col("node_b_type") == code).alias(name) for name, code in counts.items()),
-            F.max("date").alias("latest_date"),
-        )
-    )
-    return lookup(asked, answers, "drug_name", "left").fillna({"found": False, **dict.fromkeys(counts, 0)})
-
-
 def _drugs(graph: Graph) -> DataFrame:
     return graph.nodes_of(model.DRUG_NODE).select("id", "name").toDF("drug_id", "drug")
 
@@ -106,7 +83,7 @@ def _entries(graph: Graph) -> DataFrame:
     return graph.mention_links().select(F.col("node_a_id").alias("drug_id"), "link_no", entry.alias("entry"))
 
 
-def _in_link_order():
+def _in_link_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("link_no", "entry")))["entry"]
 
 
@@ -129,7 +106,7 @@ def incident_links(spark: SparkSession, folder: str, names: Sequence[str] = WATC
 def drug_mention_lists(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store one JSON record per drug with all of its mentions in order, and return the records as read back."""
 
-    def with_dates(lists: DataFrame, convert) -> DataFrame:
+    def with_dates(lists: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
         converted = F.transform("mentions", lambda entry: entry.withField("date", convert(entry["date"])))
         return lists.withColumn("mentions", converted)
 
@@ -143,9 +120,3 @@ def drug_mention_lists(spark: SparkSession, folder: str, output: str | None = No
 def drug_mention_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each drug's mentions in order, in pages of bounded size, for drugs whose list is too long for one record."""
     return publish(mention_pages(open_graph(spark, folder)), "mention_pages", output)
-
-
-@job
-def answer_mention_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer all drug lookups of the table `mention_requests` in one run."""
-    return answer_requests(open_graph(spark, folder), read_table(spark, folder, "mention_requests"))

@@ -1,0 +1,9 @@
+-- uses: implied_mentions
+SELECT row_number() OVER (
+        ORDER BY type, mention_type = 'journal', if(type = 2, node_a_id, 0), document_id, node_a_id, node_b_id
+    ) - 1 AS link_no,
+    node_a_id || '_' || node_b_id AS id, type, mention_type, node_a_id, node_b_id, date
+FROM (
+    SELECT 2 AS type, * FROM implied_mentions
+    UNION ALL SELECT 1, node_a_id, node_b_id, date, node_b_id, NULL FROM load_saved_links WHERE type = 1
+)

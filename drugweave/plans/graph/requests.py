@@ -1,0 +1,70 @@
+"""Large batches of drug lookups that users asked of a stored graph."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup
+from drugweave.operators.typos import one_edit_pairs
+from drugweave.plans.cleaning.rules import drug_name
+from drugweave.plans.graph.graph import Graph
+from drugweave.plans.graph.storage import open_graph
+from drugweave.scratch import materialize
+from drugweave.sources.tables import read_table
+
+
+def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
+    """Count the mentions of each name in each request. A name is worked out once, however often it is asked for."""
+    asked = _asked(requests)
+    drugs = graph.nodes_of(model.DRUG_NODE).select("id", F.col("name").alias("drug_name"))
+    drugs = lookup(drugs, asked.select("drug_name").distinct(), "drug_name", "left_semi")
+    links = graph.starting_at(drugs).mention_links().withColumn("id", F.col("node_a_id"))
+    counts = {"n_publications": model.PUBLICATION_NODE, "n_trials": model.TRIAL_NODE, "n_journals": model.JOURNAL_NODE}
+    answers = (
+        lookup(links, drugs, "id")
+        .unionByName(drugs, allowMissingColumns=True)
+        .groupBy("drug_name", "node_b_id", "node_b_type")
+        .agg(F.max("date").alias("date"))
+        .groupBy("drug_name")
+        .agg(
+            F.lit(True).alias("found"),
+            *(F.count_if(F.col("node_b_type") == code).alias(name) for name, code in counts.items()),
+            F.max("date").alias("latest_date"),
+        )
+    )
+    return lookup(asked, answers, "drug_name", "left").fillna({"found": False, **dict.fromkeys(counts, 0)})
+
+
+def correct_names(graph: Graph, requests: DataFrame) -> DataFrame:
+    """For each typed name that finds no drug, the stored names that were probably meant, and how many requests had it.
+
+    The `reason` is `spelling` if cleaning the name as the drug list is cleaned gives a stored one. Otherwise it is
+    `typo`, for every stored name that is one edit away.
+    """
+    stored = graph.nodes_of(model.DRUG_NODE).select(F.col("name").alias("term")).dropna().distinct()
+    typed = _asked(requests).groupBy("drug_name").agg(F.count("*").alias("n_requests"))
+    unknown = typed.join(stored, F.col("drug_name") == F.col("term"), "left_anti")
+    unknown = materialize(unknown.withColumn("word", drug_name(F.col("drug_name"))))
+    is_stored = F.col("word") == F.col("term")
+    typos = one_edit_pairs(unknown.select("word").distinct().join(stored, is_stored, "left_anti"), stored)
+    corrections = unknown.join(stored, is_stored).withColumn("reason", F.lit("spelling")).unionByName(
+        unknown.join(typos, "word").withColumn("reason", F.lit("typo"))
+    )
+    return corrections.select("drug_name", F.col("term").alias("suggestion"), "reason", "n_requests")
+
+
+def _asked(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", F.explode("drug_names").alias("drug_name")).dropna().distinct()
+
+
+@job
+def answer_mention_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer all drug lookups of the table `mention_requests` in one run."""
+    return answer_requests(open_graph(spark, folder), read_table(spark, folder, "mention_requests"))
+
+
+@job
+def correct_request_names(spark: SparkSession, folder: str) -> DataFrame:
+    """What users probably meant by the names that found nothing, since lookups only match exactly."""
+    return correct_names(open_graph(spark, folder), read_table(spark, folder, "mention_requests"))

@@ -31,7 +31,8 @@ def infer_groups(tagged: DataFrame, drugs: DataFrame) -> DataFrame:
     Each title word and journal of a drug is a clue, and votes for the group that most other drugs with that clue have.
     The drug itself is subtracted from every count, so each prediction is exactly that of a model trained without it.
     """
-    clues = F.concat(F.array_distinct(words(F.col("title"))), F.array(F.lit(_ANY_DOCUMENT), F.concat(F.lit("in "), "journal")))
+    journal_clue = F.concat(F.lit("in "), "journal")
+    clues = F.concat(F.array_distinct(words(F.col("title"))), F.array(F.lit(_ANY_DOCUMENT), journal_clue))
     evidence = materialize(
         tagged.where(F.size("drugs") > 0)
         .select("drugs", F.explode(clues).alias("clue"))
@@ -43,35 +44,35 @@ def infer_groups(tagged: DataFrame, drugs: DataFrame) -> DataFrame:
     group = F.nullif(F.upper(F.regexp_extract("atccode", r"\A[A-Za-z]", 0)), F.lit(""))
     mentioned = evidence.where((F.col("clue") == _ANY_DOCUMENT) & (F.col("n_documents") >= MIN_DOCUMENTS)).drop("clue")
     known = materialize(mentioned.join(drugs.select("name", group).toDF("drug", "drug_group"), "drug"))
-    evidence = lookup(evidence, known.drop("n_documents"), "drug")
+    return known.join(_vote(lookup(evidence, known.drop("n_documents"), "drug")), "drug", "left")
 
-    # Taking one drug away can only let the runner-up win, so two groups per clue are enough.
+
+def _vote(evidence: DataFrame) -> DataFrame:
+    """Each drug's `predicted_group`. Taking one drug away can only let the runner-up win, so a clue keeps two groups."""
+    standings = F.sort_array(F.collect_list(_standing(F.col("count"), F.col("drug_group"))))
     leaders = (
         evidence.dropna(subset="drug_group")
         .groupBy("clue", "drug_group")
         .count()
         .groupBy("clue")
-        .agg(
-            F.sum("count").alias("n_drugs"),
-            F.slice(F.sort_array(F.collect_list(_standing(F.col("count"), F.col("drug_group")))), 1, 2).alias("leaders"),
-        )
+        .agg(F.sum("count").alias("n_drugs"), F.slice(standings, 1, 2).alias("leaders"))
     )
     own = F.col("drug_group")
-    without_self = F.transform("leaders", lambda leader: (
-        _standing(-leader["deficit"] - F.equal_null(leader["group"], own).cast("int"), leader["group"])
-    ))
+
+    def without_self(leader: Column) -> Column:
+        return _standing(-leader["deficit"] - F.equal_null(leader["group"], own).cast("int"), leader["group"])
+
     support = -F.col("winner.deficit")
     purity = support / (F.col("n_drugs") - own.isNotNull().cast("int") + 1)
-    predictions = (
+    return (
         lookup(evidence, leaders, "clue")
-        .withColumn("winner", F.array_min(without_self))
+        .withColumn("winner", F.array_min(F.transform("leaders", without_self)))
         .where(support > 0)
         .groupBy("drug", F.col("winner.group").alias("group"))
         .agg(F.sum(F.ceil(purity**SHARPNESS * F.log1p("n_documents") * _VOTE_SCALE)).alias("votes"))
         .groupBy("drug")
         .agg(F.min(_standing(F.col("votes"), F.col("group")))["group"].alias("predicted_group"))
     )
-    return known.join(predictions, "drug", "left")
 
 
 def _standing(count: Column, group: Column) -> Column:

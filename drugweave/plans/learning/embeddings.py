@@ -15,7 +15,7 @@ DIMENSIONS = 32
 
 
 def embed(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
-    """A `vector` of length 1 for each drug and journal that is linked to one of the other kind, from the links alone."""
+    """A `vector` of length 1 for each end of a link from a drug to a journal, learned from those links alone."""
     pairs = coverage_links(graph).toDF("drug", "journal").withColumn("strength", F.lit(1.0))
     journals, drugs = factorize(pairs, dimensions, confidence=10.0, penalty=0.1)
     nodes = drugs.select("drug", F.lit(model.DRUG_NODE), "factors").toDF("id", "type", "factors").union(
@@ -24,9 +24,8 @@ def embed(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
     length = F.col("length")
     # Factors that have shrunk to nothing have no direction, and get the diagonal.
     vector = F.transform("factors", lambda value: F.when(length > 0, value / length).otherwise(dimensions**-0.5))
-    return nodes.withColumn("length", F.aggregate("factors", F.lit(0.0), lambda total, value: F.hypot(total, value))).select(
-        "id", "type", vector.alias("vector")
-    )
+    measured = nodes.withColumn("length", F.aggregate("factors", F.lit(0.0), F.hypot))
+    return measured.select("id", "type", vector.alias("vector"))
 
 
 @job

@@ -9,6 +9,8 @@ from drugweave.operators.numbering import number_rows
 from drugweave.plans.learning.holdout import SEED
 from drugweave.session import in_parallel
 
+N_SWEEPS = 6
+
 _PAIRS_PER_BLOCK = 50_000
 
 
@@ -30,9 +32,9 @@ def factorize(pairs: DataFrame, rank: int, confidence: float, penalty: float) ->
         return journals.withColumn("factors", no_factors), drugs.withColumn("factors", no_factors)
 
     ratings = lookup(lookup(pairs, journals.toDF("journal", "user"), "journal"), drugs.toDF("drug", "item"), "drug")
-    learner = ALS(rank=rank, maxIter=6, regParam=penalty, implicitPrefs=True, alpha=confidence, ratingCol="strength", seed=SEED)
+    learner = ALS(rank=rank, maxIter=N_SWEEPS, regParam=penalty, implicitPrefs=True, alpha=confidence, seed=SEED)
     learner.setNumBlocks(min(n_pairs // _PAIRS_PER_BLOCK + 2, spark.sparkContext.defaultParallelism))
-    fitted = learner.fit(ratings)
+    fitted = learner.setRatingCol("strength").fit(ratings)
     return (
         journals.join(fitted.userFactors.toDF("number", "factors"), "number"),
         drugs.join(fitted.itemFactors.toDF("number", "factors"), "number"),

@@ -40,7 +40,8 @@ def suggest(history: DataFrame, k: int = N_SUGGESTIONS, drugs_per_pass: int = DR
         places = covered.where(in_pass).groupBy("journal").agg(F.collect_list(F.col("number") - first).alias("covered"))
         best = _best_uncovered(drugs.where(in_pass).toArrow().sort_by("number"), k)
         passes.append(journals.join(places, "journal", "left").select("journal", F.inline(best)))
-    return top_per_group(union_all(passes), ["journal"], [F.desc("score"), "drug"], k).select("journal", "place", "drug")
+    top = top_per_group(union_all(passes), ["journal"], [F.desc("score"), "drug"], k)
+    return top.select("journal", "place", "drug")
 
 
 def _best_uncovered(drugs: pa.Table, k: int) -> Column:

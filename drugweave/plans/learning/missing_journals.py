@@ -31,9 +31,8 @@ SMOOTHING = 2
 def train(documents: DataFrame, store: Store) -> None:
     """Store the commonest journal of `documents`, and the words that are a better guide than always naming it."""
     most_first = F.struct(-F.col("count"), "journal")
-    commonest, base_rate = (
-        documents.groupBy("journal").count().agg(F.min_by("journal", most_first), F.max("count") / F.sum("count")).first()
-    )
+    journals = documents.groupBy("journal").count()
+    commonest, base_rate = journals.agg(F.min_by("journal", most_first), F.max("count") / F.sum("count")).first()
     rules = (
         documents.select("journal", F.explode(F.array_distinct(words(F.col("title")))).alias("word"))
         .groupBy("word", "journal")

@@ -27,7 +27,8 @@ N_STARTS = 3
 def journal_profiles(mentions: DataFrame) -> DataFrame:
     """`journal, n_drugs, drug, weight`: each journal's documents per drug, scaled to Euclidean length 1."""
     counts = materialize(by_journal(mentions).select("journal", "drug", "n_documents"))
-    journals = counts.groupBy("journal").agg(F.count("*").alias("n_drugs"), F.sum(counts.n_documents**2).alias("squares"))
+    squares = F.sum(F.col("n_documents") ** 2).alias("squares")
+    journals = counts.groupBy("journal").agg(F.count("*").alias("n_drugs"), squares)
     profiles = lookup(counts, journals.where(F.col("n_drugs") >= MIN_DRUGS), "journal")
     weight = F.col("n_documents") / F.sqrt("squares")
     return materialize(profiles.select("journal", "n_drugs", "drug", weight.alias("weight")))

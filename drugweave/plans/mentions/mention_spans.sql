@@ -1,14 +1,18 @@
 -- uses: document_mentions
-WITH places AS (
-    SELECT drug, source, row_no, title, unnest(generate_series(instr(title, drug), length(title))) AS start
+WITH RECURSIVE places AS (
+    SELECT drug, source, row_no, title, instr(title, drug) AS start
     FROM document_mentions JOIN curated_documents USING (source, row_no)
+    UNION ALL
+    SELECT drug, source, row_no, title, start + instr(substr(title, start + 1), drug)
+    FROM places WHERE contains(substr(title, start + 1), drug)
 ), spans AS (
-    SELECT *, start + length(drug) AS stop FROM places WHERE substr(title, start, length(drug)) = drug
+    SELECT *, start + length(drug) AS stop FROM places
 )
 SELECT drug, source, row_no, start::INT AS start,
     NOT regexp_matches(substr(' ' || title, start, 1) || substr(title, stop, 1), '[\pL\pN]') AS whole_word,
     EXISTS (
         FROM spans o
-        WHERE o.source = s.source AND o.row_no = s.row_no AND o.drug <> s.drug AND o.start <= s.start AND o.stop >= s.stop
+        WHERE o.source = s.source AND o.row_no = s.row_no AND o.drug <> s.drug
+            AND o.start <= s.start AND o.stop >= s.stop
     ) AS inside_longer_name
 FROM spans s

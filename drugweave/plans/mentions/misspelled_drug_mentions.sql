@@ -8,7 +8,8 @@ WITH near AS (
 ), typos AS (
     SELECT DISTINCT word, drug FROM (SELECT *, unnest(range(length(drug) + 1)) AS i FROM near)
     WHERE left(word, i) = left(drug, i)
-        AND (substr(word, i + 2) IN (substr(drug, i + 1), substr(drug, i + 2)) OR substr(word, i + 1) = substr(drug, i + 2))
+        AND (substr(word, i + 2) IN (substr(drug, i + 1), substr(drug, i + 2))
+            OR substr(word, i + 1) = substr(drug, i + 2))
 )
 SELECT drug, source, row_no, word
 FROM title_word_index JOIN typos USING (word) ANTI JOIN document_mentions USING (drug, source, row_no)

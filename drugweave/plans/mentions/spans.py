@@ -1,7 +1,7 @@
 """Where in a title each mention stands, and whether it is likely to be a false one."""
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,11 @@ from drugweave.model import DOCUMENT_KEY
 from drugweave.plans.corpus import Corpus
 
 
-def locate(tagged: DataFrame) -> DataFrame:
-    """One row for each place where one of a document's `drugs` occurs in its title, overlapping places included."""
+def locate(tagged: DataFrame, keep: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+    """One row for each place where one of a document's `drugs` occurs in its title, overlapping places included.
+
+    `start` counts code points from 1. `keep` names the document's columns that come along.
+    """
 
     @F.arrow_udf("array<struct<drug: string, start: int, whole_word: boolean, inside_longer_name: boolean>>")
     def spans(titles: pa.Array, drugs: pa.Array) -> pa.Array:
@@ -23,8 +26,8 @@ def locate(tagged: DataFrame) -> DataFrame:
 
     return (
         tagged.where(F.size("drugs") > 0)
-        .select(*DOCUMENT_KEY, F.inline(spans("title", "drugs")))
-        .select("drug", *DOCUMENT_KEY, "start", "whole_word", "inside_longer_name")
+        .select(*keep, F.inline(spans("title", "drugs")))
+        .select("drug", *keep, "start", "whole_word", "inside_longer_name")
     )
 
 

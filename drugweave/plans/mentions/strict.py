@@ -1,0 +1,39 @@
+"""The journal ranking without its two known distortions: names found inside other words, and split spellings."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup
+from drugweave.operators.numbering import with_rank
+from drugweave.plans.cleaning.quality import group_spellings
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.mentions.spans import locate
+from drugweave.scratch import materialize
+
+
+def rank_strictly(tagged: DataFrame) -> DataFrame:
+    """Rank journals under their preferred name by the drugs that they name as a whole word and not in a longer name.
+
+    `n_doubtful_drugs` counts the further drugs that plain substring matching credits them with.
+    """
+    published = materialize(tagged.select("journal", "title", "drugs").dropna(subset="journal"))
+    pairs = (
+        locate(published, keep=["journal"])
+        .groupBy("journal", "drug")
+        .agg(F.bool_or(F.col("whole_word") & ~F.col("inside_longer_name")).alias("certain"))
+    )
+    counts = (
+        lookup(pairs, group_spellings(published), "journal")
+        .groupBy(F.col("preferred").alias("journal"), "drug")
+        .agg(F.bool_or("certain").alias("certain"))
+        .groupBy("journal")
+        .agg(F.count_if("certain").alias("n_drugs"), F.count_if(~F.col("certain")).alias("n_doubtful_drugs"))
+    )
+    return with_rank(counts, "n_drugs")
+
+
+@job
+def strict_journal_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals by different drugs, counting only whole-word mentions and taking a journal's spellings together."""
+    return rank_strictly(Corpus(spark, folder).tagged)

@@ -1,0 +1,8 @@
+-- uses: mention_spans, journal_name_variants
+SELECT *, rank() OVER (ORDER BY n_drugs DESC) AS rank
+FROM (
+    SELECT preferred AS journal, count(DISTINCT drug) FILTER (whole_word AND NOT inside_longer_name) AS n_drugs,
+        count(DISTINCT drug) - n_drugs AS n_doubtful_drugs
+    FROM mention_spans JOIN curated_documents USING (source, row_no) JOIN journal_name_variants USING (journal)
+    GROUP BY preferred
+)

@@ -1,6 +1,7 @@
 -- uses: document_mentions, next_drugs
 WITH wanted AS (
-    SELECT name AS drug, source, d.row_no, date, journal FROM curated_documents d JOIN next_drugs ON contains(title, name)
+    SELECT name AS drug, source, d.row_no, date, journal FROM curated_documents d
+    JOIN next_drugs ON contains(title, name)
 )
 SELECT drug, source, row_no, 'add' AS change, date, journal FROM (FROM wanted EXCEPT FROM document_mentions)
 UNION ALL SELECT drug, source, row_no, 'remove', date, journal FROM (FROM document_mentions EXCEPT FROM wanted)

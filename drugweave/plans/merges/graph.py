@@ -18,15 +18,20 @@ from drugweave.plans.graph.build import NODE_TYPES
 from drugweave.plans.graph.graph import ENDS, LINK_COLUMNS, NODE_COLUMNS, Graph
 from drugweave.plans.graph.nested import ID_STATE, next_node_id
 from drugweave.plans.graph.storage import FIRST_UNLINKED_ID, LINKS, NODES, open_graph, stored_graph
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_folder
 from drugweave.session import in_parallel
 from drugweave.sources.store import Store
+from drugweave.sources.tables import read_table
 
 
-def import_graph(graph: Graph, store: Store) -> None:
-    """Copy a graph into `store`. Only sound links come along: a dangling one could fit a later node by accident."""
-    tables = {NODES: graph.nodes, LINKS: graph.sound_links().select(LINK_COLUMNS)}
-    store.commit(replace=tables, facts={ID_STATE: next_node_id(graph.nodes), FIRST_UNLINKED_ID: None})
+def import_nodes(nodes: DataFrame, store: Store) -> None:
+    """Start `store` with the nodes of a graph."""
+    store.commit(replace={NODES: nodes}, facts={ID_STATE: next_node_id(nodes)})
+
+
+def import_links(graph: Graph, store: Store) -> None:
+    """Add the links of that graph. Only sound ones come along: a dangling one could fit a later node by accident."""
+    store.commit(replace={LINKS: graph.sound_links().select(LINK_COLUMNS)})
 
 
 def incoming_records(drugs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def incoming_records(drugs: DataFrame, documents: DataFrame) -> DataFrame:
 def merge_nodes(store: Store, records: DataFrame) -> DataFrame:
     """Append a node for each record that matches none by type and name or title; return all nodes with a `status`."""
     key = ["type", "label"]
-    saved, records = stored_graph(store).nodes, records.withColumn("label", _label())
+    saved, records = store.read(NODES, model.NODE_SCHEMA), records.withColumn("label", _label())
     known = saved.groupBy("type", _label().alias("label")).agg(F.min("id").alias("id"))
     records = materialize(lookup(records, known, key, "left"))
 
@@ -97,23 +102,21 @@ def _label() -> Column:
     return F.when(F.col("type").isin(*model.DOCUMENT_NODES), F.col("title")).otherwise(F.col("name"))
 
 
-def _store_and_records(spark: SparkSession, folder: str, output: str | None) -> tuple[Store, DataFrame]:
-    corpus, store = Corpus(spark, folder), Store(spark, output)
-    steps = [lambda: incoming_records(corpus.drugs, corpus.documents)]
-    if not store.has(NODES):
-        steps.append(lambda: import_graph(open_graph(spark, folder), store))
-    return store, in_parallel(spark, *steps)[0]
-
-
 @job
 def merge_graph_nodes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the curated records into the graph at `output`, which starts as the saved one; no node id changes."""
-    return merge_nodes(*_store_and_records(spark, folder, output))
+    corpus, store = Corpus(spark, folder), Store(spark, output)
+    if not store.has(NODES):
+        import_nodes(read_table(spark, folder, "saved_nodes"), store)
+    return merge_nodes(store, incoming_records(corpus.drugs, corpus.documents))
 
 
 @job
 def merge_graph_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the curated records as nodes, then extend the graph with the links they bring instead of rebuilding it."""
-    store, records = _store_and_records(spark, folder, output)
-    merge_nodes(store, records)
+    output = output or scratch_folder(spark, "graph")
+    merge_graph_nodes(spark, folder, output)
+    store = Store(spark, output)
+    if not store.has(LINKS):
+        import_links(open_graph(spark, folder), store)
     return merge_links(store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drugweave.catalog import job
 from drugweave.functions.dates import utc_date
-from drugweave.operators.upsert import MergedTable
+from drugweave.operators.upsert import MergedTable, upsert
 from drugweave.plans.cleaning import rules
 from drugweave.sources.store import Store
 from drugweave.sources.tables import read_text_table
@@ -36,7 +36,7 @@ def merge_batch(store: Store, name: str, raw: DataFrame) -> bool:
         F.lit(1).cast("bigint").alias("n_copies"),
         F.col("fetched_at").alias("last_fetched_at"),
     )
-    PUBLICATIONS.merge(store, batch, facts={APPLIED: [*applied, name]})
+    upsert(store, {PUBLICATIONS: batch}, facts={APPLIED: [*applied, name]})
     return True
 
 
@@ -45,8 +45,8 @@ def yearly_batches(raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     fetched_at = F.col("fetched_at")
     micros = F.unix_micros(fetched_at)
     years = raw.dropna(subset="fetched_at").groupBy(F.year(utc_date(fetched_at))).agg(F.min(micros), F.max(micros))
-    for year, first, last in sorted(years.collect()):
-        yield str(year), raw.where(fetched_at.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    for year, *bounds in sorted(years.collect()):
+        yield str(year), raw.where(fetched_at.between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds)))
     yield "undated", raw.where(fetched_at.isNull())
 
 

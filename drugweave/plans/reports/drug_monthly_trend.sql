@@ -1,6 +1,7 @@
 -- uses: document_mentions
 WITH months AS (
-    SELECT drug, date_trunc('month', date)::DATE AS month, count(*) AS n FROM document_mentions WHERE date NOTNULL GROUP BY ALL
+    SELECT drug, date_trunc('month', date)::DATE AS month, count(*) AS n
+    FROM document_mentions WHERE date NOTNULL GROUP BY ALL
 )
 SELECT m.drug, m.month, m.n AS n_documents,
     sum(if(o.month = m.month - INTERVAL 1 MONTH, o.n, 0))::BIGINT AS n_previous_month,

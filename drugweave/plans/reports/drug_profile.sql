@@ -2,6 +2,7 @@
 SELECT name AS drug, atccode, count(*) FILTER (source = 'publication') AS n_publications,
     count(*) FILTER (source = 'clinical_trial') AS n_trials, count(DISTINCT journal) AS n_journals,
     min(date) AS earliest_date, max(date) AS latest_date,
-    (SELECT first(journal ORDER BY n_documents DESC, journal) FROM journal_mentions j WHERE j.drug = name) AS top_journal
+    (SELECT first(journal ORDER BY n_documents DESC, journal)
+    FROM journal_mentions j WHERE j.drug = name) AS top_journal
 FROM curate_drugs LEFT JOIN document_mentions m ON m.drug = name
 GROUP BY name, atccode

@@ -66,7 +66,8 @@ def roll_up_classes(drugs: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def _classes(code: Column) -> Column:
     names = [F.lit("all"), *(F.coalesce(F.substring(code, 1, width), F.lit("unknown")) for width in CLASS_WIDTHS)]
-    return F.array(*(F.struct(F.lit(level).alias("level"), name.alias("class_code")) for level, name in enumerate(names)))
+    levels = (F.struct(F.lit(level).alias("level"), name.alias("class_code")) for level, name in enumerate(names))
+    return F.array(*levels)
 
 
 @job

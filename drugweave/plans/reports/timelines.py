@@ -89,15 +89,15 @@ def follow_ups(mentions: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
         .select("drug", F.inline(F.array(event(F.col("opens"), F.lit(0), named), event(day, F.col("count"), -named))))
     )
     calendar = (
-        union_all([events, trials.select("drug", day, F.lit(True).alias("has_trial"))])
+        union_all([events, trials.select("drug", day, F.lit(1).alias("n_trials"))])
         .groupBy("drug", day)
-        .agg(*(F.sum(name).alias(name) for name in ("n_publications", "journal_change")), F.max("has_trial").alias("has_trial"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_publications", "journal_change", "n_trials")))
         .withColumns({
             "n_before": _sum_between("n_publications", day, -days, -1),
             "n_after": _sum_between("n_publications", day, 1, days),
             "n_journals_after": _sum_between("journal_change", day, Window.unboundedPreceding, 0),
         })
-        .where("has_trial")
+        .where(F.col("n_trials") > 0)
     )
     return lookup(trials, calendar, ["drug", "day"]).select(
         "drug",

@@ -1,9 +1,11 @@
 -- uses: document_mentions
 WITH years AS (
-    SELECT DISTINCT year(date)::INT AS year, journal, drug, year(min(date) OVER (PARTITION BY journal, drug)) AS first_year
+    SELECT DISTINCT year(date)::INT AS year, journal, drug,
+        year(min(date) OVER (PARTITION BY journal, drug)) AS first_year
     FROM document_mentions WHERE journal NOTNULL AND date NOTNULL
 ), counts AS (
-    SELECT year, journal, count(*) AS n_drugs, count(*) FILTER (year = first_year) AS n_new_drugs FROM years GROUP BY ALL
+    SELECT year, journal, count(*) AS n_drugs, count(*) FILTER (year = first_year) AS n_new_drugs
+    FROM years GROUP BY ALL
 )
 SELECT *, sum(n_new_drugs) OVER (PARTITION BY journal ORDER BY year)::BIGINT AS n_drugs_so_far,
     rank() OVER (PARTITION BY year ORDER BY n_drugs DESC) AS rank

@@ -2,5 +2,6 @@
 WITH sized AS (SELECT *, count(*) OVER (PARTITION BY source, row_no) AS size FROM title_word_index QUALIFY size >= 5)
 SELECT t.row_no AS trial_row_no, p.row_no AS publication_row_no, count(*) / (t.size + p.size - count(*)) AS jaccard
 FROM sized t JOIN sized p USING (word)
-WHERE t.source = 'clinical_trial' AND p.source = 'publication' AND 5 * least(t.size, p.size) >= 4 * greatest(t.size, p.size)
+WHERE t.source = 'clinical_trial' AND p.source = 'publication'
+    AND 5 * least(t.size, p.size) >= 4 * greatest(t.size, p.size)
 GROUP BY t.row_no, p.row_no, t.size, p.size HAVING 5 * count(*) >= 4 * (t.size + p.size - count(*))

@@ -1,9 +1,11 @@
 -- uses: title_word_index
 WITH terms AS (
     SELECT search, unnest(string_split(search, ' ')) AS word
-    FROM (VALUES ('velquorin relapse children'), ('randomised trial orquenol'), ('sleep quality night workers')) s(search)
+    FROM (VALUES ('velquorin relapse children'), ('randomised trial orquenol'),
+        ('sleep quality night workers')) s(search)
 ), lengths AS (
-    SELECT source, row_no, sum(len(positions)) AS size, count(*) OVER () AS total, avg(sum(len(positions))) OVER () AS mean
+    SELECT source, row_no, sum(len(positions)) AS size,
+        count(*) OVER () AS total, avg(sum(len(positions))) OVER () AS mean
     FROM title_word_index GROUP BY source, row_no
 ), scores AS (
     SELECT search, source, row_no, sum(
@@ -13,6 +15,7 @@ WITH terms AS (
     FROM title_word_index JOIN terms USING (word) JOIN lengths USING (source, row_no) GROUP BY ALL
 )
 SELECT search,
-    row_number() OVER (PARTITION BY search ORDER BY round(score, 6) DESC, source <> 'publication', row_no)::INT AS place,
+    row_number() OVER (PARTITION BY search
+        ORDER BY round(score, 6) DESC, source <> 'publication', row_no)::INT AS place,
     source, row_no, score
 FROM scores QUALIFY place <= 20

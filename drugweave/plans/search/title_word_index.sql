@@ -1,5 +1,6 @@
 -- uses: curated_documents
-SELECT word, source, row_no, list(place::INT ORDER BY place) AS positions, count(*) OVER (PARTITION BY word) AS n_documents
+SELECT word, source, row_no, list(place::INT ORDER BY place) AS positions,
+    count(*) OVER (PARTITION BY word) AS n_documents
 FROM (
     SELECT source, row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM (SELECT *, regexp_extract_all(title, '[\pL\pN]+') AS words FROM curated_documents)

@@ -94,7 +94,8 @@ def read_files(
     if "unopened" in bytes_by_way:
         files = union_all([files, planned.where(F.col("way") == "unopened")])
     if "large json" in bytes_by_way:
-        files = union_all([files, listing.join(_texts(spark, paths, f"*.{JSON}").where(length > whole_file_bytes), "uri")])
+        large_json = _texts(spark, paths, f"*.{JSON}").where(length > whole_file_bytes)
+        files = union_all([files, listing.join(large_json, "uri")])
     parsed = parse_files(files, fields, formats)
     if "large csv" in bytes_by_way:
         parts = parse_large_csv(planned.where(F.col("way") == "large csv").select("file_no", "uri"), fields)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -55,5 +55,5 @@ def _read_in_parts(spark: SparkSession, path: str, fields: Sequence[str]) -> Dat
     return file_records(parsed).select(_row_no(), *fields)
 
 
-def _row_no():
+def _row_no() -> Column:
     return ((F.col("file_no") - 1) * _ROWS_PER_FILE + F.col("record_no")).alias("row_no")

@@ -27,7 +27,8 @@ def parse_large_csv(listing: DataFrame, columns: Sequence[str], lines_per_piece:
     parts = _parts(_pieces(listing, lines_per_piece))
     header = F.when(F.col("header").isNotNull(), F.struct("part", "header"))
     headers = parts.groupBy("file_no").agg(F.min(header).alias("head"))
-    text = F.when(F.col("part") != F.col("head.part"), F.concat_ws("\n", "head.header", "text")).otherwise(F.col("text"))
+    borrowed_header = F.when(F.col("part") != F.col("head.part"), F.col("head.header"))
+    text = F.concat_ws("\n", borrowed_header, "text")
     parsed = scratch_table(
         lookup(parts, headers, "file_no")
         .select("file_no", "part", "text", parse_csv(text, columns).alias("parsed"))

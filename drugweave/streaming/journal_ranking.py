@@ -8,14 +8,13 @@ from drugweave.functions.text import digest
 from drugweave.model import DOCUMENT_KEY
 from drugweave.operators.dedup import keep_first
 from drugweave.operators.numbering import with_rank
-from drugweave.operators.upsert import MergedTable
+from drugweave.operators.upsert import MergedTable, upsert
 from drugweave.plans.cleaning.rules import distinct_documents
 from drugweave.plans.mentions.exact import drugs_per_journal
 from drugweave.scratch import materialize
 from drugweave.sources.store import Store
 from drugweave.streaming.runner import Landing, stored_rows_for
 
-OWNERS = "title_owners"
 RANKING = "ranking"
 
 _OWNER_COLUMNS = ("title_key", "row_no", "journal")
@@ -27,6 +26,7 @@ def _net_counts(changes: DataFrame) -> DataFrame:
 
 
 JOURNAL_MENTIONS = MergedTable("journal_mentions", _net_counts)
+OWNERS = MergedTable("title_owners", lambda claims: keep_first(claims, ["title_key"], ["row_no"]))
 
 
 def start(landing: Landing, output: str) -> StreamingQuery:
@@ -43,7 +43,7 @@ def start(landing: Landing, output: str) -> StreamingQuery:
             .where(F.size("drugs") > 0)
             .select(digest(F.concat_ws(":", "source", "title")).alias("title_key"), "row_no", "journal", "drugs")
         )
-        owners = keep_first(stored_rows_for(claims, store, OWNERS, _OWNER_COLUMNS), ["title_key"], ["row_no"])
+        owners = OWNERS.combine(stored_rows_for(claims, store, OWNERS.name, _OWNER_COLUMNS))
         won = materialize(
             claims.join(owners.toDF("title_key", "former_row_no", "former_journal"), "title_key", "left")
             .where(F.col("former_row_no").isNull() | (F.col("row_no") < F.col("former_row_no")))
@@ -54,9 +54,8 @@ def start(landing: Landing, output: str) -> StreamingQuery:
             .select(F.explode("drugs").alias("drug"), "journal", "n_documents")
         )
         ranking = with_rank(drugs_per_journal(JOURNAL_MENTIONS.with_batch(store, changes)), "n_drugs")
-        JOURNAL_MENTIONS.merge(
-            store, changes, replace={RANKING: ranking}, append={OWNERS: won.select(*_OWNER_COLUMNS)}, facts=facts
-        )
+        batches = {JOURNAL_MENTIONS: changes, OWNERS: won.select(*_OWNER_COLUMNS)}
+        upsert(store, batches, replace={RANKING: ranking}, facts=facts)
 
     return landing.start(landing.records().select(*DOCUMENT_KEY, "title", "journal"), output, update)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from drugweave.operators.upsert import MergedTable
+from drugweave.operators.upsert import MergedTable, upsert
 from drugweave.plans.cleaning.ingest import QUARANTINE, file_publications, first_in_files
 from drugweave.sources.deliveries import parse_files, refused_files
 from drugweave.sources.store import Store
@@ -16,7 +16,8 @@ def start(landing: Landing, output: str) -> StreamingQuery:
     """Upsert the records of `publication_files`. A late file with a lower number takes its titles over."""
 
     def update(parsed: DataFrame, store: Store, facts: dict) -> None:
-        PUBLICATIONS.merge(store, file_publications(parsed), append={QUARANTINE: refused_files(parsed)}, facts=facts)
+        refused = {QUARANTINE: refused_files(parsed)}
+        upsert(store, {PUBLICATIONS: file_publications(parsed)}, append=refused, facts=facts)
 
     return landing.start(parse_files(landing.stream("publication_files")), output, update)
 

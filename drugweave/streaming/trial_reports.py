@@ -8,11 +8,12 @@ from drugweave import model
 from drugweave.functions.dates import MICROS_PER_DAY, whole_days
 from drugweave.functions.text import digest
 from drugweave.operators.joins import salted_join, union_all
+from drugweave.operators.upsert import MergedTable, upsert
 from drugweave.scratch import materialize
 from drugweave.sources.store import Store
 from drugweave.streaming.runner import Landing, stored_rows_for
 
-SEEN = "seen_rows"
+SEEN = MergedTable("seen_rows", lambda rows: rows)
 PAIRS = "pairs"
 
 MAX_DELAY_DAYS = 365
@@ -34,8 +35,8 @@ def start(landing: Landing, output: str) -> StreamingQuery:
             .where(F.size("drugs") > 0)
             .select(digest(F.col("title")).alias("title_key"), *records.columns)
         )
-        rows = materialize(union_all([new, stored_rows_for(new, store, SEEN, _SEEN_COLUMNS)]))
-        store.commit(append={PAIRS: _new_pairs(rows), SEEN: new.select(*_SEEN_COLUMNS)}, facts=facts)
+        rows = materialize(union_all([new, stored_rows_for(new, store, SEEN.name, _SEEN_COLUMNS)]))
+        upsert(store, {SEEN: new.select(*_SEEN_COLUMNS)}, append={PAIRS: _new_pairs(rows)}, facts=facts)
 
     timed = landing.records().dropna(subset="fetched_at")
     records = timed.select(*model.DOCUMENT_KEY, "title", F.unix_micros("fetched_at").alias("micros"))
@@ -49,7 +50,11 @@ def _new_pairs(rows: DataFrame) -> DataFrame:
     """
     period, is_new = whole_days(F.col("micros"), MAX_DELAY_DAYS), F.col("title").isNotNull()
     key = ["title_key", "period", "publication_is_new"]
-    publications = rows.where(rows.source == model.PUBLICATION).select("title_key", period, is_new, "row_no", "micros", "title")
+    publications = (
+        rows.where(rows.source == model.PUBLICATION)
+        .withColumns({"period": period, "publication_is_new": is_new})
+        .select(*key, "row_no", "micros", "title")
+    )
     trials = (
         rows.where(rows.source == model.TRIAL)
         .withColumn("period", F.explode(F.array(period, period + 1)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drugweave.functions.dates import utc_week
-from drugweave.operators.upsert import MergedTable
+from drugweave.operators.upsert import MergedTable, upsert
 from drugweave.sources.store import Store
 from drugweave.streaming.runner import Landing, first_seen
 
@@ -25,7 +25,7 @@ def start(landing: Landing, output: str) -> StreamingQuery:
     def update(increments: DataFrame, store: Store, facts: dict) -> None:
         tagged = matcher.tag(_totals(increments, "title"), "title", key, "drugs")
         per_drug = tagged.select("week_start", F.explode("drugs").alias("drug"), "n_rows", "n_titles")
-        WEEKLY_COUNTS.merge(store, per_drug, facts=facts)
+        upsert(store, {WEEKLY_COUNTS: per_drug}, facts=facts)
 
     timed = landing.publications().dropna(subset="fetched_at")
     rows = timed.select(utc_week(F.col("fetched_at")).alias("week_start"), "title")

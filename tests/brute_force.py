@@ -63,7 +63,7 @@ def read_csv(text):
         return "malformed", None
     if not set(PUBLICATION_FIELDS) <= set(rows[0]):
         return "missing_column", None
-    padded = ([None if value in MISSING_MARKERS else value for value in row] + [None] * len(rows[0]) for row in rows[1:])
+    padded = ([None if value in MISSING_MARKERS else value for value in row + [""] * len(rows[0])] for row in rows[1:])
     return "ok", [[row[rows[0].index(name)] for name in PUBLICATION_FIELDS] for row in padded]
 
 
@@ -101,7 +101,8 @@ def file_records(files, kinds=("csv", "json")):
 def file_publications(folder):
     first = {}
     for file_no, record_no, source_id, title, date, journal in file_records(table_rows(folder, "publication_files")):
-        first.setdefault(clean(title), (file_no, record_no, clean(source_id), clean(title), read_date(date), clean(journal)))
+        record = (file_no, record_no, clean(source_id), clean(title), read_date(date), clean(journal))
+        first.setdefault(clean(title), record)
     return list(first.values())
 
 
@@ -131,7 +132,8 @@ def graph(folder):
     nodes = [(i, code, name, atc, title, date, base) for i, (code, name, atc, base, title, date, _) in enumerate(typed)]
     journals = {node[2]: node[0] for node in nodes if node[1] == 3}
     documents = [(node, journals.get(typed[node[0]][-1])) for node in nodes if node[1] < 3]
-    found = [(drug[0], *entry) for drug in nodes if drug[1] == 4 for entry in documents if drug[2] in (entry[0][4] or "")]
+    drugs = {node[0]: node[2] for node in nodes if node[1] == 4}
+    found = [(drug, node, journal) for drug in drugs for node, journal in documents if drugs[drug] in (node[4] or "")]
 
     links = {(journal, node[0]): (1, None, node[5]) for node, journal in documents if journal is not None}
     links |= {(drug, node[0]): (2, ["publication", "clinical_trial"][node[1] - 1], node[5]) for drug, node, _ in found}

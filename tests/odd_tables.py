@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+from functools import partial
 
 DRUGS = [
     "velquorin", "orquenol", "morquenol", "thuzamel", "pelzuvine", "kivrastam", "aba", "ababa", "x",
@@ -15,7 +16,8 @@ WORDS = [
     "a, ]b", "back\\slash", "line\nbreak", "cr\r\nlf", "lone\rcr", "thuza\\xC3mel", "}",
 ]
 JOURNALS = [
-    *["Hub Journal"] * 8, "The Hub Journal.", "A & B", "a and b", "The A&B", "the", "...", "& ", "Zeta\\xc3", " Zeta\u3000",
+    *["Hub Journal"] * 8, "The Hub Journal.", "A & B", "a and b", "The A&B", "the", "...", "& ",
+    "Zeta\\xc3", " Zeta\u3000",
     "Éclair", "𝛽 letters", "\uffee wide", "quellhaven clinical letters", "NA", "", None,
 ]
 DATES = [
@@ -78,7 +80,8 @@ def _titles(rng):
 
 
 def _soiled(rng, text):
-    return rng.choice(["", "", " ", "\xa0\n"]) + rng.choice([text, text, text.upper()]) + rng.choice([""] * 5 + ["\t", " \\xEF"])
+    before, after = rng.choice(["", "", " ", "\xa0\n"]), rng.choice([""] * 5 + ["\t", " \\xEF"])
+    return before + rng.choice([text, text, text.upper()]) + after
 
 
 def _record(rng, titles):
@@ -114,7 +117,10 @@ DAMAGED_FILES = [
     ("blank.json", " \t\r\n"),
     ("only mark.csv", "\ufeff"),
     ("header.csv", HEADER),
-    ("marked.csv", '\ufeff\n"journal",extra,date,title,id,id\r\n\r\nJ,e,1/2/2003,5" pipe,7,8\r\nshort\n""\n \nNA,,,"NA",a\rb'),
+    (
+        "marked.csv",
+        '\ufeff\n"journal",extra,date,title,id,id\r\n\r\nJ,e,1/2/2003,5" pipe,7,8\r\nshort\n""\n \nNA,,,"NA",a\rb',
+    ),
     ("cut.csv", f'{HEADER}\n1,"cut off'),
     ("after quote.csv", f'{HEADER}\n1,"a"b,,'),
     ("surplus.csv", f"{HEADER}\n1,a,,,"),
@@ -139,7 +145,7 @@ DAMAGED_FILES = [
 def _graph(rng, titles):
     """Hubs, shared and missing names, a chain, an island, unlinked nodes, and every kind of faulty link."""
     ids = iter(_numbers(rng, 300))
-    day = lambda: rng.choice([None, dt.date(1, 1, 1), dt.date(2015, 1, 1), dt.date(2016, 2, 29), dt.date(2017, 3, 3)])
+    day = partial(rng.choice, [None, dt.date(1, 1, 1), dt.date(2015, 1, 1), dt.date(2016, 2, 29), dt.date(2017, 3, 3)])
     drugs = [(next(ids), 4, name, rng.choice(CODES)) for name in [*DRUGS[:20], "velquorin", "orquenol", None, ""]]
     names = ["hub journal", "hub journal", "quellhaven clinical letters", "a & b", None, *"stuvw"]
     journals = [(next(ids), 3, name) for name in names]

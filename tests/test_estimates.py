@@ -39,7 +39,9 @@ def test_reach_rollup(spark, folder, mentions):
 
 
 def test_summaries_stay_small_for_many_journals(spark):
-    many = spark.range(300_000).selectExpr("'d' AS drug", "make_date(2020, id % 7 + 1, 1) AS date", "string(id % 100000) AS journal")
+    many = spark.range(300_000).selectExpr(
+        "'d' AS drug", "make_date(2020, id % 7 + 1, 1) AS date", "string(id % 100000) AS journal"
+    )
     summaries = sketches.monthly_summaries(many)
     assert summaries.agg(F.max(F.length("journals"))).first()[0] < 9000
     assert [row[3] for row in rows_of(sketches.reach_by_period(summaries))] == pytest.approx([100_000] * 2, rel=0.05)

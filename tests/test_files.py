@@ -61,7 +61,8 @@ def test_ingest_keeps_the_first_record_of_each_title(spark, folder):
 def test_random_csv(spark):
     rng = random.Random(5)
     files = numbered([("f.csv", random_csv(rng, 8, damage=0.5)) for _ in range(1500)])
-    assert_read_as_by_hand(deliveries.parse_files(spark.createDataFrame(arrow_table("publication_files", files))), files)
+    parsed = deliveries.parse_files(spark.createDataFrame(arrow_table("publication_files", files)))
+    assert_read_as_by_hand(parsed, files)
 
 
 def test_very_long_fields_and_broken_surrogates(spark):

@@ -100,5 +100,6 @@ def test_only_five_kinds_of_link_are_legal(spark):
     kinds = spark.createDataFrame(list(product([None, *range(6)], repeat=3)), "link int, a int, b int")
     legal = kinds.where(links.link_fault(kinds.link, kinds.a, kinds.b).isNull())
     assert_rows(legal.select("link", links.link_id("a", "b"), links.mention_type(kinds.link, kinds.b)), [
-        (1, "3_1", None), (1, "3_2", None), (2, "4_1", "publication"), (2, "4_2", "clinical_trial"), (2, "4_3", "journal"),
+        (1, "3_1", None), (1, "3_2", None),
+        (2, "4_1", "publication"), (2, "4_2", "clinical_trial"), (2, "4_3", "journal"),
     ])

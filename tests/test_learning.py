@@ -76,7 +76,8 @@ def test_drug_groups(spark, medium_folder, mentions, groups):
 
 def test_a_drugs_own_code_does_not_change_its_prediction(spark):
     titles = {"a": "red fever", "b": "red fever", "c": "red cough", "d": "unrelated"}
-    tagged = spark.createDataFrame(5 * [([drug], title, None) for drug, title in titles.items()], "drugs array<string>, title string, journal string")
+    rows = 5 * [([drug], title, None) for drug, title in titles.items()]
+    tagged = spark.createDataFrame(rows, "drugs array<string>, title string, journal string")
 
     def predictions(**codes):
         drugs = spark.createDataFrame([(drug, codes.get(drug)) for drug in titles], "name string, atccode string")
@@ -105,7 +106,8 @@ def test_forecast(spark, medium_folder, mentions):
 def test_a_journal_with_few_candidates_gets_them_all(spark):
     covered = {"all": "abcde", "some": "abe", "one": "c"}
     history = [(journal, drug, 1) for journal, drugs in covered.items() for drug in drugs]
-    suggestions = forecast.suggest(spark.createDataFrame(history, "journal string, drug string, strength int"), drugs_per_pass=2)
+    stored = spark.createDataFrame(history, "journal string, drug string, strength int")
+    suggestions = forecast.suggest(stored, drugs_per_pass=2)
     expected = [(journal, drug) for journal, drugs in covered.items() for drug in "abcde" if drug not in drugs]
     assert sorted(rows_of(suggestions.drop("place"))) == sorted(expected)
 

@@ -19,7 +19,8 @@ def test_batches_may_come_in_any_order_and_twice(spark, odd_folder):
 
 def test_a_withdrawn_drug_gets_its_id_back(spark):
     def edition(*drugs):
-        return spark.createDataFrame([(*drug, i) for i, drug in enumerate(drugs)], "name string, atccode string, row_no bigint")
+        rows = [(*drug, row_no) for row_no, drug in enumerate(drugs)]
+        return spark.createDataFrame(rows, "name string, atccode string, row_no bigint")
 
     store = Store(spark)
     drug_list.start_drug_list(store, edition(("a", "A"), ("b", "B")))
@@ -52,9 +53,9 @@ def test_a_backfill_equals_matching_afresh(spark, odd_folder, tmp_path):
 def test_a_graph_merge_that_stopped_after_the_nodes_finishes_later(spark, odd_folder, tmp_path):
     output = str(tmp_path)
     graph.merge_graph_nodes(spark, odd_folder, output)
-    open_graph(spark, output).require_legal_links()
-
     assert_rows(graph.merge_graph_links(spark, odd_folder, output), stated_rows(odd_folder, "merge_graph_links"))
+
+    open_graph(spark, output).require_legal_links()
     nodes, store = stated_rows(odd_folder, "merge_graph_nodes"), Store(spark, output)
     assert_rows(open_graph(spark, output).nodes, [node[:-1] for node in nodes])
     assert store.facts[ID_STATE] == max(nodes)[0] + 1

@@ -37,10 +37,8 @@ def test_components(spark, folder, graph):
 
 def test_hop_distances(spark, folder, graph):
     hops = brute_force.distances(graph.adjacent, graph.drugs_named(connectivity.START_DRUGS))
-    expected = [
-        (node, graph.types[node], n, min((other for other in graph.adjacent[node] if hops[other] == n - 1), default=None))
-        for node, n in hops.items()
-    ]
+    nearer = {node: [other for other in graph.adjacent[node] if hops[other] < n] for node, n in hops.items()}
+    expected = [(node, graph.types[node], n, min(nearer[node], default=None)) for node, n in hops.items()]
     assert_rows(connectivity.drug_hop_distances(spark, folder), expected)
 
 
@@ -76,7 +74,7 @@ def test_walks_with_restart(spark, folder, graph):
                 targets = graph.adjacent[node] or {node}
                 for target in targets:
                     chances[target] += 0.85 * chance / len(targets)
-        expected += [(start, node, graph.types[node], chance) for node, chance in chances.items() if graph.types[node] > 2]
+        expected += [(start, node, graph.types[node], chances[node]) for node in chances if graph.types[node] > 2]
     assert_rows(centrality.related_nodes_by_walk(spark, folder), expected)
 
 
@@ -116,12 +114,13 @@ def test_communities(spark, folder, graph):
     for _ in range(10):
         labels = {drug: next_label(drug, labels) for drug in labels}
     sizes = Counter(labels.values())
-    assert_rows(drug_circles.drug_communities(spark, folder), [(drug, label, sizes[label]) for drug, label in labels.items()])
+    expected = [(drug, label, sizes[label]) for drug, label in labels.items()]
+    assert_rows(drug_circles.drug_communities(spark, folder), expected)
 
 
 def test_record_clusters(spark, folder):
     records = {row[1]: row[2:4] for row in stated_rows(folder, "clean_text_fields") if row[0] == "publication"}
-    pairs = [(a, b) for a in records for b in records if any(x == y and x is not None for x, y in zip(records[a], records[b]))]
+    pairs = [(a, b) for a in records for b in records if any(x and x == y for x, y in zip(records[a], records[b]))]
     lowest = brute_force.components(brute_force.neighbours(records, pairs))
     expected = []
     for row_no, cluster in lowest.items():

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from drugweave.operators import baskets, numbering, substring
 from drugweave.operators.components import connected_components
 from drugweave.operators.dedup import keep_first
-from drugweave.operators.joins import lookup, salted_join
+from drugweave.operators.joins import lookup, prefilter, salted_join
+from drugweave.operators.messages import both_ways
 from drugweave.operators.overlap import top_overlaps
 from drugweave.operators.set_similarity import similar_arrays, similar_sets
+from drugweave.operators.traversal import hop_distances
 from drugweave.operators.typos import one_edit_pairs
 from tests import brute_force
 from tests.support import assert_rows
@@ -31,7 +33,8 @@ def many_partitions(settings):
 def test_keep_first_takes_all_values_from_one_row(spark):
     rows = [("t", 2, 1, "late"), ("t", 1, 9, None), (None, 5, 2, "b"), (None, 5, 1, "a")]
     table = spark.createDataFrame(rows, "key string, file int, line int, value string")
-    assert_rows(keep_first(table, ["key"], ["file", "line"], n=F.count("*")), [("t", 1, 9, None, 2), (None, 5, 1, "a", 2)])
+    kept = keep_first(table, ["key"], ["file", "line"], n=F.count("*"))
+    assert_rows(kept, [("t", 1, 9, None, 2), (None, 5, 1, "a", 2)])
 
 
 def test_lookup_matches_null_keys(spark):
@@ -48,6 +51,13 @@ def test_salted_join_loses_and_doubles_nothing(spark, rng):
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
+def test_prefilter_keeps_every_match_and_little_else(spark):
+    rows = spark.range(200_000).withColumn("hashed", F.xxhash64("id"))
+    kept = prefilter(rows, rows.where("id < 50000"), "hashed")
+    assert kept.where("id < 50000").count() == 50_000
+    assert kept.count() < 50_500
+
+
 def test_numbers_have_no_gaps(spark, rng):
     values = rng.sample(range(-10**12, 10**12), 500)
     table = spark.createDataFrame([(value % 3 == 0, value) for value in values], "key boolean, value bigint")
@@ -95,7 +105,8 @@ def test_one_edit_is_one_character(spark):
 
 def test_pairs_of_a_basket_that_spans_several_tasks(spark):
     lists = [list(range(150)), list(range(0, 130, 2)), [1, 2], [1, 2], [5], []]
-    pairs = baskets.item_pairs(spark.createDataFrame([(items,) for items in lists], "items array<int>"), "items", n=F.lit(1))
+    table = spark.createDataFrame([(items,) for items in lists], "items array<int>")
+    pairs = baskets.item_pairs(table, "items", n=F.lit(1))
     counts = Counter(pair for items in lists for pair in combinations(items, 2))
     assert_rows(pairs, [(*pair, n) for pair, n in counts.items()])
 
@@ -114,9 +125,11 @@ def test_overlaps_across_tiles_and_tasks(spark, rng):
     barred = {(rng.randrange(37), rng.randrange(37)) for _ in range(200)}
     expected = []
     for item, own in groups.items():
-        others = sorted((-len(own & groups[other]), other) for other in groups if other != item and (item, other) not in barred)
+        allowed = (other for other in groups if other != item and (item, other) not in barred)
+        others = sorted((-len(own & groups[other]), other) for other in allowed)
         expected += [(item, other, -n, place) for place, (n, other) in enumerate(others[:3], 1) if -n >= 2]
-    members = spark.createDataFrame([(item, group) for item in groups for group in groups[item]], "item bigint, group int")
+    rows = [(item, group) for item in groups for group in groups[item]]
+    members = spark.createDataFrame(rows, "item bigint, group int")
     bars = spark.createDataFrame(list(barred), "item bigint, other bigint")
     assert_rows(top_overlaps(members, 3, 2, bars, tile_size=16, lists_per_task=40), expected)
 
@@ -140,7 +153,8 @@ def test_no_similar_set_is_missed(spark, rng, threshold):
     ]
     arrays = spark.createDataFrame([(i, list(items)) for i, items in enumerate(sets)], "id bigint, items array<bigint>")
     members = arrays.select(F.col("id").alias("set"), F.explode("items").alias("item"))
-    assert_rows(similar_sets(members, threshold, 3), [row for row in similar if min(len(sets[i]) for i in row[:2]) >= 3])
+    large_enough = [row for row in similar if min(len(sets[i]) for i in row[:2]) >= 3]
+    assert_rows(similar_sets(members, threshold, 3), large_enough)
 
     across = [(*sorted((a, b), key=lambda i: i % 2), both / either) for a, b, both, either in similar if (a + b) % 2]
     for n_ranked in (10, 1000):
@@ -153,3 +167,9 @@ def test_components_of_chains_and_hubs(spark, rng):
     labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_chunk=50)
     nodes = {node for edge in edges for node in edge}
     assert_rows(labels, brute_force.components(brute_force.neighbours(nodes, edges)).items())
+
+
+def test_distances_along_a_long_chain(spark):
+    chain = spark.range(13).selectExpr("id AS a", "id + 1 AS b")
+    found = hop_distances(spark.range(1), both_ways(chain, "a", "b"))
+    assert_rows(found, [(node, node - 1 if node else None, node) for node in range(14)])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from drugweave.operators.upsert import MergedTable
+from drugweave.operators.upsert import MergedTable, upsert
 from drugweave.scratch import scratch_folder
 from drugweave.sources.store import JSON, Store
 from tests.support import assert_rows
@@ -66,7 +66,7 @@ def test_a_merged_table_stays_in_few_folders(spark):
     table = MergedTable("counts", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_folders=2)
     store = Store(spark)
     for size in range(1, 5):
-        table.merge(store, spark.range(size).withColumn("n", F.lit(1)))
+        upsert(store, {table: spark.range(size).withColumn("n", F.lit(1))})
         assert len(store.folders("counts")) <= 2
         assert_rows(table.read(store), [(i, size - i) for i in range(size)])
 
