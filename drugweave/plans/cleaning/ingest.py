@@ -11,7 +11,8 @@ from drugweave.operators.dedup import keep_first
 from drugweave.plans.cleaning.rules import DOCUMENT_FIELDS, FILE_ORDER, clean_file_records
 from drugweave.plans.corpus import Corpus
 from drugweave.scratch import materialize
-from drugweave.sources.deliveries import CSV, JSON, file_records, parse_files, read_files, refused_files
+from drugweave.sources.deliveries import file_records, parse_files, read_files, refused_files
+from drugweave.sources.records import CSV, JSON
 from drugweave.sources.store import Store, publish
 
 log = logging.getLogger(__name__)

@@ -13,20 +13,15 @@ from pyspark.sql import functions as F
 from drugweave.functions.text import unless_missing
 from drugweave.model import PUBLICATION_FIELDS
 from drugweave.operators.joins import union_all
-from drugweave.sources.csv_text import parse_csv
-from drugweave.sources.json_text import parse_json
+from drugweave.scratch import scratch_table
 from drugweave.sources.large_csv import parse_large_csv
 from drugweave.sources.listing import list_files, scan_files, scanned_uri
+from drugweave.sources.records import CSV, JSON, OK, parse_records
 from drugweave.sources.tables import deal_out_if_small
 
-CSV = "csv"
-JSON = "json"
-OK = "ok"
-
 # CSV files beyond this size are read in parts by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
-_PARSERS = {CSV: parse_csv, JSON: parse_json}
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -44,28 +39,15 @@ def parse_files(
     """
     content, text, kind = F.col("content"), F.col("text"), F.col("format")
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    refusal = (
+    status = (
         F.when(kind.isNull(), "unknown_extension")
         .when(text.isNull() | (F.ltrim(text, F.lit(" \t\r\n")) == ""), "empty")
-        .when(~F.is_valid_utf8(text), "malformed")
     )
-    outcomes = []
-    for name in formats:
-        chosen = F.col("refusal").isNull() & (kind == name)
-        outcomes.append(F.when(chosen, _PARSERS[name](F.when(chosen, text), fields)))
     return (
         files.withColumns({"format": file_format(F.col("file_name"), formats), "text": unmarked})
-        .withColumn("refusal", refusal)
-        # As a generator the parser runs once per file; as a column the optimizer would copy it into every filter.
-        .select("file_no", "file_name", "format", "refusal", F.inline(F.array(F.coalesce(*outcomes))))
-        .select(
-            "file_no",
-            "file_name",
-            "format",
-            F.coalesce("refusal", "status").alias("status"),
-            F.lit(0).cast("bigint").alias("records_before"),
-            "records",
-        )
+        .select("file_no", "file_name", kind, status.alias("status"), parse_records(kind, text, fields).alias("parsed"))
+        .withColumns({"status": F.coalesce("status", "parsed.status"), "records_before": F.lit(0).cast("bigint")})
+        .select("file_no", "file_name", kind, "status", "records_before", "parsed.records")
     )
 
 
@@ -98,8 +80,9 @@ def read_files(
         files = union_all([files, listing.join(large_json, "uri")])
     parsed = parse_files(files, fields, formats)
     if "large csv" in bytes_by_way:
-        parts = parse_large_csv(planned.where(F.col("way") == "large csv").select("file_no", "uri"), fields)
-        parsed = parsed.unionByName(parts.join(listing.select("file_no", "file_name", kind.alias("format")), "file_no"))
+        large_csv = scratch_table(planned.where(F.col("way") == "large csv"))
+        names = large_csv.select("file_no", "file_name", kind.alias("format"))
+        parsed = parsed.unionByName(parse_large_csv(large_csv.select("file_no", "uri"), fields).join(names, "file_no"))
     return parsed
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from drugweave.sources.deliveries import CSV, file_records, read_files, refused_files
+from drugweave.sources.deliveries import file_records, read_files, refused_files
 from drugweave.sources.listing import list_files, scan_files, scanned_uri
+from drugweave.sources.records import CSV
 
 # Quotes are doubled inside quoted fields, which may span lines; backslashes are ordinary characters.
 CSV_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}

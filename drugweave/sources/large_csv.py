@@ -2,77 +2,90 @@
 
 A line break may lie inside a quoted field, so a task that starts in mid-file cannot tell where records begin. Each
 piece of lines is therefore tried both ways, and a window over the pieces' answers settles which cuts fall between
-records. The file is parted only there.
+records. Only the few pieces around a wrong cut are shuffled, to be glued together again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drugweave.operators.joins import lookup
 from drugweave.scratch import scratch_table
-from drugweave.sources.csv_text import ends_inside_quotes, first_record, parse_csv
 from drugweave.sources.listing import scanned_uri
+from drugweave.sources.records import CSV, OK, parse_records
 
-LINES_PER_PIECE = 20_000
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"\r?+|(?!")[^,\n]*+)'
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}[,\n])*+"{_QUOTED_TEXT}\z'
+_FIRST_RECORD = rf"\A(?:\r?\n)*+((?:{_FIELD},)*+{_FIELD}\n)"
 
 
-def parse_large_csv(listing: DataFrame, columns: Sequence[str], lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """Read the listed files by the rules of `parse_csv`, as rows of `file_no, status, records_before, records`.
+def parse_large_csv(listing: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Read the listed files by the rules of `parse_records`, as rows of `file_no, status, records_before, records`.
 
     A readable file gives one row per part. A fault in any part refuses the whole file, which then gives one row.
     """
-    parts = _parts(_pieces(listing, lines_per_piece))
-    header = F.when(F.col("header").isNotNull(), F.struct("part", "header"))
-    headers = parts.groupBy("file_no").agg(F.min(header).alias("head"))
+    parts = _parts(_pieces(listing))
+    own_header = F.when(F.col("header") != "", F.struct("part", "header"))
+    headers = scratch_table(parts.groupBy("file_no").agg(F.min(own_header).alias("head")))
     borrowed_header = F.when(F.col("part") != F.col("head.part"), F.col("head.header"))
-    text = F.concat_ws("\n", borrowed_header, "text")
     parsed = scratch_table(
         lookup(parts, headers, "file_no")
-        .select("file_no", "part", "text", parse_csv(text, columns).alias("parsed"))
-        .select(
-            "file_no",
-            "part",
-            "parsed.records",
-            F.array_size("parsed.records").alias("n_records"),
-            F.col("text").rlike(r"[^ \t\r\n]").alias("has_text"),
-            F.when(F.is_valid_utf8("text"), F.col("parsed.status")).otherwise("malformed").alias("part_status"),
-        )
+        .withColumn("parsed", parse_records(F.lit(CSV), F.concat_ws("", borrowed_header, "text"), fields))
+        .select("file_no", "part", F.col("text").rlike(r"[^ \t\r\n]").alias("has_text"), "parsed.*")
+        .withColumn("n_records", F.array_size("records"))
     )
 
     whole_file = Window.partitionBy("file_no")
     earlier_parts = whole_file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # The statuses sort from worst to best: malformed, missing_column, ok.
-    status = F.when(F.max("has_text").over(whole_file), F.min("part_status").over(whole_file)).otherwise("empty")
+    status = F.when(F.max("has_text").over(whole_file), F.min("status").over(whole_file)).otherwise("empty")
     records_before = F.coalesce(F.sum("n_records").over(earlier_parts), F.lit(0))
     verdicts = parsed.select("file_no", "part", status.alias("status"), records_before.alias("records_before"))
-    readable = F.col("status") == "ok"
+    readable = F.col("status") == OK
     return (
-        parsed.join(verdicts.where(readable | (F.col("part") == 1)), ["file_no", "part"])
+        parsed.drop("status")
+        .join(scratch_table(verdicts.where(readable | (F.col("part") == 1))), ["file_no", "part"])
         .select("file_no", "status", "records_before", F.when(readable, F.col("records")).alias("records"))
     )
 
 
-def _pieces(listing: DataFrame, lines_per_piece: int) -> DataFrame:
+def _pieces(listing: DataFrame) -> DataFrame:
     """Runs of whole lines, and whether each ends inside quotes if it starts outside them, or inside them."""
     paths = [_literal_path(uri) for (uri,) in listing.select("uri").collect()]
-    line_no = F.col("line_no")
-    lines = (
-        listing.sparkSession.read.text(paths, lineSep="\n")
-        .select(scanned_uri(), "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"), "value")
-        .join(listing, "uri")
-        .withColumn("piece", F.struct("file_block_start", (line_no - line_no % lines_per_piece).alias("run")))
+    lines = listing.sparkSession.read.text(paths, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("piece"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("text"),
     )
+    text = F.col("text")
     return scratch_table(
-        lines.groupBy("file_no", "piece")
-        .agg(_joined(F.concat("value", F.lit("\n")), "line_no").alias("text"))
-        .withColumn("open_if_outside", ends_inside_quotes(F.col("text")))
-        .withColumn("open_if_inside", ends_inside_quotes(F.concat(F.lit('"'), "text")))
+        lines.mapInArrow(_join_lines, lines.schema)
+        .select(scanned_uri("file_path"), "piece", text.cast("string"))
+        .join(listing, "uri")
+        .withColumns({
+            "open_if_outside": text.rlike(_ENDS_INSIDE_QUOTES),
+            "open_if_inside": F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
+            "header": _first_record(text),
+        })
     )
 
 
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row of the lines that a batch has from the same split of a file."""
+    for batch in batches:
+        split = batch["split"].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], split[1:] != split[:-1]]))
+        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(split)), batch["text"]), b"")
+        yield batch.take(starts).drop_columns("text").append_column("text", texts)
+
+
 def _parts(pieces: DataFrame) -> DataFrame:
     """Glue each piece that starts inside quotes to the one before it.
 
@@ -81,26 +94,28 @@ def _parts(pieces: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("file_no").orderBy("piece")
     if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
-    flips = F.count_if(if_outside & ~if_inside).over(so_far)
     decided = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("flips"))
     is_open = (F.coalesce(F.last(decided, ignorenulls=True).over(so_far), F.lit(0)) + F.col("flips")) % 2 == 1
-    part = F.count_if(~F.col("starts_inside")).over(so_far)
-    numbers = (
-        pieces.withColumn("flips", flips)
+    numbers = scratch_table(
+        pieces.withColumn("flips", F.count_if(if_outside & ~if_inside).over(so_far))
         .withColumn("ends_inside", is_open)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(so_far))
-        .select("file_no", "piece", part.alias("part"))
+        .withColumn("part", F.count_if(~F.col("starts_inside")).over(so_far))
+        .select("file_no", "piece", "part", (F.col("starts_inside") | F.col("ends_inside")).alias("torn"))
     )
-    return scratch_table(
-        pieces.join(numbers, ["file_no", "piece"])
+    numbered = pieces.join(numbers, ["file_no", "piece"])
+    glued = (
+        numbered.where("torn")
         .groupBy("file_no", "part")
-        .agg(_joined(F.col("text"), "piece").alias("text"))
-        .withColumn("header", first_record(F.col("text")))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("piece", "text")))["text"], "").alias("text"))
+        .withColumn("header", _first_record(F.col("text")))
     )
+    return numbered.where(~F.col("torn")).select(glued.columns).union(glued)
 
 
-def _joined(text: Column, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+def _first_record(text: Column) -> Column:
+    """The first record as it is written, with its line end; empty if there is no well-formed one."""
+    return F.regexp_extract(text, _FIRST_RECORD, 1)
 
 
 def _literal_path(uri: str) -> str:

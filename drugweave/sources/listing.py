@@ -19,7 +19,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "uri": pa.array(list(uris), pa.string()),
     })
     name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
-    return spark.createDataFrame(listing).select("file_no", name.alias("file_name"), _comparable(F.col("uri")))
+    return spark.createDataFrame(listing).select("file_no", name.alias("file_name"), scanned_uri("uri"))
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
@@ -27,17 +27,12 @@ def scan_files(spark: SparkSession, paths: Sequence[str], names: str = "*") -> D
     return spark.read.load(list(dict.fromkeys(paths)), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
 
 
-def scanned_uri() -> Column:
-    """The `uri` of `list_files` for the file that a scanned row comes from."""
-    return _comparable(F.col("_metadata.file_path"))
+def scanned_uri(path: str = "_metadata.file_path") -> Column:
+    """The `uri` of `list_files` for a scanned row. Spark writes `file:///a` in some places and `file:/a` in others."""
+    return F.regexp_replace(path, r"^(\w+:)///", "$1/").alias("uri")
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> list:
     """A small value that changes with the order of `paths` and with the name, size or time of any file under them."""
     stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return [list(paths), *scan_files(spark, paths).agg(F.count("*"), stamp).first()]
-
-
-def _comparable(uri: Column) -> Column:
-    """Spark spells a URI without a host as `file:///a` in some places and as `file:/a` in others."""
-    return F.regexp_replace(uri, r"^(\w+:)///", "$1/").alias("uri")

@@ -1,0 +1,106 @@
+"""Strict reading of CSV and JSON text that is held in a column.
+
+A delivered file must be refused if it is cut off or damaged, and Spark's own parsers cannot tell: its CSV reader
+accepts a file that stops inside a quoted field, and `from_json` ignores text after the closing bracket. So the text
+goes through Python's `csv` and `json` modules, one Arrow batch of files at a time.
+"""
+
+import csv
+import io
+import json
+import re
+import sys
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+CSV = "csv"
+JSON = "json"
+
+OK = "ok"
+MALFORMED = "malformed"
+MISSING_COLUMN = "missing_column"
+
+# Trailing commas that hand-edited JSON files have, and what replaces them, in the order applied.
+TRAILING_COMMAS = ((r",[ \t\r\n]+}", "}"), (r",[ \t\r\n]+\]", "]"))
+
+# `csv` would end a record at a CR without LF. It is hidden behind a surrogate, which no UTF-8 text contains.
+_LONE_CR = re.compile(r"\r(?!\n)")
+_HIDDEN_CR = "\ud800"
+
+_Outcome = tuple[str, list[tuple] | None]
+
+
+def repair_json(text: Column) -> Column:
+    """Drop each comma that only white space parts from a closing bracket, even inside a string."""
+    for pattern, replacement in TRAILING_COMMAS:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def parse_records(text_format: Column, text: Column, fields: Sequence[str]) -> Column:
+    """Read CSV with a header, or a JSON array of objects after its repair, into `struct<status, records>`.
+
+    Only text with the status `OK` has records: one struct of `fields` each, all as text.
+    """
+    record_type = pa.struct([(name, pa.string()) for name in fields])
+    declared = ", ".join(f"`{name}`: string" for name in fields)
+    readers = {CSV: _read_csv, JSON: _read_json}
+
+    @F.arrow_udf(f"struct<status: string, records: array<struct<{declared}>>>")
+    def parse(formats: pa.Array, texts: pa.Array) -> pa.Array:
+        outcomes = [
+            (MALFORMED, None) if content is None else readers[name](content, fields)
+            for name, content in zip(formats.to_pylist(), texts.to_pylist())
+        ]
+        return pa.array(outcomes, pa.struct({"status": pa.string(), "records": pa.list_(record_type)}))
+
+    prepared = F.when(text_format == JSON, repair_json(text)).when(text_format == CSV, text)
+    # The result is deterministic. The mark only stops the optimizer from copying the parser into later filters.
+    return parse.asNondeterministic()(text_format, F.when(F.is_valid_utf8(text), prepared))
+
+
+def _read_csv(text: str, fields: Sequence[str]) -> _Outcome:
+    """Columns are found by name. A short record is filled up with nulls, but a long one makes the file malformed."""
+    csv.field_size_limit(sys.maxsize)
+    text, n_hidden = _LONE_CR.subn(_HIDDEN_CR, text)
+    try:
+        header, *rows = list(filter(None, csv.reader(io.StringIO(text, newline="\n"), strict=True))) or [[]]
+    except csv.Error:
+        return MALFORMED, None
+    if any(len(row) > len(header) for row in rows):
+        return MALFORMED, None
+    if not set(fields) <= set(header):
+        return MISSING_COLUMN, None
+    if n_hidden:
+        rows = [[value.replace(_HIDDEN_CR, "\r") for value in row] for row in rows]
+    columns = ([row[place] if place < len(row) else None for row in rows] for place in map(header.index, fields))
+    return OK, list(zip(*columns))
+
+
+def _read_json(text: str, fields: Sequence[str]) -> _Outcome:
+    """Strings stay as they are, integers become their digits, and any other value is null."""
+    try:
+        objects = json.loads(text, parse_int=_digits, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return MALFORMED, None
+    if not isinstance(objects, list) or not all(isinstance(entry, dict) for entry in objects):
+        return MALFORMED, None
+    return OK, [tuple(_text(entry.get(name)) for name in fields) for entry in objects]
+
+
+def _digits(integer: str) -> str:
+    return "0" if integer == "-0" else integer
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _text(value: object) -> str | None:
+    """A string that UTF-8 can hold: half of an escaped surrogate pair becomes U+FFFD."""
+    if not isinstance(value, str):
+        return None
+    return value if value.isascii() else value.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -91,10 +91,11 @@ def test_a_folder_stands_for_its_files_in_name_order(spark, tmp_path):
 @pytest.mark.parametrize("lines_per_piece", [1, 7])
 def test_large_files_are_cut_only_between_records(spark, tmp_path, settings, lines_per_piece):
     settings({"spark.sql.files.maxPartitionBytes": "500"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_piece)})
     rng = random.Random(lines_per_piece)
     files = [(f"{i:02d}.csv", "\n" * (i % 3) + random_csv(rng, 150, damage=0.3)) for i in range(16)]
     listing = list_files(spark, write_files(tmp_path, files))
-    parsed = parse_large_csv(listing.select("file_no", "uri"), model.PUBLICATION_FIELDS, lines_per_piece)
+    parsed = parse_large_csv(listing.select("file_no", "uri"), model.PUBLICATION_FIELDS)
     assert parsed.count() > 5 * len(files)
     assert_read_as_by_hand(parsed.join(listing.selectExpr("*", "'csv' AS format"), "file_no"), numbered(files))
 
