@@ -1,6 +1,6 @@
 """How tightly nodes hang together: triangles, cores and communities."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drugweave.operators.joins import lookup
@@ -14,7 +14,7 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
-    """`n_triangles` for each `id` that is in one.
+    """`n_triangles` for each `id` that has an edge.
 
     Each link is kept only from its end of lower degree. A node then has at most sqrt(2m) of the m links left, a hub
     almost none, and each triangle is found once, by intersecting the remaining neighbours of a link's two ends.
@@ -24,20 +24,13 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     gap = F.col("dst_degree") - F.col("src_degree")
     upward = scratch_table(sized.where((gap > 0) | ((gap == 0) & (F.col("src") < F.col("dst")))).select("src", "dst"))
     above = upward.groupBy("src").agg(F.collect_list("dst"))
-    closed = (
-        lookup(lookup(upward, above.toDF("src", "above_src"), "src"), above.toDF("dst", "above_dst"), "dst")
-        .select("src", "dst", F.array_intersect("above_src", "above_dst").alias("tips"))
-    )
-
-    def credit(node: Column, n_triangles: Column) -> Column:
-        return F.struct(node.alias("id"), n_triangles.alias("n_triangles"))
-
-    ends = F.array(credit(closed.src, F.size("tips")), credit(closed.dst, F.size("tips")))
+    is_end = (F.col("id") == F.col("src")) | (F.col("id") == F.col("dst"))
     return (
-        closed.select(F.inline(F.concat(ends, F.transform("tips", lambda tip: credit(tip, F.lit(1))))))
-        .where(F.col("n_triangles") > 0)
+        lookup(lookup(upward, above.toDF("src", "of_src"), "src"), above.toDF("dst", "of_dst"), "dst")
+        .withColumn("tips", F.array_intersect("of_src", "of_dst"))
+        .withColumn("id", F.explode(F.concat(F.array("src", "dst"), "tips")))
         .groupBy("id")
-        .agg(F.sum("n_triangles").alias("n_triangles"))
+        .agg(F.sum(F.when(is_end, F.size("tips")).otherwise(1)).alias("n_triangles"))
     )
 
 

@@ -25,21 +25,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], share: int = 1000) -> DataFrame:
-    """An inner join on fixed-width keys that may have many rows on both sides. `right` is read twice.
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], share: int = 2000) -> DataFrame:
+    """An inner join on fixed-width keys that may have many rows on both sides. Each side is read twice.
 
-    Such a key yields far more rows than it reads, which Spark's skew handling cannot see. So the rows of `right` are
-    dealt into hands of about `share` per key, and the key's rows in `left` meet each hand separately.
+    Such a key yields far more rows than it reads, which Spark's skew handling cannot see. So its rows on each side are
+    dealt into hands of about `share`, and every left hand meets every right hand under a join key of their own.
     """
-    n_hands = F.ceil(F.count("*") / share).cast("int").alias("_hands")
-    hot = materialize(right.groupBy(*on).agg(n_hands).where(F.col("_hands") > 1))
+    sides = union_all(rows.select(*on, F.lit(1).alias(name)) for name, rows in (("_left", left), ("_right", right)))
+    n_hands = (F.ceil(F.sum(name) / share).alias(f"{name}_hands") for name in ("_left", "_right"))
+    hot = materialize(sides.groupBy(*on).agg(*n_hands).where(F.col("_left_hands") * F.col("_right_hands") > 1))
     if hot.isEmpty():
         return left.join(right, list(on))
-    hot, hands = broadcast_if_small(hot), F.coalesce("_hands", F.lit(1))
-    copied = lookup(left, hot, on, "left").withColumn("_hand", F.explode(F.sequence(F.lit(0), hands - 1)))
-    dealt = lookup(right, hot, on, "left").withColumn("_hand", F.pmod(F.hash(*right.columns), hands))
-    keys = [*on, "_hand"]
-    return spread(copied.drop("_hands"), *keys).join(spread(dealt.drop("_hands"), *keys), keys).drop("_hand")
+    hot, keys = broadcast_if_small(hot), [*on, "_left", "_right"]
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = (
+            lookup(rows, hot, on, "left")
+            .fillna(1, ["_left_hands", "_right_hands"])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"{own}_hands"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_hands") - 1)))
+        )
+        return spread(dealt.select(*rows.columns, own, other), *keys)
+
+    return deal(left, "_left", "_right").join(deal(right, "_right", "_left"), keys).drop("_left", "_right")
 
 
 def prefilter(rows: DataFrame, table: DataFrame, hashed: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """How each kind of raw record is cleaned, and which of several copies survives."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave import model
@@ -15,6 +15,8 @@ from drugweave.operators.numbering import Numbered, number_rows
 DOCUMENT_FIELDS = ("base_id", "title", "date", "journal")
 FILE_ORDER = ("file_no", "record_no")
 
+Rule = Callable[[Column], Column]
+
 
 def drug_name(drug: Column) -> Column:
     """Unlike a title, a name is stripped again after cleaning: a blank left at its end would stop it from matching."""
@@ -23,39 +25,44 @@ def drug_name(drug: Column) -> Column:
 
 def clean_drugs(raw: DataFrame) -> DataFrame:
     """Clean the name. The class code keeps its case and padding."""
-    name, atccode = _rule(drug_name, "drug"), _rule(unless_missing, "atccode")
-    return raw.select(name.alias("name"), atccode.alias("atccode"), "row_no")
+    return _apply(raw, drug=drug_name, atccode=unless_missing).select(F.col("drug").alias("name"), "atccode", "row_no")
 
 
 def clean_publications(raw: DataFrame) -> DataFrame:
     """Turn the raw CSV fields into `DOCUMENT_FIELDS` and `unreadable_date`; other columns stay."""
-    return _cleaned(raw, _rule(clean_field, "id"), _rule(clean_field, "title"), _rule(clean_field, "journal"))
+    return _as_documents(_apply(raw, id=clean_field, title=clean_field, journal=clean_field))
 
 
 def clean_trials(raw: DataFrame) -> DataFrame:
     """Like `clean_publications`, but a register id keeps its case and padding."""
-    title = _rule(clean_field, "scientific_title")
-    return _cleaned(raw, _rule(unless_missing, "id"), title, _rule(clean_field, "journal"))
+    titled = raw.withColumnRenamed("scientific_title", "title")
+    return _as_documents(_apply(titled, id=unless_missing, title=clean_field, journal=clean_field))
 
 
 def clean_file_records(records: DataFrame) -> DataFrame:
     """Like `clean_publications`, for records whose reader has dealt with missing values: in JSON, `NA` is text."""
-    return _cleaned(records, _rule(clean_text, "id"), _rule(clean_text, "title"), _rule(clean_text, "journal"))
+    return _as_documents(_apply(records, id=clean_text, title=clean_text, journal=clean_text))
 
 
-def _cleaned(raw: DataFrame, base_id: Column, title: Column, journal: Column) -> DataFrame:
-    fields = {"base_id": base_id, "title": title, "date": _rule(parse_date, "date"), "journal": journal}
+def _as_documents(rows: DataFrame) -> DataFrame:
+    """A date is unreadable if something is written that gives no day."""
     return (
-        raw.withColumns({**fields, "written_date": _rule(unless_missing, "date")})
-        .withColumn("unreadable_date", F.col("written_date").isNotNull() & F.col("date").isNull())
-        .drop("id", "scientific_title", "written_date")
+        _apply(rows.withColumn("written", F.col("date")), date=parse_date, written=unless_missing)
+        .withColumn("unreadable_date", F.col("written").isNotNull() & F.col("date").isNull())
+        .withColumnRenamed("id", "base_id")
+        .drop("written")
     )
 
 
-@cache
-def _rule(function: Callable[[Column], Column], field: str) -> Column:
-    """The expression that applies `function` to a field. Building it takes many calls to the JVM, so it is kept."""
-    return function(F.col(field))
+def _apply(rows: DataFrame, **rules: Rule) -> DataFrame:
+    """Replace each named column by what its rule makes of it."""
+    return rows.withColumns({field: _expression(rows.sparkSession, rule, field) for field, rule in rules.items()})
+
+
+@lru_cache
+def _expression(session: SparkSession, rule: Rule, field: str) -> Column:
+    """Building a rule's expression takes many calls to the JVM, so it is kept for its session."""
+    return rule(F.col(field))
 
 
 def both_sources(publications: DataFrame, trials: DataFrame) -> DataFrame:

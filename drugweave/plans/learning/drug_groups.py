@@ -48,7 +48,7 @@ def infer_groups(tagged: DataFrame, drugs: DataFrame) -> DataFrame:
 
 
 def _vote(evidence: DataFrame) -> DataFrame:
-    """Each drug's `predicted_group`. Taking one drug away can only let the runner-up win, so a clue keeps two groups."""
+    """Each drug's `predicted_group`. Without one drug only the runner-up can win, so a clue keeps two groups."""
     standings = F.sort_array(F.collect_list(_standing(F.col("count"), F.col("drug_group"))))
     leaders = (
         evidence.dropna(subset="drug_group")

@@ -18,6 +18,7 @@ PAIRS = "pairs"
 
 MAX_DELAY_DAYS = 365
 
+_MAX_DELAY_MICROS = MAX_DELAY_DAYS * MICROS_PER_DAY
 _SEEN_COLUMNS = ("title_key", "source", "row_no", "micros")
 
 
@@ -35,7 +36,9 @@ def start(landing: Landing, output: str) -> StreamingQuery:
             .where(F.size("drugs") > 0)
             .select(digest(F.col("title")).alias("title_key"), *records.columns)
         )
-        rows = materialize(union_all([new, stored_rows_for(new, store, SEEN.name, _SEEN_COLUMNS)]))
+        earliest, latest = new.agg(F.min("micros") - _MAX_DELAY_MICROS, F.max("micros") + _MAX_DELAY_MICROS).first()
+        namesakes = stored_rows_for(new, store, SEEN.name, _SEEN_COLUMNS)
+        rows = materialize(union_all([new, namesakes.where(F.col("micros").between(earliest, latest))]))
         upsert(store, {SEEN: new.select(*_SEEN_COLUMNS)}, append={PAIRS: _new_pairs(rows)}, facts=facts)
 
     timed = landing.records().dropna(subset="fetched_at")
@@ -68,7 +71,7 @@ def _new_pairs(rows: DataFrame) -> DataFrame:
             publications.toDF(*key, "publication_row_no", "published", "title"),
             key,
         )
-        .where(delay.between(0, MAX_DELAY_DAYS * MICROS_PER_DAY))
+        .where(delay.between(0, _MAX_DELAY_MICROS))
         .select(
             "trial_row_no",
             "publication_row_no",

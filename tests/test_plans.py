@@ -12,7 +12,8 @@ from drugweave.operators.numbering import number_rows, top_per_group
 from drugweave.plans.corpus import Corpus
 from drugweave.plans.graph.lookups import drug_mentions, incident_links
 from drugweave.plans.mentions.spans import mention_spans
-from tests.support import final_plan
+from drugweave.plans.search.index import look_up_words, title_word_index
+from tests.support import assert_rows, final_plan, stated_rows
 
 
 @pytest.fixture
@@ -71,3 +72,11 @@ def test_lookups_filter_nodes_in_the_scan_and_use_only_equi_joins(spark, small_f
     plan = final_plan(job(spark, small_folder))
     assert re.search(r"PushedFilters: \[[^\n]*In\(name", plan)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_word_lookups_are_pushed_into_the_stored_index(spark, odd_folder, tmp_path):
+    title_word_index(spark, odd_folder, str(tmp_path))
+    wanted = ["étude", "of"]
+    found = look_up_words(spark, str(tmp_path), wanted)
+    assert "PushedFilters: [In(word" in final_plan(found)
+    assert_rows(found, [row for row in stated_rows(odd_folder, "title_word_index") if row[0] in wanted])
