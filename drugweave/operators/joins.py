@@ -11,6 +11,8 @@ from drugweave.scratch import materialize
 # The most rows of a few fixed-width columns that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SAMPLED_PER_HAND = 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be very common, with a `table` that has few rows per key. Null matches null.
@@ -31,9 +33,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], share: int
     Such a key yields far more rows than it reads, which Spark's skew handling cannot see. So its rows on each side are
     dealt into hands of about `share`, and every left hand meets every right hand under a join key of their own.
     """
-    sides = union_all(rows.select(*on, F.lit(1).alias(name)) for name, rows in (("_left", left), ("_right", right)))
-    n_hands = (F.ceil(F.sum(name) / share).alias(f"{name}_hands") for name in ("_left", "_right"))
-    hot = materialize(sides.groupBy(*on).agg(*n_hands).where(F.col("_left_hands") * F.col("_right_hands") > 1))
+    hot = _hot_keys(left, right, on, share)
     if hot.isEmpty():
         return left.join(right, list(on))
     hot, keys = broadcast_if_small(hot), [*on, "_left", "_right"]
@@ -50,6 +50,22 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], share: int
     return deal(left, "_left", "_right").join(deal(right, "_right", "_left"), keys).drop("_left", "_right")
 
 
+def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], share: int) -> DataFrame:
+    """The keys that need several hands. Their number affects balance but never the result, so it is estimated."""
+    fraction = min(_SAMPLED_PER_HAND / share, 1.0)
+    keys = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+
+    def n_hands(side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(side) / fraction / share), F.lit(1))
+
+    return materialize(
+        keys.sample(fraction, seed=0)
+        .groupBy(*on)
+        .agg(n_hands(F.col("is_left")).alias("_left_hands"), n_hands(~F.col("is_left")).alias("_right_hands"))
+        .where(F.col("_left_hands") * F.col("_right_hands") > 1)
+    )
+
+
 def prefilter(rows: DataFrame, table: DataFrame, hashed: str) -> DataFrame:
     """Drop, without a shuffle, most `rows` whose 64-bit hash `hashed` is not in `table`, and none whose hash is.
 

@@ -1,18 +1,23 @@
 """A mention graph as a pair of DataFrames."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.functions.links import link_fault, link_id, mention_type
-from drugweave.operators.joins import lookup
+from drugweave.operators.joins import lookup, union_all
 
 ENDS = ["node_a_id", "node_b_id"]
 LINK_COLUMNS = ["link_no", "id", "type", "mention_type", *ENDS, "date"]
 NODE_COLUMNS = ["id", "type", "name", "atccode", "title", "date", "base_id"]
 
+MAX_FILTER_IDS = 100
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -27,10 +32,26 @@ class Graph:
     def with_links(self, links: DataFrame) -> "Graph":
         return replace(self, links=links)
 
-    def starting_at(self, nodes: DataFrame) -> "Graph":
-        """Only the links that start at `nodes`. A link is sound or not by its own ends, so this may come first."""
-        starts = nodes.select(F.col("id").alias("node_a_id"))
-        return self.with_links(lookup(self.links, starts, "node_a_id", "left_semi"))
+    def touching(self, nodes: DataFrame, ends: Sequence[str] = ENDS) -> "Graph":
+        """Only the links with one of their `ends` among `nodes`, some perhaps twice.
+
+        A few ids become a filter that Parquet uses to skip row groups. More are joined, each end by itself, since a
+        join on "either end" would be a nested loop. Whether a link is sound depends on no link with other ends.
+        """
+        ids = [node.id for node in nodes.select("id").limit(MAX_FILTER_IDS + 1).collect()]
+        if len(ids) <= MAX_FILTER_IDS:
+            return self.with_links(self.links.where(reduce(or_, (F.col(end).isin(ids) for end in ends))))
+        found = (lookup(self.links, nodes.select(F.col("id").alias(end)), end, "left_semi") for end in ends)
+        return self.with_links(union_all(found))
+
+    def mentions_towards(self, *end_types: int) -> "Graph":
+        """Only the mention links that end within the range of ids of these node types.
+
+        Nodes are numbered type by type, so this lets a question about journals skip the many links to documents.
+        """
+        lowest, highest = self.nodes_of(*end_types).agg(F.min("id"), F.max("id")).first()
+        in_range = F.col("node_b_id").between(lowest, highest)
+        return self.with_links(self.links.where((F.col("type") == model.MENTION_LINK) & in_range))
 
     def judged_links(self) -> DataFrame:
         """Every link with the `fault` that its type or the types of its ends show, or null."""
@@ -58,8 +79,9 @@ class Graph:
 
     def mention_links(self, *end_types: int) -> DataFrame:
         """The sound links from drugs, to nodes of `end_types` if any are given."""
-        mentions = self.sound_links().where(F.col("type") == model.MENTION_LINK)
-        return mentions.where(F.col("node_b_type").isin(*end_types)) if end_types else mentions
+        if end_types:
+            return self.mentions_towards(*end_types).sound_links().where(F.col("node_b_type").isin(*end_types))
+        return self.sound_links().where(F.col("type") == model.MENTION_LINK)
 
     def require_legal_links(self) -> None:
         """Raise `TypeError` if any link has an end of the wrong type, or none."""

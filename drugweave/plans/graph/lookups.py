@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from drugweave import model
 from drugweave.catalog import job
 from drugweave.functions.dates import from_iso, to_iso
+from drugweave.operators.dedup import keep_first
 from drugweave.operators.joins import lookup
 from drugweave.operators.numbering import number_within
 from drugweave.plans.graph.graph import ENDS, Graph
 from drugweave.plans.graph.storage import open_graph
+from drugweave.scratch import scratch_table
 from drugweave.sources.store import JSON, Store, publish
 
 # What the lookup jobs ask for when they are given no names.
@@ -25,25 +27,26 @@ _LINKS_PER_RUN = 1 << 16
 
 
 def mentions_of_drugs(graph: Graph, names: Sequence[str]) -> DataFrame:
-    """Each publication, trial and journal that mentions a drug of exactly one of these names, with the link's date."""
+    """Each publication, trial and journal that mentions a drug of exactly one of these names, with the link's date.
+
+    The drugs' links are stored first. If they are few, Spark then finds their ends without shuffling the nodes.
+    """
     drugs = graph.nodes_of(model.DRUG_NODE).where(F.col("name").isin(*names))
-    links = graph.starting_at(drugs).mention_links().select("link_no", *ENDS, "date")
-    named = lookup(links, drugs.select("id", "name").toDF("node_a_id", "drug"), "node_a_id")
-    mentions = named.withColumnsRenamed({"node_a_id": "drug_id", "node_b_id": "id"})
-    return lookup(mentions, graph.nodes.drop("date"), "id").select(
+    stored = graph.touching(drugs, ["node_a_id"]).links.where(F.col("type") == model.MENTION_LINK)
+    links = keep_first(stored.drop("type"), ENDS, ["link_no"])
+    links = lookup(links, drugs.select("id", "name").toDF("node_a_id", "drug"), "node_a_id")
+    mentions = scratch_table(links.withColumnsRenamed({"node_a_id": "drug_id", "node_b_id": "id"}))
+    ends = graph.nodes_of(*model.DOCUMENT_NODES, model.JOURNAL_NODE).drop("date")
+    return lookup(mentions, ends, "id").select(
         "link_no", "drug_id", "drug", "id", "type", "name", "title", "base_id", "date"
     )
 
 
 def links_touching(graph: Graph, nodes: DataFrame, link_type: int | None = ANY_LINK) -> DataFrame:
-    """The sound links with either end among `nodes`, of one type or of any.
-
-    A join on "either end" would be a nested loop, so each end has its own. A link found by both is a repeat, which
-    loading drops anyway.
-    """
-    links = graph.links.where(F.col("type") == link_type) if link_type else graph.links
-    outgoing, incoming = (lookup(links, nodes.select(F.col("id").alias(end)), end, "left_semi") for end in ENDS)
-    return graph.with_links(outgoing.union(incoming)).sound_links()
+    """The sound links with either end among `nodes`, of one type or of any."""
+    links = graph.touching(nodes).links
+    wanted = links.where(F.col("type") == link_type) if link_type else links
+    return graph.with_links(scratch_table(wanted)).sound_links()
 
 
 def mention_lists(graph: Graph) -> DataFrame:

@@ -18,7 +18,7 @@ def rank_journals(graph: Graph) -> DataFrame:
     """
     journals = graph.nodes_of(model.JOURNAL_NODE).select("id", "name").toDF("node_b_id", "journal").dropna()
     drugs = graph.nodes_of(model.DRUG_NODE).select("id", "name").toDF("node_a_id", "drug")
-    mentions = graph.links.where(F.col("type") == model.MENTION_LINK)
+    mentions = graph.mentions_towards(model.JOURNAL_NODE).links
     counts = (
         lookup(lookup(mentions, journals, "node_b_id"), drugs, "node_a_id")
         .groupBy(F.col("node_b_id").alias("journal_id"), "journal")

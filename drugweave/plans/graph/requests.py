@@ -10,7 +10,7 @@ from drugweave.operators.typos import one_edit_pairs
 from drugweave.plans.cleaning.rules import drug_name
 from drugweave.plans.graph.graph import Graph
 from drugweave.plans.graph.storage import open_graph
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_table
 from drugweave.sources.tables import read_table
 
 
@@ -18,8 +18,8 @@ def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
     """Count the mentions of each name in each request. A name is worked out once, however often it is asked for."""
     asked = _asked(requests)
     drugs = graph.nodes_of(model.DRUG_NODE).select("id", F.col("name").alias("drug_name"))
-    drugs = lookup(drugs, asked.select("drug_name").distinct(), "drug_name", "left_semi")
-    links = graph.starting_at(drugs).mention_links().withColumn("id", F.col("node_a_id"))
+    drugs = scratch_table(lookup(drugs, asked.select("drug_name").distinct(), "drug_name", "left_semi"))
+    links = graph.touching(drugs, ["node_a_id"]).mention_links().withColumn("id", F.col("node_a_id"))
     counts = {"n_publications": model.PUBLICATION_NODE, "n_trials": model.TRIAL_NODE, "n_journals": model.JOURNAL_NODE}
     answers = (
         lookup(links, drugs, "id")

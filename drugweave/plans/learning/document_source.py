@@ -2,16 +2,15 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave.catalog import job
-from drugweave.functions.text import WORD
+from drugweave.functions.text import words
 from drugweave.model import DOCUMENT_KEY, TRIAL
 from drugweave.plans.corpus import Corpus
 from drugweave.plans.learning.holdout import is_history
@@ -29,13 +28,9 @@ def train(documents: DataFrame, store: Store) -> None:
     """Fit a logistic regression on hashed title words and save it in `store`; with no documents, note that instead."""
     folder = None
     if not documents.isEmpty():
-        learner = Pipeline(stages=[
-            RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD, gaps=False, toLowercase=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True),
-            LogisticRegression(family="binomial", maxIter=15, regParam=0.05),
-        ])
+        examples = _labelled(_with_features(documents))
         folder = store.unused_folder(MODEL)
-        learner.fit(_labelled(documents)).save(f"{store.root}/{folder}")
+        LogisticRegression(family="binomial", maxIter=15, regParam=0.05).fit(examples).save(f"{store.root}/{folder}")
     store.commit(facts={MODEL: folder})
 
 
@@ -43,11 +38,17 @@ def score(documents: DataFrame, store: Store) -> DataFrame:
     """Each document's `trial_score` from 0 to 1 by the stored model; one half if there was nothing to learn from."""
     trial_score = F.lit(0.5)
     if store.facts[MODEL]:
-        documents = PipelineModel.load(f"{store.root}/{store.facts[MODEL]}").transform(documents)
+        fitted = LogisticRegressionModel.load(f"{store.root}/{store.facts[MODEL]}")
+        documents = fitted.transform(_with_features(documents))
         trial_score = vector_to_array(F.col("probability"))[1]
     return documents.select(*DOCUMENT_KEY, trial_score.alias("trial_score"))
 
 
+def _with_features(documents: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True)
+    return hashing.transform(documents.withColumn("words", words(F.col("title"))))
+
+
 def _labelled(documents: DataFrame) -> DataFrame:
     return documents.withColumn("label", (F.col("source") == TRIAL).cast("double"))
 

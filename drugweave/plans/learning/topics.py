@@ -11,7 +11,7 @@ from drugweave import model
 from drugweave.catalog import job
 from drugweave.functions.text import words
 from drugweave.functions.vectors import collect_sparse_vector
-from drugweave.operators.joins import lookup
+from drugweave.operators.joins import lookup, spread
 from drugweave.operators.numbering import Numbered, number_rows
 from drugweave.plans.corpus import Corpus
 from drugweave.plans.learning.holdout import SEED
@@ -87,15 +87,15 @@ def _pools(titles: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
 
     drugs = F.transform("drugs", lambda drug: owner(model.DRUG, drug))
     owned = titles.select(F.array_append(drugs, owner(model.JOURNAL, F.col("journal"))).alias("owners"), "words")
-    return materialize(
+    counts = (
         lookup(owned.withColumn("word", F.explode("words")), vocabulary, "word")
         .select(F.inline("owners"), "position")
         .dropna()
         .groupBy("name", "kind", "position")
         .count()
-        .groupBy("name", "kind")
-        .agg(collect_sparse_vector(F.col("position"), 1 + F.log("count"), n_words).alias("features"))
     )
+    features = collect_sparse_vector(F.col("position"), 1 + F.log("count"), n_words).alias("features")
+    return materialize(spread(counts, "name", "kind").groupBy("name", "kind").agg(features))
 
 
 @job

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.catalog import job
-from drugweave.operators.joins import lookup, union_all
+from drugweave.operators.joins import union_all
 from drugweave.operators.numbering import number_rows
 from drugweave.plans.cleaning.rules import DOCUMENT_FIELDS
 from drugweave.plans.corpus import Corpus
@@ -48,7 +48,7 @@ def merge_nodes(store: Store, records: DataFrame) -> DataFrame:
     key = ["type", "label"]
     saved, records = store.read(NODES, model.NODE_SCHEMA), records.withColumn("label", _label())
     known = saved.groupBy("type", _label().alias("label")).agg(F.min("id").alias("id"))
-    records = materialize(lookup(records, known, key, "left"))
+    records = materialize(records.join(known, key, "left"))
 
     first_id = store.facts[ID_STATE]
     order = [F.array_position(F.lit(list(NODE_TYPES.values())), F.col("type")), "row_no", "name"]
@@ -99,7 +99,8 @@ def _links_of_waiting_nodes(store: Store, first_link_no: int) -> DataFrame:
 
 
 def _label() -> Column:
-    return F.when(F.col("type").isin(*model.DOCUMENT_NODES), F.col("title")).otherwise(F.col("name"))
+    """A node's title or name, in an array so that a plain join lets null match null."""
+    return F.array(F.when(F.col("type").isin(*model.DOCUMENT_NODES), F.col("title")).otherwise(F.col("name")))
 
 
 @job

@@ -1,6 +1,10 @@
 -- uses: clean_text_fields, curate_drugs
-SELECT date_trunc('week', fetched_at AT TIME ZONE 'UTC')::DATE AS week_start, name AS drug,
-    count(*) AS n_rows, count(DISTINCT c.title) AS n_titles
-FROM clean_text_fields c JOIN raw_publications USING (row_no) JOIN curate_drugs ON contains(c.title, name)
-WHERE source = 'publication' AND fetched_at NOTNULL
+WITH weekly_titles AS MATERIALIZED (
+    SELECT date_trunc('week', fetched_at AT TIME ZONE 'UTC')::DATE AS week_start, c.title, count(*) AS copies
+    FROM clean_text_fields c JOIN raw_publications USING (row_no)
+    WHERE source = 'publication' AND fetched_at NOTNULL
+    GROUP BY ALL
+)
+SELECT week_start, name AS drug, sum(copies)::BIGINT AS n_rows, count(*) AS n_titles
+FROM weekly_titles JOIN curate_drugs ON contains(title, name)
 GROUP BY ALL

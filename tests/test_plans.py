@@ -5,14 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from drugweave import model
 from drugweave.operators import joins
 from drugweave.operators.dedup import keep_first
 from drugweave.operators.messages import send
 from drugweave.operators.numbering import number_rows, top_per_group
 from drugweave.plans.corpus import Corpus
-from drugweave.plans.graph.lookups import drug_mentions, incident_links
+from drugweave.plans.graph.lookups import WATCHED_NODES, drug_mentions, incident_links, links_touching
+from drugweave.plans.graph.storage import open_graph
 from drugweave.plans.mentions.spans import mention_spans
 from drugweave.plans.search.index import look_up_words, title_word_index
+from drugweave.scratch import materialize
 from tests.support import assert_rows, final_plan, stated_rows
 
 
@@ -66,12 +69,32 @@ def test_titles_are_scanned_once_and_unused_columns_never(spark, small_folder):
     assert "ReadSchema: struct<row_no:bigint,title:string>" in plan
 
 
-@pytest.mark.parametrize("job", [drug_mentions, incident_links])
-def test_lookups_filter_nodes_in_the_scan_and_use_only_equi_joins(spark, small_folder, settings, job):
+def test_lookups_push_their_node_ids_into_the_scan_of_the_links(spark, odd_folder, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = final_plan(job(spark, small_folder))
-    assert re.search(r"PushedFilters: \[[^\n]*In\(name", plan)
-    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    graph = open_graph(spark, odd_folder)
+    of_drugs = graph.touching(graph.nodes_of(model.DRUG_NODE), ["node_a_id"])
+    assert "PushedFilters: [In(node_a_id" in final_plan(of_drugs.links)
+    assert "LessThanOrEqual(node_b_id" in final_plan(graph.mention_links(model.JOURNAL_NODE))
+
+
+@pytest.mark.parametrize("job", [drug_mentions, incident_links])
+def test_lookups_of_many_nodes_use_only_equi_joins(spark, odd_folder, monkeypatch, job):
+    monkeypatch.setattr("drugweave.plans.graph.graph.MAX_FILTER_IDS", 1)
+    assert_rows(job(spark, odd_folder), stated_rows(odd_folder, job.__name__))
+    graph = open_graph(spark, odd_folder)
+    assert not re.search("NestedLoop|Cartesian", final_plan(graph.touching(graph.nodes).sound_links()))
+
+
+@pytest.mark.parametrize("link_type", [model.PUBLISHED_LINK, model.MENTION_LINK])
+def test_links_can_be_looked_up_by_type(spark, odd_folder, link_type):
+    graph = open_graph(spark, odd_folder)
+    found = links_touching(graph, graph.nodes.where(F.col("name").isin(*WATCHED_NODES)), link_type)
+    expected = [row[1:2] for row in stated_rows(odd_folder, "incident_links") if row[0] == link_type]
+    assert_rows(found.select("link_no"), expected)
+
+
+def test_shared_results_do_not_depend_on_any_executor(spark):
+    assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
 
 def test_word_lookups_are_pushed_into_the_stored_index(spark, odd_folder, tmp_path):
