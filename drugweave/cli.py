@@ -45,8 +45,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     on_termination = signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
         args.run(args)
-    except (Exception, KeyboardInterrupt):
-        log.exception("The command '%s' did not finish", args.command)
+    except KeyboardInterrupt:
+        log.error("The command '%s' was interrupted", args.command)
+        return 1
+    except Exception:
+        log.exception("The command '%s' failed", args.command)
         return 1
     finally:
         signal.signal(signal.SIGTERM, on_termination)

@@ -58,4 +58,4 @@ def digest(text: Column) -> Column:
 
 
 def _has_ink(text: Column) -> Column:
-    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+    return text.rlike(f"[^{WHITE_SPACE}]")

@@ -45,15 +45,18 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
 def with_rank(rows: DataFrame, count: str, within: Sequence[str] = ()) -> DataFrame:
     """Add `rank`: 1 plus the number of rows of the same `within` group with a larger `count`.
 
-    The window runs over the distinct counts, not the rows. Counts that add up to n take fewer than sqrt(2n) + 1
-    different values, so it stays small for any table.
+    Windows run over the distinct counts, not the rows: counts that add up to n take at most sqrt(2n) + 1 values. Each
+    covers the counts with the same number of digits, and sees all rows with longer counts as one entry at its top.
     """
     rows = materialize(rows)
-    larger = Window.partitionBy(*within).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    digits = F.length(F.col(count).cast("string"))
+    band = Window.partitionBy(*within, "_digits").orderBy(F.desc_nulls_first(count))
     ranks = (
-        rows.groupBy(*within, count)
+        rows.withColumn("_digits", F.explode(F.sequence(F.lit(1), digits)))
+        .groupBy(*within, "_digits", F.when(F.col("_digits") == digits, F.col(count)).alias(count))
         .agg(F.count("*").alias("n_tied"))
-        .select(*within, count, (F.coalesce(F.sum("n_tied").over(larger), F.lit(0)) + 1).alias("rank"))
+        .select(*within, count, (F.sum("n_tied").over(band) - F.col("n_tied") + 1).alias("rank"))
+        .dropna(subset=count)
     )
     return lookup(rows, ranks, [*within, count])
 

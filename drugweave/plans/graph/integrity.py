@@ -1,7 +1,5 @@
 """Checks of a stored graph against the rules for links and against its own titles, and its repair."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from drugweave.scratch import materialize
 from drugweave.session import in_parallel
 from drugweave.sources.store import Store, publish
 
-log = logging.getLogger(__name__)
-
 
 def faulty_links(graph: Graph) -> DataFrame:
     """The stored links that are illegal or repeat an earlier legal one, with a `reason` and the link that is kept."""
@@ -75,8 +71,10 @@ def _stored_and_implied(graph: Graph) -> tuple[DataFrame, DataFrame, DataFrame]:
 @job
 def validate_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every faulty link of a stored graph and what is wrong with it. The stored quarantine has the whole links."""
-    quarantine = publish(faulty_links(open_graph(spark, folder)), "faulty_links", output)
-    log.info("Faulty links by reason: %s", dict(quarantine.groupBy("reason").count().collect()))
+    store = Store(spark, output)
+    store.commit(replace={"faulty_links": faulty_links(open_graph(spark, folder))})
+    quarantine = store.read("faulty_links")
+    store.report(**dict(quarantine.groupBy("reason").count().collect()))
     return quarantine.select("link_no", "reason", "kept_link_no")
 
 

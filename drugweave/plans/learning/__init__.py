@@ -1 +1 @@
-"""Models learned from titles and mentions. Each job that predicts also logs how well it does on held-out data."""
+"""Models learned from titles and mentions. Each job that predicts also reports how well it does on held-out data."""

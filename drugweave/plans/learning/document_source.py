@@ -1,7 +1,5 @@
 """Telling trial titles from publication titles, to find trial reports that were filed as publications."""
 
-import logging
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
@@ -17,8 +15,6 @@ from drugweave.plans.learning.holdout import is_history
 from drugweave.scratch import materialize
 from drugweave.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 MODEL = "source_model"
 
 N_FEATURES = 1 << 16
@@ -61,6 +57,6 @@ def classify_document_source(spark: SparkSession, folder: str, output: str | Non
     train(titled.where(is_history()), store)
     scores = materialize(score(titled.where(~is_history()), store))
     if not scores.isEmpty():
-        quality = BinaryClassificationEvaluator(rawPredictionCol="trial_score").evaluate(_labelled(scores))
-        log.info("Held-out area under the ROC curve: %.3f", quality)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="trial_score")
+        store.report(held_out_area_under_roc=evaluator.evaluate(_labelled(scores)))
     return scores

@@ -1,7 +1,5 @@
 """Predicting the drugs that each journal will take up next."""
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +13,7 @@ from drugweave.plans.learning.factors import factorize
 from drugweave.plans.learning.holdout import is_history
 from drugweave.scratch import materialize
 from drugweave.session import in_parallel
-from drugweave.sources.store import publish
-
-log = logging.getLogger(__name__)
+from drugweave.sources.store import Store
 
 N_SUGGESTIONS = 10
 
@@ -83,10 +79,12 @@ def forecast_journal_mentions(spark: SparkSession, folder: str, output: str | No
     def judged(suggestions: DataFrame) -> DataFrame:
         return suggestions.join(pairs, ["journal", "drug"], "left").select(*suggestions.columns, "is_hit").fillna(False)
 
-    suggestions, baseline_hits = in_parallel(
+    store = Store(spark, output)
+    _, baseline_hits = in_parallel(
         spark,
-        lambda: publish(judged(suggest(history)), "suggestions", output),
+        lambda: store.commit(replace={"suggestions": judged(suggest(history))}),
         lambda: judged(suggest_popular(history)).where("is_hit").count(),
     )
-    log.info("%d hits; suggesting the most covered drugs gives %d", suggestions.where("is_hit").count(), baseline_hits)
+    suggestions = store.read("suggestions")
+    store.report(hits=suggestions.where("is_hit").count(), hits_of_most_covered_drugs=baseline_hits)
     return suggestions

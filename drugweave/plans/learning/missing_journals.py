@@ -5,8 +5,6 @@ its most reliable word. It is a table with one row per word, so it grows with ne
 where a multinomial model would need a weight for every word and journal.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from drugweave.plans.learning.holdout import hit_rate, is_history
 from drugweave.scratch import materialize
 from drugweave.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 RULES = "journal_rules"
 COMMONEST = "commonest_journal"
 
@@ -73,6 +69,6 @@ def predict_missing_journal(spark: SparkSession, folder: str, output: str | None
     reloaded = Store(spark, trained.root)
     predictions = materialize(predict(titled.where(~is_training), reloaded))
     guesses = (F.col("predicted_journal"), F.lit(reloaded.facts[COMMONEST]))
-    rates = predictions.agg(*(hit_rate(guess, F.col("journal")) for guess in guesses)).first()
-    log.info("Held-out accuracy %s; always naming the commonest journal gives %s", *rates)
+    accuracy, baseline = predictions.agg(*(hit_rate(guess, F.col("journal")) for guess in guesses)).first()
+    reloaded.report(held_out_accuracy=accuracy, accuracy_of_commonest_journal=baseline)
     return predictions

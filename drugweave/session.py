@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and a way to keep it busy with independent actions."""
 
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,9 +36,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together and return their results in order; the first failure is raised."""
+    """Submit independent Spark actions together and return their results in order.
+
+    The first failure, or an interruption, cancels the Spark jobs of the others and is raised.
+    """
     if len(actions) < 2:
         return [action() for action in actions]
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def run(action: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            while not all(future.done() for future in futures):
+                context.cancelJobsWithTag(tag)
+                wait(futures, timeout=1)
+    return [future.result() for future in futures]

@@ -16,7 +16,7 @@ from drugweave.operators.joins import union_all
 from drugweave.scratch import scratch_table
 from drugweave.sources.large_csv import parse_large_csv
 from drugweave.sources.listing import list_files, scan_files, scanned_uri
-from drugweave.sources.records import CSV, JSON, OK, parse_records
+from drugweave.sources.records import CSV, EMPTY, JSON, OK, is_blank, parse_records
 from drugweave.sources.tables import deal_out_if_small
 
 # CSV files beyond this size are read in parts by many tasks.
@@ -39,10 +39,7 @@ def parse_files(
     """
     content, text, kind = F.col("content"), F.col("text"), F.col("format")
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    status = (
-        F.when(kind.isNull(), "unknown_extension")
-        .when(text.isNull() | (F.ltrim(text, F.lit(" \t\r\n")) == ""), "empty")
-    )
+    status = F.when(kind.isNull(), "unknown_extension").when(is_blank(text), EMPTY)
     return (
         files.withColumns({"format": file_format(F.col("file_name"), formats), "text": unmarked})
         .select("file_no", "file_name", kind, status.alias("status"), parse_records(kind, text, fields).alias("parsed"))

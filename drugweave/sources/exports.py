@@ -10,8 +10,8 @@ from drugweave.sources.deliveries import file_records, read_files, refused_files
 from drugweave.sources.listing import list_files, scan_files, scanned_uri
 from drugweave.sources.records import CSV
 
-# Quotes are doubled inside quoted fields, which may span lines; backslashes are ordinary characters.
-CSV_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+# Quotes are doubled inside quoted fields, which may span lines; backslash and NUL are ordinary characters.
+CSV_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark's reader gives each multi-line file to one task. Beyond this size the splitting reader takes over.
 ONE_TASK_BYTES = 1 << 30

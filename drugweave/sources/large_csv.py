@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from drugweave.operators.joins import lookup
 from drugweave.scratch import scratch_table
 from drugweave.sources.listing import scanned_uri
-from drugweave.sources.records import CSV, OK, parse_records
+from drugweave.sources.records import CSV, EMPTY, OK, is_blank, parse_records
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"\r?+|(?!")[^,\n]*+)'
@@ -37,14 +37,14 @@ def parse_large_csv(listing: DataFrame, fields: Sequence[str]) -> DataFrame:
     parsed = scratch_table(
         lookup(parts, headers, "file_no")
         .withColumn("parsed", parse_records(F.lit(CSV), F.concat_ws("", borrowed_header, "text"), fields))
-        .select("file_no", "part", F.col("text").rlike(r"[^ \t\r\n]").alias("has_text"), "parsed.*")
+        .select("file_no", "part", is_blank(F.col("text")).alias("blank"), "parsed.*")
         .withColumn("n_records", F.array_size("records"))
     )
 
     whole_file = Window.partitionBy("file_no")
     earlier_parts = whole_file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # The statuses sort from worst to best: malformed, missing_column, ok.
-    status = F.when(F.max("has_text").over(whole_file), F.min("status").over(whole_file)).otherwise("empty")
+    status = F.when(F.every("blank").over(whole_file), EMPTY).otherwise(F.min("status").over(whole_file))
     records_before = F.coalesce(F.sum("n_records").over(earlier_parts), F.lit(0))
     verdicts = parsed.select("file_no", "part", status.alias("status"), records_before.alias("records_before"))
     readable = F.col("status") == OK

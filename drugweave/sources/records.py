@@ -20,6 +20,7 @@ CSV = "csv"
 JSON = "json"
 
 OK = "ok"
+EMPTY = "empty"
 MALFORMED = "malformed"
 MISSING_COLUMN = "missing_column"
 
@@ -33,6 +34,11 @@ _HIDDEN_CR = "\ud800"
 _Outcome = tuple[str, list[tuple] | None]
 
 
+def is_blank(text: Column) -> Column:
+    """Whether a file has no text, or nothing but spaces, tabs and line ends."""
+    return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
+
+
 def repair_json(text: Column) -> Column:
     """Drop each comma that only white space parts from a closing bracket, even inside a string."""
     for pattern, replacement in TRAILING_COMMAS:

@@ -7,6 +7,7 @@ deleted. One job at a time may write to a store.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -19,6 +20,8 @@ from drugweave.scratch import scratch_folder
 from drugweave.session import in_parallel
 from drugweave.sources.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 PARQUET = "parquet"
 JSON = "json"
 RENDERED_JSON = "text"
@@ -107,6 +110,11 @@ class Store:
         self._at(f"{_COMMITS}/{version:08d}.json").create_text(json.dumps(state, indent=1))
         self._state = state
 
+    def report(self, **figures: Any) -> None:
+        """Log what a run found, and keep it as the fact `report` for whoever uses its output later."""
+        log.info("Report for %s: %s", self.root, figures)
+        self.commit(facts={"report": figures})
+
     def unused_folder(self, name: str) -> str:
         """A new subfolder for something that is no table, such as a model. It counts once a committed fact names it."""
         return f"{name}/{self._next_commit_id()}"

@@ -103,8 +103,8 @@ def test_large_files_are_cut_only_between_records(spark, tmp_path, settings, lin
 @pytest.mark.parametrize("one_task_bytes", [1 << 30, 10])
 def test_exports_keep_their_order_and_text(spark, tmp_path, one_task_bytes):
     header = "\ufeffdrug,extra,atccode\r\n"
-    write_files(tmp_path, [("2.csv", f"{header}last,,L"), ("1.csv", f'{header}" a ""b""\n\\",e,007\r\n#x,,y\r\n')])
+    write_files(tmp_path, [("2.csv", f'{header}"last\0",,L'), ("1.csv", f'{header}" a ""b""\n\\",e,007\r\n#x,,y\r\n')])
     export = read_export(spark, str(tmp_path), model.DRUG_FIELDS, one_task_bytes)
-    assert rows_of(export.orderBy("row_no").drop("row_no")) == [("007", ' a "b"\n\\'), ("y", "#x"), ("L", "last")]
+    assert rows_of(export.orderBy("row_no").drop("row_no")) == [("007", ' a "b"\n\\'), ("y", "#x"), ("L", "last\0")]
     with pytest.raises(ValueError):
         read_export(spark, str(tmp_path), model.TRIAL_FIELDS, one_task_bytes)

@@ -19,6 +19,7 @@ from drugweave.plans.learning import (
     topics,
     unlisted_drugs,
 )
+from drugweave.sources.store import Store
 from tests.support import rows_of, stated_rows
 
 LEARNING_JOBS = [name for name, job in catalog.jobs().items() if ".learning." in job.__module__]
@@ -49,14 +50,17 @@ def area_under_curve(positives, negatives):
     return (ranks.mean() - (len(positives) + 1) / 2) / len(negatives)
 
 
-def test_journal_predictions(spark, medium_folder, titled):
-    rows = rows_of(missing_journals.predict_missing_journal(spark, medium_folder))
+def test_journal_predictions(spark, medium_folder, titled, tmp_path):
+    rows = rows_of(missing_journals.predict_missing_journal(spark, medium_folder, str(tmp_path)))
     held_out = [(*row[:2], row[5]) for row in titled if not (row[5] and is_history(row[4]))]
     assert Counter(row[:3] for row in rows) == Counter(held_out)
     trained_on = Counter(row[5] for row in titled if row[5] and is_history(row[4]))
     assert {row[3] for row in rows} <= set(trained_on)
     commonest = max(trained_on, key=trained_on.get)
-    assert sum(row[2] == row[3] for row in rows) >= 3 * sum(row[2] == commonest for row in rows)
+    accuracy = np.mean([row[2] == row[3] for row in rows if row[2]])
+    baseline = np.mean([row[2] == commonest for row in rows if row[2]])
+    assert accuracy >= 3 * baseline
+    assert list(Store(spark, str(tmp_path)).facts["report"].values()) == pytest.approx([accuracy, baseline])
 
 
 def test_trial_scores(spark, medium_folder, titled):

@@ -71,10 +71,12 @@ def test_numbers_have_no_gaps(spark, rng):
     assert_rows(numbering.number_within(table, ["key"], ["value"]), expected)
 
 
-def test_ties_share_a_rank(spark):
-    table = spark.createDataFrame([(1, 9), (1, 9), (1, 3), (2, 3)], "year int, n int")
-    assert_rows(numbering.with_rank(table, "n"), [(1, 9, 1), (1, 9, 1), (1, 3, 3), (2, 3, 3)])
-    assert_rows(numbering.with_rank(table, "n", ["year"]), [(1, 9, 1), (1, 9, 1), (1, 3, 3), (2, 3, 1)])
+def test_ties_share_a_rank(spark, rng):
+    rows = [(rng.randint(1, 3), rng.choice([0, 3, 9, 10, 11, 99, 10**4, 10**15])) for _ in range(60)]
+    table = spark.createDataFrame(rows, "year int, n bigint")
+    assert_rows(numbering.with_rank(table, "n"), [(year, n, 1 + sum(m > n for _, m in rows)) for year, n in rows])
+    by_year = [(year, n, 1 + sum(m > n for other, m in rows if other == year)) for year, n in rows]
+    assert_rows(numbering.with_rank(table, "n", ["year"]), by_year)
 
 
 @pytest.mark.parametrize("max_terms", [substring.MAX_TERMS, 5], ids=["automaton", "joins"])

@@ -1,0 +1,21 @@
+import pytest
+from pyspark.sql import functions as F
+
+from drugweave.session import in_parallel
+
+
+def test_parallel_actions_keep_their_order_and_the_callers_job_group(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        results = in_parallel(spark, spark.range(3).count, lambda: context.getLocalProperty("spark.jobGroup.id"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert results == [3, "nightly"]
+    assert len(context.getJobTags()) == 0
+
+
+def test_a_failure_cancels_the_other_actions(spark):
+    endless = spark.range(10**15, numPartitions=1).agg(F.max(F.xxhash64("id")))
+    with pytest.raises(ZeroDivisionError):
+        in_parallel(spark, endless.collect, lambda: 1 / 0)
