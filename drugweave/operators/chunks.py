@@ -1,0 +1,33 @@
+"""Letting each task work on many related edges at once, for steps that would otherwise move one link per shuffle."""
+
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from drugweave.scratch import scratch_table
+
+ROWS_PER_CHUNK = 1_000_000
+
+
+def map_chunks(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.RecordBatch], schema: str, size: int = ROWS_PER_CHUNK
+) -> DataFrame:
+    """Apply `function` to chunks of about `size` rows, keeping rows of the same `key` together where they fit.
+
+    Unlike a grouped map, this splits a hot key over chunks and tasks, so `function` must be right for any split. The
+    result is stored at once, because a retried task may split its rows differently.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_rows += batch.num_rows
+            if n_rows >= size:
+                yield function(pa.Table.from_batches(held))
+                held, n_rows = [], 0
+        if n_rows:
+            yield function(pa.Table.from_batches(held))
+
+    return scratch_table(rows.hint("rebalance", key).sortWithinPartitions(key).drop(key).mapInArrow(apply, schema))

@@ -1,12 +1,20 @@
 """How tightly nodes hang together: triangles, cores and communities."""
 
+from collections import defaultdict
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drugweave.operators.joins import lookup
+from drugweave.operators.chunks import map_chunks
+from drugweave.operators.components import with_components
+from drugweave.operators.joins import lookup, spread
 from drugweave.operators.messages import STEPS_PER_PLAN, is_own, repeat, send, with_loops
 from drugweave.scratch import scratch_table
 
+PLAIN_STEPS = 30
+
 
 def degrees(edges: DataFrame) -> DataFrame:
     """The `degree` of each `id` that has an edge."""
@@ -23,7 +31,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     sized = lookup(sized, degrees(edges).toDF("dst", "dst_degree"), "dst")
     gap = F.col("dst_degree") - F.col("src_degree")
     upward = scratch_table(sized.where((gap > 0) | ((gap == 0) & (F.col("src") < F.col("dst")))).select("src", "dst"))
-    above = upward.groupBy("src").agg(F.collect_list("dst"))
+    above = spread(upward, "src").groupBy("src").agg(F.collect_list("dst"))
     is_end = (F.col("id") == F.col("src")) | (F.col("id") == F.col("dst"))
     return (
         lookup(lookup(upward, above.toDF("src", "of_src"), "src"), above.toDF("dst", "of_dst"), "dst")
@@ -34,11 +42,12 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
+def core_numbers(edges: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataFrame:
     """The exact `core` number of each `id` that has an edge.
 
     Starting from its degree, each node lowers its bound to the largest k such that k neighbours have a bound of at
     least k, until none changes (Montresor et al., 2013). A hub only sees how many neighbours have each bound.
+    Changes that outlast `plain_steps` are running along chains, and are followed to their ends within tasks.
     """
     loops = with_loops(edges)
     highest_first = Window.partitionBy("id").orderBy(F.desc("core"))
@@ -54,10 +63,39 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         )
 
     state = degrees(edges).withColumnRenamed("degree", "core")
-    while True:
+    for done in count(STEPS_PER_PLAN, STEPS_PER_PLAN):
         state = repeat(state, step, STEPS_PER_PLAN)
         if state.where(F.col("core") != F.col("before")).isEmpty():
-            return state.select("id", F.col("core").cast("int"))
+            break
+        if done % plain_steps < STEPS_PER_PLAN:
+            state = _lower_along_chains(edges, state.select("id", "core"))
+    return state.select("id", F.col("core").cast("int"))
+
+
+def _lower_along_chains(edges: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Lower by one the bounds that lack support, and all equal bounds that lose their support through that."""
+    heard = lookup(send(edges, bounds.toDF("id", "src_core")), bounds, "id").where(F.col("src_core") >= F.col("core"))
+    spare = heard.groupBy("id").agg((F.count("*") - F.max("core")).alias("spare"))
+    peers = lookup(heard.where(F.col("src_core") == F.col("core")), spare, "id")
+    peers = scratch_table(peers.select("src", F.col("id").alias("dst"), "spare"))
+    fallen = map_chunks(with_components(peers), "component", _fallen, "id bigint").distinct()
+    lowered = bounds.join(fallen.withColumn("drop", F.lit(1)), "id", "left")
+    return lowered.select("id", (F.col("core") - F.coalesce("drop", F.lit(0))).alias("core"))
+
+
+def _fallen(peers: pa.Table) -> pa.RecordBatch:
+    """The nodes of one chunk that run out of `spare` supporters, when each that does stops supporting its peers."""
+    supported, spare = defaultdict(list), {}
+    for src, dst, n_spare in zip(*(peers[name].to_pylist() for name in ("src", "dst", "spare"))):
+        supported[src].append(dst)
+        spare[dst] = n_spare
+    fallen = [node for node, n_spare in spare.items() if n_spare < 0]
+    for node in fallen:
+        for peer in supported[node]:
+            spare[peer] -= 1
+            if spare[peer] == -1:
+                fallen.append(peer)
+    return pa.record_batch({"id": pa.array(fallen, pa.int64())})
 
 
 def propagate_labels(edges: DataFrame, passes: int) -> DataFrame:

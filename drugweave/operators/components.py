@@ -5,7 +5,6 @@ input of the next pass. Any split of the edges gives the right answer, so hubs m
 that meet at a randomly favoured end are sent together, which shortens even a long chain by a constant factor per pass.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -13,27 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drugweave.operators.chunks import map_chunks
 from drugweave.operators.joins import lookup
 from drugweave.scratch import scratch_table
 
-EDGES_PER_CHUNK = 4_000_000
 
-
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `id` at an end of an edge, the lowest id of its `component`. `edges` has two bigint columns."""
-
-    def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, edges_per_chunk):
-            ids, roots = _local_roots(chunk["a"].to_numpy(), chunk["b"].to_numpy())
-            yield pa.record_batch({"id": ids, "root": roots})
-
     edges = edges.toDF("a", "b")
     merges = []
     for seed in count():
         favours_a = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-        dealt = edges.withColumn("meeting", F.when(favours_a, edges.a).otherwise(edges.b)).hint("rebalance", "meeting")
-        together = dealt.sortWithinPartitions("meeting").drop("meeting")
-        roots = scratch_table(together.mapInArrow(merge_locally, "id bigint, root bigint"))
+        dealt = edges.withColumn("meeting", F.when(favours_a, edges.a).otherwise(edges.b))
+        roots = map_chunks(dealt, "meeting", _local_roots, "id bigint, root bigint")
         merged = roots.groupBy("id").agg(F.min("root").alias("component"), F.max("root").alias("highest"))
         merges.append(merged.drop("highest"))
 
@@ -52,21 +43,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held, n_rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= size:
-            yield pa.Table.from_batches(held)
-            held, n_rows = [], 0
-    if n_rows:
-        yield pa.Table.from_batches(held)
+def with_components(edges: DataFrame) -> DataFrame:
+    """Add to each stored edge from `src` to `dst` the `component` that it belongs to."""
+    return lookup(edges, connected_components(edges.select("src", "dst")).withColumnRenamed("id", "src"), "src")
 
 
-def _local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _local_roots(edges: pa.Table) -> pa.RecordBatch:
     """The ids in one chunk of edges, and for each the lowest id that the chunk connects it with."""
-    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ids, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
     parent, (a, b) = np.arange(len(ids)), ends.reshape(2, -1)
     while len(a):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
@@ -74,4 +58,4 @@ def _local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             parent = grandparent
         apart = parent[a] != parent[b]
         a, b = parent[a[apart]], parent[b[apart]]
-    return ids, ids[parent]
+    return pa.record_batch({"id": ids, "root": ids[parent]})

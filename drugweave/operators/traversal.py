@@ -1,10 +1,15 @@
 """How far nodes are from each other: exact distances from given starts, and estimated reach for many nodes at once."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from heapq import heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drugweave.operators.chunks import map_chunks
+from drugweave.operators.components import with_components
 from drugweave.operators.joins import lookup, union_all
 from drugweave.operators.messages import own_value, send, with_loops
 from drugweave.scratch import scratch_table
@@ -12,28 +17,57 @@ from drugweave.scratch import scratch_table
 # Sketches of 2^10 registers take about half a kilobyte and have a standard error of about 3%.
 _SKETCH_BITS = 10
 
-_LEVELS_PER_PRUNING = 10
+PLAIN_LEVELS = 12
 
 
-def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def hop_distances(starts: DataFrame, edges: DataFrame, plain_levels: int = PLAIN_LEVELS) -> DataFrame:
     """Each `id` that `starts` can reach, its least number of `hops`, and `via_id`, its lowest neighbour one hop nearer.
 
     The search goes breadth first. All edges run both ways, so a neighbour of the frontier that is not new lies in one
-    of the last two levels. Now and then the edges already followed are dropped, so that the many levels of a long
-    chain do not each scan the whole graph.
+    of the last two levels. What is still unexplored after `plain_levels` is mostly long chains, which are followed to
+    their ends in a few passes.
     """
     nobody = F.lit(None).cast("bigint")
     levels = [scratch_table(starts.select("id", nobody.alias("via_id"), F.lit(0).alias("hops")))]
     while not levels[-1].isEmpty():
+        if len(levels) > plain_levels:
+            unexplored = lookup(edges, union_all(levels).select(F.col("id").alias("dst")), "dst", "left_anti")
+            return union_all([*levels, _follow_chains(levels[-1], scratch_table(unexplored))])
         reached = send(edges, levels[-1].select("id")).groupBy("id").agg(F.min("src").alias("via_id"))
         new = reached.join(union_all(levels[-2:]), "id", "left_anti")
-        if len(levels) % _LEVELS_PER_PRUNING == 0:
-            left_behind = union_all(levels[-_LEVELS_PER_PRUNING:]).select(F.col("id").alias("src"))
-            edges = scratch_table(lookup(edges, left_behind, "src", "left_anti"))
         levels.append(scratch_table(new.withColumn("hops", F.lit(len(levels)))))
     return union_all(levels)
 
 
+def _follow_chains(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Let each task shorten the paths within its connected pieces of `edges`, until no task can."""
+    edges = scratch_table(with_components(edges))
+    known = shorter = frontier.select("id", "hops")
+    while not shorter.isEmpty():
+        started = lookup(edges, known.withColumnRenamed("id", "src"), "src", "left")
+        found = map_chunks(started, "component", _local_distances, "id bigint, hops int")
+        before, known = known, scratch_table(known.union(found).groupBy("id").agg(F.min("hops").alias("hops")))
+        shorter = known.subtract(before)
+    via_id = F.min_by("src", F.struct("hops", "src"))
+    return send(edges, known).groupBy("id").agg(via_id.alias("via_id"), (F.min("hops") + 1).alias("hops"))
+
+
+def _local_distances(edges: pa.Table) -> pa.RecordBatch:
+    """Dijkstra's algorithm on one chunk of edges, starting from each `src` whose `hops` are known."""
+    targets, queue, settled = defaultdict(list), [], {}
+    for src, dst, hops in zip(*(edges[name].to_pylist() for name in ("src", "dst", "hops"))):
+        targets[src].append(dst)
+        if hops is not None:
+            heappush(queue, (hops + 1, dst))
+    while queue:
+        hops, node = heappop(queue)
+        if node not in settled:
+            settled[node] = hops
+            for target in targets[node]:
+                heappush(queue, (hops + 1, target))
+    return pa.record_batch({"id": pa.array(settled.keys(), pa.int64()), "hops": pa.array(settled.values(), pa.int32())})
+
+
 def estimate_reach(nodes: DataFrame, edges: DataFrame, hops: Sequence[int]) -> DataFrame:
     """For each `id` of `nodes` and each of `hops`, `est_nodes`: about how many nodes are that near, itself included.
 

@@ -174,3 +174,13 @@ def components(adjacent):
         if node not in lowest:
             lowest |= dict.fromkeys(distances(adjacent, [node]), node)
     return lowest
+
+
+def cores(adjacent):
+    """Core numbers by taking away the node with the fewest neighbours, again and again."""
+    left, core, numbers = set(adjacent), 0, {}
+    while left:
+        degree, node = min((len(left.intersection(adjacent[node])), node) for node in left)
+        numbers[node] = core = max(core, degree)
+        left.remove(node)
+    return numbers

@@ -94,12 +94,7 @@ def test_authority(spark, folder, graph):
 
 
 def test_core_numbers(spark, folder, graph):
-    left, core, expected = set(graph.weights), 0, []
-    while left:
-        degree, drug = min((len(left & graph.weights[drug].keys()), drug) for drug in left)
-        core = max(core, degree)
-        expected.append((drug, len(graph.weights[drug]), core))
-        left.remove(drug)
+    expected = [(drug, len(graph.weights[drug]), core) for drug, core in brute_force.cores(graph.weights).items()]
     assert_rows(drug_circles.drug_core_numbers(spark, folder), expected)
 
 

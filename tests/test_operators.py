@@ -1,12 +1,15 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from drugweave.operators import baskets, numbering, substring
+from drugweave.operators.chunks import map_chunks
+from drugweave.operators.cohesion import core_numbers
 from drugweave.operators.components import connected_components
 from drugweave.operators.dedup import keep_first
 from drugweave.operators.joins import lookup, prefilter, salted_join
@@ -15,6 +18,7 @@ from drugweave.operators.overlap import top_overlaps
 from drugweave.operators.set_similarity import similar_arrays, similar_sets
 from drugweave.operators.traversal import hop_distances
 from drugweave.operators.typos import one_edit_pairs
+from drugweave.scratch import scratch_table
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -166,12 +170,37 @@ def test_no_similar_set_is_missed(spark, rng, threshold):
 def test_components_of_chains_and_hubs(spark, rng):
     shuffled = rng.sample(range(1000, 1060), 60)
     edges = [(i, i + 1) for i in range(60)] + list(zip(shuffled, shuffled[1:])) + [(-5, -i) for i in range(5, 300)]
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_chunk=50)
+    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     nodes = {node for edge in edges for node in edge}
     assert_rows(labels, brute_force.components(brute_force.neighbours(nodes, edges)).items())
 
 
-def test_distances_along_a_long_chain(spark):
-    chain = spark.range(13).selectExpr("id AS a", "id + 1 AS b")
-    found = hop_distances(spark.range(1), both_ways(chain, "a", "b"))
-    assert_rows(found, [(node, node - 1 if node else None, node) for node in range(14)])
+def test_chunks_are_bounded_even_for_one_key(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    rows = spark.range(95).withColumn("key", F.lit(1))
+    sizes = map_chunks(rows, "key", lambda chunk: pa.record_batch({"n": [chunk.num_rows]}), "n bigint", size=30)
+    assert_rows(sizes, [(30,), (30,), (30,), (5,)])
+
+
+@pytest.fixture
+def chained(spark, rng, settings):
+    """Around node 0: a clique, a ring, a tail and a strip of triangles, the last three hundreds of links long."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    ids = rng.sample(range(10, 10_000), 1200)
+    ring, tail, strip = [0, *ids[:401], 0], [1, *ids[401:800]], [2, *ids[800:]]
+    links = [*combinations(range(6), 2), *pairwise(ring), *pairwise(tail), *pairwise(strip), *zip(strip, strip[2:])]
+    edges = scratch_table(both_ways(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b"))
+    return edges, brute_force.neighbours([*range(6), *ids], links)
+
+
+def test_distances_along_long_chains(spark, chained):
+    edges, adjacent = chained
+    hops = brute_force.distances(adjacent, [0])
+    nearer = {node: [other for other in adjacent[node] if hops[other] < n] for node, n in hops.items()}
+    expected = [(node, min(nearer[node], default=None), n) for node, n in hops.items()]
+    assert_rows(hop_distances(spark.range(1), edges, plain_levels=2), expected)
+
+
+def test_cores_along_long_chains(chained):
+    edges, adjacent = chained
+    assert_rows(core_numbers(edges, plain_steps=5), brute_force.cores(adjacent).items())
