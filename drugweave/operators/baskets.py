@@ -37,26 +37,24 @@ def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFra
     it list 2^50 sets.
     """
     stem, siblings = F.col("stem"), F.col("siblings")
-    families = baskets.select(
-        F.monotonically_increasing_id().alias("basket"),
-        "weight",
-        F.slice("items", 1, 0).alias("stem"),
-        F.col("items").alias("siblings"),
-    )
+    families = baskets.select(F.slice("items", 1, 0).alias("stem"), F.col("items").alias("siblings"), "weight")
     levels = []
     for _ in range(2, max_size + 1):
         candidates = (
-            materialize(families.where(F.size(siblings) > 1))
+            materialize(families.where(F.size(siblings) > 1).withColumn("family", F.monotonically_increasing_id()))
             .select("*", F.posexplode(siblings).alias("index", "elder"))
             .withColumn("last", F.explode(F.slice(siblings, F.col("index") + 2, F.size(siblings))))
-            .select("basket", "weight", F.array_append(stem, F.col("elder")).alias("stem"), "last")
+            .select("family", "weight", F.array_append(stem, F.col("elder")).alias("stem"), "last")
         )
         totals = candidates.groupBy("stem", "last").agg(F.sum("weight").alias("weight"))
         frequent = materialize(totals.where(F.col("weight") >= min_weight))
         levels.append(frequent.select(F.array_append(stem, F.col("last")).alias("items"), "weight"))
-        families = (
+
+        # Baskets that differed only in items that are now gone have equal families, which are merged.
+        survivors = (
             lookup(candidates, frequent.drop("weight"), ["stem", "last"], "left_semi")
-            .groupBy("basket", "weight", "stem")
+            .groupBy("family", "weight", "stem")
             .agg(F.sort_array(F.collect_list("last")).alias("siblings"))
         )
+        families = survivors.groupBy("stem", "siblings").agg(F.sum("weight").alias("weight"))
     return union_all(levels)

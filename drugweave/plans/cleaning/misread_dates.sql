@@ -1,0 +1,8 @@
+-- uses: date_readings
+SELECT source, row_no, raw_date, month_first AS date, day_first AS likely_date,
+    (fetched_at AT TIME ZONE 'UTC')::DATE AS fetched_on
+FROM date_readings JOIN (
+    SELECT 'publication' AS source, row_no, date AS raw_date, fetched_at FROM raw_publications
+    UNION ALL SELECT 'clinical_trial', row_no, date, fetched_at FROM raw_trials
+) USING (source, row_no)
+WHERE month_first > fetched_on AND day_first <= fetched_on

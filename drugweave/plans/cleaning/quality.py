@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.catalog import job
-from drugweave.functions.dates import is_ambiguous_date
+from drugweave.functions.dates import is_ambiguous_date, parse_date, utc_date
 from drugweave.functions.text import clean_field, words
 from drugweave.operators.joins import lookup, union_all
 from drugweave.plans.cleaning import rules
@@ -75,6 +75,20 @@ def report_exports(raw_publications: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_dates(raw: DataFrame) -> DataFrame:
+    """The raw documents that were fetched before their date if it is read month first, but not if day first."""
+    written, date = F.col("raw_date"), F.col("date")
+    swapped = F.when(is_ambiguous_date(written, date), F.make_date(F.year(date), F.day(date), F.month(date)))
+    fetched_on = F.col("fetched_on")
+    return (
+        raw.where(date.contains("/"))
+        .select(*model.DOCUMENT_KEY, date.alias("raw_date"), parse_date(date).alias("date"), "fetched_at")
+        .withColumns({"likely_date": swapped, "fetched_on": utc_date(F.col("fetched_at"))})
+        .where((date > fetched_on) & (F.col("likely_date") <= fetched_on))
+        .drop("fetched_at")
+    )
+
+
 def consolidate(records: DataFrame) -> DataFrame:
     """For each repeated title, the first non-null value of each field and the number of different values."""
     key = ["source", "title"]
@@ -128,6 +142,13 @@ def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_exports(Corpus(spark, folder).raw_publications)
 
 
+@job
+def misread_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that cleaning dates wrongly by preferring month first, as their fetch time shows."""
+    corpus = Corpus(spark, folder)
+    return doubtful_dates(rules.both_sources(corpus.raw_publications, corpus.raw_trials))
+
+
 @job
 def consolidate_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated titles, with their gaps filled from the copies and the copies' disagreements counted."""

@@ -11,19 +11,19 @@ from drugweave.plans.graph.graph import ENDS, Graph
 from drugweave.plans.graph.storage import open_graph
 
 
-def rank_journals(graph: Graph) -> DataFrame:
-    """The named journals by the number of different drug names that they mention, highest first; ties share a rank.
-
-    Joining both ends to nodes of the right type is all the validation needed, since repeats change no distinct count.
-    """
+def named_journal_mentions(graph: Graph) -> DataFrame:
+    """`journal_id, journal, drug` for each legal link from a drug to a named journal, repeats included."""
     journals = graph.nodes_of(model.JOURNAL_NODE).select("id", "name").toDF("node_b_id", "journal").dropna()
     drugs = graph.nodes_of(model.DRUG_NODE).select("id", "name").toDF("node_a_id", "drug")
-    mentions = graph.mentions_towards(model.JOURNAL_NODE).links
-    counts = (
-        lookup(lookup(mentions, journals, "node_b_id"), drugs, "node_a_id")
-        .groupBy(F.col("node_b_id").alias("journal_id"), "journal")
-        .agg(F.count_distinct("drug").alias("n_drugs"))
-    )
+    links = graph.mentions_towards(model.JOURNAL_NODE).links
+    named = lookup(lookup(links, journals, "node_b_id"), drugs, "node_a_id")
+    return named.select(F.col("node_b_id").alias("journal_id"), "journal", "drug")
+
+
+def rank_journals(graph: Graph) -> DataFrame:
+    """The named journals by the number of different drug names that they mention, highest first; ties share a rank."""
+    journals = named_journal_mentions(graph).groupBy("journal_id", "journal")
+    counts = journals.agg(F.count_distinct("drug").alias("n_drugs"))
     return with_rank(counts, "n_drugs").orderBy("rank", "journal", "journal_id")
 
 

@@ -1,0 +1,72 @@
+"""Which journals are needed to cover the drugs, and how their coverage shifts between two collections."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.catalog import job
+from drugweave.operators.joins import lookup, union_all
+from drugweave.plans.corpus import Corpus
+from drugweave.plans.graph.graph import Graph
+from drugweave.plans.graph.ranking import named_journal_mentions
+from drugweave.plans.graph.storage import open_graph
+from drugweave.scratch import materialize
+
+N_JOURNALS = 10
+
+
+def cover_drugs(mentions: DataFrame, k: int = N_JOURNALS) -> DataFrame:
+    """Up to `k` journals, each the one that adds the most drugs to those before it; ties go by name.
+
+    This greedy choice covers at least 63% of what the best `k` journals would (Nemhauser et al., 1978). Each step only
+    reads the pairs of the drugs that are still uncovered.
+    """
+    uncovered = mentions.select("journal", "drug").dropna().distinct()
+    chosen, n_covered = [], 0
+    for place in range(1, k + 1):
+        uncovered = materialize(uncovered)
+        best = uncovered.groupBy("journal").count().orderBy(F.desc("count"), "journal").first()
+        if best is None:
+            break
+        n_covered += best["count"]
+        chosen.append((place, best.journal, best["count"], n_covered))
+        covered = uncovered.where(F.col("journal") == best.journal).select("drug")
+        uncovered = lookup(uncovered, covered, "drug", "left_anti")
+    schema = "place int, journal string, n_new_drugs bigint, n_drugs_so_far bigint"
+    return mentions.sparkSession.createDataFrame(chosen, schema)
+
+
+def coverage_changes(earlier: Graph, drugs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """For each journal name, how many drugs it mentions in both collections, only in `mentions`, or only `earlier`.
+
+    Only drugs that are on both drug lists count, so that a change of the list does not look like one of interest.
+    """
+    on_both_lists = drugs.select("name").intersect(earlier.nodes_of(model.DRUG_NODE).select("name")).toDF("drug")
+    pairs = (
+        union_all([
+            named_journal_mentions(earlier).select("journal", "drug", F.lit(False).alias("now")),
+            mentions.select("journal", "drug", F.lit(True).alias("now")),
+        ])
+        .dropna()
+        .groupBy("journal", "drug")
+        .agg(F.bool_or(~F.col("now")).alias("before"), F.bool_or("now").alias("now"))
+    )
+    before, now = F.col("before"), F.col("now")
+    return lookup(pairs, on_both_lists, "drug").groupBy("journal").agg(
+        F.count_if(before & now).alias("n_kept"),
+        F.count_if(~before).alias("n_taken_up"),
+        F.count_if(~now).alias("n_dropped"),
+    )
+
+
+@job
+def journals_to_follow(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten journals that together cover many drugs, since the ten broadest mostly cover the same ones."""
+    return cover_drugs(Corpus(spark, folder).mentions)
+
+
+@job
+def journal_coverage_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many drugs each journal kept, took up and dropped between the saved graph and the current raw tables."""
+    corpus = Corpus(spark, folder)
+    return coverage_changes(open_graph(spark, folder), corpus.drugs, corpus.mentions)

@@ -1,0 +1,11 @@
+-- uses: journal_mentions, load_saved_links
+WITH earlier AS (
+    SELECT DISTINCT a.name AS drug, b.name AS journal
+    FROM load_saved_links JOIN saved_nodes a ON a.id = node_a_id JOIN saved_nodes b ON b.id = node_b_id
+    WHERE mention_type = 'journal' AND b.name NOTNULL
+)
+SELECT journal, count(*) FILTER (e.drug = n.drug) AS n_kept, count(*) FILTER (e.drug ISNULL) AS n_taken_up,
+    count(*) FILTER (n.drug ISNULL) AS n_dropped
+FROM earlier e FULL JOIN journal_mentions n USING (drug, journal)
+WHERE drug IN (SELECT name FROM curate_drugs) AND drug IN (SELECT name FROM saved_nodes WHERE type = 4)
+GROUP BY journal

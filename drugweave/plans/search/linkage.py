@@ -32,6 +32,26 @@ def match_titles(documents: DataFrame, threshold: Fraction = MIN_TITLE_SIMILARIT
     return similar_arrays(trials, publications, threshold).toDF("trial_row_no", "publication_row_no", "jaccard")
 
 
+def reporting_rates(tagged: DataFrame) -> DataFrame:
+    """For each drug, its dated trials, how many have a matching publication on or after their date, and how soon."""
+    documents = materialize(tagged.select(*model.DOCUMENT_KEY, "title", "date", "drugs").dropna(subset="date"))
+    is_trial = F.col("source") == model.TRIAL
+    trials = documents.where(is_trial).select(F.col("row_no").alias("trial_row_no"), "date", "drugs")
+    publications = documents.where(~is_trial).select("row_no", "date").toDF("publication_row_no", "published")
+    delays = (
+        lookup(lookup(match_titles(documents), publications, "publication_row_no"), trials, "trial_row_no")
+        .where(F.col("published") >= F.col("date"))
+        .groupBy("trial_row_no")
+        .agg(F.min(F.datediff("published", "date")).alias("delay"))
+    )
+    return (
+        trials.join(delays, "trial_row_no", "left")
+        .withColumn("drug", F.explode("drugs"))
+        .groupBy("drug")
+        .agg(F.count("*").alias("n_trials"), F.count("delay").alias("n_reported"), F.avg("delay").alias("mean_days"))
+    )
+
+
 def cluster_records(records: DataFrame) -> DataFrame:
     """Group rows through chains of equal ids and equal titles, and count each cluster's rows, ids and titles.
 
@@ -67,6 +87,12 @@ def match_trials_to_publications(spark: SparkSession, folder: str) -> DataFrame:
     return match_titles(Corpus(spark, folder).documents)
 
 
+@job
+def trial_reporting_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each drug's trials are later reported in a publication, to spot drugs whose results go missing."""
+    return reporting_rates(Corpus(spark, folder).tagged)
+
+
 @job
 def publication_record_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records of the same publication, found through equal ids and titles, which catches corrected titles."""

@@ -1,0 +1,11 @@
+-- uses: match_trials_to_publications, document_mentions
+SELECT drug, count(*) AS n_trials, count(delay) AS n_reported, avg(delay) AS mean_days
+FROM (
+    SELECT drug, (
+        SELECT min(p.date - m.date)
+        FROM match_trials_to_publications JOIN curate_publications p ON p.row_no = publication_row_no
+        WHERE trial_row_no = m.row_no AND p.date >= m.date
+    ) AS delay
+    FROM document_mentions m WHERE source = 'clinical_trial' AND date NOTNULL
+)
+GROUP BY drug

@@ -23,7 +23,7 @@ SCHEMAS = {
     "mention_requests": "request_id bigint, drug_names array<string>, requested_at timestamp",
 }
 
-_WORTH_SPREADING_BYTES = 512 << 10
+_WORTH_SPREADING_BYTES = 1 << 20
 _SPLIT_BYTES = 128 << 20
 
 

@@ -55,6 +55,9 @@ def make(seed):
         ],
     }
     tables["raw_publications"].append((2**41, "1", titles[0], None, "only on a copy", "late.csv", None))
+    for row_no, day in ((2**42, 2), (2**43, 3)):
+        fetched_at = dt.datetime(2020, 1, day, 23, tzinfo=dt.timezone.utc)
+        tables["raw_publications"].append((row_no, None, None, "03/01/2020", None, "late.csv", fetched_at))
     tables["raw_trials"].append((-(2**41), "T", " ", None, "only on an untitled trial", None))
     for rows in tables.values():
         rng.shuffle(rows)

@@ -1,0 +1,20 @@
+from collections import Counter
+
+from drugweave.plans.reports.coverage import cover_drugs, journals_to_follow
+from tests.support import assert_rows, stated_rows
+
+
+def test_each_journal_adds_the_most_uncovered_drugs(spark, folder):
+    pairs = [row[:2] for row in stated_rows(folder, "journal_mentions")]
+    covered, expected = set(), []
+    while len(expected) < 10 and (gains := Counter(journal for drug, journal in pairs if drug not in covered)):
+        best = min(gains, key=lambda journal: (-gains[journal], journal))
+        covered |= {drug for drug, journal in pairs if journal == best}
+        expected.append((len(expected) + 1, best, gains[best], len(covered)))
+    assert_rows(journals_to_follow(spark, folder), expected)
+
+
+def test_a_narrow_journal_beats_a_broad_one_that_adds_nothing(spark):
+    drugs = {"broad": "abcd", "copycat": "abc", "narrow": "e", None: "fghijk"}
+    mentions = spark.createDataFrame([(j, drug) for j in drugs for drug in drugs[j]], "journal string, drug string")
+    assert_rows(cover_drugs(mentions), [(1, "broad", 4, 4), (2, "narrow", 1, 5)])
