@@ -27,8 +27,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     Each link is kept only from its end of lower degree. A node then has at most sqrt(2m) of the m links left, a hub
     almost none, and each triangle is found once, by intersecting the remaining neighbours of a link's two ends.
     """
-    sized = lookup(edges.select("src", "dst"), degrees(edges).toDF("src", "src_degree"), "src")
-    sized = lookup(sized, degrees(edges).toDF("dst", "dst_degree"), "dst")
+    sized = edges.select("src", "dst")
+    for end in sized.columns:
+        sized = lookup(sized, degrees(edges).withColumnsRenamed({"id": end, "degree": f"{end}_degree"}), end)
     gap = F.col("dst_degree") - F.col("src_degree")
     upward = scratch_table(sized.where((gap > 0) | ((gap == 0) & (F.col("src") < F.col("dst")))).select("src", "dst"))
     above = spread(upward, "src").groupBy("src").agg(F.collect_list("dst"))
@@ -74,7 +75,8 @@ def core_numbers(edges: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataFrame:
 
 def _lower_along_chains(edges: DataFrame, bounds: DataFrame) -> DataFrame:
     """Lower by one the bounds that lack support, and all equal bounds that lose their support through that."""
-    heard = lookup(send(edges, bounds.toDF("id", "src_core")), bounds, "id").where(F.col("src_core") >= F.col("core"))
+    sent = send(edges, bounds.withColumnRenamed("core", "src_core"))
+    heard = lookup(sent, bounds, "id").where(F.col("src_core") >= F.col("core"))
     spare = heard.groupBy("id").agg((F.count("*") - F.max("core")).alias("spare"))
     peers = lookup(heard.where(F.col("src_core") == F.col("core")), spare, "id")
     peers = scratch_table(peers.select("src", F.col("id").alias("dst"), "spare"))

@@ -22,8 +22,8 @@ _IDS_PER_SLICE = 8192
 # Up to this size a set is indexed by pairs of items, which are far more selective; beyond it they would be too many.
 _PAIRED_UP_TO = 40
 
-# How many of the commonest items are ranked by frequency; their hashes take 4 MB.
-N_RANKED = 500_000
+# The most items that are ranked by frequency; their hashes take 16 MB.
+N_RANKED = 2_000_000
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -132,11 +132,13 @@ def _signatures(sides: DataFrame, threshold: Fraction, n_ranked: int) -> DataFra
 def _by_rarity(hashed: DataFrame, n_ranked: int) -> Column:
     """Each row's hashed `items` as `rarest_first`, and their `bitmap`.
 
-    Any order that all rows share gives the right result. So only the `n_ranked` commonest items are sent to the tasks,
-    all others count as equally rare, and no item has to be shuffled to learn its rank.
+    Any order that all rows share gives the right result. So only the items with more than one in `n_ranked` of all
+    occurrences are sent to the tasks, of which there are fewer than `n_ranked`. All others count as equally rare, and
+    no item has to be shuffled to learn its rank.
     """
-    counts = hashed.select(F.explode("items").alias("item")).groupBy("item").count()
-    commonest = counts.orderBy(F.desc("count"), "item").limit(n_ranked).toArrow()["item"].combine_chunks()
+    counts = materialize(hashed.select(F.explode("items").alias("item")).groupBy("item").count())
+    common = counts.where(F.col("count") > counts.agg(F.sum("count") / n_ranked).scalar())
+    commonest = common.toArrow().sort_by([("count", "descending")])["item"].combine_chunks()
 
     @F.arrow_udf("struct<rarest_first: array<bigint>, bitmap: bigint>")
     def order(arrays: pa.Array) -> pa.Array:

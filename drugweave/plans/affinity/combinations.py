@@ -28,13 +28,14 @@ def drug_baskets(tagged: DataFrame) -> DataFrame:
 def co_mentions(baskets: DataFrame) -> DataFrame:
     """Each two drugs that share documents, with `lift`: how many times more they share than chance would give."""
     pairs = item_pairs(baskets, "drugs", n_documents=F.col("n_documents"), n_trials=F.col("n_trials"))
-    singles = baskets.withColumn("drug", F.explode("drugs")).groupBy("drug").agg(F.sum("n_documents").cast("double"))
-    pairs = lookup(lookup(pairs, singles.toDF("item_a", "n_a"), "item_a"), singles.toDF("item_b", "n_b"), "item_b")
+    per_drug = baskets.withColumn("drug", F.explode("drugs")).groupBy("drug")
+    for side in "ab":
+        own_counts = per_drug.agg(F.sum("n_documents").cast("double").alias(f"n_{side}"))
+        pairs = lookup(pairs.withColumnRenamed(f"item_{side}", "drug"), own_counts, "drug")
+        pairs = pairs.withColumnRenamed("drug", f"drug_{side}")
     total = baskets.agg(F.sum("n_documents").cast("double")).scalar()
     lift = F.col("n_documents") * total / (F.col("n_a") * F.col("n_b"))
-    return pairs.select("item_a", "item_b", "n_documents", "n_trials", lift).toDF(
-        "drug_a", "drug_b", "n_documents", "n_trials", "lift"
-    )
+    return pairs.select("drug_a", "drug_b", "n_documents", "n_trials", lift.alias("lift"))
 
 
 def recurring_sets(baskets: DataFrame) -> DataFrame:
@@ -42,8 +43,11 @@ def recurring_sets(baskets: DataFrame) -> DataFrame:
     total = baskets.agg(F.sum("n_documents")).first()[0] or 0
     threshold = max(-(-total // ONE_DOCUMENT_IN), MIN_DOCUMENTS)
     sets = frequent_sets(baskets.select("drugs", "n_documents").toDF("items", "weight"), threshold, MAX_SET_SIZE)
-    return sets.select("items", F.size("items"), "weight", F.col("weight") / total).toDF(
-        "drugs", "size", "n_documents", "support"
+    return sets.select(
+        F.col("items").alias("drugs"),
+        F.size("items").alias("size"),
+        F.col("weight").alias("n_documents"),
+        (F.col("weight") / total).alias("support"),
     )
 
 

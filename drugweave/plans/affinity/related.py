@@ -32,9 +32,10 @@ def related_by_journal(mentions: DataFrame, k: int = N_RELATED) -> DataFrame:
     """For each drug, the `k` drugs with which it shares the most journals; ties go by name."""
     pairs = materialize(mentions.select("drug", "journal").dropna().distinct())
     drugs = number_rows(pairs.groupBy("drug").agg(F.count("*").alias("n_journals")), ["drug"], "item").rows
+    others = drugs.withColumnsRenamed({"item": "other", "drug": "related_drug", "n_journals": "n_related"})
     best = top_overlaps(lookup(pairs, drugs, "drug").select("item", F.col("journal").alias("group")), k)
-    named = lookup(lookup(best, drugs, "item"), drugs.toDF("related_drug", "n_related", "other"), "other")
     jaccard = F.col("n_shared") / (F.col("n_journals") + F.col("n_related") - F.col("n_shared"))
+    named = lookup(lookup(best, drugs, "item"), others, "other")
     return named.select("drug", "related_drug", "place", "n_shared", jaccard.alias("jaccard"))
 
 
@@ -44,20 +45,23 @@ def unstudied_pairs(tagged: DataFrame, k: int = N_CANDIDATES) -> DataFrame:
     Partners are named together repeatedly. `via` is the first common partner by name; it is only looked up for the
     pairs that are returned.
     """
-    pairs = item_pairs(tagged, "drugs", n_documents=F.lit(1))
-    together = materialize(both_ways(pairs, "item_a", "item_b", "n_documents"))
+    pairs = both_ways(item_pairs(tagged, "drugs", n_documents=F.lit(1)), "item_a", "item_b", "n_documents")
+    together = materialize(pairs.withColumnsRenamed({"src": "drug", "dst": "other_drug"}))
     are_partners = F.col("n_documents") >= MIN_PARTNER_DOCUMENTS
-    drugs = number_rows(together.where(are_partners).select("src").distinct(), ["src"], "item").rows
-    numbered = materialize(lookup(lookup(together, drugs, "src"), drugs.toDF("dst", "other"), "dst"))
-    partners = numbered.where(are_partners).select("item", F.col("dst").alias("group"))
+    drugs = number_rows(together.where(are_partners).select("drug").distinct(), ["drug"], "item").rows
+    others = drugs.withColumnsRenamed({"item": "other", "drug": "other_drug"})
+    numbered = materialize(lookup(lookup(together, drugs, "drug"), others, "other_drug"))
+
+    partners = numbered.where(are_partners).select("item", F.col("other_drug").alias("group"))
     best = top_overlaps(partners, k, MIN_COMMON_PARTNERS, barred=numbered)
+    partners_of_other = partners.withColumnRenamed("item", "other")
     explained = (
-        lookup(lookup(partners, best, "item"), partners.toDF("other", "group"), ["other", "group"], "left_semi")
+        lookup(lookup(partners, best, "item"), partners_of_other, ["other", "group"], "left_semi")
         .groupBy("item", "other", "place", F.col("n_shared").alias("n_common"))
         .agg(F.min("group").alias("via"))
     )
-    named = lookup(lookup(explained, drugs.toDF("drug", "item"), "item"), drugs.toDF("candidate", "other"), "other")
-    return named.select("drug", "candidate", "place", "n_common", "via")
+    named = lookup(lookup(explained, drugs, "item"), others, "other")
+    return named.select("drug", F.col("other_drug").alias("candidate"), "place", "n_common", "via")
 
 
 @job

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,28 +76,24 @@ def clean(raw: RawInput, store: Store, **facts: Any) -> None:
     The fact `report` tells for each table how many rows were read and kept, and how many were duplicates or had an
     unreadable date.
     """
-
-    def publications() -> tuple[DataFrame, dict, DataFrame]:
-        parsed = materialize(raw.publication_files)
-        records = _publication_records(parsed, raw.publication_rows)
-        return *_curate(records, "title", ["from_rows", *rules.FILE_ORDER], keep_null=True), refused_files(parsed)
-
-    (articles, article_report, refused), (trials, trial_report), (drugs, drug_report) = in_parallel(
+    parsed = materialize(raw.publication_files)
+    publication_order = ["from_rows", *rules.FILE_ORDER]
+    publications, trials, drugs = in_parallel(
         store.spark,
-        publications,
+        lambda: _curate(_publication_records(parsed, raw.publication_rows), "title", publication_order, keep_null=True),
         lambda: _curate(rules.clean_trials(raw.trials), "title", ["row_no"]),
         lambda: _curate(rules.clean_drugs(raw.drugs).withColumn("unreadable_date", F.lit(False)), "name", ["row_no"]),
     )
-    journals = rules.distinct_journals(articles.select("journal").union(trials.select("journal"))).rows
-    report = {"publications": article_report, "clinical_trials": trial_report, "drugs": drug_report}
+    journals = rules.distinct_journals(publications.rows.select("journal").union(trials.rows.select("journal")))
+    report = {"publications": publications.report, "clinical_trials": trials.report, "drugs": drugs.report}
     document_columns = ["position", "base_id", "title", to_iso(F.col("date")).alias("date"), "journal"]
     store.commit(
         replace={
-            "publications": articles.select(document_columns),
-            "clinical_trials": trials.select(document_columns),
-            "drugs": drugs.select("position", "name", "atccode"),
-            "journals": journals.select("position", "name"),
-            QUARANTINE: refused,
+            "publications": publications.rows.select(document_columns),
+            "clinical_trials": trials.rows.select(document_columns),
+            "drugs": drugs.rows.select("position", "name", "atccode"),
+            "journals": journals.rows.select("position", "name"),
+            QUARANTINE: refused_files(parsed),
         },
         facts={"report": report, **facts},
         file_format=JSON,
@@ -113,8 +109,16 @@ def _publication_records(parsed_files: DataFrame, rows: DataFrame | None) -> Dat
     return records
 
 
-def _curate(cleaned: DataFrame, key: str, order: list[str], keep_null: bool = False) -> tuple[DataFrame, dict]:
-    """Keep and number the first row of each key. The counts ride on the survivors, so the input is read only once."""
+class _Curated(NamedTuple):
+    rows: DataFrame
+    report: dict[str, int]
+
+
+def _curate(cleaned: DataFrame, key: str, order: list[str], keep_null: bool = False) -> _Curated:
+    """Keep and number the first row of each key. The counts ride on the survivors, so the input is read only once.
+
+    For the same reason an unwanted null key is only dropped at the end. It is numbered last, and so leaves no gap.
+    """
     survivors = keep_first(cleaned, [key], order, n_rows=F.count("*"), n_unreadable=F.count_if("unreadable_date"))
     kept = F.lit(keep_null) | F.col(key).isNotNull()
     numbered = number_rows(survivors, order if keep_null else [~kept, *order]).rows
@@ -124,7 +128,7 @@ def _curate(cleaned: DataFrame, key: str, order: list[str], keep_null: bool = Fa
         F.sum(F.when(kept, F.col("n_rows") - 1)).alias("duplicates"),
         F.sum("n_unreadable").alias("unreadable_dates"),
     )
-    return numbered.where(kept), report.fillna(0).first().asDict()
+    return _Curated(numbered.where(kept), report.fillna(0).first().asDict())
 
 
 def read_cleaned(store: Store) -> dict[str, DataFrame]:

@@ -88,10 +88,14 @@ def distinct_trials(cleaned: DataFrame, **totals: Column) -> DataFrame:
     return keep_first(cleaned.where(F.col("title").isNotNull()), ["title"], ["row_no"], **totals)
 
 
+def eligible_documents(records: DataFrame) -> DataFrame:
+    """The rows of `both_sources` without the untitled trials."""
+    return records.where((F.col("source") == model.PUBLICATION) | F.col("title").isNotNull())
+
+
 def distinct_documents(records: DataFrame) -> DataFrame:
     """`distinct_publications` and `distinct_trials` in one shuffle, for the rows of `both_sources`."""
-    eligible = (F.col("source") == model.PUBLICATION) | F.col("title").isNotNull()
-    return keep_first(records.where(eligible), ["source", "title"], ["row_no"])
+    return keep_first(eligible_documents(records), ["source", "title"], ["row_no"])
 
 
 def distinct_journals(documents: DataFrame) -> Numbered:

@@ -69,8 +69,7 @@ def frequent_pairs(mentions: DataFrame) -> DataFrame:
     return (
         shards.select(F.inline("top"), shards.agg(F.sum("n_mentions")).scalar().alias("n_total"))
         .where(F.col("count") >= FREQUENT_SHARE * F.col("n_total"))
-        .select(pair[0], pair[1], "count", "n_total")
-        .toDF("drug", "journal", "est_documents", "n_total")
+        .select(pair[0].alias("drug"), pair[1].alias("journal"), F.col("count").alias("est_documents"), "n_total")
     )
 
 

@@ -16,7 +16,7 @@ DIMENSIONS = 32
 
 def embed(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
     """A `vector` of length 1 for each end of a link from a drug to a journal, learned from those links alone."""
-    pairs = coverage_links(graph).toDF("drug", "journal").withColumn("strength", F.lit(1.0))
+    pairs = coverage_links(graph).selectExpr("src AS drug", "dst AS journal", "1 AS strength")
     journals, drugs = factorize(pairs, dimensions, confidence=10.0, penalty=0.1)
     nodes = drugs.select("drug", F.lit(model.DRUG_NODE), "factors").toDF("id", "type", "factors").union(
         journals.select("journal", F.lit(model.JOURNAL_NODE), "factors")

@@ -31,11 +31,13 @@ def factorize(pairs: DataFrame, rank: int, confidence: float, penalty: float) ->
         no_factors = F.array().cast("array<float>")
         return journals.withColumn("factors", no_factors), drugs.withColumn("factors", no_factors)
 
-    ratings = lookup(lookup(pairs, journals.toDF("journal", "user"), "journal"), drugs.toDF("drug", "item"), "drug")
+    ratings = lookup(pairs, journals.withColumnRenamed("number", "user"), "journal")
+    ratings = lookup(ratings, drugs.withColumnRenamed("number", "item"), "drug")
     learner = ALS(rank=rank, maxIter=N_SWEEPS, regParam=penalty, implicitPrefs=True, alpha=confidence, seed=SEED)
     learner.setNumBlocks(min(n_pairs // _PAIRS_PER_BLOCK + 2, spark.sparkContext.defaultParallelism))
     fitted = learner.setRatingCol("strength").fit(ratings)
+    names = {"id": "number", "features": "factors"}
     return (
-        journals.join(fitted.userFactors.toDF("number", "factors"), "number"),
-        drugs.join(fitted.itemFactors.toDF("number", "factors"), "number"),
+        journals.join(fitted.userFactors.withColumnsRenamed(names), "number"),
+        drugs.join(fitted.itemFactors.withColumnsRenamed(names), "number"),
     )

@@ -52,7 +52,7 @@ def learn_topics(tagged: DataFrame, drugs: DataFrame, k: int = N_TOPICS) -> Topi
     if not n_words:
         return Topics(*(tagged.sparkSession.createDataFrame([], schema) for schema in _SCHEMAS))
 
-    pools = _pools(titles, vocabulary, n_words)
+    pools = _pools(titles, vocabulary, n_words).coalesce(tagged.sparkSession.sparkContext.defaultParallelism)
     fitted = LDA(k=k, seed=SEED, maxIter=20, subsamplingRate=0.5, learningOffset=1.0).fit(pools)
     leading = fitted.describeTopics(N_TOP_WORDS).select("topic", F.posexplode("termIndices").alias("place", "position"))
     top_words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words")

@@ -7,6 +7,7 @@ from drugweave import model
 from drugweave.catalog import job
 from drugweave.operators.joins import lookup
 from drugweave.operators.substring import TermMatcher
+from drugweave.plans.cleaning.rules import eligible_documents
 from drugweave.plans.corpus import Corpus
 from drugweave.scratch import materialize
 
@@ -46,14 +47,20 @@ def broadest_journals(mentions: DataFrame) -> DataFrame:
 
 
 def lost_to_dedup(records: DataFrame, matcher: TermMatcher) -> DataFrame:
-    """The pairs of drug and journal that only dropped copies of titles bear out."""
-    title, copy_key = ["source", "title"], ["source", "title", "journal"]
-    copies = materialize(records.groupBy(copy_key).agg(F.min("row_no").alias("row_no"), F.count("*").alias("n_rows")))
+    """The pairs of drug and journal that only dropped copies of titles bear out.
+
+    Rows are reduced to one per title and journal. Such a copy is `kept` if it holds the title's first row, which only
+    has to be looked up for the titles that several journals contest.
+    """
+    title = ["source", "title"]
+    copies = materialize(
+        eligible_documents(records)
+        .groupBy(*title, "journal")
+        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("n_rows"))
+    )
     firsts = copies.groupBy(title).agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("n_journals"))
-    contested = firsts.where(F.col("n_journals") > 1)
-    is_first = F.col("row_no") == F.coalesce("first_row_no", "row_no")
-    eligible = F.col("title").isNotNull() | (F.col("source") == model.PUBLICATION)
-    copies = lookup(copies.dropna(subset="journal"), contested, title, "left").withColumn("kept", is_first & eligible)
+    copies = lookup(copies.dropna(subset="journal"), firsts.where(F.col("n_journals") > 1), title, "left")
+    copies = copies.withColumn("kept", F.col("row_no") == F.coalesce("first_row_no", "row_no"))
 
     # The rows with a null drug stand for titles that mention nothing; they only show that their journal survives.
     pairs = materialize(

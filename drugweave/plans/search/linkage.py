@@ -29,7 +29,8 @@ def match_titles(documents: DataFrame, threshold: Fraction = MIN_TITLE_SIMILARIT
         titles.where((titles.source == source) & (F.size("items") >= MIN_TITLE_WORDS)).drop("source")
         for source in (model.TRIAL, model.PUBLICATION)
     )
-    return similar_arrays(trials, publications, threshold).toDF("trial_row_no", "publication_row_no", "jaccard")
+    matches = similar_arrays(trials, publications, threshold)
+    return matches.withColumnsRenamed({"left_id": "trial_row_no", "right_id": "publication_row_no"})
 
 
 def reporting_rates(tagged: DataFrame) -> DataFrame:
@@ -72,8 +73,8 @@ def cluster_records(records: DataFrame) -> DataFrame:
     tied = materialize(tied)
 
     ties = tied.select("row_no", F.explode(F.array(*counted)).alias("first")).where(F.col("first") != F.col("row_no"))
-    members = tied.join(connected_components(ties).toDF("row_no", "cluster"), "row_no", "left")
-    members = materialize(members.withColumn("cluster", F.coalesce("cluster", "row_no")))
+    members = tied.join(connected_components(ties).withColumnRenamed("id", "row_no"), "row_no", "left")
+    members = materialize(members.select(*tied.columns, F.coalesce("component", "row_no").alias("cluster")))
     sizes = members.groupBy("cluster").agg(
         F.count("*").alias("n_rows"),
         *(F.count_if(F.col(field) == F.col("row_no")).alias(name) for field, name in counted.items()),

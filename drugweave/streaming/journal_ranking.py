@@ -44,8 +44,9 @@ def start(landing: Landing, output: str) -> StreamingQuery:
             .select(digest(F.concat_ws(":", "source", "title")).alias("title_key"), "row_no", "journal", "drugs")
         )
         owners = OWNERS.combine(stored_rows_for(claims, store, OWNERS.name, _OWNER_COLUMNS))
+        former = owners.withColumnsRenamed({"row_no": "former_row_no", "journal": "former_journal"})
         won = materialize(
-            claims.join(owners.toDF("title_key", "former_row_no", "former_journal"), "title_key", "left")
+            claims.join(former, "title_key", "left")
             .where(F.col("former_row_no").isNull() | (F.col("row_no") < F.col("former_row_no")))
         )
         changes = (

@@ -1,0 +1,14 @@
+import re
+from pathlib import Path
+
+from drugweave import catalog, cli
+
+
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)", text, re.MULTILINE)) == list(catalog.jobs())
+
+
+def test_the_command_line_lists_every_job(capsys):
+    assert cli.main(["jobs"]) == 0
+    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.jobs())

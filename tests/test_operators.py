@@ -163,7 +163,7 @@ def test_no_similar_set_is_missed(spark, rng, threshold):
     assert_rows(similar_sets(members, threshold, 3), large_enough)
 
     across = [(*sorted((a, b), key=lambda i: i % 2), both / either) for a, b, both, either in similar if (a + b) % 2]
-    for n_ranked in (10, 1000):
+    for n_ranked in (10, 140, 1000):
         assert_rows(similar_arrays(arrays.where("id % 2 = 0"), arrays.where("id % 2 = 1"), threshold, n_ranked), across)
 
 
