@@ -9,7 +9,7 @@ from drugweave.operators.joins import lookup
 from drugweave.operators.numbering import number_rows
 from drugweave.plans.cleaning import rules
 from drugweave.plans.corpus import Corpus
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_table
 from drugweave.sources.store import Store, publish
 
 
@@ -33,7 +33,7 @@ def store_trials(raw: DataFrame, output: str | None = None) -> DataFrame:
 def store_relational(documents: DataFrame, store: Store) -> None:
     """Store `documents` that refer by `journal_id` to a `journals` table; refuse both if an id points nowhere."""
     documents = materialize(documents.select(*DOCUMENT_KEY, *rules.DOCUMENT_FIELDS))
-    journals = rules.distinct_journals(documents).rows.withColumnRenamed("position", "journal_id")
+    journals = scratch_table(rules.distinct_journals(documents).rows.withColumnRenamed("position", "journal_id"))
     keyed = lookup(documents, journals.withColumnRenamed("name", "journal"), "journal", "left").drop("journal")
     store.commit(replace={"documents": keyed, "journals": journals}, check=require_known_journals)
 

@@ -16,7 +16,7 @@ from drugweave.plans.graph import derive
 from drugweave.plans.graph.graph import ENDS, NODE_COLUMNS
 from drugweave.plans.graph.nested import ID_STATE
 from drugweave.plans.graph.storage import FIRST_UNLINKED_ID, LINKS, NODES, stored_graph
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_table
 from drugweave.session import in_parallel
 from drugweave.sources.store import Store, publish
 
@@ -37,7 +37,7 @@ def number_nodes(tables: Mapping[str, DataFrame]) -> Numbered:
     """
     node_type, name = F.col("type"), F.col("name")
     typed = (tables[table].withColumn("type", F.lit(code)) for table, code in NODE_TYPES.items())
-    records = materialize(union_all(typed))
+    records = scratch_table(union_all(typed))
     complete = F.col("position").isNotNull() & (name.isNotNull() | node_type.isin(*model.DOCUMENT_NODES))
     intact = F.every(complete) & (F.min("position") == 0) & (F.max("position") == F.count("*") - 1)
     summary = {code: (size, ok) for code, size, ok in records.groupBy(node_type).agg(F.count("*"), intact).collect()}

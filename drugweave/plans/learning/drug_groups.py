@@ -9,7 +9,7 @@ from drugweave.catalog import job
 from drugweave.functions.text import words
 from drugweave.operators.joins import lookup
 from drugweave.plans.corpus import Corpus
-from drugweave.scratch import materialize
+from drugweave.scratch import materialize, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def infer_groups(tagged: DataFrame, drugs: DataFrame) -> DataFrame:
     )
     group = F.nullif(F.upper(F.regexp_extract("atccode", r"\A[A-Za-z]", 0)), F.lit(""))
     mentioned = evidence.where((F.col("clue") == _ANY_DOCUMENT) & (F.col("n_documents") >= MIN_DOCUMENTS)).drop("clue")
-    known = materialize(mentioned.join(drugs.select("name", group).toDF("drug", "drug_group"), "drug"))
+    known = scratch_table(mentioned.join(drugs.select("name", group).toDF("drug", "drug_group"), "drug"))
     return known.join(_vote(lookup(evidence, known.drop("n_documents"), "drug")), "drug", "left")
 
 

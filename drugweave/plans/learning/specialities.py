@@ -35,7 +35,7 @@ def journal_profiles(mentions: DataFrame) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, k: int = N_SPECIALITIES) -> DataFrame:
-    """`profiles` with the `cluster` that k-means gives each journal."""
+    """`profiles` with the `cluster` that k-means gives each journal. A vector is no longer than the drug list."""
     drugs, n_drugs = number_rows(profiles.select("drug").distinct(), ["drug"])
     features = collect_sparse_vector(F.col("position"), F.col("weight"), n_drugs).alias("features")
     vectors = materialize(lookup(profiles, drugs, "drug").groupBy("journal").agg(features))

@@ -21,7 +21,10 @@ def coverage_links(graph: Graph) -> DataFrame:
 
 
 def co_mention_edges(graph: Graph) -> DataFrame:
-    """Between drugs that share a document, in both directions; `weight` counts the shared documents."""
+    """Between drugs that share a document, in both directions; `weight` counts the shared documents.
+
+    Only the drugs of one title are ever gathered and paired. Journals, which can be hubs, take no part.
+    """
     mentions = graph.mention_links(*model.DOCUMENT_NODES)
     baskets = mentions.groupBy("node_b_id").agg(F.sort_array(F.collect_list("node_a_id")).alias("drugs"))
     return scratch_table(both_ways(item_pairs(baskets, "drugs", weight=F.lit(1)), "item_a", "item_b", "weight"))

@@ -70,7 +70,10 @@ def rank_by_year(mentions: DataFrame) -> DataFrame:
 
 
 def reporting_lags(mentions: DataFrame) -> DataFrame:
-    """How often each journal is first on a drug, and by how many days it trails the first on average."""
+    """How often each journal is first on a drug, and by how many days it trails the first on average.
+
+    The median can be exact, because a journal has at most one lag for each drug of the list.
+    """
     pairs = materialize(by_journal(mentions).select("drug", "journal", "earliest_date").dropna())
     firsts = pairs.groupBy("drug").agg(F.min("earliest_date").alias("first_date"))
     lag = F.datediff("earliest_date", "first_date")
