@@ -4,33 +4,75 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from drugweave import catalog
-from drugweave.plans import stages
-from drugweave.plans.cleaning.export import clean_files
-from drugweave.plans.graph.build import build_from_folder
-from drugweave.plans.graph.lookups import drug_mentions
-from drugweave.plans.graph.nested import write_nested
-from drugweave.plans.graph.ranking import journal_ranking
-from drugweave.plans.graph.storage import open_graph
-from drugweave.session import build_session
-from drugweave.sources.store import Store, publish
-from drugweave.streaming import journal_ranking as ranking_stream
-from drugweave.streaming import mention_alerts, publication_files, trial_reports, weekly_counts
-from drugweave.streaming.runner import Landing
+from drugweave.plans import (
+    affinity,
+    centrality,
+    cleaning,
+    connectivity,
+    estimates,
+    graph,
+    interests,
+    lookups,
+    mentions,
+    merges,
+    prediction,
+    quality,
+    reports,
+    search,
+    stages,
+)
+from drugweave.sources.folders import scratch_folder
+from drugweave.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
 
+# No result depends on these settings; they only help large runs. Master and resources come from `spark-submit`.
+SPARK_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from the skew join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The steps of an iterative job generate the same code; with these it is compiled and warmed up only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+JOB_MODULES = (
+    stages, cleaning, quality, mentions, graph, lookups, merges, reports,
+    affinity, search, centrality, connectivity, estimates, prediction, interests,
+)
+
+# What the command `job` can run: every function of a session and a folder.
+JOBS = {
+    name: function
+    for module in JOB_MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and function.__module__ == module.__name__
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+}
+
 STREAMS = {
-    "publication-files": publication_files,
-    "mention-alerts": mention_alerts,
-    "journal-ranking": ranking_stream,
-    "weekly-counts": weekly_counts,
-    "trial-reports": trial_reports,
+    "publication-files": streams.start_publication_files,
+    "mention-alerts": streams.start_mention_alerts,
+    "journal-ranking": streams.start_journal_ranking,
+    "weekly-counts": streams.start_weekly_counts,
+    "trial-reports": streams.start_trial_reports,
 }
 
 
@@ -39,12 +81,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("drugweave").setLevel(logging.INFO)
     try:
-        args = _parser().parse_args(argv)
+        args = build_parser().parse_args(argv)
     except SystemExit as stop:
         return 1 if stop.code else 0
+    if args.command == "jobs":
+        for name, function in sorted(JOBS.items()):
+            print(f"{name}: {function.__doc__.splitlines()[0]}")
+        return 0
+
     on_termination = signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
-        args.run(args)
+        run_command(SparkSession.builder.appName("drugweave").config(map=SPARK_SETTINGS).getOrCreate(), args)
     except KeyboardInterrupt:
         log.error("The command '%s' was interrupted", args.command)
         return 1
@@ -56,103 +103,88 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _clean(args: argparse.Namespace) -> None:
-    """Clean raw files into the drug, journal, publication and trial tables."""
-    clean_files(build_session(), args.publications, args.trials, args.drugs, args.output)
-
-
-def _build(args: argparse.Namespace) -> None:
-    """Build the mention graph from the cleaned tables."""
-    build_from_folder(build_session(), args.cleaned, args.graph)
-
-
-def _mentions(args: argparse.Namespace) -> None:
-    """List the publications, trials and journals that mention the given drugs."""
-    _deliver(drug_mentions(build_session(), args.graph, args.names).orderBy("drug", "link_no"), "mentions", args.output)
-
-
-def _rank(args: argparse.Namespace) -> None:
-    """Rank the journals by the number of different drugs that they mention."""
-    _deliver(journal_ranking(build_session(), args.graph), "ranking", args.output)
-
-
-def _export(args: argparse.Namespace) -> None:
-    """Export a graph as JSON in which each link carries both its nodes."""
-    spark = build_session()
-    write_nested(open_graph(spark, args.graph), Store(spark, args.output))
-
-
-def _run(args: argparse.Namespace) -> None:
-    """Clean, build and rank in turn, skipping the stages that are up to date."""
-    stages.run_from_files(build_session(), args.publications, args.trials, args.drugs, args.output, args.until)
-
-
-def _jobs(args: argparse.Namespace) -> None:
-    """List the jobs that run on landed tables."""
-    for name, function in catalog.jobs().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-
-
-def _job(args: argparse.Namespace) -> None:
-    """Run one job on a folder of landed tables or on a stored graph."""
-    function = catalog.jobs().get(args.name)
-    if function is None:
-        raise ValueError(f"There is no job '{args.name}'; the command 'jobs' lists them")
-    options = {name: getattr(args, name) for name in ("names", "searches") if getattr(args, name)}
-    if args.output and "output" in inspect.signature(function).parameters:
-        options["output"] = f"{args.output}/tables"
-    _deliver(function(build_session(), args.folder, **options), args.name, args.output)
+def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Do what the arguments say. A result is written to `--output`, or else printed as JSON Lines."""
+    if args.command in ("mentions", "rank") and args.graph.endswith(".json"):
+        json_file, args.graph = args.graph, scratch_folder(spark, "graph")
+        graph.import_json_graph(spark, json_file, args.graph)
+
+    result = None
+    match args.command:
+        case "clean":
+            stages.clean_files(spark, args.publications, args.trials, args.drugs, args.output)
+        case "build":
+            stages.build_from_cleaned(spark, args.cleaned, args.graph)
+        case "run":
+            ran = stages.run_from_files(spark, args.publications, args.trials, args.drugs, args.output, args.until)
+            log.info("Stages that had to run: %s", ", ".join(ran) or "none")
+        case "mentions":
+            result = lookups.drug_mentions(spark, args.graph, args.names).orderBy("drug", "link_no")
+        case "rank":
+            result = lookups.journal_ranking(spark, args.graph)
+        case "export":
+            graph.export_nested_graph(spark, args.graph, args.output)
+        case "import":
+            graph.import_json_graph(spark, args.json, args.graph)
+        case "job":
+            options = {name: getattr(args, name) for name in ("names", "searches") if getattr(args, name)}
+            if args.tables:
+                options["output"] = args.tables
+            result = JOBS[args.name](spark, args.folder, **options)
+        case "stream":
+            trigger = {"processingTime": args.every} if args.every else streams.AVAILABLE_NOW
+            STREAMS[args.name](spark, args.landing, args.output, args.files_per_batch, trigger).awaitTermination()
+
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="drugweave", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
 
+    raw_files = argparse.ArgumentParser(add_help=False)
+    raw_files.add_argument("--publications", nargs="+", required=True, help="CSV and JSON files or folders, in order")
+    raw_files.add_argument("--trials", required=True, help="a CSV file or a folder of them")
+    raw_files.add_argument("--drugs", required=True, help="a CSV file or a folder of them")
+    stored_graph = argparse.ArgumentParser(add_help=False)
+    stored_graph.add_argument("--graph", required=True, help="the graph's location")
+    writes = argparse.ArgumentParser(add_help=False)
+    writes.add_argument("--output", required=True, help="the folder to write to")
+    prints = argparse.ArgumentParser(add_help=False)
+    prints.add_argument("--output", help="write the result to this new folder as Parquet instead of printing it")
 
-def _stream(args: argparse.Namespace) -> None:
-    """Keep a stored result current from tables into which files keep landing."""
-    landing = Landing(build_session(), args.landing, files_per_batch=args.files_per_batch, interval=args.every)
-    STREAMS[args.name].start(landing, args.output).awaitTermination()
+    commands.add_parser("clean", parents=[raw_files, writes], help="clean raw files into the four cleaned tables")
 
+    build = commands.add_parser("build", parents=[stored_graph], help="build the mention graph from the cleaned tables")
+    build.add_argument("--cleaned", required=True, help="the output folder of 'clean'")
 
-def _deliver(result: DataFrame, name: str, output: str | None) -> None:
-    """Store a whole result, or print it as JSON Lines, fetching one partition at a time."""
-    if output:
-        publish(result, name, output)
-        return
-    for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
-        print(line)
+    run = commands.add_parser("run", parents=[raw_files, writes], help="clean, build and rank, skipping what is done")
+    run.add_argument("--until", choices=stages.STAGES, default="ranking", help="the last stage to run")
 
+    lookup = commands.add_parser("mentions", parents=[stored_graph, prints], help="list who mentions the given drugs")
+    lookup.add_argument("names", nargs="+", help="drug names, exactly as stored")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="drugweave", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("rank", parents=[stored_graph, prints], help="rank the journals by their different drugs")
+    commands.add_parser("export", parents=[stored_graph, writes], help="export JSON links that carry both their nodes")
 
-    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        return options
-
-    clean, build, rank = command("clean", _clean), command("build", _build), command("rank", _rank)
-    run, mentions, export = command("run", _run), command("mentions", _mentions), command("export", _export)
-    job, stream = command("job", _job), command("stream", _stream)
-    command("jobs", _jobs)
-
-    for options in (clean, run):
-        options.add_argument("--publications", nargs="+", required=True, help="CSV and JSON files or folders, in order")
-        options.add_argument("--trials", required=True, help="a CSV file or a folder of them")
-        options.add_argument("--drugs", required=True, help="a CSV file or a folder of them")
-    for options in (build, mentions, rank, export):
-        options.add_argument("--graph", required=True, help="the graph's location")
-    for options in (clean, run, export, stream):
-        options.add_argument("--output", required=True, help="the folder to write to")
-    for options in (mentions, rank, job):
-        options.add_argument("--output", help="store the result in this folder instead of printing it")
+    load = commands.add_parser("import", parents=[stored_graph], help="turn a JSON graph into a stored one")
+    load.add_argument("--json", required=True, help="the output folder of 'export', or one file with nodes and links")
 
-    build.add_argument("--cleaned", required=True, help="the output folder of 'clean'")
-    run.add_argument("--until", choices=stages.STAGES, default=stages.STAGES[-1], help="the last stage to run")
-    mentions.add_argument("names", nargs="+", help="drug names, exactly as stored")
-    job.add_argument("name")
+    commands.add_parser("jobs", help="list the jobs that run on landed tables")
+    job = commands.add_parser("job", parents=[prints], help="run one job on landed tables or on a stored graph")
+    job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("folder")
+    job.add_argument("--tables", help="for jobs that write: the folder of their own tables")
     job.add_argument("--names", nargs="+", help="for jobs that start from named nodes")
     job.add_argument("--searches", nargs="+", help="for search_titles")
+
+    stream = commands.add_parser("stream", parents=[writes], help="keep a stored result current while files land")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder of the landing tables and of raw_drugs")
-    stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
+    stream.add_argument("--files-per-batch", type=int, default=streams.FILES_PER_BATCH)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser

@@ -1 +1 @@
-"""Column expressions for text, dates and links. All are built from Spark's own functions."""
+"""Column expressions for the text and date rules that many jobs share."""

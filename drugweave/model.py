@@ -1,4 +1,4 @@
-"""The vocabulary of the mention graph.
+"""The vocabulary of the mention graph, and the declared schemas of the tables that the jobs read.
 
 A *document* is a publication or a clinical trial. A journal *publishes* documents. A document *mentions* a drug when
 its title contains the drug's name, and a journal mentions every drug that one of its documents mentions.
@@ -9,7 +9,7 @@ PUBLICATION_NODE = 1
 TRIAL_NODE = 2
 JOURNAL_NODE = 3
 DRUG_NODE = 4
-DOCUMENT_NODES = (PUBLICATION_NODE, TRIAL_NODE)
+DOCUMENT_NODES = [PUBLICATION_NODE, TRIAL_NODE]
 
 # Link type codes of a stored graph.
 PUBLISHED_LINK = 1
@@ -21,13 +21,24 @@ TRIAL = "clinical_trial"
 JOURNAL = "journal"
 DRUG = "drug"
 
-# The columns that identify a document across both document tables.
-DOCUMENT_KEY = ("source", "row_no")
-
 # The fields of the records in raw files.
 DRUG_FIELDS = ("atccode", "drug")
 PUBLICATION_FIELDS = ("id", "title", "date", "journal")
 TRIAL_FIELDS = ("id", "scientific_title", "date", "journal")
 
-NODE_SCHEMA = "id bigint, type int, name string, atccode string, title string, date date, base_id string"
-LINK_SCHEMA = "link_no bigint, type int, node_a_id bigint, node_b_id bigint, date date"
+# The landed Parquet tables. The first column of each is its reading order or its key.
+RAW_DRUGS = "row_no bigint, atccode string, drug string"
+RAW_PUBLICATIONS = (
+    "row_no bigint, id string, title string, date string, journal string, source_file string, fetched_at timestamp"
+)
+RAW_TRIALS = "row_no bigint, id string, scientific_title string, date string, journal string, fetched_at timestamp"
+PUBLICATION_FILES = "file_no bigint, file_name string, content string, fetched_at timestamp"
+MENTION_REQUESTS = "request_id bigint, drug_names array<string>, requested_at timestamp"
+
+# A stored graph. The fields that a node's type lacks are null.
+NODES = "id bigint, type int, name string, atccode string, title string, date date, base_id string"
+LINKS = "link_no bigint, type int, node_a_id bigint, node_b_id bigint, date date"
+
+# What the jobs write of a graph. Links also get their id and their mention type, for other readers.
+NODE_COLUMNS = ["id", "type", "name", "atccode", "title", "date", "base_id"]
+LINK_COLUMNS = ["link_no", "id", "type", "mention_type", "node_a_id", "node_b_id", "date"]

@@ -1 +1 @@
-"""DataFrame operators that know nothing of drugs or journals, each safe when one key holds a large share of rows."""
+"""The few DataFrame operations that Spark lacks and that several jobs need."""

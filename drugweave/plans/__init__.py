@@ -1,4 +1,5 @@
-"""The jobs. Most modules pair functions over DataFrames with a `@job` that runs them on a folder of landed tables.
+"""The batch jobs. Each is a function of a session and a folder of landed tables, and returns a DataFrame.
 
-Jobs that store something take an `output` folder, which defaults to a new one under `spark.checkpoint.dir`.
+Jobs that write take an `output` folder, which defaults to a new one under `spark.checkpoint.dir`. Beside most modules
+is one that ends in `_sql` and states the same results in plain DuckDB SQL, which the tests compare the jobs with.
 """

@@ -1 +1 @@
-"""Reading landed tables and raw files, and storing results."""
+"""Reading delivered files, and keeping track of output folders."""

@@ -1 +1 @@
-"""Jobs that keep stored results current while rows land. No row is dropped for being late, so none has a watermark."""
+"""Structured Streaming jobs."""

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import re
 
-from drugweave.functions.text import MISSING_MARKERS
+from drugweave.functions.columns import MISSING_MARKERS
 from drugweave.model import PUBLICATION_FIELDS
 from tests.support import stated_rows, table_rows
 

@@ -1,25 +1,42 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from drugweave.session import build_session
+from drugweave.cli import SPARK_SETTINGS
+from drugweave.sources.folders import ensure_checkpoint_dir
 from tests import odd_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that anything that leans on the time zone fails."""
-    session = build_session({
-        "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Pacific/Kiritimati",
-    })
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config(map=SPARK_SETTINGS)
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.shuffle.partitions", "8")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("ERROR")
+    ensure_checkpoint_dir(session)
     return session
 
 
+@pytest.fixture(autouse=True)
+def far_from_utc(spark):
+    """Anything that leans on the session's time zone should fail."""
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+
+
+@pytest.fixture
+def no_checkpoint_dir(spark):
+    """A job must find its own way to a checkpoint folder."""
+    spark.sparkContext.setCheckpointDir(None)
+    yield
+    ensure_checkpoint_dir(spark)
+
+
 @pytest.fixture(scope="session")
 def small_folder():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

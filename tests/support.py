@@ -8,8 +8,37 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from drugweave.catalog import plain_sql
-from drugweave.sources.tables import SCHEMAS, table_path
+from drugweave import model
+from drugweave.plans import (
+    affinity_sql,
+    cleaning_sql,
+    connectivity_sql,
+    graph_sql,
+    lookups_sql,
+    mentions_sql,
+    merges_sql,
+    quality_sql,
+    reports_sql,
+    search_sql,
+)
+from drugweave.streaming import jobs_sql
+
+SQL_MODULES = (
+    affinity_sql, cleaning_sql, connectivity_sql, graph_sql, lookups_sql,
+    mentions_sql, merges_sql, quality_sql, reports_sql, search_sql, jobs_sql,
+)
+STATEMENTS = {name.lower(): sql for module in SQL_MODULES for name, sql in vars(module).items() if name.isupper()}
+
+SCHEMAS = {
+    "raw_drugs": model.RAW_DRUGS,
+    "raw_drugs_next": model.RAW_DRUGS,
+    "raw_publications": model.RAW_PUBLICATIONS,
+    "raw_trials": model.RAW_TRIALS,
+    "publication_files": model.PUBLICATION_FILES,
+    "saved_nodes": model.NODES,
+    "saved_links": model.LINKS,
+    "mention_requests": model.MENTION_REQUESTS,
+}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -31,13 +60,13 @@ def write_tables(folder, **tables):
     """Write all landed tables into `folder`; those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), table_path(folder, name))
+        pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
 
 
 def table_rows(folder, name):
     """A landed table as tuples, ordered by its first column."""
-    rows = pq.read_table(table_path(folder, name)).to_pylist()
+    rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
     return sorted((tuple(row.values()) for row in rows), key=lambda row: row[0])
 
 
@@ -45,14 +74,14 @@ def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over the landed tables."""
     connection = duckdb.connect()
     for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(folder, table)}'")
+        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     result = connection.sql(sql)
     return list(result.columns), result.fetchall()
 
 
 def stated_rows(folder, name):
     """What the library's plain SQL says that `name` returns."""
-    return run_sql(folder, plain_sql(name))[1]
+    return run_sql(folder, STATEMENTS[name])[1]
 
 
 def rows_of(frame):

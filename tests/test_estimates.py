@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from drugweave.plans.estimates import sketches
-from tests.support import assert_rows, rows_of, stated_rows, table_rows
+from drugweave.plans import estimates
+from tests.support import assert_rows, rows_of, stated_rows, table_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def test_journal_ranking(spark, folder, mentions):
     groups = defaultdict(list)
     for drug, _, journal in mentions:
         groups[(journal,)].append(drug)
-    rows = rows_of(sketches.approx_journal_ranking(spark, folder))
+    rows = rows_of(estimates.approx_journal_ranking(spark, folder))
     assert_close([row[:3] for row in rows], groups)
     assert all(row[3] == 1 + sum(other[2] > row[2] for other in rows) for row in rows)
 
@@ -35,29 +35,31 @@ def test_reach_rollup(spark, folder, mentions):
     for drug, date, journal in mentions:
         for period in [f"{date.year:04d}", "all"] if date else []:
             groups[drug, period].append(journal)
-    assert_close(rows_of(sketches.approx_drug_reach_rollup(spark, folder)), groups)
+    assert_close(rows_of(estimates.approx_drug_reach_rollup(spark, folder)), groups)
 
 
-def test_summaries_stay_small_for_many_journals(spark):
-    many = spark.range(300_000).selectExpr(
-        "'d' AS drug", "make_date(2020, id % 7 + 1, 1) AS date", "string(id % 100000) AS journal"
-    )
-    summaries = sketches.monthly_summaries(many)
-    assert summaries.agg(F.max(F.length("journals"))).first()[0] < 9000
-    assert [row[3] for row in rows_of(sketches.reach_by_period(summaries))] == pytest.approx([100_000] * 2, rel=0.05)
+def test_summaries_stay_small_for_many_journals(spark, tmp_path):
+    many = [(i, None, f"d {i}", f"2020-0{i % 7 + 1}-01", str(i % 100_000)) for i in range(300_000)]
+    folder = write_tables(tmp_path, raw_drugs=[(0, None, "d")], raw_publications=many)
+    reach = rows_of(estimates.approx_drug_reach_rollup(spark, folder, f"{tmp_path}/summaries"))
+    assert spark.read.parquet(f"{tmp_path}/summaries").agg(F.max(F.length("journals"))).first()[0] < 9000
+    assert [row[3] for row in reach] == pytest.approx([100_000] * 2, rel=0.05)
 
 
 def test_frequent_pairs_are_exact_for_few_mentions(spark, folder, mentions):
     counts = Counter((drug, journal) for drug, _, journal in mentions)
     expected = [(*pair, n, len(mentions)) for pair, n in counts.items()]
-    assert_rows(sketches.approx_frequent_drug_journals(spark, folder), expected)
+    assert_rows(estimates.approx_frequent_drug_journals(spark, folder), expected)
 
 
 def test_frequent_pairs_among_more_pairs_than_counters(spark):
     total = 3_000_000
-    journal = "CASE WHEN id % 5000 = 0 THEN 'just enough' WHEN id % 10007 = 1 THEN 'too rare' ELSE string(id) END"
-    mentions = spark.range(total, numPartitions=1).selectExpr("'d' AS drug", f"{journal} AS journal")
-    assert rows_of(sketches.frequent_pairs(mentions)) == [("d", "just enough", pytest.approx(600, abs=300), total)]
+    number = F.col("id")
+    journal = F.when(number % 5000 == 0, "just enough").when(number % 10007 == 1, "too rare")
+    mentions = spark.range(total, numPartitions=1).select(
+        F.lit("d").alias("drug"), journal.otherwise(number.cast("string")).alias("journal")
+    )
+    assert rows_of(estimates.frequent_pairs(mentions)) == [("d", "just enough", pytest.approx(600, abs=300), total)]
 
 
 def test_delay_quantiles(spark, folder):
@@ -66,10 +68,10 @@ def test_delay_quantiles(spark, folder):
     for row_no, _, _, date, journal in stated_rows(folder, "curate_publications"):
         if journal and date and fetched[row_no]:
             delays[journal].append((fetched[row_no].date() - date).days)
-    rows = rows_of(sketches.approx_fetch_delay_quantiles(spark, folder))
+    rows = rows_of(estimates.approx_fetch_delay_quantiles(spark, folder))
     assert sorted(row[:2] for row in rows) == sorted((journal, len(days)) for journal, days in delays.items())
-    for journal, n, *estimates in rows:
-        for share, estimate in zip(sketches.QUANTILES.values(), estimates):
+    for journal, n, *quantiles in rows:
+        for share, estimate in zip(estimates.QUANTILES.values(), quantiles):
             assert estimate in delays[journal]
             assert sum(days < estimate for days in delays[journal]) <= (share + 0.005) * n
             assert sum(days <= estimate for days in delays[journal]) >= (share - 0.005) * n

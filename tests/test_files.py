@@ -3,14 +3,19 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from drugweave import model
-from drugweave.plans.cleaning import ingest
-from drugweave.sources import deliveries
-from drugweave.sources.exports import read_export
-from drugweave.sources.large_csv import parse_large_csv
-from drugweave.sources.listing import list_files
-from drugweave.sources.store import Store
+from drugweave.plans import cleaning
+from drugweave.sources.files import (
+    WHOLE_FILE_BYTES,
+    file_records,
+    list_files,
+    parse_files,
+    parse_large_csv,
+    read_export,
+    read_files,
+)
 from tests import brute_force
 from tests.odd_tables import DAMAGED_FILES, HEADER
 from tests.support import arrow_table, assert_rows, rows_of, table_rows
@@ -35,8 +40,9 @@ def numbered(files):
 
 def assert_read_as_by_hand(parsed, files):
     statuses = [(file_no, name, brute_force.read_file(name, content)[1]) for file_no, name, content in files]
-    assert_rows(deliveries.refused_files(parsed), [row for row in statuses if row[2] != "ok"])
-    assert_rows(deliveries.file_records(parsed), brute_force.file_records(files))
+    refused = parsed.where(F.col("status") != "ok").select("file_no", "file_name", "status")
+    assert_rows(refused, [row for row in statuses if row[2] != "ok"])
+    assert_rows(file_records(parsed), brute_force.file_records(files))
 
 
 def test_file_check_and_quarantine(spark, folder, tmp_path):
@@ -45,47 +51,50 @@ def test_file_check_and_quarantine(spark, folder, tmp_path):
         kind, status, records = brute_force.read_file(name, content)
         verdicts.append((file_no, kind, status, None if records is None else len(records)))
         refused += [(file_no, name, status, content)] * (status != "ok")
-    assert_rows(ingest.check_publication_files(spark, folder, str(tmp_path)), verdicts)
-    assert_rows(Store(spark, str(tmp_path)).read(ingest.QUARANTINE), refused)
+    assert_rows(cleaning.check_publication_files(spark, folder, f"{tmp_path}/refused"), verdicts)
+    assert_rows(spark.read.parquet(f"{tmp_path}/refused"), refused)
 
 
-@pytest.mark.parametrize("kind, job", [("csv", ingest.read_publication_csv), ("json", ingest.read_publication_json)])
+@pytest.mark.parametrize(
+    "kind, job", [("csv", cleaning.read_publication_csv), ("json", cleaning.read_publication_json)]
+)
 def test_records_of_each_format(spark, folder, kind, job):
     assert_rows(job(spark, folder), brute_force.file_records(table_rows(folder, "publication_files"), [kind]))
 
 
 def test_ingest_keeps_the_first_record_of_each_title(spark, folder):
-    assert_rows(ingest.ingest_publication_files(spark, folder), brute_force.file_publications(folder))
+    assert_rows(cleaning.ingest_publication_files(spark, folder), brute_force.file_publications(folder))
 
 
 def test_random_csv(spark):
     rng = random.Random(5)
     files = numbered([("f.csv", random_csv(rng, 8, damage=0.5)) for _ in range(1500)])
-    parsed = deliveries.parse_files(spark.createDataFrame(arrow_table("publication_files", files)))
+    parsed = parse_files(spark.createDataFrame(arrow_table("publication_files", files)))
     assert_read_as_by_hand(parsed, files)
 
 
 def test_very_long_fields_and_broken_surrogates(spark):
     title = 'a""b\r,' * 200_000
     files = [(1, "long.csv", f'{HEADER}\n1,"{title}",,'), (2, "half.json", '[{"title": "a\\ud800"}]')]
-    parsed = deliveries.parse_files(spark.createDataFrame(arrow_table("publication_files", files)))
-    assert_rows(deliveries.file_records(parsed).select("title"), [(title.replace('""', '"'),), ("a\ufffd",)])
+    parsed = parse_files(spark.createDataFrame(arrow_table("publication_files", files)))
+    assert_rows(file_records(parsed).select("title"), [(title.replace('""', '"'),), ("a\ufffd",)])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [deliveries.WHOLE_FILE_BYTES, 3])
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 3])
 def test_files_on_disk_are_read_in_the_order_given(spark, tmp_path, whole_file_bytes):
     files = [*DAMAGED_FILES, ("é+%41.csv", f"{HEADER}\n1,odd name,,"), ("spaces.csv", " \n \n \n")]
     paths = write_files(tmp_path, files)
-    parsed = deliveries.read_files(spark, [*paths, paths[6]], whole_file_bytes=whole_file_bytes)
+    parsed = read_files(spark, [*paths, paths[6]], whole_file_bytes=whole_file_bytes)
     assert_read_as_by_hand(parsed, numbered(files))
 
 
-def test_a_folder_stands_for_its_files_in_name_order(spark, tmp_path):
+def test_a_folder_stands_for_its_files_in_name_order(spark, tmp_path, tmp_path_factory):
     write_files(tmp_path, [("b.csv", f"{HEADER}\n2,Same,,"), ("a.json", '[{"id": 1, "title": "same "}]')])
     (tmp_path / "c.csv").write_bytes(f"{HEADER}\n3,not UTF-8: é,,".encode("latin-1"))
-    output = Store(spark).root
-    assert_rows(ingest.ingest_paths(spark, [str(tmp_path)], output), [(1, 1, "1", "same", None, None)])
-    assert_rows(Store(spark, output).read(ingest.QUARANTINE), [(3, "c.csv", "malformed")])
+    output = str(tmp_path_factory.mktemp("ingested"))
+    ingested = cleaning.ingest_parsed_files(read_files(spark, [str(tmp_path)]), output)
+    assert_rows(ingested, [(1, 1, "1", "same", None, None)])
+    assert_rows(spark.read.parquet(f"{output}/refused_files"), [(3, "c.csv", "malformed")])
 
 
 @pytest.mark.parametrize("lines_per_piece", [1, 7])
@@ -95,9 +104,9 @@ def test_large_files_are_cut_only_between_records(spark, tmp_path, settings, lin
     rng = random.Random(lines_per_piece)
     files = [(f"{i:02d}.csv", "\n" * (i % 3) + random_csv(rng, 150, damage=0.3)) for i in range(16)]
     listing = list_files(spark, write_files(tmp_path, files))
-    parsed = parse_large_csv(listing.select("file_no", "uri"), model.PUBLICATION_FIELDS)
+    parsed = parse_large_csv(listing, model.PUBLICATION_FIELDS)
     assert parsed.count() > 5 * len(files)
-    assert_read_as_by_hand(parsed.join(listing.selectExpr("*", "'csv' AS format"), "file_no"), numbered(files))
+    assert_read_as_by_hand(parsed, numbered(files))
 
 
 @pytest.mark.parametrize("one_task_bytes", [1 << 30, 10])

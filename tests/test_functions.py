@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from drugweave.functions import dates, links, text
-from drugweave.plans.cleaning.rules import drug_name
+from drugweave import model
+from drugweave.functions import columns
+from drugweave.plans import cleaning, graph, quality
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 VALUE = "value"
 
@@ -34,33 +35,34 @@ def test_cleaning_examples(spark):
         "   ": None,
         None: None,
     }
-    assert_rows(texts(spark, list(expected)).select(VALUE, text.clean_field(F.col(VALUE))), expected.items())
+    assert_rows(texts(spark, list(expected)).select(VALUE, columns.clean_text(F.col(VALUE))), expected.items())
 
 
 def test_cleaning_random_text(spark):
     rng = random.Random(3)
-    alphabet = [*"aZ_9éÉß²-\\", "\\x", "\\X", "𝛽", "\u0301", *text.WHITE_SPACE[::3]]
+    alphabet = [*"aZ_9éÉß²-\\", "\\x", "\\X", "𝛽", "\u0301", *columns.WHITE_SPACE[::3]]
     values = ["".join(rng.choices(alphabet, k=rng.randint(0, 8))) for _ in range(5000)]
-    cleaned = texts(spark, values).select(VALUE, text.clean_text(F.col(VALUE)))
+    cleaned = texts(spark, values).select(VALUE, columns.clean_text(F.col(VALUE), markers_are_null=False))
     assert_rows(cleaned, [(value, brute_force.clean(value)) for value in values])
 
 
 def test_white_space_is_complete():
-    assert set(text.WHITE_SPACE) == {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()}
+    assert set(columns.WHITE_SPACE) == {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()}
 
 
 def test_drug_names_are_stripped_after_cleaning(spark):
-    assert_rows(texts(spark, ["drug A ", "B \\xc3"]).select(drug_name(F.col(VALUE))), [("drug a",), ("b",)])
+    raw_drugs = spark.createDataFrame([(1, " a1", "drug A "), (2, "NA", "B \\xc3")], model.RAW_DRUGS)
+    assert_rows(cleaning.clean_drugs(raw_drugs), [("drug a", " a1", 1), ("b", None, 2)])
 
 
 def test_words_are_runs_of_letters_and_numbers(spark):
     values = ["a-b_c  x² é e\u0301t 𝛽1", "?!", None]
-    found = texts(spark, values).select(text.words(F.col(VALUE)))
+    found = texts(spark, values).select(F.regexp_extract_all(VALUE, F.lit(columns.WORD), 0))
     assert_rows(found, [(["a", "b", "c", "x²", "é", "e", "t", "𝛽1"],), ([],), (None,)])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_dates_in_every_form(spark, settings, ansi):
+def test_dates_in_every_form(spark, settings, tmp_path, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     numbers = ["0", "00", "1", "01", "2", "02", "10", "12", "13", "29", "30", "31", "32", "001"]
     years = ["0000", "0001", "1582", "1900", "2020", "9999", "20", "12020"]
@@ -68,28 +70,24 @@ def test_dates_in_every_form(spark, settings, ansi):
     values += [" ".join(parts) for parts in product(numbers, ["February", "mAY", "Feb", "auguſt", "APRİL"], years)]
     values += [None, "", " 2020-01-03  ", "\t2020-01-03", "2020-01-03\n", "2020-01-03T00:00", "1  May 2020", "١/٢/٢٠٢٠"]
 
-    def expected(value):
+    rows = [(row_no, None, None, value, None, str(row_no)) for row_no, value in enumerate(values)]
+    folder = write_tables(tmp_path, raw_publications=rows)
+
+    dates, ambiguous = [], []
+    for row_no, value in enumerate(values):
         readings, day = brute_force.date_readings(value), brute_force.read_date(value)
         iso = day and f"{day.isoformat()}T00:00:00.000Z"
-        return value, day, next(iter(readings), "none"), len(set(readings.values())) > 1, iso, day
-
-    raw, day = F.col(VALUE), F.col("day")
-    result = texts(spark, values).withColumn("day", dates.parse_date(raw)).select(
-        raw,
-        day,
-        dates.date_reading(raw, day),
-        dates.is_ambiguous_date(raw, day),
-        dates.to_iso(day),
-        dates.from_iso(dates.to_iso(day)),
-    )
-    assert_rows(result, map(expected, values))
+        dates.append(("publication", row_no, next(iter(readings), "none"), day, iso))
+        ambiguous.append((str(row_no), int(len(set(readings.values())) > 1)))
+    assert_rows(cleaning.parse_document_dates(spark, folder), dates)
+    assert_rows(quality.ingest_quality_report(spark, folder).select("source_file", "n_ambiguous_dates"), ambiguous)
 
 
 def test_days_and_weeks_are_those_of_utc(spark):
-    monday = 4 * dates.MICROS_PER_DAY
+    monday = 4 * columns.MICROS_PER_DAY
     instants = spark.createDataFrame([(-1,), (monday - 1,), (monday,)], "micros bigint")
-    instant = F.timestamp_micros("micros")
-    assert_rows(instants.select(dates.utc_date(instant), dates.utc_week(instant)), [
+    day = columns.utc_date(F.timestamp_micros("micros"))
+    assert_rows(instants.select(day, F.trunc(day, "week")), [
         (dt.date(1969, 12, 31), dt.date(1969, 12, 29)),
         (dt.date(1970, 1, 4), dt.date(1969, 12, 29)),
         (dt.date(1970, 1, 5), dt.date(1970, 1, 5)),
@@ -98,8 +96,8 @@ def test_days_and_weeks_are_those_of_utc(spark):
 
 def test_only_five_kinds_of_link_are_legal(spark):
     kinds = spark.createDataFrame(list(product([None, *range(6)], repeat=3)), "link int, a int, b int")
-    legal = kinds.where(links.link_fault(kinds.link, kinds.a, kinds.b).isNull())
-    assert_rows(legal.select("link", links.link_id("a", "b"), links.mention_type(kinds.link, kinds.b)), [
+    legal = kinds.where(graph.link_fault(kinds.link, kinds.a, kinds.b).isNull())
+    assert_rows(legal.select("link", F.concat_ws("_", "a", "b"), graph.mention_type(kinds.link, kinds.b)), [
         (1, "3_1", None), (1, "3_2", None),
         (2, "4_1", "publication"), (2, "4_2", "clinical_trial"), (2, "4_3", "journal"),
     ])

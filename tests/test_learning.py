@@ -5,24 +5,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
-
-from drugweave import catalog
-from drugweave.plans.corpus import Corpus
-from drugweave.plans.learning import (
-    document_source,
-    drug_groups,
-    embeddings,
-    forecast,
-    missing_journals,
-    specialities,
-    topics,
-    unlisted_drugs,
-)
-from drugweave.sources.store import Store
-from tests.support import rows_of, stated_rows
-
-LEARNING_JOBS = [name for name, job in catalog.jobs().items() if ".learning." in job.__module__]
+
+from drugweave.cli import JOBS
+from drugweave.plans import interests, prediction
+from tests.support import rows_of, stated_rows, table_rows, write_tables
+
+LEARNING_JOBS = [name for name, job in JOBS.items() if job.__module__ in (interests.__name__, prediction.__name__)]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +39,7 @@ def area_under_curve(positives, negatives):
 
 
 def test_journal_predictions(spark, medium_folder, titled, tmp_path):
-    rows = rows_of(missing_journals.predict_missing_journal(spark, medium_folder, str(tmp_path)))
+    rows = rows_of(prediction.predict_missing_journal(spark, medium_folder, str(tmp_path)))
     held_out = [(*row[:2], row[5]) for row in titled if not (row[5] and is_history(row[4]))]
     assert Counter(row[:3] for row in rows) == Counter(held_out)
     trained_on = Counter(row[5] for row in titled if row[5] and is_history(row[4]))
@@ -60,11 +48,12 @@ def test_journal_predictions(spark, medium_folder, titled, tmp_path):
     accuracy = np.mean([row[2] == row[3] for row in rows if row[2]])
     baseline = np.mean([row[2] == commonest for row in rows if row[2]])
     assert accuracy >= 3 * baseline
-    assert list(Store(spark, str(tmp_path)).facts["report"].values()) == pytest.approx([accuracy, baseline])
+    report = spark.read.json(f"{tmp_path}/report").first()
+    assert [report.held_out_accuracy, report.accuracy_of_commonest_journal] == pytest.approx([accuracy, baseline])
 
 
 def test_trial_scores(spark, medium_folder, titled):
-    rows = rows_of(document_source.classify_document_source(spark, medium_folder))
+    rows = rows_of(prediction.classify_document_source(spark, medium_folder))
     assert sorted(row[:2] for row in rows) == sorted(row[:2] for row in titled if not is_history(row[4]))
     assert all(0 <= row[2] <= 1 for row in rows)
     scores = ([row[2] for row in rows if row[0] == source] for source in ("clinical_trial", "publication"))
@@ -72,7 +61,7 @@ def test_trial_scores(spark, medium_folder, titled):
 
 
 def test_drug_groups(spark, medium_folder, mentions, groups):
-    rows = rows_of(drug_groups.predict_drug_group(spark, medium_folder))
+    rows = rows_of(prediction.predict_drug_group(spark, medium_folder))
     counts = Counter(row[0] for row in mentions)
     assert sorted(row[:3] for row in rows) == sorted((drug, n, groups[drug]) for drug, n in counts.items() if n >= 5)
     assert sum(row[2] == row[3] for row in rows) >= 5 * max(Counter(row[2] for row in rows if row[2]).values())
@@ -85,7 +74,7 @@ def test_a_drugs_own_code_does_not_change_its_prediction(spark):
 
     def predictions(**codes):
         drugs = spark.createDataFrame([(drug, codes.get(drug)) for drug in titles], "name string, atccode string")
-        return {row[0]: row[3] for row in rows_of(drug_groups.infer_groups(tagged, drugs))}
+        return {row[0]: row[3] for row in rows_of(prediction.infer_groups(tagged, drugs))}
 
     assert {predictions(a=code, b="B", c="C")["a"] for code in ("A", "C", None)} == {"B"}
     assert predictions(a="A") == {"a": None, "b": "A", "c": "A", "d": "A"}
@@ -98,9 +87,9 @@ def test_forecast(spark, medium_folder, mentions):
     popular = sorted(coverage, key=lambda drug: (-coverage[drug], drug))
     baseline = {(j, drug) for j in journals for drug in [drug for drug in popular if (j, drug) not in history][:10]}
     stored = spark.createDataFrame(list(history), "journal string, drug string")
-    assert set(rows_of(forecast.suggest_popular(stored).drop("place"))) == baseline
+    assert set(rows_of(interests.suggest_popular(stored).drop("place"))) == baseline
 
-    rows = rows_of(forecast.forecast_journal_mentions(spark, medium_folder))
+    rows = rows_of(interests.forecast_journal_mentions(spark, medium_folder))
     assert sorted(row[:2] for row in rows) == sorted((journal, place) for journal in journals for place in range(1, 11))
     assert len({(row[0], row[2]) for row in rows} - history) == len(rows)
     assert all(drug in coverage and is_hit == ((journal, drug) in future) for journal, _, drug, is_hit in rows)
@@ -111,7 +100,7 @@ def test_a_journal_with_few_candidates_gets_them_all(spark):
     covered = {"all": "abcde", "some": "abe", "one": "c"}
     history = [(journal, drug, 1) for journal, drugs in covered.items() for drug in drugs]
     stored = spark.createDataFrame(history, "journal string, drug string, strength int")
-    suggestions = forecast.suggest(stored, drugs_per_pass=2)
+    suggestions = interests.suggest_by_factors(stored, drugs_per_pass=2)
     expected = [(journal, drug) for journal, drugs in covered.items() for drug in "abcde" if drug not in drugs]
     assert sorted(rows_of(suggestions.drop("place"))) == sorted(expected)
 
@@ -120,7 +109,7 @@ def test_specialities(spark, medium_folder, mentions):
     counts = pd.Series(Counter((row[4], row[0]) for row in mentions if row[4])).unstack(fill_value=0)
     counts = counts[(counts > 0).sum(axis=1) >= 5]
     profiles = counts.div(np.linalg.norm(counts, axis=1), axis=0)
-    result = specialities.cluster_journals(spark, medium_folder).toArrow().to_pandas().set_index("journal").sort_index()
+    result = interests.cluster_journals(spark, medium_folder).toArrow().to_pandas().set_index("journal").sort_index()
 
     assert result.n_drugs.to_dict() == (counts > 0).sum(axis=1).to_dict()
     assert result.cluster.between(0, 19).all()
@@ -131,7 +120,7 @@ def test_specialities(spark, medium_folder, mentions):
 
 def test_embeddings(spark, medium_folder):
     linked = {link[4:6] for link in stated_rows(medium_folder, "load_saved_links") if link[3] == "journal"}
-    rows = rows_of(embeddings.graph_node_embeddings(spark, medium_folder))
+    rows = rows_of(interests.graph_node_embeddings(spark, medium_folder))
     assert sorted(row[:2] for row in rows) == sorted({(a, 4) for a, _ in linked} | {(b, 3) for _, b in linked})
     assert all(len(row[2]) == 32 and np.linalg.norm(row[2]) == pytest.approx(1) for row in rows)
     closeness = defaultdict(list)
@@ -143,7 +132,7 @@ def test_embeddings(spark, medium_folder):
 
 def test_topics_recover_the_classes_of_drugs(spark, medium_folder, groups):
     """The model never sees class codes, yet drugs with the same main topic should often share a class."""
-    mixes = topics.title_topics(spark, medium_folder).toArrow().to_pandas()
+    mixes = interests.title_topics(spark, medium_folder).toArrow().to_pandas()
     assert set(mixes.kind) == {"drug", "journal"}
     assert mixes.groupby(["kind", "name"]).weight.sum().max() <= 1 + 1e-9
     main = mixes[mixes.kind == "drug"].sort_values("weight").drop_duplicates("name", keep="last")
@@ -151,11 +140,13 @@ def test_topics_recover_the_classes_of_drugs(spark, medium_folder, groups):
     assert classes.max(axis=1).sum() >= 2 * classes.sum().max()
 
 
-def test_drugs_taken_off_the_list_are_proposed_again(spark, medium_folder, mentions, groups):
+def test_drugs_taken_off_the_list_are_proposed_again(spark, medium_folder, mentions, groups, tmp_path):
     names = sorted({row[0] for row in mentions if row[0].isalpha() and len(row[0]) > 7})
     hidden = set(names[::15])
-    corpus = Corpus(spark, medium_folder)
-    proposed = unlisted_drugs.propose_names(corpus.documents, corpus.drugs.where(~F.col("name").isin(hidden)))
+    drugs = [(row_no, code, name) for name, code, row_no, _ in stated_rows(medium_folder, "curate_drugs")]
+    documents = {name: table_rows(medium_folder, name) for name in ("raw_publications", "raw_trials")}
+    folder = write_tables(tmp_path, raw_drugs=[drug for drug in drugs if drug[2] not in hidden], **documents)
+    proposed = prediction.suggest_unlisted_drugs(spark, folder)
     words = {row[0] for row in rows_of(proposed)}
     assert len(words & hidden) >= 0.8 * len(hidden)
     assert len(words) <= 3 * len(hidden)
@@ -164,7 +155,7 @@ def test_drugs_taken_off_the_list_are_proposed_again(spark, medium_folder, menti
 
 @pytest.mark.parametrize("name", LEARNING_JOBS)
 def test_models_cope_with_odd_and_empty_tables(spark, odd_folder, empty_folder, name):
-    job = catalog.jobs()[name]
+    job = JOBS[name]
     odd, empty = job(spark, odd_folder), job(spark, empty_folder)
     assert odd.dtypes == empty.dtypes
     assert "nan" not in {repr(value) for row in rows_of(odd) for value in row}

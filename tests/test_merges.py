@@ -1,64 +1,72 @@
-"""What merges leave in their stores. Their returned rows are compared with SQL elsewhere."""
+"""What merges leave in their output folders. Their returned rows are compared with SQL elsewhere."""
 
-from drugweave.plans.corpus import Corpus
-from drugweave.plans.graph.nested import ID_STATE
-from drugweave.plans.graph.storage import open_graph
-from drugweave.plans.merges import drug_list, graph, publications
-from drugweave.sources.store import Store
+from pyspark.sql import functions as F
+
+from drugweave import model
+from drugweave.plans import graph, merges
+from drugweave.sources.folders import Manifest
 from tests.support import assert_rows, stated_rows, table_rows, write_tables
 
 
-def test_batches_may_come_in_any_order_and_twice(spark, odd_folder):
-    store = Store(spark)
-    batches = list(publications.yearly_batches(Corpus(spark, odd_folder).raw_publications))
-    assert [name for name, _ in batches] == ["1965", "2019", "2020", "2022", "undated"]
-    assert all(publications.merge_batch(store, name, batch) for name, batch in reversed(batches))
-    assert not publications.merge_batch(Store(spark, store.root), *batches[1])
-    assert_rows(publications.PUBLICATIONS.read(store), stated_rows(odd_folder, "merge_publication_batches"))
+def test_one_batch_per_year_is_recorded(spark, odd_folder, tmp_path):
+    merges.merge_publication_batches(spark, odd_folder, str(tmp_path))
+    manifest = Manifest(spark, str(tmp_path))
+    assert manifest.facts["applied_batches"] == ["1965", "2019", "2020", "2022", "undated"]
+    merges.merge_publication_batches(spark, odd_folder, str(tmp_path))
+    assert Manifest(spark, str(tmp_path)).commit_id == manifest.commit_id
+
 
+def test_batches_may_come_in_any_order_and_twice(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_TABLE_FOLDERS", 2)
+    raw, output = spark.read.parquet(f"{odd_folder}/raw_publications.parquet"), str(tmp_path)
+    for part in (3, 0, 2, 1):
+        assert merges.merge_batch(raw.where(F.pmod(F.hash("row_no"), F.lit(4)) == part), str(part), output)
+        assert len(Manifest(spark, output).folders["publications"]) <= 2
+    assert not merges.merge_batch(raw, "2", output)
+    stored = spark.read.parquet(*Manifest(spark, output).folders["publications"])
+    assert_rows(merges.first_of_each_title(stored), stated_rows(odd_folder, "merge_publication_batches"))
 
-def test_a_withdrawn_drug_gets_its_id_back(spark):
-    def edition(*drugs):
-        rows = [(*drug, row_no) for row_no, drug in enumerate(drugs)]
-        return spark.createDataFrame(rows, "name string, atccode string, row_no bigint")
 
-    store = Store(spark)
-    drug_list.start_drug_list(store, edition(("a", "A"), ("b", "B")))
-    assert_rows(drug_list.merge_edition(store, edition(("c", "C"), ("b", None))), [
+def test_a_withdrawn_drug_gets_its_id_back(spark, tmp_path):
+    output = f"{tmp_path}/list"
+    first, second = [(0, "A", "a"), (1, "B", "b")], [(0, "C", "c"), (1, None, "b")]
+    folder = write_tables(tmp_path / "second", raw_drugs=first, raw_drugs_next=second)
+    assert_rows(merges.merge_drug_list(spark, folder, output), [
         ("a", 0, "withdrawn", "A", "A"), ("b", 1, "recoded", None, "B"), ("c", 2, "added", "C", None),
     ])
-    version = store.version
-    drug_list.merge_edition(store, edition(("c", "C"), ("b", None)))
-    assert store.version == version
+    version = Manifest(spark, output).version
+    merges.merge_drug_list(spark, folder, output)
+    assert Manifest(spark, output).version == version
 
-    drug_list.merge_edition(store, edition(("d", "D"), ("a", "A"), ("c", "C")))
-    assert_rows(store.read(drug_list.DRUGS), [
+    folder = write_tables(tmp_path / "third", raw_drugs_next=[(0, "D", "d"), (1, "A", "a"), (2, "C", "c")])
+    merges.merge_drug_list(spark, folder, output)
+    assert_rows(spark.read.parquet(*Manifest(spark, output).folders["drugs"]), [
         ("a", 0, "A", False), ("b", 1, None, True), ("c", 2, "C", False), ("d", 3, "D", False),
     ])
 
 
 def test_a_backfill_equals_matching_afresh(spark, odd_folder, tmp_path):
-    output = f"{tmp_path}/store"
-    drug_list.backfill_mentions(spark, odd_folder, output)
-    store = Store(spark, output)
+    output = f"{tmp_path}/mentions"
+    merges.backfill_mentions(spark, odd_folder, output)
+    manifest = Manifest(spark, output)
     documents = {name: table_rows(odd_folder, name) for name in ("raw_publications", "raw_trials")}
     afresh = write_tables(tmp_path / "afresh", raw_drugs=table_rows(odd_folder, "raw_drugs_next"), **documents)
-    assert_rows(store.read(drug_list.MENTIONS), stated_rows(afresh, "document_mentions"))
-    assert_rows(store.read(drug_list.JOURNAL_MENTIONS), stated_rows(afresh, "journal_mentions"))
+    assert_rows(spark.read.parquet(*manifest.folders["mentions"]), stated_rows(afresh, "document_mentions"))
+    assert_rows(spark.read.parquet(*manifest.folders["journal_mentions"]), stated_rows(afresh, "journal_mentions"))
 
-    assert_rows(drug_list.backfill_mentions(spark, odd_folder, output), [])
-    assert Store(spark, output).commit_id == store.commit_id
+    assert_rows(merges.backfill_mentions(spark, odd_folder, output), [])
+    assert Manifest(spark, output).commit_id == manifest.commit_id
 
 
 def test_a_graph_merge_that_stopped_after_the_nodes_finishes_later(spark, odd_folder, tmp_path):
     output = str(tmp_path)
-    graph.merge_graph_nodes(spark, odd_folder, output)
-    assert_rows(graph.merge_graph_links(spark, odd_folder, output), stated_rows(odd_folder, "merge_graph_links"))
+    merges.merge_graph_nodes(spark, odd_folder, output)
+    assert_rows(merges.merge_graph_links(spark, odd_folder, output), stated_rows(odd_folder, "merge_graph_links"))
 
-    open_graph(spark, output).require_legal_links()
-    nodes, store = stated_rows(odd_folder, "merge_graph_nodes"), Store(spark, output)
-    assert_rows(open_graph(spark, output).nodes, [node[:-1] for node in nodes])
-    assert store.facts[ID_STATE] == max(nodes)[0] + 1
+    assert_rows(graph.validate_links(spark, output), [])
+    nodes, manifest = stated_rows(odd_folder, "merge_graph_nodes"), Manifest(spark, output)
+    assert_rows(spark.read.schema(model.NODES).parquet(*manifest.folders["nodes"]), [node[:-1] for node in nodes])
+    assert manifest.facts["id_state"] == max(nodes)[0] + 1
 
-    assert graph.merge_graph_links(spark, odd_folder, output).where("is_new").isEmpty()
-    assert Store(spark, output).commit_id == store.commit_id
+    assert merges.merge_graph_links(spark, odd_folder, output).where(F.col("is_new")).isEmpty()
+    assert Manifest(spark, output).commit_id == manifest.commit_id

@@ -6,8 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from drugweave.plans.network import centrality, connectivity, drug_circles
-from drugweave.plans.search.linkage import publication_record_clusters
+from drugweave.plans import centrality, connectivity
 from tests import brute_force
 from tests.support import assert_rows, rows_of, stated_rows, table_rows
 
@@ -43,7 +42,7 @@ def test_hop_distances(spark, folder, graph):
 
 
 def test_neighbourhood_estimates(spark, folder, graph):
-    estimates = {row[:2]: row[2] for row in rows_of(connectivity.approx_drug_neighbourhoods(spark, folder))}
+    estimates = {row[:2]: row[2] for row in rows_of(centrality.approx_drug_neighbourhoods(spark, folder))}
     assert len(estimates) == 3 * len(graph.weights)
     for drug in graph.weights:
         hops = brute_force.distances(graph.adjacent, [drug]).values()
@@ -66,7 +65,7 @@ def test_pagerank_solves_its_equation(spark, folder, graph):
 
 def test_walks_with_restart(spark, folder, graph):
     expected = []
-    for start in graph.drugs_named(centrality.START_DRUGS):
+    for start in graph.drugs_named(centrality.WALK_STARTS):
         chances = {start: 1.0}
         for _ in range(10):
             before, chances = chances, defaultdict(float, {start: 0.15})
@@ -95,7 +94,7 @@ def test_authority(spark, folder, graph):
 
 def test_core_numbers(spark, folder, graph):
     expected = [(drug, len(graph.weights[drug]), core) for drug, core in brute_force.cores(graph.weights).items()]
-    assert_rows(drug_circles.drug_core_numbers(spark, folder), expected)
+    assert_rows(connectivity.drug_core_numbers(spark, folder), expected)
 
 
 def test_communities(spark, folder, graph):
@@ -110,7 +109,7 @@ def test_communities(spark, folder, graph):
         labels = {drug: next_label(drug, labels) for drug in labels}
     sizes = Counter(labels.values())
     expected = [(drug, label, sizes[label]) for drug, label in labels.items()]
-    assert_rows(drug_circles.drug_communities(spark, folder), expected)
+    assert_rows(connectivity.drug_communities(spark, folder), expected)
 
 
 def test_record_clusters(spark, folder):
@@ -121,4 +120,4 @@ def test_record_clusters(spark, folder):
     for row_no, cluster in lowest.items():
         members = [records[other] for other in lowest if lowest[other] == cluster]
         expected.append((row_no, cluster, len(members), *(len(set(values) - {None}) for values in zip(*members))))
-    assert_rows(publication_record_clusters(spark, folder), expected)
+    assert_rows(connectivity.publication_record_clusters(spark, folder), expected)

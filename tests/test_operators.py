@@ -1,3 +1,5 @@
+"""The distributed algorithms against obvious versions, on small inputs spread over many partitions."""
+
 import random
 from collections import Counter
 from fractions import Fraction
@@ -7,18 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from drugweave.operators import baskets, numbering, substring
-from drugweave.operators.chunks import map_chunks
-from drugweave.operators.cohesion import core_numbers
-from drugweave.operators.components import connected_components
-from drugweave.operators.dedup import keep_first
-from drugweave.operators.joins import lookup, prefilter, salted_join
-from drugweave.operators.messages import both_ways
-from drugweave.operators.overlap import top_overlaps
-from drugweave.operators.set_similarity import similar_arrays, similar_sets
-from drugweave.operators.traversal import hop_distances
-from drugweave.operators.typos import one_edit_pairs
-from drugweave.scratch import scratch_table
+from drugweave.operators import matching, skew
+from drugweave.plans import affinity, connectivity, search
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -34,85 +26,60 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-def test_keep_first_takes_all_values_from_one_row(spark):
-    rows = [("t", 2, 1, "late"), ("t", 1, 9, None), (None, 5, 2, "b"), (None, 5, 1, "a")]
-    table = spark.createDataFrame(rows, "key string, file int, line int, value string")
-    kept = keep_first(table, ["key"], ["file", "line"], n=F.count("*"))
-    assert_rows(kept, [("t", 1, 9, None, 2), (None, 5, 1, "a", 2)])
-
-
-def test_lookup_matches_null_keys(spark):
-    rows = spark.createDataFrame([(None,), (1,), (2,)], "key int")
-    table = spark.createDataFrame([(None, "none"), (1, "one")], "key int, value string")
-    assert_rows(lookup(rows, table, "key", "left"), [(None, "none"), (1, "one"), (2, None)])
-
-
 def test_salted_join_loses_and_doubles_nothing(spark, rng):
     left, right = ([(rng.choice([0, 0, 0, 1, 2, rng.randint(3, 30)]), i) for i in range(90)] for _ in range(2))
-    joined = salted_join(
+    joined = skew.salted_join(
         spark.createDataFrame(left, "key int, a int"), spark.createDataFrame(right, "key int, b int"), ["key"], share=4
     )
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
-def test_prefilter_keeps_every_match_and_little_else(spark):
-    rows = spark.range(200_000).withColumn("hashed", F.xxhash64("id"))
-    kept = prefilter(rows, rows.where("id < 50000"), "hashed")
-    assert kept.where("id < 50000").count() == 50_000
-    assert kept.count() < 50_500
-
-
 def test_numbers_have_no_gaps(spark, rng):
     values = rng.sample(range(-10**12, 10**12), 500)
-    table = spark.createDataFrame([(value % 3 == 0, value) for value in values], "key boolean, value bigint")
-    rows, end = numbering.number_rows(table.select("value"), ["value"], start=7)
-    assert_rows(rows, [(value, i) for i, value in enumerate(sorted(values), 7)])
-    assert end == 507
-    assert numbering.number_rows(table.limit(0), ["value"], start=7).end == 7
-
-    groups = {key: sorted(value for value in values if (value % 3 == 0) == key) for key in (True, False)}
-    expected = [(key, value, i, len(group)) for key, group in groups.items() for i, value in enumerate(group)]
-    assert_rows(numbering.number_within(table, ["key"], ["value"]), expected)
+    table = spark.createDataFrame([(value,) for value in values], "value bigint")
+    assert_rows(skew.number_rows(table, ["value"], start=7), [(value, i) for i, value in enumerate(sorted(values), 7)])
+    assert_rows(skew.number_rows(table.limit(0), ["value"], start=7), [])
 
 
 def test_ties_share_a_rank(spark, rng):
     rows = [(rng.randint(1, 3), rng.choice([0, 3, 9, 10, 11, 99, 10**4, 10**15])) for _ in range(60)]
     table = spark.createDataFrame(rows, "year int, n bigint")
-    assert_rows(numbering.with_rank(table, "n"), [(year, n, 1 + sum(m > n for _, m in rows)) for year, n in rows])
+    assert_rows(skew.with_rank(table, "n"), [(year, n, 1 + sum(m > n for _, m in rows)) for year, n in rows])
     by_year = [(year, n, 1 + sum(m > n for other, m in rows if other == year)) for year, n in rows]
-    assert_rows(numbering.with_rank(table, "n", ["year"]), by_year)
+    assert_rows(skew.with_rank(table, "n", ["year"]), by_year)
 
 
-@pytest.mark.parametrize("max_terms", [substring.MAX_TERMS, 5], ids=["automaton", "joins"])
-def test_terms_are_found_wherever_they_overlap(spark, rng, max_terms):
+@pytest.mark.parametrize("max_names", [matching.MAX_NAMES, 5], ids=["automaton", "joins"])
+def test_terms_are_found_wherever_they_overlap(spark, rng, max_names):
     texts = ["".join(rng.choices("aab é𝛽%\0", k=rng.randint(0, 40))) for _ in range(200)] + [None, "b" * 20_000 + "end"]
     terms = [text[rng.randrange(10):][: rng.randint(1, 20)] for text in texts[:120]] + ["a", "a", "bend", "", None]
-    matcher = substring.TermMatcher(spark.createDataFrame([(term,) for term in terms], "term string"), max_terms)
-    tagged = matcher.tag(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text", ["id"], "found")
+    drugs = spark.createDataFrame([(term,) for term in terms], "name string")
+    titles = spark.createDataFrame(list(enumerate(texts)), "id int, title string")
+    tagged = matching.tag_drugs(titles, drugs, ["id"], max_names)
     expected = [(i, text, sorted({t for t in terms if t and t in (text or "")})) for i, text in enumerate(texts)]
     assert_rows(tagged, expected)
 
 
-@pytest.mark.parametrize("terms", [[], ["ab" * substring.MAX_TERM_BYTES]], ids=["none", "overlong"])
+@pytest.mark.parametrize("terms", [[], ["ab" * matching.MAX_NAME_BYTES]], ids=["none", "overlong"])
 def test_unusual_term_lists(spark, terms):
-    matcher = substring.TermMatcher(spark.createDataFrame([(term,) for term in terms], "term string"))
-    rows = spark.createDataFrame([(1, "ab" * 600), (2, "ab" * 500)], "id int, text string")
-    assert_rows(matcher.tag(rows, "text", ["id"], "found").drop("text"), [(1, terms), (2, [])])
+    drugs = spark.createDataFrame([(term,) for term in terms], "name string")
+    rows = spark.createDataFrame([(1, "ab" * 600), (2, "ab" * 500)], "id int, title string")
+    assert_rows(matching.tag_drugs(rows, drugs, ["id"]).drop("title"), [(1, terms), (2, [])])
 
 
 def test_one_edit_is_one_character(spark):
     candidates = ["a𝛽cd", "acd", "a𝛽𝛽cd", "aécd", "a𝛽cde", "𝛽acd", "a𝛽", "a" * 50_000]
-    pairs = one_edit_pairs(
+    pairs = matching.one_edit_pairs(
         spark.createDataFrame([(word,) for word in candidates], "word string"),
-        spark.createDataFrame([("a𝛽cd",)], "term string"),
+        spark.createDataFrame([("a𝛽cd",)], "name string"),
     )
     assert_rows(pairs, [(word, "a𝛽cd") for word in candidates[1:5]])
 
 
 def test_pairs_of_a_basket_that_spans_several_tasks(spark):
     lists = [list(range(150)), list(range(0, 130, 2)), [1, 2], [1, 2], [5], []]
-    table = spark.createDataFrame([(items,) for items in lists], "items array<int>")
-    pairs = baskets.item_pairs(table, "items", n=F.lit(1))
+    table = spark.createDataFrame([(items,) for items in lists], "drugs array<int>")
+    pairs = affinity.drug_pairs(table.withColumn("n", F.lit(1)), ["n"])
     counts = Counter(pair for items in lists for pair in combinations(items, 2))
     assert_rows(pairs, [(*pair, n) for pair, n in counts.items()])
 
@@ -122,7 +89,7 @@ def test_frequent_sets(spark, rng):
     counts = Counter()
     for items, weight in weighted:
         counts.update({subset: weight for size in (2, 3, 4) for subset in combinations(items, size)})
-    found = baskets.frequent_sets(spark.createDataFrame(weighted, "items array<int>, weight int"), 9, 4)
+    found = affinity.frequent_sets(spark.createDataFrame(weighted, "drugs array<int>, n_documents int"), 9, 4)
     assert_rows(found, [(subset, weight) for subset, weight in counts.items() if weight >= 9])
 
 
@@ -137,7 +104,7 @@ def test_overlaps_across_tiles_and_tasks(spark, rng):
     rows = [(item, group) for item in groups for group in groups[item]]
     members = spark.createDataFrame(rows, "item bigint, group int")
     bars = spark.createDataFrame(list(barred), "item bigint, other bigint")
-    assert_rows(top_overlaps(members, 3, 2, bars, tile_size=16, lists_per_task=40), expected)
+    assert_rows(affinity.top_overlaps(members, 3, 2, bars, tile_size=16, lists_per_task=40), expected)
 
 
 def related_sets(rng, n, sizes):
@@ -160,26 +127,26 @@ def test_no_similar_set_is_missed(spark, rng, threshold):
     arrays = spark.createDataFrame([(i, list(items)) for i, items in enumerate(sets)], "id bigint, items array<bigint>")
     members = arrays.select(F.col("id").alias("set"), F.explode("items").alias("item"))
     large_enough = [row for row in similar if min(len(sets[i]) for i in row[:2]) >= 3]
-    assert_rows(similar_sets(members, threshold, 3), large_enough)
+    assert_rows(affinity.similar_sets(members, threshold, 3), large_enough)
 
     across = [(*sorted((a, b), key=lambda i: i % 2), both / either) for a, b, both, either in similar if (a + b) % 2]
+    source = F.when(F.col("id") % 2 == 0, "clinical_trial").otherwise("publication")
+    titles = arrays.select(source.alias("source"), F.col("id").alias("row_no"), F.col("items").alias("words"))
     for n_ranked in (10, 140, 1000):
-        assert_rows(similar_arrays(arrays.where("id % 2 = 0"), arrays.where("id % 2 = 1"), threshold, n_ranked), across)
+        assert_rows(search.similar_titles(titles, threshold, n_ranked), across)
 
 
 def test_components_of_chains_and_hubs(spark, rng):
     shuffled = rng.sample(range(1000, 1060), 60)
     edges = [(i, i + 1) for i in range(60)] + list(zip(shuffled, shuffled[1:])) + [(-5, -i) for i in range(5, 300)]
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    labels = connectivity.connected_components(spark.createDataFrame(edges, "src bigint, dst bigint"))
     nodes = {node for edge in edges for node in edge}
     assert_rows(labels, brute_force.components(brute_force.neighbours(nodes, edges)).items())
 
 
-def test_chunks_are_bounded_even_for_one_key(spark, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
-    rows = spark.range(95).withColumn("key", F.lit(1))
-    sizes = map_chunks(rows, "key", lambda chunk: pa.record_batch({"n": [chunk.num_rows]}), "n bigint", size=30)
-    assert_rows(sizes, [(30,), (30,), (30,), (5,)])
+def test_chunks_are_bounded():
+    batches = pa.table({"src": range(95)}).to_batches(max_chunksize=10)
+    assert [chunk.num_rows for chunk in connectivity.in_chunks(iter(batches), size=30)] == [30, 30, 30, 5]
 
 
 @pytest.fixture
@@ -189,7 +156,7 @@ def chained(spark, rng, settings):
     ids = rng.sample(range(10, 10_000), 1200)
     ring, tail, strip = [0, *ids[:401], 0], [1, *ids[401:800]], [2, *ids[800:]]
     links = [*combinations(range(6), 2), *pairwise(ring), *pairwise(tail), *pairwise(strip), *zip(strip, strip[2:])]
-    edges = scratch_table(both_ways(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b"))
+    edges = spark.createDataFrame(links + [link[::-1] for link in links], "src bigint, dst bigint").checkpoint()
     return edges, brute_force.neighbours([*range(6), *ids], links)
 
 
@@ -198,9 +165,9 @@ def test_distances_along_long_chains(spark, chained):
     hops = brute_force.distances(adjacent, [0])
     nearer = {node: [other for other in adjacent[node] if hops[other] < n] for node, n in hops.items()}
     expected = [(node, min(nearer[node], default=None), n) for node, n in hops.items()]
-    assert_rows(hop_distances(spark.range(1), edges, plain_levels=2), expected)
+    assert_rows(connectivity.hop_distances(spark.range(1), edges, plain_levels=2), expected)
 
 
 def test_cores_along_long_chains(chained):
     edges, adjacent = chained
-    assert_rows(core_numbers(edges, plain_steps=5), brute_force.cores(adjacent).items())
+    assert_rows(connectivity.core_numbers(edges, plain_steps=5), brute_force.cores(adjacent).items())

@@ -1,20 +1,50 @@
 """Every job that has a plain SQL statement returns what DuckDB gets for it."""
 
+import re
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
-from drugweave import catalog
-from tests.support import assert_rows, run_sql
+from drugweave.cli import JOBS
+from drugweave.plans.reports import journals_to_follow
+from tests.support import STATEMENTS, assert_rows, run_sql, stated_rows, write_tables
 
-STATED_JOBS = [name for name in catalog.jobs() if name in catalog.statements()]
+STATED_JOBS = sorted(set(JOBS) & set(STATEMENTS))
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_equals_its_statement(spark, folder, name):
-    result = catalog.jobs()[name](spark, folder)
-    columns, rows = run_sql(folder, catalog.plain_sql(name))
+def test_job_equals_its_statement(spark, folder, no_checkpoint_dir, name):
+    result = JOBS[name](spark, folder)
+    columns, rows = run_sql(folder, STATEMENTS[name])
     assert result.columns == columns
     assert_rows(result, rows)
 
 
 def test_the_odd_tables_give_every_job_something_to_do(odd_folder):
-    assert [name for name in STATED_JOBS if not run_sql(odd_folder, catalog.plain_sql(name))[1]] == []
+    assert [name for name in STATED_JOBS if not stated_rows(odd_folder, name)] == []
+
+
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)", text, re.MULTILINE)) == sorted(JOBS)
+
+
+def test_each_journal_to_follow_adds_the_most_uncovered_drugs(spark, folder):
+    pairs = [row[:2] for row in stated_rows(folder, "journal_mentions")]
+    covered, expected = set(), []
+    while len(expected) < 10 and (gains := Counter(journal for drug, journal in pairs if drug not in covered)):
+        best = min(gains, key=lambda journal: (-gains[journal], journal))
+        covered |= {drug for drug, journal in pairs if journal == best}
+        expected.append((len(expected) + 1, best, gains[best], len(covered)))
+    assert_rows(journals_to_follow(spark, folder), expected)
+
+
+def test_a_narrow_journal_beats_a_broad_one_that_adds_nothing(spark, tmp_path):
+    titles = {"broad": "abcd", "copycat": "abc", "narrow": "e", None: "fghijk"}
+    folder = write_tables(
+        tmp_path,
+        raw_drugs=[(row_no, None, name) for row_no, name in enumerate("abcdefghijk")],
+        raw_publications=[(row_no, None, titles[journal], None, journal) for row_no, journal in enumerate(titles)],
+    )
+    assert_rows(journals_to_follow(spark, folder), [(1, "broad", 4, 4), (2, "narrow", 1, 5)])

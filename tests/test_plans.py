@@ -6,16 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from drugweave import model
-from drugweave.operators import joins
-from drugweave.operators.dedup import keep_first
-from drugweave.operators.messages import send
-from drugweave.operators.numbering import number_rows, top_per_group
-from drugweave.plans.corpus import Corpus
-from drugweave.plans.graph.lookups import WATCHED_NODES, drug_mentions, incident_links, links_touching
-from drugweave.plans.graph.storage import open_graph
-from drugweave.plans.mentions.spans import mention_spans
-from drugweave.plans.search.index import look_up_words, title_word_index
-from drugweave.scratch import materialize
+from drugweave.operators import skew
+from drugweave.plans import graph, lookups, mentions, reports, search
+from drugweave.plans.cleaning import curated_documents
 from tests.support import assert_rows, final_plan, stated_rows
 
 
@@ -30,76 +23,92 @@ def skewed(spark, settings):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "32",
     })
-    return spark.range(120_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(120_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations(skewed):
-    joined = joins.lookup(skewed, skewed.groupBy("key").count(), "key")
+@pytest.fixture
+def odd_graph(spark, odd_folder):
+    return [spark.read.parquet(f"{odd_folder}/{table}.parquet") for table in ("saved_nodes", "saved_links")]
+
+
+def test_a_null_safe_join_splits_a_hot_key_even_between_two_aggregations(skewed):
+    totals = skewed.groupBy(F.col("key").alias("id")).count()
+    joined = skewed.join(totals, F.col("key").eqNullSafe(F.col("id")))
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
 
 
-def test_a_hub_sends_from_several_tasks(skewed):
-    edges = skewed.toDF("src", "dst")
-    state = edges.groupBy(F.col("src").alias("id")).count()
-    assert "skew=true" in final_plan(send(edges, state).groupBy("id").sum("count"))
+def test_checkpointed_totals_let_a_plain_join_split_a_hot_key(skewed):
+    assert "skew=true" in final_plan(skewed.join(skewed.groupBy("key").count().checkpoint(), "key"))
+
 
+def test_the_links_of_a_hub_are_checked_by_several_tasks(skewed):
+    no_date = F.lit(None).cast("date").alias("date")
+    links = skewed.select(
+        F.col("value").alias("link_no"),
+        F.lit(model.MENTION_LINK).alias("type"),
+        F.col("key").alias("node_a_id"),
+        F.col("value").alias("node_b_id"),
+        no_date,
+    )
+    drugs = skewed.select(F.col("key").alias("id"), F.lit(model.DRUG_NODE).alias("type"), no_date).distinct()
+    nodes = drugs.union(skewed.select("value", F.lit(model.PUBLICATION_NODE), no_date))
+    assert "skew=true" in final_plan(graph.sound_links(nodes, links).agg(F.max("link_no")))
 
-def test_copies_and_losers_are_dropped_before_the_shuffle(skewed):
-    assert re.search(r"Exchange.*partial_min_by", final_plan(keep_first(skewed, ["key"], ["value"])), re.DOTALL)
-    top = top_per_group(skewed, ["key"], ["value"], 5)
+
+def test_copies_and_losers_are_dropped_before_the_shuffle(spark, small_folder):
+    raw = [spark.read.parquet(f"{small_folder}/{table}.parquet") for table in ("raw_publications", "raw_trials")]
+    assert re.search(r"Exchange.*partial_min_by", final_plan(curated_documents(*raw)), re.DOTALL)
+    top = reports.top_drugs_per_journal(spark, small_folder)
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", final_plan(top), re.DOTALL)
 
 
-def test_numbering_keeps_all_partitions_busy(skewed):
-    numbered = number_rows(skewed, ["key", "value"]).rows
+def test_numbering_keeps_all_partitions_busy_and_depends_on_no_executor(skewed):
+    numbered = skew.number_rows(skewed, ["key", "value"])
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 120_000 / 16
+    assert b"ReliableCheckpointRDD" in numbered.rdd.toDebugString()
 
 
-def test_nothing_is_broadcast_beyond_the_bound(skewed, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
-    for n_rows, expected in ((10, True), (11, False)):
-        keys = joins.broadcast_if_small(skewed.sparkSession.range(n_rows).toDF("key"))
-        assert ("Broadcast" in final_plan(skewed.join(keys, "key"))) == expected
+@pytest.mark.parametrize("bound, is_broadcast", [(1, True), (0, False)])
+def test_nothing_is_broadcast_beyond_the_bound(spark, skewed, monkeypatch, bound, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", bound)
+    joined = skew.salted_join(skewed, spark.range(3).toDF("key"), ["key"])
+    assert ("Broadcast" in final_plan(joined.agg(F.count("*")))) == is_broadcast
 
 
-def test_titles_are_scanned_once_and_unused_columns_never(spark, small_folder):
-    assert final_plan(mention_spans(spark, small_folder)).count("contained_terms(") == 1
-    plan = final_plan(Corpus(spark, small_folder).mentions.select("drug", "row_no"))
+def test_titles_are_scanned_once_and_unused_columns_never(spark, small_folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200"})
+    assert final_plan(mentions.mention_spans(spark, small_folder)).count("contained_names(") == 1
+    plan = final_plan(mentions.document_mentions(spark, small_folder).select("drug", "row_no"))
     assert "Join" not in plan and plan.count("Exchange") == 1
     assert "ReadSchema: struct<row_no:bigint,title:string>" in plan
 
 
-def test_lookups_push_their_node_ids_into_the_scan_of_the_links(spark, odd_folder, settings):
+def test_lookups_push_their_node_ids_into_the_scan_of_the_links(odd_graph, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    graph = open_graph(spark, odd_folder)
-    of_drugs = graph.touching(graph.nodes_of(model.DRUG_NODE), ["node_a_id"])
-    assert "PushedFilters: [In(node_a_id" in final_plan(of_drugs.links)
-    assert "LessThanOrEqual(node_b_id" in final_plan(graph.mention_links(model.JOURNAL_NODE))
+    nodes, links = odd_graph
+    of_drugs = lookups.links_at(links, nodes.where(F.col("type") == model.DRUG_NODE), ["node_a_id"])
+    assert "PushedFilters: [In(node_a_id" in final_plan(of_drugs)
+    assert "LessThanOrEqual(node_b_id" in final_plan(graph.drug_journal_links(nodes, links))
 
 
-@pytest.mark.parametrize("job", [drug_mentions, incident_links])
-def test_lookups_of_many_nodes_use_only_equi_joins(spark, odd_folder, monkeypatch, job):
-    monkeypatch.setattr("drugweave.plans.graph.graph.MAX_FILTER_IDS", 1)
+@pytest.mark.parametrize("job", [lookups.drug_mentions, lookups.incident_links])
+def test_lookups_of_many_nodes_use_only_equi_joins(spark, odd_folder, odd_graph, monkeypatch, job):
+    monkeypatch.setattr(lookups, "MAX_FILTER_IDS", 1)
     assert_rows(job(spark, odd_folder), stated_rows(odd_folder, job.__name__))
-    graph = open_graph(spark, odd_folder)
-    assert not re.search("NestedLoop|Cartesian", final_plan(graph.touching(graph.nodes).sound_links()))
+    nodes, links = odd_graph
+    touching = lookups.links_at(links, nodes, ["node_a_id", "node_b_id"])
+    assert not re.search("NestedLoop|Cartesian", final_plan(graph.sound_links(nodes, touching)))
 
 
 @pytest.mark.parametrize("link_type", [model.PUBLISHED_LINK, model.MENTION_LINK])
 def test_links_can_be_looked_up_by_type(spark, odd_folder, link_type):
-    graph = open_graph(spark, odd_folder)
-    found = links_touching(graph, graph.nodes.where(F.col("name").isin(*WATCHED_NODES)), link_type)
-    expected = [row[1:2] for row in stated_rows(odd_folder, "incident_links") if row[0] == link_type]
-    assert_rows(found.select("link_no"), expected)
-
-
-def test_shared_results_do_not_depend_on_any_executor(spark):
-    assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
+    expected = [row for row in stated_rows(odd_folder, "incident_links") if row[0] == link_type]
+    assert_rows(lookups.incident_links(spark, odd_folder, link_filters=[link_type]), expected)
 
 
-def test_word_lookups_are_pushed_into_the_stored_index(spark, odd_folder, tmp_path):
-    title_word_index(spark, odd_folder, str(tmp_path))
+def test_word_lookups_are_pushed_into_the_stored_index(spark, odd_folder):
     wanted = ["étude", "of"]
-    found = look_up_words(spark, str(tmp_path), wanted)
+    found = search.title_word_index(spark, odd_folder).where(F.col("word").isin(wanted))
     assert "PushedFilters: [In(word" in final_plan(found)
     assert_rows(found, [row for row in stated_rows(odd_folder, "title_word_index") if row[0] in wanted])

@@ -6,17 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from drugweave.plans.corpus import Corpus
-from drugweave.plans.learning import (
-    document_source,
-    drug_groups,
-    embeddings,
-    forecast,
-    missing_journals,
-    specialities,
-    topics,
-    unlisted_drugs,
-)
+from drugweave.plans import interests, prediction
 from tests.support import rows_of, write_tables
 
 # Every drug, journal and condition starts with the letter of its field.
@@ -53,46 +43,46 @@ def planted(tmp_path_factory):
 
 
 def test_a_site_gives_its_journal_away(spark, planted):
-    rows = rows_of(missing_journals.predict_missing_journal(spark, planted))
+    rows = rows_of(prediction.predict_missing_journal(spark, planted))
     assert all(predicted == journal for _, _, journal, predicted in rows if journal)
     assert all(row[3] for row in rows)
 
 
 def test_wording_gives_trials_away(spark, planted):
-    rows = rows_of(document_source.classify_document_source(spark, planted))
+    rows = rows_of(prediction.classify_document_source(spark, planted))
     assert rows and all((score > 0.5) == (source == "clinical_trial") for source, _, score in rows)
 
 
 def test_drugs_get_the_group_of_their_field(spark, planted):
-    rows = rows_of(drug_groups.predict_drug_group(spark, planted))
+    rows = rows_of(prediction.predict_drug_group(spark, planted))
     assert rows and all(predicted == drug[0].upper() for drug, _, _, predicted in rows)
 
 
 def test_journals_are_offered_drugs_of_their_field(spark, planted):
-    rows = rows_of(forecast.forecast_journal_mentions(spark, planted))
+    rows = rows_of(interests.forecast_journal_mentions(spark, planted))
     assert np.mean([journal[0] == drug[0] for journal, _, drug, _ in rows]) > 0.9
 
 
 def test_clusters_are_the_fields(spark, planted):
-    clustered = specialities.assign_clusters(specialities.journal_profiles(Corpus(spark, planted).mentions), k=3)
+    clustered = interests.cluster_journals(spark, planted, k=3)
     assignments = {(journal[0], cluster) for journal, cluster in rows_of(clustered.select("journal", "cluster"))}
     assert sorted(cluster for _, cluster in assignments) == [0, 1, 2]
 
 
 def test_the_closest_journal_is_of_a_drugs_field(spark, planted):
-    vectors = {node: np.array(vector) for node, _, vector in rows_of(embeddings.graph_node_embeddings(spark, planted))}
+    vectors = {node: np.array(vector) for node, _, vector in rows_of(interests.graph_node_embeddings(spark, planted))}
     for drug in range(len(FIELDS) * len(STEMS)):
         closest = max((node for node in vectors if node < 0), key=lambda journal: vectors[journal] @ vectors[drug])
         assert (-closest - 1) // 12 == drug // len(STEMS)
 
 
 def test_no_topic_leads_two_fields(spark, planted):
-    corpus, fields = Corpus(spark, planted), defaultdict(set)
-    for _, name, topic, weight in rows_of(topics.learn_topics(corpus.tagged, corpus.drugs, k=8).mixes):
+    fields = defaultdict(set)
+    for _, name, topic, weight, _ in rows_of(interests.title_topics(spark, planted, k=8)):
         if weight > 0.5:
             fields[topic].add(name[0])
     assert {"".join(found) for found in fields.values()} == set(FIELDS)
 
 
 def test_the_one_unlisted_drug_is_proposed(spark, planted):
-    assert [row[0] for row in rows_of(unlisted_drugs.suggest_unlisted_drugs(spark, planted))] == [UNLISTED]
+    assert [row[0] for row in rows_of(prediction.suggest_unlisted_drugs(spark, planted))] == [UNLISTED]

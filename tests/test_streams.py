@@ -1,77 +1,77 @@
-"""Each stream gets the odd tables in random order, is restarted, and has one batch delivered twice."""
+"""Each stream gets the odd tables in random order, is restarted, has one batch delivered twice, and compacts."""
 
-from pathlib import Path
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from drugweave.plans.cleaning.ingest import QUARANTINE
-from drugweave.sources.store import Store
-from drugweave.sources.tables import table_path
-from drugweave.streaming import journal_ranking, mention_alerts, publication_files, trial_reports, weekly_counts
-from drugweave.streaming.runner import LAST_BATCH, Landing
+from drugweave.sources.folders import Manifest
+from drugweave.streaming import jobs
 from tests import brute_force
 from tests.support import assert_rows, rows_of, stated_rows, table_rows
 
-N_PARTS = 3
+N_PARTS = 4
 
 
 @pytest.fixture
 def replay(spark, odd_folder, tmp_path, monkeypatch):
-    landing = Landing(spark, f"{tmp_path}/landing", drug_folder=odd_folder, files_per_batch=1)
-    output, commit = f"{tmp_path}/output", Store.commit
+    landing, output, commit = tmp_path / "landing", f"{tmp_path}/output", Manifest.commit
+    landing.mkdir()
+    shutil.copy(f"{odd_folder}/raw_drugs.parquet", landing)
+    monkeypatch.setattr(jobs, "MAX_TABLE_FOLDERS", 2)
 
     def land(part):
         for name in ("raw_publications", "raw_trials", "publication_files"):
-            table, folder = pq.read_table(table_path(odd_folder, name)), Path(table_path(landing.folder, name))
-            folder.mkdir(parents=True, exist_ok=True)
+            table, folder = pq.read_table(f"{odd_folder}/{name}.parquet"), landing / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
             pq.write_table(table[part::N_PARTS], folder / f"{part}.parquet")
 
     def commit_and_die(*args, **kwargs):
         commit(*args, **kwargs)
         raise RuntimeError("stopped before Spark could note the batch")
 
-    def run(stream):
+    def run(start):
         land(0)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-            patch.setattr(Store, "commit", commit_and_die)
-            stream.start(landing, output).awaitTermination()
+            patch.setattr(Manifest, "commit", commit_and_die)
+            start(spark, str(landing), output, files_per_batch=1).awaitTermination()
         for part in range(1, N_PARTS):
             land(part)
-        stream.start(landing, output).awaitTermination()
-        store = Store(spark, output)
-        assert (store.facts[LAST_BATCH], store.version) == (N_PARTS - 1, N_PARTS)
-        return store
+        start(spark, str(landing), output, files_per_batch=1).awaitTermination()
+        manifest = Manifest(spark, output)
+        assert (manifest.facts["last_batch"], manifest.version) == (N_PARTS - 1, N_PARTS)
+        return {table: spark.read.parquet(*folders) for table, folders in manifest.folders.items()}
 
     return run
 
 
 def test_publication_files(replay, odd_folder):
-    store = replay(publication_files)
-    assert_rows(publication_files.read(store), brute_force.file_publications(odd_folder))
+    tables = replay(jobs.start_publication_files)
+    assert_rows(jobs.first_in_files(tables["publications"]), brute_force.file_publications(odd_folder))
     files = table_rows(odd_folder, "publication_files")
     statuses = [(file_no, name, brute_force.read_file(name, content)[1]) for file_no, name, content, _ in files]
-    assert_rows(store.read(QUARANTINE), [row for row in statuses if row[2] != "ok"])
+    assert_rows(tables["refused_files"], [row for row in statuses if row[2] != "ok"])
 
 
 def test_mention_alerts(replay, odd_folder):
-    alerts = rows_of(mention_alerts.read(replay(mention_alerts)))
+    alerts = rows_of(replay(jobs.start_mention_alerts)["alerts"])
     allowed = set(stated_rows(odd_folder, "mentioning_rows"))
     assert set(alerts) <= allowed
     assert sorted(alert[:3] for alert in alerts) == sorted({row[:3] for row in allowed})
 
 
 def test_journal_ranking(replay, odd_folder):
-    store = replay(journal_ranking)
-    assert_rows(journal_ranking.read(store), stated_rows(odd_folder, "journals_by_breadth"))
+    tables = replay(jobs.start_journal_ranking)
+    assert_rows(tables["ranking"], stated_rows(odd_folder, "journals_by_breadth"))
     pairs = [(row[0], row[1], row[5]) for row in stated_rows(odd_folder, "journal_mentions")]
-    assert_rows(journal_ranking.JOURNAL_MENTIONS.read(store), pairs)
+    assert_rows(jobs.net_mentions(tables["journal_mentions"]), pairs)
 
 
 def test_weekly_counts(replay, odd_folder):
-    assert_rows(weekly_counts.read(replay(weekly_counts)), stated_rows(odd_folder, "weekly_drug_counts"))
+    counts = replay(jobs.start_weekly_counts)["weekly_counts"]
+    assert_rows(jobs.weekly_totals(counts), stated_rows(odd_folder, "weekly_drug_counts"))
 
 
 def test_trial_reports(replay, odd_folder):
-    assert_rows(trial_reports.read(replay(trial_reports)), stated_rows(odd_folder, "trial_publication_pairs"))
+    assert_rows(replay(jobs.start_trial_reports)["pairs"], stated_rows(odd_folder, "trial_publication_pairs"))
