@@ -28,9 +28,8 @@ def many_partitions(settings):
 
 def test_salted_join_loses_and_doubles_nothing(spark, rng):
     left, right = ([(rng.choice([0, 0, 0, 1, 2, rng.randint(3, 30)]), i) for i in range(90)] for _ in range(2))
-    joined = skew.salted_join(
-        spark.createDataFrame(left, "key int, a int"), spark.createDataFrame(right, "key int, b int"), ["key"], share=4
-    )
+    sides = spark.createDataFrame(left, "key int, a int"), spark.createDataFrame(right, "key int, b int")
+    joined = skew.salted_join(*sides, ["key"], rows_per_salt=4)
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
