@@ -75,20 +75,14 @@ def _tag_by_joins(documents: DataFrame, drugs: DataFrame, keys: list[str]) -> Da
         .checkpoint()
     )
 
-    word = F.pmod(F.shiftright("anchor", 18), F.lit(BLOOM_WORDS))
-    bits = F.lit(0).cast("bigint")
-    for shift in (0, 6, 12):
-        place = F.shiftright("anchor", shift).bitwiseAND(63)
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    bloom_filter = anchors.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    may_be_anchor = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-
-    places = (
+    windows = (
         titles.withColumn("width", F.explode(F.lit(widths_in_use).cast("array<int>")))
         .where(F.length("bytes") >= F.col("width"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") - F.col("width") + 1)))
         .select(*keys, "start", F.xxhash64(F.substring("bytes", F.col("start"), F.col("width"))).alias("anchor"))
-        .join(F.broadcast(bloom_filter), may_be_anchor, "left_semi")
+    )
+    places = (
+        pass_bloom_filter(windows, anchors)
         .join(anchors, "anchor")
         .groupBy(keys)
         .agg(F.collect_list(F.struct("start", "size")).alias("places"))
@@ -104,6 +98,21 @@ def _tag_by_joins(documents: DataFrame, drugs: DataFrame, keys: list[str]) -> Da
     return documents.join(found, keys, "left").select(*documents.columns, F.coalesce("drugs", F.array()).alias("drugs"))
 
 
+def pass_bloom_filter(windows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most `windows` whose 64-bit hash `anchor` is not in `anchors`, and none whose hash is.
+
+    The filter is a table of at most `BLOOM_WORDS` rows. Each hash picks one of them, and three of its bits.
+    """
+    word = F.pmod(F.shiftright("anchor", 18), F.lit(BLOOM_WORDS))
+    bits = F.lit(0).cast("bigint")
+    for shift in (0, 6, 12):
+        place = F.shiftright("anchor", shift).bitwiseAND(63)
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bloom_filter = anchors.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    may_be_anchor = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return windows.join(F.broadcast(bloom_filter), may_be_anchor, "left_semi")
+
+
 def one_edit_pairs(words: DataFrame, names: DataFrame) -> DataFrame:
     """Pairs of a distinct `word` and `name` where one inserted, deleted or replaced character makes them equal.
 

@@ -33,6 +33,13 @@ def test_salted_join_loses_and_doubles_nothing(spark, rng):
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
+def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
+    rows, is_match = spark.range(200_000).withColumn("anchor", F.xxhash64("id")), F.col("id") < 50_000
+    kept = matching.pass_bloom_filter(rows, rows.where(is_match))
+    assert kept.where(is_match).count() == 50_000
+    assert kept.count() < 50_500
+
+
 def test_numbers_have_no_gaps(spark, rng):
     values = rng.sample(range(-10**12, 10**12), 500)
     table = spark.createDataFrame([(value,) for value in values], "value bigint")
