@@ -308,7 +308,7 @@ def similar_journals(spark: SparkSession, folder: str) -> DataFrame:
 
     members = drug_journal_links(nodes, links).select(F.col("journal_id").alias("set"), F.col("drug_id").alias("item"))
     return (
-        similar_sets(members.distinct(), MIN_JOURNAL_SIMILARITY, MIN_JOURNAL_DRUGS)
+        similar_sets(members, MIN_JOURNAL_SIMILARITY, MIN_JOURNAL_DRUGS)
         .withColumnsRenamed({"set_a": "journal_a_id", "set_b": "journal_b_id"})
         .withColumn("jaccard", F.col("n_shared") / F.col("n_either"))
     )

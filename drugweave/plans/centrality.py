@@ -142,7 +142,7 @@ def journal_drug_authority(spark: SparkSession, folder: str) -> DataFrame:
     node_paths, link_paths = locate_graph(spark, folder)
     nodes = spark.read.schema(model.NODES).parquet(*node_paths)
     links = spark.read.schema(model.LINKS).parquet(*link_paths)
-    drug_journal_links(nodes, links).select("drug_id", "journal_id").distinct().write.parquet(f"{work}/coverage")
+    drug_journal_links(nodes, links).select("drug_id", "journal_id").write.parquet(f"{work}/coverage")
     coverage = spark.read.parquet(f"{work}/coverage")
 
     def sum_over_links(scores: DataFrame, sender: str, receiver: str) -> DataFrame:

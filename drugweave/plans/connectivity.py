@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from drugweave import model
 from drugweave.plans.affinity import drug_pairs
 from drugweave.plans.cleaning import clean_documents
-from drugweave.plans.graph import judge_links, locate_graph, sound_links, undirected_edges
+from drugweave.plans.graph import locate_graph, sound_links, undirected_edges
 from drugweave.sources.folders import ensure_checkpoint_dir, scratch_folder
 
 ROWS_PER_CHUNK = 1_000_000
@@ -121,11 +121,10 @@ def graph_components(spark: SparkSession, folder: str) -> DataFrame:
     nodes = spark.read.schema(model.NODES).parquet(*node_paths)
     links = spark.read.schema(model.LINKS).parquet(*link_paths)
 
-    legal = judge_links(nodes, links).where(F.col("reason").isNull())
-    components = connected_components(legal.withColumnsRenamed({"node_a_id": "src", "node_b_id": "dst"}))
+    edges = sound_links(nodes, links).select(F.col("node_a_id").alias("src"), F.col("node_b_id").alias("dst"))
     members = (
         nodes.select("id", "type")
-        .join(components, "id", "left")
+        .join(connected_components(edges), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
         .checkpoint()
     )

@@ -3,9 +3,8 @@
 A published link leads from a journal to a document. A mention link leads from a drug to a document or a journal.
 A stored link is *legal* if it is one of these, and *sound* if it is also the first legal link between its two nodes.
 
-A few journals and drugs start a large share of all links. Adaptive execution splits such a hub over many tasks, but
-only in a join that has a shuffle of its own on both sides and whose layout no later step relies on. A null-safe join
-always qualifies, which is why some joins on node ids use `eqNullSafe` although the ids are never null.
+A few journals and drugs start a large share of all links, and one link may be stored any number of times. So repeats
+are reduced in every task before the first shuffle, and adaptive execution splits the hubs in the joins that follow.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,23 +72,26 @@ def judge_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def sound_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The first legal link between each two nodes, as `LINK_COLUMNS` and `node_b_type`.
 
+    Only one link type can be legal between two nodes, so the first link of each type is found before any is judged.
     A published link always has the date of its document, whatever was stored with it.
     """
     starts = nodes.where(F.col("type").isin(model.JOURNAL_NODE, model.DRUG_NODE)).select(
-        F.col("id").alias("start_id"), F.col("type").alias("node_a_type")
+        F.col("id").alias("node_a_id"), F.col("type").alias("node_a_type")
     )
     ends = nodes.select(
         F.col("id").alias("node_b_id"), F.col("type").alias("node_b_type"), F.col("date").alias("node_b_date")
     )
-    date = F.when(F.col("type") == model.PUBLISHED_LINK, F.col("node_b_date")).otherwise(F.col("date"))
     return (
-        links.join(ends, "node_b_id")
-        .join(starts, F.col("node_a_id").eqNullSafe(F.col("start_id")))
+        links.groupBy("node_a_id", "node_b_id", "type")
+        .agg(F.min("link_no").alias("link_no"), F.min_by("date", "link_no").alias("date"))
+        .join(starts, "node_a_id")
+        .join(ends, "node_b_id")
         .where(link_fault(F.col("type"), F.col("node_a_type"), F.col("node_b_type")).isNull())
-        .groupBy("node_a_id", "node_b_id", "type", "node_b_type")
-        .agg(F.min("link_no").alias("link_no"), F.min_by(date, "link_no").alias("date"))
-        .withColumn("id", F.concat_ws("_", "node_a_id", "node_b_id"))
-        .withColumn("mention_type", mention_type(F.col("type"), F.col("node_b_type")))
+        .withColumns({
+            "id": F.concat_ws("_", "node_a_id", "node_b_id"),
+            "mention_type": mention_type(F.col("type"), F.col("node_b_type")),
+            "date": F.when(F.col("type") == model.PUBLISHED_LINK, F.col("node_b_date")).otherwise(F.col("date")),
+        })
         .select(*model.LINK_COLUMNS, "node_b_type")
     )
 
@@ -104,7 +106,7 @@ def undirected_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def drug_journal_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """`drug_id, drug, journal_id, journal` for each legal link from a drug to a journal, repeats included.
+    """`drug_id, drug, journal_id, journal` for each sound link from a drug to a journal.
 
     Nodes are numbered type by type, so a filter on the range of the journals' ids lets Parquet skip the many row
     groups that only hold links to documents.
@@ -118,8 +120,10 @@ def drug_journal_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     lowest, highest = journals.agg(F.min("journal_id"), F.max("journal_id")).first()
     return (
         links.where((F.col("type") == model.MENTION_LINK) & F.col("node_b_id").between(lowest, highest))
-        .join(journals, F.col("node_b_id").eqNullSafe(F.col("journal_id")))
-        .join(drugs, F.col("node_a_id").eqNullSafe(F.col("drug_id")))
+        .select(F.col("node_a_id").alias("drug_id"), F.col("node_b_id").alias("journal_id"))
+        .distinct()
+        .join(journals, "journal_id")
+        .join(drugs, "drug_id")
         .select("drug_id", "drug", "journal_id", "journal")
     )
 

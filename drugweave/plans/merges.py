@@ -271,7 +271,7 @@ def merge_graph_links(spark: SparkSession, folder: str, output: str | None = Non
         to_journals = to_journals.join(kept, ["node_a_id", "node_b_id"], "left_anti")
 
         added = number_links(to_documents, to_journals, first_link_no)
-        illegal = judge_links(nodes, added).where(F.col("reason").isNotNull()).select("id", "reason").first()
+        illegal = judge_links(nodes, added).select("id", "reason").dropna().orderBy("id").first()
         if illegal:
             raise TypeError(f"Link {illegal.id} is illegal: {illegal.reason}")
         added.write.parquet(manifest.new_folder("links", append=True))

@@ -20,6 +20,9 @@ from drugweave.operators.skew import salted_join
 from drugweave.plans.cleaning import curated_documents, curated_drugs
 from drugweave.sources.folders import ensure_checkpoint_dir, scratch_folder
 
+# Up to this many words, a title is searched for repeats within its own row.
+MAX_SEARCHED_WORDS = 50
+
 # What is searched for when no searches are given.
 SAVED_SEARCHES = ("velquorin relapse children", "randomised trial orquenol", "sleep quality night workers")
 N_RESULTS = 20
@@ -63,12 +66,20 @@ def title_word_index(spark: SparkSession, folder: str, output: str | None = None
     vocabulary = titles.select(F.explode(F.array_distinct("words")).alias("word"))
     vocabulary.groupBy("word").agg(F.count("*").alias("n_documents")).write.parquet(work)
 
-    (
-        # Whole titles are partitioned by document first, so grouping their far more numerous words needs no shuffle.
-        titles.repartition("row_no")
-        .select("source", "row_no", F.posexplode("words").alias("index", "word"))
+    # Most words stand once in their title, and need no grouping. In a long title, finding that out for every word would
+    # take quadratic time, so all of its words are grouped.
+    occurrences = titles.select("*", F.posexplode("words").alias("index", "word"))
+    n_words = F.size("words")
+    stands_once = (n_words <= MAX_SEARCHED_WORDS) & (F.size(F.array_remove("words", F.col("word"))) == n_words - 1)
+    single_words = occurrences.where(stands_once).withColumn("positions", F.array(F.col("index") + 1))
+    other_words = (
+        occurrences.where(~stands_once)
         .groupBy("row_no", "source", "word")
         .agg(F.sort_array(F.collect_list(F.col("index") + 1)).alias("positions"))
+    )
+    (
+        single_words.select(other_words.columns)
+        .unionByName(other_words)
         .join(spark.read.parquet(work), "word")
         .select("word", "source", "row_no", "positions", "n_documents")
         .hint("rebalance", "word")
@@ -87,10 +98,9 @@ def search_titles(spark: SparkSession, folder: str, searches: Sequence[str] = SA
     ensure_checkpoint_dir(spark)
     raw_publications = spark.read.schema(model.RAW_PUBLICATIONS).parquet(f"{folder}/raw_publications.parquet")
     raw_trials = spark.read.schema(model.RAW_TRIALS).parquet(f"{folder}/raw_trials.parquet")
-    terms = (
-        spark.createDataFrame(pa.table({"search": pa.array(set(searches), pa.string())}))
-        .withColumn("word", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("search"), F.lit(WORD), 0))))
-    )
+    texts = spark.createDataFrame(pa.table({"search": pa.array(set(searches), pa.string())}))
+    search_words = F.array_distinct(F.regexp_extract_all(F.lower("search"), F.lit(WORD), 0))
+    terms = texts.withColumn("word", F.explode(search_words))
 
     wanted = F.regexp_extract_all(F.lower(F.lit(" ".join(searches))), F.lit(WORD), 0)
     titles = (

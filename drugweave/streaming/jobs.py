@@ -23,7 +23,7 @@ from drugweave.operators.matching import tag_drugs
 from drugweave.operators.skew import MAX_BROADCAST_ROWS, salted_join, with_rank
 from drugweave.plans.cleaning import clean_documents, clean_file_records, curated_drugs
 from drugweave.sources.files import parse_files
-from drugweave.sources.folders import MAX_TABLE_FOLDERS, Manifest, ensure_checkpoint_dir, scratch_folder
+from drugweave.sources.folders import MAX_TABLE_FOLDERS, Manifest, ensure_checkpoint_dir
 
 FILES_PER_BATCH = 1000
 AVAILABLE_NOW = {"availableNow": True}
@@ -114,14 +114,12 @@ def start_mention_alerts(
     )
 
     def append_alerts(new_titles: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch is computed, as deduplication saves its state on the way. Reading it back also leaves
-        # the stream's own session, in which a stateful query turns off adaptive plans and skew joins.
-        work = scratch_folder(spark, "batch")
-        new_titles.write.parquet(work)
+        # Even a repeated batch is computed, as deduplication saves its state on the way.
+        new_titles = new_titles.checkpoint()
         if batch_id <= manifest.facts.get("last_batch", -1):
             return
         (
-            tag_drugs(spark.read.schema(new_titles.schema).parquet(work), drugs)
+            tag_drugs(new_titles, drugs)
             .select(F.explode("drugs").alias("drug"), "source", "title", "row_no")
             .write.parquet(manifest.new_folder("alerts", append=True))
         )
@@ -163,16 +161,13 @@ def start_weekly_counts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch is computed, as deduplication saves its state on the way.
-        work = scratch_folder(spark, "batch")
-        batch.write.parquet(work)
-        if batch_id <= manifest.facts.get("last_batch", -1):
-            return
         per_title = (
-            spark.read.schema(batch.schema)
-            .parquet(work)
-            .groupBy("week_start", "title")
+            batch.groupBy("week_start", "title")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_titles").alias("n_titles"))
+            .checkpoint()
         )
+        if batch_id <= manifest.facts.get("last_batch", -1):
+            return
         mentions = tag_drugs(per_title, drugs, keys=["week_start", "title"]).withColumn("drug", F.explode("drugs"))
         weekly_totals(mentions).write.parquet(manifest.new_folder("weekly_counts", append=True))
         if len(manifest.folders["weekly_counts"]) > MAX_TABLE_FOLDERS:
