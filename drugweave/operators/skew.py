@@ -18,6 +18,18 @@ ROW_BITS = 33
 SAMPLED_PER_SALT = 20
 
 
+def spread_small_scan(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a scan of few files over all cores, for text that takes much longer to process than to read.
+
+    Spark cuts such files into one split per core, but all rows of a Parquet row group fall into the same split. An
+    input with enough files or bytes to fill the cluster is never shuffled here.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, key)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str = "position", start: int = 0) -> DataFrame:
     """Number the rows from `start` without gaps, by an `order` that has no ties.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.functions.columns import MIDNIGHT_UTC, MISSING_MARKERS, MONTH_FIRST, WHITE_SPACE, clean_text, parse_date
-from drugweave.operators.skew import number_rows
+from drugweave.operators.skew import number_rows, spread_small_scan
 from drugweave.sources.files import file_records, parse_files
 from drugweave.sources.folders import ensure_checkpoint_dir, scratch_folder
 
@@ -48,10 +48,7 @@ def clean_documents(raw: DataFrame, source: str) -> DataFrame:
 
     Other columns stay. A trial's id comes from a register, and keeps its case and padding.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if not raw.isStreaming and raw.rdd.getNumPartitions() < cores:
-        # Cleaning takes much longer than scanning, so an input too small to fill the cores is spread over them first.
-        raw = raw.repartition(cores, "row_no")
+    raw = spread_small_scan(raw, "row_no")
     if source == model.TRIAL:
         raw = raw.withColumnRenamed("scientific_title", "title")
         base_id = F.when(~F.col("id").isin(MISSING_MARKERS), F.col("id"))
@@ -123,9 +120,11 @@ def parse_document_dates(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("raw_date").contains("/"), "day_first")
         .otherwise("named_month")
     )
+    publications = raw_publications.select(F.lit(model.PUBLICATION).alias("source"), "row_no", "date")
+    trials = raw_trials.select(F.lit(model.TRIAL).alias("source"), "row_no", "date")
     dates = (
-        raw_publications.select(F.lit(model.PUBLICATION).alias("source"), "row_no", "date")
-        .unionByName(raw_trials.select(F.lit(model.TRIAL).alias("source"), "row_no", "date"))
+        spread_small_scan(publications, "row_no")
+        .unionByName(spread_small_scan(trials, "row_no"))
         .withColumns({"raw_date": F.trim("date"), "date": parse_date(F.col("date"))})
         .select("source", "row_no", reading.alias("reading"), "date")
         .checkpoint()
@@ -222,7 +221,7 @@ def check_publication_files(spark: SparkSession, folder: str, output: str | None
     files = spark.read.schema(model.PUBLICATION_FILES).parquet(f"{folder}/publication_files.parquet")
 
     verdicts = (
-        parse_files(files)
+        parse_files(spread_small_scan(files, "file_no"))
         .select("file_no", "format", "status", F.array_size("records").cast("bigint").alias("n_records"))
         .checkpoint()
     )
@@ -234,13 +233,13 @@ def check_publication_files(spark: SparkSession, folder: str, output: str | None
 def read_publication_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records of the readable CSV files, each with its place in its file."""
     files = spark.read.schema(model.PUBLICATION_FILES).parquet(f"{folder}/publication_files.parquet")
-    return file_records(parse_files(files, formats=["csv"]))
+    return file_records(parse_files(spread_small_scan(files, "file_no"), formats=["csv"]))
 
 
 def read_publication_json(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records of the JSON files that are readable once their trailing commas are repaired."""
     files = spark.read.schema(model.PUBLICATION_FILES).parquet(f"{folder}/publication_files.parquet")
-    return records_with_report(parse_files(files, formats=["json"]))
+    return records_with_report(parse_files(spread_small_scan(files, "file_no"), formats=["json"]))
 
 
 def records_with_report(parsed_files: DataFrame) -> DataFrame:
@@ -255,7 +254,8 @@ def records_with_report(parsed_files: DataFrame) -> DataFrame:
 def ingest_publication_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one cleaned table `publications` from all delivered files, and `refused_files` beside it."""
     files = spark.read.schema(model.PUBLICATION_FILES).parquet(f"{folder}/publication_files.parquet")
-    return ingest_parsed_files(parse_files(files), output or scratch_folder(spark, "ingested"))
+    parsed_files = parse_files(spread_small_scan(files, "file_no"))
+    return ingest_parsed_files(parsed_files, output or scratch_folder(spark, "ingested"))
 
 
 def ingest_parsed_files(parsed_files: DataFrame, output: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.functions.columns import WHITE_SPACE, WORD, clean_text, parse_date, utc_date
+from drugweave.operators.skew import spread_small_scan
 from drugweave.plans.cleaning import clean_documents, curated_documents
 from drugweave.sources.folders import ensure_checkpoint_dir, scratch_folder
 
@@ -21,8 +22,14 @@ def dropped_rows(spark: SparkSession, folder: str, output: str | None = None) ->
         "source": F.lit(model.DRUG),
         "key": F.btrim(clean_text(F.col("drug")), F.lit(WHITE_SPACE)),
     })
-    publications = raw_publications.withColumns({"source": F.lit(model.PUBLICATION), "key": clean_text(F.col("title"))})
-    trials = raw_trials.withColumns({"source": F.lit(model.TRIAL), "key": clean_text(F.col("scientific_title"))})
+    publications = spread_small_scan(raw_publications, "row_no").withColumns({
+        "source": F.lit(model.PUBLICATION),
+        "key": clean_text(F.col("title")),
+    })
+    trials = spread_small_scan(raw_trials, "row_no").withColumns({
+        "source": F.lit(model.TRIAL),
+        "key": clean_text(F.col("scientific_title")),
+    })
     rows = (
         drugs.unionByName(publications, allowMissingColumns=True)
         .unionByName(trials, allowMissingColumns=True)

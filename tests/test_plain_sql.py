@@ -25,6 +25,12 @@ def test_the_odd_tables_give_every_job_something_to_do(odd_folder):
     assert [name for name in STATED_JOBS if not stated_rows(odd_folder, name)] == []
 
 
+def test_a_long_title_is_indexed_to_its_end(spark, tmp_path):
+    title = " ".join(f"w{place % 700}" for place in range(1000)) + " last"
+    folder = write_tables(tmp_path, raw_publications=[(0, None, title), (1, None, "w1 last w1")])
+    assert_rows(JOBS["title_word_index"](spark, folder), stated_rows(folder, "title_word_index"))
+
+
 def test_every_job_is_documented():
     text = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
     assert sorted(re.findall(r"^### (\w+)", text, re.MULTILINE)) == sorted(JOBS)

@@ -56,6 +56,12 @@ def test_the_links_of_a_hub_are_checked_by_several_tasks(skewed):
     assert "skew=true" in final_plan(graph.sound_links(nodes, links).agg(F.max("link_no")))
 
 
+def test_repeated_links_are_reduced_before_any_shuffle(odd_graph):
+    plan = final_plan(graph.sound_links(*odd_graph))
+    between_aggregate_and_scan = plan.split("partial_min(link_no")[1].split("FileScan")[0]
+    assert "Exchange" not in between_aggregate_and_scan and "Join" not in between_aggregate_and_scan
+
+
 def test_copies_and_losers_are_dropped_before_the_shuffle(spark, small_folder):
     raw = [spark.read.parquet(f"{small_folder}/{table}.parquet") for table in ("raw_publications", "raw_trials")]
     assert re.search(r"Exchange.*partial_min_by", final_plan(curated_documents(*raw)), re.DOTALL)
@@ -63,6 +69,18 @@ def test_copies_and_losers_are_dropped_before_the_shuffle(spark, small_folder):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", final_plan(top), re.DOTALL)
 
 
+def test_only_scans_that_would_leave_cores_idle_are_spread(spark, settings, tmp_path):
+    settings({"spark.sql.files.openCostInBytes": "1000"})
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(100_000, numPartitions=1).write.parquet(f"{tmp_path}/one_row_group")
+    spark.range(100_000, numPartitions=cores).write.parquet(f"{tmp_path}/many_files")
+
+    spread = skew.spread_small_scan(spark.read.parquet(f"{tmp_path}/one_row_group"), "id")
+    assert spread.select(F.spark_partition_id()).distinct().count() == cores
+    many_files = spark.read.parquet(f"{tmp_path}/many_files")
+    assert skew.spread_small_scan(many_files, "id") is many_files
+
+
 def test_numbering_keeps_all_partitions_busy_and_depends_on_no_executor(skewed):
     numbered = skew.number_rows(skewed, ["key", "value"])
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 120_000 / 16
