@@ -128,6 +128,9 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
             graph.import_json_graph(spark, args.json, args.graph)
         case "job":
             options = {name: getattr(args, name) for name in ("names", "searches") if getattr(args, name)}
+            needed = {"names", "searches"}.intersection(inspect.signature(JOBS[args.name]).parameters)
+            if missing := needed - set(options):
+                raise ValueError(f"The job {args.name} needs --{missing.pop()}")
             if args.tables:
                 options["output"] = args.tables
             result = JOBS[args.name](spark, args.folder, **options)

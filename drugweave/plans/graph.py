@@ -9,6 +9,7 @@ are reduced in every task before the first shuffle, and adaptive execution split
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from drugweave import model
 from drugweave.functions.columns import MIDNIGHT_UTC
@@ -29,11 +30,18 @@ JSON_LINK = f"id string, type int, node_a struct<{JSON_NODE}>, node_b struct<{JS
 
 
 def locate_graph(spark: SparkSession, location: str) -> tuple[list[str], list[str]]:
-    """The paths of a graph's nodes and links: those of its latest build or merge, or else the two saved tables."""
+    """The paths of a graph's nodes and links: those of its latest build or merge, or else the two saved tables.
+
+    A declared schema reads absent columns as null, so saved tables that lack one raise `ValueError` here.
+    """
     folders = Manifest(spark, location).folders
     if "nodes" in folders and "links" in folders:
         return folders["nodes"], folders["links"]
-    return [f"{location}/saved_nodes.parquet"], [f"{location}/saved_links.parquet"]
+    nodes, links = f"{location}/saved_nodes.parquet", f"{location}/saved_links.parquet"
+    for path, schema in ((nodes, model.NODES), (links, model.LINKS)):
+        if absent := set(StructType.fromDDL(schema).names) - set(spark.read.parquet(path).columns):
+            raise ValueError(f"{path} is no table of a graph: it lacks {', '.join(sorted(absent))}")
+    return [nodes], [links]
 
 
 def link_fault(link_type: Column, start_type: Column, end_type: Column) -> Column:
@@ -276,14 +284,13 @@ def repair_saved_graph(spark: SparkSession, folder: str, output: str | None = No
     return spark.read.parquet(*manifest.folders["links"])
 
 
-def export_nested_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export a graph as JSON Lines in which each link carries both its nodes, and return the links as read back.
+def write_nested_graph(spark: SparkSession, location: str, manifest: Manifest) -> DataFrame:
+    """Write the JSON tables of an export without committing them, and return the links as read back.
 
     Nodes of different types have different keys, which one struct column cannot express. So each node is rendered
-    once, and its text is set into the links that touch it. An earlier export in `output` is replaced.
+    once, and its text is set into the links that touch it.
     """
-    manifest = Manifest(spark, output or scratch_folder(spark, "export"))
-    node_paths, link_paths = locate_graph(spark, folder)
+    node_paths, link_paths = locate_graph(spark, location)
     nodes = spark.read.schema(model.NODES).parquet(*node_paths)
     links = spark.read.schema(model.LINKS).parquet(*link_paths)
 
@@ -307,16 +314,31 @@ def export_nested_graph(spark: SparkSession, folder: str, output: str | None = N
         .select(F.concat(unclosed, F.lit(',"node_a":'), "node_a", F.lit(',"node_b":'), "node_b", F.lit("}")))
         .write.text(manifest.new_folder("json_links"))
     )
-    manifest.commit(id_state=nodes.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0])
+    manifest.facts["id_state"] = nodes.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
     return spark.read.json(
         manifest.folders["json_links"], f"link_no bigint, {JSON_LINK}", mode="FAILFAST", lineSep="\n"
     )
 
 
+def export_nested_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export a graph as JSON Lines in which each link carries both its nodes, and return the links as read back.
+
+    An earlier export in `output` is replaced, and a flat table that was made from it no longer counts.
+    """
+    manifest = Manifest(spark, output or scratch_folder(spark, "export"))
+    nested_links = write_nested_graph(spark, folder, manifest)
+    manifest.folders.pop("flat_mentions", None)
+    manifest.commit()
+    return nested_links
+
+
 def flatten_nested_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export a graph as nested JSON, then write the mention links of those files as the plain table `flat_mentions`."""
-    output = output or scratch_folder(spark, "export")
-    nested_links = export_nested_graph(spark, folder, output)
+    """Export a graph as nested JSON, then write the mention links of those files as the plain table `flat_mentions`.
+
+    The export and the flat table replace their earlier versions in `output` together.
+    """
+    manifest = Manifest(spark, output or scratch_folder(spark, "export"))
+    nested_links = write_nested_graph(spark, folder, manifest)
 
     flat = nested_links.where(F.col("type") == model.MENTION_LINK).select(
         "id",
@@ -327,8 +349,9 @@ def flatten_nested_graph(spark: SparkSession, folder: str, output: str | None =
         F.substring_index("node_b.date", "T", 1).cast("date").alias("node_b_date"),
         F.col("node_b.base_id").alias("node_b_base_id"),
     )
-    flat.write.parquet(f"{output}/flat_mentions")
-    return spark.read.parquet(f"{output}/flat_mentions")
+    flat.write.parquet(manifest.new_folder("flat_mentions"))
+    manifest.commit()
+    return spark.read.parquet(*manifest.folders["flat_mentions"])
 
 
 def import_json_graph(spark: SparkSession, location: str, output: str) -> None:
@@ -354,7 +377,9 @@ def import_json_graph(spark: SparkSession, location: str, output: str) -> None:
     nodes.withColumn("date", date).write.parquet(manifest.new_folder("nodes"))
     links.select(
         F.col("link_no").cast("bigint"),
+        F.concat_ws("_", "node_a.id", "node_b.id").alias("id"),
         "type",
+        mention_type(F.col("type"), F.col("node_b.type")).alias("mention_type"),
         F.col("node_a.id").alias("node_a_id"),
         F.col("node_b.id").alias("node_b_id"),
         date.alias("date"),

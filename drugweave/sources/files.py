@@ -15,6 +15,8 @@ import json
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
@@ -22,11 +24,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from drugweave.functions.columns import MISSING_MARKERS
 from drugweave.model import PUBLICATION_FIELDS
-from drugweave.operators.skew import ROW_BITS
+from drugweave.operators.skew import number_rows
 from drugweave.sources.folders import scratch_folder
 
 FORMATS = ("csv", "json")
@@ -34,11 +35,16 @@ FORMATS = ("csv", "json")
 # CSV files beyond this size are read in parts by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
-# Spark's own CSV reader gives each multi-line file to one task, which is fine up to this size.
-ONE_TASK_BYTES = 1 << 30
+# A JSON array cannot be split, and takes many times its size in memory. A larger one is refused as `too_large`.
+MAX_JSON_BYTES = 256 << 20
 
-# Quotes are doubled inside quoted fields, which may span lines; backslash and NUL are ordinary characters.
-CSV_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# The most file names that are sent to every executor.
+MAX_BROADCAST_FILES = 200_000
+
+# What file systems and writers leave beside the data. Nothing else in a folder is passed over.
+MARKER_NAME = r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_.*|\..*\.crc"
+
+GLOB_CHARACTER = r"([\\*?\[\]{}])"
 
 # Trailing commas that hand-edited JSON files have, and what replaces them, in the order applied.
 TRAILING_COMMAS = ((r",[ \t\r\n]+}", "}"), (r",[ \t\r\n]+\]", "]"))
@@ -56,22 +62,103 @@ FIRST_RECORD = rf"\A(?:\r?\n)*+((?:{CSV_FIELD},)*+{CSV_FIELD}\n)"
 EMPTY_AUTHORITY = r"(?<=:)//(?=/)"
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+class SingleFile(NamedTuple):
+    """A file that was named itself, or that Spark would not list."""
+
+    path_no: int
+    uri: str
+    length: int
+    modified: int
+
+
+def resolve_paths(spark: SparkSession, paths: Sequence[str]) -> tuple[list[tuple[int, str]], list[SingleFile]]:
+    """Sort paths into folders and globs, which Spark lists, and single files. Both keep their place in `paths`.
+
+    A path that exists is taken literally. Spark passes over every name that starts with `_` or `.`, so those are
+    looked up level by level. A path that matches nothing raises `FileNotFoundError`.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    trees, singles = [], []
+    for path_no, path in enumerate(paths):
+        file_system = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        if file_system.exists(hadoop_path(path)):
+            pattern, entries = re.sub(GLOB_CHARACTER, r"\\\1", path), [file_system.getFileStatus(hadoop_path(path))]
+        elif file_system.globStatus(hadoop_path(path)):
+            trees.append((path_no, path))
+            last_part = spark._jvm.org.apache.hadoop.fs.GlobFilter(hadoop_path(path).getName())
+            hidden = hadoop_path(hadoop_path(path).getParent(), "[_.]*")
+            pattern, entries = path, list(file_system.globStatus(hidden, last_part))
+        else:
+            raise FileNotFoundError(path)
+        for depth in count():
+            if not file_system.globStatus(hadoop_path(pattern + "/*" * (depth + 1))):
+                break
+            entries += file_system.globStatus(hadoop_path(pattern + "/*" * depth + "/[_.]*"))
+
+        given_depth = file_system.makeQualified(hadoop_path(path)).depth()
+        for entry in entries:
+            uri = entry.getPath().toUri()
+            if any(re.fullmatch(MARKER_NAME, name) for name in uri.getPath().split("/")[given_depth + 1 :]):
+                continue
+            if entry.isDirectory():
+                trees.append((path_no, re.sub(GLOB_CHARACTER, r"\\\1", entry.getPath().toString())))
+            else:
+                plain_uri = re.sub(EMPTY_AUTHORITY, "", uri.toString())
+                singles.append(SingleFile(path_no, plain_uri, entry.getLen(), entry.getModificationTime()))
+    return trees, singles
+
+
+def files_version(spark: SparkSession, paths: Sequence[str]) -> list:
+    """A small value that changes with the order of `paths` and with the name, size or time of any file under them."""
+    trees, singles = resolve_paths(spark, paths)
+    listed = spark.read.format("binaryFile").load(sorted({path for _, path in trees}), recursiveFileLookup=True)
+    n_files, stamp = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return [list(paths), n_files, stamp, [list(file) for file in singles]]
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Number files from 1 in the order of `paths`; a folder or glob stands for its files in name order.
 
-    Returns `file_no`, `file_name` and `uri`. A file that is named twice keeps its first place, and a path that does
-    not exist is an error.
+    Returns the listing (`file_no, file_name, scan_no, uri, length`) and a lazy scan (`scan_no, uri, length, content`).
+    A file that is named twice keeps its first place. The names go straight from Spark's file index into a table, since
+    the scan leaves out empty files.
     """
-    uris = {}
-    for path in paths:
-        found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).inputFiles()
-        uris.update(dict.fromkeys(sorted(found)))
-    listing = pa.table({
-        "file_no": pa.array(range(1, len(uris) + 1), pa.int64()),
-        "file_name": pa.array([unquote(uri.rpartition("/")[2]) for uri in uris], pa.string()),
-        "uri": pa.array([re.sub(EMPTY_AUTHORITY, "", uri) for uri in uris], pa.string()),
-    })
-    return spark.createDataFrame(listing)
+    trees, singles = resolve_paths(spark, paths)
+    jvm, hadoop, configuration = spark._jvm, spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+
+    # Spark does not open a hidden file even when it is named, so it gets a copy under a plain name.
+    named = []
+    for file in singles:
+        readable = hadoop.Path(jvm.java.net.URI(file.uri))
+        if readable.getName().startswith(("_", ".")):
+            hidden, readable = readable, hadoop.Path(scratch_folder(spark, "copy") + readable.getName())
+            source, target = hidden.getFileSystem(configuration), readable.getFileSystem(configuration)
+            hadoop.FileUtil.copy(source, hidden, target, readable, False, configuration)
+        uri = re.sub(EMPTY_AUTHORITY, "", readable.toUri().toString())
+        named.append({"path_no": file.path_no, "origin": file.uri, "uri": uri})
+
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    scanned = [F.regexp_replace("_metadata.file_path", EMPTY_AUTHORITY, "").alias("uri"), "length", "content"]
+    literal_paths = sorted({re.sub(GLOB_CHARACTER, r"\\\1", unquote(file["uri"])) for file in named})
+    scan = reader.load(literal_paths).select(F.lit(0).alias("scan_no"), *scanned)
+    schema = pa.schema({"path_no": pa.int32(), "origin": pa.string(), "uri": pa.string()})
+    found = spark.createDataFrame(pa.Table.from_pylist(named, schema)).withColumn("scan_no", F.lit(0))
+    for scan_no, (path_no, path) in enumerate(trees, start=1):
+        tree = reader.load([path])
+        scan = scan.unionByName(tree.select(F.lit(scan_no).alias("scan_no"), *scanned))
+        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(tree._jdf.inputFiles())
+        indexed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+        uri = F.regexp_replace("value", EMPTY_AUTHORITY, "")
+        found = found.union(DataFrame(indexed, spark).select(F.lit(path_no), uri, uri, F.lit(scan_no)))
+
+    first_places = (
+        found.join(scan.drop("content"), ["scan_no", "uri"], "left")
+        .groupBy("origin")
+        .agg(F.min(F.struct("path_no", "scan_no", "uri", "length")).alias("first"))
+    )
+    file_name = F.url_decode(F.replace(F.substring_index("origin", "/", -1), F.lit("+"), F.lit("%2B")))
+    listing = number_rows(first_places, ["first.path_no", "origin"], "file_no", start=1)
+    return listing.select("file_no", file_name.alias("file_name"), "first.scan_no", "first.uri", "first.length"), scan
 
 
 def read_files(
@@ -80,71 +167,56 @@ def read_files(
     fields: Sequence[str] = PUBLICATION_FIELDS,
     formats: Sequence[str] = FORMATS,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    read_all_as: str | None = None,
 ) -> DataFrame:
-    """Parse the files under an ordered list of paths, each by its extension. `file_no` is a file's place from 1.
+    """Parse the files under an ordered list of paths. `file_no` is a file's place from 1.
 
-    Sizes are looked at first: large CSV files are read in parts, and empty or large foreign ones are never opened.
+    A file's extension tells its format, unless `read_all_as` does. Sizes are looked at first: large CSV files are read
+    in parts, and files that are empty, or large and unreadable, are never opened.
     """
-    paths = list(dict.fromkeys(paths))
-    listing = list_files(spark, paths)
-    length = F.col("length")
-    uri = F.regexp_replace("_metadata.file_path", EMPTY_AUTHORITY, "").alias("uri")
-    content = F.col("content").cast("string")
-    scan = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).select(uri, length, content)
-
-    extension = F.regexp_extract("file_name", r"\.(\w+)\z", 1)
-    way = (
-        F.when(length <= whole_file_bytes, "whole")
-        .when(length.isNull() | ~extension.isin(*formats), "unopened")
-        .otherwise(F.concat(F.lit("large "), extension))
+    listing, scan = list_files(spark, paths)
+    extension = F.lit(read_all_as) if read_all_as else F.regexp_extract("uri", r"\.(\w+)\z", 1)
+    file_format, length = F.when(extension.isin(*formats), extension), F.col("length")
+    is_whole = length <= F.when(file_format == "json", MAX_JSON_BYTES).otherwise(whole_file_bytes)
+    way = F.when(is_whole, "whole").when((file_format == "csv") & (length > 0), "in parts").otherwise("unopened")
+    n_files = dict(listing.groupBy(way).count().collect())
+
+    numbers = listing.select(F.struct("scan_no", "uri").alias("scanned"), "file_no", "file_name")
+    if sum(n_files.values()) <= MAX_BROADCAST_FILES:
+        numbers = F.broadcast(numbers)
+    # Only a plain bound on the length keeps the reader from opening larger files.
+    whole_files = scan.where((length <= max(whole_file_bytes, MAX_JSON_BYTES)) & is_whole).select(
+        F.struct("scan_no", "uri").alias("file_no"),
+        F.concat(F.lit("."), extension).alias("file_name"),
+        F.col("content").cast("string"),
     )
-    planned = listing.join(scan.select("uri", length), "uri", "left").withColumn("way", way)
-    ways = {row.way for row in planned.select("way").distinct().collect()}
-
-    files = listing.join(scan.where(length <= whole_file_bytes), "uri")
-    if "unopened" in ways:
-        files = files.unionByName(planned.where(F.col("way") == "unopened"), allowMissingColumns=True)
-    if "large json" in ways:
-        json_scan = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True, pathGlobFilter="*.json")
-        large_json = json_scan.where(length > whole_file_bytes).select(uri, content)
-        files = files.unionByName(listing.join(large_json, "uri"), allowMissingColumns=True)
-    parsed = parse_files(files, fields, formats)
-    if "large csv" in ways:
-        parsed = parsed.unionByName(parse_large_csv(planned.where(F.col("way") == "large csv"), fields))
+    parsed = parse_files(whole_files, fields, formats)
+    unnumbered = parsed.withColumnRenamed("file_no", "scanned").drop("file_name")
+    parsed = unnumbered.join(numbers, "scanned").select(parsed.columns)
+
+    if "unopened" in n_files:
+        status = F.when(file_format.isNull(), "unknown_extension").when(length > 0, "too_large").otherwise("empty")
+        unopened = listing.where(way == "unopened").withColumns({"format": file_format, "status": status})
+        parsed = parsed.unionByName(unopened.drop("scan_no", "uri", "length"), allowMissingColumns=True)
+    if "in parts" in n_files:
+        parsed = parsed.unionByName(parse_large_csv(listing.where(way == "in parts"), fields))
     return parsed
 
 
 def read_export(
-    spark: SparkSession, path: str, fields: Sequence[str], one_task_bytes: int = ONE_TASK_BYTES
+    spark: SparkSession, path: str, fields: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Read `fields` as text from an export, such as the drug list: a CSV file, or a folder of them with one header.
+    """Read `fields` as text from an export, such as the drug list: a CSV file of any name, or a folder of them.
 
-    `row_no` rises in reading order, files taken by name, and may have gaps. Fails if the header lacks one of `fields`.
+    `row_no` rises in reading order, files taken by name, and may have gaps. An export is of no use in part, so a file
+    that is damaged or lacks one of `fields` raises `ValueError`, whatever its size.
     """
-    sizes = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    if sizes.where(F.col("length") > one_task_bytes).isEmpty():
-        header = spark.read.options(**CSV_DIALECT).csv(path).columns
-        absent = [field for field in fields if field not in header]
-        if absent:
-            raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
-        schema = StructType([StructField(name, StringType()) for name in header])
-        records = (
-            spark.read.options(**CSV_DIALECT)
-            .csv(path, schema=schema, enforceSchema=False)
-            .select(
-                F.regexp_replace("_metadata.file_path", EMPTY_AUTHORITY, "").alias("uri"),
-                (F.monotonically_increasing_id() % (1 << ROW_BITS) + 1).alias("record_no"),
-                *fields,
-            )
-            .join(list_files(spark, [path]), "uri")
-        )
-    else:
-        parsed = read_files(spark, [path], fields, formats=["csv"])
-        refused = parsed.where(F.col("status") != "ok").select("file_name", "status").first()
-        if refused:
-            raise ValueError(f"Cannot read {refused.file_name} in {path}: {refused.status}")
-        records = file_records(parsed)
-    return records.select((F.shiftleft(F.col("file_no") - 1, 40) + F.col("record_no")).alias("row_no"), *fields)
+    parsed = read_files(spark, [path], fields, whole_file_bytes=whole_file_bytes, read_all_as="csv").checkpoint()
+    (refused,) = parsed.where(F.col("status") != "ok").agg(F.min(F.struct("file_name", "status"))).first()
+    if refused:
+        raise ValueError(f"Cannot read {refused.file_name} in {path}: {refused.status}")
+    row_no = F.shiftleft(F.col("file_no") - 1, 40) + F.col("record_no")
+    return file_records(parsed).select(row_no.alias("row_no"), *fields)
 
 
 def parse_files(
@@ -197,7 +269,7 @@ def parse_large_csv(listing: DataFrame, fields: Sequence[str]) -> DataFrame:
     spark = listing.sparkSession
     work = scratch_folder(spark, "large-csv")
     listing = listing.select("file_no", "file_name", "uri").checkpoint()
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(row.uri)) for row in listing.select("uri").collect()]
+    paths = [re.sub(GLOB_CHARACTER, r"\\\1", unquote(row.uri)) for row in listing.select("uri").collect()]
     lines = spark.read.text(paths, lineSep="\n").select(
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         "_metadata.file_path",

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.plans import cleaning
+from drugweave.sources import files as file_sources
 from drugweave.sources.files import (
     WHOLE_FILE_BYTES,
     file_records,
+    files_version,
     list_files,
     parse_files,
     parse_large_csv,
@@ -103,17 +105,59 @@ def test_large_files_are_cut_only_between_records(spark, tmp_path, settings, lin
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_piece)})
     rng = random.Random(lines_per_piece)
     files = [(f"{i:02d}.csv", "\n" * (i % 3) + random_csv(rng, 150, damage=0.3)) for i in range(16)]
-    listing = list_files(spark, write_files(tmp_path, files))
+    listing, _ = list_files(spark, write_files(tmp_path, files))
     parsed = parse_large_csv(listing, model.PUBLICATION_FIELDS)
     assert parsed.count() > 5 * len(files)
     assert_read_as_by_hand(parsed, numbered(files))
 
 
-@pytest.mark.parametrize("one_task_bytes", [1 << 30, 10])
-def test_exports_keep_their_order_and_text(spark, tmp_path, one_task_bytes):
-    header = "\ufeffdrug,extra,atccode\r\n"
-    write_files(tmp_path, [("2.csv", f'{header}"last\0",,L'), ("1.csv", f'{header}" a ""b""\n\\",e,007\r\n#x,,y\r\n')])
-    export = read_export(spark, str(tmp_path), model.DRUG_FIELDS, one_task_bytes)
-    assert rows_of(export.orderBy("row_no").drop("row_no")) == [("007", ' a "b"\n\\'), ("y", "#x"), ("L", "last\0")]
-    with pytest.raises(ValueError):
-        read_export(spark, str(tmp_path), model.TRIAL_FIELDS, one_task_bytes)
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 10])
+def test_exports_keep_their_order_and_text(spark, tmp_path, whole_file_bytes):
+    header = "﻿drug,extra,atccode,drug\r\n"
+    first = f'{header}" a ""b""\n\\",e,007\r\n#x,,y\r\n"two\r\nlines",,z,second drug column\r\n'
+    write_files(tmp_path, [("2.txt", f'{header}"last\0",,L'), ("1.csv", first)])
+    export = read_export(spark, str(tmp_path), model.DRUG_FIELDS, whole_file_bytes)
+    expected = [("007", ' a "b"\n\\'), ("y", "#x"), ("z", "two\r\nlines"), ("L", "last\0")]
+    assert rows_of(export.orderBy("row_no").drop("row_no")) == expected
+    with pytest.raises(ValueError, match="missing_column"):
+        read_export(spark, str(tmp_path), model.TRIAL_FIELDS, whole_file_bytes)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 10])
+@pytest.mark.parametrize("second_record", ['B,"unclosed', "B,one,too many"])
+def test_a_damaged_export_is_refused_at_any_size(spark, tmp_path, whole_file_bytes, second_record):
+    (path,) = write_files(tmp_path, [("drugs.csv", f"atccode,drug\nA,a\n{second_record}\nC,c\nD,d\n")])
+    with pytest.raises(ValueError, match="drugs.csv.*malformed"):
+        read_export(spark, path, model.DRUG_FIELDS, whole_file_bytes)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 10])
+def test_named_files_are_read_whatever_they_are_called(spark, tmp_path, whole_file_bytes):
+    files = [(name, f"{HEADER}\n1,{name},,") for name in ("p.csv", "_q.csv", ".q.csv", "e[1].csv", "_{a} *.csv")]
+    parsed = read_files(spark, write_files(tmp_path, files), whole_file_bytes=whole_file_bytes)
+    assert_read_as_by_hand(parsed, numbered(files))
+
+
+def test_folders_and_globs_pass_over_markers_only(spark, tmp_path):
+    folder = tmp_path / "in[1]"
+    for subfolder in ("_late", "_temporary", "z"):
+        (folder / subfolder).mkdir(parents=True)
+    data = [".q.csv", "_late/a.csv", "_notes.txt", "_q.csv", "p.csv", "z/_deep.csv"]
+    markers = ["_SUCCESS", ".gone.csv.crc", "_temporary/part.csv", "_temporary/_part.csv"]
+    write_files(folder, [(name, f"{HEADER}\n1,{name},,") for name in data + markers])
+    for path, names in ((str(folder), data), (f"{tmp_path}/*/*q.csv", [".q.csv", "_q.csv"])):
+        expected = [(name.rpartition("/")[2], f"{HEADER}\n1,{name},,") for name in names]
+        assert_read_as_by_hand(read_files(spark, [path]), numbered(expected))
+
+    before = files_version(spark, [str(folder)])
+    assert files_version(spark, [str(folder)]) == before
+    write_files(folder, [("_q.csv", "changed")])
+    assert files_version(spark, [str(folder)]) != before
+
+
+def test_an_oversized_json_file_is_set_aside_and_stops_no_other(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(file_sources, "MAX_JSON_BYTES", 100)
+    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    paths = write_files(tmp_path, [("huge.json", '[{"title": "%s"}]' % ("x" * 200)), ("ok.json", '[{"title": "t"}]')])
+    parsed = read_files(spark, paths, whole_file_bytes=10)
+    assert_rows(parsed.select("file_no", "status"), [(1, "too_large"), (2, "ok")])
