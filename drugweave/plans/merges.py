@@ -20,7 +20,7 @@ from drugweave.plans.graph import (
     sound_links,
 )
 from drugweave.plans.mentions import mentions_by_journal
-from drugweave.sources.folders import MAX_TABLE_FOLDERS, Manifest, ensure_checkpoint_dir, scratch_folder
+from drugweave.sources.folders import Manifest, ensure_checkpoint_dir, scratch_folder
 
 # The order in which new nodes get their ids.
 NODE_ORDER = [model.DRUG_NODE, model.JOURNAL_NODE, model.PUBLICATION_NODE, model.TRIAL_NODE]
@@ -29,7 +29,8 @@ NODE_ORDER = [model.DRUG_NODE, model.JOURNAL_NODE, model.PUBLICATION_NODE, model
 def merge_publication_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the raw publications into a stored table that keeps the first record of each title.
 
-    There is one batch per UTC year of `fetched_at`, oldest first, and a last one of the rows without it.
+    There is one batch per UTC year of `fetched_at`, oldest first, and a last one of the rows without it. A later run
+    merges the rows that have been appended to any of them since.
     """
     output = output or scratch_folder(spark, "publications")
     raw_publications = spark.read.schema(model.RAW_PUBLICATIONS).parquet(f"{folder}/raw_publications.parquet")
@@ -49,27 +50,38 @@ def merge_publication_batches(spark: SparkSession, folder: str, output: str | No
 
 
 def merge_batch(raw_publications: DataFrame, name: str, output: str) -> bool:
-    """Merge one delivery unless a batch of this `name` is already in, and tell whether anything was done.
+    """Merge the rows of the batch `name` that are not in yet, and tell whether there were any.
 
-    The batch is written beside the stored rows, and readers combine them with `first_of_each_title`. Only when many
-    folders have piled up is the whole table rewritten.
+    Each batch is recorded with its highest `row_no` and a fingerprint of its rows. If it comes again, its rows beyond
+    that number are new. Should the others differ from what was merged, `ValueError` is raised and nothing changes.
+
+    The batch is written beside the stored rows, and readers combine them with `first_of_each_title`.
     """
     spark = raw_publications.sparkSession
     manifest = Manifest(spark, output)
-    applied = manifest.facts.get("applied_batches", [])
-    if name in applied:
+    applied = manifest.facts.get("applied_batches", {})
+
+    is_new = F.col("row_no") > applied[name]["last_row_no"] if name in applied else F.lit(True)
+    row_hash = F.xxhash64("row_no", "id", "title", "date", "journal", "fetched_at").cast("decimal(38, 0)")
+    n_new, last_row_no, fingerprint, of_known_rows = raw_publications.agg(
+        F.count_if(is_new), F.max("row_no"), F.sum(row_hash), F.sum(F.when(~is_new, row_hash))
+    ).first()
+    if name in applied and str(of_known_rows) != applied[name]["fingerprint"]:
+        raise ValueError(f"The batch '{name}' has changed since it was merged into {output}")
+    if not n_new and "publications" in manifest.folders:
         return False
 
-    batch = clean_documents(raw_publications, model.PUBLICATION).withColumns({
+    batch = clean_documents(raw_publications.where(is_new), model.PUBLICATION).withColumns({
         "n_copies": F.lit(1),
         "last_fetched_at": F.col("fetched_at"),
     })
     first_of_each_title(batch).write.parquet(manifest.new_folder("publications", append=True))
-    if len(manifest.folders["publications"]) > MAX_TABLE_FOLDERS:
-        stored = spark.read.parquet(*manifest.folders["publications"])
-        first_of_each_title(stored).write.parquet(manifest.new_folder("publications"))
-    manifest.commit(applied_batches=[*applied, name])
-    return True
+    if due := manifest.take_full_tiers("publications"):
+        first_of_each_title(spark.read.parquet(*due)).write.parquet(manifest.new_folder("publications", append=True))
+    if n_new:
+        applied[name] = {"last_row_no": last_row_no, "fingerprint": str(fingerprint)}
+    manifest.commit(applied_batches=applied)
+    return n_new > 0
 
 
 def first_of_each_title(publications: DataFrame) -> DataFrame:

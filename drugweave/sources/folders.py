@@ -8,8 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-# A table that is appended to is rewritten as one folder once it has more than this many.
-MAX_TABLE_FOLDERS = 16
+# In a table that gains a folder with every commit, this many folders of one tier are merged into one of the next.
+FOLDERS_PER_TIER = 8
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -66,6 +66,20 @@ class Manifest:
         self.folders[table] = [*self.folders.get(table, []), folder] if append else [folder]
         return folder
 
+    def take_full_tiers(self, table: str) -> list[str]:
+        """Take out the folders that the caller should now rewrite as one, if the coming commit completes any tier.
+
+        Tiers fill like the digits of a counter. Over n commits a row is rewritten about log(n) times, and the table
+        never has more than a few folders for each of its log(n) tiers.
+        """
+        n_commits, n_due = self.version + 1, 1
+        while n_commits % FOLDERS_PER_TIER == 0:
+            n_commits, n_due = n_commits // FOLDERS_PER_TIER, n_due + FOLDERS_PER_TIER - 1
+        if n_due == 1:
+            return []
+        self.folders[table], due = self.folders[table][:-n_due], self.folders[table][-n_due:]
+        return due
+
     def commit(self, **facts: Any) -> None:
         """Make the new folders and `facts` current. Raises `FileExistsError` if another job has committed meanwhile."""
         self.version += 1

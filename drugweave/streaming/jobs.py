@@ -5,8 +5,8 @@ start. A stream works off what has landed and stops, unless its `trigger` is one
 No row is dropped for being late, so there are no watermarks.
 
 Spark may deliver a batch again after a failure. Each stream commits the batch's number together with its results, so
-it recognises the repeat and applies every batch exactly once. Upserted tables get each batch as one more folder, which
-readers combine, and are only rewritten when many folders have piled up.
+it recognises the repeat and applies every batch exactly once. A table gets each batch as one more folder, and readers
+combine the folders. They are compacted in tiers, so a row is rewritten only a few times however long a stream runs.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -23,7 +23,7 @@ from drugweave.operators.matching import tag_drugs
 from drugweave.operators.skew import MAX_BROADCAST_ROWS, salted_join, with_rank
 from drugweave.plans.cleaning import clean_documents, clean_file_records, curated_drugs
 from drugweave.sources.files import parse_files
-from drugweave.sources.folders import MAX_TABLE_FOLDERS, Manifest, ensure_checkpoint_dir
+from drugweave.sources.folders import Manifest, ensure_checkpoint_dir
 
 FILES_PER_BATCH = 1000
 AVAILABLE_NOW = {"availableNow": True}
@@ -32,6 +32,9 @@ AVAILABLE_NOW = {"availableNow": True}
 MAX_DELAY_DAYS = 365
 MAX_DELAY_MICROS = MAX_DELAY_DAYS * MICROS_PER_DAY
 
+# The most keys of a batch that are pushed into the scan of a stream's history.
+MAX_PUSHED_KEYS = 256
+
 
 def start_publication_files(
     spark: SparkSession,
@@ -59,9 +62,10 @@ def start_publication_files(
         refused = parsed_files.where(F.col("status") != "ok").select("file_no", "file_name", "status")
         refused.write.parquet(manifest.new_folder("refused_files", append=True))
         first_in_files(clean_file_records(parsed_files)).write.parquet(manifest.new_folder("publications", append=True))
-        if len(manifest.folders["publications"]) > MAX_TABLE_FOLDERS:
-            stored = spark.read.parquet(*manifest.folders["publications"])
-            first_in_files(stored).write.parquet(manifest.new_folder("publications"))
+        if due := manifest.take_full_tiers("publications"):
+            first_in_files(spark.read.parquet(*due)).write.parquet(manifest.new_folder("publications", append=True))
+        if due := manifest.take_full_tiers("refused_files"):
+            spark.read.parquet(*due).write.parquet(manifest.new_folder("refused_files", append=True))
         manifest.commit(last_batch=batch_id)
 
     writer = parse_files(files).writeStream.foreachBatch(upsert).trigger(**trigger)
@@ -123,6 +127,8 @@ def start_mention_alerts(
             .select(F.explode("drugs").alias("drug"), "source", "title", "row_no")
             .write.parquet(manifest.new_folder("alerts", append=True))
         )
+        if due := manifest.take_full_tiers("alerts"):
+            spark.read.parquet(*due).write.parquet(manifest.new_folder("alerts", append=True))
         manifest.commit(last_batch=batch_id)
 
     writer = first_seen(titles, ["source", "title"]).writeStream.foreachBatch(append_alerts).trigger(**trigger)
@@ -170,9 +176,8 @@ def start_weekly_counts(
             return
         mentions = tag_drugs(per_title, drugs, keys=["week_start", "title"]).withColumn("drug", F.explode("drugs"))
         weekly_totals(mentions).write.parquet(manifest.new_folder("weekly_counts", append=True))
-        if len(manifest.folders["weekly_counts"]) > MAX_TABLE_FOLDERS:
-            stored = spark.read.parquet(*manifest.folders["weekly_counts"])
-            weekly_totals(stored).write.parquet(manifest.new_folder("weekly_counts"))
+        if due := manifest.take_full_tiers("weekly_counts"):
+            weekly_totals(spark.read.parquet(*due)).write.parquet(manifest.new_folder("weekly_counts", append=True))
         manifest.commit(last_batch=batch_id)
 
     writer = increments.writeStream.foreachBatch(upsert).trigger(**trigger)
@@ -186,6 +191,25 @@ def weekly_totals(counts: DataFrame) -> DataFrame:
     )
 
 
+def look_up(history: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a stored `history` that have the same `keys` as some row of a checkpointed `batch`.
+
+    Both have a `bucket`, a 32-bit hash of their keys, and compaction sorts the history by it. The buckets of a small
+    batch are pushed into the scan, so Parquet reads only the pages that hold them. A larger batch touches most pages
+    anyway. Up to a bound, its keys still filter the history where it lies, without a shuffle.
+    """
+    wanted = batch.select("bucket", *keys).distinct()
+    n_rows = batch.count()
+    if n_rows <= MAX_PUSHED_KEYS:
+        # Parquet only uses the range of a long `isin` list, but skips pages for each equality in a tree of them.
+        tests = [F.col("bucket") == row.bucket for row in batch.select("bucket").collect()] or [F.lit(False)]
+        while len(tests) > 1:
+            tests = [*tests[2:], tests[0] | tests[1]]
+        history = history.where(tests[0])
+    wanted = F.broadcast(wanted) if n_rows <= MAX_BROADCAST_ROWS else wanted.checkpoint()
+    return history.join(wanted, ["bucket", *keys], "left_semi")
+
+
 def start_journal_ranking(
     spark: SparkSession,
     landing: str,
@@ -197,7 +221,7 @@ def start_journal_ranking(
 
     A title belongs to its lowest row so far, which the table `title_owners` remembers under a digest of the title. When
     a lower one arrives late, the title's drugs are withdrawn from the former row's journal and credited to the new one.
-    Read the mentions through `net_mentions`.
+    A journal's count changes only by the pairs that the batch makes or unmakes. Read the mentions with `net_mentions`.
     """
     ensure_checkpoint_dir(spark)
     manifest = Manifest(spark, output)
@@ -222,19 +246,15 @@ def start_journal_ranking(
         claims = (
             tag_drugs(first_rows, drugs)
             .where(F.size("drugs") > 0)
-            .select(digest.alias("digest"), "row_no", "journal", "drugs")
+            .select(F.hash(digest).alias("bucket"), digest.alias("digest"), "row_no", "journal", "drugs")
             .checkpoint()
         )
 
         won = claims.withColumn("former_journal", F.lit(None).cast("string"))
         if "title_owners" in manifest.folders:
-            # For a batch of usual size the history is filtered where it lies, and not shuffled.
-            digests = claims.select("digest")
-            if digests.count() <= MAX_BROADCAST_ROWS:
-                digests = F.broadcast(digests)
+            owners = spark.read.schema(claims.drop("drugs").schema).parquet(*manifest.folders["title_owners"])
             former_owners = (
-                spark.read.parquet(*manifest.folders["title_owners"])
-                .join(digests, "digest", "left_semi")
+                look_up(owners, claims, ["digest"])
                 .groupBy("digest")
                 .agg(F.min("row_no").alias("former_row_no"), F.min_by("journal", "row_no").alias("former_journal"))
             )
@@ -248,21 +268,37 @@ def start_journal_ranking(
         withdrawn = won.select(
             F.explode("drugs").alias("drug"), F.col("former_journal").alias("journal"), F.lit(-1).alias("n_documents")
         )
+        pair_bucket = F.hash("drug", "journal")
         changes = net_mentions(credited.unionByName(withdrawn).where(F.col("journal").isNotNull()))
-        changes.write.parquet(manifest.new_folder("journal_mentions", append=True))
-        won.select("digest", "row_no", "journal").write.parquet(manifest.new_folder("title_owners", append=True))
-
-        mentions = net_mentions(spark.read.schema(changes.schema).parquet(*manifest.folders["journal_mentions"]))
-        journals = mentions.groupBy("journal").agg(F.count("*").alias("n_drugs"))
+        changes = changes.withColumn("bucket", pair_bucket).checkpoint()
+
+        gains = changes.select("journal", F.lit(1).alias("n_drugs"))
+        if "ranking" in manifest.folders:
+            mentions = spark.read.schema(changes.schema).parquet(*manifest.folders["journal_mentions"])
+            before = net_mentions(look_up(mentions, changes, ["drug", "journal"]))
+            gain = F.when(F.isnull("n_before"), 1).when(F.col("n_before") + F.col("n_documents") == 0, -1)
+            gains = (
+                changes.join(before.withColumnRenamed("n_documents", "n_before"), ["drug", "journal"], "left")
+                .select("journal", gain.alias("n_drugs"))
+                .unionByName(spark.read.schema("journal string, n_drugs bigint").parquet(*manifest.folders["ranking"]))
+            )
+        journals = gains.groupBy("journal").agg(F.sum("n_drugs").alias("n_drugs")).where(F.col("n_drugs") > 0)
         with_rank(journals, "n_drugs").write.parquet(manifest.new_folder("ranking"))
 
-        if len(manifest.folders["title_owners"]) > MAX_TABLE_FOLDERS:
-            mentions.write.parquet(manifest.new_folder("journal_mentions"))
+        changes.write.parquet(manifest.new_folder("journal_mentions", append=True))
+        if due := manifest.take_full_tiers("journal_mentions"):
+            in_order = net_mentions(spark.read.parquet(*due)).withColumn("bucket", pair_bucket).orderBy("bucket")
+            in_order.write.parquet(manifest.new_folder("journal_mentions", append=True))
+
+        new_owners = won.select("bucket", "digest", "row_no", "journal")
+        new_owners.write.parquet(manifest.new_folder("title_owners", append=True))
+        if due := manifest.take_full_tiers("title_owners"):
             (
-                spark.read.parquet(*manifest.folders["title_owners"])
-                .groupBy("digest")
+                spark.read.parquet(*due)
+                .groupBy("bucket", "digest")
                 .agg(F.min("row_no").alias("row_no"), F.min_by("journal", "row_no").alias("journal"))
-                .write.parquet(manifest.new_folder("title_owners"))
+                .orderBy("bucket")
+                .write.parquet(manifest.new_folder("title_owners", append=True))
             )
         manifest.commit(last_batch=batch_id)
 
@@ -308,26 +344,17 @@ def start_trial_reports(
         new_rows = (
             tag_drugs(batch, drugs)
             .where(F.size("drugs") > 0)
-            .select(F.unhex(F.sha2("title", 256)).alias("digest"), *batch.columns)
+            .select(F.hash("title").alias("bucket"), F.unhex(F.sha2("title", 256)).alias("digest"), *batch.columns)
             .checkpoint()
         )
 
         rows = new_rows
         if "seen_rows" in manifest.folders:
-            # Only the nearby history is read, and for a batch of usual size it is filtered where it lies.
-            n_new, earliest, latest = new_rows.agg(
-                F.count("*"), F.min("micros") - MAX_DELAY_MICROS, F.max("micros") + MAX_DELAY_MICROS
+            earliest, latest = new_rows.agg(
+                F.min("micros") - MAX_DELAY_MICROS, F.max("micros") + MAX_DELAY_MICROS
             ).first()
-            digests = new_rows.select("digest").distinct()
-            if n_new <= MAX_BROADCAST_ROWS:
-                digests = F.broadcast(digests)
-            else:
-                digests = digests.checkpoint()
-            namesakes = (
-                spark.read.parquet(*manifest.folders["seen_rows"])
-                .where(F.col("micros").between(earliest, latest))
-                .join(digests, "digest", "left_semi")
-            )
+            seen = spark.read.schema(new_rows.drop("title").schema).parquet(*manifest.folders["seen_rows"])
+            namesakes = look_up(seen.where(F.col("micros").between(earliest, latest)), new_rows, ["digest"])
             rows = new_rows.unionByName(namesakes, allowMissingColumns=True).checkpoint()
 
         # A trial only meets publications of its own or the next year-long period, and an old trial only the new ones of
@@ -339,14 +366,14 @@ def start_trial_reports(
             rows.where(F.col("source") == model.PUBLICATION)
             .withColumns({"period": period, "publication_is_new": is_new})
             .withColumnsRenamed({"row_no": "publication_row_no", "micros": "published"})
-            .drop("source")
+            .drop("source", "bucket")
         )
         trials = (
             rows.where(F.col("source") == model.TRIAL)
             .withColumn("period", F.explode(F.array(period, period + MAX_DELAY_MICROS)))
             .withColumn("publication_is_new", F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))))
             .withColumnsRenamed({"row_no": "trial_row_no", "micros": "registered", "title": "trial_title"})
-            .drop("source")
+            .drop("source", "bucket")
         )
         delay = F.col("published") - F.col("registered")
         (
@@ -362,8 +389,11 @@ def start_trial_reports(
         )
 
         new_rows.drop("title").write.parquet(manifest.new_folder("seen_rows", append=True))
-        if len(manifest.folders["seen_rows"]) > MAX_TABLE_FOLDERS:
-            spark.read.parquet(*manifest.folders["seen_rows"]).write.parquet(manifest.new_folder("seen_rows"))
+        if due := manifest.take_full_tiers("seen_rows"):
+            in_order = spark.read.parquet(*due).orderBy(period, "bucket")
+            in_order.write.parquet(manifest.new_folder("seen_rows", append=True))
+        if due := manifest.take_full_tiers("pairs"):
+            spark.read.parquet(*due).write.parquet(manifest.new_folder("pairs", append=True))
         manifest.commit(last_batch=batch_id)
 
     writer = records.writeStream.foreachBatch(append_pairs).trigger(**trigger)

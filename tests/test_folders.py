@@ -29,6 +29,19 @@ def test_replace_and_append(spark, tmp_path):
     assert_rows(before, [(0,), (1,)])
 
 
+def test_tiers_rewrite_each_batch_only_a_few_times(spark, tmp_path):
+    manifest, batches_in, n_rewritten = Manifest(spark, str(tmp_path)), {}, 0
+    for _ in range(5000):
+        batches_in[manifest.new_folder("a", append=True)] = 1
+        if due := manifest.take_full_tiers("a"):
+            merged = batches_in[manifest.new_folder("a", append=True)] = sum(map(batches_in.get, due))
+            n_rewritten += merged
+        manifest.version += 1
+        assert len(manifest.folders["a"]) <= 28
+        assert sum(map(batches_in.get, manifest.folders["a"])) == manifest.version
+    assert n_rewritten <= 4 * 5000
+
+
 def test_a_failed_write_changes_no_table(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     spark.range(1).write.parquet(manifest.new_folder("a"))

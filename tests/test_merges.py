@@ -1,9 +1,13 @@
 """What merges leave in their output folders. Their returned rows are compared with SQL elsewhere."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.plans import graph, merges
+from drugweave.sources import folders
 from drugweave.sources.folders import Manifest
 from tests.support import assert_rows, stated_rows, table_rows, write_tables
 
@@ -11,22 +15,33 @@ from tests.support import assert_rows, stated_rows, table_rows, write_tables
 def test_one_batch_per_year_is_recorded(spark, odd_folder, tmp_path):
     merges.merge_publication_batches(spark, odd_folder, str(tmp_path))
     manifest = Manifest(spark, str(tmp_path))
-    assert manifest.facts["applied_batches"] == ["1965", "2019", "2020", "2022", "undated"]
+    assert list(manifest.facts["applied_batches"]) == ["1965", "2019", "2020", "2022", "undated"]
     merges.merge_publication_batches(spark, odd_folder, str(tmp_path))
     assert Manifest(spark, str(tmp_path)).commit_id == manifest.commit_id
 
 
 def test_batches_may_come_in_any_order_and_twice(spark, odd_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(merges, "MAX_TABLE_FOLDERS", 2)
+    monkeypatch.setattr(folders, "FOLDERS_PER_TIER", 2)
     raw, output = spark.read.parquet(f"{odd_folder}/raw_publications.parquet"), str(tmp_path)
     for part in (3, 0, 2, 1):
         assert merges.merge_batch(raw.where(F.pmod(F.hash("row_no"), F.lit(4)) == part), str(part), output)
         assert len(Manifest(spark, output).folders["publications"]) <= 2
-    assert not merges.merge_batch(raw, "2", output)
+    assert not merges.merge_batch(raw.where(F.pmod(F.hash("row_no"), F.lit(4)) == 2), "2", output)
+    with pytest.raises(ValueError, match="'2' has changed"):
+        merges.merge_batch(raw, "2", output)
     stored = spark.read.parquet(*Manifest(spark, output).folders["publications"])
     assert_rows(merges.first_of_each_title(stored), stated_rows(odd_folder, "merge_publication_batches"))
 
 
+def test_a_second_run_merges_what_the_table_has_gained(spark, tmp_path):
+    output, fetched = f"{tmp_path}/merged", dt.datetime(2020, 5, 1)
+    rows = [(0, None, "One", None, None, None, fetched)]
+    merges.merge_publication_batches(spark, write_tables(tmp_path / "first", raw_publications=rows), output)
+    rows += [(1, None, "Two", None, None, None, fetched), (2, None, "Undated"), (3, *rows[0][1:])]
+    merged = merges.merge_publication_batches(spark, write_tables(tmp_path / "grown", raw_publications=rows), output)
+    assert_rows(merged.select("row_no", "title", "n_copies"), [(0, "one", 2), (1, "two", 1), (2, "undated", 1)])
+
+
 def test_a_withdrawn_drug_gets_its_id_back(spark, tmp_path):
     output = f"{tmp_path}/list"
     first, second = [(0, "A", "a"), (1, "B", "b")], [(0, "C", "c"), (1, None, "b")]

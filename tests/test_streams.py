@@ -5,6 +5,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from drugweave.sources.folders import Manifest
 from drugweave.streaming import jobs
@@ -19,7 +20,7 @@ def replay(spark, odd_folder, tmp_path, monkeypatch):
     landing, output, commit = tmp_path / "landing", f"{tmp_path}/output", Manifest.commit
     landing.mkdir()
     shutil.copy(f"{odd_folder}/raw_drugs.parquet", landing)
-    monkeypatch.setattr(jobs, "MAX_TABLE_FOLDERS", 2)
+    monkeypatch.setattr("drugweave.sources.folders.FOLDERS_PER_TIER", 2)
 
     def land(part):
         for name in ("raw_publications", "raw_trials", "publication_files"):
@@ -41,6 +42,7 @@ def replay(spark, odd_folder, tmp_path, monkeypatch):
         start(spark, str(landing), output, files_per_batch=1).awaitTermination()
         manifest = Manifest(spark, output)
         assert (manifest.facts["last_batch"], manifest.version) == (N_PARTS - 1, N_PARTS)
+        assert all(len(folders) == 1 for folders in manifest.folders.values())
         return {table: spark.read.parquet(*folders) for table, folders in manifest.folders.items()}
 
     return run
@@ -75,3 +77,13 @@ def test_weekly_counts(replay, odd_folder):
 
 def test_trial_reports(replay, odd_folder):
     assert_rows(replay(jobs.start_trial_reports)["pairs"], stated_rows(odd_folder, "trial_publication_pairs"))
+
+
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    history = spark.range(3_000_000).withColumn("bucket", F.hash("id"))
+    history.orderBy("bucket").write.parquet(f"{tmp_path}/history")
+    found = jobs.look_up(spark.read.parquet(f"{tmp_path}/history"), history.limit(12), ["id"])
+    assert sorted(row.id for row in found.collect()) == list(range(12))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 300_000
