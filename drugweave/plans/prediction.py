@@ -42,7 +42,6 @@ VOTE_SCALE = 1_000_000
 ANY_DOCUMENT = ""
 
 # What describes a possible drug name: its endings, and the words beside at least a tenth of its occurrences.
-MIN_WORD_LENGTH = 5
 ENDING_LENGTHS = (2, 3, 4, 5)
 MIN_CONTEXT_SHARE = 0.1
 MIN_NAME_SCORE = 0.5
@@ -230,11 +229,12 @@ def infer_groups(documents: DataFrame, drugs: DataFrame) -> DataFrame:
 
 
 def suggest_unlisted_drugs(spark: SparkSession, folder: str) -> DataFrame:
-    """Words in titles that are probably drug names missing from the list, likeliest first.
+    """Title words of any length that are probably drug names missing from the list, likeliest first.
 
     A classifier learns to tell the words of listed names from all others, by their endings and their usual `contexts`,
-    like `of _` and `_ versus`. It is kept too simple to memorise single words, so the unlisted names are the words that
-    it gets "wrong". Words that contain a listed name, or are one typing error away from a word of one, are left out.
+    like `of _` and `_ versus`. Each half of the other words is scored by a model that was trained without it, so
+    no model has been told that the very word it scores is no name. Words that contain a listed name, or are one typing
+    error away from a word of one, are left out.
     """
     ensure_checkpoint_dir(spark)
     raw_drugs = spark.read.schema(model.RAW_DRUGS).parquet(f"{folder}/raw_drugs.parquet")
@@ -250,7 +250,7 @@ def suggest_unlisted_drugs(spark: SparkSession, folder: str) -> DataFrame:
         curated_documents(raw_publications, raw_trials)
         .select(F.regexp_extract_all("title", F.lit(WORD), 0).alias("words"))
         .select("words", F.posexplode_outer("words").alias("place", "word"))
-        .where(F.length("word") >= MIN_WORD_LENGTH)
+        .where(F.col("word").isNotNull())
         .select("word", F.explode(both_contexts).alias("context"))
         .groupBy("word", "context")
         .count()
@@ -259,7 +259,8 @@ def suggest_unlisted_drugs(spark: SparkSession, folder: str) -> DataFrame:
     totals = context_counts.groupBy("word").agg((F.sum("count") / 2).cast("bigint").alias("n_occurrences")).checkpoint()
 
     is_usual = F.col("count") >= MIN_CONTEXT_SHARE * F.col("n_occurrences")
-    endings = F.array(*(F.right("word", F.lit(length)) for length in ENDING_LENGTHS))
+    # A short word repeats its longest proper ending. That gives it as much evidence as any other word.
+    endings = F.array(*(F.right("word", F.least(F.lit(length), F.length("word") - 1)) for length in ENDING_LENGTHS))
     described = (
         # A null-safe join lets Spark split the contexts of a very common word although they are grouped by word next.
         context_counts.join(totals.withColumnRenamed("word", "counted"), F.col("word").eqNullSafe(F.col("counted")))
@@ -269,16 +270,19 @@ def suggest_unlisted_drugs(spark: SparkSession, folder: str) -> DataFrame:
         .withColumns({"label": F.col("name").isNotNull().cast("double"), "traits": F.concat(endings, "contexts")})
         .checkpoint()
     )
-    if described.isEmpty():
+    if described.where(F.col("label") == 1).isEmpty():
         return described.select("word", F.col("label").alias("score"), "n_occurrences", "contexts")
 
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=N_HASHED_FEATURES),
-        LogisticRegression(family="binomial", maxIter=30, regParam=1e-4, standardization=False),
-    ])
+    hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=N_HASHED_FEATURES).transform(described)
+    learner = LogisticRegression(family="binomial", maxIter=30, regParam=1e-4, standardization=False)
+    in_first_half = F.xxhash64("word") < 0
+    first_half, second_half = (
+        learner.fit(hashed.where((F.col("label") == 1) | ~is_scored)).transform(hashed.where(is_scored))
+        for is_scored in (in_first_half, ~in_first_half)
+    )
     likely = (
-        pipeline.fit(described)
-        .transform(described.where(F.col("label") == 0))
+        first_half.unionByName(second_half)
+        .where(F.col("label") == 0)
         .select("word", vector_to_array(F.col("probability"))[1].alias("score"), "n_occurrences", "contexts")
         .where(F.col("score") >= MIN_NAME_SCORE)
         .checkpoint()

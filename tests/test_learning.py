@@ -130,11 +130,12 @@ def test_embeddings(spark, medium_folder):
     assert area_under_curve(closeness[True], closeness[False]) >= 0.9
 
 
-def test_topics_recover_the_classes_of_drugs(spark, medium_folder, groups):
+def test_topics_recover_the_classes_of_drugs(spark, medium_folder, groups, mentions):
     """The model never sees class codes, yet drugs with the same main topic should often share a class."""
     mixes = interests.title_topics(spark, medium_folder).toArrow().to_pandas()
-    assert set(mixes.kind) == {"drug", "journal"}
-    assert mixes.groupby(["kind", "name"]).weight.sum().max() <= 1 + 1e-9
+    journals = {("journal", row[5]) for row in stated_rows(medium_folder, "curated_documents") if row[5]}
+    everyone = journals | {("drug", row[0]) for row in mentions}
+    assert mixes.groupby(["kind", "name"]).weight.sum().to_dict() == pytest.approx(dict.fromkeys(everyone, 1))
     main = mixes[mixes.kind == "drug"].sort_values("weight").drop_duplicates("name", keep="last")
     classes = pd.crosstab(main.topic, main.name.map(groups))
     assert classes.max(axis=1).sum() >= 2 * classes.sum().max()

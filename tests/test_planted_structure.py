@@ -12,7 +12,7 @@ from tests.support import rows_of, write_tables
 # Every drug, journal and condition starts with the letter of its field.
 FIELDS = "bkz"
 STEMS = [f"{vowel}{consonant}" * 2 for vowel in "aeiou" for consonant in "dlmnprst"]
-UNLISTED = "bixixumazet"
+UNLISTED = {"b": "bixixumazet", "k": "kzet"}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def planted(tmp_path_factory):
 
     def record(row_no, template):
         field, number = rng.choice(FIELDS), rng.randrange(12)
-        drug = UNLISTED if field == "b" and rng.random() < 0.03 else f"{field}{rng.choice(STEMS)}mazet"
+        drug = UNLISTED[field] if field in UNLISTED and rng.random() < 0.03 else f"{field}{rng.choice(STEMS)}mazet"
         conditions = " or ".join(f"{field}{stem}{rng.choice(['itis', 'oma'])}" for stem in rng.sample(STEMS, 2))
         title = f"{template.format(drug, conditions)} at site {field}{number}"
         date = rng.choice(["2020-01-01", "2021-01-01", "2022-01-01", "2024-01-01", None])
@@ -76,7 +76,9 @@ def test_the_closest_journal_is_of_a_drugs_field(spark, planted):
         assert (-closest - 1) // 12 == drug // len(STEMS)
 
 
-def test_no_topic_leads_two_fields(spark, planted):
+@pytest.mark.parametrize("n_slots", [interests.N_WORD_SLOTS, 170], ids=["own slots", "shared slots"])
+def test_no_topic_leads_two_fields(spark, planted, monkeypatch, n_slots):
+    monkeypatch.setattr(interests, "N_WORD_SLOTS", n_slots)
     fields = defaultdict(set)
     for _, name, topic, weight, _ in rows_of(interests.title_topics(spark, planted, k=8)):
         if weight > 0.5:
@@ -84,5 +86,5 @@ def test_no_topic_leads_two_fields(spark, planted):
     assert {"".join(found) for found in fields.values()} == set(FIELDS)
 
 
-def test_the_one_unlisted_drug_is_proposed(spark, planted):
-    assert [row[0] for row in rows_of(prediction.suggest_unlisted_drugs(spark, planted))] == [UNLISTED]
+def test_just_the_unlisted_drugs_are_proposed_however_short(spark, planted):
+    assert {row[0] for row in rows_of(prediction.suggest_unlisted_drugs(spark, planted))} == set(UNLISTED.values())
