@@ -30,13 +30,18 @@ def tag_drugs(
     identify a row and never be null.
 
     A list that is checked to be small becomes an Aho-Corasick automaton in every task: one pass over each title,
-    whatever the number of names, and no shuffle. Any other list stays distributed and is matched by equi-joins.
+    whatever the number of names, and no shuffle. Any other list stays distributed and is matched by equi-joins, and so
+    are the overlong names of a small one.
     """
     drugs = drugs.select("name").where(F.col("name") != "")
     short_name = F.when(F.octet_length("name") <= MAX_NAME_BYTES, F.col("name"))
     names = [name for (name,) in drugs.select(short_name).limit(max_names + 1).collect()]
-    if len(names) > max_names or None in names or sum(len(name.encode()) for name in names) > MAX_LIST_BYTES:
+    if len(names) > max_names or sum(len(name.encode()) for name in names if name) > MAX_LIST_BYTES:
         return _tag_by_joins(documents, drugs, list(keys))
+    if None in names:
+        tagged = tag_drugs(documents, drugs.where(short_name.isNotNull()), keys).withColumnRenamed("drugs", "short")
+        overlong = _tag_by_joins(tagged, drugs.where(short_name.isNull()), list(keys), MAX_NAME_BYTES)
+        return overlong.withColumn("drugs", F.sort_array(F.concat("short", "drugs"))).drop("short")
     if not names:
         return documents.withColumn("drugs", F.array().cast("array<string>"))
 
@@ -55,16 +60,17 @@ def tag_drugs(
     return documents.withColumn("drugs", contained_names.asNondeterministic()("title"))
 
 
-def _tag_by_joins(documents: DataFrame, drugs: DataFrame, keys: list[str]) -> DataFrame:
+def _tag_by_joins(documents: DataFrame, drugs: DataFrame, keys: list[str], longer_than: int = 0) -> DataFrame:
     """Match in two many-to-few joins, so that names with a common beginning are never paired with a title one by one.
 
     The first finds the places where some name could start, and the lengths that it could have; a Bloom filter keeps
     nearly all other places out of its shuffle. The second looks up the pieces of exactly those lengths. Both work on
-    UTF-8 bytes, which can be cut at any place in constant time.
+    UTF-8 bytes, which can be cut at any place in constant time. All names have more than `longer_than` bytes.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.checkpoint()
-    titles = documents.where(F.col("title") != "").select(*keys, F.col("title").cast("binary").alias("bytes"))
+    titles = documents.select(*keys, F.col("title").cast("binary").alias("bytes"))
+    titles = titles.where(F.length("bytes") > longer_than)
     names = drugs.select(F.col("name").cast("binary").alias("piece")).distinct().checkpoint()
 
     anchor_width = F.greatest(*(F.when(F.length("piece") >= width, width) for width in ANCHOR_WIDTHS))

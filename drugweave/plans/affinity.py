@@ -44,6 +44,9 @@ LISTS_PER_TASK = 100_000
 # Sums of this many zeros and ones are exact in single precision.
 ROWS_PER_PRODUCT = 4096
 
+# Sets below this size, a power of two, are signed with pairs of items. For larger ones the pairs would be too many.
+PAIRED_BELOW = 16
+
 # Sets are compared in slices of the item ids, so that no array grows with a set.
 IDS_PER_SLICE = 8192
 
@@ -321,7 +324,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     This is prefix filtering (Bayardo et al., WWW 2007; Xiao et al., WWW 2008). With all items ordered from rare to
     common, two similar sets must agree within their first few items. Only those are joined on, so the items that nearly
-    every set has never pair anything up, though they count in the result.
+    every set has never pair anything up, though they count in the result. Two more things keep the join small: its key
+    holds the size bands of both sets, and small sets must agree in two rare items at once.
     """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
@@ -337,18 +341,45 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         .checkpoint()
     )
 
-    # With a threshold of p/q, an overlap is enough if overlap * (p + q) >= (size_a + size_b) * p. The first shared item
-    # must leave room for that in both sets, which asks more of the smaller one, `a`.
+    # With a threshold of p/q, an overlap is enough if overlap * (p + q) >= (size_a + size_b) * p. A set signs for each
+    # band of sizes, between two powers of two, in which a smaller or a larger partner could lie.
     p, q = threshold.numerator, threshold.denominator
-    smaller = ordered.where(F.col("rest") * (p + q) >= 2 * F.col("size") * p)
-    smaller = smaller.withColumnsRenamed({"set": "a", "size": "size_a", "rest": "rest_a"})
-    larger = ordered.where(F.col("rest") * q >= F.col("size") * p)
-    larger = larger.withColumnsRenamed({"set": "b", "size": "size_b", "rest": "rest_b"})
+    size, is_smaller = F.col("size"), F.col("is_smaller")
+    least_partner = F.when(is_smaller, size).otherwise(F.greatest(F.ceil(size * p / q), F.lit(min_size)))
+    greatest_partner = F.when(is_smaller, F.floor(size * q / p)).otherwise(size)
+    own_band, lowest_band, highest_band = (F.length(F.bin(n)) - 1 for n in (size, least_partner, greatest_partner))
+    partner_size = F.greatest(F.pow(F.lit(2), "band"), least_partner)
+    smaller_size = F.greatest(F.pow(F.lit(2), "band_a"), F.lit(min_size))
+    is_paired = (smaller_size < PAIRED_BELOW) & (2 * smaller_size * p > p + q)
+    prefixes = (
+        ordered.withColumn("is_smaller", F.explode(F.lit([True, False])))
+        .withColumn("band", F.explode(F.sequence(lowest_band, highest_band)))
+        .withColumns({"band_a": F.least("band", own_band), "band_b": F.greatest("band", own_band)})
+        # The first shared item, or the second if pairs are signed, must leave room for the rest of the overlap.
+        .where((F.col("rest") + is_paired.cast("int")) * (p + q) >= (size + partner_size) * p)
+    )
+    signer = ["set", "size", "band_a", "band_b", "is_smaller"]
+    by_items = prefixes.where(~is_paired).select(*signer, F.xxhash64("item").alias("key"), F.col("rest").alias("room"))
+    by_pairs = (
+        prefixes.where(is_paired)
+        .groupBy(signer)
+        .agg(F.sort_array(F.collect_list(F.struct("rest", "item")), asc=False).alias("prefix"))
+        .select(*signer, "prefix", F.posexplode("prefix").alias("place", "second"))
+        .withColumn("first", F.explode(F.slice("prefix.item", 1, F.col("place"))))
+        .select(*signer, F.xxhash64("first", "second.item").alias("key"), (F.col("second.rest") + 1).alias("room"))
+    )
+    signatures = by_items.unionByName(by_pairs).checkpoint()
+    smaller, larger = (
+        signatures.where(is_on_side)
+        .drop("is_smaller")
+        .withColumnsRenamed({"set": side, "size": f"size_{side}", "room": f"room_{side}"})
+        for side, is_on_side in (("a", is_smaller), ("b", ~is_smaller))
+    )
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    needed, room = (size_a + size_b) * p, F.least("rest_a", "rest_b")
+    needed, room = (size_a + size_b) * p, F.least("room_a", "room_b")
     candidates = (
-        salted_join(smaller, larger, ["item"])
+        salted_join(smaller, larger, ["band_a", "band_b", "key"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
         .where(room * (p + q) >= needed)
         .groupBy("a", "b", "size_a", "size_b")

@@ -4,12 +4,12 @@ Where a job keeps the first few rows of a window, Spark applies that limit in ev
 huge group arrives as a few rows per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -251,17 +251,18 @@ def similar_titles(titles: DataFrame, threshold: Fraction, n_ranked: int = N_RAN
     )
     counts = hashed.select(F.explode("words").alias("word")).groupBy("word").count().checkpoint()
     common = counts.where(F.col("count") > counts.agg(F.sum("count") / n_ranked).scalar())
-    commonest_first = common.toArrow().sort_by([("count", "descending")])["word"].combine_chunks()
+    rarest_first = common.toArrow().sort_by("count")["word"].to_numpy()
 
     @F.arrow_udf("struct<rarest_first: array<bigint>, bitmap: bigint>")
-    def order_by_rarity(arrays: pa.Array) -> pa.Array:
-        sizes, words = arrays.value_lengths().to_numpy(), arrays.flatten().to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        rank = pc.index_in(words, commonest_first).fill_null(n_ranked).to_numpy()
-        ordered = words[np.lexsort((words, -rank, np.repeat(np.arange(len(sizes)), sizes)))]
-        bitmaps = np.bitwise_xor.reduceat(1 << (words & 63), offsets[:-1])
-        columns = [pa.ListArray.from_arrays(offsets, ordered), pa.array(bitmaps)]
-        return pa.StructArray.from_arrays(columns, ["rarest_first", "bitmap"])
+    def order_by_rarity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranked = pd.Index(rarest_first)
+        for arrays in batches:
+            sizes, words = arrays.value_lengths().to_numpy(), arrays.flatten().to_numpy()
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            ordered = words[np.lexsort((words, ranked.get_indexer(words), np.repeat(np.arange(len(sizes)), sizes)))]
+            bitmaps = np.bitwise_xor.reduceat(1 << (words & 63), offsets[:-1])
+            columns = [pa.ListArray.from_arrays(offsets, ordered), pa.array(bitmaps)]
+            yield pa.StructArray.from_arrays(columns, ["rarest_first", "bitmap"])
 
     # If two titles must share k words, the second rarest of those has at most n - k + 1 words before it in a title of
     # n. A title signs once for being the smaller of two, where k is high and few words qualify, and once for being the

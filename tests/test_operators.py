@@ -73,6 +73,14 @@ def test_unusual_term_lists(spark, terms):
     assert_rows(matching.tag_drugs(rows, drugs, ["id"]).drop("title"), [(1, terms), (2, [])])
 
 
+def test_overlong_and_short_terms_are_found_together(spark):
+    overlong = "ab" * matching.MAX_NAME_BYTES
+    drugs = spark.createDataFrame([("b",), (overlong,), ("a",)], "name string")
+    rows = spark.createDataFrame([(1, "ab" * 600), (2, "b"), (3, None)], "id int, title string")
+    expected = [(1, ["a", overlong, "b"]), (2, ["b"]), (3, [])]
+    assert_rows(matching.tag_drugs(rows, drugs, ["id"]).drop("title"), expected)
+
+
 def test_one_edit_is_one_character(spark):
     candidates = ["a𝛽cd", "acd", "a𝛽𝛽cd", "aécd", "a𝛽cde", "𝛽acd", "a𝛽", "a" * 50_000]
     pairs = matching.one_edit_pairs(
