@@ -38,13 +38,20 @@ def no_checkpoint_dir(spark):
 
 
 @pytest.fixture(scope="session")
-def small_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_folder(data_folder):
+    return f"{data_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_folder(data_folder):
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
