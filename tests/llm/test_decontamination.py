@@ -27,7 +27,8 @@ def brute_force(rows, items, width_of=lambda n_words: min(n_words, 10)):
 
 def test_hits_and_items_equal_the_brute_force(spark, tmp_path, small_folder):
     items = read_pairs(small_folder, "benchmark")
-    items += [(1000, None), (1001, "?!"), (1002, "漢字 😀"), (None, "zero"), (9, prose("repeated row", 30)), items[0]]
+    items += [(1000, None), (1001, "?!"), (1002, "漢字 😀"), (None, "zero")]
+    items += [(9, prose("repeated row", 30)), items[0]]
     rows = [*read_pairs(small_folder), *ODD_ROWS, (950, f"{items[9][1].upper()}, {items[10][1]}")]
     expected = [
         (doc_id, n_words, n_hit, len(found), sha256(",".join(found).encode()).hexdigest(), n_hit > 0)

@@ -33,7 +33,8 @@ def test_held_out_accuracy_and_calibration(spark, medium_folder):
 def test_odd_rows_whole_texts_and_labels_that_must_not_be_seen(spark, tmp_path):
     rows = [(n, text, "secret" if is_held_out(n) else lang) for n, text, lang in LABELLED]
     late_switch = (999, f"{prose(1, 2000)} {prose(2, 300_000, SYLLABLES['bb'])}")
-    predictions = language.language_predictions(spark, write_corpus(tmp_path, [*rows, *ODD_ROWS, late_switch])).collect()
+    folder = write_corpus(tmp_path, [*rows, *ODD_ROWS, late_switch])
+    predictions = language.language_predictions(spark, folder).collect()
     assert len(predictions) == len(rows) + len(ODD_ROWS) + 1
     assert all(0 <= row.score <= 1 and row.held_out == is_held_out(row.doc_id) for row in predictions)
     assert sorted(row.doc_id or 0 for row in predictions if row.lang_pred == "und") == [0, 900, 901, 902, 903]
