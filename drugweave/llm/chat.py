@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,8 @@ from drugweave.sources.folders import ensure_checkpoint_dir
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+TOKEN_BUDGET = 1024
+
 # Each marker is one special token of the model, and the line break after a turn is a third.
 MARKER_TOKENS = 3
 
@@ -105,7 +107,7 @@ def cut_windows(block: dict, budget: int, history_turns: int) -> Iterator[dict]:
 
 def format_conversations(
     conversations: DataFrame,
-    budget: int = 1024,
+    budget: int = TOKEN_BUDGET,
     history_turns: int = 2,
     tokenizer_path: str | None = None,
     turns_per_block: int = TURNS_PER_BLOCK,
@@ -153,23 +155,25 @@ def format_conversations(
         # The range sort reads its input twice, and tokens should be counted only once.
         counted = count_tokens(turns.join(long_ids, is_long, "left_semi"), tokenizer_path, "body").checkpoint()
         numbered = number_rows(counted, ["conv_id", "order"])
-        openings = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
-            F.min("position").alias("opens_at"),
-            F.min_by(F.when(F.col("role") == "system", turn), "position").alias("system"),
+        extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
+            F.min("position").alias("opens_at"), F.count("*").alias("n_turns")
         )
-        place = F.col("position") - F.col("opens_at")
+        placed = numbered.join(F.broadcast(extents) if n_long <= MAX_BROADCAST_ROWS else extents, is_long)
+
+        # The last turns of a block are lent to the next one as history, and the opening turn to all blocks.
+        place, block = F.col("position") - F.col("opens_at"), F.col("block")
         own_block, history_for = F.floor(place / turns_per_block), F.floor((place + history_turns) / turns_per_block)
+        last_block = F.when(place == 0, F.floor(F.col("n_turns") / turns_per_block)).otherwise(history_for)
         blocks = blocks.unionByName(
-            numbered.join(openings.drop("system"), is_long)
-            .withColumn("block", F.explode(F.sequence(own_block, history_for)))
+            placed.withColumn("block", F.explode(F.sequence(own_block, last_block)))
             .groupBy("conv_id", "block")
             .agg(
-                F.sort_array(F.collect_list(turn)).alias("turns"),
-                F.min(place).alias("first_turn"),
-                F.count_if(own_block < F.col("block")).alias("n_borrowed"),
+                F.sort_array(F.collect_list(F.when(block <= history_for, turn))).alias("turns"),
+                F.min(F.when(block <= history_for, place)).alias("first_turn"),
+                F.count_if(block.between(own_block + 1, history_for)).alias("n_borrowed"),
+                F.max(F.when((place == 0) & (F.col("role") == "system"), turn)).alias("system"),
             )
-            .join(openings, is_long)
-            .select(blocks.columns)
+            .drop("block")
         )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,3 +222,10 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     in_order = windows.select(WINDOW_SCHEMA.names).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return in_order.mapInArrow(audits, from_arrow_schema(AUDIT_SCHEMA))
+
+
+def write_chat_windows(spark: SparkSession, folder: str, output: str, budget: int = TOKEN_BUDGET) -> DataFrame:
+    """Write the windows of a folder's conversations to the new folder `output`, and return the audit of those files."""
+    conversations = spark.read.parquet(f"{folder}/conversations.parquet")
+    format_conversations(conversations, budget).write.parquet(output)
+    return audit_windows(spark.read.parquet(output))

@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from drugweave.llm.chat import audit_windows, cut_windows, format_conversations, parse_window
+from drugweave.llm.chat import audit_windows, cut_windows, format_conversations, parse_window, write_chat_windows
 from tests.llm.corpus import CLASHING, prose
 from tests.support import assert_rows
 
@@ -64,5 +64,8 @@ def test_history_gives_way_to_the_new_turn_and_no_turn_is_cut():
     assert shown == [("system a b", 10), ("system b c", 9), ("system d", 9), ("system e", 32), ("system f", 3)]
 
 
-def test_no_conversations(spark):
-    assert audit_windows(format_conversations(spark.createDataFrame([], SCHEMA).coalesce(1))).collect() == []
+@pytest.mark.parametrize("rows", [[], dialogue(1, 3)])
+def test_written_windows_are_audited(spark, tmp_path, rows):
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/conversations.parquet")
+    audit = write_chat_windows(spark, str(tmp_path), f"{tmp_path}/windows")
+    assert_rows(audit.select(audit.columns[:5]), list(digests(rows)))
