@@ -2,7 +2,7 @@
 
 Chunks end where a rolling gear hash of the last few bytes is small, so an insertion only disturbs the chunks around
 it. As in FastCDC (Xia et al.), the boundaries are normalised: the test is strict until a chunk has its usual size and
-lenient after that, which keeps sizes close together. Both jobs work row by row, without a shuffle.
+lenient after that, which keeps sizes close together. Everything works row by row, without a shuffle.
 """
 
 import struct
@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave.llm.texts import flat_bytes, text_slices
@@ -89,3 +89,9 @@ def containment(own: str | Column, other: str | Column) -> Column:
         return pa.array(shares, pa.float64())
 
     return shared_weight(own, other)
+
+
+def write_fingerprints(spark: SparkSession, folder: str, output: str, usual_size: int = USUAL_CHUNK_BYTES) -> None:
+    """Write `doc_id` and `fingerprint` of every document of a folder to the new folder `output`."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    documents.select("doc_id", fingerprint("text", usual_size).alias("fingerprint")).write.parquet(output)

@@ -2,9 +2,11 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from drugweave.llm.fingerprints import GEAR, chunk_texts, containment, fingerprint
-from tests.llm.corpus import ODD_ROWS, prose
+from drugweave.llm.fingerprints import GEAR, chunk_texts, containment, fingerprint, write_fingerprints
+from tests.llm.corpus import ODD_ROWS, prose, write_corpus
+from tests.support import assert_rows
 
 
 def brute_force(content, usual):
@@ -45,4 +47,10 @@ def test_equal_texts_have_equal_fingerprints_whatever_lies_beside_them(spark):
     rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
     first, other, again, null, empty = (digits for (digits,) in rows.select(fingerprint("text")).collect())
     assert first == again != other and null == empty == ""
-    assert rows.limit(0).select(fingerprint("text")).collect() == []
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["none", "odd"])
+def test_every_row_is_written_with_all_its_distinct_chunks(spark, tmp_path, rows):
+    write_fingerprints(spark, write_corpus(tmp_path, rows), f"{tmp_path}/fingerprints")
+    written = spark.read.parquet(f"{tmp_path}/fingerprints").select("doc_id", F.length("fingerprint"))
+    assert_rows(written, [(doc_id, 20 * len(set(brute_force((text or "").encode(), 64)))) for doc_id, text in rows])
