@@ -328,18 +328,23 @@ class TokenCounter:
         entries = guesses[:, None]
         exits, counts = (column[:, None] for column in self.run(guesses, chunks, goes_on))
         while True:
-            leads_to = exits[:-1, :, None] == entries[1:, None, :]
-            chunk, column = np.nonzero((entries[:-1] >= 0) & ~leads_to.any(axis=2))
+            # In a map, a state is known by its column among the entries of the next chunk.
+            maps = np.full(exits.shape, -1, np.int32)
+            maps[-1] = np.arange(exits.shape[1])
+            for column in range(exits.shape[1]):
+                maps[:-1][exits[:-1] == entries[1:, column, None]] = column
+            maps[entries < 0] = 0
+            chunk, column = np.nonzero(maps < 0)
             if not len(chunk):
                 break
             lacking = dict(zip(guesses[chunk + 1].tolist(), exits[chunk, column].tolist()))
             added = np.array([lacking.get(guess, -1) for guess in guesses.tolist()], np.int32)
+            added[chunk + 1] = exits[chunk, column]
             entries = np.column_stack([entries, added])
             exits, counts = np.pad(exits, ((0, 0), (0, 1))), np.pad(counts, ((0, 0), (0, 1)))
             again = added >= 0
             exits[again, -1], counts[again, -1] = self.run(added[again], chunks[again], goes_on[again])
 
-        maps = np.vstack([leads_to.argmax(axis=2), np.arange(entries.shape[1])])
         maps, counts = compose_prefixes(maps, counts)
         return int(exits[-1, maps[-1, 0]]), counts[:, 0]
 
@@ -409,11 +414,11 @@ def merge_piece(vocabulary: Vocabulary, piece: bytes) -> bytes:
     ranks, no_pair = vocabulary.ranks, sys.maxsize
     # The last entry is a stop on both sides: it follows the last token, and index -1 finds it before the first.
     tokens = [*map(vocabulary.byte_ids.__getitem__, piece), None]
-    after, before = [*range(1, len(tokens)), -1], list(range(-1, len(piece)))
+    after, before = array("i", range(1, len(tokens) + 1)), array("i", range(-1, len(piece)))
 
     n_leaves = len(piece)
-    tree = [no_pair] * n_leaves
-    tree += [ranks[pair] * n_leaves + at if pair in ranks else no_pair for at, pair in enumerate(pairwise(tokens))]
+    tree = array("q", [no_pair]) * n_leaves
+    tree.extend(ranks[pair] * n_leaves + at if pair in ranks else no_pair for at, pair in enumerate(pairwise(tokens)))
     for node in range(n_leaves - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
