@@ -6,8 +6,8 @@ by a ranked list of pairs. Here the splitting rule is a small transducer that bo
 - Counting compiles the merges into a second transducer, whose transitions carry token counts. No token is ever built.
 - Encoding applies the merges with a segment tree over the ranks of adjacent pairs.
 
-Every job is one scan without a shuffle. The vocabulary travels with the tasks, so only the submitting machine needs
-the tokenizer file.
+The operators work row by row, without a shuffle. The vocabulary travels with the tasks, so only the submitting machine
+needs the tokenizer file.
 """
 
 import json
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from drugweave.llm.texts import SLICE_BYTES, cut_bytes, flat_bytes, slices_by_weight, text_slices
+from drugweave.operators.skew import spread_small_scan
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -394,7 +395,8 @@ def token_counts(
 ) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it is too long for a context of `limit` tokens."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return count_tokens(documents.select("doc_id", "text"), tokenizer_path).select(
+    texts = spread_small_scan(documents.select("doc_id", "text"), "doc_id")
+    return count_tokens(texts, tokenizer_path).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         "n_tokens",
@@ -555,7 +557,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str | None = None, ids: str = "t
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded text to audit both directions."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    encoded = encode_texts(documents.select("doc_id", "text"), tokenizer_path)
+    encoded = encode_texts(spread_small_scan(documents.select("doc_id", "text"), "doc_id"), tokenizer_path)
     return decode_ids(encoded, tokenizer_path).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
