@@ -153,10 +153,10 @@ def train_language_model(
     """
     labelled = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text"))).limit(MAX_LANGUAGES + 1).collect()
+    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang.")
-    languages = sorted(language for language, _, _ in sizes)
+    languages = sorted(sizes)
 
     def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(N_FEATURES, np.int64)
@@ -174,16 +174,16 @@ def train_language_model(
     )
     n_with_feature = np.zeros(N_FEATURES)
     n_with_feature[frequencies["feature"].to_numpy()] = frequencies["n_documents"].to_numpy()
-    idf = (1 + np.log((1 + sum(n_rows for _, n_rows, _ in sizes)) / (1 + n_with_feature))).astype(np.float32)
+    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + n_with_feature))).astype(np.float32)
 
-    # A document is drawn if its hash, as a number from 0 to 1, is within the share that its language can afford.
-    share = F.lit(1.0)
-    for language, n_rows, n_bytes in sizes:
-        affordable = min(max_sample_rows / n_rows, max_sample_bytes / n_bytes) / len(sizes)
-        share = F.when(F.col("lang") == language, affordable).otherwise(share)
+    # Each document may use an equal part of its language's allowance. One that would use n times as much is drawn with
+    # a chance of 1 in n, by its hash as a number from 0 to 1.
+    n_rows = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values()))).cast("map<string, bigint>")
+    n_parts = n_rows[F.col("lang")] * len(sizes)
+    cost = F.greatest(F.lit(1 / max_sample_rows), F.octet_length("text") / max_sample_bytes)
     drawn = (
-        labelled.withColumn("draw", (F.xxhash64("text") / 2.0**64 + 0.5) / share)
-        .where((F.col("draw") <= 1) & (F.octet_length("text") <= max_sample_bytes))
+        labelled.withColumn("draw", (F.xxhash64("text") / 2.0**64 + 0.5) * cost * n_parts)
+        .where((F.col("draw") <= 1) & (cost <= 1))
         .distinct()
         .orderBy("draw", "lang")
         .limit(max_sample_rows)

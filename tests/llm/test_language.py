@@ -51,6 +51,14 @@ def test_the_filter_drops_what_it_cannot_identify(spark, tmp_path):
     assert_rows(kept.select("doc_id", "text", "lang"), LABELLED)
 
 
+def test_a_rare_language_is_learned_beside_its_one_huge_document(spark):
+    rows = [(prose(n, 40), "aa") for n in range(2000)]
+    rows += [(prose(n, n_words, SYLLABLES["bb"]), "bb") for n, n_words in enumerate([40, 40, 40, 100_000])]
+    documents = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    model = language.train_language_model(documents, max_sample_rows=50, max_sample_bytes=20_000)
+    assert_rows(language.predict_language(documents, model).select("text", "language.lang_pred"), rows)
+
+
 def test_grams_do_not_depend_on_neighbouring_texts():
     bounds, features, counts = language.count_grams(pa.array(["xy", None, "AbAb", "z"]))
     _, own_features, own_counts = language.count_grams(pa.array(["abab"]))
