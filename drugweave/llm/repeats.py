@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -40,9 +40,12 @@ SORT_BYTES = 1 << 21
 
 BYTE_HASHES = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 
-SEGMENTS = f"anchor bigint, digest bigint, document {KEY_TYPE}, start int, n_windows int"
+SEGMENTS = f"anchor bigint, digest bigint, document {KEY_TYPE}, stretch int, start int, n_windows int"
 MARKS = f"document {KEY_TYPE}, start int, n_windows int, is_later boolean"
 
+# What a window or a segment is: the only one of its kind, the first of several, or a later copy.
+ONLY, FIRST, LATER = 0, 1, 2
+
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -69,7 +72,7 @@ def anchor_places(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
 
 
 def cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    """The segments of stretches of documents, each given by its `document`, its `start` and its `content`.
+    """The segments of stretches of documents, each given by its `document`, its start `stretch` and its `content`.
 
     Two segments are taken to be identical if the 64-bit hashes of both their anchor and their bytes agree.
     """
@@ -91,7 +94,7 @@ def cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
             n_windows = np.minimum(np.append(starts[1:], len(places)), bounds[rows + 1] - window + 1) - starts
             starts, rows, n_windows = starts[n_windows > 0], rows[n_windows > 0], n_windows[n_windows > 0]
 
-            content = data.tobytes()
+            content, stretches = data.tobytes(), batch["stretch"][part].to_numpy()[rows]
             anchors = (content[place : place + anchor] for place in places[starts].tolist())
             wholes = map(content.__getitem__, map(slice, starts.tolist(), (starts + n_windows + window - 1).tolist()))
             yield pa.record_batch(
@@ -99,7 +102,8 @@ def cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
                     "anchor": np.fromiter(map(xxhash.xxh64_intdigest, anchors), np.uint64).view(np.int64),
                     "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, wholes), np.uint64).view(np.int64),
                     "document": batch["document"][part].take(rows),
-                    "start": (batch["start"][part].to_numpy()[rows] + starts - bounds[rows]).astype(np.int32),
+                    "stretch": stretches,
+                    "start": (stretches + starts - bounds[rows]).astype(np.int32),
                     "n_windows": n_windows.astype(np.int32),
                 }
             )
@@ -153,13 +157,12 @@ def mark_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
             positions = np.argsort(corpus_order)[segment_of] * len(data) + starts
             order, lcp = sort_suffixes(data, starts, window)
 
-            # 0: occurs once; 1: the first of several; 2: a later copy.
-            kinds = np.empty(len(order), np.int8)
-            kinds[order] = np.maximum(lcp, np.append(lcp[1:], 0)) >= window
-            kinds[order] += longest_previous_factors(positions[order], lcp, window) >= window
+            kinds = np.full(len(order), ONLY, np.int8)
+            kinds[order[np.maximum(lcp, np.append(lcp[1:], 0)) >= window]] = FIRST
+            kinds[order[longest_previous_factors(positions[order], lcp, window) >= window]] = LATER
             runs = np.flatnonzero(np.diff(3 * segment_of + kinds, prepend=-1))
-            lengths = np.diff(runs, append=len(kinds))[kinds[runs] > 0]
-            runs = runs[kinds[runs] > 0]
+            lengths = np.diff(runs, append=len(kinds))[kinds[runs] != ONLY]
+            runs = runs[kinds[runs] != ONLY]
             owners = segment_of[runs]
             marks.append(
                 pa.record_batch(
@@ -167,7 +170,7 @@ def mark_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
                         "document": documents.take(owners),
                         "start": (offsets[owners] + starts[runs] - bounds[owners]).astype(np.int32),
                         "n_windows": lengths.astype(np.int32),
-                        "is_later": kinds[runs] == 2,
+                        "is_later": kinds[runs] == LATER,
                     }
                 )
             )
@@ -179,12 +182,14 @@ def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
     """Runs of windows of `texts` (`document`, `content`) that occur more than once, with the columns of `MARKS`."""
     spark = texts.sparkSession
     work = scratch_folder(spark, "repeats")
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    place = F.struct("document", "start")
     is_large = F.col("bucket_windows") * min_bytes > max_bucket_bytes
 
+    def with_bytes(segment: Column) -> Column:
+        offset, length = segment.start - F.col("stretch"), segment.n_windows + min_bytes - 1
+        return segment.withField("content", F.substring("content", offset + 1, length))
+
     marks = []
-    stretches = texts.withColumn("start", F.lit(0))
+    stretches = texts.withColumn("stretch", F.lit(0))
     for anchor_bytes in sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 8, min_bytes}):
         stretches.mapInArrow(partial(cut_segments, window=min_bytes, anchor=anchor_bytes), SEGMENTS).write.parquet(
             f"{work}/segments-{anchor_bytes}"
@@ -198,13 +203,20 @@ def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
         segments = segments.join(crowded, "anchor", "left_semi").checkpoint()
         variants = (
             segments.groupBy("anchor", "digest", "n_windows")
-            .agg(F.min(place).alias("first"), F.count("*").alias("n_copies"))
+            .agg(F.min(F.struct("document", "start", "stretch")).alias("first"), F.count("*").alias("n_copies"))
             .checkpoint()
         )
+
+        # Every segment counts as a later copy unless it is named as a first one. So the copies of a common segment
+        # never have to meet, as they would in a join.
+        first_kind = F.when(F.col("n_copies") > 1, FIRST).otherwise(ONLY)
         marks.append(
-            segments.join(variants.where(F.col("n_copies") > 1), ["anchor", "digest", "n_windows"]).select(
-                "document", "start", "n_windows", (place != F.col("first")).alias("is_later")
-            )
+            segments.select("document", "start", "n_windows", F.lit(LATER).alias("kind"))
+            .unionByName(variants.select("first.document", "first.start", "n_windows", first_kind.alias("kind")))
+            .groupBy("document", "start", "n_windows")
+            .agg(F.min("kind").alias("kind"))
+            .where(F.col("kind") != ONLY)
+            .select("document", "start", "n_windows", (F.col("kind") == LATER).alias("is_later"))
         )
         if anchor_bytes == min_bytes:
             break
@@ -218,28 +230,30 @@ def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
         n_wanted, n_large = contested.agg(F.sum("n_variants"), F.count_if(is_large)).first()
         if not n_wanted:
             break
+        if n_wanted <= MAX_BROADCAST_ROWS:
+            contested = F.broadcast(contested)
         requests = F.sort_array(F.collect_list(F.struct("first.start", "n_windows", "anchor", "bucket_windows")))
-        wanted = variants.join(contested, "anchor").groupBy("first.document").agg(requests.alias("requests"))
+        wanted = (
+            variants.join(contested, "anchor")
+            .groupBy("first.document", "first.stretch")
+            .agg(requests.alias("requests"))
+        )
         if n_wanted <= MAX_BROADCAST_ROWS:
             wanted = F.broadcast(wanted)
-        with_bytes = F.transform(
-            "requests",
-            lambda it: it.withField("content", F.substring("content", it.start + 1, it.n_windows + min_bytes - 1)),
-        )
-        filled = texts.join(wanted, "document").select("document", F.inline(with_bytes))
+        filled = stretches.join(wanted, ["document", "stretch"])
+        filled = filled.select("document", F.inline(F.transform("requests", with_bytes)))
         filled.write.parquet(f"{work}/filled-{anchor_bytes}")
         filled = spark.read.schema(filled.schema).parquet(f"{work}/filled-{anchor_bytes}")
 
         marks.append(
             filled.where(~is_large)
-            .repartition(n_partitions, "anchor")
             .groupBy("anchor", "bucket_windows")
-            .agg(F.collect_list(F.struct("document", "start", "content")).alias("segments"))
+            .agg(F.collect_set(F.struct("document", "start", "content")).alias("segments"))
             .mapInArrow(partial(mark_windows, window=min_bytes), MARKS)
         )
         if not n_large:
             break
-        stretches = filled.where(is_large).select("document", "start", "content")
+        stretches = filled.where(is_large).select("document", F.col("start").alias("stretch"), "content")
     return reduce(lambda all_marks, more: all_marks.unionByName(more), marks)
 
 
@@ -285,23 +299,26 @@ def cut_repeats(
     marks = repeated_windows(keyed.drop("row"), min_bytes, max_bucket_bytes)
 
     @F.arrow_udf(from_arrow_type(SPANS))
-    def spans_of(runs: pa.Array) -> pa.Array:
-        """The maximal byte ranges that each document's runs of windows cover, from runs in order of their start."""
-        flat, owners = runs.flatten(), pc.list_parent_indices(runs).to_numpy()
+    def united(ranges: pa.Array) -> pa.Array:
+        """Each document's byte ranges, which come in order of their start, joined wherever they touch."""
+        flat, owners = ranges.flatten(), pc.list_parent_indices(ranges).to_numpy()
         starts = flat.field("start").to_numpy() + (owners << 32)
-        reached = np.maximum.accumulate(starts + flat.field("n_windows").to_numpy() + min_bytes - 1)
+        reached = np.maximum.accumulate(flat.field("end").to_numpy() + (owners << 32))
         opens = starts > np.append(-1, reached)[:-1]
         ends = reached[np.append(opens, True)[1:]]
         spans = pa.StructArray.from_arrays([starts[opens] % (1 << 32), ends % (1 << 32)], ["start", "end"])
-        return pa.ListArray.from_arrays(np.searchsorted(owners[opens], np.arange(len(runs) + 1)), spans)
+        return pa.ListArray.from_arrays(np.searchsorted(owners[opens], np.arange(len(ranges) + 1)), spans)
 
+    # Runs that start less than a window apart overlap. Joining those first keeps the list of a periodic text short.
     affected = (
-        marks.groupBy("document")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "n_windows", "is_later"))).alias("runs"))
+        marks.groupBy("document", "is_later", F.floor(F.col("start") / min_bytes))
+        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n_windows") + min_bytes - 1).alias("end"))
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "is_later"))).alias("ranges"))
         .select(
             "document",
-            spans_of("runs").alias("repeated"),
-            spans_of(F.filter("runs", lambda run: run.is_later)).alias("later"),
+            united("ranges").alias("repeated"),
+            united(F.filter("ranges", lambda covered: covered.is_later)).alias("later"),
         )
         .checkpoint()
     )
