@@ -7,7 +7,7 @@
    that it reaches the threshold is below a tolerance (BayesLSH-Lite, by Satuluri and Parthasarathy).
 4. The pairs that are left are verified on the shingles themselves.
 
-A tile hands on its pairs as one bitmap, and its links as a count and a spanning forest, so no step has a row per pair.
+A tile hands on its pairs as bitmaps, and its links as a count and a spanning forest, so no step has a row per pair.
 """
 
 from collections.abc import Iterator
@@ -50,6 +50,8 @@ VALUES_PER_STEP = 16
 BLOCK_NODES = 384
 BLOCK_SHINGLES = 400_000
 
+SEAT = f"struct<node: bigint, document: {KEY_TYPE}, n_copies: bigint, partners: binary>"
+
 
 def minhash_signatures(shingles: np.ndarray, bounds: np.ndarray, n_values: int) -> np.ndarray:
     """A row of MinHash values for each text's shingle hashes. Each odd multiplier permutes the 32-bit numbers."""
@@ -141,35 +143,8 @@ def lowest_linked(links: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return roots
 
 
-def jaccard_join(
-    documents: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
-    tolerance: float = TOLERANCE,
-    block_nodes: int = BLOCK_NODES,
-) -> DataFrame:
-    """One row per document: its class, and its links to other documents with a similarity of `threshold` or more.
-
-    A class is a connected group of linked documents. `class_id` is its lowest `doc_id`, and `representative` the key of
-    that document, as `document` is the row's own. `n_links` counts the other documents that this one is linked to,
-    copies included, and `n_copies` the documents with the very same words, itself included.
-
-    - Case and punctuation do not matter. A text of fewer than `shingle_words` words is a single shingle.
-    - A text without words is linked only to the texts that equal it byte for byte. Null counts as empty.
-    - Repeated rows are copies of one another, and each has its own result row. Null ids come after all others.
-    - Other columns are ignored, and an empty table gives an empty result.
-    """
-    spark = documents.sparkSession
-    misses = ((n, (1 - threshold**BAND_VALUES) ** n) for n in range(1, MAX_BANDS + 1))
-    n_bands = next((n for n, chance in misses if chance <= tolerance), None)
-    if not 0 < threshold <= 1 or not n_bands:
-        raise ValueError(f"This threshold and tolerance cannot be met with {MAX_BANDS} bands.")
-    n_values = n_bands * BAND_VALUES
-    steps = range(VALUES_PER_STEP, n_values + VALUES_PER_STEP, VALUES_PER_STEP)
-    needed = [fewest_matches(min(n_compared, n_values), threshold, tolerance) for n_compared in steps]
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    work = scratch_folder(spark, "jaccard")
-    documents = documents.select(document_key().alias("document"), "text")
+def sign_documents(documents: DataFrame, shingle_words: int, n_bands: int) -> DataFrame:
+    """For each `document`, a digest `content` of its words, its number of shingles and its signature as `bands`."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +155,7 @@ def jaccard_join(
                     xxhash.xxh3_128_digest(shingles[first:end] if end > first else data[start:stop])
                     for (first, end), (start, stop) in zip(pairwise(bounds), pairwise(text_bounds))
                 ]
-                bands = minhash_signatures(shingles, bounds, n_values).view(np.int64).ravel()
+                bands = minhash_signatures(shingles, bounds, n_bands * BAND_VALUES).view(np.int64).ravel()
                 yield pa.record_batch(
                     {
                         "document": batch["document"][part],
@@ -190,23 +165,12 @@ def jaccard_join(
                     }
                 )
 
-    signed = documents.mapInArrow(sign, f"document {KEY_TYPE}, content binary, n_shingles bigint, bands array<bigint>")
-    signed.write.parquet(f"{work}/signed")
-    signed = spark.read.schema(signed.schema).parquet(f"{work}/signed")
+    return documents.mapInArrow(sign, f"document {KEY_TYPE}, content binary, n_shingles bigint, bands array<bigint>")
 
-    # The table fixes the node numbers, so a retried task cannot change them.
-    nodes = (
-        signed.groupBy("content")
-        .agg(
-            F.min("document").alias("document"),
-            F.count("*").alias("n_copies"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("bands").alias("bands"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    nodes.write.parquet(f"{work}/nodes")
-    nodes = spark.read.schema(nodes.schema).parquet(f"{work}/nodes")
+
+def bucket_tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """One row for each tile of each bucket: its `band`, and its `members`, of which `n_left` form the first block."""
+    n_partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # Near copies meet in many bands. Of the buckets with the very same members, only the first can have new pairs.
     memberships = nodes.where(F.col("n_shingles") > 0).select(
@@ -235,7 +199,7 @@ def jaccard_join(
 
     member = F.struct("node", "document", "n_copies", "bands")
     tile = ["band", "key", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    tiles = (
+    return (
         memberships.join(buckets, ["band", "key"])
         .join(nodes.select("node", member.alias("member")), "node")
         .groupBy("band", "key", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
@@ -249,8 +213,13 @@ def jaccard_join(
         .select("band", F.size(F.col("blocks")[0]).alias("n_left"), F.flatten("blocks").alias("members"))
     )
 
+
+def prune_candidates(tiles: DataFrame, n_values: int, threshold: float, tolerance: float) -> DataFrame:
+    """A `seat` in its `tile` for each member that is in a candidate pair, with a bitmap of its partners' seats."""
+    steps = range(VALUES_PER_STEP, n_values + VALUES_PER_STEP, VALUES_PER_STEP)
+    needed = [fewest_matches(min(n_compared, n_values), threshold, tolerance) for n_compared in steps]
+
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each tile with candidates, the members that are in one, and a bitmap of the candidate pairs."""
         for batch in batches:
             members = batch["members"].flatten()
             signatures = members.field("bands").flatten().to_numpy().view(np.uint16).reshape(-1, n_values)
@@ -263,45 +232,100 @@ def jaccard_join(
                     pairs[left, right] = pairs[right, left] = True
                     involved = np.flatnonzero(pairs.any(axis=1))
                     kept.append(first + involved)
-                    bitmaps.append(np.packbits(pairs[involved][:, involved]).tobytes())
+                    bitmaps += map(bytes, np.packbits(pairs[involved][:, involved], axis=1))
             if kept:
                 names = ["node", "document", "n_copies"]
-                unsigned = pa.StructArray.from_arrays([members.field(name) for name in names], names)
-                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)]), unsigned.take(np.concatenate(kept)))
-                yield pa.record_batch({"members": lists, "pairs": pa.array(bitmaps, pa.binary())})
+                fields = [*(members.field(name).take(np.concatenate(kept)) for name in names), pa.array(bitmaps)]
+                seated = pa.StructArray.from_arrays(fields, [*names, "partners"])
+                yield pa.record_batch({"members": pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)]), seated)})
 
-    candidates = tiles.mapInArrow(
-        prune, f"members array<struct<node: bigint, document: {KEY_TYPE}, n_copies: bigint>>, pairs binary"
-    ).withColumn("tile", F.monotonically_increasing_id())
-    candidates.write.parquet(f"{work}/candidates")
-    candidates = spark.read.schema(candidates.schema).parquet(f"{work}/candidates")
+    return (
+        tiles.mapInArrow(prune, f"members array<{SEAT}>")
+        .withColumn("tile", F.monotonically_increasing_id())
+        .select("tile", F.posexplode("members").alias("seat", "member"))
+        .select("tile", "seat", "member.*")
+    )
+
+
+def verify_candidates(seats: DataFrame, documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """For each `node` that a tile links: the lowest node connected with it there, and how many documents it meets."""
+    n_partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    seats = candidates.select("tile", F.posexplode("members").alias("seat", "member")).select("tile", "seat", "member.*")
+    # Only the texts of candidates are fetched. Ranges of tiles, unlike hashes, give all tasks equally many of them.
     wanted = seats.select("document").distinct().checkpoint()
     if wanted.count() <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = documents.join(wanted, "document", "left_semi").dropDuplicates(["document"])
     loaded = (
         seats.join(texts, "document")
-        .repartition(n_partitions, "tile")
+        .repartitionByRange(n_partitions, "tile")
         .groupBy("tile")
-        .agg(F.sort_array(F.collect_list(F.struct("seat", "node", "n_copies", "text"))).alias("members"))
-        .join(candidates.select("tile", "pairs"), "tile")
+        .agg(F.sort_array(F.collect_list(F.struct("seat", "node", "n_copies", "partners", "text"))).alias("members"))
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each node that a tile links: the lowest node connected with it there, and how many documents it meets."""
         for batch in batches:
             found = [np.empty((3, 0), np.int64)]
-            for members, bitmap in zip(batch["members"], batch["pairs"]):
+            for members in batch["members"]:
                 ids, n_copies = (members.values.field(name).to_numpy() for name in ("node", "n_copies"))
-                pairs = np.unpackbits(np.frombuffer(bitmap.as_buffer(), np.uint8), count=len(ids) ** 2).view(bool)
-                similar = exact_jaccard(members.values.field("text"), shingle_words) >= threshold
-                links = pairs.reshape(similar.shape) & similar
+                bitmaps, _ = flat_bytes(members.values.field("partners"))
+                pairs = np.unpackbits(bitmaps.reshape(len(ids), -1), axis=1, count=len(ids)).view(bool)
+                links = pairs & (exact_jaccard(members.values.field("text"), shingle_words) >= threshold)
                 found.append(np.array([ids, lowest_linked(links, ids), links @ n_copies])[:, links.any(axis=1)])
             yield pa.record_batch(list(np.ascontiguousarray(np.hstack(found))), ["node", "root", "n_near"])
 
-    linked = loaded.mapInArrow(verify, "node bigint, root bigint, n_near bigint").checkpoint()
+    return loaded.mapInArrow(verify, "node bigint, root bigint, n_near bigint")
+
+
+def jaccard_join(
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    tolerance: float = TOLERANCE,
+    block_nodes: int = BLOCK_NODES,
+) -> DataFrame:
+    """One row per document: its class, and its links to other documents with a similarity of `threshold` or more.
+
+    A class is a connected group of linked documents. `class_id` is its lowest `doc_id`, and `representative` the key of
+    that document, as `document` is the row's own. `n_links` counts the other documents that this one is linked to,
+    copies included, and `n_copies` the documents with the very same words, itself included.
+
+    - Case and punctuation do not matter. A text of fewer than `shingle_words` words is a single shingle.
+    - A text without words is linked only to the texts that equal it byte for byte. Null counts as empty.
+    - Repeated rows are copies of one another, and each has its own result row. Null ids come after all others.
+    - Other columns are ignored, and an empty table gives an empty result.
+    """
+    misses = ((n, (1 - threshold**BAND_VALUES) ** n) for n in range(1, MAX_BANDS + 1))
+    n_bands = next((n for n, chance in misses if chance <= tolerance), None)
+    if not 0 < threshold <= 1 or not n_bands:
+        raise ValueError(f"This threshold and tolerance cannot be met with {MAX_BANDS} bands.")
+    spark = documents.sparkSession
+    work = scratch_folder(spark, "jaccard")
+    documents = documents.select(document_key().alias("document"), "text")
+
+    signed = sign_documents(documents, shingle_words, n_bands)
+    signed.write.parquet(f"{work}/signed")
+    signed = spark.read.schema(signed.schema).parquet(f"{work}/signed")
+
+    # The written tables fix the numbers of nodes and tiles, so a retried task cannot change them.
+    nodes = (
+        signed.groupBy("content")
+        .agg(
+            F.min("document").alias("document"),
+            F.count("*").alias("n_copies"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("bands").alias("bands"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    nodes.write.parquet(f"{work}/nodes")
+    nodes = spark.read.schema(nodes.schema).parquet(f"{work}/nodes")
+
+    seats = prune_candidates(bucket_tiles(nodes, block_nodes), n_bands * BAND_VALUES, threshold, tolerance)
+    seats.write.parquet(f"{work}/seats")
+    seats = spark.read.schema(seats.schema).parquet(f"{work}/seats")
+
+    linked = verify_candidates(seats, documents, shingle_words, threshold).checkpoint()
     forest = linked.where(F.col("node") != F.col("root")).select(F.col("node").alias("src"), F.col("root").alias("dst"))
     components = connected_components(forest.distinct()).withColumnRenamed("id", "node")
     classed = (
