@@ -1,4 +1,4 @@
-"""Numbering, ranking and many-to-many joining that never send a table, or one very common key, through one task."""
+"""Numbering, ranking and joining that never send a table, or one very common key, through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -66,6 +66,25 @@ def with_rank(rows: DataFrame, count: str, within: Sequence[str] = ()) -> DataFr
     return rows.join(ranks, [*within, count]).select(*rows.columns, "rank")
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, on: list[str], count: str, keep_unmatched: bool = False
+) -> DataFrame:
+    """Join `rows` to `totals`, which has one row per key and says in `count` how many of `rows` have that key.
+
+    Few totals are broadcast. Of many, only those of the hot keys are: fewer than n keys can each hold more than one in
+    n of the rows. So no key that goes through the shuffle is large, and `rows` is read twice.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    how = "left" if keep_unmatched else "inner"
+    totals = totals.checkpoint()
+    n_keys, n_rows = totals.agg(F.count("*"), F.sum(count)).first()
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(totals), on, how)
+    is_hot = F.col(count) > n_rows / MAX_BROADCAST_ROWS
+    hot = F.broadcast(totals.where(is_hot))
+    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(totals.where(~is_hot), on, how))
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: list[str], rows_per_salt: int = 2000) -> DataFrame:
     """An inner join on fixed-width keys that may have many rows on both sides. Each side is read twice.
 

@@ -94,6 +94,15 @@ def test_nothing_is_broadcast_beyond_the_bound(spark, skewed, monkeypatch, bound
     assert ("Broadcast" in final_plan(joined.agg(F.count("*")))) == is_broadcast
 
 
+def test_a_hot_key_meets_its_total_without_a_shuffle(skewed, monkeypatch, settings):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    totals = skewed.where(F.col("key") % 2 == 0).groupBy("key").count()
+    joined = skew.join_totals(skewed, totals, ["key"], "count", keep_unmatched=True)
+    assert_rows(joined.groupBy("count").agg(F.count("*")), [(40_000, 40_000), (1, 40_000), (None, 40_000)])
+    assert joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] <= 10_000
+
+
 def test_titles_are_scanned_once_and_unused_columns_never(spark, small_folder, settings):
     settings({"spark.sql.files.maxPartitionBytes": "200"})
     assert final_plan(mentions.mention_spans(spark, small_folder)).count("contained_names(") == 1
