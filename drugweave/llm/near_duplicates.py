@@ -30,7 +30,7 @@ from drugweave.llm.texts import (
     text_slices,
     word_gram_hashes,
 )
-from drugweave.operators.skew import MAX_BROADCAST_ROWS
+from drugweave.operators.skew import MAX_BROADCAST_ROWS, join_totals
 from drugweave.plans.connectivity import connected_components
 from drugweave.sources.folders import scratch_folder
 
@@ -190,17 +190,15 @@ def bucket_tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
         .select(
             "band",
             "key",
+            "n_nodes",
             F.ceil(F.greatest(F.col("n_nodes") / block_nodes, F.col("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks"),
         )
-        .checkpoint()
     )
-    if buckets.count() <= MAX_BROADCAST_ROWS:
-        buckets = F.broadcast(buckets)
 
     member = F.struct("node", "document", "n_copies", "bands")
     tile = ["band", "key", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     return (
-        memberships.join(buckets, ["band", "key"])
+        join_totals(memberships, buckets, ["band", "key"], "n_nodes")
         .join(nodes.select("node", member.alias("member")), "node")
         .groupBy("band", "key", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
         .agg(F.collect_list("member").alias("members"))
@@ -337,15 +335,14 @@ def jaccard_join(
         .withColumn("component", F.coalesce("component", "node"))
         .checkpoint()
     )
-    # Null-safe joins get shuffles of their own, in which Spark can split a class that holds much of the corpus.
-    classes = classed.groupBy(F.col("component").alias("label")).agg(
-        F.min("document").alias("first"), F.sum("n_copies").alias("class_size")
+    classes = classed.groupBy("component").agg(
+        F.count("*").alias("n_nodes"), F.min("document").alias("first"), F.sum("n_copies").alias("class_size")
     )
-    repeated = classed.drop("document").join(classes, F.col("component").eqNullSafe(F.col("label")))
+    repeated = join_totals(classed, classes, ["component"], "n_nodes")
+    repeated = repeated.select("content", "n_copies", "n_near", "first", "class_size")
     representative = F.coalesce("first", "document")
     return (
-        signed.select("document", "content")
-        .join(repeated, "content", "left")
+        join_totals(signed.select("document", "content"), repeated, ["content"], "n_copies", keep_unmatched=True)
         .fillna({"n_near": 0, "n_copies": 1, "class_size": 1})
         .select(
             F.nullif("document.id", F.lit(NO_ID)).alias("doc_id"),

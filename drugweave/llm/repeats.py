@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from drugweave.llm.texts import KEY_TYPE, cut_bytes, document_key, flat_bytes, slices_by_weight, text_slices
-from drugweave.operators.skew import MAX_BROADCAST_ROWS
+from drugweave.operators.skew import MAX_BROADCAST_ROWS, join_totals
 from drugweave.sources.folders import scratch_folder
 
 MIN_BYTES = 400
@@ -196,11 +196,8 @@ def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
         )
         segments = spark.read.schema(SEGMENTS).parquet(f"{work}/segments-{anchor_bytes}")
 
-        # Totals are checkpointed before they are joined back, which lets Spark split a hot anchor over many tasks.
-        crowded = segments.groupBy("anchor").count().where(F.col("count") > 1).select("anchor").checkpoint()
-        if crowded.count() <= MAX_BROADCAST_ROWS:
-            crowded = F.broadcast(crowded)
-        segments = segments.join(crowded, "anchor", "left_semi").checkpoint()
+        crowded = segments.groupBy("anchor").count().where(F.col("count") > 1)
+        segments = join_totals(segments, crowded, ["anchor"], "count").drop("count").checkpoint()
         variants = (
             segments.groupBy("anchor", "digest", "n_windows")
             .agg(F.min(F.struct("document", "start", "stretch")).alias("first"), F.count("*").alias("n_copies"))
@@ -230,11 +227,9 @@ def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
         n_wanted, n_large = contested.agg(F.sum("n_variants"), F.count_if(is_large)).first()
         if not n_wanted:
             break
-        if n_wanted <= MAX_BROADCAST_ROWS:
-            contested = F.broadcast(contested)
         requests = F.sort_array(F.collect_list(F.struct("first.start", "n_windows", "anchor", "bucket_windows")))
         wanted = (
-            variants.join(contested, "anchor")
+            join_totals(variants, contested, ["anchor"], "n_variants")
             .groupBy("first.document", "first.stretch")
             .agg(requests.alias("requests"))
         )

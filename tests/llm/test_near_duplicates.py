@@ -9,6 +9,7 @@ import pytest
 
 from drugweave.llm import near_duplicates
 from drugweave.llm.texts import split_words, word_gram_hashes
+from drugweave.operators import skew
 from tests.llm.corpus import ODD_ROWS, prose, read_pairs, words_of, write_corpus
 from tests.support import assert_rows
 
@@ -49,7 +50,8 @@ def rows(small_folder):
 
 @pytest.mark.parametrize(("threshold", "block_nodes"), [(0.8, 384), (0.6, 9)])
 def test_classes_and_links_equal_the_brute_force(spark, tmp_path, monkeypatch, rows, threshold, block_nodes):
-    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_ROWS", block_nodes**2)
+    for module in (near_duplicates, skew):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", block_nodes)
     documents = spark.read.parquet(f"{write_corpus(tmp_path, rows)}/documents.parquet")
     joined = near_duplicates.jaccard_join(documents, threshold, block_nodes=block_nodes)
     assert_rows(joined.select("doc_id", "class_id", "n_links", "class_size"), list(brute_force(rows, threshold)))
