@@ -111,6 +111,7 @@ def format_conversations(
     history_turns: int = 2,
     tokenizer_path: str | None = None,
     turns_per_block: int = TURNS_PER_BLOCK,
+    in_order: bool = False,
 ) -> DataFrame:
     """One row per window of `conversations` (`conv_id`, `turn`, `role`, `text`), with the columns of `WINDOW_SCHEMA`.
 
@@ -122,6 +123,9 @@ def format_conversations(
     - A null role or text is empty. Rows with a null `conv_id` form one conversation, and null turns come last.
     - Rows with the same `turn` are all kept, ordered by role and then by a hash of the text.
     - Other columns are ignored, and an empty table has no windows.
+
+    With `in_order`, the windows of each conversation follow one another in one partition. That costs nothing for
+    conversations of a single block, but gathers the finished windows of a longer one.
     """
     if not 0 <= history_turns <= turns_per_block:
         raise ValueError("history_turns must lie between 0 and turns_per_block.")
@@ -143,46 +147,52 @@ def format_conversations(
         long_ids = F.broadcast(long_ids)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_by_weight(np.diff(batch["turns"].offsets), turns_per_block):
+                rows = [row for block in batch[part].to_pylist() for row in cut_windows(block, budget, history_turns)]
+                yield pa.RecordBatch.from_pylist(rows, WINDOW_SCHEMA)
+
     opening = F.col("turns")[0]
-    blocks = (
+    of_short = (
         count_tokens(turns.join(long_ids, is_long, "left_anti"), tokenizer_path, "body")
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumns({"first_turn": F.lit(0), "n_borrowed": F.lit(0)})
         .withColumn("system", F.when(opening.role == "system", opening))
+        .mapInArrow(cut, from_arrow_schema(WINDOW_SCHEMA))
     )
-    if n_long:
-        # The range sort reads its input twice, and tokens should be counted only once.
-        counted = count_tokens(turns.join(long_ids, is_long, "left_semi"), tokenizer_path, "body").checkpoint()
-        numbered = number_rows(counted, ["conv_id", "order"])
-        extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
-            F.min("position").alias("opens_at"), F.count("*").alias("n_turns")
-        )
-        placed = numbered.join(F.broadcast(extents) if n_long <= MAX_BROADCAST_ROWS else extents, is_long)
-
-        # The last turns of a block are lent to the next one as history, and the opening turn to all blocks.
-        place, block = F.col("position") - F.col("opens_at"), F.col("block")
-        own_block, history_for = F.floor(place / turns_per_block), F.floor((place + history_turns) / turns_per_block)
-        last_block = F.when(place == 0, F.floor(F.col("n_turns") / turns_per_block)).otherwise(history_for)
-        blocks = blocks.unionByName(
-            placed.withColumn("block", F.explode(F.sequence(own_block, last_block)))
-            .groupBy("conv_id", "block")
-            .agg(
-                F.sort_array(F.collect_list(F.when(block <= history_for, turn))).alias("turns"),
-                F.min(F.when(block <= history_for, place)).alias("first_turn"),
-                F.count_if(block.between(own_block + 1, history_for)).alias("n_borrowed"),
-                F.max(F.when((place == 0) & (F.col("role") == "system"), turn)).alias("system"),
-            )
-            .drop("block")
+    if not n_long:
+        return of_short
+
+    # The range sort reads its input twice, and tokens should be counted only once.
+    counted = count_tokens(turns.join(long_ids, is_long, "left_semi"), tokenizer_path, "body").checkpoint()
+    numbered = number_rows(counted, ["conv_id", "order"])
+    extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.min("position").alias("opens_at"), F.count("*").alias("n_turns")
+    )
+    if n_long <= MAX_BROADCAST_ROWS:
+        extents = F.broadcast(extents)
+
+    # The last turns of a block are lent to the next one as history, and the opening turn to all blocks.
+    place, block_no = F.col("position") - F.col("opens_at"), F.col("block_no")
+    own_block, history_for = F.floor(place / turns_per_block), F.floor((place + history_turns) / turns_per_block)
+    last_block = F.when(place == 0, F.floor(F.col("n_turns") / turns_per_block)).otherwise(history_for)
+    of_long = (
+        numbered.join(extents, is_long)
+        .withColumn("block_no", F.explode(F.sequence(own_block, last_block)))
+        .groupBy("conv_id", "block_no")
+        .agg(
+            F.sort_array(F.collect_list(F.when(block_no <= history_for, turn))).alias("turns"),
+            F.min(F.when(block_no <= history_for, place)).alias("first_turn"),
+            F.count_if(block_no.between(own_block + 1, history_for)).alias("n_borrowed"),
+            F.max(F.when((place == 0) & (F.col("role") == "system"), turn)).alias("system"),
         )
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_weight(np.diff(batch["turns"].offsets), turns_per_block):
-                rows = [row for block in batch[part].to_pylist() for row in cut_windows(block, budget, history_turns)]
-                yield pa.RecordBatch.from_pylist(rows, WINDOW_SCHEMA)
-
-    return blocks.mapInArrow(windows, from_arrow_schema(WINDOW_SCHEMA))
+        .mapInArrow(cut, from_arrow_schema(WINDOW_SCHEMA))
+    )
+    if in_order:
+        of_long = of_long.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return of_short.unionByName(of_long)
 
 
 def parse_window(text: str) -> list[tuple[str, str]]:
@@ -191,12 +201,12 @@ def parse_window(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in bodies]
 
 
-def audit_windows(windows: DataFrame) -> DataFrame:
+def audit_windows(windows: DataFrame, in_order: bool = False) -> DataFrame:
     """Read formatted windows back, and digest what each conversation says and what its loss mask covers.
 
     `turns_sha256` covers role, line break, text and line break of every turn; `loss_sha256` and `loss_chars` cover the
     unescaped text under the mask. SHA-256 cannot be split, so a conversation's windows stream through one task, which
-    holds only a few of them at a time.
+    holds only a few of them at a time. Windows that were formatted `in_order` need no shuffle for that.
     """
 
     def audit(conv_id: int | None, rows: Iterator[dict]) -> dict:
@@ -220,8 +230,9 @@ def audit_windows(windows: DataFrame) -> DataFrame:
         while some := list(islice(audited, 10_000)):
             yield pa.RecordBatch.from_pylist(some, AUDIT_SCHEMA)
 
-    in_order = windows.select(WINDOW_SCHEMA.names).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(audits, from_arrow_schema(AUDIT_SCHEMA))
+    if not in_order:
+        windows = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return windows.select(WINDOW_SCHEMA.names).mapInArrow(audits, from_arrow_schema(AUDIT_SCHEMA))
 
 
 def write_chat_windows(spark: SparkSession, folder: str, output: str, budget: int = TOKEN_BUDGET) -> DataFrame:

@@ -29,8 +29,8 @@ def dialogue(conv_id, n_turns):
     return [(conv_id, 3 * turn, roles[turn], prose(turn, 1 + turn % 9)) for turn in range(n_turns)]
 
 
-@pytest.mark.parametrize("turns_per_block", [1024, 4])
-def test_every_turn_is_read_back_and_every_target_is_learned_once(spark, turns_per_block):
+@pytest.mark.parametrize(("turns_per_block", "in_order"), [(1024, False), (4, False), (4, True)])
+def test_every_turn_is_read_back_and_every_target_is_learned_once(spark, turns_per_block, in_order):
     draw = random.Random(1)
     tricks = ["<|im_end|>", "<|im_start|>", "\\", "<", "|", "\n", "n", "<\\|", "assistant", "😀"]
     rows = [*dialogue(1, 43), *dialogue(2, 8), *dialogue(None, 7), (3, 0, "assistant", prose("long", 100_000))]
@@ -38,8 +38,8 @@ def test_every_turn_is_read_back_and_every_target_is_learned_once(spark, turns_p
     rows += [(5, 0, "user", None), (5, 1, "assistant", ""), (5, 2, None, "x"), (5, None, "assistant\n<|", "last")]
     rows += [(6, 0, "user", "tie"), *[(6, 0, "assistant", "again")] * 9]
     conversations = spark.createDataFrame(rows, SCHEMA).coalesce(2).withColumns(dict.fromkeys(CLASHING, F.lit(1)))
-    windows = format_conversations(conversations, budget=80, turns_per_block=turns_per_block)
-    audit = audit_windows(windows)
+    windows = format_conversations(conversations, budget=80, turns_per_block=turns_per_block, in_order=in_order)
+    audit = audit_windows(windows, in_order)
     assert_rows(audit.select(audit.columns[:5]), list(digests(rows)))
 
 
