@@ -1,6 +1,7 @@
 """Find drug mentions in publications and trials. Exits with 0 on success, and with 1 on failure or interruption."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 import signal
@@ -126,6 +127,8 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
             graph.export_nested_graph(spark, args.graph, args.output)
         case "import":
             graph.import_json_graph(spark, args.json, args.graph)
+        case "expire":
+            merges.expire_graph_documents(spark, args.graph, args.graph, args.before)
         case "job":
             options = {name: getattr(args, name) for name in ("names", "searches") if getattr(args, name)}
             needed = {"names", "searches"}.intersection(inspect.signature(JOBS[args.name]).parameters)
@@ -177,6 +180,9 @@ def build_parser() -> argparse.ArgumentParser:
     load = commands.add_parser("import", parents=[stored_graph], help="turn a JSON graph into a stored one")
     load.add_argument("--json", required=True, help="the output folder of 'export', or one file with nodes and links")
 
+    expire = commands.add_parser("expire", parents=[stored_graph], help="take old documents out of the graph")
+    expire.add_argument("--before", required=True, type=dt.date.fromisoformat, help="the first day that is kept")
+
     commands.add_parser("jobs", help="list the jobs that run on landed tables")
     job = commands.add_parser("job", parents=[prints], help="run one job on landed tables or on a stored graph")
     job.add_argument("name", choices=JOBS, metavar="name")

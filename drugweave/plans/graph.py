@@ -7,41 +7,45 @@ A few journals and drugs start a large share of all links, and one link may be s
 are reduced in every task before the first shuffle, and adaptive execution splits the hubs in the joins that follow.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drugweave import model
-from drugweave.functions.columns import MIDNIGHT_UTC
+from drugweave.functions.columns import MIDNIGHT_UTC, WHITE_SPACE
 from drugweave.operators.matching import tag_drugs
-from drugweave.operators.skew import number_rows
+from drugweave.operators.skew import join_totals, number_rows
 from drugweave.sources.folders import Manifest, ensure_checkpoint_dir, scratch_folder
 
-# The keys that a node has in JSON besides `id` and `type`.
-JSON_KEYS = {
+# The fields that each type of node has besides `id` and `type`. They are also its keys in JSON.
+NODE_FIELDS = {
     model.PUBLICATION_NODE: ("title", "date", "base_id"),
     model.TRIAL_NODE: ("title", "date", "base_id"),
     model.JOURNAL_NODE: ("name",),
     model.DRUG_NODE: ("name", "atccode"),
 }
+OPTIONAL_FIELDS = ("date", "base_id")
 
 JSON_NODE = "id bigint, type int, name string, atccode string, title string, date string, base_id string"
 JSON_LINK = f"id string, type int, node_a struct<{JSON_NODE}>, node_b struct<{JSON_NODE}>, date string"
 
 
-def locate_graph(spark: SparkSession, location: str) -> tuple[list[str], list[str]]:
-    """The paths of a graph's nodes and links: those of its latest build or merge, or else the two saved tables.
+def locate_graph(spark: SparkSession, location: str, tables: Sequence[str] = ("nodes", "links")) -> list[list[str]]:
+    """The paths of each of a graph's `tables`: those of its latest build or merge, or else the saved tables.
 
-    A declared schema reads absent columns as null, so saved tables that lack one raise `ValueError` here.
+    A declared schema reads absent columns as null, so a saved table that lacks one raises `ValueError` here.
     """
     folders = Manifest(spark, location).folders
     if "nodes" in folders and "links" in folders:
-        return folders["nodes"], folders["links"]
-    nodes, links = f"{location}/saved_nodes.parquet", f"{location}/saved_links.parquet"
-    for path, schema in ((nodes, model.NODES), (links, model.LINKS)):
-        if absent := set(StructType.fromDDL(schema).names) - set(spark.read.parquet(path).columns):
+        return [folders[table] for table in tables]
+    paths = {table: f"{location}/saved_{table}.parquet" for table in tables}
+    for table, path in paths.items():
+        declared = StructType.fromDDL(model.NODES if table == "nodes" else model.LINKS)
+        if absent := set(declared.names) - set(spark.read.parquet(path).columns):
             raise ValueError(f"{path} is no table of a graph: it lacks {', '.join(sorted(absent))}")
-    return [nodes], [links]
+    return [[path] for path in paths.values()]
 
 
 def link_fault(link_type: Column, start_type: Column, end_type: Column) -> Column:
@@ -181,6 +185,43 @@ def number_links(to_documents: DataFrame, to_journals: DataFrame, start: int = 0
     )
 
 
+def validate_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored node that lacks a required field, has a foreign one, or repeats an earlier node, with each reason.
+
+    A drug's name must also be lower-case and stripped, or it could match no cleaned title. Nothing is changed.
+    """
+    (node_paths,) = locate_graph(spark, folder, ["nodes"])
+    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
+    node_type = F.col("type")
+    is_known = node_type.isin(list(NODE_FIELDS))
+
+    findings = [F.when(~is_known, "unknown_type")]
+    has_foreign_field = F.lit(False)
+    for field in nodes.drop("id", "type").columns:
+        is_own = node_type.isin([code for code, fields in NODE_FIELDS.items() if field in fields])
+        has_foreign_field |= ~is_own & F.col(field).isNotNull()
+        if field not in OPTIONAL_FIELDS:
+            findings.append(F.when(is_own & F.col(field).isNull(), f"no_{field}"))
+    is_unclean = (node_type == model.DRUG_NODE) & (F.col("name") != F.btrim(F.lower("name"), F.lit(WHITE_SPACE)))
+    findings += [F.when(is_known & has_foreign_field, "foreign_field"), F.when(is_unclean, "unclean_name")]
+    faulty = nodes.select("id", "type", F.explode(F.array_compact(F.array(*findings))).alias("reason"))
+
+    # Names and titles are compared by their digests, so no text is shuffled.
+    label = F.when(node_type.isin(model.DOCUMENT_NODES), F.col("title")).when(is_known, F.col("name"))
+    labelled = nodes.where(label.isNotNull()).select("id", "type", F.unhex(F.sha2(label, 256)).alias("digest"))
+    shared = (
+        labelled.groupBy("type", "digest")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_nodes"))
+        .where(F.col("n_nodes") > 1)
+    )
+    repeated = (
+        join_totals(labelled, shared, ["type", "digest"], "n_nodes")
+        .where(F.col("id") != F.col("first_id"))
+        .select("id", "type", F.lit("repeated").alias("reason"), "first_id")
+    )
+    return repeated.unionByName(faulty, allowMissingColumns=True)
+
+
 def validate_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every stored link that is illegal or repeats an earlier one, and what is wrong with it.
 
@@ -298,7 +339,7 @@ def write_nested_graph(spark: SparkSession, location: str, manifest: Manifest) -
     iso_date = F.concat(F.col("date").cast("string"), F.lit(MIDNIGHT_UTC))
     by_type = [
         F.when(F.col("type") == node_type, F.to_json(F.struct("id", "type", *keys), keep_nulls))
-        for node_type, keys in JSON_KEYS.items()
+        for node_type, keys in NODE_FIELDS.items()
     ]
     rendered = nodes.withColumn("date", iso_date).select(
         "id", F.coalesce(*by_type, F.to_json(F.struct("id", "type"))).alias("json")

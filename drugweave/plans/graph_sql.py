@@ -1,5 +1,7 @@
 """What the jobs in `graph` return, stated in plain DuckDB SQL over the landed tables."""
 
+from drugweave.functions.columns import WHITE_SPACE
+
 LOAD_SAVED_LINKS = """
 SELECT link_no, node_a_id || '_' || node_b_id AS id, l.type,
     CASE WHEN l.type = 2 THEN ['publication', 'clinical_trial', 'journal'][b.type] END AS mention_type,
@@ -9,6 +11,18 @@ WHERE (l.type = 1 AND a.type = 3 AND b.type IN (1, 2)) OR (l.type = 2 AND a.type
 QUALIFY link_no = min(link_no) OVER (PARTITION BY node_a_id, node_b_id)
 """
 
+VALIDATE_NODES = f"""
+WITH known AS (SELECT *, if(type IN (1, 2), title, name) AS label FROM saved_nodes WHERE type BETWEEN 1 AND 4)
+SELECT id, type, 'repeated' AS reason, min(id) OVER (PARTITION BY type, label) AS first_id
+FROM known WHERE label NOTNULL QUALIFY id > first_id
+UNION ALL SELECT id, type, 'unknown_type', NULL FROM saved_nodes WHERE type NOT BETWEEN 1 AND 4
+UNION ALL SELECT id, type, if(type IN (1, 2), 'no_title', 'no_name'), NULL FROM known WHERE label ISNULL
+UNION ALL SELECT id, type, 'no_atccode', NULL FROM known WHERE type = 4 AND atccode ISNULL
+UNION ALL SELECT id, type, 'unclean_name', NULL FROM known WHERE type = 4 AND name <> trim(lower(name), '{WHITE_SPACE}')
+UNION ALL SELECT id, type, 'foreign_field', NULL FROM known
+WHERE (type <> 4 AND atccode NOTNULL) OR if(type IN (1, 2), name, coalesce(title, base_id, date::TEXT)) NOTNULL
+"""
+
 VALIDATE_LINKS = f"""
 WITH load_saved_links AS MATERIALIZED ({LOAD_SAVED_LINKS})
 SELECT l.link_no,

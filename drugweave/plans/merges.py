@@ -1,21 +1,24 @@
-"""Bringing stored tables up to date without rebuilding them.
+"""Bringing stored tables up to date without rebuilding them, and tracing how records changed.
 
-Each job keeps its tables in an `output` folder and switches them with one commit, so a stop in mid-merge leaves the
+Each merge keeps its tables in an `output` folder and switches them with one commit, so a stop in mid-merge leaves the
 earlier state readable. Running a job again on the same input changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.functions.columns import utc_date
 from drugweave.operators.matching import tag_drugs
-from drugweave.operators.skew import number_rows
+from drugweave.operators.skew import MAX_BROADCAST_ROWS, number_rows
 from drugweave.plans.cleaning import clean_documents, curated_documents, curated_drugs
 from drugweave.plans.graph import (
     derive_document_mentions,
     derive_journal_mentions,
     judge_links,
+    locate_graph,
     number_links,
     sound_links,
 )
@@ -25,6 +28,12 @@ from drugweave.sources.folders import Manifest, ensure_checkpoint_dir, scratch_f
 # The order in which new nodes get their ids.
 NODE_ORDER = [model.DRUG_NODE, model.JOURNAL_NODE, model.PUBLICATION_NODE, model.TRIAL_NODE]
 
+# Unless a cut-off is given, documents are kept from this day on.
+KEPT_FROM = dt.date(2014, 1, 1)
+
+# The history of an id with more rows is worked out in chunks of this size.
+HISTORY_CHUNK_ROWS = 500_000
+
 
 def merge_publication_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the raw publications into a stored table that keeps the first record of each title.
@@ -97,6 +106,85 @@ def first_of_each_title(publications: DataFrame) -> DataFrame:
     )
 
 
+def publication_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every version of each publication id with the time it was current, to trace corrections.
+
+    A version is a run of fetches with the same cleaned title, date and journal. It is valid until the next one starts,
+    and the last stays open. Rows without an id or a fetch time have no place in a history.
+    """
+    ensure_checkpoint_dir(spark)
+    output = output or scratch_folder(spark, "history")
+    raw_publications = spark.read.schema(model.RAW_PUBLICATIONS).parquet(f"{folder}/raw_publications.parquet")
+    fetches = (
+        clean_documents(raw_publications, model.PUBLICATION)
+        .dropna(subset=["base_id", "fetched_at"])
+        .select("base_id", "fetched_at", "row_no", F.struct("title", "date", "journal").alias("fields"))
+    )
+
+    hot_ids = fetches.groupBy(F.xxhash64("base_id").alias("hot")).count().where(F.col("count") > HISTORY_CHUNK_ROWS)
+    hot_ids = hot_ids.checkpoint()
+    n_hot = hot_ids.count()
+    if n_hot <= MAX_BROADCAST_ROWS:
+        hot_ids = F.broadcast(hot_ids)
+    is_hot = F.xxhash64("base_id") == F.col("hot")
+    versions = _versions_within(fetches.join(hot_ids, is_hot, "left_anti"), ["base_id"])
+
+    if n_hot:
+        # The chunks of a reused id are stitched together by a window that sees only one row for each of them.
+        numbered = number_rows(fetches.join(hot_ids, is_hot, "left_semi"), ["base_id", "fetched_at", "row_no"])
+        chunked = numbered.withColumn("chunk", F.floor(F.col("position") / HISTORY_CHUNK_ROWS))
+        pieces = _versions_within(chunked, ["base_id", "chunk"]).checkpoint()
+        by_chunk = Window.partitionBy("base_id").orderBy("chunk")
+        chunks = (
+            pieces.groupBy("base_id", "chunk")
+            .agg(
+                F.count("*").alias("n_pieces"),
+                F.min("valid_from").alias("starts_at"),
+                F.min_by("fields", "version").alias("opening"),
+                F.max_by("fields", "version").alias("closing"),
+            )
+            .withColumn("carried_on", F.lag("closing").over(by_chunk).eqNullSafe(F.col("opening")).cast("int"))
+            .select(
+                "base_id",
+                "chunk",
+                (F.sum(F.col("n_pieces") - F.col("carried_on")).over(by_chunk) - F.col("n_pieces")).alias("n_before"),
+                F.lead("starts_at").over(by_chunk).alias("ends_at"),
+            )
+        )
+        versions = versions.unionByName(
+            pieces.join(chunks, ["base_id", "chunk"])
+            .groupBy("base_id", (F.col("n_before") + F.col("version")).alias("version"))
+            .agg(
+                *(F.min_by(name, "chunk").alias(name) for name in ("fields", "first_row_no", "valid_from")),
+                F.sum("n_rows").alias("n_rows"),
+                F.max_by(F.coalesce("valid_to", "ends_at"), "chunk").alias("valid_to"),
+            )
+        )
+
+    history = versions.select("base_id", "version", "fields.*", "first_row_no", "n_rows", "valid_from", "valid_to")
+    history.write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def _versions_within(fetches: DataFrame, group: list[str]) -> DataFrame:
+    """The runs of equal `fields` in each group of fetches, numbered from 1. All windows share one shuffle and sort."""
+    in_order = Window.partitionBy(group).orderBy("fetched_at", "row_no")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_rows = fetches.withColumns({
+        "is_change": ~F.lag("fields").over(in_order).eqNullSafe(F.col("fields")),
+        "n_from_here": F.count("*").over(whole_group) - F.row_number().over(in_order) + 1,
+    }).where(F.col("is_change"))
+    return first_rows.select(
+        *group,
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        "fields",
+        F.col("row_no").alias("first_row_no"),
+        (F.col("n_from_here") - F.lead("n_from_here", 1, 0).over(in_order)).alias("n_rows"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+    )
+
+
 def merge_drug_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert `raw_drugs_next` into the stored drug list, which starts out as `raw_drugs`, and give each drug's status.
 
@@ -292,3 +380,67 @@ def merge_graph_links(spark: SparkSession, folder: str, output: str | None = Non
     return spark.read.parquet(*manifest.folders["links"]).select(
         "node_a_id", "node_b_id", "type", "mention_type", "date", (F.col("link_no") >= first_link_no).alias("is_new")
     )
+
+
+def expire_graph_documents(
+    spark: SparkSession, folder: str, output: str | None = None, before: dt.date = KEPT_FROM
+) -> DataFrame:
+    """Take the documents dated `before` a day out of a graph, with their links and the journal mentions they carried.
+
+    The graph at `output`, which may be `folder` itself, starts as that of `folder`. A journal mention goes with the
+    last document behind it, and takes the date of the lowest remaining one if its lowest expires. Undated documents
+    stay, and no node id is ever given out again. Returns the links that are left.
+    """
+    ensure_checkpoint_dir(spark)
+    manifest = Manifest(spark, output or scratch_folder(spark, "graph"))
+    source = manifest if "links" in manifest.folders else Manifest(spark, folder)
+    node_paths, link_paths = locate_graph(spark, source.root)
+    # Nodes that still wait for `merge_graph_links` need the name of their journal.
+    first_unlinked_id = source.facts.get("first_unlinked_id")
+    node_schema = model.NODES if first_unlinked_id is None else f"{model.NODES}, journal string"
+    nodes = spark.read.schema(node_schema).parquet(*node_paths)
+    links = sound_links(nodes, spark.read.schema(model.LINKS).parquet(*link_paths))
+
+    is_old = F.coalesce(F.col("date") < before, F.lit(False))
+    is_expired = F.col("type").isin(model.DOCUMENT_NODES) & is_old
+    n_expired, next_id = nodes.agg(F.count_if(is_expired), F.coalesce(F.max("id") + 1, F.lit(0))).first()
+    if source is manifest and not n_expired:
+        return links.select(model.LINK_COLUMNS)
+
+    # A sound published link has the date of its document.
+    links = links.checkpoint()
+    to_documents = links.where(F.col("node_b_type") != model.JOURNAL_NODE)
+    published = links.where(F.col("type") == model.PUBLISHED_LINK).select(
+        F.col("node_a_id").alias("journal_id"), "node_b_id", "date"
+    )
+    remaining_id = F.when(~is_old, F.col("node_b_id"))
+    shaken = (
+        to_documents.where(F.col("type") == model.MENTION_LINK)
+        .select("node_a_id", "node_b_id")
+        .join(published, "node_b_id")
+        .groupBy("node_a_id", "journal_id")
+        .agg(
+            F.min_by(is_old, "node_b_id").alias("loses_first"),
+            F.every(is_old).alias("loses_all"),
+            F.min_by("date", remaining_id).alias("new_date"),
+        )
+        .where(F.col("loses_first"))
+        .withColumnRenamed("journal_id", "node_b_id")
+    )
+    to_journals = (
+        links.where(F.col("node_b_type") == model.JOURNAL_NODE)
+        .join(shaken, ["node_a_id", "node_b_id"], "left")
+        .where(~F.col("loses_all").eqNullSafe(True))
+        .withColumn("date", F.when(F.col("loses_first"), F.col("new_date")).otherwise(F.col("date")))
+    )
+    expired = nodes.where(is_expired).select(F.col("id").alias("node_b_id"))
+    (
+        to_documents.join(expired, "node_b_id", "left_anti")
+        .select(model.LINK_COLUMNS)
+        .unionByName(to_journals.select(model.LINK_COLUMNS))
+        .sortWithinPartitions("link_no")
+        .write.parquet(manifest.new_folder("links"))
+    )
+    nodes.where(~is_expired).write.parquet(manifest.new_folder("nodes"))
+    manifest.commit(id_state=source.facts.get("id_state", next_id), first_unlinked_id=first_unlinked_id)
+    return spark.read.parquet(*manifest.folders["links"])

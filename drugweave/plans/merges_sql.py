@@ -98,3 +98,36 @@ FROM mentions m JOIN earlier p ON p.type = 1 AND p.node_b_id = document_id
 ANTI JOIN load_saved_links kept ON kept.node_a_id = drug_id AND kept.node_b_id = p.node_a_id
 GROUP BY drug_id, p.node_a_id
 """
+
+PUBLICATION_HISTORY = f"""
+WITH cleaned_records AS MATERIALIZED ({CLEANED_RECORDS}),
+fetches AS (
+    SELECT base_id, row_no, fetched_at AT TIME ZONE 'UTC' AS fetched, c.title, c.date, c.journal,
+        row_number() OVER (PARTITION BY base_id ORDER BY fetched_at, row_no) AS place,
+        row_number() OVER (PARTITION BY base_id, c.title, c.date, c.journal ORDER BY fetched_at, row_no) AS copy_no
+    FROM cleaned_records c JOIN raw_publications USING (row_no)
+    WHERE source = 'publication' AND base_id NOTNULL AND fetched_at NOTNULL
+)
+SELECT base_id, row_number() OVER in_order AS version, title, date, journal, arg_min(row_no, place) AS first_row_no,
+    count(*) AS n_rows, min(fetched) AS valid_from, lead(min(fetched)) OVER in_order AS valid_to
+FROM fetches
+GROUP BY base_id, title, date, journal, place - copy_no
+WINDOW in_order AS (PARTITION BY base_id ORDER BY min(place))
+"""
+
+EXPIRE_GRAPH_DOCUMENTS = f"""
+WITH load_saved_links AS MATERIALIZED ({LOAD_SAVED_LINKS}),
+expired AS (SELECT id FROM saved_nodes WHERE type IN (1, 2) AND date < DATE '2014-01-01'),
+support AS (
+    SELECT m.node_a_id, p.node_a_id AS node_b_id, min(n.id) AS lowest, min(n.id) FILTER (e.id ISNULL) AS lowest_left,
+        first(n.date ORDER BY n.id) FILTER (e.id ISNULL) AS date_left
+    FROM saved_nodes n
+    JOIN load_saved_links m ON m.type = 2 AND m.node_b_id = n.id
+    JOIN load_saved_links p ON p.type = 1 AND p.node_b_id = n.id
+    LEFT JOIN expired e ON e.id = n.id
+    GROUP BY m.node_a_id, p.node_a_id
+)
+SELECT l.* REPLACE (if(lowest <> lowest_left, date_left, date) AS date)
+FROM load_saved_links l LEFT JOIN support USING (node_a_id, node_b_id)
+WHERE node_b_id NOT IN (FROM expired) AND (lowest ISNULL OR lowest_left NOTNULL)
+"""

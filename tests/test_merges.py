@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from drugweave import model
+from drugweave import cli, model
 from drugweave.plans import graph, merges
 from drugweave.sources import folders
 from drugweave.sources.folders import Manifest
@@ -85,3 +85,44 @@ def test_a_graph_merge_that_stopped_after_the_nodes_finishes_later(spark, odd_fo
 
     assert merges.merge_graph_links(spark, odd_folder, output).where(F.col("is_new")).isEmpty()
     assert Manifest(spark, output).commit_id == manifest.commit_id
+
+
+@pytest.mark.parametrize("chunk_rows", [merges.HISTORY_CHUNK_ROWS, 2])
+def test_a_return_to_earlier_values_is_a_new_version(spark, tmp_path, monkeypatch, chunk_rows):
+    monkeypatch.setattr(merges, "HISTORY_CHUNK_ROWS", chunk_rows)
+    at = [dt.datetime(2020, 1, day) for day in range(1, 6)]
+    fetches = [("7", "A", 4), ("7", "A", 0), (" 7", "a ", 1), ("7", None, 1), *[("7", "B", 1)] * 5, ("8", "B", 2)]
+    rows = [(row_no, id_, title, None, None, None, at[day]) for row_no, (id_, title, day) in enumerate(fetches)]
+    folder = write_tables(tmp_path, raw_publications=[*rows, (20, "7", "never fetched"), (21, "NA", *rows[0][2:])])
+    assert_rows(merges.publication_history(spark, folder).drop("date", "journal"), [
+        ("7", 1, "a", 1, 2, at[0], at[1]),
+        ("7", 2, None, 3, 1, at[1], at[1]),
+        ("7", 3, "b", 4, 5, at[1], at[4]),
+        ("7", 4, "a", 0, 1, at[4], None),
+        ("8", 1, "b", 9, 1, at[2], None),
+    ])
+
+
+def test_chunks_do_not_change_a_history(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(merges, "HISTORY_CHUNK_ROWS", 1)
+    assert_rows(merges.publication_history(spark, odd_folder), stated_rows(odd_folder, "publication_history"))
+
+
+def test_journal_mentions_are_withdrawn_or_redated_when_their_documents_expire(spark, tmp_path):
+    old, cut_off = dt.date(2015, 12, 31), dt.date(2016, 1, 1)
+    dates = {10: old, 11: None, 12: cut_off, 13: old}
+    nodes = [*((drug, 4) for drug in range(5)), (5, 3), *((id_, 1, None, None, None, on) for id_, on in dates.items())]
+    mentions = [(0, 10), (0, 13), (1, 10), (1, 11), (1, 12), (2, 10), (2, 12), (3, 12), (3, 13)]
+    links = [(1, 5, id_) for id_ in dates] + [(2, *ends) for ends in mentions] + [(2, drug, 5) for drug in range(5)]
+    folder = write_tables(tmp_path, saved_nodes=nodes, saved_links=[(n, *link, old) for n, link in enumerate(links)])
+
+    command = ["expire", "--graph", folder, "--before", str(cut_off)]
+    assert cli.main(command) == 0
+    manifest = Manifest(spark, folder)
+    assert_rows(spark.read.parquet(*manifest.folders["links"]).select("id", "date"), [
+        ("5_11", None), ("5_12", cut_off), ("1_11", old), ("1_12", old), ("2_12", old), ("3_12", old),
+        ("1_5", None), ("2_5", cut_off), ("3_5", old), ("4_5", old),
+    ])
+    assert sorted(node.id for node in spark.read.parquet(*manifest.folders["nodes"]).collect()) == [*range(6), 11, 12]
+    assert manifest.facts["id_state"] == 14
+    assert cli.main(command) == 0 and Manifest(spark, folder).commit_id == manifest.commit_id

@@ -359,3 +359,17 @@ def test_requests_match_exactly_and_near_misses_are_corrected(run):
     ])
     corrections = run(lookups.correct_request_names, mention_requests=requests, **SMALL_GRAPH)
     assert_rows(corrections, [("Betanol ", "betanol", "spelling", 2), ("alphanal", "alphanol", "typo", 1)])
+
+
+def test_a_node_gets_every_reason_that_applies(run):
+    nodes = [
+        (0, 4, "", ""), (1, 4, "Aa\u00a0", None, "title"), (2, 3, "x"), (3, 4, "x", "A01"), (4, 3, "x", "A01"),
+        (5, 1, "x"), (6, 1), (7, 2, None, None, "t"), (8, 2, None, None, "t"), (9, 2, None, None, "t"), (10, 9, "x"),
+        (11, 3, None, None, None, EARLY), (12, 1, None, None, "t"), (13, 3, "X "), (14, 9, "x"),
+    ]
+    assert_rows(run(graph.validate_nodes, saved_nodes=nodes).drop("type"), [
+        (1, "no_atccode", None), (1, "foreign_field", None), (1, "unclean_name", None),
+        (4, "foreign_field", None), (4, "repeated", 2), (5, "no_title", None), (5, "foreign_field", None),
+        (6, "no_title", None), (8, "repeated", 7), (9, "repeated", 7), (10, "unknown_type", None),
+        (11, "no_name", None), (11, "foreign_field", None), (14, "unknown_type", None),
+    ])
