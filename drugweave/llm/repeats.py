@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from drugweave.llm.texts import KEY_TYPE, cut_bytes, document_key, flat_bytes, slices_by_weight, text_slices
+from drugweave.llm.texts import (
+    ARROW_BATCH_BYTES,
+    KEY_TYPE,
+    cut_bytes,
+    document_key,
+    flat_bytes,
+    slices_by_weight,
+    text_slices,
+)
 from drugweave.operators.skew import MAX_BROADCAST_ROWS, join_totals
 from drugweave.sources.folders import scratch_folder
 
@@ -77,9 +85,11 @@ def cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
     Two segments are taken to be identical if the 64-bit hashes of both their anchor and their bytes agree.
     """
     for batch in batches:
-        batch = batch.filter(pc.greater_equal(pc.binary_length(batch["content"]), window))
         for part in text_slices(batch["content"]):
-            data, bounds = flat_bytes(batch["content"][part])
+            long_enough = batch[part].filter(pc.greater_equal(pc.binary_length(batch["content"][part]), window))
+            if not long_enough.num_rows:
+                continue
+            data, bounds = flat_bytes(long_enough["content"])
             places = np.concatenate(
                 [
                     first + anchor_places(data[first : first + WINDOWS_PER_STEP + window - 1], window, anchor)
@@ -94,14 +104,14 @@ def cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
             n_windows = np.minimum(np.append(starts[1:], len(places)), bounds[rows + 1] - window + 1) - starts
             starts, rows, n_windows = starts[n_windows > 0], rows[n_windows > 0], n_windows[n_windows > 0]
 
-            content, stretches = data.tobytes(), batch["stretch"][part].to_numpy()[rows]
+            content, stretches = data.tobytes(), long_enough["stretch"].to_numpy()[rows]
             anchors = (content[place : place + anchor] for place in places[starts].tolist())
             wholes = map(content.__getitem__, map(slice, starts.tolist(), (starts + n_windows + window - 1).tolist()))
             yield pa.record_batch(
                 {
                     "anchor": np.fromiter(map(xxhash.xxh64_intdigest, anchors), np.uint64).view(np.int64),
                     "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, wholes), np.uint64).view(np.int64),
-                    "document": batch["document"][part].take(rows),
+                    "document": long_enough["document"].take(rows),
                     "stretch": stretches,
                     "start": (stretches + starts - bounds[rows]).astype(np.int32),
                     "n_windows": n_windows.astype(np.int32),
@@ -330,13 +340,14 @@ def cut_repeats(
         ]
         return pa.array(kept, pa.binary())
 
-    # Only the texts that have something to cut are sent to Python.
+    # Only texts with something to cut go to Python. The mark keeps Spark from cutting them twice if a filter follows.
     to_cut = F.col("later" if keep_first else "repeated")
+    shortened = outside.asNondeterministic()(F.when(F.size(to_cut) > 0, F.col("content")), to_cut)
     no_spans = F.array().cast(from_arrow_type(SPANS))
     repeats = F.struct(
         F.coalesce("repeated", no_spans).alias("repeated"),
         F.coalesce("later", no_spans).alias("later"),
-        F.coalesce(outside(F.when(F.size(to_cut) > 0, F.col("content")), to_cut), "content").alias("kept"),
+        F.coalesce(shortened, "content").alias("kept"),
     )
     return (
         keyed.drop("content")
@@ -368,6 +379,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
     Every occurrence counts as removed here. `n_later` is the number of bytes that go if first occurrences stay.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     cut = cut_repeats(documents.select("doc_id", "text"), keep_first=False, whole_characters=False)
     n_removed, n_later = (

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 21
 SLICE_ROWS = 1 << 13
 
+# Larger Arrow batches are no faster, and both the JVM and Python hold them outside a heap that shuffles already fill.
+ARROW_BATCH_BYTES = 4 << 20
+
 KEY_TYPE = "struct<id: bigint, hash: bigint>"
 
 # Stands for a null `doc_id` in a document key, so that such documents come last.

@@ -504,6 +504,32 @@ class PieceEncoder:
         return flat_bytes(in_text_order)[0].view(np.int32)
 
 
+def encode_slices(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The arrays of ids of batches of texts, a few megabytes of text at a time."""
+    splitter, encoder = Splitter(vocabulary), PieceEncoder(vocabulary)
+    for texts in batches:
+        for part in text_slices(texts):
+            raw = texts[part].cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+            stream = END.join(raw) + END
+            special_ids = [vocabulary.special_ids[found] for found in splitter.special.findall(stream)]
+            stream = splitter.special.sub(SPECIAL, stream)
+            ids = encoder.encode(cut_bytes(stream, np.append(splitter.piece_starts(stream), len(stream))))
+
+            ends = np.flatnonzero(ids == vocabulary.byte_ids[END[0]])
+            ids = np.delete(ids, ends)
+            ids[ids == vocabulary.byte_ids[SPECIAL[0]]] = special_ids
+            yield pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids)
+
+
+def spell(spellings: pa.Array, arrays: pa.Array) -> pa.Array:
+    """The text of each array of ids. The last of the `spellings` is empty, and stands for null and unknown ids."""
+    unknown = len(spellings) - 1
+    ids = arrays.flatten().fill_null(unknown).to_numpy()
+    data, offsets = flat_bytes(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    bounds = offsets[np.append(0, np.cumsum(arrays.value_lengths().fill_null(0)))].tolist()
+    return pa.array([data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(bounds)], pa.utf8())
+
+
 def encode_texts(rows: DataFrame, tokenizer_path: str | None = None, text: str = "text") -> DataFrame:
     """Add `token_ids`, the ids of each whole text.
 
@@ -514,19 +540,7 @@ def encode_texts(rows: DataFrame, tokenizer_path: str | None = None, text: str =
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter, encoder = Splitter(vocabulary), PieceEncoder(vocabulary)
-        for texts in batches:
-            for part in text_slices(texts, 2 * SLICE_BYTES):
-                raw = texts[part].cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-                stream = END.join(raw) + END
-                special_ids = [vocabulary.special_ids[found] for found in splitter.special.findall(stream)]
-                stream = splitter.special.sub(SPECIAL, stream)
-                ids = encoder.encode(cut_bytes(stream, np.append(splitter.piece_starts(stream), len(stream))))
-
-                ends = np.flatnonzero(ids == vocabulary.byte_ids[END[0]])
-                ids = np.delete(ids, ends)
-                ids[ids == vocabulary.byte_ids[SPECIAL[0]]] = special_ids
-                yield pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids)
+        return encode_slices(vocabulary, batches)
 
     return rows.withColumn("token_ids", token_ids(F.make_valid_utf8(text)))
 
@@ -538,29 +552,39 @@ def decode_ids(rows: DataFrame, tokenizer_path: str | None = None, ids: str = "t
     character become U+FFFD.
     """
     spellings = pa.array([*load_vocabulary(tokenizer_path).spellings, b""], pa.large_binary())
-    unknown = len(spellings) - 1
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arrays in batches:
-            lengths = pc.list_value_length(arrays).fill_null(0).to_numpy()
-            for part in slices_by_weight(lengths, 1 << 20):
-                flat = arrays[part].flatten().fill_null(unknown).to_numpy()
-                data, offsets = flat_bytes(spellings.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
-                bounds = offsets[np.append(0, np.cumsum(lengths[part]))].tolist()
-                texts = [data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(bounds)]
-                yield pa.array(texts, pa.string())
+            for part in slices_by_weight(arrays.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 4):
+                yield spell(spellings, arrays[part])
 
     return rows.withColumn("decoded", decoded(ids))
 
 
+def encode_and_decode(rows: DataFrame, tokenizer_path: str | None = None, text: str = "text") -> DataFrame:
+    """Add the struct `bpe`, with the `token_ids` of `encode_texts` and what `decode_ids` makes of them as `decoded`.
+
+    Unlike those two in turn, this needs one Python worker per task, and the ids leave it only once.
+    """
+    vocabulary = load_vocabulary(tokenizer_path)
+    spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode_slices(vocabulary, batches):
+            yield pa.StructArray.from_arrays([ids, spell(spellings, ids)], ["token_ids", "decoded"])
+
+    return rows.withColumn("bpe", bpe(F.make_valid_utf8(text)))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded text to audit both directions."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    encoded = encode_texts(spread_small_scan(documents.select("doc_id", "text"), "doc_id"), tokenizer_path)
-    return decode_ids(encoded, tokenizer_path).select(
+    texts = spread_small_scan(documents.select("doc_id", "text"), "doc_id")
+    return encode_and_decode(texts, tokenizer_path).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("bpe.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("bpe.token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"),
     )
