@@ -15,7 +15,8 @@ from drugweave.llm.decontamination import remove_benchmark_passages
 from drugweave.llm.language import keep_identified, train_language_model
 from drugweave.llm.near_duplicates import drop_near_duplicates
 from drugweave.llm.repeats import remove_later_copies
-from drugweave.llm.tokens import decode_ids, encode_texts
+from drugweave.llm.texts import ARROW_BATCH_BYTES
+from drugweave.llm.tokens import encode_and_decode
 from drugweave.sources.folders import scratch_folder
 
 # About 35 words, so that a repeated passage of 50 words is caught even where words are short.
@@ -23,7 +24,11 @@ MIN_REPEAT_BYTES = 200
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are in none of them."""
+    """Learn the languages from the labelled documents, and drop the documents that are in none of them.
+
+    As the first stage, this also sets the size of Arrow batches for all that follow.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -45,11 +50,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text again."""
-    return decode_ids(encode_texts(docs.select("doc_id", "text"))).select(
+    return encode_and_decode(docs.select("doc_id", "text")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        "bpe.token_ids",
+        F.size("bpe.token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("bpe.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
