@@ -250,12 +250,14 @@ def verify_candidates(seats: DataFrame, documents: DataFrame, shingle_words: int
     n_partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # Only the texts of candidates are fetched. Ranges of tiles, unlike hashes, give all tasks equally many of them.
+    # Finding those ranges takes a pass of its own, which the checkpoint keeps from repeating the join.
     wanted = seats.select("document").distinct().checkpoint()
     if wanted.count() <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = documents.join(wanted, "document", "left_semi").dropDuplicates(["document"])
     loaded = (
         seats.join(texts, "document")
+        .checkpoint()
         .repartitionByRange(n_partitions, "tile")
         .groupBy("tile")
         .agg(F.sort_array(F.collect_list(F.struct("seat", "node", "n_copies", "partners", "text"))).alias("members"))
