@@ -81,10 +81,12 @@ def resolve_paths(spark: SparkSession, paths: Sequence[str]) -> tuple[list[tuple
     trees, singles = [], []
     for path_no, path in enumerate(paths):
         file_system = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        n_given_parts = file_system.makeQualified(hadoop_path(path)).depth()
         if file_system.exists(hadoop_path(path)):
+            n_given_parts += 1
             pattern, entries = re.sub(GLOB_CHARACTER, r"\\\1", path), [file_system.getFileStatus(hadoop_path(path))]
         elif file_system.globStatus(hadoop_path(path)):
-            trees.append((path_no, path))
+            trees.append((path_no, file_system.makeQualified(hadoop_path(path)).toString()))
             last_part = spark._jvm.org.apache.hadoop.fs.GlobFilter(hadoop_path(path).getName())
             hidden = hadoop_path(hadoop_path(path).getParent(), "[_.]*")
             pattern, entries = path, list(file_system.globStatus(hidden, last_part))
@@ -95,10 +97,9 @@ def resolve_paths(spark: SparkSession, paths: Sequence[str]) -> tuple[list[tuple
                 break
             entries += file_system.globStatus(hadoop_path(pattern + "/*" * depth + "/[_.]*"))
 
-        given_depth = file_system.makeQualified(hadoop_path(path)).depth()
         for entry in entries:
             uri = entry.getPath().toUri()
-            if any(re.fullmatch(MARKER_NAME, name) for name in uri.getPath().split("/")[given_depth + 1 :]):
+            if any(re.fullmatch(MARKER_NAME, name) for name in uri.getPath().split("/")[n_given_parts:]):
                 continue
             if entry.isDirectory():
                 trees.append((path_no, re.sub(GLOB_CHARACTER, r"\\\1", entry.getPath().toString())))
@@ -149,7 +150,9 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, Da
         names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(tree._jdf.inputFiles())
         indexed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
         uri = F.regexp_replace("value", EMPTY_AUTHORITY, "")
-        found = found.union(DataFrame(indexed, spark).select(F.lit(path_no), uri, uri, F.lit(scan_no)))
+        # Spark does look into a marker folder that a glob matches.
+        is_data = ~uri.rlike(f"/({MARKER_NAME})/") | F.lit(f"{path}/").rlike(f"/({MARKER_NAME})/")
+        found = found.union(DataFrame(indexed, spark).where(is_data).select(F.lit(path_no), uri, uri, F.lit(scan_no)))
 
     first_places = (
         found.join(scan.drop("content"), ["scan_no", "uri"], "left")
@@ -172,20 +175,21 @@ def read_files(
     """Parse the files under an ordered list of paths. `file_no` is a file's place from 1.
 
     A file's extension tells its format, unless `read_all_as` does. Sizes are looked at first: large CSV files are read
-    in parts, and files that are empty, or large and unreadable, are never opened.
+    in parts, and files that are empty, or large and unreadable, are never parsed.
     """
     listing, scan = list_files(spark, paths)
     extension = F.lit(read_all_as) if read_all_as else F.regexp_extract("uri", r"\.(\w+)\z", 1)
     file_format, length = F.when(extension.isin(*formats), extension), F.col("length")
     is_whole = length <= F.when(file_format == "json", MAX_JSON_BYTES).otherwise(whole_file_bytes)
     way = F.when(is_whole, "whole").when((file_format == "csv") & (length > 0), "in parts").otherwise("unopened")
-    n_files = dict(listing.groupBy(way).count().collect())
+    ways = listing.groupBy(way).agg(F.count("*"), F.max(length)).collect()
+    longest = {name: size for name, _, size in ways}
 
     numbers = listing.select(F.struct("scan_no", "uri").alias("scanned"), "file_no", "file_name")
-    if sum(n_files.values()) <= MAX_BROADCAST_FILES:
+    if sum(n_files for _, n_files, _ in ways) <= MAX_BROADCAST_FILES:
         numbers = F.broadcast(numbers)
     # Only a plain bound on the length keeps the reader from opening larger files.
-    whole_files = scan.where((length <= max(whole_file_bytes, MAX_JSON_BYTES)) & is_whole).select(
+    whole_files = scan.where((length <= longest.get("whole", 0)) & is_whole).select(
         F.struct("scan_no", "uri").alias("file_no"),
         F.concat(F.lit("."), extension).alias("file_name"),
         F.col("content").cast("string"),
@@ -194,11 +198,11 @@ def read_files(
     unnumbered = parsed.withColumnRenamed("file_no", "scanned").drop("file_name")
     parsed = unnumbered.join(numbers, "scanned").select(parsed.columns)
 
-    if "unopened" in n_files:
+    if "unopened" in longest:
         status = F.when(file_format.isNull(), "unknown_extension").when(length > 0, "too_large").otherwise("empty")
         unopened = listing.where(way == "unopened").withColumns({"format": file_format, "status": status})
         parsed = parsed.unionByName(unopened.drop("scan_no", "uri", "length"), allowMissingColumns=True)
-    if "in parts" in n_files:
+    if "in parts" in longest:
         parsed = parsed.unionByName(parse_large_csv(listing.where(way == "in parts"), fields))
     return parsed
 

@@ -113,7 +113,7 @@ def test_large_files_are_cut_only_between_records(spark, tmp_path, settings, lin
 
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 10])
 def test_exports_keep_their_order_and_text(spark, tmp_path, whole_file_bytes):
-    header = "﻿drug,extra,atccode,drug\r\n"
+    header = "\ufeffdrug,extra,atccode,drug\r\n"
     first = f'{header}" a ""b""\n\\",e,007\r\n#x,,y\r\n"two\r\nlines",,z,second drug column\r\n'
     write_files(tmp_path, [("2.txt", f'{header}"last\0",,L'), ("1.csv", first)])
     export = read_export(spark, str(tmp_path), model.DRUG_FIELDS, whole_file_bytes)
@@ -145,7 +145,8 @@ def test_folders_and_globs_pass_over_markers_only(spark, tmp_path):
     data = [".q.csv", "_late/a.csv", "_notes.txt", "_q.csv", "p.csv", "z/_deep.csv"]
     markers = ["_SUCCESS", ".gone.csv.crc", "_temporary/part.csv", "_temporary/_part.csv"]
     write_files(folder, [(name, f"{HEADER}\n1,{name},,") for name in data + markers])
-    for path, names in ((str(folder), data), (f"{tmp_path}/*/*q.csv", [".q.csv", "_q.csv"])):
+    matches = {str(folder): data, f"{tmp_path}/*/*": data, f"{tmp_path}/*/*q.csv": [".q.csv", "_q.csv"]}
+    for path, names in matches.items():
         expected = [(name.rpartition("/")[2], f"{HEADER}\n1,{name},,") for name in names]
         assert_read_as_by_hand(read_files(spark, [path]), numbered(expected))
 
