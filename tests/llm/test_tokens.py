@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_ROWS, read_pairs, write_corpus
 from tests.support import assert_rows
 
 # Contractions, all kinds of white space, a special token and parts of it, and letters of very recent Unicode versions.
-FRAGMENTS = [*"'stmdrvel1!=é漢😀 \n\t\x00\x1c\x85\xa0　՘࢏́", "re", "ll", "  ", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"'stmdrvel1!=é漢😀 \n\t\x00\x1c\x85\xa0\u3000\u0558\u088f\u0301", "re", "ll", "  ", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +88,7 @@ def test_decoding_broken_and_unknown_ids(spark, library):
 def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(spark, library):
     rows = spark.createDataFrame([(b"a\xff\xfeb",)], "text binary").coalesce(1)
     rows = rows.withColumn("text", rows.text.cast("string"))
-    assert tokens.encode_texts(rows).first().token_ids == library.encode("a��b").ids
+    assert tokens.encode_texts(rows).first().token_ids == library.encode("a\ufffd\ufffdb").ids
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path, library):
