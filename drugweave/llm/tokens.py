@@ -505,10 +505,10 @@ class PieceEncoder:
 
 
 def encode_slices(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The arrays of ids of batches of texts, a few megabytes of text at a time."""
+    """The arrays of ids of batches of texts, a small slice at a time."""
     splitter, encoder = Splitter(vocabulary), PieceEncoder(vocabulary)
     for texts in batches:
-        for part in text_slices(texts):
+        for part in text_slices(texts, SLICE_BYTES // 4):
             raw = texts[part].cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
             stream = END.join(raw) + END
             special_ids = [vocabulary.special_ids[found] for found in splitter.special.findall(stream)]
