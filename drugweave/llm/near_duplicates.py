@@ -8,6 +8,9 @@
 4. The pairs that are left are verified on the shingles themselves.
 
 A tile hands on its pairs as bitmaps, and its links as a count and a spanning forest, so no step has a row per pair.
+
+Counting links takes every tile. Classes alone need far fewer: neighbouring blocks are enough to connect a large group
+of near copies, and after that only the nodes outside a bucket's largest class have anything left to find.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave.llm.texts import (
@@ -50,6 +53,9 @@ VALUES_PER_STEP = 16
 BLOCK_NODES = 384
 BLOCK_SHINGLES = 400_000
 
+# With the blocks of a bucket set in a ring, these are the ones that a block meets first if only classes are wanted.
+NEIGHBOURS = (-1, 0, 1)
+
 SEAT = f"struct<node: bigint, document: {KEY_TYPE}, n_copies: bigint, partners: binary>"
 
 
@@ -168,10 +174,8 @@ def sign_documents(documents: DataFrame, shingle_words: int, n_bands: int) -> Da
     return documents.mapInArrow(sign, f"document {KEY_TYPE}, content binary, n_shingles bigint, bands array<bigint>")
 
 
-def bucket_tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """One row for each tile of each bucket: its `band`, and its `members`, of which `n_left` form the first block."""
-    n_partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+def deal_blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """For each `node` and each bucket (`band`, `key`) that it shares with others, its `block` of the `n_blocks`."""
     # Near copies meet in many bands. Of the buckets with the very same members, only the first can have new pairs.
     memberships = nodes.where(F.col("n_shingles") > 0).select(
         "node", "n_shingles", F.posexplode("bands").alias("band", "key")
@@ -194,15 +198,58 @@ def bucket_tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
             F.ceil(F.greatest(F.col("n_nodes") / block_nodes, F.col("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks"),
         )
     )
+    shared = join_totals(memberships, buckets, ["band", "key"], "n_nodes").drop("n_nodes")
+    return shared.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+
 
+def set_outsiders_apart(blocks: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:
+    """Deal buckets out anew, with the nodes outside their largest component in the first `n_outside` blocks.
+
+    A bucket whose nodes are all in one component cannot connect anything more, and is left out.
+    """
+    load = F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / BLOCK_SHINGLES)
+    members = (
+        blocks.join(components, "node", "left")
+        .select("band", "key", "node", F.coalesce("component", "node").alias("component"), load.alias("load"))
+        .checkpoint()
+    )
+    divided = (
+        members.groupBy("band", "key", "component")
+        .agg(F.count("*").alias("n_nodes"), F.sum("load").alias("load"))
+        .groupBy("band", "key")
+        .agg(
+            F.count("*").alias("n_components"),
+            F.sum("n_nodes").alias("n_nodes"),
+            F.max_by("component", F.struct("load", "component")).alias("largest"),
+            F.ceil(F.max("load")).alias("n_inside"),
+            F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
+        )
+        .where(F.col("n_components") > 1)
+    )
+    outside, inside = F.pmod(F.xxhash64("node"), "n_outside"), F.pmod(F.xxhash64("node"), "n_inside")
+    return join_totals(members, divided, ["band", "key"], "n_nodes").select(
+        "band",
+        "key",
+        "node",
+        "n_outside",
+        (F.col("n_outside") + F.col("n_inside")).alias("n_blocks"),
+        F.when(F.col("component") == F.col("largest"), F.col("n_outside") + inside).otherwise(outside).alias("block"),
+    )
+
+
+def gather_tiles(blocks: DataFrame, nodes: DataFrame, partners: Column) -> DataFrame:
+    """One row for each tile: its `band`, and its `members`, of which `n_left` form the first block.
+
+    `partners` lists the blocks of its bucket that a block meets. Two blocks form a tile if they list each other.
+    """
+    n_partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     member = F.struct("node", "document", "n_copies", "bands")
     tile = ["band", "key", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     return (
-        join_totals(memberships, buckets, ["band", "key"], "n_nodes")
-        .join(nodes.select("node", member.alias("member")), "node")
-        .groupBy("band", "key", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
+        blocks.join(nodes.select("node", member.alias("member")), "node")
+        .groupBy(blocks.drop("node", "n_shingles").columns)
         .agg(F.collect_list("member").alias("members"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("partner", F.explode(partners))
         .select(*tile, "members")
         .repartition(n_partitions, "band", "key", "low", "high")
         .groupBy("band", "key", "low", "high")
@@ -283,6 +330,7 @@ def jaccard_join(
     shingle_words: int = SHINGLE_WORDS,
     tolerance: float = TOLERANCE,
     block_nodes: int = BLOCK_NODES,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: its class, and its links to other documents with a similarity of `threshold` or more.
 
@@ -290,6 +338,9 @@ def jaccard_join(
     that document, as `document` is the row's own. `n_links` counts the other documents that this one is linked to,
     copies included, and `n_copies` the documents with the very same words, itself included.
 
+    Without `count_links`, `n_links` is null and the classes are the same. The work for a group of near copies then
+    grows with its size, and not with its number of links.
+
     - Case and punctuation do not matter. A text of fewer than `shingle_words` words is a single shingle.
     - A text without words is linked only to the texts that equal it byte for byte. Null counts as empty.
     - Repeated rows are copies of one another, and each has its own result row. Null ids come after all others.
@@ -321,13 +372,31 @@ def jaccard_join(
     nodes.write.parquet(f"{work}/nodes")
     nodes = spark.read.schema(nodes.schema).parquet(f"{work}/nodes")
 
-    seats = prune_candidates(bucket_tiles(nodes, block_nodes), n_bands * BAND_VALUES, threshold, tolerance)
-    seats.write.parquet(f"{work}/seats")
-    seats = spark.read.schema(seats.schema).parquet(f"{work}/seats")
+    def find_links(tiles: DataFrame, name: str) -> DataFrame:
+        seats = prune_candidates(tiles, n_bands * BAND_VALUES, threshold, tolerance)
+        seats.write.parquet(f"{work}/{name}")
+        seats = spark.read.schema(seats.schema).parquet(f"{work}/{name}")
+        return verify_candidates(seats, documents, shingle_words, threshold).checkpoint()
+
+    def connect(linked: DataFrame) -> DataFrame:
+        forest = linked.where(F.col("node") != F.col("root")).withColumnsRenamed({"node": "src", "root": "dst"})
+        return connected_components(forest.select("src", "dst").distinct()).withColumnRenamed("id", "node")
+
+    blocks = deal_blocks(nodes, block_nodes)
+    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    neighbours = F.array_distinct(F.array(*(F.pmod(F.col("block") + step, "n_blocks") for step in NEIGHBOURS)))
+    linked = find_links(gather_tiles(blocks, nodes, every_block if count_links else neighbours), "seats")
+    components = connect(linked)
+
+    if not count_links:
+        # A pair that has not met only matters if it joins two components, so one of its nodes is an outsider.
+        unsettled = set_outsiders_apart(blocks.where(F.col("n_blocks") > len(NEIGHBOURS)), components, block_nodes)
+        if not unsettled.isEmpty():
+            outside_blocks = F.sequence(F.lit(0), F.col("n_outside") - 1)
+            partners = F.when(F.col("block") < F.col("n_outside"), every_block).otherwise(outside_blocks)
+            linked = linked.unionByName(find_links(gather_tiles(unsettled, nodes, partners), "outsider-seats"))
+            components = connect(linked)
 
-    linked = verify_candidates(seats, documents, shingle_words, threshold).checkpoint()
-    forest = linked.where(F.col("node") != F.col("root")).select(F.col("node").alias("src"), F.col("root").alias("dst"))
-    components = connected_components(forest.distinct()).withColumnRenamed("id", "node")
     classed = (
         linked.groupBy("node")
         .agg(F.sum("n_near").alias("n_near"))
@@ -343,13 +412,14 @@ def jaccard_join(
     repeated = join_totals(classed, classes, ["component"], "n_nodes")
     repeated = repeated.select("content", "n_copies", "n_near", "first", "class_size")
     representative = F.coalesce("first", "document")
+    n_links = F.col("n_near") + F.col("n_copies") - 1 if count_links else F.lit(None).cast("bigint")
     return (
         join_totals(signed.select("document", "content"), repeated, ["content"], "n_copies", keep_unmatched=True)
         .fillna({"n_near": 0, "n_copies": 1, "class_size": 1})
         .select(
             F.nullif("document.id", F.lit(NO_ID)).alias("doc_id"),
             F.nullif(representative["id"], F.lit(NO_ID)).alias("class_id"),
-            (F.col("n_near") + F.col("n_copies") - 1).alias("n_links"),
+            n_links.alias("n_links"),
             "n_copies",
             "class_size",
             "document",
@@ -363,7 +433,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of `jaccard_join`: that with the lowest `doc_id`, and only once if it is repeated."""
     grouped = (
-        jaccard_join(documents, threshold, shingle_words)
+        jaccard_join(documents, threshold, shingle_words, count_links=False)
         .where(F.col("class_size") > 1)
         .groupBy("document", (F.col("document") == F.col("representative")).alias("stays"))
         .count()

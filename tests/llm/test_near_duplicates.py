@@ -57,6 +57,45 @@ def test_classes_and_links_equal_the_brute_force(spark, tmp_path, monkeypatch, r
     assert_rows(joined.select("doc_id", "class_id", "n_links", "class_size"), list(brute_force(rows, threshold)))
 
 
+@pytest.fixture
+def tile_counts(monkeypatch):
+    """The number of tiles in each pass of a join."""
+    counts, prune = [], near_duplicates.prune_candidates
+
+    def counting(tiles, *settings):
+        counts.append(tiles.count())
+        return prune(tiles, *settings)
+
+    monkeypatch.setattr(near_duplicates, "prune_candidates", counting)
+    return counts
+
+
+def test_classes_alone_equal_the_brute_force_where_twins_hide_in_crowded_buckets(
+    spark, tmp_path, monkeypatch, tile_counts
+):
+    # All texts share most of their words, and so their buckets. Only twins are linked, and the copies of the passage.
+    passage = prose("passage", 100)
+    texts = [f"{passage} {prose(n, 22)}{ending}" for n in range(40) for ending in ("", " twin")]
+    texts += [edited(passage, seed) for seed in range(30)]
+    rows = list(enumerate(texts))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 4)
+    documents = spark.read.parquet(f"{write_corpus(tmp_path, rows)}/documents.parquet")
+    joined = near_duplicates.jaccard_join(documents, block_nodes=4, count_links=False)
+    expected = [(doc_id, class_id, None, size) for doc_id, class_id, _, size in brute_force(rows)]
+    assert_rows(joined.select("doc_id", "class_id", "n_links", "class_size"), expected)
+    assert len(tile_counts) == 2
+
+
+def test_tiles_for_the_class_of_a_large_group_grow_with_its_size(spark, tile_counts):
+    text = prose("common", 600)
+    for n_copies in (150, 600):
+        documents = spark.createDataFrame([(n, edited(text, n)) for n in range(n_copies)], "doc_id long, text string")
+        joined = near_duplicates.jaccard_join(documents, block_nodes=10, count_links=False)
+        assert_rows(joined.select("class_id", "class_size"), [(0, n_copies)] * n_copies)
+    few, many = tile_counts
+    assert many < 5 * few
+
+
 def test_one_row_of_each_class_stays(spark, tmp_path):
     text, twice, other = prose(1, 300), prose(2, 50), prose(3, 50)
     rows = [(5, text), (3, edited(text, 1)), (None, text), (7, twice), (7, twice), (7, other), (8, None), (9, "")]
