@@ -6,7 +6,7 @@ Each model is judged on data that it has not seen, and reports that figure besid
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -275,13 +275,17 @@ def suggest_unlisted_drugs(spark: SparkSession, folder: str) -> DataFrame:
 
     hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=N_HASHED_FEATURES).transform(described)
     learner = LogisticRegression(family="binomial", maxIter=30, regParam=1e-4, standardization=False)
+
+    def score_half(is_scored: Column) -> DataFrame:
+        # A saved model loses its training summary, which holds the session and so cannot always be sent to tasks.
+        path = scratch_folder(spark, "name-model")
+        learner.fit(hashed.where((F.col("label") == 1) | ~is_scored)).save(path)
+        return LogisticRegressionModel.load(path).transform(hashed.where(is_scored))
+
     in_first_half = F.xxhash64("word") < 0
-    first_half, second_half = (
-        learner.fit(hashed.where((F.col("label") == 1) | ~is_scored)).transform(hashed.where(is_scored))
-        for is_scored in (in_first_half, ~in_first_half)
-    )
     likely = (
-        first_half.unionByName(second_half)
+        score_half(in_first_half)
+        .unionByName(score_half(~in_first_half))
         .where(F.col("label") == 0)
         .select("word", vector_to_array(F.col("probability"))[1].alias("score"), "n_occurrences", "contexts")
         .where(F.col("score") >= MIN_NAME_SCORE)

@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from drugweave.plans import interests, prediction
 from tests.support import rows_of, write_tables
@@ -88,3 +90,9 @@ def test_no_topic_leads_two_fields(spark, planted, monkeypatch, n_slots):
 
 def test_just_the_unlisted_drugs_are_proposed_however_short(spark, planted):
     assert {row[0] for row in rows_of(prediction.suggest_unlisted_drugs(spark, planted))} == set(UNLISTED.values())
+
+
+def test_unlisted_drugs_are_proposed_in_a_session_that_has_observed_metrics(spark, planted):
+    """Cleaning and building observe metrics while they write, after which the session cannot be serialized."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert {row[0] for row in rows_of(prediction.suggest_unlisted_drugs(spark, planted))} == set(UNLISTED.values())
