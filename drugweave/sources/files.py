@@ -6,12 +6,12 @@ A file is accepted or refused as a whole, and a refused one never stops the othe
 
 A file must be refused if it is cut off or damaged, and Spark's own parsers cannot tell: its CSV reader accepts a file
 that stops inside a quoted field, and `from_json` ignores text after the closing bracket. So the text goes through
-Python's `csv` and `json` modules, one Arrow batch of files at a time.
+Python's `csv` and `json` modules, one Arrow batch of files at a time. A large file of either format is cut between its
+records and read by many tasks, with the same result.
 """
 
 import csv
 import io
-import json
 import re
 import sys
 from collections.abc import Iterator, Sequence
@@ -29,15 +29,14 @@ from drugweave.functions.columns import MISSING_MARKERS
 from drugweave.model import PUBLICATION_FIELDS
 from drugweave.operators.skew import number_rows
 from drugweave.sources.folders import scratch_folder
+from drugweave.sources.json_scan import PIECE_BYTES, scan_json
+from drugweave.sources.json_text import TRAILING_COMMAS, Layout, as_records, parse_strictly
 
 FORMATS = ("csv", "json")
 
-# CSV files beyond this size are read in parts by many tasks.
+# Files beyond this size are read in parts by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
-# A JSON array cannot be split, and takes many times its size in memory. A larger one is refused as `too_large`.
-MAX_JSON_BYTES = 256 << 20
-
 # The most file names that are sent to every executor.
 MAX_BROADCAST_FILES = 200_000
 
@@ -46,9 +45,6 @@ MARKER_NAME = r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_.*|\..*
 
 GLOB_CHARACTER = r"([\\*?\[\]{}])"
 
-# Trailing commas that hand-edited JSON files have, and what replaces them, in the order applied.
-TRAILING_COMMAS = ((r",[ \t\r\n]+}", "}"), (r",[ \t\r\n]+\]", "]"))
-
 BYTE_ORDER_MARK = "\ufeff"
 NOT_BLANK = r"[^ \t\r\n]"
 
@@ -140,8 +136,8 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, Da
 
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     scanned = [F.regexp_replace("_metadata.file_path", EMPTY_AUTHORITY, "").alias("uri"), "length", "content"]
-    literal_paths = sorted({re.sub(GLOB_CHARACTER, r"\\\1", unquote(file["uri"])) for file in named})
-    scan = reader.load(literal_paths).select(F.lit(0).alias("scan_no"), *scanned)
+    named_paths = sorted({re.sub(GLOB_CHARACTER, r"\\\1", unquote(file["uri"])) for file in named})
+    scan = reader.load(named_paths).select(F.lit(0).alias("scan_no"), *scanned)
     schema = pa.schema({"path_no": pa.int32(), "origin": pa.string(), "uri": pa.string()})
     found = spark.createDataFrame(pa.Table.from_pylist(named, schema)).withColumn("scan_no", F.lit(0))
     for scan_no, (path_no, path) in enumerate(trees, start=1):
@@ -174,22 +170,19 @@ def read_files(
 ) -> DataFrame:
     """Parse the files under an ordered list of paths. `file_no` is a file's place from 1.
 
-    A file's extension tells its format, unless `read_all_as` does. Sizes are looked at first: large CSV files are read
-    in parts, and files that are empty, or large and unreadable, are never parsed.
+    A file's extension tells its format, unless `read_all_as` does. Sizes are looked at first: large files are read in
+    parts, and files that are empty, or large and of an unknown format, are never opened.
     """
     listing, scan = list_files(spark, paths)
     extension = F.lit(read_all_as) if read_all_as else F.regexp_extract("uri", r"\.(\w+)\z", 1)
     file_format, length = F.when(extension.isin(*formats), extension), F.col("length")
-    is_whole = length <= F.when(file_format == "json", MAX_JSON_BYTES).otherwise(whole_file_bytes)
-    way = F.when(is_whole, "whole").when((file_format == "csv") & (length > 0), "in parts").otherwise("unopened")
-    ways = listing.groupBy(way).agg(F.count("*"), F.max(length)).collect()
-    longest = {name: size for name, _, size in ways}
+    way = F.coalesce(F.when(length <= whole_file_bytes, "whole").when(length > 0, file_format), F.lit("unopened"))
+    ways = dict(listing.groupBy(way).count().collect())
 
     numbers = listing.select(F.struct("scan_no", "uri").alias("scanned"), "file_no", "file_name")
-    if sum(n_files for _, n_files, _ in ways) <= MAX_BROADCAST_FILES:
+    if sum(ways.values()) <= MAX_BROADCAST_FILES:
         numbers = F.broadcast(numbers)
-    # Only a plain bound on the length keeps the reader from opening larger files.
-    whole_files = scan.where((length <= longest.get("whole", 0)) & is_whole).select(
+    whole_files = scan.where(length <= whole_file_bytes).select(
         F.struct("scan_no", "uri").alias("file_no"),
         F.concat(F.lit("."), extension).alias("file_name"),
         F.col("content").cast("string"),
@@ -198,15 +191,41 @@ def read_files(
     unnumbered = parsed.withColumnRenamed("file_no", "scanned").drop("file_name")
     parsed = unnumbered.join(numbers, "scanned").select(parsed.columns)
 
-    if "unopened" in longest:
-        status = F.when(file_format.isNull(), "unknown_extension").when(length > 0, "too_large").otherwise("empty")
+    if "unopened" in ways:
+        status = F.when(file_format.isNull(), "unknown_extension").otherwise("empty")
         unopened = listing.where(way == "unopened").withColumns({"format": file_format, "status": status})
         parsed = parsed.unionByName(unopened.drop("scan_no", "uri", "length"), allowMissingColumns=True)
-    if "in parts" in longest:
-        parsed = parsed.unionByName(parse_large_csv(listing.where(way == "in parts"), fields))
+    if "csv" in ways:
+        parsed = parsed.unionByName(parse_large_csv(listing.where(way == "csv"), fields))
+    if "json" in ways:
+        large = listing.where(way == "json")
+        in_parts = scan_json(large, literal_paths(large), Layout(fields), repair=True)
+        parsed = parsed.unionByName(in_parts.withColumn("format", F.lit("json")).select(parsed.columns))
     return parsed
 
 
+def literal_paths(listing: DataFrame) -> list[str]:
+    """The listed files as Spark's readers take them, with nothing in their names read as a glob."""
+    return [re.sub(GLOB_CHARACTER, r"\\\1", unquote(row.uri)) for row in listing.select("uri").collect()]
+
+
+def read_json_files(
+    spark: SparkSession, paths: Sequence[str], layout: Layout, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The rows of `scan_json` for a few files that are all needed, and whose text is taken as it is.
+
+    `file_no` is a path's place from 1. A file that is absent, empty, cut off or not of this layout raises.
+    """
+    listing, _ = list_files(spark, paths)
+    if listing.count() != len(paths):
+        raise ValueError(f"Each of {', '.join(paths)} must be a single file")
+    scanned = scan_json(listing, literal_paths(listing), layout, piece_bytes=piece_bytes)
+    (refused,) = scanned.where(F.col("status") != "ok").agg(F.min(F.struct("file_no", "status"))).first()
+    if refused:
+        raise ValueError(f"Cannot read {paths[refused.file_no - 1]}: {refused.status}")
+    return scanned
+
+
 def read_export(
     spark: SparkSession, path: str, fields: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
@@ -273,8 +292,7 @@ def parse_large_csv(listing: DataFrame, fields: Sequence[str]) -> DataFrame:
     spark = listing.sparkSession
     work = scratch_folder(spark, "large-csv")
     listing = listing.select("file_no", "file_name", "uri").checkpoint()
-    paths = [re.sub(GLOB_CHARACTER, r"\\\1", unquote(row.uri)) for row in listing.select("uri").collect()]
-    lines = spark.read.text(paths, lineSep="\n").select(
+    lines = spark.read.text(literal_paths(listing), lineSep="\n").select(
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         "_metadata.file_path",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("piece"),
@@ -402,20 +420,8 @@ def _csv_records(text: str, fields: Sequence[str]) -> tuple[str, list[tuple] | N
 
 def _json_records(text: str, fields: Sequence[str]) -> tuple[str, list[tuple] | None]:
     """Strings stay as they are, integers become their digits, and any other value is null."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def as_text(value: object) -> str | None:
-        if not isinstance(value, str):
-            return None
-        # Half of an escaped surrogate pair, which UTF-8 cannot hold, becomes U+FFFD.
-        return value if value.isascii() else value.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
-
     try:
-        objects = json.loads(text, parse_int=lambda digits: "0" if digits == "-0" else digits, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return "malformed", None
-    if not isinstance(objects, list) or not all(isinstance(entry, dict) for entry in objects):
-        return "malformed", None
-    return "ok", [tuple(as_text(entry.get(name)) for name in fields) for entry in objects]
+        records = as_records(parse_strictly(text), fields)
+    except ValueError:
+        records = None
+    return "malformed" if records is None else "ok", records

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.plans import cleaning
-from drugweave.sources import files as file_sources
 from drugweave.sources.files import (
     WHOLE_FILE_BYTES,
     file_records,
@@ -156,9 +155,10 @@ def test_folders_and_globs_pass_over_markers_only(spark, tmp_path):
     assert files_version(spark, [str(folder)]) != before
 
 
-def test_an_oversized_json_file_is_set_aside_and_stops_no_other(spark, tmp_path, monkeypatch, settings):
-    monkeypatch.setattr(file_sources, "MAX_JSON_BYTES", 100)
-    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
-    paths = write_files(tmp_path, [("huge.json", '[{"title": "%s"}]' % ("x" * 200)), ("ok.json", '[{"title": "t"}]')])
-    parsed = read_files(spark, paths, whole_file_bytes=10)
-    assert_rows(parsed.select("file_no", "status"), [(1, "too_large"), (2, "ok")])
+def test_a_json_file_too_large_to_be_opened_whole_loses_no_record(spark, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "100", "spark.sql.files.maxPartitionBytes": "1000"})
+    records = "".join(f'{{"id": {n}, "title": "t{n}", }},\n' for n in range(200))
+    files = [("huge.json", f"[{records}]"), ("small.json", '[{"title": "t"}]'), ("huge.txt", records)]
+    parsed = read_files(spark, write_files(tmp_path, files), whole_file_bytes=100)
+    assert parsed.where(F.col("file_no") == 1).count() > 5
+    assert_read_as_by_hand(parsed, numbered(files))
