@@ -17,6 +17,7 @@ from drugweave.plans import (
     connectivity,
     estimates,
     graph,
+    imports,
     interests,
     lookups,
     mentions,
@@ -108,7 +109,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do what the arguments say. A result is written to `--output`, or else printed as JSON Lines."""
     if args.command in ("mentions", "rank") and args.graph.endswith(".json"):
         json_file, args.graph = args.graph, scratch_folder(spark, "graph")
-        graph.import_json_graph(spark, json_file, args.graph)
+        imports.import_json_graph(spark, json_file, args.graph)
 
     result = None
     match args.command:
@@ -126,7 +127,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
         case "export":
             graph.export_nested_graph(spark, args.graph, args.output)
         case "import":
-            graph.import_json_graph(spark, args.json, args.graph)
+            imports.import_json_graph(spark, args.json, args.graph)
         case "expire":
             merges.expire_graph_documents(spark, args.graph, args.graph, args.before)
         case "job":

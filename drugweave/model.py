@@ -42,3 +42,10 @@ LINKS = "link_no bigint, type int, node_a_id bigint, node_b_id bigint, date date
 # What the jobs write of a graph. Links also get their id and their mention type, for other readers.
 NODE_COLUMNS = ["id", "type", "name", "atccode", "title", "date", "base_id"]
 LINK_COLUMNS = ["link_no", "id", "type", "mention_type", "node_a_id", "node_b_id", "date"]
+
+# Links that were checked against their nodes also know the type of their end.
+SOUND_LINK_COLUMNS = [*LINK_COLUMNS, "node_b_type"]
+SOUND_LINKS = (
+    "link_no bigint, id string, type int, mention_type string, node_a_id bigint, node_b_id bigint, date date, "
+    "node_b_type int"
+)

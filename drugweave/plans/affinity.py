@@ -17,8 +17,9 @@ from drugweave import model
 from drugweave.operators.matching import tag_drugs
 from drugweave.operators.skew import number_rows, salted_join
 from drugweave.plans.cleaning import curated_documents, curated_drugs
-from drugweave.plans.graph import drug_journal_links, locate_graph
+from drugweave.plans.graph import drug_journal_links
 from drugweave.sources.folders import ensure_checkpoint_dir
+from drugweave.sources.graphs import read_graph
 
 # A title with more drugs is expanded into pairs by several tasks, each taking this many first drugs.
 DRUGS_PER_STRIPE = 64
@@ -305,9 +306,7 @@ def top_overlaps(
 
 def similar_journals(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of journals in a stored graph that have at least 30% of their drugs in common."""
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
 
     members = drug_journal_links(nodes, links).select(F.col("journal_id").alias("set"), F.col("drug_id").alias("item"))
     return (

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave import model
-from drugweave.plans.graph import drug_journal_links, locate_graph, undirected_edges
+from drugweave.plans.graph import drug_journal_links, undirected_edges
 from drugweave.sources.folders import scratch_folder
+from drugweave.sources.graphs import read_graph
 
 # Steps that share one plan also share one shuffle or broadcast of the edges.
 STEPS_PER_PLAN = 5
@@ -45,9 +46,7 @@ def graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     turns the largest residual into the bound that ends the loop.
     """
     work = scratch_folder(spark, "pagerank")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
 
     # Each node also gets a loop, over which it keeps its own earlier values.
     edges = undirected_edges(nodes, links)
@@ -98,9 +97,7 @@ def related_nodes_by_walk(spark: SparkSession, folder: str, names: Sequence[str]
     is the exact chance of being at a node after the last step.
     """
     work = scratch_folder(spark, "walk")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
 
     starts = nodes.where((F.col("type") == model.DRUG_NODE) & F.col("name").isin(*names))
     starts.select(F.col("id").alias("start_id"), "id").write.parquet(f"{work}/starts")
@@ -139,9 +136,7 @@ def journal_drug_authority(spark: SparkSession, folder: str) -> DataFrame:
     sum in every pass.
     """
     work = scratch_folder(spark, "authority")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
     drug_journal_links(nodes, links).select("drug_id", "journal_id").write.parquet(f"{work}/coverage")
     coverage = spark.read.parquet(f"{work}/coverage")
 
@@ -172,9 +167,7 @@ def approx_drug_neighbourhoods(spark: SparkSession, folder: str, hops: Sequence[
     (HyperANF; Boldi et al., WWW 2011), so no neighbourhood is ever listed. Estimates never fall as `hops` rises.
     """
     work = scratch_folder(spark, "neighbourhoods")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
     drugs = nodes.where(F.col("type") == model.DRUG_NODE).select(F.col("id").alias("drug_id"))
 
     # Each node also gets a loop, over which it keeps its own sketch and its estimates so far, one for each hop from 0.

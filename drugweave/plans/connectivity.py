@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from drugweave import model
 from drugweave.plans.affinity import drug_pairs
 from drugweave.plans.cleaning import clean_documents
-from drugweave.plans.graph import locate_graph, sound_links, undirected_edges
+from drugweave.plans.graph import sound_links, undirected_edges
 from drugweave.sources.folders import ensure_checkpoint_dir, scratch_folder
+from drugweave.sources.graphs import read_graph
 
 ROWS_PER_CHUNK = 1_000_000
 
@@ -117,9 +118,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """The connected piece of the graph that each node is in, and its size, to find literature that stands apart."""
     ensure_checkpoint_dir(spark)
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
 
     edges = sound_links(nodes, links).select(F.col("node_a_id").alias("src"), F.col("node_b_id").alias("dst"))
     members = (
@@ -182,9 +181,7 @@ def publication_record_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def drug_hop_distances(spark: SparkSession, folder: str, names: Sequence[str] = START_DRUGS) -> DataFrame:
     """The shortest chain of links from the named drugs to everything connected with them; `via_id` leads back."""
     work = scratch_folder(spark, "edges")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
 
     starts = nodes.where((F.col("type") == model.DRUG_NODE) & F.col("name").isin(*names))
     undirected_edges(nodes, links).write.parquet(work)
@@ -289,9 +286,7 @@ def drug_triangles(spark: SparkSession, folder: str) -> DataFrame:
     almost none, and each triangle is found once, by intersecting the remaining neighbours of a link's two ends.
     """
     ensure_checkpoint_dir(spark)
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
     edges = co_mention_edges(nodes, links).drop("weight").checkpoint()
 
     degrees = edges.groupBy("src").agg(F.count("*").alias("degree")).checkpoint()
@@ -330,9 +325,7 @@ def drug_triangles(spark: SparkSession, folder: str) -> DataFrame:
 def drug_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Each drug's core number, which separates the dense core of drugs studied together from the fringe."""
     work = scratch_folder(spark, "edges")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
     co_mention_edges(nodes, links).drop("weight").write.parquet(work)
     edges = spark.read.parquet(work)
 
@@ -427,9 +420,7 @@ def drug_communities(spark: SparkSession, folder: str) -> DataFrame:
     keeps two drugs from swapping labels forever. Ties go to the lowest label.
     """
     work = scratch_folder(spark, "communities")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
 
     edges = co_mention_edges(nodes, links).checkpoint()
     loops = edges.groupBy("src").agg(F.max("weight").alias("weight")).withColumn("dst", F.col("src"))

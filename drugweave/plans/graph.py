@@ -2,22 +2,21 @@
 
 A published link leads from a journal to a document. A mention link leads from a drug to a document or a journal.
 A stored link is *legal* if it is one of these, and *sound* if it is also the first legal link between its two nodes.
+The jobs store only sound links. Those of saved tables are checked whenever they are read.
 
 A few journals and drugs start a large share of all links, and one link may be stored any number of times. So repeats
 are reduced in every task before the first shuffle, and adaptive execution splits the hubs in the joins that follow.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from drugweave import model
 from drugweave.functions.columns import MIDNIGHT_UTC, WHITE_SPACE
 from drugweave.operators.matching import tag_drugs
 from drugweave.operators.skew import join_totals, number_rows
 from drugweave.sources.folders import Manifest, ensure_checkpoint_dir, scratch_folder
+from drugweave.sources.graphs import StoredGraph, read_graph
 
 # The fields that each type of node has besides `id` and `type`. They are also its keys in JSON.
 NODE_FIELDS = {
@@ -32,22 +31,6 @@ JSON_NODE = "id bigint, type int, name string, atccode string, title string, dat
 JSON_LINK = f"id string, type int, node_a struct<{JSON_NODE}>, node_b struct<{JSON_NODE}>, date string"
 
 
-def locate_graph(spark: SparkSession, location: str, tables: Sequence[str] = ("nodes", "links")) -> list[list[str]]:
-    """The paths of each of a graph's `tables`: those of its latest build or merge, or else the saved tables.
-
-    A declared schema reads absent columns as null, so a saved table that lacks one raises `ValueError` here.
-    """
-    folders = Manifest(spark, location).folders
-    if "nodes" in folders and "links" in folders:
-        return [folders[table] for table in tables]
-    paths = {table: f"{location}/saved_{table}.parquet" for table in tables}
-    for table, path in paths.items():
-        declared = StructType.fromDDL(model.NODES if table == "nodes" else model.LINKS)
-        if absent := set(declared.names) - set(spark.read.parquet(path).columns):
-            raise ValueError(f"{path} is no table of a graph: it lacks {', '.join(sorted(absent))}")
-    return [[path] for path in paths.values()]
-
-
 def link_fault(link_type: Column, start_type: Column, end_type: Column) -> Column:
     """The first rule that a link breaks, or null for a legal link. An end that is no node has a null type."""
     is_mention = link_type == model.MENTION_LINK
@@ -72,21 +55,36 @@ def mention_type(link_type: Column, end_type: Column) -> Column:
 
 def judge_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Every link with the `reason` why it is illegal, or null."""
-    starts = nodes.select(F.col("id").alias("node_a_id"), F.col("type").alias("node_a_type"))
-    ends = nodes.select(F.col("id").alias("node_b_id"), F.col("type").alias("node_b_type"))
+    starts = nodes.select(F.col("id").alias("node_a_id"), F.col("type").alias("start_type"))
+    ends = nodes.select(F.col("id").alias("node_b_id"), F.col("type").alias("end_type"))
     return (
         links.join(ends, "node_b_id", "left")
         .join(starts, "node_a_id", "left")
-        .select(*links.columns, link_fault(F.col("type"), F.col("node_a_type"), F.col("node_b_type")).alias("reason"))
+        .select(*links.columns, link_fault(F.col("type"), F.col("start_type"), F.col("end_type")).alias("reason"))
     )
 
 
+def refuse_illegal_links(nodes: DataFrame, links: DataFrame, *other_reasons: Column) -> None:
+    """Raise `TypeError` for the first link that is illegal, or that has one of the `other_reasons`."""
+    fault = F.struct("link_no", "node_a_id", "node_b_id", F.coalesce("reason", *other_reasons).alias("reason"))
+    (first,) = judge_links(nodes, links).agg(F.min(F.when(fault.reason.isNotNull(), fault))).first()
+    if first:
+        raise TypeError(f"Link {first.node_a_id}_{first.node_b_id} is illegal: {first.reason}")
+
+
+def are_sound(links: DataFrame) -> bool:
+    """Links get the type of their end only from being checked or derived, and keep it when they are stored."""
+    return set(links.columns) >= set(model.SOUND_LINK_COLUMNS)
+
+
 def sound_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The first legal link between each two nodes, as `LINK_COLUMNS` and `node_b_type`.
+    """The first legal link between each two nodes, as `SOUND_LINK_COLUMNS`. Links that are sound cost nothing.
 
     Only one link type can be legal between two nodes, so the first link of each type is found before any is judged.
     A published link always has the date of its document, whatever was stored with it.
     """
+    if are_sound(links):
+        return links.select(model.SOUND_LINK_COLUMNS)
     starts = nodes.where(F.col("type").isin(model.JOURNAL_NODE, model.DRUG_NODE)).select(
         F.col("id").alias("node_a_id"), F.col("type").alias("node_a_type")
     )
@@ -104,7 +102,7 @@ def sound_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
             "mention_type": mention_type(F.col("type"), F.col("node_b_type")),
             "date": F.when(F.col("type") == model.PUBLISHED_LINK, F.col("node_b_date")).otherwise(F.col("date")),
         })
-        .select(*model.LINK_COLUMNS, "node_b_type")
+        .select(model.SOUND_LINK_COLUMNS)
     )
 
 
@@ -120,8 +118,8 @@ def undirected_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def drug_journal_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """`drug_id, drug, journal_id, journal` for each sound link from a drug to a journal.
 
-    Nodes are numbered type by type, so a filter on the range of the journals' ids lets Parquet skip the many row
-    groups that only hold links to documents.
+    Sound links of this kind lie in a folder of their own. In a saved table, a filter on the range of the journals' ids
+    at least lets Parquet skip row groups that only hold links to documents.
     """
     journals = nodes.where(F.col("type") == model.JOURNAL_NODE).select(
         F.col("id").alias("journal_id"), F.col("name").alias("journal")
@@ -129,15 +127,14 @@ def drug_journal_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     drugs = nodes.where(F.col("type") == model.DRUG_NODE).select(
         F.col("id").alias("drug_id"), F.col("name").alias("drug")
     )
-    lowest, highest = journals.agg(F.min("journal_id"), F.max("journal_id")).first()
-    return (
-        links.where((F.col("type") == model.MENTION_LINK) & F.col("node_b_id").between(lowest, highest))
-        .select(F.col("node_a_id").alias("drug_id"), F.col("node_b_id").alias("journal_id"))
-        .distinct()
-        .join(journals, "journal_id")
-        .join(drugs, "drug_id")
-        .select("drug_id", "drug", "journal_id", "journal")
-    )
+    ends = F.col("node_a_id").alias("drug_id"), F.col("node_b_id").alias("journal_id")
+    mentions = links.where(F.col("type") == model.MENTION_LINK)
+    if are_sound(links):
+        pairs = mentions.where(F.col("mention_type") == model.JOURNAL).select(*ends)
+    else:
+        lowest, highest = journals.agg(F.min("journal_id"), F.max("journal_id")).first()
+        pairs = mentions.where(F.col("node_b_id").between(lowest, highest)).select(*ends).distinct()
+    return pairs.join(journals, "journal_id").join(drugs, "drug_id").select("drug_id", "drug", "journal_id", "journal")
 
 
 def derive_document_mentions(drugs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -165,7 +162,7 @@ def derive_journal_mentions(document_mentions: DataFrame, published: DataFrame)
 
 
 def number_links(to_documents: DataFrame, to_journals: DataFrame, start: int = 0) -> DataFrame:
-    """Put derived links in build order, as `LINK_COLUMNS`.
+    """Put derived links in build order, as `SOUND_LINK_COLUMNS`.
 
     Published links come first, by document. Mentions of documents follow, then those of journals, both by drug and
     (first) document.
@@ -181,7 +178,7 @@ def number_links(to_documents: DataFrame, to_journals: DataFrame, start: int = 0
         number_rows(to_documents.unionByName(to_journals, allowMissingColumns=True), order, "link_no", start)
         .withColumn("id", F.concat_ws("_", "node_a_id", "node_b_id"))
         .withColumn("mention_type", mention_type(F.col("type"), F.col("node_b_type")))
-        .select(model.LINK_COLUMNS)
+        .select(model.SOUND_LINK_COLUMNS)
     )
 
 
@@ -190,8 +187,7 @@ def validate_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
     A drug's name must also be lower-case and stripped, or it could match no cleaned title. Nothing is changed.
     """
-    (node_paths,) = locate_graph(spark, folder, ["nodes"])
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
+    nodes = StoredGraph(spark, folder).nodes
     node_type = F.col("type")
     is_known = node_type.isin(list(NODE_FIELDS))
 
@@ -229,9 +225,7 @@ def validate_links(spark: SparkSession, folder: str, output: str | None = None)
     """
     ensure_checkpoint_dir(spark)
     output = output or scratch_folder(spark, "validation")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
 
     judged = judge_links(nodes, links).checkpoint()
     legal = judged.where(F.col("reason").isNull())
@@ -258,9 +252,7 @@ def validate_links(spark: SparkSession, folder: str, output: str | None = None)
 def load_saved_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the legal links of a stored graph without repeats, with their ids, mention types and dates."""
     output = output or scratch_folder(spark, "sound-links")
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
 
     sound_links(nodes, links).select(model.LINK_COLUMNS).write.parquet(output)
     return spark.read.parquet(output)
@@ -272,9 +264,7 @@ def audit_saved_mentions(spark: SparkSession, folder: str) -> DataFrame:
     The expected mentions are derived anew from the graph's own drug names, titles and published links.
     """
     ensure_checkpoint_dir(spark)
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    nodes, links = read_graph(spark, folder)
     drugs = nodes.where(F.col("type") == model.DRUG_NODE)
     documents = nodes.where(F.col("type").isin(model.DOCUMENT_NODES))
 
@@ -306,10 +296,8 @@ def repair_saved_graph(spark: SparkSession, folder: str, output: str | None = No
     It has the same nodes, the sound published links, and exactly the mentions that these imply.
     """
     ensure_checkpoint_dir(spark)
-    manifest = Manifest(spark, output or scratch_folder(spark, "graph"))
-    node_paths, link_paths = locate_graph(spark, folder)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    target = StoredGraph(spark, output or scratch_folder(spark, "graph"))
+    nodes, links = read_graph(spark, folder)
     drugs = nodes.where(F.col("type") == model.DRUG_NODE)
     documents = nodes.where(F.col("type").isin(model.DOCUMENT_NODES))
 
@@ -318,22 +306,22 @@ def repair_saved_graph(spark: SparkSession, folder: str, output: str | None = No
     published = published.select(in_documents.columns).checkpoint()
     repaired = number_links(published.unionByName(in_documents), derive_journal_mentions(in_documents, published))
 
-    nodes.write.parquet(manifest.new_folder("nodes"))
-    repaired.write.parquet(manifest.new_folder("links"))
-    next_id = nodes.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
-    manifest.commit(id_state=next_id, first_unlinked_id=None, made_from=None)
-    return spark.read.parquet(*manifest.folders["links"])
+    n_nodes, next_id = nodes.agg(F.count("*"), F.coalesce(F.max("id") + 1, F.lit(0))).first()
+    target.write_nodes(nodes, n_nodes)
+    target.write_links(repaired)
+    id_state = Manifest(spark, folder).facts.get("id_state", next_id)
+    target.manifest.commit(id_state=id_state, first_unlinked_id=None, made_from=None)
+    return target.links.select(model.LINK_COLUMNS)
 
 
 def write_nested_graph(spark: SparkSession, location: str, manifest: Manifest) -> DataFrame:
     """Write the JSON tables of an export without committing them, and return the links as read back.
 
-    Nodes of different types have different keys, which one struct column cannot express. So each node is rendered
-    once, and its text is set into the links that touch it.
+    Nodes of different types have different keys, which one struct column cannot express. So nodes are rendered by
+    themselves, and their text is set into the links that touch them.
     """
-    node_paths, link_paths = locate_graph(spark, location)
-    nodes = spark.read.schema(model.NODES).parquet(*node_paths)
-    links = spark.read.schema(model.LINKS).parquet(*link_paths)
+    graph = StoredGraph(spark, location)
+    nodes = graph.nodes
 
     keep_nulls = {"ignoreNullFields": "false"}
     iso_date = F.concat(F.col("date").cast("string"), F.lit(MIDNIGHT_UTC))
@@ -341,20 +329,18 @@ def write_nested_graph(spark: SparkSession, location: str, manifest: Manifest) -
         F.when(F.col("type") == node_type, F.to_json(F.struct("id", "type", *keys), keep_nulls))
         for node_type, keys in NODE_FIELDS.items()
     ]
-    rendered = nodes.withColumn("date", iso_date).select(
-        "id", F.coalesce(*by_type, F.to_json(F.struct("id", "type"))).alias("json")
-    )
-    rendered.select("json").write.text(manifest.new_folder("json_nodes"))
-
-    link_keys = F.to_json(F.struct("link_no", "id", "type", iso_date.alias("date")), keep_nulls)
-    unclosed = F.rtrim(link_keys, F.lit("}"))
-    (
-        sound_links(nodes, links)
-        .join(rendered.select(F.col("id").alias("node_a_id"), F.col("json").alias("node_a")), "node_a_id")
-        .join(rendered.select(F.col("id").alias("node_b_id"), F.col("json").alias("node_b")), "node_b_id")
-        .select(F.concat(unclosed, F.lit(',"node_a":'), "node_a", F.lit(',"node_b":'), "node_b", F.lit("}")))
-        .write.text(manifest.new_folder("json_links"))
-    )
+    rendered = F.coalesce(*by_type, F.to_json(F.struct("id", "type")))
+    nodes.withColumn("date", iso_date).select(rendered).write.text(manifest.new_folder("json_nodes"))
+
+    # The long texts are at the end of a link. They come last, unless buckets let them come first without a shuffle.
+    sides = [("node_a", nodes.where(~F.col("type").isin(model.DOCUMENT_NODES))), ("node_b", graph.end_nodes)]
+    links = sound_links(nodes, graph.links_by_end)
+    for side, own in reversed(sides) if graph.is_laid_out else sides:
+        texts = own.withColumn("date", iso_date).select(F.col("id").alias(f"{side}_id"), rendered.alias(side))
+        links = links.join(texts, f"{side}_id")
+    unclosed = F.rtrim(F.to_json(F.struct("link_no", "id", "type", iso_date.alias("date")), keep_nulls), F.lit("}"))
+    nested = F.concat(unclosed, F.lit(',"node_a":'), "node_a", F.lit(',"node_b":'), "node_b", F.lit("}"))
+    links.select(nested).write.text(manifest.new_folder("json_links"))
     manifest.facts["id_state"] = nodes.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
     return spark.read.json(
         manifest.folders["json_links"], f"link_no bigint, {JSON_LINK}", mode="FAILFAST", lineSep="\n"
@@ -393,37 +379,3 @@ def flatten_nested_graph(spark: SparkSession, folder: str, output: str | None =
     flat.write.parquet(manifest.new_folder("flat_mentions"))
     manifest.commit()
     return spark.read.parquet(*manifest.folders["flat_mentions"])
-
-
-def import_json_graph(spark: SparkSession, location: str, output: str) -> None:
-    """Turn a JSON graph into a stored one at `output`, which all graph jobs can read.
-
-    `location` is the output of `export_nested_graph`, or one file of the form `{"nodes": [...], "links": [...]}`.
-    Such a file cannot be split and comes from a single machine, so that form is only read, never written.
-    """
-    export = Manifest(spark, location).folders
-    if "json_links" in export:
-        nodes = spark.read.json(export["json_nodes"], JSON_NODE, mode="FAILFAST", lineSep="\n")
-        links = spark.read.json(export["json_links"], f"link_no bigint, {JSON_LINK}", mode="FAILFAST", lineSep="\n")
-    else:
-        schema = f"nodes array<struct<{JSON_NODE}>>, links array<struct<{JSON_LINK}>>"
-        document = spark.read.json(location, schema, multiLine=True, mode="FAILFAST")
-        if document.dropna().isEmpty():
-            raise ValueError(f"{location} is no graph: it needs the lists 'nodes' and 'links'")
-        nodes = document.select(F.inline("nodes"))
-        links = document.select(F.posexplode("links").alias("link_no", "link")).select("link_no", "link.*")
-
-    date = F.substring_index("date", "T", 1).cast("date")
-    manifest = Manifest(spark, output)
-    nodes.withColumn("date", date).write.parquet(manifest.new_folder("nodes"))
-    links.select(
-        F.col("link_no").cast("bigint"),
-        F.concat_ws("_", "node_a.id", "node_b.id").alias("id"),
-        "type",
-        mention_type(F.col("type"), F.col("node_b.type")).alias("mention_type"),
-        F.col("node_a.id").alias("node_a_id"),
-        F.col("node_b.id").alias("node_b_id"),
-        date.alias("date"),
-    ).write.parquet(manifest.new_folder("links"))
-    next_id = nodes.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
-    manifest.commit(id_state=next_id, first_unlinked_id=None, made_from=None)

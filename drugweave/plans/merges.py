@@ -17,13 +17,13 @@ from drugweave.plans.cleaning import clean_documents, curated_documents, curated
 from drugweave.plans.graph import (
     derive_document_mentions,
     derive_journal_mentions,
-    judge_links,
-    locate_graph,
     number_links,
+    refuse_illegal_links,
     sound_links,
 )
 from drugweave.plans.mentions import mentions_by_journal
 from drugweave.sources.folders import Manifest, ensure_checkpoint_dir, scratch_folder
+from drugweave.sources.graphs import StoredGraph, read_graph
 
 # The order in which new nodes get their ids.
 NODE_ORDER = [model.DRUG_NODE, model.JOURNAL_NODE, model.PUBLICATION_NODE, model.TRIAL_NODE]
@@ -279,12 +279,14 @@ def merge_graph_nodes(spark: SparkSession, folder: str, output: str | None = Non
     `status`. The fact `first_unlinked_id` notes from which id on nodes still wait for `merge_graph_links`.
     """
     ensure_checkpoint_dir(spark)
-    manifest = Manifest(spark, output or scratch_folder(spark, "graph"))
+    graph = StoredGraph(spark, output or scratch_folder(spark, "graph"))
+    manifest = graph.manifest
     if "nodes" not in manifest.folders:
-        saved_nodes = spark.read.schema(model.NODES).parquet(f"{folder}/saved_nodes.parquet")
-        saved_nodes.write.parquet(manifest.new_folder("nodes"))
-        manifest.commit(id_state=saved_nodes.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0])
-    stored = spark.read.schema(model.NODES).parquet(*manifest.folders["nodes"])
+        saved = StoredGraph(spark, folder)
+        n_nodes, next_id = saved.nodes.agg(F.count("*"), F.coalesce(F.max("id") + 1, F.lit(0))).first()
+        graph.write_nodes(saved.nodes, n_nodes)
+        manifest.commit(id_state=saved.manifest.facts.get("id_state", next_id))
+    stored = graph.table("nodes").select(model.NODE_COLUMNS)
     raw_drugs = spark.read.schema(model.RAW_DRUGS).parquet(f"{folder}/raw_drugs.parquet")
     raw_publications = spark.read.schema(model.RAW_PUBLICATIONS).parquet(f"{folder}/raw_publications.parquet")
     raw_trials = spark.read.schema(model.RAW_TRIALS).parquet(f"{folder}/raw_trials.parquet")
@@ -312,7 +314,7 @@ def merge_graph_nodes(spark: SparkSession, folder: str, output: str | None = Non
     n_new = new_nodes.count()
     if n_new:
         # New documents are stored with their journal's name, from which their published link is made later.
-        new_nodes.drop("row_no").write.parquet(manifest.new_folder("nodes", append=True))
+        graph.append_nodes(new_nodes)
         waiting = manifest.facts.get("first_unlinked_id")
         manifest.commit(id_state=first_id + n_new, first_unlinked_id=first_id if waiting is None else waiting)
 
@@ -332,15 +334,13 @@ def merge_graph_links(spark: SparkSession, folder: str, output: str | None = Non
     """
     output = output or scratch_folder(spark, "graph")
     merge_graph_nodes(spark, folder, output)
-    manifest = Manifest(spark, output)
-    if "links" not in manifest.folders:
-        # Only sound links come along: a dangling one could fit a later node by accident.
-        saved_nodes = spark.read.schema(model.NODES).parquet(f"{folder}/saved_nodes.parquet")
-        saved_links = spark.read.schema(model.LINKS).parquet(f"{folder}/saved_links.parquet")
-        sound_links(saved_nodes, saved_links).select(model.LINK_COLUMNS).write.parquet(manifest.new_folder("links"))
+    graph = StoredGraph(spark, output)
+    manifest = graph.manifest
+    if not graph.is_laid_out:
+        # The links are judged by the saved nodes alone: a dangling one could fit a later node by accident.
+        graph.write_links(sound_links(*read_graph(spark, folder)).checkpoint())
         manifest.commit()
-    nodes = spark.read.schema(f"{model.NODES}, journal string").parquet(*manifest.folders["nodes"])
-    kept = spark.read.schema(model.LINKS).parquet(*manifest.folders["links"])
+    nodes, kept = graph.table("nodes"), graph.links
     first_link_no = kept.agg(F.coalesce(F.max("link_no") + 1, F.lit(0))).first()[0]
 
     if manifest.facts.get("first_unlinked_id") is not None:
@@ -368,16 +368,15 @@ def merge_graph_links(spark: SparkSession, folder: str, output: str | None = Non
         is_published = F.col("type") == model.PUBLISHED_LINK
         all_published = kept.unionByName(to_documents, allowMissingColumns=True).where(is_published)
         to_journals = derive_journal_mentions(to_documents.where(~is_published), all_published)
-        to_journals = to_journals.join(kept, ["node_a_id", "node_b_id"], "left_anti")
+        kept_pairs = kept.where(F.col("mention_type") == model.JOURNAL)
+        to_journals = to_journals.join(kept_pairs, ["node_a_id", "node_b_id"], "left_anti")
 
         added = number_links(to_documents, to_journals, first_link_no)
-        illegal = judge_links(nodes, added).select("id", "reason").dropna().orderBy("id").first()
-        if illegal:
-            raise TypeError(f"Link {illegal.id} is illegal: {illegal.reason}")
-        added.write.parquet(manifest.new_folder("links", append=True))
+        refuse_illegal_links(nodes, added)
+        graph.write_links(added, append=True)
         manifest.commit(first_unlinked_id=None)
 
-    return spark.read.parquet(*manifest.folders["links"]).select(
+    return graph.links.select(
         "node_a_id", "node_b_id", "type", "mention_type", "date", (F.col("link_no") >= first_link_no).alias("is_new")
     )
 
@@ -389,26 +388,27 @@ def expire_graph_documents(
 
     The graph at `output`, which may be `folder` itself, starts as that of `folder`. A journal mention goes with the
     last document behind it, and takes the date of the lowest remaining one if its lowest expires. Undated documents
-    stay, and no node id is ever given out again. Returns the links that are left.
+    stay, and no node id is ever given out again. Nodes that were merged into `output` and still wait for their links
+    are treated like all others. Returns the links that are left.
     """
     ensure_checkpoint_dir(spark)
-    manifest = Manifest(spark, output or scratch_folder(spark, "graph"))
-    source = manifest if "links" in manifest.folders else Manifest(spark, folder)
-    node_paths, link_paths = locate_graph(spark, source.root)
-    # Nodes that still wait for `merge_graph_links` need the name of their journal.
-    first_unlinked_id = source.facts.get("first_unlinked_id")
-    node_schema = model.NODES if first_unlinked_id is None else f"{model.NODES}, journal string"
-    nodes = spark.read.schema(node_schema).parquet(*node_paths)
-    links = sound_links(nodes, spark.read.schema(model.LINKS).parquet(*link_paths))
+    graph = StoredGraph(spark, output or scratch_folder(spark, "graph"))
+    linked = graph if graph.is_laid_out else StoredGraph(spark, folder)
+    source = graph if "nodes" in graph.manifest.folders else linked
+    nodes = source.table("nodes") if "nodes" in source.manifest.folders else source.nodes
+    links = sound_links(linked.nodes, linked.links_by_end)
 
     is_old = F.coalesce(F.col("date") < before, F.lit(False))
     is_expired = F.col("type").isin(model.DOCUMENT_NODES) & is_old
-    n_expired, next_id = nodes.agg(F.count_if(is_expired), F.coalesce(F.max("id") + 1, F.lit(0))).first()
-    if source is manifest and not n_expired:
+    n_nodes, n_expired, last_id = nodes.agg(F.count("*"), F.count_if(is_expired), F.max("id")).first()
+    if graph.is_laid_out and not n_expired:
         return links.select(model.LINK_COLUMNS)
 
+    # Links that lie in the buckets of their documents meet each other, and those documents, without a shuffle.
+    if not linked.is_laid_out:
+        links = links.checkpoint()
+    expired = linked.end_nodes.where(is_expired).select(F.col("id").alias("node_b_id"))
     # A sound published link has the date of its document.
-    links = links.checkpoint()
     to_documents = links.where(F.col("node_b_type") != model.JOURNAL_NODE)
     published = links.where(F.col("type") == model.PUBLISHED_LINK).select(
         F.col("node_a_id").alias("journal_id"), "node_b_id", "date"
@@ -433,14 +433,13 @@ def expire_graph_documents(
         .where(~F.col("loses_all").eqNullSafe(True))
         .withColumn("date", F.when(F.col("loses_first"), F.col("new_date")).otherwise(F.col("date")))
     )
-    expired = nodes.where(is_expired).select(F.col("id").alias("node_b_id"))
-    (
-        to_documents.join(expired, "node_b_id", "left_anti")
-        .select(model.LINK_COLUMNS)
-        .unionByName(to_journals.select(model.LINK_COLUMNS))
-        .sortWithinPartitions("link_no")
-        .write.parquet(manifest.new_folder("links"))
+    remaining = to_documents.join(expired, "node_b_id", "left_anti").unionByName(to_journals.select(links.columns))
+    remaining = remaining.checkpoint()
+
+    graph.write_nodes(nodes.where(~is_expired), n_nodes - n_expired)
+    graph.write_links(remaining)
+    graph.manifest.commit(
+        id_state=source.manifest.facts.get("id_state", 0 if last_id is None else last_id + 1),
+        first_unlinked_id=source.manifest.facts.get("first_unlinked_id"),
     )
-    nodes.where(~is_expired).write.parquet(manifest.new_folder("nodes"))
-    manifest.commit(id_state=source.facts.get("id_state", next_id), first_unlinked_id=first_unlinked_id)
-    return spark.read.parquet(*manifest.folders["links"])
+    return graph.links.select(model.LINK_COLUMNS)

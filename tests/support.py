@@ -116,3 +116,11 @@ def final_plan(frame):
     """Run `frame` and return the plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scan_metric(frame, metric, table=""):
+    """A metric summed over the file scans, or those of one table, of a `frame` that ran without adaptive execution."""
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    own = [scan for scan in scans if f"/{table}" in scan.relation().location().rootPaths().toString()]
+    return sum(scan.metrics().apply(metric).value() for scan in own)

@@ -5,11 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from drugweave import cli, model
+from drugweave import cli
 from drugweave.plans import graph, merges
 from drugweave.sources import folders
 from drugweave.sources.folders import Manifest
-from tests.support import assert_rows, stated_rows, table_rows, write_tables
+from drugweave.sources.graphs import StoredGraph
+from tests.support import assert_rows, rows_of, stated_rows, table_rows, write_tables
 
 
 def test_one_batch_per_year_is_recorded(spark, odd_folder, tmp_path):
@@ -80,7 +81,7 @@ def test_a_graph_merge_that_stopped_after_the_nodes_finishes_later(spark, odd_fo
 
     assert_rows(graph.validate_links(spark, output), [])
     nodes, manifest = stated_rows(odd_folder, "merge_graph_nodes"), Manifest(spark, output)
-    assert_rows(spark.read.schema(model.NODES).parquet(*manifest.folders["nodes"]), [node[:-1] for node in nodes])
+    assert_rows(StoredGraph(spark, output).nodes, [node[:-1] for node in nodes])
     assert manifest.facts["id_state"] == max(nodes)[0] + 1
 
     assert merges.merge_graph_links(spark, odd_folder, output).where(F.col("is_new")).isEmpty()
@@ -126,3 +127,24 @@ def test_journal_mentions_are_withdrawn_or_redated_when_their_documents_expire(s
     assert sorted(node.id for node in spark.read.parquet(*manifest.folders["nodes"]).collect()) == [*range(6), 11, 12]
     assert manifest.facts["id_state"] == 14
     assert cli.main(command) == 0 and Manifest(spark, folder).commit_id == manifest.commit_id
+
+
+def test_merged_nodes_outlast_an_expiry_that_comes_before_their_links(spark, odd_folder, tmp_path):
+    output, cut_off = str(tmp_path), dt.date(2016, 1, 1)
+    merged = rows_of(merges.merge_graph_nodes(spark, odd_folder, output))
+    unexpired = {node[:-1] for node in merged if node[1] > 2 or (node[5] or cut_off) >= cut_off}
+    id_state = Manifest(spark, output).facts["id_state"]
+    assert len(unexpired) < len(merged) and any(node[-1] == "new" and node[:-1] in unexpired for node in merged)
+
+    links = merges.expire_graph_documents(spark, odd_folder, output, cut_off)
+    assert_rows(links, rows_of(merges.expire_graph_documents(spark, odd_folder, before=cut_off)))
+    assert_rows(StoredGraph(spark, output).nodes, unexpired)
+    assert Manifest(spark, output).facts["id_state"] == id_state
+
+    added = merges.merge_graph_links(spark, odd_folder, output).where(F.col("is_new") & (F.col("type") == 1))
+    assert not added.where(F.col("node_b_id") < id_state).isEmpty()
+    nodes = rows_of(StoredGraph(spark, output).nodes)
+    assert {node for node in nodes if node[0] < id_state} == unexpired
+    assert len({node[0] for node in nodes}) == len(nodes)
+    assert Manifest(spark, output).facts["id_state"] >= id_state
+    assert_rows(graph.validate_links(spark, output), [])
