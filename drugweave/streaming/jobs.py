@@ -20,10 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from drugweave import model
 from drugweave.functions.columns import MICROS_PER_DAY, utc_date
 from drugweave.operators.matching import tag_drugs
-from drugweave.operators.skew import MAX_BROADCAST_ROWS, salted_join, with_rank
+from drugweave.operators.skew import salted_join, with_rank
 from drugweave.plans.cleaning import clean_documents, clean_file_records, curated_drugs
 from drugweave.sources.files import parse_files
 from drugweave.sources.folders import Manifest, ensure_checkpoint_dir
+from drugweave.streaming.history import History
 
 FILES_PER_BATCH = 1000
 AVAILABLE_NOW = {"availableNow": True}
@@ -32,9 +33,6 @@ AVAILABLE_NOW = {"availableNow": True}
 MAX_DELAY_DAYS = 365
 MAX_DELAY_MICROS = MAX_DELAY_DAYS * MICROS_PER_DAY
 
-# The most keys of a batch that are pushed into the scan of a stream's history.
-MAX_PUSHED_KEYS = 256
-
 
 def start_publication_files(
     spark: SparkSession,
@@ -191,25 +189,6 @@ def weekly_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def look_up(history: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a stored `history` that have the same `keys` as some row of a checkpointed `batch`.
-
-    Both have a `bucket`, a 32-bit hash of their keys, and compaction sorts the history by it. The buckets of a small
-    batch are pushed into the scan, so Parquet reads only the pages that hold them. A larger batch touches most pages
-    anyway. Up to a bound, its keys still filter the history where it lies, without a shuffle.
-    """
-    wanted = batch.select("bucket", *keys).distinct()
-    n_rows = batch.count()
-    if n_rows <= MAX_PUSHED_KEYS:
-        # Parquet only uses the range of a long `isin` list, but skips pages for each equality in a tree of them.
-        tests = [F.col("bucket") == row.bucket for row in batch.select("bucket").collect()] or [F.lit(False)]
-        while len(tests) > 1:
-            tests = [*tests[2:], tests[0] | tests[1]]
-        history = history.where(tests[0])
-    wanted = F.broadcast(wanted) if n_rows <= MAX_BROADCAST_ROWS else wanted.checkpoint()
-    return history.join(wanted, ["bucket", *keys], "left_semi")
-
-
 def start_journal_ranking(
     spark: SparkSession,
     landing: str,
@@ -221,7 +200,8 @@ def start_journal_ranking(
 
     A title belongs to its lowest row so far, which the table `title_owners` remembers under a digest of the title. When
     a lower one arrives late, the title's drugs are withdrawn from the former row's journal and credited to the new one.
-    A journal's count changes only by the pairs that the batch makes or unmakes. Read the mentions with `net_mentions`.
+    A journal's count changes only by the pairs that the batch makes or unmakes. Both tables are a `History`: read the
+    mentions with the option `recursiveFileLookup`, and through `net_mentions`.
     """
     ensure_checkpoint_dir(spark)
     manifest = Manifest(spark, output)
@@ -235,6 +215,9 @@ def start_journal_ranking(
         .unionByName(clean_documents(raw_trials, model.TRIAL), allowMissingColumns=True)
         .select("source", "row_no", "title", "journal")
     )
+    owners = History(manifest, "title_owners", "digest binary, row_no bigint, journal string", ["digest"], first_owners)
+    pair, mention_schema = ["drug", "journal"], "drug string, journal string, n_documents bigint"
+    mentions = History(manifest, "journal_mentions", mention_schema, pair, net_mentions)
 
     def update_ranking(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= manifest.facts.get("last_batch", -1):
@@ -246,18 +229,13 @@ def start_journal_ranking(
         claims = (
             tag_drugs(first_rows, drugs)
             .where(F.size("drugs") > 0)
-            .select(F.hash(digest).alias("bucket"), digest.alias("digest"), "row_no", "journal", "drugs")
+            .select(digest.alias("digest"), "row_no", "journal", "drugs")
             .checkpoint()
         )
 
         won = claims.withColumn("former_journal", F.lit(None).cast("string"))
         if "title_owners" in manifest.folders:
-            owners = spark.read.schema(claims.drop("drugs").schema).parquet(*manifest.folders["title_owners"])
-            former_owners = (
-                look_up(owners, claims, ["digest"])
-                .groupBy("digest")
-                .agg(F.min("row_no").alias("former_row_no"), F.min_by("journal", "row_no").alias("former_journal"))
-            )
+            former_owners = first_owners(owners.look_up(claims)).toDF("digest", "former_row_no", "former_journal")
             won = (
                 claims.join(former_owners, "digest", "left")
                 .where(F.col("former_row_no").isNull() | (F.col("row_no") < F.col("former_row_no")))
@@ -268,44 +246,33 @@ def start_journal_ranking(
         withdrawn = won.select(
             F.explode("drugs").alias("drug"), F.col("former_journal").alias("journal"), F.lit(-1).alias("n_documents")
         )
-        pair_bucket = F.hash("drug", "journal")
-        changes = net_mentions(credited.unionByName(withdrawn).where(F.col("journal").isNotNull()))
-        changes = changes.withColumn("bucket", pair_bucket).checkpoint()
+        changes = net_mentions(credited.unionByName(withdrawn).where(F.col("journal").isNotNull())).checkpoint()
 
         gains = changes.select("journal", F.lit(1).alias("n_drugs"))
         if "ranking" in manifest.folders:
-            mentions = spark.read.schema(changes.schema).parquet(*manifest.folders["journal_mentions"])
-            before = net_mentions(look_up(mentions, changes, ["drug", "journal"]))
+            before = net_mentions(mentions.look_up(changes))
             gain = F.when(F.isnull("n_before"), 1).when(F.col("n_before") + F.col("n_documents") == 0, -1)
             gains = (
-                changes.join(before.withColumnRenamed("n_documents", "n_before"), ["drug", "journal"], "left")
+                changes.join(before.withColumnRenamed("n_documents", "n_before"), pair, "left")
                 .select("journal", gain.alias("n_drugs"))
                 .unionByName(spark.read.schema("journal string, n_drugs bigint").parquet(*manifest.folders["ranking"]))
             )
         journals = gains.groupBy("journal").agg(F.sum("n_drugs").alias("n_drugs")).where(F.col("n_drugs") > 0)
         with_rank(journals, "n_drugs").write.parquet(manifest.new_folder("ranking"))
 
-        changes.write.parquet(manifest.new_folder("journal_mentions", append=True))
-        if due := manifest.take_full_tiers("journal_mentions"):
-            in_order = net_mentions(spark.read.parquet(*due)).withColumn("bucket", pair_bucket).orderBy("bucket")
-            in_order.write.parquet(manifest.new_folder("journal_mentions", append=True))
-
-        new_owners = won.select("bucket", "digest", "row_no", "journal")
-        new_owners.write.parquet(manifest.new_folder("title_owners", append=True))
-        if due := manifest.take_full_tiers("title_owners"):
-            (
-                spark.read.parquet(*due)
-                .groupBy("bucket", "digest")
-                .agg(F.min("row_no").alias("row_no"), F.min_by("journal", "row_no").alias("journal"))
-                .orderBy("bucket")
-                .write.parquet(manifest.new_folder("title_owners", append=True))
-            )
+        mentions.append(changes)
+        owners.append(won.select("digest", "row_no", "journal"))
         manifest.commit(last_batch=batch_id)
 
     writer = records.writeStream.foreachBatch(update_ranking).trigger(**trigger)
     return writer.option("checkpointLocation", f"{output}/_progress").start()
 
 
+def first_owners(owners: DataFrame) -> DataFrame:
+    """Combine rows of any batches: the lowest row of each title's digest, and its journal."""
+    return owners.groupBy("digest").agg(F.min("row_no").alias("row_no"), F.min_by("journal", "row_no").alias("journal"))
+
+
 def net_mentions(changes: DataFrame) -> DataFrame:
     """Combine rows of any batches: each drug and journal whose credits and withdrawals do not cancel out."""
     totals = changes.groupBy("drug", "journal").agg(F.sum("n_documents").alias("n_documents"))
@@ -337,6 +304,7 @@ def start_trial_reports(
         .where(F.col("fetched_at").isNotNull())
         .select("source", "row_no", "title", F.unix_micros("fetched_at").alias("micros"))
     )
+    seen = History(manifest, "seen_rows", "digest binary, source string, row_no bigint, micros bigint", ["digest"])
 
     def append_pairs(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= manifest.facts.get("last_batch", -1):
@@ -344,7 +312,7 @@ def start_trial_reports(
         new_rows = (
             tag_drugs(batch, drugs)
             .where(F.size("drugs") > 0)
-            .select(F.hash("title").alias("bucket"), F.unhex(F.sha2("title", 256)).alias("digest"), *batch.columns)
+            .select(F.unhex(F.sha2("title", 256)).alias("digest"), *batch.columns)
             .checkpoint()
         )
 
@@ -353,9 +321,8 @@ def start_trial_reports(
             earliest, latest = new_rows.agg(
                 F.min("micros") - MAX_DELAY_MICROS, F.max("micros") + MAX_DELAY_MICROS
             ).first()
-            seen = spark.read.schema(new_rows.drop("title").schema).parquet(*manifest.folders["seen_rows"])
-            namesakes = look_up(seen.where(F.col("micros").between(earliest, latest)), new_rows, ["digest"])
-            rows = new_rows.unionByName(namesakes, allowMissingColumns=True).checkpoint()
+            namesakes = seen.look_up(new_rows, F.col("micros").between(earliest, latest))
+            rows = new_rows.unionByName(namesakes, allowMissingColumns=True)
 
         # A trial only meets publications of its own or the next year-long period, and an old trial only the new ones of
         # them. Only new rows have their title.
@@ -388,10 +355,7 @@ def start_trial_reports(
             .write.parquet(manifest.new_folder("pairs", append=True))
         )
 
-        new_rows.drop("title").write.parquet(manifest.new_folder("seen_rows", append=True))
-        if due := manifest.take_full_tiers("seen_rows"):
-            in_order = spark.read.parquet(*due).orderBy(period, "bucket")
-            in_order.write.parquet(manifest.new_folder("seen_rows", append=True))
+        seen.append(new_rows.drop("title"))
         if due := manifest.take_full_tiers("pairs"):
             spark.read.parquet(*due).write.parquet(manifest.new_folder("pairs", append=True))
         manifest.commit(last_batch=batch_id)

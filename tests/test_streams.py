@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from drugweave.sources.folders import Manifest
-from drugweave.streaming import jobs
+from drugweave.streaming import history, jobs
 from tests import brute_force
-from tests.support import assert_rows, rows_of, stated_rows, table_rows
+from tests.support import assert_rows, rows_of, scan_metric, stated_rows, table_rows
 
 N_PARTS = 4
 
@@ -48,6 +48,14 @@ def replay(spark, odd_folder, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture(params=["scanned", "probed"])
+def any_history(request, monkeypatch):
+    """A stream must give the same whether its history is short enough to be scanned, or sliced and probed."""
+    if request.param == "probed":
+        for name, value in {"ROWS_PER_SLICE": 16, "MAX_PROBED_SHARE": 1e9, "KEYS_PER_SCAN": 50}.items():
+            monkeypatch.setattr(history, name, value)
+
+
 def test_publication_files(replay, odd_folder):
     tables = replay(jobs.start_publication_files)
     assert_rows(jobs.first_in_files(tables["publications"]), brute_force.file_publications(odd_folder))
@@ -63,7 +71,7 @@ def test_mention_alerts(replay, odd_folder):
     assert sorted(alert[:3] for alert in alerts) == sorted({row[:3] for row in allowed})
 
 
-def test_journal_ranking(replay, odd_folder):
+def test_journal_ranking(replay, odd_folder, any_history):
     tables = replay(jobs.start_journal_ranking)
     assert_rows(tables["ranking"], stated_rows(odd_folder, "journals_by_breadth"))
     pairs = [(row[0], row[1], row[5]) for row in stated_rows(odd_folder, "journal_mentions")]
@@ -75,15 +83,32 @@ def test_weekly_counts(replay, odd_folder):
     assert_rows(jobs.weekly_totals(counts), stated_rows(odd_folder, "weekly_drug_counts"))
 
 
-def test_trial_reports(replay, odd_folder):
+def test_trial_reports(replay, odd_folder, any_history):
     assert_rows(replay(jobs.start_trial_reports)["pairs"], stated_rows(odd_folder, "trial_publication_pairs"))
 
 
-def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, settings):
+@pytest.fixture(scope="module")
+def long_history(spark, tmp_path_factory):
+    table = history.History(Manifest(spark, str(tmp_path_factory.mktemp("history"))), "seen", "id bigint", ["id"])
+    table.append(spark.range(8_000_000))
+    return table
+
+
+@pytest.mark.parametrize("n_keys", [0, 12, 10_000])
+def test_a_batch_reads_one_page_per_key_of_a_long_history(spark, long_history, settings, monkeypatch, n_keys):
     settings({"spark.sql.adaptive.enabled": "false"})
-    history = spark.range(3_000_000).withColumn("bucket", F.hash("id"))
-    history.orderBy("bucket").write.parquet(f"{tmp_path}/history")
-    found = jobs.look_up(spark.read.parquet(f"{tmp_path}/history"), history.limit(12), ["id"])
-    assert sorted(row.id for row in found.collect()) == list(range(12))
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 300_000
+    batch, checkpointed = spark.range(0, 1000 * n_keys, 1000), []
+    checkpoint = type(batch).checkpoint
+    monkeypatch.setattr(type(batch), "checkpoint", lambda rows: checkpointed.append(rows) or checkpoint(rows))
+    assert_rows(long_history.look_up(batch), [(n,) for n in range(0, min(1000 * n_keys, 8_000_000), 1000)])
+    assert scan_metric(checkpointed[-1], "numOutputRows") <= n_keys * history.ROWS_PER_PAGE
+    assert spark.conf.get(history.LIST_SETTING) == "10"
+
+
+def test_all_rows_of_a_very_common_key_are_found_in_several_files(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(history, "ROWS_PER_SLICE", 1000)
+    table = history.History(Manifest(spark, str(tmp_path)), "seen", "key bigint, id bigint", ["key"])
+    table.append(spark.range(20_000).select(F.lit(7).cast("bigint").alias("key"), "id"))
+    assert len(list(tmp_path.glob("seen/*/slice=*/part-*"))) == 8
+    assert table.look_up(spark.range(20).toDF("key")).count() == 20_000
