@@ -1,9 +1,12 @@
 """Finding drug names in titles, exactly or with one typing error, without comparing every name with every title."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +17,19 @@ MAX_NAMES = 250_000
 MAX_NAME_BYTES = 512
 MAX_LIST_BYTES = 8 << 20
 
-# Widths in bytes of the leading pieces by which longer lists are joined.
-ANCHOR_WIDTHS = (1, 3, 6, 12)
+# A longer list is joined by one gram of each name, its anchor. That has the largest of these widths that fits.
+ANCHOR_WIDTHS = (1, 2, 3, 4, 6, 8, 12)
 
-# The Bloom filter of those pieces has this many 64-bit words, however long the list is.
-BLOOM_WORDS = 1_000_000
+# The Bloom filter of the anchors has a 64-bit word for about every two of them, and at most 2^22 words (32 MB).
+MAX_BLOOM_BITS = 22
+
+# How common a gram is, is estimated in 2^22 cells from a sample of titles. That decides speed, but never a result.
+GRAM_CELL_BITS = 22
+SAMPLED_TITLES = 20_000
+SAMPLED_TITLE_BYTES = 256
+
+# Grams are hashed for this much text at a time, or for one longer title.
+GRAM_SLICE_BYTES = 1 << 16
 
 
 def tag_drugs(
@@ -61,11 +72,10 @@ def tag_drugs(
 
 
 def _tag_by_joins(documents: DataFrame, drugs: DataFrame, keys: list[str], longer_than: int = 0) -> DataFrame:
-    """Match in two many-to-few joins, so that names with a common beginning are never paired with a title one by one.
+    """Match in two many-to-few joins, so that names with the same anchor are never paired with a title one by one.
 
-    The first finds the places where some name could start, and the lengths that it could have; a Bloom filter keeps
-    nearly all other places out of its shuffle. The second looks up the pieces of exactly those lengths. Both work on
-    UTF-8 bytes, which can be cut at any place in constant time. All names have more than `longer_than` bytes.
+    The first finds the places where some name could stand. The second looks up the pieces at exactly those places.
+    Both work on UTF-8 bytes, which can be cut anywhere in constant time. All names have more than `longer_than` bytes.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.checkpoint()
@@ -73,30 +83,11 @@ def _tag_by_joins(documents: DataFrame, drugs: DataFrame, keys: list[str], longe
     titles = titles.where(F.length("bytes") > longer_than)
     names = drugs.select(F.col("name").cast("binary").alias("piece")).distinct().checkpoint()
 
-    anchor_width = F.greatest(*(F.when(F.length("piece") >= width, width) for width in ANCHOR_WIDTHS))
-    widths_in_use = sorted(width for (width,) in names.select(anchor_width).distinct().collect())
-    anchors = (
-        names.select(F.xxhash64(F.substring("piece", 1, anchor_width)).alias("anchor"), F.length("piece").alias("size"))
-        .distinct()
-        .checkpoint()
-    )
-
-    windows = (
-        titles.withColumn("width", F.explode(F.lit(widths_in_use).cast("array<int>")))
-        .where(F.length("bytes") >= F.col("width"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") - F.col("width") + 1)))
-        .select(*keys, "start", F.xxhash64(F.substring("bytes", F.col("start"), F.col("width"))).alias("anchor"))
-    )
-    places = (
-        pass_bloom_filter(windows, anchors)
-        .join(anchors, "anchor")
-        .groupBy(keys)
-        .agg(F.collect_list(F.struct("start", "size")).alias("places"))
-    )
+    places = candidate_places(titles, names).groupBy(keys).agg(F.collect_set(F.struct("start", "size")).alias("places"))
     found = (
         titles.join(places, keys)
         .select(*keys, "bytes", F.inline("places"))
-        .select(*keys, F.substring("bytes", F.col("start"), F.col("size")).alias("piece"))
+        .select(*keys, F.substring("bytes", F.col("start") + 1, F.col("size")).alias("piece"))
         .join(names, "piece", "left_semi")
         .groupBy(keys)
         .agg(F.sort_array(F.collect_set(F.col("piece").cast("string"))).alias("drugs"))
@@ -104,19 +95,108 @@ def _tag_by_joins(documents: DataFrame, drugs: DataFrame, keys: list[str], longe
     return documents.join(found, keys, "left").select(*documents.columns, F.coalesce("drugs", F.array()).alias("drugs"))
 
 
-def pass_bloom_filter(windows: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, most `windows` whose 64-bit hash `anchor` is not in `anchors`, and none whose hash is.
+def candidate_places(titles: DataFrame, names: DataFrame) -> DataFrame:
+    """Each `start`, from 0, and `size` at which the `bytes` of a title may hold the `piece` of one of `names`.
 
-    The filter is a table of at most `BLOOM_WORDS` rows. Each hash picks one of them, and three of its bits.
+    A name's anchor is the one of its grams that is rarest in titles, so a name such as `chronic pain factor 7` is not
+    tried wherever its common words stand. The grams of a title are hashed and held against a Bloom filter of all
+    anchors within the task, and only the few that pass become rows. Both inputs are read several times.
     """
-    word = F.pmod(F.shiftright("anchor", 18), F.lit(BLOOM_WORDS))
-    bits = F.lit(0).cast("bigint")
-    for shift in (0, 6, 12):
-        place = F.shiftright("anchor", shift).bitwiseAND(63)
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    bloom_filter = anchors.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    may_be_anchor = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(bloom_filter), may_be_anchor, "left_semi")
+    anchor_width = F.greatest(*(F.when(F.length("piece") >= width, width) for width in ANCHOR_WIDTHS))
+    n_names_by_width = dict(names.groupBy(anchor_width).count().collect())
+    widths = sorted(n_names_by_width) or [1]
+    frequencies = _gram_frequencies(titles, widths)
+
+    @F.arrow_udf("struct<anchor: bigint, offset: int>")
+    def rarest_gram(pieces: pa.Array) -> pa.Array:
+        anchors, offsets = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int32)
+        # Wider grams come later, and replace the choice of every name that is long enough for them.
+        for bounds, width, hashes in _gram_hashes(pieces, widths):
+            rows, starts, hashes = _locate_grams(bounds, width, hashes, np.arange(len(hashes)))
+            order = np.lexsort((hashes, frequencies[_top_bits(hashes, GRAM_CELL_BITS)], rows))
+            rarest = order[np.flatnonzero(np.diff(rows, prepend=-1))]
+            anchors[rows[rarest]], offsets[rows[rarest]] = hashes[rarest], starts[rarest]
+        return pa.StructArray.from_arrays([anchors, offsets], ["anchor", "offset"])
+
+    anchors = names.select(rarest_gram("piece").alias("gram"), F.length("piece").alias("size"))
+    anchors = anchors.select("gram.*", "size").distinct().checkpoint()
+    word_bits = min(max(sum(n_names_by_width.values()) // 2, 1).bit_length(), MAX_BLOOM_BITS)
+    bloom_filter = _bloom_filter(anchors, word_bits)
+
+    @F.arrow_udf("array<struct<place: int, anchor: bigint>>")
+    def passing_grams(texts: pa.Array) -> pa.Array:
+        passed = [np.zeros((3, 0), np.int64)]
+        for bounds, width, hashes in _gram_hashes(texts, widths):
+            bits = _bloom_bits(hashes)
+            passes = bloom_filter[_top_bits(hashes, word_bits)] & bits == bits
+            passed.append(_locate_grams(bounds, width, hashes, np.flatnonzero(passes)))
+        rows, starts, hashes = map(np.concatenate, zip(*passed))
+        order = np.argsort(rows, kind="stable")
+        grams = pa.StructArray.from_arrays([starts[order].astype(np.int32), hashes[order]], ["place", "anchor"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(texts) + 1)), grams)
+
+    keys, start = titles.drop("bytes").columns, F.col("place") - F.col("offset")
+    return (
+        # The result is deterministic. The mark only stops the optimizer from copying the scan into later filters.
+        titles.select(*keys, passing_grams.asNondeterministic()("bytes").alias("grams"))
+        .select(*keys, F.inline("grams"))
+        .join(anchors, "anchor")
+        .where(start >= 0)
+        .select(*keys, start.alias("start"), "size")
+    )
+
+
+def _gram_hashes(texts: pa.Array, widths: list[int]) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """For each slice of whole texts and each of the ascending `widths`, a hash of the bytes at every place of it.
+
+    Text i lies at `bounds[i]:bounds[i + 1]` of the slice. A gram may reach into the next text.
+    """
+    texts = texts.fill_null(b"")
+    bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))
+    firsts = np.flatnonzero(np.diff(bounds[:-1] // GRAM_SLICE_BYTES, prepend=-1))
+    for first, end in pairwise([*firsts, len(texts)]):
+        data = np.frombuffer(b"".join(texts[first:end].to_pylist()), np.uint8).astype(np.int64) + 1
+        rolled, own_bounds = np.zeros_like(data), bounds - bounds[first]
+        for width in range(1, min(widths[-1], len(data)) + 1):
+            rolled = (rolled[: len(data) - width + 1] + data[width - 1 :]) * 0x5851F42D4C957F2D
+            if width in widths:
+                yield own_bounds, width, (rolled ^ rolled >> 32) * 0x2545F4914F6CDD1D
+
+
+def _locate_grams(bounds: np.ndarray, width: int, hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row, the start within it and the hash of those grams at `places` that lie within one text."""
+    rows = np.searchsorted(bounds, places, side="right") - 1
+    fits = places + width <= bounds[rows + 1]
+    return rows[fits], (places - bounds[rows])[fits], hashes[places[fits]]
+
+
+def _gram_frequencies(titles: DataFrame, widths: list[int]) -> np.ndarray:
+    fraction = min(SAMPLED_TITLES / max(titles.count(), 1), 1.0)
+    sample = titles.sample(fraction, seed=0).select(F.substring("bytes", 1, SAMPLED_TITLE_BYTES)).limit(SAMPLED_TITLES)
+    counts = np.zeros(1 << GRAM_CELL_BITS, np.int64)
+    for _, _, hashes in _gram_hashes(sample.toArrow()[0].combine_chunks(), widths):
+        np.add.at(counts, _top_bits(hashes, GRAM_CELL_BITS), 1)
+    return counts.clip(max=np.iinfo(np.uint16).max).astype(np.uint16)
+
+
+def _top_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    return hashes >> (64 - n_bits) & (1 << n_bits) - 1
+
+
+def _bloom_bits(hashes: np.ndarray) -> np.ndarray:
+    """A hash picks a word of the filter by its top bits, and three bits of that word by lower ones."""
+    return 1 << (hashes >> 24 & 63) | 1 << (hashes >> 30 & 63) | 1 << (hashes >> 36 & 63)
+
+
+def _bloom_filter(anchors: DataFrame, word_bits: int) -> np.ndarray:
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes in (batch["anchor"].to_numpy() for batch in batches):
+            yield pa.record_batch({"word": _top_bits(hashes, word_bits), "bits": _bloom_bits(hashes)})
+
+    words = anchors.mapInArrow(marks, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits")).toArrow()
+    bloom_filter = np.zeros(1 << word_bits, np.int64)
+    bloom_filter[words[0].to_numpy()] = words[1].to_numpy()
+    return bloom_filter
 
 
 def one_edit_pairs(words: DataFrame, names: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from drugweave.operators import matching, skew
 from drugweave.plans import affinity, connectivity, search
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -34,10 +34,32 @@ def test_salted_join_loses_and_doubles_nothing(spark, rng):
 
 
 def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
-    rows, is_match = spark.range(200_000).withColumn("anchor", F.xxhash64("id")), F.col("id") < 50_000
-    kept = matching.pass_bloom_filter(rows, rows.where(is_match))
-    assert kept.where(is_match).count() == 50_000
-    assert kept.count() < 50_500
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("anchor"))
+    words = matching._bloom_filter(hashes.where(F.col("id") < 50_000), 15)
+    tried = hashes.toArrow()[0].to_numpy()
+    kept = words[matching._top_bits(tried, 15)] & matching._bloom_bits(tried) == matching._bloom_bits(tried)
+    assert kept[:50_000].all()
+    assert kept.sum() < 50_500
+
+
+def test_half_a_million_names_with_common_words_give_few_candidates_and_the_automatons_rows(spark, monkeypatch):
+    def name(number):
+        code = F.substring(F.md5(number.cast("string")), 1, 7)
+        forms = [F.concat(F.lit("chronic pain factor "), code), F.concat(code, F.lit(" in children")), code]
+        return F.array(*forms)[(number % 3).cast("int")]
+
+    drugs = spark.range(500_000).select(name(F.col("id")).alias("name"))
+    title = F.concat_ws(" ", F.lit("a chronic pain factor in children:"), name(F.col("id") * 37), name(F.col("id")))
+    titles = spark.range(20_000).withColumn("title", title)
+    by_joins = rows_of(matching.tag_drugs(titles, drugs, ["id"]))
+    monkeypatch.setattr(matching, "MAX_LIST_BYTES", 1 << 30)
+    assert_rows(matching.tag_drugs(titles.coalesce(1), drugs, ["id"], max_names=500_000), by_joins)
+
+    as_bytes = titles.select("id", F.col("title").cast("binary").alias("bytes"))
+    pieces = drugs.select(F.col("name").cast("binary").alias("piece"))
+    n_candidates = matching.candidate_places(as_bytes, pieces).count()
+    n_mentions = sum(len(row[-1]) for row in by_joins)
+    assert 30_000 < n_mentions <= n_candidates < 3 * n_mentions
 
 
 def test_numbers_have_no_gaps(spark, rng):
