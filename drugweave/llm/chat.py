@@ -3,22 +3,26 @@ r"""Format conversations as training examples that fit a token budget, with a lo
 A turn is written as `<|im_start|>role\ntext<|im_end|>\n`. A conversation that is too long for one example is cut
 between turns into windows. Each later window repeats the system turn and a little history as context. Repeated turns
 are masked, so the model learns from every assistant text exactly once.
+
+A long conversation never meets in one task. Its token counts are dealt out in blocks, each block works out how it would
+end for every way it could begin, and a pass over these summaries picks the true ones. Only then do the texts go to
+their windows, which are the same as if the conversation had been cut from start to end.
 """
 
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from drugweave.llm.texts import slices_by_weight, text_slices
+from drugweave.llm.texts import SLICE_BYTES, slices_by_weight, text_slices
 from drugweave.llm.tokens import count_tokens
 from drugweave.operators.skew import MAX_BROADCAST_ROWS, number_rows
 from drugweave.sources.folders import ensure_checkpoint_dir
@@ -30,8 +34,12 @@ TOKEN_BUDGET = 1024
 # Each marker is one special token of the model, and the line break after a turn is a third.
 MARKER_TOKENS = 3
 
-# A longer conversation is dealt out in blocks of this many turns, and a window never reaches into the next block.
+# A conversation with more turns than a block, or with more text than this, is formatted by many tasks.
 TURNS_PER_BLOCK = 1024
+MAX_WHOLE_BYTES = 4 << 20
+
+# About what one turn or one result takes as Python values, beside its text.
+ROW_BYTES = 256
 
 WINDOW_SCHEMA = pa.schema(
     {
@@ -70,39 +78,164 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", lambda match: "\n" if match[1] == "n" else match[1], text)
 
 
-def cut_windows(block: dict, budget: int, history_turns: int) -> Iterator[dict]:
-    """The windows of a block of consecutive turns. Its first `n_borrowed` turns only serve as history."""
-    turns, system = block["turns"], block["system"]
-    sums = list(accumulate((turn["n_tokens"] for turn in turns), initial=0))
-    start = block["n_borrowed"]
-    while start < len(turns):
-        first_turn = block["first_turn"] + start
-        pinned = [system] if system and first_turn else []
-        room = budget - sum(turn["n_tokens"] for turn in pinned)
+class Limits(NamedTuple):
+    """The most tokens of a window, and the most earlier turns that it repeats."""
+
+    budget: int
+    history_turns: int
+
+
+class Window(NamedTuple):
+    """Places in a conversation: the history is `history:start`, and the new turns are `start:end`."""
+
+    history: int
+    start: int
+    end: int
+    repeats_system: bool
+    n_tokens: int
+
+    @property
+    def places(self) -> list[int]:
+        return [0] * self.repeats_system + list(range(self.history, self.end))
+
 
+class Block:
+    """Prefix sums of the token `counts` of consecutive turns, the first of which has the place `first`.
+
+    `system_tokens` are those of the conversation's opening system turn, or None.
+    """
+
+    def __init__(self, counts: list[int], first: int, system_tokens: int | None, limits: Limits):
+        self.sums, self.first, self.limits = list(accumulate(counts, initial=0)), first, limits
+        self.end = first + len(counts)
+        self.pinned_tokens = system_tokens if system_tokens and 2 * system_tokens <= limits.budget else 0
+
+    def window_at(self, start: int) -> Window:
+        """The longest window that opens with the turn at `start`, as far as it lies in this block."""
+        pinned, at = self.pinned_tokens if start else 0, start - self.first
+        room = self.limits.budget - pinned
         # History gets what room the first new turn leaves, and never holds the system turn a second time.
-        earliest = max(start - history_turns, len(pinned) - block["first_turn"], 0)
-        history = bisect_left(sums, sums[start + 1] - room, earliest, start)
-        end = max(bisect_right(sums, sums[history] + room) - 1, start + 1)
-
-        shown = pinned + turns[history:end]
-        n_context = len(shown) - (end - start)
-        written = [TURN_START + turn["body"] + TURN_END for turn in shown]
-        offsets = list(accumulate(map(len, written), initial=0))
-        yield {
-            "conv_id": block["conv_id"],
-            "first_turn": first_turn,
-            "n_context_turns": n_context,
-            "n_new_turns": end - start,
-            "n_tokens": sum(turn["n_tokens"] for turn in shown),
-            "text": "".join(written),
-            "loss_spans": [
-                {"start": offsets[at] + len(TURN_START + "assistant\n"), "end": offsets[at + 1] - len(TURN_END)}
-                for at in range(n_context, len(shown))
-                if shown[at]["role"] == "assistant"
-            ],
-        }
-        start = end
+        earliest = max(start - self.limits.history_turns, pinned > 0) - self.first
+        history = bisect_left(self.sums, self.sums[at + 1] - room, earliest, at)
+        end = max(bisect_right(self.sums, self.sums[history] + room) - 1, at + 1)
+        n_tokens = pinned + self.sums[end] - self.sums[history]
+        return Window(self.first + history, start, self.first + end, pinned > 0, n_tokens)
+
+    def windows_from(self, start: int) -> Iterator[Window]:
+        while start < self.end:
+            yield (window := self.window_at(start))
+            start = window.end
+
+
+def render_window(conv_id: int | None, first_turn: int, shown: list[dict], n_new_turns: int) -> dict:
+    """A row of `WINDOW_SCHEMA` for the turns that are `shown`, of which only the last `n_new_turns` are targets."""
+    written = [TURN_START + turn["body"] + TURN_END for turn in shown]
+    offsets = list(accumulate(map(len, written), initial=0))
+    return {
+        "conv_id": conv_id,
+        "first_turn": first_turn,
+        "n_context_turns": len(shown) - n_new_turns,
+        "n_new_turns": n_new_turns,
+        "n_tokens": sum(turn["n_tokens"] for turn in shown),
+        "text": "".join(written),
+        "loss_spans": [
+            {"start": offsets[at] + len(TURN_START + "assistant\n"), "end": offsets[at + 1] - len(TURN_END)}
+            for at in range(len(shown) - n_new_turns, len(shown))
+            if shown[at]["role"] == "assistant"
+        ],
+    }
+
+
+def cut_windows(conv_id: int | None, turns: list[dict], limits: Limits) -> Iterator[dict]:
+    """The windows of a whole conversation."""
+    counts = [turn["n_tokens"] for turn in turns]
+    for window in Block(counts, 0, counts[0] if turns[0]["role"] == "system" else None, limits).windows_from(0):
+        yield render_window(conv_id, window.start, [turns[place] for place in window.places], window.end - window.start)
+
+
+def map_rows(rows: DataFrame, n_bytes: Column, convert: Callable, schema: pa.Schema) -> DataFrame:
+    """Stream rows of about `n_bytes` each through `convert`, holding only a slice of them, or of its results."""
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for part in slices_by_weight(batch["n_bytes"].to_numpy(), SLICE_BYTES):
+                yield from batch[part].to_pylist()
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, filled = [], 0
+        for result in convert(one_by_one(batches)):
+            results.append(result)
+            if (filled := filled + ROW_BYTES + len(result.get("text", ""))) >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(results, schema)
+                results, filled = [], 0
+        yield pa.RecordBatch.from_pylist(results, schema)
+
+    return rows.withColumn("n_bytes", n_bytes).mapInArrow(converted, from_arrow_schema(schema))
+
+
+def seat_turns(counts: DataFrame, limits: Limits, turns_per_block: int) -> DataFrame:
+    """For turns given by `conv_id, place, n_tokens, system_tokens`, the `first_turn` of each window that shows them."""
+    place, block_no = F.col("place"), F.col("block_no")
+    # The last turns of a block are lent to the next ones as history.
+    lent_to = F.sequence(F.floor(place / turns_per_block), F.floor((place + limits.history_turns) / turns_per_block))
+    blocks = (
+        counts.withColumn("block_no", F.explode(lent_to))
+        .groupBy("conv_id", (block_no * turns_per_block).alias("own_first"), "system_tokens")
+        .agg(F.min(place).alias("first"), F.sort_array(F.collect_list(F.struct(place, "n_tokens"))).alias("counts"))
+        .where(F.col("first") + F.size("counts") > F.col("own_first"))
+        .withColumn("counts", F.col("counts.n_tokens"))
+        .checkpoint()
+    )
+
+    def summarise(rows: Iterator[dict]) -> Iterator[dict]:
+        """For each turn that could open the block's first window: the tokens up to it, and the last window then."""
+        for row in rows:
+            block, last, ways = Block(row["counts"], row["first"], row["system_tokens"], limits), {}, []
+            for window in map(block.window_at, reversed(range(row["own_first"], block.end))):
+                last[window.start] = last.get(window.end, window)
+            own_counts = row["counts"][row["own_first"] - row["first"] :]
+            for start, reach in enumerate(accumulate(own_counts), row["own_first"]):
+                ways.append((reach, last[start].start, last[start].n_tokens))
+                if reach > limits.budget:
+                    break
+            yield row | {"ways": ways}
+
+    def follow(rows: Iterator[dict]) -> Iterator[dict]:
+        """For each block, the window that is still open at its start, and how many of its turns fit into that."""
+        for _, summaries in groupby(rows, itemgetter("conv_id")):
+            open_window, used = None, limits.budget
+            for summary in summaries:
+                ways = summary["ways"]
+                n_fitting = bisect_right(ways, limits.budget - used, key=itemgetter(0))
+                yield summary | {"open_window": open_window, "n_fitting": n_fitting}
+                open_window, used = ways[n_fitting][1:] if n_fitting < len(ways) else (open_window, used + ways[-1][0])
+
+    def seat(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            start = row["own_first"] + row["n_fitting"]
+            yield row | {"first_turn": row["open_window"], "places": list(range(row["own_first"], start))}
+            for window in Block(row["counts"], row["first"], row["system_tokens"], limits).windows_from(start):
+                yield row | {"first_turn": window.start, "places": window.places}
+
+    number, numbers, block_bytes = pa.int64(), pa.list_(pa.int64()), F.size("counts") * ROW_BYTES
+    block_key = {"conv_id": number, "own_first": number}
+    summaries = map_rows(blocks, block_bytes, summarise, pa.schema(block_key | {"ways": pa.list_(numbers)}))
+    entries = map_rows(
+        summaries.repartition("conv_id").sortWithinPartitions(*block_key),
+        F.size("ways") * ROW_BYTES,
+        follow,
+        pa.schema(block_key | {"open_window": number, "n_fitting": number}),
+    )
+    schema = pa.schema({"conv_id": number, "first_turn": number, "places": numbers})
+    seats = map_rows(join_within_conversations(blocks, entries, "own_first"), block_bytes, seat, schema)
+    return seats.select("conv_id", "first_turn", F.explode("places").alias("place"))
+
+
+def join_within_conversations(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join on `conv_id`, which may be null, and `key`."""
+    right = right.withColumnsRenamed({"conv_id": "other_id", key: "other_key"})
+    is_same = F.col("conv_id").eqNullSafe(F.col("other_id")) & (F.col(key) == F.col("other_key"))
+    return left.join(right, is_same).drop("other_id", "other_key")
 
 
 def format_conversations(
@@ -120,16 +253,19 @@ def format_conversations(
     first of which has the place `first_turn`, from 0. `loss_spans` are the code point ranges of new assistant texts.
 
     - No turn is ever cut. One that does not fit beside the system turn gets a window of its own, over the budget.
+    - A system turn of more than half the budget is not repeated but is an ordinary first turn, so the output stays
+      within a few times the input.
     - A null role or text is empty. Rows with a null `conv_id` form one conversation, and null turns come last.
     - Rows with the same `turn` are all kept, ordered by role and then by a hash of the text.
     - Other columns are ignored, and an empty table has no windows.
 
     With `in_order`, the windows of each conversation follow one another in one partition. That costs nothing for
-    conversations of a single block, but gathers the finished windows of a longer one.
+    short conversations, but gathers the finished windows of a long one. No result depends on `turns_per_block`.
     """
-    if not 0 <= history_turns <= turns_per_block:
-        raise ValueError("history_turns must lie between 0 and turns_per_block.")
+    if history_turns < 0 or turns_per_block < 1:
+        raise ValueError("history_turns must not be negative, and a block needs a turn.")
     ensure_checkpoint_dir(conversations.sparkSession)
+    limits = Limits(budget, history_turns)
 
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n"))
     turns = conversations.select(
@@ -137,59 +273,51 @@ def format_conversations(
         F.struct(F.isnull("turn"), "turn", "role", F.xxhash64("text")).alias("order"),
         "role",
         F.concat(role, F.lit("\n"), escape(F.col("text"))).alias("body"),
+        (F.octet_length(F.concat_ws("", "role", "text")) + ROW_BYTES).alias("n_bytes"),
     )
     turn = F.struct("order", "role", "body", (F.col("n_tokens") + MARKER_TOKENS).alias("n_tokens"))
 
-    long_ids = turns.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > turns_per_block)
-    long_ids = long_ids.checkpoint()
+    long_ids = (
+        turns.groupBy(F.col("conv_id").alias("long_id"))
+        .agg(((F.count("*") > turns_per_block) | (F.sum("n_bytes") > MAX_WHOLE_BYTES)).alias("is_long"))
+        .where(F.col("is_long"))
+        .checkpoint()
+    )
     n_long = long_ids.count()
     if n_long <= MAX_BROADCAST_ROWS:
         long_ids = F.broadcast(long_ids)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_weight(np.diff(batch["turns"].offsets), turns_per_block):
-                rows = [row for block in batch[part].to_pylist() for row in cut_windows(block, budget, history_turns)]
-                yield pa.RecordBatch.from_pylist(rows, WINDOW_SCHEMA)
-
-    opening = F.col("turns")[0]
-    of_short = (
-        count_tokens(turns.join(long_ids, is_long, "left_anti"), tokenizer_path, "body")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumns({"first_turn": F.lit(0), "n_borrowed": F.lit(0)})
-        .withColumn("system", F.when(opening.role == "system", opening))
-        .mapInArrow(cut, from_arrow_schema(WINDOW_SCHEMA))
-    )
+    def cut_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        return (window for row in rows for window in cut_windows(row["conv_id"], row["turns"], limits))
+
+    gathered = F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("n_bytes").alias("n_bytes")
+    short = count_tokens(turns.join(long_ids, is_long, "left_anti"), tokenizer_path, "body")
+    of_short = map_rows(short.groupBy("conv_id").agg(*gathered), F.col("n_bytes"), cut_whole, WINDOW_SCHEMA)
     if not n_long:
         return of_short
 
     # The range sort reads its input twice, and tokens should be counted only once.
     counted = count_tokens(turns.join(long_ids, is_long, "left_semi"), tokenizer_path, "body").checkpoint()
     numbered = number_rows(counted, ["conv_id", "order"])
-    extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.min("position").alias("opens_at"), F.count("*").alias("n_turns")
+    openings = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.min("position").alias("opens_at"),
+        F.min_by(F.when(F.col("role") == "system", turn.n_tokens), "position").alias("system_tokens"),
     )
     if n_long <= MAX_BROADCAST_ROWS:
-        extents = F.broadcast(extents)
-
-    # The last turns of a block are lent to the next one as history, and the opening turn to all blocks.
-    place, block_no = F.col("position") - F.col("opens_at"), F.col("block_no")
-    own_block, history_for = F.floor(place / turns_per_block), F.floor((place + history_turns) / turns_per_block)
-    last_block = F.when(place == 0, F.floor(F.col("n_turns") / turns_per_block)).otherwise(history_for)
-    of_long = (
-        numbered.join(extents, is_long)
-        .withColumn("block_no", F.explode(F.sequence(own_block, last_block)))
-        .groupBy("conv_id", "block_no")
-        .agg(
-            F.sort_array(F.collect_list(F.when(block_no <= history_for, turn))).alias("turns"),
-            F.min(F.when(block_no <= history_for, place)).alias("first_turn"),
-            F.count_if(block_no.between(own_block + 1, history_for)).alias("n_borrowed"),
-            F.max(F.when((place == 0) & (F.col("role") == "system"), turn)).alias("system"),
-        )
-        .mapInArrow(cut, from_arrow_schema(WINDOW_SCHEMA))
+        openings = F.broadcast(openings)
+    placed = numbered.join(openings, is_long).withColumn("place", F.col("position") - F.col("opens_at"))
+
+    def render(rows: Iterator[dict]) -> Iterator[dict]:
+        return (render_window(row["conv_id"], row["first_turn"], row["turns"], row["n_new_turns"]) for row in rows)
+
+    counts = placed.select("conv_id", "place", turn.n_tokens.alias("n_tokens"), "system_tokens")
+    windows = (
+        join_within_conversations(seat_turns(counts, limits, turns_per_block), placed, "place")
+        .groupBy("conv_id", "first_turn")
+        .agg(*gathered, F.count_if(F.col("place") >= F.col("first_turn")).alias("n_new_turns"))
     )
+    of_long = map_rows(windows, F.col("n_bytes"), render, WINDOW_SCHEMA)
     if in_order:
         of_long = of_long.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return of_short.unionByName(of_long)
@@ -235,6 +363,11 @@ def audit_windows(windows: DataFrame, in_order: bool = False) -> DataFrame:
     return windows.select(WINDOW_SCHEMA.names).mapInArrow(audits, from_arrow_schema(AUDIT_SCHEMA))
 
 
+def audit_formatting(conversations: DataFrame, budget: int = TOKEN_BUDGET) -> DataFrame:
+    """Format all conversations and audit their windows at once, to show what a model would learn from each."""
+    return audit_windows(format_conversations(conversations, budget, in_order=True), in_order=True)
+
+
 def write_chat_windows(spark: SparkSession, folder: str, output: str, budget: int = TOKEN_BUDGET) -> DataFrame:
     """Write the windows of a folder's conversations to the new folder `output`, and return the audit of those files."""
     conversations = spark.read.parquet(f"{folder}/conversations.parquet")

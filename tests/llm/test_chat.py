@@ -1,13 +1,23 @@
 """Windows are read back and compared with the turns they were made of. All turns are made up for the test."""
 
+import os
 import random
 from collections import defaultdict
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
-
-from drugweave.llm.chat import audit_windows, cut_windows, format_conversations, parse_window, write_chat_windows
+from tokenizers import Tokenizer
+
+from drugweave.llm.chat import (
+    Limits,
+    audit_formatting,
+    audit_windows,
+    cut_windows,
+    format_conversations,
+    parse_window,
+    write_chat_windows,
+)
 from tests.llm.corpus import CLASHING, prose
 from tests.support import assert_rows
 
@@ -55,11 +65,47 @@ def test_windows_keep_the_budget_the_system_turn_and_recent_history(spark):
         assert parse_window(window.text) == [turns[0], *turns[window.first_turn - 2 : end]]
 
 
+def windows_turn_by_turn(rows, budget, history_turns):
+    """The place of the first new turn and the text of each window of one conversation without control strings."""
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    bodies = [f"{role}\n{text}" for _, _, role, text in rows]
+    sizes = [len(tokenizer.encode(body, add_special_tokens=False)) + 3 for body in bodies]
+    windows = {}
+    for place in range(len(rows)):
+        shown = windows.get(max(windows, default=None))
+        if shown is None or sum(sizes[at] for at in [*shown, place]) > budget:
+            system = [0] if place and rows[0][2] == "system" and sizes[0] <= budget / 2 else []
+            history = list(range(max(place - history_turns, len(system)), place))
+            while history and sum(sizes[at] for at in [*system, *history, place]) > budget:
+                del history[0]
+            shown = windows[place] = system + history
+        shown.append(place)
+    return [(first, "".join(f"<|im_start|>{bodies[at]}<|im_end|>\n" for at in own)) for first, own in windows.items()]
+
+
+@pytest.mark.parametrize("turns_per_block, history_turns", [(2, 3), (4, 0), (1024, 2), (1_000_000, 2)])
+def test_windows_equal_those_made_turn_by_turn_whatever_the_blocks(spark, turns_per_block, history_turns):
+    dialogues = [dialogue(1, 2100), dialogue(None, 60)[1:], [(3, -1, "system", prose(3, 40)), *dialogue(3, 50)]]
+    dialogues[0][700] = (1, 2100, "user", prose("over the budget", 200))
+    conversations = spark.createDataFrame([row for rows in dialogues for row in rows], SCHEMA).coalesce(2)
+    windows = format_conversations(conversations, 200, history_turns, turns_per_block=turns_per_block)
+    expected = [(own[0][0], *window) for own in dialogues for window in windows_turn_by_turn(own, 200, history_turns)]
+    assert_rows(windows.select("conv_id", "first_turn", "text"), expected)
+
+
+def test_a_huge_system_turn_is_written_once_and_tied_turns_are_all_kept(spark):
+    rows = [(1, -1, "system", prose("rules", 2000) * 400), *dialogue(1, 1000)[1:]]
+    tied = [(2, 0, "assistant", text) for text in ("one", "another")]
+    audit = audit_formatting(spark.createDataFrame(rows + tied, SCHEMA).coalesce(1)).orderBy("conv_id").collect()
+    assert audit[0][:5] == next(digests(rows))
+    assert audit[0].formatted_chars < 1.1 * sum(len(row[3]) for row in rows)
+    assert audit[1][:5] in [*digests(tied), *digests(tied[::-1])]
+
+
 def test_history_gives_way_to_the_new_turn_and_no_turn_is_cut():
     sizes = {"system": 2, "a": 4, "b": 4, "c": 3, "d": 7, "e": 30, "f": 1}
     turns = [{"role": role, "body": f"{role}\n", "n_tokens": size} for role, size in sizes.items()]
-    block = {"conv_id": 1, "turns": turns, "system": turns[0], "first_turn": 0, "n_borrowed": 0}
-    windows = cut_windows(block, budget=10, history_turns=2)
+    windows = cut_windows(1, turns, Limits(budget=10, history_turns=2))
     shown = [(" ".join(role for role, _ in parse_window(window["text"])), window["n_tokens"]) for window in windows]
     assert shown == [("system a b", 10), ("system b c", 9), ("system d", 9), ("system e", 32), ("system f", 3)]
 
