@@ -7,6 +7,7 @@ Document frequencies come from all labelled documents. Only the weights are fitt
 """
 
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,10 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from drugweave.llm.texts import text_slices
+from drugweave.sources.folders import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
 
@@ -28,9 +31,6 @@ N_FEATURES = 1 << FEATURE_BITS
 # N-grams are counted by sorting, which is fastest on slices that stay in the processor's cache.
 GRAM_SLICE_BYTES = 1 << 18
 
-# With `N_FEATURES`, this bounds the size of the model that is sent to the executors.
-MAX_LANGUAGES = 256
-
 MAX_SAMPLE_ROWS = 4000
 MAX_SAMPLE_BYTES = 16 << 20
 EXCERPT_WORDS = (3, 12)
@@ -38,6 +38,9 @@ EXCERPT_WORDS = (3, 12)
 # One in this many sampled documents is kept back from fitting, to calibrate the temperature.
 CALIBRATION_EVERY = 5
 
+# How many labelled documents have a label, or else a feature.
+FREQUENCIES = pa.schema({"lang": pa.string(), "feature": pa.int64(), "n_documents": pa.int64()})
+
 
 class SparseRows(NamedTuple):
     """A sparse matrix whose row i has the features and values at `bounds[i]:bounds[i + 1]`. No row is empty."""
@@ -98,27 +101,33 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def fit_ftrl(
     examples: list[tuple[np.ndarray, np.ndarray, int]], n_classes: int, l1: float, l2: float, rate: float, epochs: int
-) -> np.ndarray:
-    """Weights by feature and class, from examples of features, values and class, by follow-the-regularised-leader.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features seen and their weights by class, from examples of features, values and class.
 
-    Each weight has its own learning rate, and is exactly zero while its accumulated gradient stays within `l1`.
+    This is follow-the-regularised-leader: each weight has its own learning rate, and is exactly zero while its
+    accumulated gradient stays within `l1`. State is kept only for the features of the examples.
     """
-    pulls = np.zeros((N_FEATURES, n_classes), np.float32)
+    is_seen = np.zeros(N_FEATURES, bool)
+    for features, _, _ in examples:
+        is_seen[features] = True
+    row_of = np.cumsum(is_seen) - 1
+    pulls = np.zeros((is_seen.sum(), n_classes), np.float32)
     gradient_norms = np.zeros_like(pulls)
 
     def leader(pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         return (pull.clip(-l1, l1) - pull) / ((1 + norm) / rate + l2)
 
     for features, values, label in examples * epochs:
-        pull, norm = pulls.take(features, axis=0), gradient_norms.take(features, axis=0)
+        rows = row_of[features]
+        pull, norm = pulls.take(rows, axis=0), gradient_norms.take(rows, axis=0)
         weights = leader(pull, norm)
         errors = softmax(values @ weights)
         errors[label] -= 1
         gradient = np.outer(values, errors)
         grown = np.sqrt(norm * norm + gradient * gradient)
-        pulls[features] = pull + gradient - (grown - norm) / rate * weights
-        gradient_norms[features] = grown
-    return leader(pulls, gradient_norms)
+        pulls[rows] = pull + gradient - (grown - norm) / rate * weights
+        gradient_norms[rows] = grown
+    return np.flatnonzero(is_seen), leader(pulls, gradient_norms)
 
 
 def fit_temperature(logits: np.ndarray, labels: list[int]) -> float:
@@ -135,6 +144,10 @@ def fit_temperature(logits: np.ndarray, labels: list[int]) -> float:
     return float(candidates[np.argmin(losses)])
 
 
+def has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def train_language_model(
     labelled: DataFrame,
     max_sample_rows: int = MAX_SAMPLE_ROWS,
@@ -149,32 +162,38 @@ def train_language_model(
     The weights are fitted on at most `max_sample_rows` documents of at most `max_sample_bytes` in all, with an equal
     allowance for each language. They are picked by a hash of their text, so the model does not depend on row order,
     and copies of a text count once. Each also gives two short excerpts, since short texts are where a classifier errs.
-    Without any usable row, the model knows no language.
+    The sample bounds the model too: if it cannot hold one document of every label, the commonest labels are learned.
+
+    Without any usable row, the model knows no language. A table without the column `lang` raises `ValueError`.
     """
+    if "lang" not in labelled.columns:
+        raise ValueError("Languages are learned from the column 'lang', which this table lacks.")
+    ensure_checkpoint_dir(labelled.sparkSession)
     labelled = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang.")
-    languages = sorted(sizes)
+    labelled = labelled.where(F.col("lang").isNotNull() & has_letter("text"))
 
     def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(N_FEATURES, np.int64)
+        totals, labels = np.zeros(N_FEATURES, np.int64), Counter()
         for batch in batches:
+            labels.update(batch["lang"].to_pylist())
             for part in text_slices(batch["text"], GRAM_SLICE_BYTES):
                 np.add.at(totals, count_grams(batch["text"][part]).features, 1)
-        yield pa.record_batch({"feature": np.flatnonzero(totals), "n_documents": totals[totals > 0]})
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch([pa.nulls(len(seen), pa.string()), seen, totals[seen]], FREQUENCIES)
+        yield pa.RecordBatch.from_pylist([{"lang": lang, "n_documents": n} for lang, n in labels.items()], FREQUENCIES)
 
     frequencies = (
-        labelled.select("text")
-        .mapInArrow(document_frequencies, "feature bigint, n_documents bigint")
-        .groupBy("feature")
+        labelled.mapInArrow(document_frequencies, from_arrow_schema(FREQUENCIES))
+        .groupBy("lang", "feature")
         .agg(F.sum("n_documents").alias("n_documents"))
-        .toArrow()
+        .checkpoint()
     )
-    n_with_feature = np.zeros(N_FEATURES)
-    n_with_feature[frequencies["feature"].to_numpy()] = frequencies["n_documents"].to_numpy()
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + n_with_feature))).astype(np.float32)
+    of_labels = frequencies.where(F.isnull("feature")).drop("feature")
+    sizes = dict(of_labels.orderBy(F.desc("n_documents"), "lang").limit(max_sample_rows).collect())
+    languages, (n_labelled,) = sorted(sizes), of_labels.agg(F.zeroifnull(F.sum("n_documents"))).first()
+    of_features, n_with_feature = frequencies.where(F.isnull("lang")).toArrow(), np.zeros(N_FEATURES)
+    n_with_feature[of_features["feature"].to_numpy()] = of_features["n_documents"].to_numpy()
+    idf = (1 + np.log((1 + n_labelled) / (1 + n_with_feature))).astype(np.float32)
 
     # Each document may use an equal part of its language's allowance. One that would use n times as much is drawn with
     # a chance of 1 in n, by its hash as a number from 0 to 1.
@@ -204,11 +223,19 @@ def train_language_model(
             examples.append((features[start:end], values[start:end], languages.index(language)))
 
     shuffled = [fitting[index] for index in random.permutation(len(fitting))]
-    weights = fit_ftrl(shuffled, len(languages), l1, l2, rate, epochs)
-    logits = np.array([values @ weights[features] for features, values, _ in calibrating], np.float64)
-    temperature = fit_temperature(logits, [label for _, _, label in calibrating])
-    in_use = np.flatnonzero(weights.any(axis=1))
-    return LanguageModel(languages, idf, in_use, np.ascontiguousarray(weights[in_use].T), temperature)
+    known, weights = fit_ftrl(shuffled, len(languages), l1, l2, rate, epochs)
+    in_use = weights.any(axis=1)
+    model = LanguageModel(languages, idf, known[in_use], np.ascontiguousarray(weights[in_use].T), 1.0)
+    column_of, weights = weight_columns(model)
+    logits = np.array([weights[:, column_of[features]] @ values for features, values, _ in calibrating], np.float64)
+    return model._replace(temperature=fit_temperature(logits, [label for _, _, label in calibrating]))
+
+
+def weight_columns(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The column of every feature, and the weights with a last column of zeros for the features that are not in use."""
+    column_of = np.full(N_FEATURES, len(model.features))
+    column_of[model.features] = np.arange(len(model.features))
+    return column_of, np.pad(model.weights, ((0, 0 if model.languages else 1), (0, 1)))
 
 
 def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -221,10 +248,7 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, letter = pa.array([*model.languages, UNDETERMINED]), regex.compile(r"\p{L}")
-        # Features that are not in use share a last column of zeros.
-        column_of = np.full(N_FEATURES, len(model.features))
-        column_of[model.features] = np.arange(len(model.features))
-        weights = np.pad(model.weights, ((0, 0 if model.languages else 1), (0, 1)))
+        column_of, weights = weight_columns(model)
         for texts in batches:
             for part in text_slices(texts, GRAM_SLICE_BYTES):
                 bounds, features, values = tf_idf(texts[part], model.idf)
@@ -240,10 +264,19 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents whose language has a probability of at least `min_score`. Texts without letters go."""
+    """The documents whose language has a probability of at least `min_score`. Texts without letters go.
+
+    The probabilities compare the learned languages with each other, so a close relative of one of them may pass.
+    A null `lang` is filled with the prediction. A model that knows no language would keep nothing, and is refused.
+    """
+    if not model.languages:
+        raise ValueError("The model knows no language: no document with a letter had a value in 'lang'.")
     predicted = predict_language(documents.select(F.struct("*").alias("document"), "text"), model)
     identified = (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= min_score)
-    return predicted.where(identified).select("document.*")
+    document = F.col("document")
+    if ("lang", "string") in documents.dtypes:
+        document = document.withField("lang", F.coalesce("document.lang", "language.lang_pred"))
+    return predicted.where(identified).select(document.alias("document")).select("document.*")
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The classifier is judged on documents that it has not seen."""
 
+import math
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -69,10 +71,86 @@ def test_grams_do_not_depend_on_neighbouring_texts():
 
 def test_the_l1_penalty_zeroes_a_feature_that_tells_nothing():
     examples = [(np.array([label, 2]), np.ones(2, np.float32), label) for label in [0, 1] * 50]
-    weights = language.fit_ftrl(examples, 2, l1=1.0, l2=0.1, rate=1.0, epochs=1)
+    _, weights = language.fit_ftrl(examples, 2, l1=1.0, l2=0.1, rate=1.0, epochs=1)
     assert weights[0, 0] > 0 > weights[0, 1] and not weights[2].any()
 
 
+def grams_by_hand(text):
+    padded, counts = f" {text.lower()} ", Counter()
+    for start in range(len(padded)):
+        rolled = 0
+        for letter in padded[start : start + 3]:
+            rolled = (rolled ^ ord(letter)) * 0x9E3779B1 % 2**32
+            counts[rolled >> 14] += 1
+    return counts
+
+
+def vector_by_hand(text, corpus):
+    frequencies = Counter(gram for other in corpus for gram in grams_by_hand(other))
+    vector = {
+        gram: (1 + math.log(count)) * (1 + math.log((1 + len(corpus)) / (1 + frequencies[gram])))
+        for gram, count in sorted(grams_by_hand(text).items())
+    }
+    return {gram: value / math.hypot(*vector.values()) for gram, value in vector.items()}
+
+
+def chances_by_hand(vector, weight_of, temperature=1.0):
+    odds = [math.exp(sum(value * weight_of(gram, k) for gram, value in vector.items()) / temperature) for k in (0, 1)]
+    return [odd / sum(odds) for odd in odds]
+
+
+def test_scores_equal_plain_loops_from_the_grams_on(spark):
+    corpus = [text for _, text, _ in LABELLED]
+    labelled = spark.createDataFrame(LABELLED, "doc_id int, text string, lang string").coalesce(2)
+    model = language.train_language_model(labelled)
+    weights = dict(zip(model.features.tolist(), model.weights.T.tolist()))
+    expected = []
+    for text in ("Kalo schung", "zu", "Ö té 😀 mine", corpus[0]):
+        vector = vector_by_hand(text, corpus)
+        chances = chances_by_hand(vector, lambda gram, k: weights.get(gram, (0, 0))[k], model.temperature)
+        expected.append((text, model.languages[chances[1] > chances[0]], max(chances)))
+    texts = spark.createDataFrame([row[:1] for row in expected], "text string").coalesce(1)
+    assert_rows(language.predict_language(texts, model).select("text", "language.*"), expected, rel_tol=1e-4)
+
+
+def test_the_fit_equals_the_published_updates_weight_by_weight():
+    l1, l2, rate = 0.02, 0.01, 10.0
+    corpus = [text for _, text, _ in LABELLED[:12]]
+    examples = [(vector_by_hand(text, corpus), n % 2) for n, text in enumerate(corpus)]
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight_of(*key):
+        return -math.copysign(max(abs(z[key]) - l1, 0), z[key]) / ((1 + math.sqrt(n[key])) / rate + l2)
+
+    for vector, label in examples * 2:
+        for k, chance in enumerate(chances_by_hand(vector, weight_of)):
+            for gram, value in vector.items():
+                gradient = (chance - (k == label)) * value
+                step = (math.sqrt(n[gram, k] + gradient**2) - math.sqrt(n[gram, k])) / rate
+                z[gram, k], n[gram, k] = z[gram, k] + gradient - step * weight_of(gram, k), n[gram, k] + gradient**2
+
+    arrays = [(np.array([*vector]), np.array([*vector.values()], np.float32), label) for vector, label in examples]
+    features, weights = language.fit_ftrl(arrays, 2, l1, l2, rate, epochs=2)
+    assert features.tolist() == sorted({gram for gram, _ in z})
+    assert weights == pytest.approx(np.array([[weight_of(gram, k) for k in (0, 1)] for gram in features]), abs=1e-4)
+
+
+def test_three_hundred_languages_are_learned_and_fill_missing_labels(spark):
+    scripts = {f"l{n:03d}": " ".join(chr(0x4E00 + 3 * n + k) for k in range(3)) for n in range(300)}
+    rows = [(prose(n, 12, script), lang if n else None, lang) for lang, script in scripts.items() for n in range(7)]
+    documents = spark.createDataFrame(rows, "text string, lang string, truth string").coalesce(2)
+    kept = language.keep_identified(documents, language.train_language_model(documents))
+    assert_rows(kept, [(text, truth, truth) for text, _, truth in rows])
+
+
+def test_filtering_without_labels_is_refused_in_plain_words(spark):
+    documents = spark.createDataFrame([("no label", None)], "text string, lang string").coalesce(1)
+    with pytest.raises(ValueError, match="knows no language"):
+        language.keep_identified(documents, language.train_language_model(documents))
+    with pytest.raises(ValueError, match="column 'lang'"):
+        language.train_language_model(documents.drop("lang"))
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(1)
     logits = draw.normal(size=(5000, 3))
