@@ -1,13 +1,14 @@
 """Find and remove passages of benchmark items in training documents, so that test scores are not learned by heart.
 
 The normalised words of the items are compiled into a generalised suffix automaton. Streaming a document through it
-gives, at every word, the longest passage that ends there and also stands in some item. The corpus is never shuffled.
+gives, at every word, the longest passage that ends there and also stands in some item. With a benchmark that fits one
+automaton, the corpus is read once and never shuffled.
 """
 
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 from math import ceil
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from drugweave.llm.texts import flat_bytes, split_words, text_slices
-from drugweave.sources.folders import ensure_checkpoint_dir
+from drugweave.sources.folders import scratch_folder
 
 MIN_WORDS = 10
 
@@ -215,7 +216,8 @@ def find_benchmark_overlap(
     - Every document is judged on its own, repeated or not.
 
     The benchmark is measured first. If it exceeds `max_shard_bytes`, it is dealt into several automata of about that
-    size, each of which costs one more pass over the documents. The result is the same.
+    size, with the same result. Each further one costs a pass over the documents that writes only its findings, and
+    those of all passes are joined to the texts once.
     """
     if min_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("min_words must be positive, and item_coverage above 0 and at most 1.")
@@ -232,16 +234,42 @@ def find_benchmark_overlap(
             filled = 0
         filled += size
 
-    scanned = documents.withColumn("overlap", F.lit(None).cast(from_arrow_type(OVERLAP)))
-    for start, end in pairwise([*shard_starts, SHARD_CELLS]):
-        if start:
-            # One pass ends before the next begins, so that a task holds a single automaton.
-            ensure_checkpoint_dir(spark)
-            scanned = scanned.checkpoint()
+    def automaton_of(start: int, end: int) -> Broadcast:
         shard = items.where(F.col("cell").between(start, end - 1)).toArrow()
-        shared = spark.sparkContext.broadcast(tuple(build_automaton(shard, min_words, item_coverage)))
-        scanned = scanned.withColumn("overlap", overlap_with(shared))
-    return scanned
+        return spark.sparkContext.broadcast(tuple(build_automaton(shard, min_words, item_coverage)))
+
+    *earlier_shards, last_shard = pairwise([*shard_starts, SHARD_CELLS])
+    scanned = documents.withColumn("overlap", F.lit(None).cast(from_arrow_type(OVERLAP)))
+    if earlier_shards:
+        scanned = with_findings(scanned, starmap(automaton_of, earlier_shards))
+    return scanned.withColumn("overlap", overlap_with(automaton_of(*last_shard)))
+
+
+def with_findings(documents: DataFrame, automata: Iterator[Broadcast]) -> DataFrame:
+    """Fill `overlap` with what all `automata` find, for a last one to merge. A task holds one automaton at a time."""
+    spark, work = documents.sparkSession, scratch_folder(documents.sparkSession, "overlaps")
+    digest = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("digest")
+    for shared in automata:
+        found = documents.select(digest, overlap_with(shared).alias("overlap")).select("digest", "overlap.*")
+        found = found.where(F.col("longest_match") > 0).select("digest", "longest_match", "spans", "item_ids")
+        found.write.mode("append").parquet(work)
+        shared.destroy()
+
+    findings = (
+        spark.read.schema(found.schema)
+        .parquet(work)
+        .groupBy("digest")
+        .agg(
+            F.max("longest_match").alias("longest_match"),
+            *(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")),
+        )
+        # As a table of its own, it lets adaptive execution split the copies of a common text in the join.
+        .checkpoint()
+    )
+    fields = (F.col(name) if name in findings.columns else F.lit(None).alias(name) for name in OVERLAP.names)
+    overlap = F.when(F.col("longest_match").isNotNull(), F.struct(*fields).cast(from_arrow_type(OVERLAP)))
+    joined = documents.select(digest, F.struct("*").alias("row")).join(findings, "digest", "left")
+    return joined.select(F.col("row").withField("overlap", overlap).alias("row")).select("row.*")
 
 
 def remove_benchmark_passages(
