@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from drugweave.llm.texts import document_key, split_words, text_slices, word_gram_hashes
 from drugweave.operators.skew import MAX_BROADCAST_ROWS
@@ -46,10 +47,18 @@ BASE_PHRASES = (
 NOTICES = (
     Template("all-rights-reserved", "All rights reserved"),
     Template("agpl-3", "GNU Affero General Public License, version 3"),
+    Template("apache-2", "Apache License 2.0"),
+    Template("bsd", "BSD 2-Clause"),
+    Template("bsd", "BSD 3-Clause"),
     Template("cc-by", "CC BY 4.0"),
     Template("cc-by", "Creative Commons Attribution 4.0"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    Template("cc-by-nc-nd", "CC BY-NC-ND"),
+    Template("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    Template("cc-by-nc-sa", "CC BY-NC-SA"),
+    Template("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
     Template("cc-by-nd", "CC BY-ND"),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0 Universal"),
@@ -87,10 +96,31 @@ NOTICES = (
         'documentation files (the "Software"), to deal in the Software without restriction',
         0.8,
     ),
+    Template("mit", "The MIT License"),
+    Template("mit", "MIT License Copyright"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", 0.9),
     Template("unlicense", "This is free and unencumbered software released into the public domain.", 0.8),
 )
 
+# The tags by which source files name their license, from the SPDX license list.
+SPDX_TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {identifier}")
+    for identifier, label in {
+        "AGPL-3.0": "agpl-3",
+        "Apache-2.0": "apache-2",
+        "CC0-1.0": "cc0",
+        "GPL-2.0": "gpl-2",
+        "GPL-3.0": "gpl-3",
+        "ISC": "isc",
+        "LGPL": "lgpl",
+        "MIT": "mit",
+        "MPL-2.0": "mpl-2",
+        "Unlicense": "unlicense",
+    }.items()
+)
+
+TEMPLATES = BASE_PHRASES + NOTICES + SPDX_TAGS
+
 MATCH = pa.struct(
     {
         "template": pa.int32(),
@@ -117,7 +147,7 @@ def words_in_common(template: list[bytes], span: list[bytes]) -> int:
 
 def find_licenses(
     documents: DataFrame,
-    templates: Sequence[Template] = BASE_PHRASES + NOTICES,
+    templates: Sequence[Template] = TEMPLATES,
     gram_words: int = GRAM_WORDS,
     max_drift: int = MAX_DRIFT,
 ) -> DataFrame:
@@ -202,14 +232,22 @@ def find_licenses(
     return scanned.select("doc_id", "scan.n_words", "scan.matches")
 
 
-def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+def read_templates(table: DataFrame) -> tuple[Template, ...]:
+    """The distinct rows, in order, that have a `label`, a `text` and perhaps a `min_coverage`."""
+    table = table.to(StructType.fromDDL("label string, text string, min_coverage double")).fillna(1.0).dropna()
+    # `find_licenses` refuses even fewer templates than this, so the limit only keeps a wrong table from being fetched.
+    return tuple(sorted(Template(*row) for row in table.distinct().limit(MAX_BROADCAST_ROWS + 1).collect()))
+
+
+def license_scan(spark: SparkSession, folder: str, more_templates: DataFrame | None = None) -> DataFrame:
     """The license labels of every document, and the number and the first and last start of its base phrases.
 
-    `score` is the best coverage of any template, or 0 without a match.
+    `score` is the best coverage of any template, or 0 without a match. `more_templates` are the user's own.
     """
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     base = F.filter("matches", lambda match: match.template < len(BASE_PHRASES))
-    return find_licenses(documents).select(
+    templates = TEMPLATES if more_templates is None else TEMPLATES + read_templates(more_templates)
+    return find_licenses(documents, templates).select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),
