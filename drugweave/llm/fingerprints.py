@@ -2,20 +2,20 @@
 
 Chunks end where a rolling gear hash of the last few bytes is small, so an insertion only disturbs the chunks around
 it. As in FastCDC (Xia et al.), the boundaries are normalised: the test is strict until a chunk has its usual size and
-lenient after that, which keeps sizes close together. Everything works row by row, without a shuffle.
+lenient after that, which keeps sizes close together. Fingerprints are made and compared row by row, without a shuffle.
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from drugweave.llm.texts import flat_bytes, text_slices
+from drugweave.llm.texts import document_key, flat_bytes, text_slices
 
 USUAL_CHUNK_BYTES = 64
 
@@ -91,6 +91,55 @@ def containment(own: str | Column, other: str | Column) -> Column:
     return shared_weight(own, other)
 
 
+def with_next_text(documents: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and `next_text`, that of the next document by id, or of the first after the last.
+
+    Null texts are empty, null ids come last, and equal ids are ordered by a hash of the text. The ids are cut into
+    ranges at a few of their own values. The rows at a cut are also lent to the range before, so the texts are shuffled
+    once and no window spans the table.
+    """
+    n_shuffle_partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = 8 * max(n_shuffle_partitions, documents.rdd.getNumPartitions())
+    keyed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", document_key())
+    ids = keyed.select("key.id")
+    drawn = ids.distinct().orderBy(F.xxhash64("id")).limit(n_ranges).union(ids.agg(F.min("id"))).collect()
+    cuts = sorted({row.id for row in drawn} - {None}) or [0]
+    cut_at = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+
+    # A binary search for the last cut that is not above the id.
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    own_range = F.aggregate(
+        strides,
+        F.lit(0),
+        lambda found, stride: F.when(F.get(cut_at, found + stride) <= F.col("key.id"), found + stride).otherwise(found),
+    )
+    lent = F.when(cut_at[F.col("own_range")] == F.col("key.id"), F.lit([0, 1])).otherwise(F.lit([0]))
+    in_order = Window.partitionBy(F.pmod(F.col("own_range") - F.col("lent"), F.lit(len(cuts)))).orderBy("lent", "key")
+    return (
+        keyed.withColumn("own_range", own_range)
+        .withColumn("lent", F.explode(lent))
+        .withColumn("next_text", F.lead("text").over(in_order))
+        .where(F.col("lent") == 0)
+        .select("doc_id", "text", "next_text")
+    )
+
+
+def compare_texts(documents: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Measure how much of each `text` is in other texts of its row, such as a later revision of the same page.
+
+    Adds `n_chars` and `fingerprint`. For each name x of `others`, the column `x_text` gives `x_sha256`, `x_fingerprint`
+    and `near_x`, the `containment` of the text in it. Null texts are empty, and every row is compared on its own.
+    """
+    texts = {other: F.coalesce(f"{other}_text", F.lit("")) for other in others}
+    printed = documents.withColumns(
+        {"n_chars": F.zeroifnull(F.length("text")).cast("bigint"), "fingerprint": fingerprint("text")}
+        | {f"{other}_sha256": F.sha2(text, 256) for other, text in texts.items()}
+        | {f"{other}_fingerprint": fingerprint(text) for other, text in texts.items()}
+    )
+    shares = {f"near_{other}": containment("fingerprint", f"{other}_fingerprint") for other in others}
+    return printed.withColumns(shares)
+
+
 def write_fingerprints(spark: SparkSession, folder: str, output: str, usual_size: int = USUAL_CHUNK_BYTES) -> None:
     """Write `doc_id` and `fingerprint` of every document of a folder to the new folder `output`."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")

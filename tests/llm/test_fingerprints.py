@@ -4,8 +4,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from drugweave.llm.fingerprints import GEAR, chunk_texts, containment, fingerprint, write_fingerprints
-from tests.llm.corpus import ODD_ROWS, prose, write_corpus
+from drugweave.llm.fingerprints import (
+    GEAR,
+    chunk_texts,
+    compare_texts,
+    containment,
+    fingerprint,
+    with_next_text,
+    write_fingerprints,
+)
+from tests.llm.corpus import ODD_ROWS, prose, read_pairs, write_corpus
 from tests.support import assert_rows
 
 
@@ -42,6 +50,25 @@ def test_containment_follows_the_shared_share_wherever_it_lies(spark):
     assert [share for (share,) in shares.collect()] == [case[2] for case in cases]
 
 
+def contained_share(own, other):
+    mine, theirs = (set(brute_force(text.encode(), 64)) for text in (own, other))
+    return sum(map(len, mine & theirs)) / sum(map(len, mine)) if mine else float(not theirs)
+
+
+def test_likeness_to_the_next_text_and_to_a_revision_equals_the_brute_force(spark, tmp_path, small_folder):
+    rows = [*sorted(read_pairs(small_folder)), *ODD_ROWS[:5], (950, prose(1, 300)), (951, prose(1, 200))]
+    rows.append((None, "no id comes last"))
+    texts = [text or "" for _, text in rows]
+    expected = [
+        (doc_id, len(text), contained_share(text, following), contained_share(text, text[:200] + following))
+        for (doc_id, _), text, following in zip(rows, texts, texts[1:] + texts[:1])
+    ]
+    documents = with_next_text(spark.read.parquet(f"{write_corpus(tmp_path, rows)}/documents.parquet"))
+    revised = documents.withColumn("revised_text", F.concat(F.substring("text", 1, 200), "next_text"))
+    compared = compare_texts(revised, ["next", "revised"])
+    assert_rows(compared.select("doc_id", "n_chars", "near_next", "near_revised"), expected)
+
+
 def test_equal_texts_have_equal_fingerprints_whatever_lies_beside_them(spark):
     texts = [prose(1, 50), "x", prose(1, 50), None, ""]
     rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
