@@ -9,8 +9,8 @@ from drugweave.plans.graph import JSON_LINK, JSON_NODE, NODE_FIELDS, link_fault,
 from drugweave.sources.files import read_json_files
 from drugweave.sources.folders import Manifest, ensure_checkpoint_dir
 from drugweave.sources.graphs import StoredGraph
-from drugweave.sources.json_scan import PIECE_BYTES
 from drugweave.sources.json_text import Layout
+from drugweave.sources.listing import PIECE_BYTES
 
 END_FIELDS = ("node_a.id", "node_a.type", "node_b.id", "node_b.type")
 GRAPH_FILE = Layout((*model.NODE_COLUMNS, *END_FIELDS), arrays=("nodes", "links"), values=("id_state",))

@@ -15,9 +15,6 @@ import io
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import count
-from typing import NamedTuple
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +24,17 @@ from pyspark.sql import functions as F
 
 from drugweave.functions.columns import MISSING_MARKERS
 from drugweave.model import PUBLICATION_FIELDS
-from drugweave.operators.skew import number_rows
 from drugweave.sources.folders import scratch_folder
-from drugweave.sources.json_scan import PIECE_BYTES, scan_json
+from drugweave.sources.json_scan import scan_json
 from drugweave.sources.json_text import TRAILING_COMMAS, Layout, as_records, parse_strictly
+from drugweave.sources.listing import PIECE_BYTES, FileSet, find_files
 
 FORMATS = ("csv", "json")
+EXTENSION = r"\.(\w+)\z"
 
 # Files beyond this size are read in parts by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
-# The most file names that are sent to every executor.
-MAX_BROADCAST_FILES = 200_000
-
-# What file systems and writers leave beside the data. Nothing else in a folder is passed over.
-MARKER_NAME = r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_.*|\..*\.crc"
-
-GLOB_CHARACTER = r"([\\*?\[\]{}])"
-
 BYTE_ORDER_MARK = "\ufeff"
 NOT_BLANK = r"[^ \t\r\n]"
 
@@ -54,111 +44,6 @@ CSV_FIELD = rf'(?:"{QUOTED_TEXT}"\r?+|(?!")[^,\n]*+)'
 ENDS_INSIDE_QUOTES = rf'\A(?:{CSV_FIELD}[,\n])*+"{QUOTED_TEXT}\z'
 FIRST_RECORD = rf"\A(?:\r?\n)*+((?:{CSV_FIELD},)*+{CSV_FIELD}\n)"
 
-# Spark writes `file:///a` in some places and `file:/a` in others. Deleting this pattern makes them equal.
-EMPTY_AUTHORITY = r"(?<=:)//(?=/)"
-
-
-class SingleFile(NamedTuple):
-    """A file that was named itself, or that Spark would not list."""
-
-    path_no: int
-    uri: str
-    length: int
-    modified: int
-
-
-def resolve_paths(spark: SparkSession, paths: Sequence[str]) -> tuple[list[tuple[int, str]], list[SingleFile]]:
-    """Sort paths into folders and globs, which Spark lists, and single files. Both keep their place in `paths`.
-
-    A path that exists is taken literally. Spark passes over every name that starts with `_` or `.`, so those are
-    looked up level by level. A path that matches nothing raises `FileNotFoundError`.
-    """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    trees, singles = [], []
-    for path_no, path in enumerate(paths):
-        file_system = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        n_given_parts = file_system.makeQualified(hadoop_path(path)).depth()
-        if file_system.exists(hadoop_path(path)):
-            n_given_parts += 1
-            pattern, entries = re.sub(GLOB_CHARACTER, r"\\\1", path), [file_system.getFileStatus(hadoop_path(path))]
-        elif file_system.globStatus(hadoop_path(path)):
-            trees.append((path_no, file_system.makeQualified(hadoop_path(path)).toString()))
-            last_part = spark._jvm.org.apache.hadoop.fs.GlobFilter(hadoop_path(path).getName())
-            hidden = hadoop_path(hadoop_path(path).getParent(), "[_.]*")
-            pattern, entries = path, list(file_system.globStatus(hidden, last_part))
-        else:
-            raise FileNotFoundError(path)
-        for depth in count():
-            if not file_system.globStatus(hadoop_path(pattern + "/*" * (depth + 1))):
-                break
-            entries += file_system.globStatus(hadoop_path(pattern + "/*" * depth + "/[_.]*"))
-
-        for entry in entries:
-            uri = entry.getPath().toUri()
-            if any(re.fullmatch(MARKER_NAME, name) for name in uri.getPath().split("/")[n_given_parts:]):
-                continue
-            if entry.isDirectory():
-                trees.append((path_no, re.sub(GLOB_CHARACTER, r"\\\1", entry.getPath().toString())))
-            else:
-                plain_uri = re.sub(EMPTY_AUTHORITY, "", uri.toString())
-                singles.append(SingleFile(path_no, plain_uri, entry.getLen(), entry.getModificationTime()))
-    return trees, singles
-
-
-def files_version(spark: SparkSession, paths: Sequence[str]) -> list:
-    """A small value that changes with the order of `paths` and with the name, size or time of any file under them."""
-    trees, singles = resolve_paths(spark, paths)
-    listed = spark.read.format("binaryFile").load(sorted({path for _, path in trees}), recursiveFileLookup=True)
-    n_files, stamp = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return [list(paths), n_files, stamp, [list(file) for file in singles]]
-
-
-def list_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Number files from 1 in the order of `paths`; a folder or glob stands for its files in name order.
-
-    Returns the listing (`file_no, file_name, scan_no, uri, length`) and a lazy scan (`scan_no, uri, length, content`).
-    A file that is named twice keeps its first place. The names go straight from Spark's file index into a table, since
-    the scan leaves out empty files.
-    """
-    trees, singles = resolve_paths(spark, paths)
-    jvm, hadoop, configuration = spark._jvm, spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-
-    # Spark does not open a hidden file even when it is named, so it gets a copy under a plain name.
-    named = []
-    for file in singles:
-        readable = hadoop.Path(jvm.java.net.URI(file.uri))
-        if readable.getName().startswith(("_", ".")):
-            hidden, readable = readable, hadoop.Path(scratch_folder(spark, "copy") + readable.getName())
-            source, target = hidden.getFileSystem(configuration), readable.getFileSystem(configuration)
-            hadoop.FileUtil.copy(source, hidden, target, readable, False, configuration)
-        uri = re.sub(EMPTY_AUTHORITY, "", readable.toUri().toString())
-        named.append({"path_no": file.path_no, "origin": file.uri, "uri": uri})
-
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scanned = [F.regexp_replace("_metadata.file_path", EMPTY_AUTHORITY, "").alias("uri"), "length", "content"]
-    named_paths = sorted({re.sub(GLOB_CHARACTER, r"\\\1", unquote(file["uri"])) for file in named})
-    scan = reader.load(named_paths).select(F.lit(0).alias("scan_no"), *scanned)
-    schema = pa.schema({"path_no": pa.int32(), "origin": pa.string(), "uri": pa.string()})
-    found = spark.createDataFrame(pa.Table.from_pylist(named, schema)).withColumn("scan_no", F.lit(0))
-    for scan_no, (path_no, path) in enumerate(trees, start=1):
-        tree = reader.load([path])
-        scan = scan.unionByName(tree.select(F.lit(scan_no).alias("scan_no"), *scanned))
-        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(tree._jdf.inputFiles())
-        indexed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-        uri = F.regexp_replace("value", EMPTY_AUTHORITY, "")
-        # Spark does look into a marker folder that a glob matches.
-        is_data = ~uri.rlike(f"/({MARKER_NAME})/") | F.lit(f"{path}/").rlike(f"/({MARKER_NAME})/")
-        found = found.union(DataFrame(indexed, spark).where(is_data).select(F.lit(path_no), uri, uri, F.lit(scan_no)))
-
-    first_places = (
-        found.join(scan.drop("content"), ["scan_no", "uri"], "left")
-        .groupBy("origin")
-        .agg(F.min(F.struct("path_no", "scan_no", "uri", "length")).alias("first"))
-    )
-    file_name = F.url_decode(F.replace(F.substring_index("origin", "/", -1), F.lit("+"), F.lit("%2B")))
-    listing = number_rows(first_places, ["first.path_no", "origin"], "file_no", start=1)
-    return listing.select("file_no", file_name.alias("file_name"), "first.scan_no", "first.uri", "first.length"), scan
-
 
 def read_files(
     spark: SparkSession,
@@ -173,42 +58,26 @@ def read_files(
     A file's extension tells its format, unless `read_all_as` does. Sizes are looked at first: large files are read in
     parts, and files that are empty, or large and of an unknown format, are never opened.
     """
-    listing, scan = list_files(spark, paths)
-    extension = F.lit(read_all_as) if read_all_as else F.regexp_extract("uri", r"\.(\w+)\z", 1)
+    files = find_files(spark, paths)
+    extension = F.lit(read_all_as) if read_all_as else F.regexp_extract("file_name", EXTENSION, 1)
     file_format, length = F.when(extension.isin(*formats), extension), F.col("length")
-    way = F.coalesce(F.when(length <= whole_file_bytes, "whole").when(length > 0, file_format), F.lit("unopened"))
-    ways = dict(listing.groupBy(way).count().collect())
-
-    numbers = listing.select(F.struct("scan_no", "uri").alias("scanned"), "file_no", "file_name")
-    if sum(ways.values()) <= MAX_BROADCAST_FILES:
-        numbers = F.broadcast(numbers)
-    whole_files = scan.where(length <= whole_file_bytes).select(
-        F.struct("scan_no", "uri").alias("file_no"),
-        F.concat(F.lit("."), extension).alias("file_name"),
-        F.col("content").cast("string"),
-    )
-    parsed = parse_files(whole_files, fields, formats)
-    unnumbered = parsed.withColumnRenamed("file_no", "scanned").drop("file_name")
-    parsed = unnumbered.join(numbers, "scanned").select(parsed.columns)
-
-    if "unopened" in ways:
-        status = F.when(file_format.isNull(), "unknown_extension").otherwise("empty")
-        unopened = listing.where(way == "unopened").withColumns({"format": file_format, "status": status})
-        parsed = parsed.unionByName(unopened.drop("scan_no", "uri", "length"), allowMissingColumns=True)
+    way = F.when(length > whole_file_bytes, file_format).when(length > 0, "whole")
+    ways = {name for (name,) in files.listing.select(way).distinct().collect()}
+
+    whole_files = files.contents(whole_file_bytes).withColumn("content", F.col("content").cast("string"))
+    parsed = parse_files(whole_files, fields, formats, read_all_as)
+    if None in ways:
+        status = F.when(file_format.isNull(), "unknown_extension").otherwise("empty").alias("status")
+        unopened = files.listing.where(way.isNull()).select("file_no", "file_name", file_format.alias("format"), status)
+        parsed = parsed.unionByName(unopened, allowMissingColumns=True)
     if "csv" in ways:
-        parsed = parsed.unionByName(parse_large_csv(listing.where(way == "csv"), fields))
+        parsed = parsed.unionByName(parse_large_csv(files, way == "csv", fields))
     if "json" in ways:
-        large = listing.where(way == "json")
-        in_parts = scan_json(large, literal_paths(large), Layout(fields), repair=True)
+        in_parts = scan_json(files, way == "json", Layout(fields), repair=True)
         parsed = parsed.unionByName(in_parts.withColumn("format", F.lit("json")).select(parsed.columns))
     return parsed
 
 
-def literal_paths(listing: DataFrame) -> list[str]:
-    """The listed files as Spark's readers take them, with nothing in their names read as a glob."""
-    return [re.sub(GLOB_CHARACTER, r"\\\1", unquote(row.uri)) for row in listing.select("uri").collect()]
-
-
 def read_json_files(
     spark: SparkSession, paths: Sequence[str], layout: Layout, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
@@ -216,10 +85,10 @@ def read_json_files(
 
     `file_no` is a path's place from 1. A file that is absent, empty, cut off or not of this layout raises.
     """
-    listing, _ = list_files(spark, paths)
-    if listing.count() != len(paths):
+    files = find_files(spark, paths)
+    if files.listing.count() != len(paths):
         raise ValueError(f"Each of {', '.join(paths)} must be a single file")
-    scanned = scan_json(listing, literal_paths(listing), layout, piece_bytes=piece_bytes)
+    scanned = scan_json(files, F.lit(True), layout, piece_bytes=piece_bytes)
     (refused,) = scanned.where(F.col("status") != "ok").agg(F.min(F.struct("file_no", "status"))).first()
     if refused:
         raise ValueError(f"Cannot read {paths[refused.file_no - 1]}: {refused.status}")
@@ -243,14 +112,17 @@ def read_export(
 
 
 def parse_files(
-    files: DataFrame, fields: Sequence[str] = PUBLICATION_FIELDS, formats: Sequence[str] = FORMATS
+    files: DataFrame,
+    fields: Sequence[str] = PUBLICATION_FIELDS,
+    formats: Sequence[str] = FORMATS,
+    read_all_as: str | None = None,
 ) -> DataFrame:
     """Parse rows of `file_no, file_name, content` in one pass, without a shuffle.
 
     The status is the first that applies of `unknown_extension`, `empty`, `malformed`, `missing_column` and `ok`.
     """
     content, text, file_format = F.col("content"), F.col("text"), F.col("format")
-    extension = F.regexp_extract("file_name", r"\.(\w+)\z", 1)
+    extension = F.lit(read_all_as) if read_all_as else F.regexp_extract("file_name", EXTENSION, 1)
     is_blank = text.isNull() | ~text.rlike(NOT_BLANK)
     return (
         files.select(
@@ -282,21 +154,26 @@ def file_records(parsed: DataFrame) -> DataFrame:
     return records.select("file_no", (F.col("records_before") + F.col("index") + 1).alias("record_no"), *values)
 
 
-def parse_large_csv(listing: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Parse listed CSV files that are too large for one task. A readable file gives one row per part.
+def parse_large_csv(
+    files: FileSet, is_wanted: Column, fields: Sequence[str], piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Parse some of `files` as CSV that is too large for one task. A readable file gives one row per part.
 
     A line break may lie inside a quoted field, so a task that starts in mid-file cannot tell where records begin. Each
     piece of lines is therefore tried both ways, and a window over the pieces' answers, without their text, settles
     which cuts fall between records. Only the few pieces around a wrong cut are shuffled, to be glued together again.
     """
-    spark = listing.sparkSession
+    spark = files.spark
     work = scratch_folder(spark, "large-csv")
-    listing = listing.select("file_no", "file_name", "uri").checkpoint()
-    lines = spark.read.text(literal_paths(listing), lineSep="\n").select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("piece"),
-        F.concat("value", F.lit("\n")).cast("binary").alias("text"),
+    listing = files.listing.where(is_wanted).select("file_no", "file_name", "file")
+    # A written table has a known size, so Spark sends it to the text and not the other way round.
+    listing.write.parquet(f"{work}/files")
+    listing = spark.read.schema(listing.schema).parquet(f"{work}/files")
+    lines = files.stretches(is_wanted, "\n", piece_bytes).select(
+        F.xxhash64("file", "split").alias("split"),
+        "file",
+        F.struct("split", F.monotonically_increasing_id().alias("line")).alias("piece"),
+        F.concat("text", F.lit(b"\n")).alias("text"),
     )
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,8 +187,8 @@ def parse_large_csv(listing: DataFrame, fields: Sequence[str]) -> DataFrame:
     text = F.col("text")
     (
         lines.mapInArrow(join_lines, lines.schema)
-        .select(F.regexp_replace("file_path", EMPTY_AUTHORITY, "").alias("uri"), "piece", text.cast("string"))
-        .join(listing.select("uri", "file_no"), "uri")
+        .select("file", "piece", text.cast("string"))
+        .join(listing.select("file", "file_no"), "file")
         .withColumn("open_if_outside", text.rlike(ENDS_INSIDE_QUOTES))
         .withColumn("open_if_inside", F.concat(F.lit('"'), text).rlike(ENDS_INSIDE_QUOTES))
         .withColumn("header", F.regexp_extract(text, FIRST_RECORD, 1))

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from drugweave.cli import SPARK_SETTINGS
 from drugweave.sources.folders import ensure_checkpoint_dir
+from drugweave.sources.listing import WALKED_SCHEMES
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -69,6 +70,14 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["file", ""], ids=["walked", "indexed"])
+def any_listing(spark, request):
+    """Files are found and opened by the executors, or else by Spark's file index and readers."""
+    spark.conf.set(WALKED_SCHEMES, request.param)
+    yield
+    spark.conf.unset(WALKED_SCHEMES)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -3,20 +3,21 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from drugweave import model
 from drugweave.plans import cleaning
+from drugweave.sources import listing
 from drugweave.sources.files import (
     WHOLE_FILE_BYTES,
     file_records,
-    files_version,
-    list_files,
     parse_files,
     parse_large_csv,
     read_export,
     read_files,
 )
+from drugweave.sources.listing import find_files
 from tests import brute_force
 from tests.odd_tables import DAMAGED_FILES, HEADER
 from tests.support import arrow_table, assert_rows, rows_of, table_rows
@@ -82,6 +83,7 @@ def test_very_long_fields_and_broken_surrogates(spark):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 3])
+@pytest.mark.usefixtures("any_listing")
 def test_files_on_disk_are_read_in_the_order_given(spark, tmp_path, whole_file_bytes):
     files = [*DAMAGED_FILES, ("é+%41.csv", f"{HEADER}\n1,odd name,,"), ("spaces.csv", " \n \n \n")]
     paths = write_files(tmp_path, files)
@@ -99,13 +101,14 @@ def test_a_folder_stands_for_its_files_in_name_order(spark, tmp_path, tmp_path_f
 
 
 @pytest.mark.parametrize("lines_per_piece", [1, 7])
+@pytest.mark.usefixtures("any_listing")
 def test_large_files_are_cut_only_between_records(spark, tmp_path, settings, lines_per_piece):
     settings({"spark.sql.files.maxPartitionBytes": "500"})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_piece)})
     rng = random.Random(lines_per_piece)
     files = [(f"{i:02d}.csv", "\n" * (i % 3) + random_csv(rng, 150, damage=0.3)) for i in range(16)]
-    listing, _ = list_files(spark, write_files(tmp_path, files))
-    parsed = parse_large_csv(listing, model.PUBLICATION_FIELDS)
+    found = find_files(spark, write_files(tmp_path, files))
+    parsed = parse_large_csv(found, F.lit(True), model.PUBLICATION_FIELDS, piece_bytes=1)
     assert parsed.count() > 5 * len(files)
     assert_read_as_by_hand(parsed, numbered(files))
 
@@ -131,12 +134,14 @@ def test_a_damaged_export_is_refused_at_any_size(spark, tmp_path, whole_file_byt
 
 
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 10])
+@pytest.mark.usefixtures("any_listing")
 def test_named_files_are_read_whatever_they_are_called(spark, tmp_path, whole_file_bytes):
     files = [(name, f"{HEADER}\n1,{name},,") for name in ("p.csv", "_q.csv", ".q.csv", "e[1].csv", "_{a} *.csv")]
     parsed = read_files(spark, write_files(tmp_path, files), whole_file_bytes=whole_file_bytes)
     assert_read_as_by_hand(parsed, numbered(files))
 
 
+@pytest.mark.usefixtures("any_listing")
 def test_folders_and_globs_pass_over_markers_only(spark, tmp_path):
     folder = tmp_path / "in[1]"
     for subfolder in ("_late", "_temporary", "z"):
@@ -149,12 +154,45 @@ def test_folders_and_globs_pass_over_markers_only(spark, tmp_path):
         expected = [(name.rpartition("/")[2], f"{HEADER}\n1,{name},,") for name in names]
         assert_read_as_by_hand(read_files(spark, [path]), numbered(expected))
 
-    before = files_version(spark, [str(folder)])
-    assert files_version(spark, [str(folder)]) == before
+    before = find_files(spark, [str(folder)]).version()
+    assert find_files(spark, [str(folder)]).version() == before
     write_files(folder, [("_q.csv", "changed")])
-    assert files_version(spark, [str(folder)]) != before
+    assert find_files(spark, [str(folder)]).version() != before
+
+
+def test_executors_find_what_the_file_index_finds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "FOLDERS_PER_TASK", 2)
+    for folder in ("2019/a/deep/er", "2019/b", "2020/a", "2021/a", "nothing"):
+        (tmp_path / folder).mkdir(parents=True)
+        write_files(tmp_path / folder, [(name, name) for name in ("x y.csv", "x!.csv", "*.json") if "/" in folder])
+    globs = ["20{20/a,19/b}/x?.csv", "202[^0]/*/\\*.json", "nothing", "20[0-1]?/{a,c}", "2021/a/x y.csv", ""]
+    paths = [f"{tmp_path}/{glob}" for glob in globs]
+    walked, indexed = (
+        rows_of(kind(spark, paths).listing.select("file_no", "path_no", "file_name", "length"))
+        for kind in (listing.WalkedFiles, listing.IndexedFiles)
+    )
+    assert walked == indexed and [row[1] for row in walked] == [0, 0, 1, 3, 3, 3, 4, 5, 5, 5, 5, 5]
+    with pytest.raises(FileNotFoundError, match="absent"):
+        find_files(spark, [paths[0], f"{tmp_path}/*/absent"]).version()
+
+
+def test_no_name_of_a_file_in_a_folder_reaches_the_driver(spark, tmp_path, monkeypatch):
+    files = [("_own.csv", f"{HEADER}\n1,large,,"), ("own.json", '[{"title": "large too"}]'), ("own2.json", "[{}]")]
+    write_files(tmp_path, files)
+    seen, frame = [], type(spark.range(1))
+    for owner, name in ((frame, "collect"), (DataFrameReader, "text"), (DataFrameReader, "load")):
+
+        def watched(*arguments, usual=getattr(owner, name), **options):
+            seen.append((arguments[1:], result := usual(*arguments, **options)))
+            return result
+
+        monkeypatch.setattr(owner, name, watched)
+    parsed = read_files(spark, [str(tmp_path)], whole_file_bytes=10)
+    assert seen and "own" not in repr(seen) and str(tmp_path) not in repr(seen)
+    assert_read_as_by_hand(parsed, numbered(files))
 
 
+@pytest.mark.usefixtures("any_listing")
 def test_a_json_file_too_large_to_be_opened_whole_loses_no_record(spark, tmp_path, settings):
     settings({"spark.sql.sources.binaryFile.maxLength": "100", "spark.sql.files.maxPartitionBytes": "1000"})
     records = "".join(f'{{"id": {n}, "title": "t{n}", }},\n' for n in range(200))
