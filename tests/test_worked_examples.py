@@ -5,7 +5,7 @@ from math import log
 
 import pytest
 
-from drugweave.plans import affinity, connectivity, graph, lookups, mentions, quality, reports, search
+from drugweave.plans import affinity, cleaning, connectivity, graph, lookups, mentions, quality, reports, search
 from tests.support import assert_rows, write_tables
 
 PUBLICATION, TRIAL = "publication", "clinical_trial"
@@ -37,6 +37,31 @@ def run(spark, tmp_path):
     return on_tables
 
 
+def test_all_journals_that_tie_at_the_top_are_named(run):
+    publications = documents(
+        ("AA bb", None, "X"), ("aa again", None, "x"), ("cc", None, "y"), ("aa", None, "z"),
+        ("aa bb", None, "z"), ("aa bb cc", None, None),
+    )
+    top = run(mentions.top_journals, raw_publications=publications, raw_trials=documents(("dd", None, " y")))
+    assert_rows(top, [("x", 2), ("y", 2)])
+
+
+def test_journals_of_dropped_rows_are_absent_and_accents_come_after_z(run):
+    journals = run(
+        cleaning.journal_dimension,
+        raw_publications=documents(("t", None, "Étude"), ("T ", None, "only on a copy"), (None, None, "untitled")),
+        raw_trials=documents(("t", None, "Zeta"), (" ", None, "only on an untitled trial"), ("u", None, "étude")),
+    )
+    assert_rows(journals, [("untitled", 0), ("zeta", 1), ("étude", 2)])
+
+
+def test_untitled_trials_go_and_the_first_of_a_title_keeps_its_gaps_and_its_raw_id(run):
+    trials = [(0, "T0", None), (1, "T1", "\\xc2\\xad "), (2, "T2", "NA"), (9, "T9", "one", "2020-01-01", "x")]
+    trials += [(5, " t5 ", "ONE"), (7, "NA", "Two", "3 May 2021", "X")]
+    expected = [(5, " t5 ", "one", None, None), (7, None, "two", day("2021-05-03"), "x")]
+    assert_rows(run(cleaning.curate_trials, raw_trials=trials), expected)
+
+
 def test_drug_profile_breaks_ties_by_name_and_keeps_unmentioned_drugs(run):
     profile = run(
         reports.drug_profile,
