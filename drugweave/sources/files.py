@@ -14,11 +14,9 @@ import csv
 import io
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -169,25 +167,12 @@ def parse_large_csv(
     # A written table has a known size, so Spark sends it to the text and not the other way round.
     listing.write.parquet(f"{work}/files")
     listing = spark.read.schema(listing.schema).parquet(f"{work}/files")
-    lines = files.stretches(is_wanted, "\n", piece_bytes).select(
-        F.xxhash64("file", "split").alias("split"),
-        "file",
-        F.struct("split", F.monotonically_increasing_id().alias("line")).alias("piece"),
-        F.concat("text", F.lit(b"\n")).alias("text"),
-    )
-
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Make one piece of the lines that a batch has from the same split of a file."""
-        for batch in batches:
-            split = batch["split"].to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], split[1:] != split[:-1]]))
-            texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(split)), batch["text"]), b"")
-            yield batch.take(starts).drop_columns("text").append_column("text", texts)
 
     text = F.col("text")
     (
-        lines.mapInArrow(join_lines, lines.schema)
-        .select("file", "piece", text.cast("string"))
+        files.pieces(is_wanted, "\n", piece_bytes)
+        .withColumn("text", F.concat(text.cast("string"), F.lit("\n")))
+        .select("file", F.struct("split", "index").alias("piece"), text)
         .join(listing.select("file", "file_no"), "file")
         .withColumn("open_if_outside", text.rlike(ENDS_INSIDE_QUOTES))
         .withColumn("open_if_inside", F.concat(F.lit('"'), text).rlike(ENDS_INSIDE_QUOTES))

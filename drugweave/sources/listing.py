@@ -11,13 +11,15 @@ from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import cached_property
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,9 @@ ENTRIES = pa.schema({
     "modified": pa.int64(),
 })
 
+# The pieces of a file are in the order of `split` and `index`, both from 0.
+PIECES = pa.schema({"file": pa.int64(), "split": pa.int64(), "index": pa.int64(), "text": pa.binary()})
+
 
 class FileSet(ABC):
     """The files under `paths`. A path that exists is taken literally, and any other as a glob.
@@ -73,7 +78,7 @@ class FileSet(ABC):
 
     @cached_property
     def listing(self) -> DataFrame:
-        """`file_no` from 1 in the order of the paths, `file_name`, `length`, and a key `file` for the `stretches`.
+        """`file_no` from 1 in the order of the paths, `file_name`, `length`, and a key `file` for the `pieces`.
 
         A folder or glob stands for its files in name order. A file that is named twice keeps its first place.
         """
@@ -92,11 +97,11 @@ class FileSet(ABC):
         """`file_no`, `file_name` and the binary `content` of each file that has between 1 and `max_bytes` bytes."""
 
     @abstractmethod
-    def stretches(self, is_wanted: Column, separator: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-        """Some files of the listing, cut at a one-byte `separator` and read by many tasks, as `file, split, text`.
+    def pieces(self, is_wanted: Column, separator: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """Some files of the listing as `PIECES` of about `piece_bytes`, cut at a one-byte `separator` by many tasks.
 
-        The rows of a split follow one another in order, and `split` rises within a file from 0. The separators at the
-        cuts are left out, and so are a leading byte order mark and perhaps a separator at the very end.
+        The separators at the cuts are left out, and so are a leading byte order mark and perhaps a separator at the
+        very end.
         """
 
     @abstractmethod
@@ -139,18 +144,18 @@ class WalkedFiles(FileSet):
         n_tasks, _ = self._share_out(files)
         return files.repartition(n_tasks, "file_no").mapInArrow(read, from_arrow_schema(schema))
 
-    def stretches(self, is_wanted: Column, separator: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    def pieces(self, is_wanted: Column, separator: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file_system, row in with_file_systems(batches):
                 with file_system.open_input_file(row["path"]) as file:
-                    for text in read_split(file, row["split"], split_bytes, separator.encode(), piece_bytes):
-                        yield pa.RecordBatch.from_pylist([row | {"text": text}], schema)
+                    texts = read_split(file, row["split"], split_bytes, separator.encode(), piece_bytes)
+                    for index, text in enumerate(texts):
+                        yield pa.RecordBatch.from_pylist([row | {"index": index, "text": text}], PIECES)
 
-        schema = pa.schema({"file": pa.int64(), "split": pa.int64(), "text": pa.binary()})
         files = self.listing.where(is_wanted & (F.col("length") > 0))
         n_tasks, split_bytes = self._share_out(files)
         splits = files.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
-        return splits.repartition(n_tasks).mapInArrow(read, from_arrow_schema(schema))
+        return splits.repartition(n_tasks).mapInArrow(read, from_arrow_schema(PIECES))
 
     def _share_out(self, files: DataFrame) -> tuple[int, int]:
         """The number of tasks for `files` and the bytes of each: as in Spark's own scans, enough to use all cores."""
@@ -172,7 +177,8 @@ class WalkedFiles(FileSet):
         most_tasks, is_waiting = 4 * self.spark.sparkContext.defaultParallelism, F.col("pattern").isNotNull()
         matching_path = F.when(~is_waiting, F.col("path_no"))
         while n_waiting:
-            walked = waiting.repartition(min(n_waiting, most_tasks)).mapInArrow(walk, waiting.schema).checkpoint()
+            dealt_out = waiting.repartition(min(n_waiting, most_tasks))
+            walked = dealt_out.mapInArrow(walk, from_arrow_schema(ENTRIES)).checkpoint()
             entries, waiting = entries.union(walked), walked.where(is_waiting)
             n_waiting, more = walked.agg(F.count_if(is_waiting), F.collect_set(matching_path)).first()
             matched.update(more)
@@ -315,13 +321,29 @@ class IndexedFiles(FileSet):
         small = self._scan.where(F.col("length") <= max_bytes)
         return small.join(numbers, ["scan_no", "uri"]).select("file_no", "file_name", "content")
 
-    def stretches(self, is_wanted: Column, separator: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    def pieces(self, is_wanted: Column, separator: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+            for batch in batches:
+                files, splits = batch["file"].to_numpy(), batch["split"].to_numpy()
+                filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1) // piece_bytes
+                is_new = (files[1:] != files[:-1]) | (splits[1:] != splits[:-1]) | (filled[1:] != filled[:-1])
+                for start, end in pairwise([0, *(np.flatnonzero(is_new) + 1), len(files)]):
+                    (text,) = pc.binary_join(pa.ListArray.from_arrays([start, end], batch["text"]), separator.encode())
+                    yield files[start], splits[start], text.as_py()
+
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Spark's reader cuts at every separator. This puts the neighbours in a batch together again."""
+            for (file, split), own in groupby(runs(batches), itemgetter(0, 1)):
+                for index, (*_, text) in enumerate(own):
+                    yield pa.record_batch([[file], [split], [index], [text]], PIECES)
+
         paths = [_literal(row.uri) for row in self.listing.where(is_wanted).select("uri").collect()]
-        return self.spark.read.text(paths, lineSep=separator).select(
+        stretches = self.spark.read.text(paths, lineSep=separator).select(
             F.xxhash64(F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))).alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").cast("binary").alias("text"),
         )
+        return stretches.mapInArrow(join, from_arrow_schema(PIECES))
 
     @property
     def _reader(self) -> DataFrameReader:

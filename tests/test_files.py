@@ -100,15 +100,14 @@ def test_a_folder_stands_for_its_files_in_name_order(spark, tmp_path, tmp_path_f
     assert_rows(spark.read.parquet(f"{output}/refused_files"), [(3, "c.csv", "malformed")])
 
 
-@pytest.mark.parametrize("lines_per_piece", [1, 7])
+@pytest.mark.parametrize("piece_bytes", [1, 25])
 @pytest.mark.usefixtures("any_listing")
-def test_large_files_are_cut_only_between_records(spark, tmp_path, settings, lines_per_piece):
+def test_large_files_are_cut_only_between_records(spark, tmp_path, settings, piece_bytes):
     settings({"spark.sql.files.maxPartitionBytes": "500"})
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_piece)})
-    rng = random.Random(lines_per_piece)
+    rng = random.Random(piece_bytes)
     files = [(f"{i:02d}.csv", "\n" * (i % 3) + random_csv(rng, 150, damage=0.3)) for i in range(16)]
     found = find_files(spark, write_files(tmp_path, files))
-    parsed = parse_large_csv(found, F.lit(True), model.PUBLICATION_FIELDS, piece_bytes=1)
+    parsed = parse_large_csv(found, F.lit(True), model.PUBLICATION_FIELDS, piece_bytes)
     assert parsed.count() > 5 * len(files)
     assert_read_as_by_hand(parsed, numbered(files))
 
