@@ -2,5 +2,7 @@
 
 The operators take a DataFrame with an integer `doc_id` and a `text`. Ids may be null or repeated, and every row counts
 as a document. An operator that adds columns replaces input columns of the same name, as `withColumn` does. One that
-filters or cuts documents returns all input columns, whatever they are called.
+filters or cuts documents returns all input columns, whatever they are called. An empty table gives an empty result.
+
+A text is never split between tasks, so the longest one must fit into a task's memory a few times.
 """

@@ -115,11 +115,15 @@ def assign_shards(
 def write_shards(sharded: DataFrame, output: str, rows_per_file: int = 100_000) -> None:
     """Write the result of `assign_shards` to a new folder, as `shard=S/block=B` with the rows in slot order.
 
-    Blocks are written by separate tasks, so a large shard does not pass through a single one.
+    Blocks are written by separate tasks, so a large shard does not pass through a single one. If the rows have a
+    column `block` of their own, the folders' name gets underscores at its end until it is free.
     """
-    blocked = sharded.withColumn("block", F.floor(F.col("slot") / rows_per_file))
-    in_order = blocked.repartition("shard", "block").sortWithinPartitions("shard", "block", "slot")
-    in_order.write.partitionBy("shard", "block").parquet(output)
+    block = "block"
+    while block in map(str.lower, sharded.columns):
+        block += "_"
+    blocked = sharded.withColumn(block, F.floor(F.col("slot") / rows_per_file))
+    in_order = blocked.repartition("shard", block).sortWithinPartitions("shard", block, "slot")
+    in_order.write.partitionBy("shard", block).parquet(output)
 
 
 def document_shards(spark: SparkSession, folder: str, n_shards: int = N_SHARDS) -> DataFrame:

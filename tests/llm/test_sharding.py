@@ -55,6 +55,12 @@ def test_written_shards_keep_all_columns(spark, tmp_path):
     assert_rows(written.groupBy("shard", "block").count(), [(0, 0, 4), (0, 1, 2), (1, 0, 4), (1, 1, 1)])
 
 
+def test_a_column_named_block_is_not_overwritten(spark, tmp_path):
+    write_shards(spark.range(3).selectExpr("0 AS shard", "id AS slot", "'own' AS Block"), f"{tmp_path}/shards", 2)
+    written = spark.read.parquet(f"{tmp_path}/shards").select("slot", "Block", "block_")
+    assert_rows(written, [(0, "own", 0), (1, "own", 0), (2, "own", 1)])
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, n_rows):
     result = document_shards(spark, write_corpus(tmp_path, [(n, "same") for n in range(n_rows)]))
