@@ -5,9 +5,11 @@ times its size, so the suffixes are dealt into buckets such that equal windows a
 
 - The *anchor* of a window is its substring of a shorter, fixed length with the least hash. It names the bucket.
 - Consecutive windows with the same anchor form a *segment*, which travels as one short row without its bytes.
-- A segment that is alone in its bucket repeats nothing. Of identical segments, only the first goes on.
+- An anchor that occurs only once repeats nothing. Identical segments go on as one, with the positions of the
+  first and the last of them.
 - The suffixes of the remaining segments are sorted. The nearest suffixes above and below with an earlier position give
-  the longest previous factor (Crochemore and Ilie), which tells whether a window is a later copy.
+  the longest previous factor and its source. If that factor is a whole window, the window is a later copy, and its
+  source is repeated too.
 
 A bucket that is too large, as at the edge of a passage that very many documents share, is dealt out again by longer
 anchors. The longest anchor is the window itself, so every bucket ends up bounded.
@@ -26,12 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from drugweave.llm.texts import (
-    ARROW_BATCH_BYTES,
     KEY_TYPE,
     cut_bytes,
     document_key,
     flat_bytes,
     slices_by_weight,
+    small_batches,
     text_slices,
 )
 from drugweave.operators.skew import MAX_BROADCAST_ROWS, join_totals
@@ -39,6 +41,9 @@ from drugweave.sources.folders import scratch_folder
 
 MIN_BYTES = 400
 
+# About 35 words, so that a repeated passage of 50 words is caught even where words are short.
+SHORT_PASSAGE_BYTES = 200
+
 # The windows of one bucket, laid side by side for sorting, take at most this much memory.
 MAX_BUCKET_BYTES = 32 << 20
 
@@ -48,10 +53,10 @@ SORT_BYTES = 1 << 21
 
 BYTE_HASHES = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 
-SEGMENTS = f"anchor bigint, digest bigint, document {KEY_TYPE}, stretch int, start int, n_windows int"
+SEGMENTS = f"anchor bigint, digest bigint, document {KEY_TYPE}, stretch int, start int, n_windows int, n_runs int"
 MARKS = f"document {KEY_TYPE}, start int, n_windows int, is_later boolean"
 
-# What a window or a segment is: the only one of its kind, the first of several, or a later copy.
+# What a window is: the only one of its kind, the first of several, or a later copy.
 ONLY, FIRST, LATER = 0, 1, 2
 
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -79,6 +84,16 @@ def anchor_places(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     return least.astype(np.uint32)
 
 
+def join_periodic(anchors: np.ndarray, rows: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
+    """Which runs of windows begin a segment, if neighbours with equal anchors are joined up to about `span` windows.
+
+    In periodic text the anchor moves on with every period, at worst with every byte, but stays the same string.
+    """
+    is_new = np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]))
+    since_new = starts - np.maximum.accumulate(np.where(is_new, starts, 0))
+    return np.flatnonzero(is_new | (np.diff(since_new // span, prepend=0) != 0))
+
+
 def cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """The segments of stretches of documents, each given by its `document`, its start `stretch` and its `content`.
 
@@ -104,17 +119,23 @@ def cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
             n_windows = np.minimum(np.append(starts[1:], len(places)), bounds[rows + 1] - window + 1) - starts
             starts, rows, n_windows = starts[n_windows > 0], rows[n_windows > 0], n_windows[n_windows > 0]
 
-            content, stretches = data.tobytes(), long_enough["stretch"].to_numpy()[rows]
-            anchors = (content[place : place + anchor] for place in places[starts].tolist())
+            content = data.tobytes()
+            spellings = (content[place : place + anchor] for place in places[starts].tolist())
+            anchors = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64)
+            firsts = join_periodic(anchors, rows, starts, window - anchor + 1)
+            starts, rows, n_windows = starts[firsts], rows[firsts], np.add.reduceat(n_windows, firsts)
+
+            stretches = long_enough["stretch"].to_numpy()[rows]
             wholes = map(content.__getitem__, map(slice, starts.tolist(), (starts + n_windows + window - 1).tolist()))
             yield pa.record_batch(
                 {
-                    "anchor": np.fromiter(map(xxhash.xxh64_intdigest, anchors), np.uint64).view(np.int64),
+                    "anchor": anchors[firsts],
                     "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, wholes), np.uint64).view(np.int64),
                     "document": long_enough["document"].take(rows),
                     "stretch": stretches,
                     "start": (stretches + starts - bounds[rows]).astype(np.int32),
                     "n_windows": n_windows.astype(np.int32),
+                    "n_runs": np.diff(firsts, append=len(anchors)).astype(np.int32),
                 }
             )
 
@@ -129,11 +150,11 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
     return order, np.append(0, np.where(differs[np.arange(len(differs)), first_difference], first_difference, depth))
 
 
-def shared_with_previous_smaller(positions: np.ndarray, lcp: np.ndarray, at_least: int) -> np.ndarray:
-    """For each rank, the bytes that its suffix shares with the nearest one above that has a smaller position.
+def previous_smaller(positions: np.ndarray, lcp: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each rank, the bytes shared with the nearest suffix above that has a smaller position, and its rank.
 
     All ranks follow the pointers of their neighbours at once, and carry the least common prefix on the way. A search
-    is given up, with the result 0, when that falls below `at_least`.
+    is given up, with 0 shared bytes, when that falls below `at_least`.
     """
     nearest, shared = np.arange(len(positions)) - 1, lcp.copy()
     searching = np.flatnonzero(shared >= at_least)
@@ -141,44 +162,67 @@ def shared_with_previous_smaller(positions: np.ndarray, lcp: np.ndarray, at_leas
         passed = nearest[searching]
         shared[searching], nearest[searching] = np.minimum(shared[searching], shared[passed]), nearest[passed]
         searching = searching[shared[searching] >= at_least]
-    return np.where(shared >= at_least, shared, 0)
+    return np.where(shared >= at_least, shared, 0), nearest
+
 
+def longest_previous_factors(positions: np.ndarray, lcp: np.ndarray, at_least: int = 1) -> tuple[np.ndarray, ...]:
+    """For each rank of a suffix array, the longest prefix of its suffix that also starts at an earlier position.
 
-def longest_previous_factors(positions: np.ndarray, lcp: np.ndarray, at_least: int = 1) -> np.ndarray:
-    """For each rank of a suffix array, the longest prefix of its suffix that also starts at an earlier position."""
-    above = shared_with_previous_smaller(positions, lcp, at_least)
-    below = shared_with_previous_smaller(positions[::-1], np.append(0, lcp[:0:-1]), at_least)[::-1]
-    return np.maximum(above, below)
+    Returns the lengths, and where these are not 0 the ranks of those earlier positions, the sources.
+    """
+    above, source_above = previous_smaller(positions, lcp, at_least)
+    below, source_below = previous_smaller(positions[::-1], np.append(0, lcp[:0:-1]), at_least)
+    below, source_below = below[::-1], len(positions) - 1 - source_below[::-1]
+    return np.maximum(above, below), np.where(above >= below, source_above, source_below)
 
 
 def mark_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that occur twice among the `segments` of a bucket, and whether they are later copies."""
+    """Runs of windows that occur twice among the `segments` of a bucket, and whether they are later copies.
+
+    Each segment has its `content` once, and one or two `places` in the corpus. Two equal places are those of repeated
+    rows, which make each other a source but no later copy.
+    """
     for batch in batches:
         marks = []
         for part in slices_by_weight(batch["bucket_windows"].to_numpy() * window, SORT_BYTES):
             segments = batch["segments"][part].flatten()
-            documents, offsets = segments.field("document"), segments.field("start").to_numpy()
             data, bounds = flat_bytes(segments.field("content"))
-            n_windows = np.diff(bounds) - window + 1
+            n_windows, n_places = np.diff(bounds) - window + 1, np.diff(segments.field("places").offsets)
             segment_of = np.repeat(np.arange(len(segments)), n_windows)
             starts = np.arange(len(segment_of)) + (window - 1) * segment_of
-
-            corpus_order = np.lexsort((offsets, documents.field("hash").to_numpy(), documents.field("id").to_numpy()))
-            positions = np.argsort(corpus_order)[segment_of] * len(data) + starts
             order, lcp = sort_suffixes(data, starts, window)
 
-            kinds = np.full(len(order), ONLY, np.int8)
-            kinds[order[np.maximum(lcp, np.append(lcp[1:], 0)) >= window]] = FIRST
-            kinds[order[longest_previous_factors(positions[order], lcp, window) >= window]] = LATER
-            runs = np.flatnonzero(np.diff(3 * segment_of + kinds, prepend=-1))
+            # The suffixes of a segment's places are equal, so they follow one another in the suffix array.
+            places, repeats = segments.field("places").flatten(), n_places[segment_of[order]]
+            order, lcp = order.repeat(repeats), lcp.repeat(repeats)
+            is_second = np.append(False, order[1:] == order[:-1])
+            lcp[is_second] = window
+            place_of = (np.cumsum(n_places) - n_places)[segment_of[order]] + is_second
+
+            # Positions count the windows of all places in corpus order.
+            documents, offsets = places.field("document"), places.field("start").to_numpy()
+            keys = np.array([offsets, documents.field("hash"), documents.field("id")], np.int64)
+            in_order = np.lexsort(keys)
+            sizes = n_windows.repeat(n_places)[in_order]
+            firsts = np.cumsum(sizes) - sizes
+            positions = firsts[np.argsort(in_order)][place_of] + (starts - bounds[segment_of])[order]
+
+            # The first of some equal windows is always the source of the second.
+            factors, sources = longest_previous_factors(positions, lcp, window)
+            kinds, is_copy = np.full(len(positions), ONLY, np.int8), factors >= window
+            kinds[positions[sources[is_copy]]] = FIRST
+            kinds[positions[is_copy]] = LATER
+            kinds[np.append(False, ~np.diff(keys[:, in_order]).any(axis=0)).repeat(sizes)] = ONLY
+
+            runs = np.union1d(firsts, np.flatnonzero(kinds[1:] != kinds[:-1]) + 1)
             lengths = np.diff(runs, append=len(kinds))[kinds[runs] != ONLY]
             runs = runs[kinds[runs] != ONLY]
-            owners = segment_of[runs]
+            owners = np.searchsorted(firsts, runs, side="right") - 1
             marks.append(
                 pa.record_batch(
                     {
-                        "document": documents.take(owners),
-                        "start": (offsets[owners] + starts[runs] - bounds[owners]).astype(np.int32),
+                        "document": documents.take(in_order[owners]),
+                        "start": (offsets[in_order[owners]] + runs - firsts[owners]).astype(np.int32),
                         "n_windows": lengths.astype(np.int32),
                         "is_later": kinds[runs] == LATER,
                     }
@@ -191,8 +235,11 @@ def mark_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) -> DataFrame:
     """Runs of windows of `texts` (`document`, `content`) that occur more than once, with the columns of `MARKS`."""
     spark = texts.sparkSession
-    work = scratch_folder(spark, "repeats")
-    is_large = F.col("bucket_windows") * min_bytes > max_bucket_bytes
+
+    def stored(rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(spark, "repeats")
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
 
     def with_bytes(segment: Column) -> Column:
         offset, length = segment.start - F.col("stretch"), segment.n_windows + min_bytes - 1
@@ -201,67 +248,94 @@ def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
     marks = []
     stretches = texts.withColumn("stretch", F.lit(0))
     for anchor_bytes in sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 8, min_bytes}):
-        stretches.mapInArrow(partial(cut_segments, window=min_bytes, anchor=anchor_bytes), SEGMENTS).write.parquet(
-            f"{work}/segments-{anchor_bytes}"
-        )
-        segments = spark.read.schema(SEGMENTS).parquet(f"{work}/segments-{anchor_bytes}")
-
-        crowded = segments.groupBy("anchor").count().where(F.col("count") > 1)
-        segments = join_totals(segments, crowded, ["anchor"], "count").drop("count").checkpoint()
+        segments = stored(stretches.mapInArrow(partial(cut_segments, window=min_bytes, anchor=anchor_bytes), SEGMENTS))
+        crowded = segments.groupBy("anchor").agg(F.sum("n_runs").alias("count")).where(F.col("count") > 1)
+        segments = join_totals(segments, crowded, ["anchor"], "count").drop("count", "n_runs").checkpoint()
         variants = (
             segments.groupBy("anchor", "digest", "n_windows")
-            .agg(F.min(F.struct("document", "start", "stretch")).alias("first"), F.count("*").alias("n_copies"))
+            .agg(
+                F.min(F.struct("document", "start", "stretch")).alias("first"),
+                F.when(F.count("*") > 1, F.max(F.struct("document", "start"))).alias("last"),
+            )
             .checkpoint()
         )
 
-        # Every segment counts as a later copy unless it is named as a first one. So the copies of a common segment
-        # never have to meet, as they would in a join.
-        first_kind = F.when(F.col("n_copies") > 1, FIRST).otherwise(ONLY)
+        # Copies between the first and the last are later ones too. They are found by leaving out the two, so the
+        # copies of a common segment never have to meet, as they would in a join.
+        ends = F.array_compact(F.array(F.col("first").dropFields("stretch"), "last"))
         marks.append(
-            segments.select("document", "start", "n_windows", F.lit(LATER).alias("kind"))
-            .unionByName(variants.select("first.document", "first.start", "n_windows", first_kind.alias("kind")))
+            segments.select("document", "start", "n_windows", F.lit(True).alias("is_later"))
+            .union(variants.select(F.inline(ends), "n_windows", F.lit(False)))
             .groupBy("document", "start", "n_windows")
-            .agg(F.min("kind").alias("kind"))
-            .where(F.col("kind") != ONLY)
-            .select("document", "start", "n_windows", (F.col("kind") == LATER).alias("is_later"))
+            .agg(F.every("is_later").alias("is_later"))
+            .where(F.col("is_later"))
         )
-        if anchor_bytes == min_bytes:
-            break
 
-        contested = (
-            variants.groupBy("anchor")
-            .agg(F.count("*").alias("n_variants"), F.sum("n_windows").alias("bucket_windows"))
-            .where(F.col("n_variants") > 1)
-            .checkpoint()
-        )
-        n_wanted, n_large = contested.agg(F.sum("n_variants"), F.count_if(is_large)).first()
+        sizes = F.count("*").alias("n_variants"), F.sum("n_windows").alias("bucket_windows")
+        buckets = variants.groupBy("anchor").agg(*sizes).checkpoint()
+        is_large = (F.col("bucket_windows") * min_bytes > max_bucket_bytes) & (anchor_bytes < min_bytes)
+        n_wanted, n_large = buckets.agg(F.sum("n_variants"), F.count_if(is_large)).first()
         if not n_wanted:
             break
-        requests = F.sort_array(F.collect_list(F.struct("first.start", "n_windows", "anchor", "bucket_windows")))
+        request = F.struct("first.start", "n_windows", "last", "anchor", "bucket_windows")
         wanted = (
-            join_totals(variants, contested, ["anchor"], "n_variants")
+            join_totals(variants, buckets, ["anchor"], "n_variants")
             .groupBy("first.document", "first.stretch")
-            .agg(requests.alias("requests"))
+            .agg(F.sort_array(F.collect_list(request)).alias("requests"))
         )
         if n_wanted <= MAX_BROADCAST_ROWS:
             wanted = F.broadcast(wanted)
         filled = stretches.join(wanted, ["document", "stretch"])
-        filled = filled.select("document", F.inline(F.transform("requests", with_bytes)))
-        filled.write.parquet(f"{work}/filled-{anchor_bytes}")
-        filled = spark.read.schema(filled.schema).parquet(f"{work}/filled-{anchor_bytes}")
+        filled = stored(filled.select("document", F.inline(F.transform("requests", with_bytes))))
 
+        places = F.array_compact(F.array(F.struct("document", "start"), "last"))
         marks.append(
             filled.where(~is_large)
             .groupBy("anchor", "bucket_windows")
-            .agg(F.collect_set(F.struct("document", "start", "content")).alias("segments"))
+            .agg(F.collect_set(F.struct(places.alias("places"), "content")).alias("segments"))
             .mapInArrow(partial(mark_windows, window=min_bytes), MARKS)
         )
         if not n_large:
             break
-        stretches = filled.where(is_large).select("document", F.col("start").alias("stretch"), "content")
+        stretches = filled.where(is_large).select(F.inline(places).alias("document", "stretch"), "content")
     return reduce(lambda all_marks, more: all_marks.unionByName(more), marks)
 
 
+def repeated_spans(documents: DataFrame, min_bytes: int, max_bucket_bytes: int) -> DataFrame:
+    """The `repeated` and the `later` spans of each `document` that has any, marked for broadcast if they are few."""
+    if min_bytes < 1:
+        raise ValueError("min_bytes must be positive.")
+    texts = documents.select(document_key().alias("document"), F.col("text").cast("binary").alias("content"))
+    marks = repeated_windows(texts, min_bytes, max_bucket_bytes)
+
+    @F.arrow_udf(from_arrow_type(SPANS))
+    def united(ranges: pa.Array) -> pa.Array:
+        """Each document's byte ranges, which come in order of their start, joined wherever they touch."""
+        flat, owners = ranges.flatten(), pc.list_parent_indices(ranges).to_numpy()
+        starts = flat.field("start").to_numpy() + (owners << 32)
+        reached = np.maximum.accumulate(flat.field("end").to_numpy() + (owners << 32))
+        opens = starts > np.append(-1, reached)[:-1]
+        ends = reached[np.append(opens, True)[1:]]
+        spans = pa.StructArray.from_arrays([starts[opens] % (1 << 32), ends % (1 << 32)], ["start", "end"])
+        return pa.ListArray.from_arrays(np.searchsorted(owners[opens], np.arange(len(ranges) + 1)), spans)
+
+    # Runs that start less than a window apart overlap. Joining those first keeps the list of a periodic text short.
+    affected = (
+        marks.groupBy("document", "is_later", F.floor(F.col("start") / min_bytes))
+        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n_windows") + min_bytes - 1).alias("end"))
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "is_later"))).alias("ranges"))
+        .select(
+            "document",
+            united("ranges").alias("repeated"),
+            united(F.filter("ranges", lambda covered: covered.is_later)).alias("later"),
+        )
+        .checkpoint()
+    )
+    n_spans = affected.agg(F.sum(F.size("repeated") + F.size("later"))).first()[0] or 0
+    return F.broadcast(affected) if n_spans <= MAX_BROADCAST_ROWS else affected
+
+
 def bytes_outside(content: bytes, spans: list[tuple[int, int]], whole_characters: bool) -> bytes:
     """`content` without the spans. With `whole_characters`, a character that a span covers only in part stays."""
     pieces, kept_from = [], 0
@@ -294,41 +368,8 @@ def cut_repeats(
     - Rows that agree in id and text repeat one another, but none of them is earlier than the others.
     - An empty table gives an empty result.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive.")
-    keyed = documents.select(
-        document_key().alias("document"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("content"),
-        F.struct("*").alias("row"),
-    )
-    marks = repeated_windows(keyed.drop("row"), min_bytes, max_bucket_bytes)
-
-    @F.arrow_udf(from_arrow_type(SPANS))
-    def united(ranges: pa.Array) -> pa.Array:
-        """Each document's byte ranges, which come in order of their start, joined wherever they touch."""
-        flat, owners = ranges.flatten(), pc.list_parent_indices(ranges).to_numpy()
-        starts = flat.field("start").to_numpy() + (owners << 32)
-        reached = np.maximum.accumulate(flat.field("end").to_numpy() + (owners << 32))
-        opens = starts > np.append(-1, reached)[:-1]
-        ends = reached[np.append(opens, True)[1:]]
-        spans = pa.StructArray.from_arrays([starts[opens] % (1 << 32), ends % (1 << 32)], ["start", "end"])
-        return pa.ListArray.from_arrays(np.searchsorted(owners[opens], np.arange(len(ranges) + 1)), spans)
-
-    # Runs that start less than a window apart overlap. Joining those first keeps the list of a periodic text short.
-    affected = (
-        marks.groupBy("document", "is_later", F.floor(F.col("start") / min_bytes))
-        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n_windows") + min_bytes - 1).alias("end"))
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "is_later"))).alias("ranges"))
-        .select(
-            "document",
-            united("ranges").alias("repeated"),
-            united(F.filter("ranges", lambda covered: covered.is_later)).alias("later"),
-        )
-        .checkpoint()
-    )
-    if (affected.agg(F.sum(F.size("repeated") + F.size("later"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
-        affected = F.broadcast(affected)
+    with small_batches(documents.sparkSession):
+        affected = repeated_spans(documents, min_bytes, max_bucket_bytes)
 
     @F.arrow_udf("binary")
     def outside(contents: pa.Array, spans: pa.Array) -> pa.Array:
@@ -350,7 +391,7 @@ def cut_repeats(
         F.coalesce(shortened, "content").alias("kept"),
     )
     return (
-        keyed.drop("content")
+        documents.select(document_key().alias("document"), F.struct("*").alias("row"))
         .join(affected, "document", "left")
         .withColumn("content", F.coalesce("row.text", F.lit("")).cast("binary"))
         .withColumn("repeats", repeats)
@@ -379,7 +420,6 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
     Every occurrence counts as removed here. `n_later` is the number of bytes that go if first occurrences stay.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     cut = cut_repeats(documents.select("doc_id", "text"), keep_first=False, whole_characters=False)
     n_removed, n_later = (

@@ -1,13 +1,14 @@
 """What the corpus operators share: a key for documents, and array forms of the bytes and words of many texts."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on this much text at a time, or on one longer text. Its memory is a small multiple of that.
@@ -16,6 +17,7 @@ SLICE_ROWS = 1 << 13
 
 # Larger Arrow batches are no faster, and both the JVM and Python hold them outside a heap that shuffles already fill.
 ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 KEY_TYPE = "struct<id: bigint, hash: bigint>"
 
@@ -29,6 +31,17 @@ WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs that run meanwhile send Arrow batches of `ARROW_BATCH_BYTES`, and leave the session as it was."""
+    usual = spark.conf.get(ARROW_BATCH_SETTING)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, usual)
+
+
 def document_key() -> Column:
     """A fixed-width key that orders documents by id and still tells them apart where ids are null or repeated.
 
