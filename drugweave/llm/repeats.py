@@ -418,19 +418,23 @@ def remove_later_copies(documents: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in passages that occur twice, with a digest of the part that is its own.
 
-    Every occurrence counts as removed here. `n_later` is the number of bytes that go if first occurrences stay.
+    Every occurrence of `MIN_BYTES` counts as removed here, and `n_later` is what goes if first occurrences stay. Many
+    passages of 50 to 65 words are shorter than that, so what is left is searched again for `SHORT_PASSAGE_BYTES`.
+    `n_repeated` is the number of bytes that either search removes.
     """
+
+    def n_bytes_in(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    cut = cut_repeats(documents.select("doc_id", "text"), keep_first=False, whole_characters=False)
-    n_removed, n_later = (
-        F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-        for spans in ("repeats.repeated", "repeats.later")
-    )
-    return cut.select(
+    rests = cut_repeats(documents.select("doc_id", "text"), keep_first=False, whole_characters=False).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        n_bytes_in("repeats.repeated").alias("n_removed"),
         F.size("repeats.repeated").cast("bigint").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
-        n_later.alias("n_later"),
+        n_bytes_in("repeats.later").alias("n_later"),
+        F.col("repeats.kept").cast("string").alias("text"),
     )
+    n_repeated = (F.col("n_removed") + n_bytes_in("repeats.repeated")).alias("n_repeated")
+    return cut_repeats(rests, SHORT_PASSAGE_BYTES).select(*rests.drop("text").columns, n_repeated)
