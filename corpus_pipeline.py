@@ -4,52 +4,83 @@
 
 The input folder holds `documents.parquet` and `benchmark.parquet`. Each stage is written as Parquet to the shared
 checkpoint folder and read back, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts, each of which must fit into a task's memory, and gives an empty table for an empty one.
+Each also sets the session's Arrow batches to a few megabytes, since its result is computed only later; `run` puts the
+setting back at its end.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave.llm.decontamination import remove_benchmark_passages
-from drugweave.llm.language import keep_identified, train_language_model
+from drugweave.llm.language import LanguageModel, has_letter, keep_identified, train_language_model
 from drugweave.llm.near_duplicates import drop_near_duplicates
-from drugweave.llm.repeats import remove_later_copies
-from drugweave.llm.texts import ARROW_BATCH_BYTES
+from drugweave.llm.repeats import SHORT_PASSAGE_BYTES, remove_later_copies
+from drugweave.llm.texts import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, small_batches
 from drugweave.llm.tokens import encode_and_decode
 from drugweave.sources.folders import scratch_folder
 
-# About 35 words, so that a repeated passage of 50 words is caught even where words are short.
-MIN_REPEAT_BYTES = 200
+log = logging.getLogger(__name__)
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are in none of them.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that are not clearly in one of the languages of `model`, or else of the labelled documents.
 
-    As the first stage, this also sets the size of Arrow batches for all that follow.
+    Null, empty and letterless texts go. Repeated rows are judged alike, a null `lang` gets the predicted one, the first
+    in alphabetical order on a tie, and other columns stay. Where no document has a label, nothing can be learned: a
+    warning is logged, and all texts with a letter stay.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
-    return keep_identified(docs, train_language_model(docs))
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    model = model or train_language_model(docs)
+    if not model.languages:
+        log.warning("No document has both a letter and a value in 'lang', so languages are not checked.")
+        return docs.where(has_letter("text"))
+    return keep_identified(docs, model)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies, with all its columns.
+
+    Null ids come last, equal ids are ordered by a hash of the text, and of repeated rows one stays. Null counts as
+    empty, and a text without words is a copy only of the very same text.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long passage only where it first occurs."""
-    return remove_later_copies(docs, MIN_REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep each long passage only where it first occurs, and drop a document of which only white space is left.
+
+    Null ids come last, and equal ids are ordered by a hash of the text. Repeated rows do not cut each other, and null,
+    empty and short texts stay. `n_chars` is set to the length of the text that is left, and other columns stay.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return remove_later_copies(docs, SHORT_PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of benchmark items, and drop the documents that consist mostly of them."""
+    """Cut out passages of benchmark items, and drop the documents of whose words these are more than half.
+
+    Every row is judged by its own text, whatever its id, and null and empty texts stay. An empty benchmark cuts
+    nothing. `n_chars` is set to the length of the text that is left, and other columns stay.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return remove_benchmark_passages(docs, benchmark).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its text again."""
+    """The token ids of each document, and whether they decode to its text again.
+
+    Every row is encoded, whatever its id. A null or empty text has no tokens. Of the input, only `doc_id` is kept.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return encode_and_decode(docs.select("doc_id", "text")).select(
         "doc_id",
         "bpe.token_ids",
@@ -71,10 +102,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder, and return the stored result of the last."""
     work = scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{work}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{work}/{name}")
+    with small_batches(spark):
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{work}/{name}")
+            docs = spark.read.schema(result.schema).parquet(f"{work}/{name}")
     return docs
 
 
