@@ -336,17 +336,27 @@ def repeated_spans(documents: DataFrame, min_bytes: int, max_bucket_bytes: int)
     return F.broadcast(affected) if n_spans <= MAX_BROADCAST_ROWS else affected
 
 
-def bytes_outside(content: bytes, spans: list[tuple[int, int]], whole_characters: bool) -> bytes:
-    """`content` without the spans. With `whole_characters`, a character that a span covers only in part stays."""
-    pieces, kept_from = [], 0
-    for start, end in spans:
-        while whole_characters and start < end and content[start] & 0xC0 == 0x80:
-            start += 1
-        while whole_characters and start < end < len(content) and content[end] & 0xC0 == 0x80:
-            end -= 1
-        pieces.append(content[kept_from:start])
-        kept_from = end
-    return b"".join([*pieces, content[kept_from:]])
+def bytes_outside(content: Column, spans: Column, whole_characters: bool) -> Column:
+    """`content` without the `spans`. With `whole_characters`, a character that a span covers only in part stays."""
+
+    def cut(whole: Column) -> Column:
+        def border(place: Column, step: int) -> Column:
+            """The nearest place in one direction whose byte does not continue a character."""
+            tried = (place + step * n_steps for n_steps in range(4))
+            borders = (F.when(~F.substring(whole, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in tried)
+            return F.coalesce(*borders, place)
+
+        def narrowed(span: Column) -> Column:
+            start = border(span.start, 1)
+            return F.struct(start.alias("start"), F.greatest(start, border(span.end, -1)).alias("end"))
+
+        cuts = F.transform(spans, narrowed) if whole_characters else spans
+        starts, ends = F.array_prepend(cuts.end, 0), F.array_append(cuts.start, F.length(whole))
+        pieces = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+        return F.array_join(pieces, "").cast("binary")
+
+    # As the variable of a lambda, the bytes are fetched once and not again for every span.
+    return F.transform(F.array(content), cut)[0]
 
 
 def cut_repeats(
@@ -371,29 +381,18 @@ def cut_repeats(
     with small_batches(documents.sparkSession):
         affected = repeated_spans(documents, min_bytes, max_bucket_bytes)
 
-    @F.arrow_udf("binary")
-    def outside(contents: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = [
-            bytes_outside(content.as_py(), [(span["start"], span["end"]) for span in cuts], whole_characters)
-            if cuts
-            else None
-            for content, cuts in zip(contents, spans.to_pylist())
-        ]
-        return pa.array(kept, pa.binary())
-
-    # Only texts with something to cut go to Python. The mark keeps Spark from cutting them twice if a filter follows.
+    content = F.coalesce("row.text", F.lit("")).cast("binary")
     to_cut = F.col("later" if keep_first else "repeated")
-    shortened = outside.asNondeterministic()(F.when(F.size(to_cut) > 0, F.col("content")), to_cut)
+    shortened = F.when(F.size(to_cut) > 0, bytes_outside(content, to_cut, whole_characters))
     no_spans = F.array().cast(from_arrow_type(SPANS))
     repeats = F.struct(
         F.coalesce("repeated", no_spans).alias("repeated"),
         F.coalesce("later", no_spans).alias("later"),
-        F.coalesce(shortened, "content").alias("kept"),
+        F.coalesce(shortened, content).alias("kept"),
     )
     return (
         documents.select(document_key().alias("document"), F.struct("*").alias("row"))
         .join(affected, "document", "left")
-        .withColumn("content", F.coalesce("row.text", F.lit("")).cast("binary"))
         .withColumn("repeats", repeats)
         .select(F.col("row").withField("repeats", F.col("repeats")).alias("row"))
         .select("row.*")

@@ -23,13 +23,17 @@ def test_texts_go_through_python_once_and_through_no_shuffle(spark, corpus, docu
         tokens.encode_and_decode(documents).select("bpe.*"),
         language.keep_identified(documents, language.train_language_model(documents)),
         decontamination.remove_benchmark_passages(documents, spark.read.parquet(f"{corpus}/benchmark.parquet")),
-        repeats.remove_later_copies(documents),
     ):
         plan = final_plan(result)
         assert plan.count("ArrowEvalPython") == 1 and "pythonUDF1" not in plan
         assert "ShuffleQueryStage" not in plan
 
 
+def test_repeated_passages_are_cut_out_without_python_or_a_shuffle(documents):
+    plan = final_plan(repeats.remove_later_copies(documents))
+    assert "Python" not in plan and "ShuffleQueryStage" not in plan
+
+
 def test_sharding_needs_neither_python_nor_a_nested_loop(spark, corpus):
     plan = final_plan(sharding.document_shards(spark, corpus))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "NestedLoop", "Cartesian"))
