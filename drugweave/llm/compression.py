@@ -31,7 +31,7 @@ from drugweave.llm.vectors import (
 )
 from drugweave.operators.skew import join_totals
 
-SPLITS_PER_NODE = 8
+SPLITS_PER_NODE = 24
 
 # Roots are stretched or shrunk by these factors, which is far more than the error of a root or of a difference.
 ROUND_UP, ROUND_DOWN = 1 + 2.0**-40, 1 - 2.0**-40
