@@ -110,12 +110,16 @@ def candidate_places(titles: DataFrame, names: DataFrame) -> DataFrame:
     @F.arrow_udf("struct<anchor: bigint, offset: int>")
     def rarest_gram(pieces: pa.Array) -> pa.Array:
         anchors, offsets = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int32)
-        # Wider grams come later, and replace the choice of every name that is long enough for them.
-        for bounds, width, hashes in _gram_hashes(pieces, widths):
-            rows, starts, hashes = _locate_grams(bounds, width, hashes, np.arange(len(hashes)))
-            order = np.lexsort((hashes, frequencies[_top_bits(hashes, GRAM_CELL_BITS)], rows))
-            rarest = order[np.flatnonzero(np.diff(rows, prepend=-1))]
-            anchors[rows[rarest]], offsets[rows[rarest]] = hashes[rarest], starts[rarest]
+        own_widths = np.take(widths, np.searchsorted(widths, pc.binary_length(pieces), side="right") - 1)
+        for own_width in widths:
+            own = np.flatnonzero(own_widths == own_width)
+            for bounds, width, hashes in _gram_hashes(pieces.take(own), [own_width]):
+                rows, starts, hashes = _locate_grams(bounds, width, hashes, np.arange(len(hashes)))
+                # One number orders the grams by frequency, then at random, and keeps their place in its low half.
+                rarity = frequencies[_top_bits(hashes, GRAM_CELL_BITS)].astype(np.int64) << 15 | _top_bits(hashes, 15)
+                firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+                rarest = np.minimum.reduceat(rarity << 32 | np.arange(len(rows)), firsts) % (1 << 32)
+                anchors[own[rows[rarest]]], offsets[own[rows[rarest]]] = hashes[rarest], starts[rarest]
         return pa.StructArray.from_arrays([anchors, offsets], ["anchor", "offset"])
 
     anchors = names.select(rarest_gram("piece").alias("gram"), F.length("piece").alias("size"))
