@@ -46,7 +46,10 @@ class StoredGraph:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark, self.manifest = spark, Manifest(spark, location)
+        # The catalog would look for a relative path in the warehouse, and not where Spark's readers do.
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        self.spark, self.manifest = spark, Manifest(spark, root)
 
     @property
     def is_laid_out(self) -> bool:

@@ -1,6 +1,7 @@
 """A graph that a job has stored answers like the same graph in plain tables, but reads and shuffles far less."""
 
 import datetime as dt
+import os
 import re
 from pathlib import Path
 
@@ -121,6 +122,13 @@ def test_one_journal_is_found_at_both_ends_in_few_row_groups(spark, tmp_path, se
     assert max(pq.read_metadata(part).num_rows for part in Path(tmp_path).glob("links*/**/part-*")) < 10_000
 
 
+def test_a_graph_may_be_stored_under_a_relative_path(spark, odd_folder, tmp_path):
+    location = os.path.relpath(tmp_path / "graph")
+    graph.repair_saved_graph(spark, odd_folder, location)
+    saved = as_saved_tables(spark, f"{tmp_path}/graph", tmp_path / "saved")
+    assert_rows(lookups.node_degrees(spark, location), stated_rows(saved, "node_degrees"))
+
+
 def test_folders_of_many_merges_are_compacted(spark, odd_folder, tmp_path, monkeypatch):
     monkeypatch.setattr(graphs, "FOLDERS_PER_TIER", 1)
     links = merges.merge_graph_links(spark, odd_folder, str(tmp_path))
