@@ -1,6 +1,7 @@
 """Numbering, ranking and joining that never send a table, or one very common key, through one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,13 @@ ROW_BITS = 33
 # Hot keys are estimated from a sample that holds about this many rows for each salt.
 SAMPLED_PER_SALT = 20
 
+# A Bloom filter of join keys is a table of at most this many 64-bit words. A key sets a few bits in one of them.
+FILTER_WORDS = 1_000_000
+BITS_PER_KEY = 3
+
+# A filter that lets a greater share of the other keys pass is not worth a second scan.
+MAX_PASSING_SHARE = 0.5
+
 
 def spread_small_scan(rows: DataFrame, key: str) -> DataFrame:
     """Spread a scan of few files over all cores, for text that takes much longer to process than to read.
@@ -85,6 +93,42 @@ def join_totals(
     return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(totals.where(~is_hot), on, how))
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, on: list[str], how: str, n_values: int) -> DataFrame:
+    """Join wide `rows`, such as texts, to `findings` about some of them, and shuffle as few of the rows as possible.
+
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. `n_values` counts the rows of `findings`, or the elements of
+    their arrays. Few values are broadcast. Of more, only a Bloom filter of the keys is, whose size is fixed: the rows
+    that pass it are shuffled, and all others go round the join. Beyond about 30 million keys the filter is too full to
+    be used. All three ways give the same rows, with built-in functions only. Both inputs may be read twice.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"Findings cannot be joined as {how!r}.")
+    if n_values <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(findings), on, how)
+
+    def place_in_filter(keys: list[Column]) -> tuple[Column, Column]:
+        digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+        places = (F.shiftright(digest, 6 * index).bitwiseAND(63).cast("int") for index in range(BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", one, place) for place in places)
+        word = F.pmod(F.shiftright(digest, 6 * BITS_PER_KEY), F.lit(FILTER_WORDS))
+        return word, reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+    # Equal numbers of different types would have different hashes.
+    word, bits = place_in_filter([F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on])
+    ensure_checkpoint_dir(rows.sparkSession)
+    words = findings.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")).checkpoint()
+    (passing_share,) = words.agg(F.sum((F.bit_count("filter_bits") / 64) ** BITS_PER_KEY) / FILTER_WORDS).first()
+    if (passing_share or 0) > MAX_PASSING_SHARE:
+        return rows.join(findings, on, how)
+
+    word, bits = place_in_filter([F.col(name) for name in on])
+    tested = rows.join(F.broadcast(words), word == words.filter_word, "left")
+    passes = F.zeroifnull(words.filter_bits).bitwiseAND(bits) == bits
+    passing, others = (tested.where(side).drop(words.filter_word, words.filter_bits) for side in (passes, ~passes))
+    joined = passing.join(findings, on, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: list[str], rows_per_salt: int = 2000) -> DataFrame:
     """An inner join on fixed-width keys that may have many rows on both sides. Each side is read twice.
 

@@ -33,6 +33,33 @@ def test_salted_join_loses_and_doubles_nothing(spark, rng):
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("bound, n_words", [(1000, 8), (0, 8), (0, 1)], ids=["broadcast", "filtered", "too_full"])
+def test_findings_are_joined_alike_however_many_they_are(spark, monkeypatch, how, bound, n_words):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", bound)
+    monkeypatch.setattr(skew, "FILTER_WORDS", n_words)
+    key = F.nullif(F.col("id") % 300, F.lit(9)).alias("key")
+    rows = spark.range(0, 400, 1, 2).select(F.col("id").alias("filter_word"), key)
+    findings = spark.range(0, 360, 3, 2).select(key.cast("int"), F.col("id").alias("filter_bits"))
+    joined, expected = skew.join_findings(rows, findings, ["key"], how, 120), rows.join(findings, "key", how)
+    assert joined.dtypes == expected.dtypes
+    assert_rows(joined, rows_of(expected))
+
+
+def test_rows_without_findings_go_round_the_shuffle(spark, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1000)
+
+    def n_shuffled(plan):
+        children = sum(n_shuffled(plan.children().apply(index)) for index in range(plan.children().size()))
+        return children + (plan.nodeName() == "Exchange" and plan.metrics().apply("shuffleRecordsWritten").value())
+
+    joined = skew.join_findings(spark.range(40_000), spark.range(0, 40_000, 10), ["id"], "left", 4000)
+    assert len(joined.collect()) == 40_000
+    assert 2 * 4000 <= n_shuffled(joined._jdf.queryExecution().executedPlan()) < 2 * 4000 + 0.02 * 36_000
+
+
 def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
     hashes = spark.range(200_000).select(F.xxhash64("id").alias("anchor"))
     words = matching._bloom_filter(hashes.where(F.col("id") < 50_000), 15)
