@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # In a table that gains a folder with every commit, this many folders of one tier are merged into one of the next.
 FOLDERS_PER_TIER = 8
 
+# Of a longer `IN` list than this setting allows, Parquet's page index only uses the lowest and the highest value.
+LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`, where checkpoints outlive any executor.

@@ -27,6 +27,9 @@ from drugweave.sources.folders import FOLDERS_PER_TIER, Manifest
 NODES_PER_BUCKET = 1 << 20
 MIN_BUCKETS = 4
 
+# A lookup reads whole pages, and the dictionaries of their row groups. Both are a fraction of Parquet's usual size.
+LOOKUP_OPTIONS = {"parquet.page.row.count.limit": 2048, "parquet.block.size": 32 << 20}
+
 # Beside its own fields, a document may have the name of its `journal`, and an imported node its `position` in the file.
 SCHEMAS = {
     "nodes": f"{model.NODES}, journal string, position bigint",
@@ -104,12 +107,12 @@ class StoredGraph:
             rows, append = self.table(name).unionByName(rows), False
         folder, partitions = self.manifest.new_folder(name, append), PARTITION_COLUMNS.get(name)
         if name not in BUCKET_COLUMNS:
-            rows.write.parquet(folder, partitionBy=partitions)
+            rows.write.options(**LOOKUP_OPTIONS).parquet(folder, partitionBy=partitions)
             return
         # Spark hashes partitions and buckets alike, so each task writes one bucket.
         n_buckets, key = self.manifest.facts["n_buckets"], BUCKET_COLUMNS[name]
         writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
-        writer.saveAsTable(_catalog_name(folder), "parquet", partitionBy=partitions, path=folder)
+        writer.saveAsTable(_catalog_name(folder), "parquet", partitionBy=partitions, path=folder, **LOOKUP_OPTIONS)
 
     def _open_buckets(self, name: str, folder: str) -> DataFrame:
         """Spark knows buckets only from its catalog, so the folder is entered there as an external table."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drugweave.operators.skew import MAX_BROADCAST_ROWS
-from drugweave.sources.folders import Manifest
+from drugweave.sources.folders import LIST_SETTING, Manifest
 
 BUCKET_BITS = 48
 ROWS_PER_SLICE = 1 << 20
@@ -28,9 +28,6 @@ MAX_PROBED_KEYS = 1 << 18
 KEYS_PER_SCAN = 1024
 KEYS_PER_LIST = 128
 
-# Of a longer list than this setting allows, Parquet's page index only uses the lowest and the highest value.
-LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
-
 
 class History:
     """A table of a stream's output that gains a folder with every commit, and is looked up by `keys`.
