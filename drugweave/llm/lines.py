@@ -1,7 +1,8 @@
 """Drop boilerplate: long lines that many documents share, such as notices, menus and footers.
 
 Only a hash and a position of each long line are shuffled. The texts are read a second time to be put together again
-without the dropped positions. All of it is done by built-in functions, without a Python worker.
+without the dropped positions. Where those are too many to be broadcast, a Bloom filter keeps the texts that lose
+nothing out of the shuffle. All of it is done by built-in functions, without a Python worker.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave.llm.texts import document_key
-from drugweave.operators.skew import MAX_BROADCAST_ROWS, join_totals
+from drugweave.operators.skew import join_findings, join_totals
 from drugweave.sources.folders import scratch_folder
 
 MIN_CHARS = 40
@@ -98,8 +99,8 @@ def drop_common_lines(
     - The work is linear in the lines of a text, which must fit into a task's memory a few times.
     """
     losses = dropped_positions(documents, min_chars, min_documents).checkpoint()
-    if (losses.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
-        losses = F.broadcast(losses)
+    n_dropped = losses.agg(F.sum(F.size("dropped"))).first()[0] or 0
+    keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
 
     lines, dropped = F.col("lines"), F.col("dropped")
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
@@ -111,8 +112,7 @@ def drop_common_lines(
         .withField("n_dropped", F.zeroifnull(F.array_size(dropped)).cast("bigint"))
     )
     return (
-        documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-        .join(losses, "document", "left")
+        join_findings(keyed, losses, ["document"], "left", n_dropped)
         .withColumn("lines", split_lines("row.text"))
         .select(row.alias("row"))
         .select("row.*")

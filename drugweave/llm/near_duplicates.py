@@ -33,7 +33,7 @@ from drugweave.llm.texts import (
     text_slices,
     word_gram_hashes,
 )
-from drugweave.operators.skew import MAX_BROADCAST_ROWS, join_totals
+from drugweave.operators.skew import join_findings, join_totals
 from drugweave.plans.connectivity import connected_components
 from drugweave.sources.folders import scratch_folder
 
@@ -299,9 +299,7 @@ def verify_candidates(seats: DataFrame, documents: DataFrame, shingle_words: int
     # Only the texts of candidates are fetched. Ranges of tiles, unlike hashes, give all tasks equally many of them.
     # Finding those ranges takes a pass of its own, which the checkpoint keeps from repeating the join.
     wanted = seats.select("document").distinct().checkpoint()
-    if wanted.count() <= MAX_BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = documents.join(wanted, "document", "left_semi").dropDuplicates(["document"])
+    texts = join_findings(documents, wanted, ["document"], "left_semi", wanted.count()).dropDuplicates(["document"])
     loaded = (
         seats.join(texts, "document")
         .checkpoint()
@@ -440,11 +438,10 @@ def drop_near_duplicates(
         .where(~F.col("stays") | (F.col("count") > 1))
         .checkpoint()
     )
-    if grouped.count() <= MAX_BROADCAST_ROWS:
-        grouped = F.broadcast(grouped)
+    n_grouped = grouped.count()
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-    untouched = keyed.join(grouped, "document", "left_anti")
-    once = keyed.join(grouped.where(F.col("stays")), "document", "left_semi").groupBy("document")
+    untouched = join_findings(keyed, grouped, ["document"], "left_anti", n_grouped)
+    once = join_findings(keyed, grouped.where(F.col("stays")), ["document"], "left_semi", n_grouped).groupBy("document")
     return untouched.unionByName(once.agg(F.min_by("row", F.to_json("row")).alias("row"))).select("row.*")
 
 

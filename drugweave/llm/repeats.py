@@ -36,7 +36,7 @@ from drugweave.llm.texts import (
     small_batches,
     text_slices,
 )
-from drugweave.operators.skew import MAX_BROADCAST_ROWS, join_totals
+from drugweave.operators.skew import join_findings, join_totals
 from drugweave.sources.folders import scratch_folder
 
 MIN_BYTES = 400
@@ -283,9 +283,7 @@ def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
             .groupBy("first.document", "first.stretch")
             .agg(F.sort_array(F.collect_list(request)).alias("requests"))
         )
-        if n_wanted <= MAX_BROADCAST_ROWS:
-            wanted = F.broadcast(wanted)
-        filled = stretches.join(wanted, ["document", "stretch"])
+        filled = join_findings(stretches, wanted, ["document", "stretch"], "inner", n_wanted)
         filled = stored(filled.select("document", F.inline(F.transform("requests", with_bytes))))
 
         places = F.array_compact(F.array(F.struct("document", "start"), "last"))
@@ -302,7 +300,7 @@ def repeated_windows(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
 
 
 def repeated_spans(documents: DataFrame, min_bytes: int, max_bucket_bytes: int) -> DataFrame:
-    """The `repeated` and the `later` spans of each `document` that has any, marked for broadcast if they are few."""
+    """A checkpoint of the `repeated` and the `later` spans of each `document` that has any."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     texts = documents.select(document_key().alias("document"), F.col("text").cast("binary").alias("content"))
@@ -320,7 +318,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int, max_bucket_bytes: int)
         return pa.ListArray.from_arrays(np.searchsorted(owners[opens], np.arange(len(ranges) + 1)), spans)
 
     # Runs that start less than a window apart overlap. Joining those first keeps the list of a periodic text short.
-    affected = (
+    return (
         marks.groupBy("document", "is_later", F.floor(F.col("start") / min_bytes))
         .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n_windows") + min_bytes - 1).alias("end"))
         .groupBy("document")
@@ -332,8 +330,6 @@ def repeated_spans(documents: DataFrame, min_bytes: int, max_bucket_bytes: int)
         )
         .checkpoint()
     )
-    n_spans = affected.agg(F.sum(F.size("repeated") + F.size("later"))).first()[0] or 0
-    return F.broadcast(affected) if n_spans <= MAX_BROADCAST_ROWS else affected
 
 
 def bytes_outside(content: Column, spans: Column, whole_characters: bool) -> Column:
@@ -380,6 +376,8 @@ def cut_repeats(
     """
     with small_batches(documents.sparkSession):
         affected = repeated_spans(documents, min_bytes, max_bucket_bytes)
+    n_spans = affected.agg(F.sum(F.size("repeated") + F.size("later"))).first()[0] or 0
+    keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
 
     content = F.coalesce("row.text", F.lit("")).cast("binary")
     to_cut = F.col("later" if keep_first else "repeated")
@@ -391,8 +389,7 @@ def cut_repeats(
         F.coalesce(shortened, content).alias("kept"),
     )
     return (
-        documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-        .join(affected, "document", "left")
+        join_findings(keyed, affected, ["document"], "left", n_spans)
         .withColumn("repeats", repeats)
         .select(F.col("row").withField("repeats", F.col("repeats")).alias("row"))
         .select("row.*")

@@ -50,8 +50,7 @@ def rows(small_folder):
 
 @pytest.mark.parametrize(("threshold", "block_nodes"), [(0.8, 384), (0.6, 9)])
 def test_classes_and_links_equal_the_brute_force(spark, tmp_path, monkeypatch, rows, threshold, block_nodes):
-    for module in (near_duplicates, skew):
-        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", block_nodes)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", block_nodes)
     documents = spark.read.parquet(f"{write_corpus(tmp_path, rows)}/documents.parquet")
     joined = near_duplicates.jaccard_join(documents, threshold, block_nodes=block_nodes)
     assert_rows(joined.select("doc_id", "class_id", "n_links", "class_size"), list(brute_force(rows, threshold)))
