@@ -66,7 +66,9 @@ def choose_pivots(sample: np.ndarray, centroids: np.ndarray, n_pivots: int) -> n
     The bounds are tight for centroids near the pivots' hyperplane. Centroids start among the given ones and drift
     towards the principal axes. The directions are made orthogonal, so the base is sound even if all vectors are equal.
     """
-    centre, n_dims = sample.mean(axis=0).round(), sample.shape[1]
+    n_dims = sample.shape[1]
+    sample = sample if len(sample) else np.zeros((1, n_dims))
+    centre = sample.mean(axis=0).round()
     principal_axes = np.linalg.svd(sample - centre, full_matrices=False).Vh
     directions = np.linalg.qr(np.vstack([centroids - centre, centre, principal_axes])[: n_pivots - 1].T).Q.T
     # On arms this long, rounding to integers hardly changes an angle.
@@ -101,6 +103,36 @@ def nearest_centroids(
     return exact.argmin(axis=1).astype(np.int32), exact.min(axis=1), 1 + is_possible.sum(axis=1, dtype=np.int32)
 
 
+def with_pivot_distances(vectors: DataFrame, simplex: Simplex) -> DataFrame:
+    """Each integer `embedding`, its squared distances `to_pivots`, and the rest of its `row`."""
+
+    @F.arrow_udf("array<bigint>")
+    def pivot_distances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for step in (step for batch in batches for step in in_steps(batch)):
+            distances = squared_distances(matrix(step), simplex.pivots)
+            yield pa.ListArray.from_arrays(np.arange(len(step) + 1) * len(simplex.pivots), distances.ravel())
+
+    others = F.struct("*").withField("embedding", F.lit(False)).alias("row")
+    return vectors.select(others, "embedding").withColumn("to_pivots", pivot_distances("embedding"))
+
+
+def with_clusters(measured: DataFrame, centroids: np.ndarray, simplex: Simplex) -> DataFrame:
+    """The rows that went into `with_pivot_distances`, with the three results of `nearest_centroids`."""
+    added = ["cluster", "distance", "n_compared"]
+
+    @F.arrow_udf("struct<cluster: int, distance: bigint, n_compared: int>")
+    def nearest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for points, to_pivots in zip(*map(in_steps, batch)):
+                found = nearest_centroids(matrix(points), matrix(to_pivots), centroids, simplex)
+                yield pa.StructArray.from_arrays(found, added)
+
+    row = F.col("row").withField("embedding", F.col("embedding"))
+    for name in added:
+        row = row.withField(name, F.col("nearest")[name])
+    return measured.withColumn("nearest", nearest("embedding", "to_pivots")).select(row.alias("row")).select("row.*")
+
+
 def cluster_vectors(
     embeddings: DataFrame,
     n_dims: int = 64,
@@ -128,16 +160,8 @@ def cluster_vectors(
     first_drawn = vectors.orderBy(draw.asc_nulls_last(), "embedding").limit(max(n_clusters, PIVOT_SAMPLE_ROWS))
     sample = np.array(first_drawn.select("embedding").toArrow()[0].to_pylist(), np.int64).reshape(-1, n_dims)
     seeds = sample[:n_clusters]
-    simplex = Simplex(choose_pivots(sample if len(sample) else np.zeros((1, n_dims)), seeds, n_pivots))
-
-    @F.arrow_udf("array<bigint>")
-    def pivot_distances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for step in (step for batch in batches for step in in_steps(batch)):
-            distances = squared_distances(matrix(step), simplex.pivots)
-            yield pa.ListArray.from_arrays(np.arange(len(step) + 1) * len(simplex.pivots), distances.ravel())
-
-    others = F.struct("*").withField("embedding", F.lit(False)).alias("row")
-    cached = stored(vectors.select(others, "embedding").withColumn("to_pivots", pivot_distances("embedding")))
+    simplex = Simplex(choose_pivots(sample, seeds, n_pivots))
+    cached = stored(with_pivot_distances(vectors, simplex))
 
     def assigner(centroids: np.ndarray) -> Callable:
         def assign(step: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -147,20 +171,21 @@ def cluster_vectors(
         return assign
 
     centroids = lloyd_rounds(cached.drop("row"), seeds, assigner, n_rounds)
-    added = ["cluster", "distance", "n_compared"]
+    return Clustering(with_clusters(cached, centroids, simplex), centroids)
 
-    @F.arrow_udf("struct<cluster: int, distance: bigint, n_compared: int>")
-    def nearest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for points, to_pivots in zip(*map(in_steps, batch)):
-                found = nearest_centroids(matrix(points), matrix(to_pivots), centroids, simplex)
-                yield pa.StructArray.from_arrays(found, added)
 
-    row = F.col("row").withField("embedding", F.col("embedding"))
-    for name in added:
-        row = row.withField(name, F.col("nearest")[name])
-    assigned = cached.withColumn("nearest", nearest("embedding", "to_pivots")).select(row.alias("row"))
-    return Clustering(assigned.select("row.*"), centroids)
+def assign_clusters(
+    embeddings: DataFrame, centroids: np.ndarray, scale: int = SCALE, n_pivots: int = N_PIVOTS
+) -> DataFrame:
+    """Put further rows into the clusters of fitted `centroids`, in one pass and without a shuffle.
+
+    Rows are left out and given columns as in `cluster_vectors`, and each is judged by itself. The pivots span the
+    centroids, so with fewer clusters than pivots, hardly any but the nearest is compared. No centroids give no rows.
+    """
+    n_clusters, n_dims = centroids.shape
+    fitting = finite_vectors(embeddings).where((F.size("embedding") == n_dims) & (n_clusters > 0))
+    simplex = Simplex(choose_pivots(centroids, centroids, n_pivots))
+    return with_clusters(with_pivot_distances(as_integers(fitting, n_dims, scale), simplex), centroids, simplex)
 
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:

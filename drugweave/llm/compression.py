@@ -126,12 +126,12 @@ def encoder(codebooks: np.ndarray) -> Callable[[np.ndarray], list[np.ndarray]]:
 
 def encode_vectors(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
     """Add `code`, `error` and `n_compared` to rows whose `embedding` holds integers, as `compress_vectors` does."""
-    n_parts, _, part_dims = codebooks.shape
+    n_parts, n_entries, part_dims = codebooks.shape
     added = ["code", "error", "n_compared"]
 
     @F.arrow_udf("struct<code: binary, error: bigint, n_compared: int>")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder(codebooks)
+        encode = encoder(codebooks if n_entries else np.zeros((n_parts, 1, part_dims), np.int64))
         for step in (step for batch in batches for step in in_steps(batch)):
             indexes, errors, n_compared = encode(matrix(step.fill_null([0] * n_parts * part_dims)))
             codes = cut_bytes(indexes.astype(np.uint8), np.arange(len(step) + 1) * n_parts).cast(pa.binary())
@@ -141,11 +141,21 @@ def encode_vectors(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
     row = F.col("row")
     for name in added:
         row = row.withField(name, F.col("nearest")[name])
-    fitting = F.when(F.size("embedding") == n_parts * part_dims, F.col("embedding"))
+    fitting = F.when((F.size("embedding") == n_parts * part_dims) & (n_entries > 0), F.col("embedding"))
     encoded = vectors.select(F.struct("*").alias("row"), nearest(fitting).alias("nearest"))
     return encoded.select(row.alias("row")).select("row.*")
 
 
+def encode_embeddings(embeddings: DataFrame, codebooks: np.ndarray, scale: int = SCALE) -> DataFrame:
+    """Encode further rows with fitted `codebooks`, in one pass and without a shuffle.
+
+    Rows are left out and given columns as in `compress_vectors`, and each is judged by itself. Codebooks without
+    entries give null codes.
+    """
+    n_parts, _, part_dims = codebooks.shape
+    return encode_vectors(as_integers(finite_vectors(embeddings), n_parts * part_dims, scale), codebooks)
+
+
 def decode_vectors(code: str | Column, codebooks: np.ndarray) -> Column:
     """The integer vector that a code stands for, or null for a null code."""
     n_parts, _, part_dims = codebooks.shape

@@ -10,7 +10,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drugweave.sources.folders import scratch_folder
@@ -60,8 +60,29 @@ def squared_norms(vectors: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-    """A row for each of `these` and a column for each of `those`. It is exact for integers."""
-    return squared_norms(these)[:, None] - 2 * (these @ those.T) + squared_norms(those)
+    """A row for each of `these` and a column for each of `those`. It is exact for integers.
+
+    Only doubles are multiplied by BLAS. No partial sum of a dot product exceeds the larger squared norm, so while the
+    norms are below 2^53, doubles hold every step exactly, in whatever order the terms are added.
+    """
+    these_norms, those_norms = squared_norms(these), squared_norms(those)
+    if max(these_norms.max(initial=0), those_norms.max(initial=0)) < 1 << 53:
+        products = (these.astype(float) @ those.astype(float).T).astype(np.result_type(these, those), copy=False)
+    else:
+        products = these @ those.T
+    return these_norms[:, None] - 2 * products + those_norms
+
+
+def write_centres(spark: SparkSession, centres: np.ndarray, path: str, scale: int = SCALE) -> None:
+    """Store centroids or codebooks in a new Parquet folder, with the `scale` that they were fitted at."""
+    model = pa.table({"shape": [centres.shape], "scale": [scale], "components": [centres.ravel()]})
+    spark.createDataFrame(model).write.parquet(path)
+
+
+def read_centres(spark: SparkSession, path: str) -> tuple[np.ndarray, int]:
+    """The centres and the scale that `write_centres` stored, to assign, encode or decode vectors in a later job."""
+    (model,) = spark.read.parquet(path).collect()
+    return np.array(model.components, np.int64).reshape(model.shape), model.scale
 
 
 def lloyd_rounds(
