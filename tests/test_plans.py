@@ -114,8 +114,11 @@ def test_titles_are_scanned_once_and_unused_columns_never(spark, small_folder, s
 def test_lookups_push_their_node_ids_into_the_scan_of_the_links(odd_graph, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     nodes, links = odd_graph
-    of_drugs = lookups.links_at(links, nodes.where(F.col("type") == model.DRUG_NODE), ["node_a_id"])
-    assert "PushedFilters: [In(node_a_id" in final_plan(of_drugs)
+    drugs = nodes.where(F.col("type") == model.DRUG_NODE)
+    _, pushed = final_plan(lookups.links_at(links, drugs, ["node_a_id"])).split("PushedFilters:")
+    lists = [listed.split(",") for listed in re.findall(r"In\(node_a_id, \[(.*?)\]", pushed)]
+    assert sorted(int(id_) for listed in lists for id_ in listed) == sorted(drug.id for drug in drugs.collect())
+    assert max(map(len, lists)) <= 10
     assert "LessThanOrEqual(node_b_id" in final_plan(graph.drug_journal_links(nodes, links))
 
 
