@@ -5,8 +5,10 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+from drugweave.plans import stages
 from drugweave.sources import files
 from tests.odd_tables import HEADER
+from tests.support import write_tables
 
 MB = 1 << 20
 
@@ -57,3 +59,10 @@ def test_the_files_of_a_folder_do_not_pile_up(spark, tmp_path, settings, peaks):
         (tmp_path / f"{n}.csv").write_text(csv_text(1000))
     assert files.file_records(files.read_files(spark, [str(tmp_path)])).count() == 100_000
     assert max(peaks()) < 6 * MB
+
+
+def test_building_a_graph_does_not_hold_a_batch_of_landed_files(spark, tmp_path, peaks):
+    deliveries = [(n, f"{n}.csv", csv_text(1000)) for n in range(100)]
+    folder = write_tables(tmp_path, publication_files=deliveries, raw_drugs=[(1, "A01", "length 999")])
+    assert stages.build_graph(spark, folder).count() == 1000 + 2
+    assert max(peaks()) < 6 * MB
