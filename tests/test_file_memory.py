@@ -5,10 +5,11 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
-from drugweave.plans import stages
+from drugweave import model
+from drugweave.plans import cleaning, stages
 from drugweave.sources import files
 from tests.odd_tables import HEADER
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 MB = 1 << 20
 
@@ -66,3 +67,11 @@ def test_building_a_graph_does_not_hold_a_batch_of_landed_files(spark, tmp_path,
     folder = write_tables(tmp_path, publication_files=deliveries, raw_drugs=[(1, "A01", "length 999")])
     assert stages.build_graph(spark, folder).count() == 1000 + 2
     assert max(peaks()) < 6 * MB
+
+
+def test_a_trial_register_is_not_turned_into_python_values_at_once(spark, tmp_path, peaks):
+    n_bytes = (tmp_path / "trials.csv").write_text(csv_text(100_000, "id,scientific_title,date,journal"))
+    raw_trials = files.read_export(spark, f"{tmp_path}/trials.csv", model.TRIAL_FIELDS)
+    trials = cleaning.curate_trial_register(raw_trials, f"{tmp_path}/curated")
+    assert sorted(rows_of(trials.select("row_no", "base_id"))) == [(n + 1, str(n)) for n in range(100_000)]
+    assert max(peaks()) < 5 * n_bytes
