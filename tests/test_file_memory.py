@@ -1,5 +1,6 @@
 """A task's Python holds about one file at a time, however many it reads. All files are made up for the tests."""
 
+import json
 import tracemalloc
 
 import pyarrow as pa
@@ -75,3 +76,13 @@ def test_a_trial_register_is_not_turned_into_python_values_at_once(spark, tmp_pa
     trials = cleaning.curate_trial_register(raw_trials, f"{tmp_path}/curated")
     assert sorted(rows_of(trials.select("row_no", "base_id"))) == [(n + 1, str(n)) for n in range(100_000)]
     assert max(peaks()) < 5 * n_bytes
+
+
+def test_ingesting_mixed_files_does_not_hold_a_batch_of_them(spark, tmp_path, tmp_path_factory, peaks):
+    for n in range(50):
+        (tmp_path / f"{n:02d}.csv").write_text(csv_text(1000))
+        (tmp_path / f"{n:02d}.json").write_text(json.dumps([{"title": f"another title {i}"} for i in range(1000)]))
+    output = str(tmp_path_factory.mktemp("ingested"))
+    ingested = cleaning.ingest_parsed_files(files.read_files(spark, [str(tmp_path)]), output)
+    assert sorted(rows_of(ingested.groupBy("file_no").count())) == [(1, 1000), (2, 1000)]
+    assert max(peaks()) < 6 * MB
