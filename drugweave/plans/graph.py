@@ -54,14 +54,13 @@ def mention_type(link_type: Column, end_type: Column) -> Column:
 
 
 def judge_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Every link with the `reason` why it is illegal, or null."""
+    """Every link with the `reason` why it is illegal, or null. A hub's type is sent to its links, which stay apart."""
     starts = nodes.select(F.col("id").alias("node_a_id"), F.col("type").alias("start_type"))
     ends = nodes.select(F.col("id").alias("node_b_id"), F.col("type").alias("end_type"))
-    return (
-        links.join(ends, "node_b_id", "left")
-        .join(starts, "node_a_id", "left")
-        .select(*links.columns, link_fault(F.col("type"), F.col("start_type"), F.col("end_type")).alias("reason"))
-    )
+    starts = links.groupBy("node_a_id").agg(F.count("*").alias("n_started")).join(starts, "node_a_id")
+    typed = join_totals(links.join(ends, "node_b_id", "left"), starts, ["node_a_id"], "n_started", keep_unmatched=True)
+    reason = link_fault(F.col("type"), F.col("start_type"), F.col("end_type"))
+    return typed.select(*links.columns, reason.alias("reason"))
 
 
 def refuse_illegal_links(nodes: DataFrame, links: DataFrame, *other_reasons: Column) -> None:

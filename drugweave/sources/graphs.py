@@ -85,11 +85,20 @@ class StoredGraph:
 
     def write_nodes(self, nodes: DataFrame, n_nodes: int) -> None:
         """Replace the nodes by about `n_nodes` others. That sets the number of buckets, so the links must follow."""
-        most_buckets = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        self.manifest.facts["n_buckets"] = min(max(ceil(n_nodes / NODES_PER_BUCKET), MIN_BUCKETS), most_buckets)
+        self.manifest.facts["n_buckets"] = self._buckets_for(n_nodes)
         self._write("nodes", nodes, append=False)
 
     def append_nodes(self, nodes: DataFrame) -> None:
+        """Add nodes, which are read twice. A graph that would outgrow its buckets is first dealt over more of them.
+
+        One task sorts and writes each bucket, so their size must not grow with the graph. Their number at least
+        doubles, so that a row is rewritten only a few times over any number of merges.
+        """
+        n_nodes, room = self.table("nodes").count() + nodes.count(), self.manifest.facts["n_buckets"] * NODES_PER_BUCKET
+        if self._buckets_for(n_nodes) > self.manifest.facts["n_buckets"]:
+            self.manifest.facts["n_buckets"] = self._buckets_for(max(n_nodes, 2 * room))
+            for name in sorted(BUCKET_COLUMNS.keys() & self.manifest.folders.keys()):
+                self._write(name, self.table(name), append=False)
         self._write("nodes", nodes, append=True)
 
     def write_links(self, links: DataFrame, append: bool = False) -> None:
@@ -101,6 +110,10 @@ class StoredGraph:
         with ThreadPoolExecutor() as pool:
             list(pool.map(write, tables, tables.values(), [append] * len(tables)))
 
+    def _buckets_for(self, n_nodes: int) -> int:
+        most_buckets = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(max(ceil(n_nodes / NODES_PER_BUCKET), MIN_BUCKETS), most_buckets)
+
     def _write(self, name: str, rows: DataFrame, append: bool) -> None:
         rows = rows.to(StructType.fromDDL(SCHEMAS[name]))
         if append and len(self.manifest.folders[name]) >= FOLDERS_PER_TIER:

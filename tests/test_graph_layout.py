@@ -136,3 +136,30 @@ def test_folders_of_many_merges_are_compacted(spark, odd_folder, tmp_path, monke
     assert all(len(folders) == 1 for folders in StoredGraph(spark, str(tmp_path)).manifest.folders.values())
     saved = as_saved_tables(spark, str(tmp_path), tmp_path / "saved")
     assert_rows(lookups.node_degrees(spark, str(tmp_path)), stated_rows(saved, "node_degrees"))
+
+
+def test_links_follow_when_a_merge_outgrows_the_buckets(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(graphs, "NODES_PER_BUCKET", 50)
+    location, saved = f"{tmp_path}/graph", {"saved_nodes": [(0, 4, "drug")]}
+    for size in (20, 300):
+        publications = [(n, None, f"a drug in title {n}", None, "journal") for n in range(size)]
+        folder = write_tables(tmp_path / str(size), raw_publications=publications, **saved)
+        merges.merge_graph_links(spark, folder, location)
+    stored = StoredGraph(spark, location)
+    assert stored.manifest.facts["n_buckets"] == 8
+    joined = stored.links_by_end.select("node_b_id").join(stored.end_nodes, F.col("node_b_id") == F.col("id"))
+    assert joined.count() == 2 * 300 + 1
+    bucket = F.regexp_extract(F.input_file_name(), r"_(\d{5})\.c\d+", 1).cast("int")
+    for name, key in graphs.BUCKET_COLUMNS.items():
+        for part in stored.manifest.folders[name]:
+            places = spark.read.parquet(part).select(bucket, F.pmod(F.hash(key), 8)).collect()
+            assert places and all(found == due for found, due in places)
+
+
+def test_judging_links_does_not_gather_those_of_a_hub(spark, as_if_large):
+    nodes = spark.range(4001).withColumn("type", F.when(F.col("id") == 0, 3).otherwise(1))
+    links = spark.range(1, 4001).select(F.lit(1), F.floor(F.col("id") / 4000), "id").toDF(*PLAIN_LINK[1:4])
+    judged = graph.judge_links(nodes, links).withColumn("task", F.spark_partition_id()).collect()
+    assert [(row.node_b_id, row.reason) for row in judged if row.reason] == [(4000, "bad_node_a")]
+    tasks = [row.task for row in judged]
+    assert len(tasks) == 4000 and max(map(tasks.count, set(tasks))) < 1000
