@@ -163,3 +163,11 @@ def test_judging_links_does_not_gather_those_of_a_hub(spark, as_if_large):
     assert [(row.node_b_id, row.reason) for row in judged if row.reason] == [(4000, "bad_node_a")]
     tasks = [row.task for row in judged]
     assert len(tasks) == 4000 and max(map(tasks.count, set(tasks))) < 1000
+
+
+def test_a_large_merge_into_a_small_graph_is_written_in_bounded_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graphs, "NODES_PER_BUCKET", 100)
+    publications = [(n, None, f"title {n}") for n in range(2000)]
+    folder = write_tables(tmp_path / "landed", raw_publications=publications, saved_nodes=[(0, 4, "drug")])
+    assert_rows(merges.merge_graph_nodes(spark, folder, f"{tmp_path}/graph"), stated_rows(folder, "merge_graph_nodes"))
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("graph/nodes/**/part-*")) < 150
