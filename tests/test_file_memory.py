@@ -86,3 +86,11 @@ def test_ingesting_mixed_files_does_not_hold_a_batch_of_them(spark, tmp_path, tm
     ingested = cleaning.ingest_parsed_files(files.read_files(spark, [str(tmp_path)]), output)
     assert sorted(rows_of(ingested.groupBy("file_no").count())) == [(1, 1000), (2, 1000)]
     assert max(peaks()) < 6 * MB
+
+
+def test_checking_files_does_not_hold_a_batch_of_them(spark, tmp_path, peaks):
+    kinds = [(csv_text(1000), "ok", 1000), (csv_text(1000) + '"', "malformed", None), (csv_text(0), "ok", 0)]
+    folder = write_tables(tmp_path, publication_files=[(n, f"{n}.csv", kinds[n % 3][0]) for n in range(150)])
+    verdicts = cleaning.check_publication_files(spark, folder)
+    assert sorted(rows_of(verdicts)) == [(n, "csv", *kinds[n % 3][1:]) for n in range(150)]
+    assert max(peaks()) < 6 * MB
