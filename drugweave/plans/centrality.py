@@ -36,6 +36,9 @@ AUTHORITY_PASSES = 10
 # Sketches of 2^10 registers take about half a kilobyte and have a standard error of about 3%.
 SKETCH_BITS = 10
 
+# A document with at most this many links is replaced by the pairs of its neighbours. That decides only the cost.
+MAX_BRIDGE_LINKS = 4
+
 
 def graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each node is: PageRank over all links, taken both ways, proven to be within 0.1% for every node.
@@ -165,31 +168,69 @@ def approx_drug_neighbourhoods(spark: SparkSession, folder: str, hops: Sequence[
 
     Every node keeps a HyperLogLog sketch of its surroundings and merges its neighbours' sketches once per hop
     (HyperANF; Boldi et al., WWW 2011), so no neighbourhood is ever listed. Estimates never fall as `hops` rises.
+
+    Most nodes are documents that only bridge a few drugs and a journal. After the second hop, no sketch travels to or
+    from those: their neighbours take each other's sketches of two hops earlier, which cover exactly the same nodes.
     """
     work = scratch_folder(spark, "neighbourhoods")
     nodes, links = read_graph(spark, folder)
     drugs = nodes.where(F.col("type") == model.DRUG_NODE).select(F.col("id").alias("drug_id"))
+    src, dst = F.col("src"), F.col("dst")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{work}/{name}")
 
     # Each node also gets a loop, over which it keeps its own sketch and its estimates so far, one for each hop from 0.
     edges = undirected_edges(nodes, links)
-    edges.unionByName(edges.select("src", F.col("src").alias("dst")).distinct()).write.parquet(work)
-    edges = spark.read.parquet(work)
-    into_drugs = edges.join(drugs, F.col("dst").eqNullSafe(F.col("drug_id")), "left_semi")
-
-    state = edges.groupBy(F.col("dst").alias("id")).agg(
-        F.hll_sketch_agg("src", SKETCH_BITS).alias("sketch"),
+    edges = stored(edges.unionByName(edges.select(src, src.alias("dst")).distinct()), "edges")
+    state = edges.groupBy(dst.alias("id")).agg(
+        F.hll_sketch_agg(src, SKETCH_BITS).alias("sketch"),
         F.array(F.lit(1), F.count("*")).alias("estimates"),
     )
-    own_estimates = F.first(F.when(F.col("src") == F.col("dst"), F.col("estimates")), ignorenulls=True)
+    earlier = stored(state, "hop-1")
+
+    # Every link starts at a drug or a journal, so no two bridges are neighbours.
+    starts = nodes.where(F.col("type").isin(model.DRUG_NODE, model.JOURNAL_NODE)).select("id")
+    bridges = earlier.where(F.col("estimates")[1] <= MAX_BRIDGE_LINKS + 1).select("id").join(starts, "id", "left_anti")
+    kept = stored(
+        edges.join(bridges, dst.eqNullSafe(F.col("id")), "left_anti")
+        .join(bridges, src.eqNullSafe(F.col("id")), "left")
+        .select(src, dst, F.col("id").isNotNull().alias("from_bridge")),
+        "kept-edges",
+    )
+    direct = kept.where(~F.col("from_bridge")).select(src, dst)
+    bridged = (
+        kept.where(F.col("from_bridge"))
+        .groupBy(src)
+        .agg(F.collect_set(dst).alias("ends"))
+        .select(F.explode("ends").alias("src"), "ends")
+        .select(src, F.explode(F.array_remove("ends", src)).alias("dst"))
+        .subtract(direct)
+    )
+    bridged = stored(bridged, "bridged")
+
+    def send(sketches: DataFrame, routes: DataFrame, hop: int) -> DataFrame:
+        if hop == max(hops):
+            routes = routes.join(drugs, dst.eqNullSafe(F.col("drug_id")), "left_semi")
+        return routes.join(sketches, src.eqNullSafe(F.col("id")))
+
+    own_estimates = F.first(F.when(src == dst, F.col("estimates")), ignorenulls=True)
     next_estimate = F.greatest(F.hll_sketch_estimate("sketch"), F.array_max("estimates"))
     for hop in range(2, max(hops) + 1):
-        state = (
-            (into_drugs if hop == max(hops) else edges)
-            .join(state, F.col("src").eqNullSafe(F.col("id")))
-            .groupBy(F.col("dst").alias("id"))
+        sent = send(state, edges, hop) if hop == 2 else send(state, direct, hop).union(send(earlier, bridged, hop))
+        merged = (
+            sent.groupBy(dst.alias("id"))
             .agg(F.hll_union_agg("sketch").alias("sketch"), own_estimates.alias("estimates"))
             .withColumn("estimates", F.array_append("estimates", next_estimate))
         )
+        if hop == 2:
+            # Small sketches estimate by the order in which they merge. An anti join would be moved up and change that.
+            merged = merged.join(bridges.withColumn("is_bridge", F.lit(True)), "id", "left")
+            merged = merged.where(F.isnull("is_bridge")).drop("is_bridge")
+        else:
+            earlier = state
+        state = stored(merged, f"hop-{hop}")
     return (
         drugs.join(state, F.col("drug_id") == F.col("id"), "left")
         .withColumn("hops", F.explode(F.lit(list(hops))))

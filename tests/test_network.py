@@ -8,7 +8,7 @@ import pytest
 
 from drugweave.plans import centrality, connectivity
 from tests import brute_force
-from tests.support import assert_rows, rows_of, stated_rows, table_rows
+from tests.support import assert_rows, rows_of, stated_rows, table_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,26 @@ def test_neighbourhood_estimates(spark, folder, graph):
         assert estimated == sorted(estimated) == pytest.approx(exact, rel=0.15)
 
 
+def test_documents_pass_on_no_sketches_after_the_second_hop(spark, tmp_path):
+    """Ten drugs form a chain through documents that name two of them, and the first has 3,000 documents of its own."""
+    nodes = [(n, 4, f"drug {n}") for n in range(10)] + [(n, 1) for n in (*range(10, 19), *range(100, 3100))]
+    ends = [(n + step, 10 + n) for n in range(9) for step in (0, 1)] + [(0, n) for n in range(100, 3100)]
+    folder = write_tables(tmp_path, saved_nodes=nodes, saved_links=[(n, 2, *pair) for n, pair in enumerate(ends)])
+
+    def shuffled_so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    costs = []
+    for hops in (3, 6):
+        before = shuffled_so_far()
+        estimates = rows_of(centrality.approx_drug_neighbourhoods(spark, folder, [hops]))
+        costs.append(shuffled_so_far() - before)
+        assert {(9, hops, hops + 1), (5, hops, 2 * hops + 1)} <= set(estimates)
+    assert costs[1] < 1.5 * costs[0]
+
+
 def test_pagerank_solves_its_equation(spark, folder, graph):
     place = {node: i for i, node in enumerate(graph.types)}
     n = len(place)
