@@ -1,6 +1,7 @@
 """Each model recovers a structure that is planted in made-up tables: three fields that share nothing but filler."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from drugweave.operators import skew
 from drugweave.plans import interests, prediction
-from tests.support import rows_of, write_tables
+from tests.support import assert_rows, rows_of, write_tables
 
 # Every drug, journal and condition starts with the letter of its field.
 FIELDS = "bkz"
@@ -88,6 +90,24 @@ def test_no_topic_leads_two_fields(spark, planted, monkeypatch, n_slots):
     assert {"".join(found) for found in fields.values()} == set(FIELDS)
 
 
+def test_pools_count_slots_and_not_words(spark, planted, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+
+    def noted(rows, usual=frame.checkpoint):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return usual(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    interests.title_topics(spark, planted, k=8)
+    assert set(re.findall(r"Exchange hashpartitioning\(pool#\w+, (\w+)#", "".join(plans))) == {"slot"}
+
+
+def test_topics_are_the_same_with_too_many_words_to_broadcast(spark, planted, monkeypatch):
+    expected = rows_of(interests.title_topics(spark, planted, k=8))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 50)
+    assert_rows(interests.title_topics(spark, planted, k=8), expected)
+
+
 def test_just_the_unlisted_drugs_are_proposed_however_short(spark, planted):
     assert {row[0] for row in rows_of(prediction.suggest_unlisted_drugs(spark, planted))} == set(UNLISTED.values())
 
