@@ -54,6 +54,24 @@ def peaks(spark, monkeypatch, tmp_path_factory):
     spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+@pytest.fixture
+def batch_sizes(spark, monkeypatch, tmp_path_factory):
+    """The bytes of each Arrow batch that reached the parser. One task reads, and the session must stay as it was."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    log = tmp_path_factory.mktemp("batches") / "log"
+
+    def watched(batches, usual=files.rows_of):
+        for batch in batches:
+            with log.open("a") as notes:
+                notes.write(f"{batch.nbytes}\n")
+            yield from usual([batch])
+
+    monkeypatch.setattr(files, "rows_of", watched)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    yield lambda: list(map(int, log.read_text().split()))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 @pytest.mark.usefixtures("any_listing")
 def test_the_files_of_a_folder_do_not_pile_up(spark, tmp_path, settings, peaks):
     settings({"spark.sql.files.openCostInBytes": "1"})
@@ -94,3 +112,10 @@ def test_checking_files_does_not_hold_a_batch_of_them(spark, tmp_path, peaks):
     verdicts = cleaning.check_publication_files(spark, folder)
     assert sorted(rows_of(verdicts)) == [(n, "csv", *kinds[n % 3][1:]) for n in range(150)]
     assert max(peaks()) < 6 * MB
+
+
+def test_building_a_graph_hands_python_few_files_at_a_time(spark, tmp_path, batch_sizes):
+    deliveries = [(n, f"{n}.csv", csv_text(1000)) for n in range(100)]
+    folder = write_tables(tmp_path, publication_files=deliveries, raw_drugs=[(1, "A01", "length 999")])
+    assert stages.build_graph(spark, folder).count() == 1000 + 2
+    assert max(batch_sizes()) < 2 * MB
