@@ -141,15 +141,23 @@ class WalkedFiles(FileSet):
     def map_contents(self, max_bytes: int, function: Callable, schema: StructType) -> DataFrame:
         """`function` runs in the process that reads the files, so their text is never gathered into large batches."""
 
+        def as_batch(rows: list[dict]) -> pa.RecordBatch:
+            """The batch takes over the texts. A file that fills one alone is not copied."""
+            texts = [row.pop("content") for row in rows]
+            offsets = np.cumsum([0, *map(len, texts)], dtype=np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(texts))]
+            contents = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+            return pa.record_batch([*([row[name] for row in rows] for name in CONTENTS.names[:-1]), contents], CONTENTS)
+
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, n_bytes = [], 0
             for file_system, row in with_file_systems(batches):
                 with file_system.open_input_stream(row["path"], compression=None) as file:
                     rows.append(row | {"content": file.read()})
                 if (n_bytes := n_bytes + row["length"]) >= PIECE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, CONTENTS)
+                    yield as_batch(rows)
                     rows, n_bytes = [], 0
-            yield pa.RecordBatch.from_pylist(rows, CONTENTS)
+            yield as_batch(rows)
 
         files = self.listing.where(F.col("length").between(1, max_bytes))
         n_tasks, _ = self._share_out(files)

@@ -119,3 +119,23 @@ def test_building_a_graph_hands_python_few_files_at_a_time(spark, tmp_path, batc
     folder = write_tables(tmp_path, publication_files=deliveries, raw_drugs=[(1, "A01", "length 999")])
     assert stages.build_graph(spark, folder).count() == 1000 + 2
     assert max(batch_sizes()) < 2 * MB
+
+
+def test_one_wide_character_does_not_multiply_the_room_of_a_register():
+    content = (csv_text(200_000, "id,scientific_title,date,journal") + "0,\U0001f9ea,,\n").encode()
+    # Arrow imports pandas when it first converts a list, which is no cost of the file.
+    pa.array([0])
+    tracemalloc.start()
+    try:
+        parsed = files._parse_text("csv", content, model.TRIAL_FIELDS)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (parsed["status"], len(parsed["records"])) == ("ok", 200_001)
+    assert peak < len(content)
+
+
+@pytest.mark.parametrize("n_lost, status", [(0, "ok"), (1, "malformed")])
+def test_a_character_may_straddle_two_pieces_but_not_be_cut_off(n_lost, status):
+    content = (f"{HEADER}\n".ljust(files.PIECE_BYTES - 2, "x") + "\U0001f9ea").encode()
+    assert files._parse_text("csv", content[: len(content) - n_lost], model.PUBLICATION_FIELDS)["status"] == status
