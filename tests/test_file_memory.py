@@ -8,7 +8,7 @@ import pytest
 
 from drugweave import model
 from drugweave.plans import cleaning, stages
-from drugweave.sources import files
+from drugweave.sources import files, listing
 from tests.odd_tables import HEADER
 from tests.support import rows_of, write_tables
 
@@ -139,3 +139,25 @@ def test_one_wide_character_does_not_multiply_the_room_of_a_register():
 def test_a_character_may_straddle_two_pieces_but_not_be_cut_off(n_lost, status):
     content = (f"{HEADER}\n".ljust(files.PIECE_BYTES - 2, "x") + "\U0001f9ea").encode()
     assert files._parse_text("csv", content[: len(content) - n_lost], model.PUBLICATION_FIELDS)["status"] == status
+
+
+def test_the_names_of_a_flat_folder_do_not_pile_up(tmp_path):
+    for n in range(20_000):
+        (tmp_path / f"{n}.csv").touch()
+    (tmp_path / "dangling.csv").symlink_to(tmp_path / "absent")
+    given = pa.RecordBatch.from_pylist([{"path_no": 0, "root": "file:///", "path": str(tmp_path)}], listing.ENTRIES)
+    tracemalloc.start()
+    try:
+        entries = pa.Table.from_batches(listing.walk([given]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    paths = entries["path"].to_pylist()
+    assert sorted(paths) == sorted([str(tmp_path), *(f"{tmp_path}/{n}.csv" for n in range(20_000))])
+    assert peak < 3 * MB
+
+
+def test_ingesting_hands_python_few_files_at_a_time(spark, tmp_path, batch_sizes):
+    folder = write_tables(tmp_path, publication_files=[(n, f"{n}.csv", csv_text(1000)) for n in range(100)])
+    assert rows_of(cleaning.ingest_publication_files(spark, folder).groupBy("file_no").count()) == [(0, 1000)]
+    assert max(batch_sizes()) < 2 * MB
