@@ -161,3 +161,10 @@ def test_ingesting_hands_python_few_files_at_a_time(spark, tmp_path, batch_sizes
     folder = write_tables(tmp_path, publication_files=[(n, f"{n}.csv", csv_text(1000)) for n in range(100)])
     assert rows_of(cleaning.ingest_publication_files(spark, folder).groupBy("file_no").count()) == [(0, 1000)]
     assert max(batch_sizes()) < 2 * MB
+
+
+def test_checking_hands_python_few_files_at_a_time(spark, tmp_path, batch_sizes):
+    folder = write_tables(tmp_path, publication_files=[(n, f"{n}.csv", csv_text(1000)) for n in range(100)])
+    verdicts = cleaning.check_publication_files(spark, folder)
+    assert sorted(rows_of(verdicts)) == [(n, "csv", "ok", 1000) for n in range(100)]
+    assert max(batch_sizes()) < 2 * MB
